@@ -19,7 +19,9 @@ def is_value(token: ColumnOrName) -> Column:
 
 def value_of(token: ColumnOrName) -> Column:
     """The number that a table value stands for; null for ``na`` and ``nan``."""
-    return F.nanvl(as_column(token).try_cast("double"), F.lit(None))
+    # Signs, points and digits all sort before letters. A cast that fails is slow, so none is tried.
+    token = as_column(token)
+    return F.when(token.between("+", "a"), token.try_cast("double"))
 
 
 def finite(name: str) -> Column:

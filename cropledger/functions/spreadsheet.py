@@ -1,36 +1,13 @@
-"""Column positions of a worksheet, which has at most 256 columns."""
+"""Positions in a worksheet."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cropledger.functions import ColumnOrName, as_column
 
-# A set of column numbers is a bitmap of this many 64-bit words: a fixed size however many rows
-# it summarises, and one that aggregates without a sort.
-_WORDS = range(256 // 64)
-
 
 def column_letters(col_no: ColumnOrName) -> Column:
-    """A zero-based column number in letters: 0 is A, 26 is AA and 255 is IV."""
+    """A zero-based column number in letters: 0 is A, 26 is AA and the last one, 255, is IV."""
     number = as_column(col_no)
     leading = F.when(number >= 26, F.char(F.floor(number / 26) + (ord("A") - 1)))
     return F.concat_ws("", leading, F.char(number % 26 + ord("A")))
-
-
-def column_set(name: str) -> Column:
-    """Aggregate: the set of the column numbers in the column called ``name``."""
-    bit = f"shiftleft(1L, `{name}` % 64)"
-    return F.array(*(F.expr(f"bit_or(IF(`{name}` DIV 64 = {word}, {bit}, 0L))") for word in _WORDS))
-
-
-def column_set_union(name: str) -> Column:
-    """Aggregate: the union of the column sets in the column called ``name``; nulls add nothing."""
-    return F.array(*(F.expr(f"bit_or(coalesce(`{name}`[{word}], 0L))") for word in _WORDS))
-
-
-def columns_in(name: str) -> Column:
-    """The members of the column set called ``name``, as an ascending array."""
-    return F.expr(f"""
-        flatten(transform(`{name}`, (word, i) ->
-            IF(word = 0, array(), filter(sequence(i * 64, i * 64 + 63), col -> bit_get(word, col % 64) = 1))))
-    """)

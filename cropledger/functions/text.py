@@ -39,8 +39,3 @@ def file_name(path: ColumnOrName) -> Column:
 def digest(text: ColumnOrName) -> Column:
     """A SHA-256 that stands in for ``text`` in comparisons, which keeps whole texts out of shuffles."""
     return F.sha2(text, 256)
-
-
-def marker_regex(pattern: str) -> str:
-    """A title pattern as Spark must read it: any case, and Unicode white space between the words."""
-    return f"(?iU){pattern}"

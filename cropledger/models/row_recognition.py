@@ -30,14 +30,18 @@ _OTHER_CLASS = len(MEASURES)
 _WORD_SLOTS = 2**14
 
 # A label and then at least two tokens that look like values, however badly they are printed.
-_LOOSE_VALUE = r"(?:n/?an?|[+-]?\.?[0-9][^ ]*+(?<!/))"
+_LOOSE_VALUE = r"(?:n/?an?|-+|[+-]?\.?[0-9][^ ]*+(?<!/))"
 _LOOSE_ROW = rf"\A([^0-9 ].*?)(?: {_LOOSE_VALUE}(?= |\z)){{2}}"
 
 
 def candidate_rows(sections: DataFrame) -> DataFrame:
     """The lines that look like table rows, with their ``row_label``."""
-    lines = section_lines(sections).withColumn("row_label", evaluated_once(F.regexp_extract("words", _LOOSE_ROW, 1)))
-    return lines.where("row_label <> ''").select(*MONTH_KEY, "line_no", "row_label", "words")
+    return (
+        section_lines(sections)
+        .selectExpr(*MONTH_KEY, "line_no", "array_join(words, ' ') AS line_text")
+        .withColumn("row_label", evaluated_once(F.regexp_extract("line_text", _LOOSE_ROW, 1)))
+        .where("row_label <> ''")
+    )
 
 
 def lines_by_rule(sections: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
@@ -77,20 +81,23 @@ def recognize_rows(model: PipelineModel | None, files: DataFrame, candidates: Da
     in_order = Window.partitionBy(MONTH_KEY).orderBy("line_no")
     block = (
         F.lag(
-            F.expr(f"struct('{name}' AS measure_name, line_no, row_label, words, chances[{place}] AS probability)"),
+            F.expr(f"struct('{name}' AS measure_name, line_no, row_label, line_text, chances[{place}] AS probability)"),
             len(MEASURES) - 1 - place,
         ).over(in_order)
         for place, name in enumerate(MEASURES)
     )
-    blocks = scored.withColumn("block", F.array(*block)).where(f"chances[{len(MEASURES) - 1}] >= {LEAST_PROBABILITY}")
-    support = "aggregate(block, 0D, (total, row) -> total + coalesce(row.probability, 0))"
+    planted, harvested, per_acre = (f"coalesce(block[{place}].probability, 0)" for place in range(len(MEASURES)))
+    blocks = scored.withColumn("block", F.array(*block)).where(
+        f"{per_acre} >= {LEAST_PROBABILITY} AND {planted} + {harvested} + {per_acre} > 1"
+    )
+    # Other grains have areas but no yield, so the yield row weighs double.
     found = (
-        top_rows(blocks.where(f"{support} > 1"), MONTH_KEY, f"{support} DESC, line_no", 1)
+        top_rows(blocks, MONTH_KEY, f"{planted} + {harvested} + 2 * {per_acre} DESC, line_no", 1)
         .selectExpr(*MONTH_KEY, "inline(block)")
         .where(f"probability >= {LEAST_PROBABILITY}")
     )
     wanted = files.select(*MONTH_KEY, F.explode(F.lit(list(MEASURES))).alias("measure_name"))
-    lines = wanted.join(found, MEASURE_KEY, "left").selectExpr("*", "words AS line_text", "array(row_label) AS strip_words")
+    lines = wanted.join(found, MEASURE_KEY, "left").withColumn("strip_words", F.array("row_label"))
     return parse_measure_lines(lines).select(*MEASURE_KEY, "line_no", "row_label", "probability", "status", *VINTAGES)
 
 

@@ -9,12 +9,12 @@ reports too far from any accepted one to be tested.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.domain import MONTH_KEY, PAIR_KEY
+from cropledger.domain import MONTH_KEY, PAIR_KEY, VINTAGES
 from cropledger.functions.dates import season_year
-from cropledger.functions.numbers import is_value, value_of
-from cropledger.functions.text import trimmed
+from cropledger.functions.numbers import value_of
+from cropledger.operators.grids import cell_label
 from cropledger.operators.ranking import top_rows
-from cropledger.operators.sheet_measures import value_tokens
+from cropledger.operators.sheet_measures import is_bad_value, value_token
 
 # A row continues a measure if its two past seasons differ from the accepted ones by at most this share.
 AGREEMENT_TOLERANCE = 0.02
@@ -24,29 +24,32 @@ _RULE_KEY = ["crop", "kind", "measure_name"]
 _PAST_VINTAGES = ("year_minus_2", "year_minus_1")
 
 
-def readable_rows(text_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def readable_rows(text_rows: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Every row of a text or grid that some rule could read, with the ``label_text`` and ``width`` it would need."""
     texts = text_rows.where("first_mention").selectExpr(
         *MONTH_KEY, "'txt' AS kind", "row_label AS label_text", "0 AS width", *_PAST_VINTAGES
     )
-    labelled = sheet_rows.where("get(cells, 0).col_no = get(columns, 0)").select(
-        *MONTH_KEY,
-        "row_rank",
-        F.lower(trimmed(F.expr("get(cells, 0).cell_text"))).alias("label_text"),
-        F.size("columns").alias("width"),
-        value_tokens().alias("tokens"),
-    )
-    past_values = {name: value_of(F.col("tokens")[position]) for position, name in enumerate(_PAST_VINTAGES)}
-    sheets = (
-        top_rows(labelled, [*MONTH_KEY, "label_text"], "row_rank", 1)
-        .where(F.forall("tokens", is_value))
-        .withColumns({"kind": F.lit("xls"), **past_values})
+    token = F.col("token")
+    first_value_col = F.col("width") - (len(VINTAGES) - 1)
+    rows = (
+        grid_cells.withColumn("token", F.when(F.col("col_rank") >= first_value_col, value_token("cell_text")))
+        .groupBy(*MONTH_KEY, "width", "row_rank")
+        .agg(
+            F.max(F.when(F.col("col_rank") == 1, cell_label("cell_text"))).alias("label_text"),
+            F.count_if(is_bad_value(token)).alias("bad_values"),
+            *(
+                F.max(F.when(F.col("col_rank") == first_value_col + place, value_of(token))).alias(vintage)
+                for place, vintage in enumerate(_PAST_VINTAGES)
+            ),
+        )
     )
+    first_rows = top_rows(rows.where("label_text IS NOT NULL"), [*MONTH_KEY, "label_text"], "row_rank", 1)
+    sheets = first_rows.where("bad_values = 0").withColumn("kind", F.lit("xls"))
     return texts.unionByName(sheets.select(texts.columns))
 
 
 def check_against_history(rows: DataFrame, measures: DataFrame) -> DataFrame:
-    """Add whether each row could be ``tested``, and the measure that it ``continues``, if any."""
+    """Add the measures that each row could be ``tested`` against, and the one that it ``continues``, if any."""
     season = season_year("report_month")
     # What an accepted report leads one to expect of the reports in its own and the adjacent seasons.
     expectations = (
@@ -67,23 +70,24 @@ def check_against_history(rows: DataFrame, measures: DataFrame) -> DataFrame:
         .groupBy(*PAIR_KEY, "season")
         .agg(F.expr("collect_list(struct(measure_name, older, newer)) AS expected"))
     )
-    nearest = F.expr("""
-        array_min(filter(
-            transform(expected, e -> struct(
-                greatest(abs(try_divide(year_minus_2, e.older) - 1), abs(try_divide(year_minus_1, e.newer) - 1)) AS gap,
-                e.measure_name AS measure_name)),
-            candidate -> candidate.gap IS NOT NULL))
+    gaps = F.expr("""
+        filter(
+            transform(expected, known -> struct(
+                greatest(abs(try_divide(year_minus_2, known.older) - 1),
+                         abs(try_divide(year_minus_1, known.newer) - 1)) AS gap,
+                known.measure_name AS measure_name)),
+            candidate -> candidate.gap IS NOT NULL)
     """)
     return (
         rows.withColumn("season", season)
         .join(expectations, [*PAIR_KEY, "season"], "left")
-        .withColumn("nearest", nearest)
+        .withColumn("gaps", gaps)
         .selectExpr(
             "series_id",
             "report_month",
             *_WORDING_KEY,
-            "nearest IS NOT NULL AS tested",
-            f"IF(nearest.gap <= {AGREEMENT_TOLERANCE}, nearest.measure_name, NULL) AS continues",
+            "coalesce(gaps.measure_name, array()) AS tested",
+            f"IF(array_min(gaps).gap <= {AGREEMENT_TOLERANCE}, array_min(gaps).measure_name, NULL) AS continues",
         )
     )
 
@@ -95,12 +99,13 @@ def propose_rules(tested_rows: DataFrame, measures: DataFrame) -> DataFrame:
     ``lost`` in its period. It is ``recommended`` if it recovers more than that.
     """
     outcomes = measures.selectExpr(*MONTH_KEY, "origin AS kind", "measure_name", "status = 'ok' AS is_accepted")
+    contradicted = "array_contains(tested, measure_name) AND NOT continues <=> measure_name"
     effects = (
         tested_rows.join(_measure_wordings(tested_rows), _WORDING_KEY)
         .join(outcomes, [*MONTH_KEY, "kind", "measure_name"])
         .groupBy(*_WORDING_KEY, "measure_name", "agreement", "report_month")
         .agg(
-            F.expr("count_if(NOT is_accepted AND (NOT tested OR continues <=> measure_name)) AS recovered"),
+            F.expr(f"count_if(NOT is_accepted AND NOT ({contradicted})) AS recovered"),
             F.expr("count_if(is_accepted) AS kept"),
         )
         .where("recovered > 0")
@@ -150,7 +155,7 @@ def as_label_rules(proposals: DataFrame) -> DataFrame:
 
 
 def _measure_wordings(tested_rows: DataFrame) -> DataFrame:
-    """The wordings whose tested rows mostly continue one measure, with that share as ``agreement``."""
-    votes = tested_rows.where("tested").groupBy(*_WORDING_KEY, F.expr("continues AS measure_name")).count()
-    agreement = F.col("count") / F.sum("count").over(Window.partitionBy(_WORDING_KEY))
-    return votes.withColumn("agreement", agreement).where("measure_name IS NOT NULL AND agreement > 0.5").drop("count")
+    """The wordings that mostly continue a measure when tested against it, with that share as ``agreement``."""
+    trials = tested_rows.withColumn("measure_name", F.explode("tested"))
+    votes = trials.groupBy(*_WORDING_KEY, "measure_name").agg(F.expr("avg(int(continues <=> measure_name)) AS agreement"))
+    return votes.where("agreement > 0.5")

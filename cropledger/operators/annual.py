@@ -9,7 +9,10 @@ from cropledger.functions.numbers import abandonment, settled
 from cropledger.operators.panel import clean_loads
 from cropledger.operators.ranking import newest
 
-ANNUAL_COLUMNS = [*MONTH_KEY, "season", "yield", "yield_change", "planted_area", "harvested_area", "abandonment"]
+ANNUAL_SCHEMA = """
+    series_id bigint, crop string, report_month date, season string, yield double, yield_change double,
+    planted_area double, harvested_area double, abandonment double"""
+
 _OFFICIAL_VALUES = [f"year_minus_1_{measure}" for measure in MEASURES]
 
 
@@ -45,21 +48,15 @@ def annual_figures(panel: DataFrame) -> DataFrame:
     mays = pairs.where("first_year <= last_year").selectExpr(
         *PAIR_KEY, "by_year", "explode(sequence(first_year, last_year)) AS report_year"
     )
-    return (
-        mays.selectExpr(
-            *PAIR_KEY,
-            "report_year",
-            *(f"by_year[report_year].{measure} AS {measure}" for measure in MEASURES),
-            "by_year[report_year].yield - by_year[report_year - 1].yield AS yield_change",
-        )
-        .withColumns(
-            {
-                "report_month": season_start("report_year"),
-                "season": season_label(F.expr("report_year - 1")),
-                "abandonment": abandonment("planted_area", "harvested_area"),
-            }
-        )
-        .select(ANNUAL_COLUMNS)
+    return mays.withColumn("official", F.expr("by_year[report_year]")).select(
+        *PAIR_KEY,
+        season_start("report_year").alias("report_month"),
+        season_label(F.expr("report_year - 1")).alias("season"),
+        "official.yield",
+        F.expr("official.yield - by_year[report_year - 1].yield AS yield_change"),
+        "official.planted_area",
+        "official.harvested_area",
+        abandonment("official.planted_area", "official.harvested_area").alias("abandonment"),
     )
 
 

@@ -1,16 +1,15 @@
-"""The grid of a saved worksheet: what is left without its header, banner rows and empty cells.
+"""The grid of a saved workbook: its first sheet without the header, banner rows and empty cells.
 
-A workbook is never gathered in one place. Its cells are grouped into rows, which hold at most
-256 cells, and the rows are reduced to summaries of a fixed size before they meet their file.
+No sheet is gathered in one place. Its cells are grouped into blocks of a bounded number of rows,
+which also drops repeated cells, and only a small summary of each block meets the sheet's others.
 ``files`` has a ``crop`` and the ``key`` columns by which ``cells`` refer to it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.functions.spreadsheet import column_set, column_set_union, columns_in
 from cropledger.functions.text import trimmed
 from cropledger.operators.ranking import top_rows
 from cropledger.sources.rules import CropMarker
@@ -19,8 +18,13 @@ from cropledger.sources.rules import CropMarker
 RUNNING_HEAD = "BULLETIN"
 HEADER_ROW_NO = 1
 
-# Rows are numbered in blocks of this many, so that one task never sorts a whole long sheet.
-_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 128
+_IS_FILLED = f"cell_text <> '' AND row_no <> {HEADER_ROW_NO}"
+
+
+def cell_label(cell_text: str) -> Column:
+    """A cell's text as the label rules spell it."""
+    return F.lower(trimmed(cell_text))
 
 
 def outline_grids(
@@ -30,89 +34,96 @@ def outline_grids(
     markers: Sequence[CropMarker],
     labels: Sequence[str] = (),
 ) -> DataFrame:
-    """Add to each file the ``columns`` that its grid uses and its ``labelled_rows``.
+    """Add to each file the ``columns`` that its grid uses, and its ``labelled_rows``.
 
-    The latter hold, as ``(col_no, row_no, label, cells)``, the leftmost and then topmost grid row
-    that starts with each of ``labels``, among a few others.
+    The latter map each of ``labels`` to its leftmost and then topmost cell in the grid, as
+    ``(col_no, row_no, cells)`` with all cells of that row, or to null.
+    """
+    # Most cells are numbers, too short to be a label.
+    may_be_label = f"{_IS_FILLED} AND octet_length(cell_text) >= {min(map(len, labels), default=0)}"
+    label_no = F.when(F.expr(may_be_label), F.array_position(_texts(labels), cell_label("cell_text")))
+    label_cells = F.expr("collect_set(struct(col_no, row_no, label_no)) FILTER (WHERE label_no > 0) AS label_cells")
+    first_rows = f"""
+        transform(
+            transform(array({", ".join(str(number + 1) for number in range(len(labels)))}), label_no ->
+                array_min(filter({_without_banners("label_cells")}, cell -> cell.label_no = label_no))),
+            label -> IF(label IS NULL, NULL,
+                struct(label.col_no, label.row_no, filter(cells, cell -> cell.row_no = label.row_no) AS cells)))
     """
-    first_text = F.lower(trimmed(F.expr("get(cells, 0).cell_text")))
-    rows = _sheet_rows(cells, key, markers).withColumn("label", F.when(first_text.isin(list(labels)), first_text))
-    row_kinds = rows.groupBy(*key, "sheet_pos", "banner_for", "label").agg(
-        column_set_union("column_set").alias("column_set"),
-        F.expr("""
-            min(struct(get(cells, 0).col_no, row_no, label, cells)) FILTER (WHERE label IS NOT NULL) AS first_row
-        """),
+    blocks = _blocks(cells.withColumn("label_no", label_no), key, markers, label_cells)
+    summaries = _summarize_first_sheets(blocks, key, f"{first_rows} AS first_rows")
+    first_of_sheet = F.array(*(F.expr(f"min(first_rows[{position}])") for position in range(len(labels))))
+    return (
+        files.join(summaries, [*key, "crop"], "left")
+        .groupBy(files.columns)
+        .agg(
+            _union(F.collect_set("columns")).alias("columns"),
+            F.map_from_arrays(_texts(labels), first_of_sheet).alias("labelled_rows"),
+        )
     )
-    first_sheets = _first_sheet(row_kinds, key).alias("kinds")
-    in_grid = [F.expr(f"files.{name} = kinds.{name}") for name in key]
-    in_grid.append(F.expr("NOT array_contains(kinds.banner_for, files.crop)"))
-    grids = (
-        files.alias("files")
-        .join(first_sheets, in_grid, "left")
-        .groupBy(*(f"files.{name}" for name in files.columns))
-        .agg(column_set_union("column_set").alias("column_set"), F.expr("collect_list(first_row) AS labelled_rows"))
+
+
+def grid_cells(files: DataFrame, cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker]) -> DataFrame:
+    """Each grid's cells with their file's columns, at a ``row_rank`` and ``col_rank`` that count without gaps."""
+    blocks = _blocks(cells, key, markers)
+    summaries = _summarize_first_sheets(blocks, key, "block", "size(array_distinct(grid.row_no)) AS row_count")
+    sheet = Window.partitionBy(*key, "crop")
+    placed = files.join(summaries, [*key, "crop"]).withColumns(
+        {
+            "rows_above": F.sum("row_count").over(sheet.orderBy("block")) - F.col("row_count"),
+            "columns": _union(F.collect_set("columns").over(sheet)),
+        }
+    )
+    return (
+        blocks.join(placed, [*key, "sheet_pos", "block"])
+        .withColumn("grid", F.expr(_without_banners("cells")))
+        .withColumn("row_nos", F.expr("sort_array(array_distinct(grid.row_no))"))
+        .selectExpr(*files.columns, "rows_above", "row_nos", "columns", "inline_outer(grid)")
+        .where("row_no IS NOT NULL")
+        .selectExpr(
+            *files.columns,
+            "int(rows_above + array_position(row_nos, row_no)) AS row_rank",
+            "int(array_position(columns, col_no)) AS col_rank",
+            "cell_text",
+            "size(columns) AS width",
+        )
     )
-    return grids.withColumn("columns", columns_in("column_set")).drop("column_set")
 
 
-def grid_rows(files: DataFrame, cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker]) -> DataFrame:
-    """One row per grid row: its file's columns, its ``row_rank`` and ``cells``, and the grid's ``columns``."""
-    block_key = [*key, "sheet_pos", "block"]
-    in_grid = "has_cells AND NOT array_contains(banner_for, crop)"
-    rows = _sheet_rows(cells, key, markers).withColumn("block", F.expr(f"floor(row_no / {_BLOCK_ROWS})"))
+def _blocks(cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker], *more: Column) -> DataFrame:
+    """Per block of a sheet: its distinct filled ``cells``, and for each crop its ``banner_rows``.
 
-    row_kinds = rows.groupBy(*block_key, "banner_for", "has_cells").agg(
-        column_set_union("column_set").alias("column_set"), F.expr("count(*) AS row_count")
-    )
-    blocks = (
-        files.join(_first_sheet(row_kinds, key), list(key))
-        .where(in_grid)
-        .groupBy(*files.columns, "sheet_pos", "block")
-        .agg(column_set_union("column_set").alias("column_set"), F.expr("sum(row_count) AS row_count"))
+    A block without filled cells stays, since it can still make its sheet the file's first.
+    """
+    text, row_no = F.col("cell_text"), F.col("row_no")
+    banner_rows = (
+        F.collect_set(F.when(text.contains(RUNNING_HEAD) | text.contains(marker.sheet_title), row_no))
+        for marker in markers
     )
-    sheet = Window.partitionBy(*key)
-    placed_blocks = blocks.withColumn("columns", columns_in("column_set")).select(
-        *files.columns,
-        "sheet_pos",
-        "block",
-        (F.sum("row_count").over(sheet.orderBy("block")) - F.col("row_count")).alias("rows_above"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("columns").over(sheet)))).alias("columns"),
+    return cells.groupBy(*key, "sheet_pos", F.expr(f"floor(row_no / {_BLOCK_ROWS}) AS block")).agg(
+        F.expr(f"collect_set(struct(row_no, col_no, cell_text)) FILTER (WHERE {_IS_FILLED}) AS cells"),
+        F.map_from_arrays(_texts([marker.crop for marker in markers]), F.array(*banner_rows)).alias("banner_rows"),
+        *more,
     )
 
-    row_rank = F.col("rows_above") + F.row_number().over(Window.partitionBy(block_key).orderBy("row_no"))
-    placed_rows = rows.join(placed_blocks, block_key).where(in_grid)
-    return placed_rows.select(*files.columns, row_rank.cast("int").alias("row_rank"), "cells", "columns")
-
 
-def grid_cells(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The cells of :func:`grid_rows`, at positions that count from 1 without gaps."""
-    return rows.selectExpr(*keep, "row_rank", "columns", "inline(cells)").selectExpr(
-        *keep, "row_rank", "int(array_position(columns, col_no)) AS col_rank", "cell_text", "size(columns) AS width"
+def _summarize_first_sheets(blocks: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
+    """For each block of each first sheet, and each crop that its file might have: the ``columns`` in use."""
+    summaries = (
+        blocks.withColumn("crop", F.expr("explode(map_keys(banner_rows))"))
+        .withColumn("grid", F.expr(_without_banners("cells")))
+        .selectExpr(*key, "crop", "sheet_pos", "array_distinct(grid.col_no) AS columns", *more)
     )
+    return top_rows(summaries, [*key, "crop"], "sheet_pos", 1, ranking="rank").drop("rank_no")
 
 
-def _sheet_rows(cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker]) -> DataFrame:
-    """Each sheet row's distinct filled cells, and the crops for which it is a banner.
+def _without_banners(cells: str) -> str:
+    return f"filter({cells}, cell -> NOT array_contains(banner_rows[crop], cell.row_no))"
 
-    The header and empty rows stay, without cells: they still decide which sheet is a file's first.
-    """
-    text = F.col("cell_text")
-    banner_for = (
-        F.when(F.bool_or(text.contains(RUNNING_HEAD) | text.contains(marker.sheet_title)), marker.crop)
-        for marker in markers
-    )
-    filled_col = F.expr(f"IF(cell_text <> '' AND row_no <> {HEADER_ROW_NO}, col_no, NULL)")
-    return (
-        cells.withColumn("filled_col", filled_col)
-        .groupBy(*key, "sheet_pos", "row_no")
-        .agg(
-            F.expr("sort_array(collect_set(struct(col_no, cell_text)) FILTER (WHERE filled_col >= 0)) AS cells"),
-            F.expr("count(filled_col) > 0 AS has_cells"),
-            column_set("filled_col").alias("column_set"),
-            F.array_compact(F.array(*banner_for)).alias("banner_for"),
-        )
-    )
+
+def _union(column_sets: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(column_sets)))
 
 
-def _first_sheet(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return top_rows(rows, key, "sheet_pos", 1, ranking="rank").drop("rank_no")
+def _texts(texts: Sequence[str]) -> Column:
+    return F.lit(list(texts)).cast("array<string>")

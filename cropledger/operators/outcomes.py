@@ -17,7 +17,17 @@ from cropledger.sources.rules import CropMarker
 
 SAVE_KEY = ["series_id", "saved_path"]
 SAVE_COLUMNS = [*SAVE_KEY, "crop", "report_month", "file_id"]
+LOCATED_SCHEMA = """
+    series_id bigint, crop string, report_month date, status string, query_url string,
+    link_url string, file_id bigint, saved_path string, sheet_positions array<int>"""
+OUTCOME_SCHEMA = """
+    series_id bigint, crop string, report_month date, status string,
+    link_url string, file_id bigint, saved_path string"""
+
+# A save's path within its series, from its crop, year, month and kind.
+_SAVED_PATH = "data/raw/%1$s/%1$s_%2$04d_%3$02d.%4$s"
 _LINK_KEY = ["series_id", "link_url"]
+_SECTION_KEY = [*PAIR_KEY, "file_id"]
 
 
 def locate_downloads(
@@ -29,7 +39,7 @@ def locate_downloads(
 ) -> DataFrame:
     """Follow each task to the newest good download of its link, without reading any report text.
 
-    ``status`` is final except for texts that were downloaded, where it is still null.
+    ``status`` is final unless it is ``text_downloaded``. The result has ``LOCATED_SCHEMA``.
     """
     downloads = newest(
         report_files.where("http_status = 200").selectExpr("series_id", "url AS link_url", "fetched_at", "file_id"),
@@ -47,7 +57,7 @@ def locate_downloads(
              WHEN has_page IS NULL THEN 'page_error'
              WHEN kind IS NULL THEN 'no_link'
              WHEN file_id IS NULL THEN 'download_error'
-             WHEN kind = 'txt' THEN NULL
+             WHEN kind = 'txt' THEN 'text_downloaded'
              WHEN titled_sheets IS NULL THEN 'bad_workbook'
              WHEN size(titled_sheets[crop]) > 0 THEN 'saved_sheets'
              ELSE 'no_matching_sheet'
@@ -56,45 +66,45 @@ def locate_downloads(
         "query_url",
         "IF(known_missing, NULL, link_url) AS link_url",
         "IF(known_missing, NULL, file_id) AS file_id",
+        f"format_string('{_SAVED_PATH}', crop, year(report_month), month(report_month), kind) AS saved_path",
         "titled_sheets[crop] AS sheet_positions",
     )
 
 
-def finish_tasks(located: DataFrame, report_files: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
-    """Cut the ``section`` of each downloaded text, and give every saved task its ``saved_path``.
-
-    A text without its markers fails the task; it doesn't fall back to the workbook.
-    """
-    section_key = [*PAIR_KEY, "file_id"]
+def found_sections(report_files: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
+    """The section, as ``body``, of each downloaded text and crop that has one."""
     texts = downloaded_texts(report_files).select("series_id", "file_id", "body")
-    sections = cut_sections(texts, markers).select(*section_key, "outcome", "section").dropDuplicates(section_key)
-    status = F.expr("coalesce(status, IF(outcome = 'ok', 'saved_text', 'markers_not_found'))")
-    finished = located.join(sections, section_key, "left").withColumn("status", status)
-    stem = "format_string('data/raw/%s/%s_%04d_%02d', crop, crop, year(report_month), month(report_month))"
-    return finished.selectExpr(
-        *MONTH_KEY,
-        "status",
-        "link_url",
-        "file_id",
-        f"{stem} || CASE status WHEN 'saved_text' THEN '.txt' WHEN 'saved_sheets' THEN '.xls' END AS saved_path",
-        "IF(status = 'saved_text', section, NULL) AS section",
-        "IF(status = 'saved_sheets', sheet_positions, NULL) AS sheet_positions",
-    )
+    sections = cut_sections(texts, markers).where("outcome = 'ok'").selectExpr(*_SECTION_KEY, "section AS body")
+    return sections.dropDuplicates(_SECTION_KEY)
 
 
-def saved_sections(outcomes: DataFrame) -> DataFrame:
-    """The saved texts, each with its section as ``body``."""
-    return outcomes.where("status = 'saved_text'").selectExpr(*SAVE_COLUMNS, "section AS body")
+def saved_sections(located: DataFrame, sections: DataFrame) -> DataFrame:
+    """The section of each task that chose a text and whose download has one."""
+    return located.where("status = 'text_downloaded'").join(sections, _SECTION_KEY).select(*SAVE_COLUMNS, "body")
 
 
-def saved_worksheets(outcomes: DataFrame, report_cells: DataFrame) -> DataFrame:
+def saved_worksheets(located: DataFrame, report_cells: DataFrame) -> DataFrame:
     """The cells of the saved workbooks: only the sheets with the crop's title, each cell once."""
-    sheets = outcomes.where("status = 'saved_sheets'").selectExpr(
-        *SAVE_COLUMNS, "explode(sheet_positions) AS sheet_pos"
+    sheets = located.where("status = 'saved_sheets'").selectExpr(*SAVE_COLUMNS, "explode(sheet_positions) AS sheet_pos")
+    return (
+        report_cells.drop("series_id")
+        .join(sheets, ["file_id", "sheet_pos"])
+        .select(*SAVE_COLUMNS, "sheet_pos", "sheet_name", "row_no", "col_no", "cell_text")
+        .distinct()
     )
-    cells = report_cells.drop("series_id").distinct()
-    return cells.join(sheets, ["file_id", "sheet_pos"]).select(
-        *SAVE_COLUMNS, "sheet_pos", "sheet_name", "row_no", "col_no", "cell_text"
+
+
+def settle_tasks(located: DataFrame, sections: DataFrame) -> DataFrame:
+    """Every task's final status. A text without its markers fails; it doesn't fall back to the workbook."""
+    found = sections.select(_SECTION_KEY).distinct().withColumn("text_status", F.lit("saved_text"))
+    status = F.expr("IF(status = 'text_downloaded', coalesce(text_status, 'markers_not_found'), status)")
+    settled = located.join(found, _SECTION_KEY, "left").withColumn("status", status)
+    return settled.selectExpr(
+        *MONTH_KEY,
+        "status",
+        "link_url",
+        "file_id",
+        "IF(status IN ('saved_text', 'saved_sheets'), saved_path, NULL) AS saved_path",
     )
 
 

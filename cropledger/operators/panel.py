@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cropledger.domain import MEASURES, MONTH_KEY, PAIR_KEY, VALUE_COLUMNS, VINTAGES
+from cropledger.domain import MEASURES, MONTH_KEY, PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA, VINTAGES
 from cropledger.functions.dates import month_range
 from cropledger.functions.numbers import filled_count, finite
 from cropledger.operators.ranking import newest
 
+PANEL_SCHEMA = f"series_id bigint, crop string, report_month date, origin string, candidates int, {VALUES_SCHEMA}"
+
 # Where a month was parsed from several sources, the first of these wins, as a whole row.
 ORIGIN_PREFERENCE = ("txt", "xls", "manual")
 

@@ -12,6 +12,9 @@ TOLERANCE = 0.5
 
 FIGURE_KEY = [*SEASON_KEY, "statistic"]
 DERIVED_STATISTICS = (*MEASURES, "abandonment")
+RECONCILIATION_SCHEMA = """
+    series_id bigint, crop string, season string, statistic string, published double,
+    preliminary boolean, derived double, difference double, verdict string"""
 
 # The column that counts each verdict.
 _VERDICT_COUNTS = {"matches": "match", "mismatches": "mismatch", "excused": "preliminary"}

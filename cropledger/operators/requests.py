@@ -47,6 +47,11 @@ def _argument(name: str, default: Column, least: int, greatest: int) -> Column:
     return F.when(F.isnull(name), default).when(number.between(least, greatest), number)
 
 
+def refused_requests(validated: DataFrame) -> DataFrame:
+    """The refused requests as they were typed, each with its problem."""
+    return validated.where("problem IS NOT NULL").drop("first_month", "last_month", "crop_count")
+
+
 def expand_to_tasks(validated: DataFrame) -> DataFrame:
     """One task per series, crop and month that an accepted request covers; the newest request owns it.
 

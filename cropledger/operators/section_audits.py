@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import MONTH_KEY, PAIR_KEY
 from cropledger.functions import evaluated_once
-from cropledger.functions.numbers import VALUE_PATTERN
-from cropledger.functions.text import digest, plain_table_text
+from cropledger.functions.numbers import is_value
+from cropledger.functions.text import digest, plain_table_text, tokens
 from cropledger.operators.panel import pair_in_month_order
 from cropledger.operators.saved_files import current_saves, saved_texts
 from cropledger.operators.sections import HEADER_LINES
@@ -53,12 +53,11 @@ def check_headers(saved_files: DataFrame) -> DataFrame:
 
 
 def section_lines(sections: DataFrame) -> DataFrame:
-    """One row per line of ``body``: its ``line_no``, and its plain ``words`` joined by single spaces."""
-    spaced = F.regexp_replace("plain_text", r"(?U)[^\S\n]++", " ")
+    """One row per line of ``body``, with its ``line_no`` and the array of its plain ``words``."""
     return (
         sections.withColumn("plain_text", plain_table_text("body"))
-        .select("*", F.posexplode(F.split(spaced, "\n")).alias("position", "line"))
-        .selectExpr(*sections.columns, "plain_text", "position + 1 AS line_no", "trim(line) AS words")
+        .select("*", F.posexplode(F.split("plain_text", "\n")).alias("position", "line"))
+        .select("*", F.expr("position + 1 AS line_no"), evaluated_once(tokens("line")).alias("words"))
     )
 
 
@@ -67,17 +66,22 @@ def table_rows(sections: DataFrame) -> DataFrame:
 
     ``first_mention`` tells whether the label stands on no earlier line, so that a rule would find this one.
     """
-    # The label ends with the line's last word that is not a value.
-    row_label = F.regexp_extract("words", rf"\A(?:.* )?(?!{VALUE_PATTERN}(?: |\z))[^ ]++", 0)
+    from_end = {back: is_value(F.expr(f"try_element_at(words, {-back})")) for back in range(1, 6)}
+    value_count = F.when(from_end[1] & from_end[2] & from_end[3], F.when(~from_end[4], 3).when(~from_end[5], 4))
     rows = (
         section_lines(sections)
-        .withColumn("row_label", evaluated_once(row_label))
-        .withColumn("tokens", F.expr("split(substr(words, length(row_label) + 2), ' ')"))
-        .where("row_label <> '' AND size(tokens) IN (3, 4)")
+        .where("size(words) > 3")
+        .withColumn("value_count", evaluated_once(value_count))
+        .where("value_count IS NOT NULL")
+        .selectExpr(
+            "*",
+            "array_join(slice(words, 1, size(words) - value_count), ' ') AS row_label",
+            "slice(words, -value_count, value_count) AS value_tokens",
+        )
     )
-    values = (value.alias(vintage) for vintage, value in vintages_of("tokens").items())
+    values = (value.alias(vintage) for vintage, value in vintages_of("value_tokens").items())
     first_mention = F.expr(r"""
-        contains(plain_text, row_label) AND size(split(substring_index(plain_text, row_label, 1), '\n')) = line_no
+        contains(line, row_label) AND size(split(substring_index(plain_text, row_label, 1), '\n')) = line_no
     """)
     return rows.select(*MONTH_KEY, "line_no", "row_label", *values, first_mention.alias("first_mention"))
 

@@ -1,11 +1,11 @@
 """Cutting a crop's table out of a whole report text."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions.text import marker_regex
+from cropledger.functions.spans import marked_spans
 from cropledger.sources.rules import CropMarker
 
 # The lines kept above a table's title. They name the issue and month, which lets a save be checked.
@@ -24,33 +24,20 @@ def cut_sections(texts: DataFrame, markers: Sequence[CropMarker], header_lines:
     marker: the most preferred one that follows the title at all, whose position is ``end_rank``.
     The outcome is ``ok``, ``no_start`` or ``no_end``. Nothing is shuffled.
     """
-
-    def by_crop(expression: Callable[[CropMarker], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("crop") == marker.crop, expression(marker)) for marker in markers))
-
-    cut = (
-        texts.withColumn("crop", F.explode(F.lit([marker.crop for marker in markers])))
-        .withColumn("from_title", by_crop(_from_title))
-        .withColumn("ending", by_crop(_up_to_end_marker))
-    )
-    above_title = "left(body, length(body) - length(from_title))"
-    return cut.selectExpr(
+    spans = marked_spans("body", [(marker.start_pattern, marker.end_patterns) for marker in markers])
+    by_crop = F.map_from_arrays(F.lit([marker.crop for marker in markers]), spans)
+    return texts.select("*", F.explode(by_crop).alias("crop", "span")).selectExpr(
         *(name for name in texts.columns if name != "body"),
         "crop",
-        "CASE WHEN ending IS NOT NULL THEN 'ok' WHEN from_title <> '' THEN 'no_end' ELSE 'no_start' END AS outcome",
-        "ending.end_rank",
-        rf"substring_index({above_title}, '\n', {-header_lines - 1}) || ending.table_text AS section",
+        """
+        CASE WHEN span.start_byte IS NULL THEN 'no_start'
+             WHEN span.end_byte IS NULL THEN 'no_end'
+             ELSE 'ok'
+        END AS outcome
+        """,
+        "span.end_rank",
+        rf"""
+        substring_index(string(substr(binary(body), 1, span.start_byte)), '\n', {-header_lines - 1})
+            || string(substr(binary(body), span.start_byte + 1, span.end_byte - span.start_byte)) AS section
+        """,
     )
-
-
-def _from_title(marker: CropMarker) -> Column:
-    return F.regexp_extract("body", marker_regex(f"(?s)(?:{marker.start_pattern}).*+"), 0)
-
-
-def _up_to_end_marker(marker: CropMarker) -> Column:
-    def ending(end_rank: int, end_pattern: str) -> Column:
-        pattern = marker_regex(rf"(?s)\A(?>{marker.start_pattern}).*?(?={end_pattern})")
-        table_text = F.regexp_extract("from_title", pattern, 0)
-        return F.when(table_text != "", F.struct(F.lit(end_rank).alias("end_rank"), table_text.alias("table_text")))
-
-    return F.coalesce(*(ending(*ranked) for ranked in enumerate(marker.end_patterns, start=1)), F.lit(None))

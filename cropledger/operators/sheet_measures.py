@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.domain import VINTAGES
+from cropledger.functions import ColumnOrName
 from cropledger.functions.numbers import is_value, value_of
 from cropledger.functions.text import trimmed, without
 from cropledger.operators.grids import outline_grids
@@ -24,32 +25,37 @@ def parse_worksheets(
 ) -> DataFrame:
     """One row per file and measure that has a rule, with ``status``, the four vintages and ``evidence``.
 
-    The measure's row is the first whose label stands in the grid's first column. A grid whose
-    width is not the rule's is rejected, since its columns can't be trusted; a rule without a
-    width accepts any. ``key`` names the columns by which ``cells`` refer to ``files``.
+    The measure's row is the first whose label stands in the grid's first column, and the vintages
+    are the grid's last four columns. A grid whose width is not the rule's is rejected, since its
+    columns can't be trusted; a rule without a width accepts any.
     """
     sheet_rules = rules_of_kind(rules, "xls")
     labels = sorted({rule.label_text for rule in sheet_rules})
-    grids = outline_grids(files.where(has_rules(sheet_rules)), cells, key, markers, labels)
+    ruled_markers = [marker for marker in markers if any(rule.crop == marker.crop for rule in sheet_rules)]
+    grids = outline_grids(files.where(has_rules(sheet_rules)), cells, key, ruled_markers, labels)
 
-    measure_row = F.expr("array_min(filter(labelled_rows, row -> row.label = label_text AND row.col_no = columns[0]))")
+    value_texts = F.expr(f"""
+        transform(sequence(-{len(VINTAGES)}, -1), back ->
+            map_from_arrays(cells.col_no, cells.cell_text)[try_element_at(columns, back)])
+    """)
+    row = "labelled_rows[label_text]"
     rows = (
         grids.select("*", F.inline(per_rule_in_force(sheet_rules, _layout, _LAYOUT)))
         .where("measure_name IS NOT NULL")
-        .withColumn("cells", measure_row["cells"])
-        .withColumn("tokens", value_tokens())
+        .withColumn("cells", F.expr(f"IF({row}.col_no = get(columns, 0), {row}.cells, NULL)"))
+        .withColumn("tokens", F.transform(value_texts, value_token))
     )
     status = (
         F.when(F.expr("size(columns) = 0"), "no_cells")
         .when(F.expr("size(columns) <> sheet_width"), "bad_layout")
         .when(F.isnull("cells"), "label_missing")
-        .when(F.forall("tokens", is_value), "ok")
-        .otherwise("bad_number")
+        .when(F.exists("tokens", is_bad_value), "bad_number")
+        .otherwise("ok")
     )
     evidence = F.expr("""
         CASE status
             WHEN 'bad_layout' THEN format_string('%d columns instead of %d', size(columns), sheet_width)
-            WHEN 'bad_number' THEN array_join(cells.cell_text, ' | ')
+            WHEN 'bad_number' THEN array_join(sort_array(cells).cell_text, ' | ')
         END AS evidence
     """)
     values = (
@@ -59,13 +65,14 @@ def parse_worksheets(
     return rows.withColumn("status", status).select(*files.columns, "measure_name", "status", *values, evidence)
 
 
-def value_tokens() -> Column:
-    """What a row's ``cells`` hold in the last four of the grid's ``columns``; ``na`` where that is nothing."""
-    texts = F.expr(f"""
-        transform(sequence(-{len(VINTAGES)}, -1), back -> map_from_entries(cells)[try_element_at(columns, back)])
-    """)
-    cleaned = F.transform(texts, lambda text: F.lower(trimmed(without(text, "*"))))
-    return F.transform(cleaned, lambda token: F.when(token != "", token).otherwise("na"))
+def value_token(cell_text: ColumnOrName) -> Column:
+    """A value cell without asterisks and padding, in lower case."""
+    return F.lower(trimmed(without(cell_text, "*")))
+
+
+def is_bad_value(token: Column) -> Column:
+    """Whether a value cell's token is neither empty nor a table value."""
+    return (token != "") & ~is_value(token)
 
 
 def _layout(rule: LabelRule) -> list[Column]:

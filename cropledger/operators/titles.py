@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.functions.spreadsheet import column_letters
-from cropledger.functions.text import marker_regex
 from cropledger.sources.rules import CropMarker
 
 
@@ -48,5 +47,5 @@ def titled_sheet_positions(cells: DataFrame, markers: Sequence[CropMarker]) -> D
 
 
 def _has_title(markers: Sequence[CropMarker]) -> Column:
-    """Whether the cell has any of these titles. One pattern for all rules out most cells in one pass."""
-    return F.rlike("cell_text", F.lit(marker_regex("|".join(marker.start_pattern for marker in markers))))
+    """Whether the cell has any of these titles, in any case and with any Unicode white space."""
+    return F.rlike("cell_text", F.lit("(?iU)" + "|".join(marker.start_pattern for marker in markers)))

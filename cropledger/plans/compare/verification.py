@@ -1,9 +1,13 @@
 """The verification job: do the derived figures agree with independently published ones?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cropledger.domain import CROPS
 from cropledger.operators import reconcile
-from cropledger.plans.compare.annual import derive_annual
+from cropledger.plans.compare.annual import annual_final, derive_annual
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
 
@@ -15,6 +19,13 @@ def reconcile_published(
     return publish_verdicts(_verdicts(spark, data_dir, tolerance), Output(spark, out_dir))
 
 
+def compare_with_published(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequence[str] = CROPS) -> DataFrame:
+    """The whole comparison for ``crops``: write their annual table, then check it and return the verdicts."""
+    annual = annual_final(spark, data_dir, out_dir, crops)
+    published = read_table(spark, data_dir, "published_figures").where(F.col("crop").isin(*crops))
+    return publish_verdicts(reconcile.reconcile(annual, published), Output(spark, out_dir))
+
+
 def publish_verdicts(verdicts: DataFrame, output: Output) -> DataFrame:
     """Write ``reconciliation``, and its ``mismatches`` as a report. They don't fail the run."""
     reconciliation = output.write("reconciliation", verdicts)

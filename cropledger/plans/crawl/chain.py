@@ -5,11 +5,12 @@ Given the ``run_id`` of a run that was stopped, a job goes on with the first unf
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cropledger.domain import MONTH_KEY, PAIR_KEY, VALUE_COLUMNS
+from cropledger.domain import PAIR_KEY
 from cropledger.operators import measures, reconcile
-from cropledger.operators.annual import ANNUAL_COLUMNS, annual_figures
+from cropledger.operators.annual import ANNUAL_SCHEMA, annual_figures
+from cropledger.operators.outcomes import SAVE_COLUMNS, SAVE_KEY
+from cropledger.operators.panel import PANEL_SCHEMA
 from cropledger.operators.sheet_measures import parse_worksheets
 from cropledger.operators.text_measures import find_measure_lines, parse_measure_lines
 from cropledger.plans.compare.verification import publish_verdicts
@@ -23,7 +24,7 @@ STAGES = ("requests", "saves", "panel", "annual", "verification")
 
 
 class Crawl:
-    """The stages of one run, in the order of ``STAGES``."""
+    """The stages of one run. Each counts its ``rows`` and the ``rejects`` among or beside them."""
 
     def __init__(self, data_dir: str, output: Output, scope: Scope | None = None):
         self._spark, self._data_dir, self._output = output.spark, data_dir, output
@@ -33,63 +34,82 @@ class Crawl:
     def run(self, last_stage: str = STAGES[-1]) -> None:
         """Do the unfinished stages up to and including ``last_stage``."""
         work = (self._check_requests, self._save_reports, self._build_panel, self._derive_annual, self._verify)
-        for name, stage in list(zip(STAGES, work, strict=True))[: STAGES.index(last_stage) + 1]:
-            self._output.stage(name, stage, count=dict)
+        for position in range(STAGES.index(last_stage) + 1):
+            self._output.stage(STAGES[position], work[position])
+
+    def panel(self) -> DataFrame:
+        """The monthly panel as written."""
+        return self._output.read("monthly_panel", PANEL_SCHEMA)
+
+    def annual(self) -> DataFrame:
+        """The annual table as written."""
+        return self._output.read("annual_final", ANNUAL_SCHEMA)
+
+    def reconciliation(self) -> DataFrame:
+        """The verdicts as written."""
+        return self._output.read("reconciliation", reconcile.RECONCILIATION_SCHEMA)
 
     def _check_requests(self) -> Counts:
         self._download.check_requests()
-        return _count(self._harvest.requests(), "problem IS NULL", "problem IS NOT NULL")
+        return _count(self._harvest.requests(), "problem IS NOT NULL")
 
     def _save_reports(self) -> Counts:
-        return _count(self._download.finish(), "saved_path IS NOT NULL", "saved_path IS NULL AND status <> 'known_missing'")
+        return _count(self._download.finish(), "saved_path IS NULL AND status <> 'known_missing'")
 
     def _build_panel(self) -> Counts:
         panel = publish_panel(self._parse_saves(), self._output)
-        return {"rows": panel.count(), "rejects": self._output.read("parse_rejects").count()}
+        return {"rows": panel.count(), "rejects": self._output.read("parse_rejects", "reason string").count()}
 
     def _derive_annual(self) -> Counts:
-        annual = self._output.write("annual_final", annual_figures(self._output.read("monthly_panel")), ["crop"])
-        return _count(annual, "true", "coalesce(planted_area, harvested_area, yield) IS NULL")
+        annual = self._output.write("annual_final", annual_figures(self.panel()), ["crop"])
+        return _count(annual, "coalesce(planted_area, harvested_area, yield) IS NULL")
 
     def _verify(self) -> Counts:
         published = read_table(self._spark, self._data_dir, "published_figures")
-        verdicts = publish_verdicts(reconcile.reconcile(self._output.read("annual_final"), published), self._output)
-        return _count(verdicts, "true", "verdict = 'mismatch'")
+        verdicts = publish_verdicts(reconcile.reconcile(self.annual(), published), self._output)
+        return _count(verdicts, "verdict = 'mismatch'")
 
     def _parse_saves(self) -> DataFrame:
         """The measures of this run's saves, and the hand-entered ones of the pairs that it worked on."""
         rules = read_label_rules(self._spark, self._data_dir)
-        tasks = self._output.read("task_outcomes")
-        sections, cells = (
-            self._output.stored_table(name).read().where(F.col("run_id") == self._output.run_id)
-            for name in (SECTIONS, WORKSHEETS)
-        )
-        workbooks = tasks.where("status = 'saved_sheets'").select(*MONTH_KEY, "file_id")
+        tasks = self._download.located()
+        texts = parse_measure_lines(find_measure_lines(self._download.own_saves(SECTIONS), rules))
+        workbooks = tasks.where("status = 'saved_sheets'").select(SAVE_COLUMNS)
+        cells = self._download.own_saves(WORKSHEETS)
+        sheets = parse_worksheets(workbooks, cells, SAVE_KEY, self._harvest.markers, rules)
         entered = measures.parse_manual_rows(read_table(self._spark, self._data_dir, "manual_rows"))
         return measures.union_all(
-            measures.from_origin(parse_measure_lines(find_measure_lines(sections, rules)), "txt", "file_id", "line_text"),
-            measures.from_origin(parse_worksheets(workbooks, cells, MONTH_KEY, self._harvest.markers, rules), "xls", "file_id"),
-            measures.from_origin(entered.join(tasks.select(PAIR_KEY).distinct(), PAIR_KEY), "manual", "entry_id"),
+            measures.from_origin(texts, "txt", "file_id", evidence="line_text"),
+            measures.from_origin(sheets, "xls", "file_id"),
+            measures.from_origin(entered.join(tasks, PAIR_KEY, "left_semi"), "manual", "entry_id"),
         )
 
 
 def crawl_to_panel(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scope: Scope | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Download and parse in one run, and return the gap-free monthly panel of what this run saved."""
-    output = Output(spark, out_dir, run_id)
-    Crawl(data_dir, output, scope).run(last_stage="panel")
-    return output.read("monthly_panel").select(*MONTH_KEY, "origin", *VALUE_COLUMNS)
+    crawl = Crawl(data_dir, Output(spark, out_dir, run_id), scope)
+    crawl.run(last_stage="panel")
+    return crawl.panel().drop("candidates")
 
 
 def crawl_to_reconciliation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scope: Scope | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Download, parse and verify in one run, and return the annual figures with their verdicts counted."""
-    output = Output(spark, out_dir, run_id)
-    Crawl(data_dir, output, scope).run()
-    return reconcile.with_verdict_counts(output.read("annual_final").select(ANNUAL_COLUMNS), output.read("reconciliation"))
+    crawl = Crawl(data_dir, Output(spark, out_dir, run_id), scope)
+    crawl.run()
+    return reconcile.with_verdict_counts(crawl.annual(), crawl.reconciliation())
 
 
-def _count(table: DataFrame, is_row: str, is_reject: str) -> Counts:
-    return table.selectExpr(f"count_if({is_row}) AS rows", f"count_if({is_reject}) AS rejects").first().asDict()
+def _count(table: DataFrame, is_reject: str) -> Counts:
+    return table.selectExpr("count(*) AS rows", f"count_if({is_reject}) AS rejects").first().asDict()

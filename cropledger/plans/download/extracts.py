@@ -19,7 +19,7 @@ def crop_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes ``crop_sections`` with a folder per crop and report year, each of which can be read or
     replaced alone.
     """
-    texts = downloaded_texts(read_spread(spark, data_dir, "report_files"))
+    texts = downloaded_texts(read_table(spark, data_dir, "report_files"))
     dated = texts.selectExpr("file_id", "year(report_month) AS report_year", "body")
     sections = cut_sections(dated, read_crop_markers(spark, data_dir)).dropDuplicates(["file_id", "crop"])
     folders = ["crop", "report_year"]
@@ -42,7 +42,7 @@ def matching_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def workbook_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The filled cells of all binary workbooks. Writes ``workbook_cells`` and ``unreadable_workbooks``."""
     output = Output(spark, out_dir)
-    with cached(decode_workbooks(read_table(spark, data_dir, "workbook_blobs"))) as decoded:
+    with cached(_decoded(spark, data_dir)) as decoded:
         cells, _ = run_together(
             spark,
             lambda: output.write("workbook_cells", _cells(decoded)),
@@ -59,12 +59,16 @@ def workbook_crop_extract(spark: SparkSession, data_dir: str, out_dir: str | Non
     output = Output(spark, out_dir)
     markers = read_crop_markers(spark, data_dir)
     blobs = read_table(spark, data_dir, "workbook_blobs")
-    decoded = materialize(decode_workbooks(blobs))
+    decoded = materialize(_decoded(spark, data_dir))
     workbooks = crop_workbooks(cells_of_titled_sheets(_cells(decoded), markers, "blob_id"))
     saved = output.write("crop_workbook_index", write_files(workbooks, output.path("crop_workbooks")))
     return extraction_outcomes(blobs, _unreadable(decoded), saved, [marker.crop for marker in markers])
 
 
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_workbooks(read_spread(spark, data_dir, "workbook_blobs", "blob_id"))
+
+
 def _cells(decoded: DataFrame) -> DataFrame:
     return decoded.where("problem IS NULL").drop("problem")
 

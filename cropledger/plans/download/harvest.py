@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, checked_crops
 from cropledger.operators import links, outcomes
-from cropledger.operators.requests import validate_requests
-from cropledger.plans.download.requests import harvest_tasks, set_refused_aside
+from cropledger.operators.requests import refused_requests, validate_requests
+from cropledger.plans.download.requests import harvest_tasks
 from cropledger.session import fresh_folder, run_together
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers
 from cropledger.sources.tables import read_spread, read_table
 
-# The saves are two stored tables, both addressed by series and saved path.
+DOWNLOADS, OUTCOMES = "task_downloads", "task_outcomes"
+
+# The store of saves is two tables, both addressed by series and saved path.
 SECTIONS, WORKSHEETS = "saved_sections", "saved_worksheets"
 
 REFRESH_CUTOFF = datetime(2026, 2, 15, tzinfo=UTC)
@@ -49,11 +51,12 @@ class Scope:
 
 
 class Harvest:
-    """The plans of the download job for one scope. Building them starts no work on the tables."""
+    """The plans of the download job for one scope."""
 
     def __init__(self, spark: SparkSession, data_dir: str, scope: Scope | None = None):
         self._spark, self._data_dir, self._scope = spark, data_dir, scope or Scope()
         self.markers = read_crop_markers(spark, data_dir)
+        self.report_files = self._scope.of_fetches(read_table(spark, data_dir, "report_files"))
         self.report_cells = read_table(spark, data_dir, "report_cells")
 
     def requests(self) -> DataFrame:
@@ -62,57 +65,60 @@ class Harvest:
 
     def located(self) -> DataFrame:
         """Each task followed as far as its download."""
-        pages = links.current_pages(self._scope.of_fetches(read_spread(self._spark, self._data_dir, "listing_pages")))
-        return outcomes.locate_downloads(
-            self._scope.of_tasks(harvest_tasks(self._spark, self._data_dir)),
-            links.choose_sources(pages),
-            self._scope.of_fetches(read_table(self._spark, self._data_dir, "report_files")),
-            self.report_cells,
-            self.markers,
-        )
+        tasks = self._scope.of_tasks(harvest_tasks(self._spark, self._data_dir))
+        pages = self._scope.of_fetches(read_spread(self._spark, self._data_dir, "listing_pages", *links.PAGE_KEY))
+        sources = links.choose_sources(links.current_pages(pages))
+        return outcomes.locate_downloads(tasks, sources, self.report_files, self.report_cells, self.markers)
 
-    def outcomes(self) -> DataFrame:
-        """Each task's final status, with the section or the sheet positions that it saves."""
-        texts = self._scope.of_fetches(read_spread(self._spark, self._data_dir, "report_files"))
-        return outcomes.finish_tasks(self.located(), texts, self.markers)
+    def sections(self) -> DataFrame:
+        """The sections that the downloaded texts have."""
+        return outcomes.found_sections(self.report_files, self.markers)
 
 
 class DownloadRun:
     """One run of the download job. A run that is opened again skips the stages it has finished.
 
-    The first stage writes every task's outcome together with what it saves. The other two merge
-    those saves into the store, where each replaces the earlier one of its path and nothing else.
+    A save replaces the earlier one of its series and path, and nothing else.
     """
 
     def __init__(self, harvest: Harvest, output: Output):
         self._harvest, self._output = harvest, output
 
     def finish(self) -> DataFrame:
-        """Do all stages that remain, and return the outcomes."""
-        run_together(self._output.spark, self.check_requests, self.settle_tasks)
+        """Do all stages that remain, and return every task's outcome."""
+        run_together(self._output.spark, self.check_requests, self.locate_downloads)
         run_together(self._output.spark, self.save_sections, self.save_worksheets)
-        return self._output.read("task_outcomes").drop("section", "sheet_positions")
+        self._output.write_stage(OUTCOMES, lambda: outcomes.settle_tasks(self.located(), self.own_saves(SECTIONS)))
+        return self._output.read(OUTCOMES, outcomes.OUTCOME_SCHEMA)
 
     def check_requests(self) -> None:
-        """Write ``refused_requests``."""
-        self._output.stage("refused_requests", lambda: set_refused_aside(self._harvest.requests(), self._output))
+        """Set the refused requests aside."""
+        self._output.write_stage("refused_requests", lambda: refused_requests(self._harvest.requests()))
 
-    def settle_tasks(self) -> None:
-        """Write ``task_outcomes``."""
-        self._output.stage("task_outcomes", lambda: self._output.write("task_outcomes", self._harvest.outcomes()))
+    def locate_downloads(self) -> None:
+        """Fix which download each task uses, so that a restart goes on with the same ones."""
+        self._output.write_stage(DOWNLOADS, self._harvest.located)
 
     def save_sections(self) -> None:
-        """Merge the saved texts into the store."""
-        self._save(SECTIONS, outcomes.saved_sections)
+        """Merge the tasks' sections into the store."""
+        self._save(SECTIONS, lambda: outcomes.saved_sections(self.located(), self._harvest.sections()))
 
     def save_worksheets(self) -> None:
-        """Merge the kept sheets of the saved workbooks into the store."""
-        self._save(WORKSHEETS, lambda settled: outcomes.saved_worksheets(settled, self._harvest.report_cells))
+        """Merge the tasks' worksheets into the store."""
+        self._save(WORKSHEETS, lambda: outcomes.saved_worksheets(self.located(), self._harvest.report_cells))
+
+    def located(self) -> DataFrame:
+        """The tasks with the downloads that this run has fixed for them."""
+        return self._output.read(DOWNLOADS, outcomes.LOCATED_SCHEMA)
+
+    def own_saves(self, table: str) -> DataFrame:
+        """The rows that this run has put into one of the store's tables."""
+        return self._output.stored_table(table).read().where(F.col("run_id") == self._output.run_id)
 
-    def _save(self, table: str, saves_of: Callable[[DataFrame], DataFrame]) -> None:
+    def _save(self, table: str, saves: Callable[[], DataFrame]) -> None:
         def merge() -> None:
-            saves = saves_of(self._output.read("task_outcomes")).withColumn("run_id", F.lit(self._output.run_id))
-            self._output.stored_table(table).merge(saves, outcomes.replace_saves)
+            batch = saves().withColumn("run_id", F.lit(self._output.run_id))
+            self._output.stored_table(table).merge(batch, outcomes.replace_saves)
 
         self._output.stage(table, merge)
 
@@ -150,7 +156,7 @@ def harvest_refresh(
 
     everything = Harvest(spark, data_dir)
     stopped = DownloadRun(everything, second)
-    stopped.settle_tasks()
+    stopped.locate_downloads()
     stopped.save_sections()
     DownloadRun(everything, Output(spark, out_dir, second.run_id)).finish()
     return outcomes.compare_saves(before, stored_saves(second))
@@ -165,14 +171,13 @@ def stored_saves(output: Output) -> DataFrame:
 
 def harvest_status_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download job's outcomes counted by crop, report year and status. Nothing is saved."""
-    return outcomes.tally_statuses(Harvest(spark, data_dir).outcomes())
+    harvest = Harvest(spark, data_dir)
+    return outcomes.tally_statuses(outcomes.settle_tasks(harvest.located(), harvest.sections()))
 
 
 def fetch_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The pages and files to fetch again, so that only failed work is repeated. Writes ``fetch_backlog``."""
-    backlog = outcomes.list_backlog(
-        Harvest(spark, data_dir).located(),
-        read_table(spark, data_dir, "listing_pages"),
-        read_table(spark, data_dir, "report_files"),
-    )
+    harvest = Harvest(spark, data_dir)
+    pages = read_table(spark, data_dir, "listing_pages")
+    backlog = outcomes.list_backlog(harvest.located(), pages, harvest.report_files)
     return Output(spark, out_dir).write("fetch_backlog", backlog)

@@ -9,7 +9,7 @@ from cropledger.sources.tables import read_spread
 
 def web_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of arbitrary web pages, made absolute, to look for report sources on other sites."""
-    return links.page_links(read_spread(spark, data_dir, "pages"))
+    return links.page_links(read_spread(spark, data_dir, "pages", "page_id"))
 
 
 def release_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +41,4 @@ def source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.current_pages(read_spread(spark, data_dir, "listing_pages"))
+    return links.current_pages(read_spread(spark, data_dir, "listing_pages", *links.PAGE_KEY))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.operators.requests import expand_to_tasks, validate_requests
+from cropledger.operators.requests import expand_to_tasks, refused_requests, validate_requests
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_spread, read_table
 
@@ -10,16 +10,10 @@ from cropledger.sources.tables import read_spread, read_table
 def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each request's months and number of crops, or why it is refused. Writes ``refused_requests``."""
     validated = validate_requests(read_table(spark, data_dir, "harvest_requests"))
-    set_refused_aside(validated, Output(spark, out_dir))
+    Output(spark, out_dir).write("refused_requests", refused_requests(validated))
     return validated.select("request_id", "problem", "first_month", "last_month", "crop_count")
 
 
 def harvest_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list: every series, crop and month that an accepted request covers, with its page address."""
-    return expand_to_tasks(validate_requests(read_spread(spark, data_dir, "harvest_requests")))
-
-
-def set_refused_aside(validated: DataFrame, output: Output) -> DataFrame:
-    """Write the refused requests as they were typed, each with its problem."""
-    refused = validated.where("problem IS NOT NULL").drop("first_month", "last_month", "crop_count")
-    return output.write("refused_requests", refused)
+    return expand_to_tasks(validate_requests(read_spread(spark, data_dir, "harvest_requests", "request_id")))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.domain import PAIR_KEY, VALUE_COLUMNS
+from cropledger.domain import PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA
 from cropledger.operators.workbook_files import panel_workbooks
 from cropledger.plans.panel.checks import calendar_panel
 from cropledger.sources.files import write_files
 from cropledger.sources.output import Output
-from cropledger.sources.tables import VALUES_SCHEMA
 
 _CSV_SCHEMA = f"series_id bigint, crop string, time string, {VALUES_SCHEMA}"
 

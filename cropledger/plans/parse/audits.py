@@ -76,7 +76,7 @@ def label_rule_induction(spark: SparkSession, data_dir: str, out_dir: str | None
     measures, rows = run_together(
         spark,
         lambda: materialize(raw.file_measures()),
-        lambda: materialize(rule_induction.readable_rows(section_audits.table_rows(raw.sections()), raw.grid_rows())),
+        lambda: materialize(rule_induction.readable_rows(section_audits.table_rows(raw.sections()), raw.grid_cells())),
     )
     tested_rows = materialize(rule_induction.check_against_history(rows, measures))
     proposals = output.write("rule_proposals", rule_induction.propose_rules(tested_rows, measures))

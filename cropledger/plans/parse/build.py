@@ -11,7 +11,7 @@ from cropledger.operators.measures import rejected_measures
 from cropledger.operators.panel import assemble_panel, widen
 from cropledger.operators.saved_files import stray_files
 from cropledger.plans.parse.measures import RawFolders
-from cropledger.session import cached, materialize, run_together
+from cropledger.session import run_together
 from cropledger.sources.output import Output
 
 
@@ -35,20 +35,23 @@ def build_monthly_panel(
 
 
 def publish_panel(measures: DataFrame, output: Output) -> DataFrame:
-    """Assemble the panel from parsed measures, check it, write it and return it.
+    """Assemble the panel from parsed measures, write it, check what was written and return it.
 
     ``monthly_panel`` has a folder per crop, in which each series' rows are in month order; the
-    folders of other crops are left as they are. ``parse_rejects`` lists the rejected measures,
-    and ``panel_findings`` the months that had several origins or are empty without a known cause.
+    folders of other crops are left as they are. ``parsed_measures`` traces every value to its
+    source, ``parse_rejects`` lists the rejected measures, and ``panel_findings`` the months that
+    had several origins or are empty without a known cause.
     """
-    measures = materialize(measures)
-    with cached(assemble_panel(widen(measures))) as panel:
-        repeated, *_ = run_together(
-            output.spark,
-            repeated_months(panel).first,
-            lambda: output.write("panel_findings", panel_findings(panel)),
-            lambda: output.write("parse_rejects", rejected_measures(measures)),
-        )
-        if repeated:
-            raise ValueError(f"the panel has a month more than once: {repeated}")
-        return output.write("monthly_panel", panel.sortWithinPartitions("crop", "series_id", "report_month"), ["crop"])
+    measures = output.write("parsed_measures", measures)
+    in_month_order = assemble_panel(widen(measures)).sortWithinPartitions("crop", "series_id", "report_month")
+    panel, _ = run_together(
+        output.spark,
+        lambda: output.write("monthly_panel", in_month_order, ["crop"]),
+        lambda: output.write("parse_rejects", rejected_measures(measures)),
+    )
+    repeated, _ = run_together(
+        output.spark, repeated_months(panel).first, lambda: output.write("panel_findings", panel_findings(panel))
+    )
+    if repeated:
+        raise ValueError(f"the panel has a month more than once: {repeated}")
+    return panel

@@ -43,15 +43,15 @@ class RawFolders:
 
     def lines(self) -> DataFrame:
         """The measure lines of the current texts."""
-        return current_measure_lines(read_spread(self._spark, self._data_dir, "saved_files"), self.rules)
+        return current_measure_lines(read_spread(self._spark, self._data_dir, "saved_files", "save_id"), self.rules)
 
     def grid_outlines(self) -> DataFrame:
         """The current workbooks with the columns of their grids."""
         return grids.outline_grids(self.workbooks, self._cells(), _CELL_OWNER, self.markers)
 
-    def grid_rows(self) -> DataFrame:
-        """The rows of the current workbooks' grids."""
-        return grids.grid_rows(self.workbooks, self._cells(), _CELL_OWNER, self.markers)
+    def grid_cells(self) -> DataFrame:
+        """The cells of the current workbooks' grids."""
+        return grids.grid_cells(self.workbooks, self._cells(), _CELL_OWNER, self.markers)
 
     def text_measures(self) -> DataFrame:
         """The measures of the current texts."""
@@ -72,7 +72,7 @@ class RawFolders:
         return self.file_measures().unionByName(measures.from_origin(entered, "manual", "entry_id"))
 
     def _cells(self) -> DataFrame:
-        return read_table(self._spark, self._data_dir, "saved_cells")
+        return read_spread(self._spark, self._data_dir, "saved_cells", *_CELL_OWNER)
 
 
 def measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def text_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheet of each current workbook as a dense grid, without banners and empty rows and columns."""
-    return grids.grid_cells(RawFolders(spark, data_dir).grid_rows(), MONTH_KEY)
+    return RawFolders(spark, data_dir).grid_cells().drop("save_id")
 
 
 def sheet_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark reckons every file at four megabytes, so a split of small files holds only a few dozen.
+_SPLITS_PER_TASK = 256
+
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Plan to write each row's ``content`` to its relative ``path`` in ``folder``.
@@ -37,8 +40,9 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 def read_text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """One row per matching UTF-8 file below ``folder``: its ``path``, exact ``body`` and ``size_bytes``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load(folder).selectExpr("path", "string(content) AS body", "length AS size_bytes")
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(folder)
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return files.selectExpr("path", "string(content) AS body", "length AS size_bytes").coalesce(tasks)
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:

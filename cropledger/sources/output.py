@@ -2,16 +2,15 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cropledger.session import fresh_folder
 from cropledger.sources.filesystem import Folder
 from cropledger.sources.stored_table import BY_REPORT_YEAR, StoredTable
 
 Counts = dict[str, int]
-Result = TypeVar("Result")
 
 
 class Output:
@@ -37,22 +36,29 @@ class Output:
         """
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), partitionBy=list(partition_by))
-        table = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return table.select(rows.columns) if partition_by else table
+        return self.read(name, rows.schema)
 
-    def read(self, name: str) -> DataFrame:
-        """A table that an earlier stage or run wrote."""
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        """A table that has been written, with its columns in the order of ``schema``."""
+        columns = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        return self.spark.read.schema(columns).parquet(self.path(name)).selectExpr(*columns.names)
 
     def stored_table(self, name: str, partitioning: str = BY_REPORT_YEAR) -> StoredTable:
         """A table that is kept from run to run and merged into."""
         return StoredTable(self.spark, self.path(name), partitioning)
 
-    def stage(self, name: str, work: Callable[[], Result], count: Callable[[Result], Counts] | None = None) -> None:
-        """Do ``work`` unless this run has finished the stage before, and record what ``count`` makes of it."""
+    def stage(self, name: str, work: Callable[[], Counts | None]) -> None:
+        """Do ``work`` and record the counts it returns, unless this run has finished the stage before."""
         if self.stage_counts(name) is None:
-            result = work()
-            self._folder.add_record(self._stage_record(name), count(result) if count else {})
+            self._folder.add_record(self._stage_record(name), work() or {})
+
+    def write_stage(self, name: str, plan: Callable[[], DataFrame]) -> None:
+        """A stage that writes the table of the same name."""
+
+        def work() -> None:
+            self.write(name, plan())
+
+        self.stage(name, work)
 
     def stage_counts(self, name: str) -> Counts | None:
         """The counts of a stage that this run has finished, else None."""

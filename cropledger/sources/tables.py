@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.domain import VALUE_COLUMNS
+from cropledger.domain import VALUES_SCHEMA
 
 _CELL_COLUMNS = "series_id bigint, sheet_pos int, sheet_name string, row_no int, col_no int, cell_text string"
-VALUES_SCHEMA = ", ".join(f"{name} double" for name in VALUE_COLUMNS)
 
-# The first column of each table identifies what a row belongs to.
 SCHEMAS = {
     "harvest_requests": """
         request_id bigint, series_id bigint, base_url string, crops array<string>,
@@ -39,6 +37,9 @@ SCHEMAS = {
         match_kind string, label_text string, strip_words array<string>, sheet_width int""",
 }
 
+# Spark cuts no split smaller than 4 MB, so a scan up to this size has at most four tasks.
+SMALL_SCAN_BYTES = 16 * 1024**2
+
 # How much input one micro-batch of a stream takes on; a longer backlog becomes several batches.
 BYTES_PER_BATCH = 256 * 1024**3
 
@@ -48,18 +49,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose every row means much work, such as pages or report texts to search."""
-    return spread(read_table(spark, data_dir, name))
+def read_spread(spark: SparkSession, data_dir: str, name: str, *by: str) -> DataFrame:
+    """Read a table whose every row means much work, such as pages to search. See :func:`spread`."""
+    return spread(read_table(spark, data_dir, name), *by)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores; a large one has enough splits and is left as it is.
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal a small scan out to all cores; a larger one has enough splits and is left as it is.
 
-    Texts compress so well that a file too small to split can hold many seconds of pattern matching.
+    These tables compress so well that a file too small to split can hold many seconds of work.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    if scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_SCAN_BYTES:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = N
     links = output.stored_table("seen_links", by_series_bucket(spark))
 
     def apply_batch(listing_pages: DataFrame) -> None:
-        links.merge(fetch_log.link_sightings(spread(listing_pages)), fetch_log.merge_link_sightings)
+        links.merge(fetch_log.link_sightings(spread(listing_pages, "fetch_id")), fetch_log.merge_link_sightings)
 
     catch_up(stream_table(spark, data_dir, "listing_pages"), output, "seen_links", apply_batch)
     return links.read()
@@ -34,7 +34,7 @@ def stream_link_downloads(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
     def apply_batch(events: DataFrame) -> None:
-        new_links = fetch_log.listed_links(spread(events.where("fetch_id IS NOT NULL")))
+        new_links = fetch_log.listed_links(spread(events.where("fetch_id IS NOT NULL"), "fetch_id"))
         new_downloads = fetch_log.link_downloads(events.where("file_id IS NOT NULL"))
         link_weeks, download_weeks = run_together(
             spark,

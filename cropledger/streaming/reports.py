@@ -27,7 +27,7 @@ def stream_crop_sections(spark: SparkSession, data_dir: str, out_dir: str | None
     key, download = ["file_id", "crop"], ["series_id", "report_month"]
 
     def apply_batch(report_files: DataFrame) -> None:
-        texts = downloaded_texts(spread(report_files)).select("file_id", *download, "body")
+        texts = downloaded_texts(report_files).select("file_id", *download, "body")
         with cached(cut_sections(texts, markers)) as cut:
             run_together(
                 spark,
@@ -49,7 +49,7 @@ def stream_text_values(spark: SparkSession, data_dir: str, out_dir: str | None =
     values = output.stored_table("current_text_values")
 
     def apply_batch(saved_files: DataFrame) -> None:
-        parsed = parse_measure_lines(current_measure_lines(spread(saved_files), rules))
+        parsed = parse_measure_lines(current_measure_lines(spread(saved_files, "save_id"), rules))
         values.merge(
             parsed.select(*MEASURE_KEY, "save_id", "status", *VINTAGES, "saved_at"),
             lambda stored, batch: newest(stored.unionByName(batch), MEASURE_KEY, "saved_at", "save_id"),
