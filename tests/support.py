@@ -3,15 +3,18 @@
 import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from cropledger.sources.filesystem import Folder
 from cropledger.sources.tables import SCHEMAS
 from cropledger.statements import statement
 
@@ -53,6 +56,22 @@ def land(data_dir: str, table: str, rows: Iterable[Mapping[str, Any]] | pa.Table
     pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_record(path_part: str) -> AbstractContextManager:
+    """Stop a job after it has written some data, just before the record that would make that data count."""
+    add_record = Folder.add_record
+
+    def add_or_stop(folder: Folder, name: str, record: dict) -> None:
+        if path_part in f"{folder.path}/{name}":
+            raise Stopped(name)
+        add_record(folder, name, record)
+
+    return mock.patch.object(Folder, "add_record", add_or_stop)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each input table."""
     connection = duckdb.connect()
