@@ -15,7 +15,7 @@ from cropledger.operators.reconcile import score
 from cropledger.plans.compare.verification import compare_with_published
 from cropledger.plans.crawl.chain import crawl_to_reconciliation
 from cropledger.plans.download.harvest import Scope, harvest_reports
-from cropledger.plans.parse.build import build_monthly_panel
+from cropledger.plans.parse.build import build_monthly_panel, parse_store
 from cropledger.session import build_session
 from cropledger.sources.output import Output
 
@@ -46,12 +46,15 @@ def _download(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _parse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    panel = build_monthly_panel(spark, arguments.data_dir, arguments.out_dir, arguments.crops)
+    parse = parse_store if arguments.from_output else build_monthly_panel
+    panel = parse(spark, arguments.data_dir, arguments.out_dir, arguments.crops)
     return panel.groupBy("crop", "origin").count().orderBy("crop", "origin")
 
 
 def _compare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    verdicts = compare_with_published(spark, arguments.data_dir, arguments.out_dir, arguments.crops)
+    verdicts = compare_with_published(
+        spark, arguments.data_dir, arguments.out_dir, arguments.crops, arguments.from_output
+    )
     return score(verdicts).orderBy("crop", "statistic")
 
 
@@ -72,12 +75,13 @@ def month(text: str) -> date:
 
 
 def _parser() -> argparse.ArgumentParser:
-    job, folders, crops, period = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    job, folders, crops, source, period = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     job.add_argument("job", choices=JOBS, metavar="job", help="a name that the list command shows")
     folders.add_argument("data_dir", help="the folder of the input tables")
     folders.add_argument("out_dir", help="the folder for the tables and files that are written")
     folders.add_argument("--show", type=int, default=20, metavar="ROWS", help="how much of the result to print")
     crops.add_argument("--crops", nargs="+", choices=CROPS, default=CROPS)
+    source.add_argument("--from-output", action="store_true", help="start from what the step before wrote to out_dir")
     period.add_argument("--start", type=month, metavar="YYYY-MM", help="leave out earlier months")
     period.add_argument("--end", type=month, metavar="YYYY-MM", help="leave out later months")
     period.add_argument("--run-id", default=uuid.uuid4().hex, help="the id of a stopped run to go on with")
@@ -86,8 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, run, options, summary in (
         ("download", _download, [folders, crops, period], "save each crop's sections and worksheets"),
-        ("parse", _parse, [folders, crops], "build the monthly panel from saved files"),
-        ("compare", _compare, [folders, crops], "derive the annual table and check it against published figures"),
+        ("parse", _parse, [folders, crops, source], "build the monthly panel from saved files"),
+        ("compare", _compare, [folders, crops, source], "derive annual figures and check them against published ones"),
         ("crawl", _crawl, [folders, crops, period], "download, parse and compare in one restartable run"),
         ("run", _run_job, [job, folders], "run any job and write its result"),
     ):

@@ -12,9 +12,9 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def evaluated_once(costly: Column) -> Column:
-    """The same value, for use as a whole column that a later filter reads.
+    """The same value, for use as a whole column that is to be computed once and where it stands.
 
-    Spark would copy the expression into the filter and so compute it again. It can't see through
-    the explosion of a one-element array.
+    Spark would otherwise copy the expression into a later filter, or move it into an aggregation
+    that runs without generated code. It can't see through the explosion of a one-element array.
     """
     return F.explode(F.array(costly))

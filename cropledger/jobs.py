@@ -83,6 +83,7 @@ _ALL = (
     annual.abandonment_chart_data,
     verification.reconcile_published,
     verification.reconcile_scorecard,
+    verification.production_check,
     verification.published_self_check,
     yields.yield_trend_backtest,
     yields.robust_yield_trend,

@@ -100,7 +100,8 @@ def predict_high_abandonment(training: DataFrame, examples: DataFrame, model_pat
         return examples.withColumn("probability", F.lit(share)).drop("inputs")
     LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled).write().overwrite().save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(examples.select("*", _features()))
-    return scored.select(*examples.drop("inputs").columns, vector_to_array(scored["probability"])[1].alias("probability"))
+    probability = vector_to_array(scored["probability"])[1]
+    return scored.select(*examples.drop("inputs").columns, probability.alias("probability"))
 
 
 def probability_errors(predictions: DataFrame) -> DataFrame:

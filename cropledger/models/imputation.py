@@ -43,15 +43,13 @@ def impute_yields(annual: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(year, struct(effect, component)))) AS fit"))
     )
     # The effects are one row per crop, with one entry per year.
-    gaps = pairs.join(F.broadcast(effects), "crop", "left").selectExpr(
-        *PAIR_KEY,
-        "fit",
-        "try_divide(aggregate(seen, 0D, (total, x) -> total + x.level - fit[x.year].effect), size(seen)) AS own_effect",
-        "fit[get(seen, 0).year].component AS own_component",
-        "gaps",
-    )
-    return gaps.selectExpr("*", "inline(gaps)").selectExpr(
-        *SEASON_KEY, "IF(fit[year].component = own_component, exp(own_effect + fit[year].effect), NULL) AS imputed_yield"
+    fitted = pairs.join(F.broadcast(effects), "crop", "left")
+    residual_sum = "aggregate(seen, 0D, (total, point) -> total + point.level - fit[point.year].effect)"
+    is_joined = "fit[year].component = fit[get(seen, 0).year].component"
+    return (
+        fitted.withColumn("own_effect", F.expr(f"try_divide({residual_sum}, size(seen))"))
+        .selectExpr("*", "inline(gaps)")
+        .selectExpr(*SEASON_KEY, f"IF({is_joined}, exp(own_effect + fit[year].effect), NULL) AS imputed_yield")
     )
 
 
@@ -87,4 +85,5 @@ def _solve_seasons(terms: pd.DataFrame) -> pd.DataFrame:
     # Effects are fixed only up to a constant per component, so each component's first is pinned to zero.
     pinned = np.diag(component == np.arange(len(weights)))
     effects = np.linalg.solve(weights + pinned, terms.groupby("year")["target"].sum().to_numpy())
-    return pd.DataFrame({"crop": terms["crop"].iloc[0], "year": matrix.index, "effect": effects, "component": component})
+    crop = terms["crop"].iloc[0]
+    return pd.DataFrame({"crop": crop, "year": matrix.index, "effect": effects, "component": component})

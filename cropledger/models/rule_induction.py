@@ -157,5 +157,5 @@ def as_label_rules(proposals: DataFrame) -> DataFrame:
 def _measure_wordings(tested_rows: DataFrame) -> DataFrame:
     """The wordings that mostly continue a measure when tested against it, with that share as ``agreement``."""
     trials = tested_rows.withColumn("measure_name", F.explode("tested"))
-    votes = trials.groupBy(*_WORDING_KEY, "measure_name").agg(F.expr("avg(int(continues <=> measure_name)) AS agreement"))
-    return votes.where("agreement > 0.5")
+    agreement = F.expr("avg(int(continues <=> measure_name)) AS agreement")
+    return trials.groupBy(*_WORDING_KEY, "measure_name").agg(agreement).where("agreement > 0.5")

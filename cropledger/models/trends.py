@@ -92,7 +92,7 @@ def _best_step(residual: np.ndarray, change: np.ndarray) -> np.ndarray:
     """Bisect for the multiple of ``change`` at which the loss stops falling."""
     low = np.zeros((len(residual), 1))
     # Beyond this step, the point that moves most would alone cost more than all points do now.
-    high = (2 * np.abs(residual).sum(axis=1, keepdims=True) + HUBER_THRESHOLD) / np.abs(change).max(axis=1, keepdims=True)
+    high = ((2 * np.abs(residual).sum(axis=1) + HUBER_THRESHOLD) / np.abs(change).max(axis=1))[:, None]
     for _ in range(50):
         step = (low + high) / 2
         pull = (residual - step * change).clip(-HUBER_THRESHOLD, HUBER_THRESHOLD)

@@ -17,15 +17,16 @@ _OFFICIAL_VALUES = [f"year_minus_1_{measure}" for measure in MEASURES]
 
 
 def annual_basis(monthly_rows: DataFrame) -> DataFrame:
-    """The little that the annual table needs from any number of loads."""
-    return thin_to_basis(clean_loads(monthly_rows).select(*MONTH_KEY, "loaded_at", "row_id", *_OFFICIAL_VALUES))
+    """All that the annual table needs: each May's newest load, and a bare row for each end of a pair's span."""
+    return _thin(clean_loads(monthly_rows).select(*MONTH_KEY, "loaded_at", "row_id", *_OFFICIAL_VALUES))
 
 
-def thin_to_basis(loads: DataFrame) -> DataFrame:
-    """Keep the newest load of each May, and a row without a load for each end of a pair's span.
+def merge_annual_bases(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Combine two annual bases. Neither their order nor a repeat changes the result."""
+    return _thin(stored.unionByName(batch))
 
-    Thinning the union of two results gives the result for all their loads.
-    """
+
+def _thin(loads: DataFrame) -> DataFrame:
     mays = loads.where(starts_season("report_month")).where("row_id IS NOT NULL")
     ends = loads.groupBy(PAIR_KEY).agg(F.expr("explode(array(min(report_month), max(report_month))) AS report_month"))
     return newest(mays, MONTH_KEY, "loaded_at", "row_id").unionByName(ends, allowMissingColumns=True)

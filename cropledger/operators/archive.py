@@ -82,7 +82,10 @@ def estimate_frequent_texts(cells: DataFrame, share: float) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(cell_text, {tracked}) AS sketch"), F.expr("count(*) AS filled"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(filled) AS filled")
+    # Grouped by a constant, no cells give no row instead of a sketch of nothing, which can't be read.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(filled) AS filled")
+    )
     commonest = merged.selectExpr(
         "filled", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (cell_text, occurrences)"
     )

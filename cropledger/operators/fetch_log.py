@@ -81,10 +81,10 @@ def merge_link_sightings(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _span_sightings(sightings: DataFrame) -> DataFrame:
     spans = sightings.groupBy(_LINK_KEY).agg(
-        F.expr("min(struct(first_seen_at, fetch_id, report_month)) AS earliest"),
+        F.expr("min(struct(first_seen_at, fetch_id, report_month)) AS first"),
         F.expr("max(last_seen_at) AS last_seen_at"),
     )
-    return spans.select(*_LINK_KEY, "earliest.fetch_id", "earliest.report_month", "earliest.first_seen_at", "last_seen_at")
+    return spans.select(*_LINK_KEY, "first.fetch_id", "first.report_month", "first.first_seen_at", "last_seen_at")
 
 
 def listed_links(listing_pages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropledger.functions import evaluated_once
 from cropledger.functions.text import trimmed
 from cropledger.operators.ranking import top_rows
 from cropledger.sources.rules import CropMarker
@@ -20,6 +21,10 @@ HEADER_ROW_NO = 1
 
 _BLOCK_ROWS = 128
 _IS_FILLED = f"cell_text <> '' AND row_no <> {HEADER_ROW_NO}"
+_GRID = "filter(cells, cell -> NOT array_contains(banners, cell.row_no))"
+
+# Labels are trimmed, so no cell has this one.
+_NO_LABEL = " "
 
 
 def cell_label(cell_text: str) -> Column:
@@ -39,33 +44,29 @@ def outline_grids(
     The latter map each of ``labels`` to its leftmost and then topmost cell in the grid, as
     ``(col_no, row_no, cells)`` with all cells of that row, or to null.
     """
-    # Most cells are numbers, too short to be a label.
-    may_be_label = f"{_IS_FILLED} AND octet_length(cell_text) >= {min(map(len, labels), default=0)}"
-    label_no = F.when(F.expr(may_be_label), F.array_position(_texts(labels), cell_label("cell_text")))
-    label_cells = F.expr("collect_set(struct(col_no, row_no, label_no)) FILTER (WHERE label_no > 0) AS label_cells")
+    labels = list(labels) or [_NO_LABEL]
     first_rows = f"""
         transform(
-            transform(array({", ".join(str(number + 1) for number in range(len(labels)))}), label_no ->
-                array_min(filter({_without_banners("label_cells")}, cell -> cell.label_no = label_no))),
+            transform(sequence(1, {len(labels)}), label_no -> array_min(
+                filter(label_cells, cell -> cell.label_no = label_no AND NOT array_contains(banners, cell.row_no)))),
             label -> IF(label IS NULL, NULL,
                 struct(label.col_no, label.row_no, filter(cells, cell -> cell.row_no = label.row_no) AS cells)))
     """
-    blocks = _blocks(cells.withColumn("label_no", label_no), key, markers, label_cells)
-    summaries = _summarize_first_sheets(blocks, key, f"{first_rows} AS first_rows")
+    summaries = _summarize_first_sheets(_blocks(cells, key, markers, labels), key, f"{first_rows} AS first_rows")
     first_of_sheet = F.array(*(F.expr(f"min(first_rows[{position}])") for position in range(len(labels))))
     return (
         files.join(summaries, [*key, "crop"], "left")
         .groupBy(files.columns)
         .agg(
             _union(F.collect_set("columns")).alias("columns"),
-            F.map_from_arrays(_texts(labels), first_of_sheet).alias("labelled_rows"),
+            F.map_from_arrays(F.lit(labels), first_of_sheet).alias("labelled_rows"),
         )
     )
 
 
 def grid_cells(files: DataFrame, cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker]) -> DataFrame:
     """Each grid's cells with their file's columns, at a ``row_rank`` and ``col_rank`` that count without gaps."""
-    blocks = _blocks(cells, key, markers)
+    blocks = _blocks(cells, key, markers, [_NO_LABEL])
     summaries = _summarize_first_sheets(blocks, key, "block", "size(array_distinct(grid.row_no)) AS row_count")
     sheet = Window.partitionBy(*key, "crop")
     placed = files.join(summaries, [*key, "crop"]).withColumns(
@@ -76,7 +77,8 @@ def grid_cells(files: DataFrame, cells: DataFrame, key: Sequence[str], markers:
     )
     return (
         blocks.join(placed, [*key, "sheet_pos", "block"])
-        .withColumn("grid", F.expr(_without_banners("cells")))
+        .withColumn("banners", evaluated_once(F.expr("banner_rows[crop]")))
+        .withColumn("grid", F.expr(_GRID))
         .withColumn("row_nos", F.expr("sort_array(array_distinct(grid.row_no))"))
         .selectExpr(*files.columns, "rows_above", "row_nos", "columns", "inline_outer(grid)")
         .where("row_no IS NOT NULL")
@@ -90,40 +92,44 @@ def grid_cells(files: DataFrame, cells: DataFrame, key: Sequence[str], markers:
     )
 
 
-def _blocks(cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker], *more: Column) -> DataFrame:
-    """Per block of a sheet: its distinct filled ``cells``, and for each crop its ``banner_rows``.
+def _blocks(cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker], labels: list[str]) -> DataFrame:
+    """Per block of a sheet: its distinct filled ``cells``, its ``label_cells``, and each crop's ``banner_rows``.
 
     A block without filled cells stays, since it can still make its sheet the file's first.
     """
     text, row_no = F.col("cell_text"), F.col("row_no")
-    banner_rows = (
-        F.collect_set(F.when(text.contains(RUNNING_HEAD) | text.contains(marker.sheet_title), row_no))
+    banners = {
+        f"{marker.crop}_banner": F.when(text.contains(RUNNING_HEAD) | text.contains(marker.sheet_title), row_no)
         for marker in markers
+    }
+    # Most cells are numbers, too short to be a label.
+    may_be_label = F.expr(f"{_IS_FILLED} AND octet_length(cell_text) >= {min(map(len, labels))}")
+    facts = F.struct(
+        F.expr(f"IF({_IS_FILLED}, struct(row_no, col_no, cell_text), NULL) AS cell"),
+        F.when(may_be_label, F.array_position(F.lit(labels), cell_label("cell_text"))).alias("label_no"),
+        *(banner.alias(name) for name, banner in banners.items()),
     )
-    return cells.groupBy(*key, "sheet_pos", F.expr(f"floor(row_no / {_BLOCK_ROWS}) AS block")).agg(
-        F.expr(f"collect_set(struct(row_no, col_no, cell_text)) FILTER (WHERE {_IS_FILLED}) AS cells"),
-        F.map_from_arrays(_texts([marker.crop for marker in markers]), F.array(*banner_rows)).alias("banner_rows"),
-        *more,
+    banner_rows = F.array(*(F.collect_set(f"facts.{name}") for name in banners))
+    return (
+        cells.withColumn("facts", evaluated_once(facts))
+        .groupBy(*key, "sheet_pos", F.expr(f"floor(row_no / {_BLOCK_ROWS}) AS block"))
+        .agg(
+            F.expr("collect_set(facts.cell) AS cells"),
+            F.expr("collect_set(IF(facts.label_no > 0, struct(col_no, row_no, facts.label_no), NULL)) AS label_cells"),
+            F.map_from_arrays(F.lit([marker.crop for marker in markers]), banner_rows).alias("banner_rows"),
+        )
     )
 
 
 def _summarize_first_sheets(blocks: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
     """For each block of each first sheet, and each crop that its file might have: the ``columns`` in use."""
     summaries = (
-        blocks.withColumn("crop", F.expr("explode(map_keys(banner_rows))"))
-        .withColumn("grid", F.expr(_without_banners("cells")))
+        blocks.selectExpr("*", "explode(banner_rows) AS (crop, banners)")
+        .withColumn("grid", F.expr(_GRID))
         .selectExpr(*key, "crop", "sheet_pos", "array_distinct(grid.col_no) AS columns", *more)
     )
     return top_rows(summaries, [*key, "crop"], "sheet_pos", 1, ranking="rank").drop("rank_no")
 
 
-def _without_banners(cells: str) -> str:
-    return f"filter({cells}, cell -> NOT array_contains(banner_rows[crop], cell.row_no))"
-
-
 def _union(column_sets: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(column_sets)))
-
-
-def _texts(texts: Sequence[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")

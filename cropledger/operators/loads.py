@@ -1,11 +1,12 @@
 """The history behind the panel: reloads, corrections, and what was known when."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.domain import MEASURES, MONTH_KEY, PAIR_KEY, VALUE_COLUMNS
 from cropledger.functions.dates import season_label, season_start, utc_date
 from cropledger.functions.numbers import finite
+from cropledger.functions.reshape import chosen_by
 from cropledger.operators.panel import clean_loads
 from cropledger.operators.ranking import newest
 from cropledger.operators.versions import collapse_versions, hot_key_slices
@@ -18,18 +19,21 @@ _VINTAGE_BY_AGE = ("current_year_current_month", "year_minus_1", "year_minus_2")
 
 def reloaded_months(monthly_rows: DataFrame) -> DataFrame:
     """The months loaded more than once. One variant means harmless reloads, several mean conflicts."""
-    months = (
-        clean_loads(monthly_rows)
+    reloaded = (
+        monthly_rows.select(*MONTH_KEY, "row_id", "origin", "loaded_at")
         .distinct()
         .groupBy(MONTH_KEY)
         .agg(
             F.expr("count(*) AS loads"),
             F.expr("array_join(sort_array(collect_set(origin)), ',') AS origins"),
-            F.expr(f"count(DISTINCT {_VALUES}) AS variants"),
             F.expr("max(struct(loaded_at, row_id)).row_id AS newest_row_id"),
         )
+        .where("loads > 1")
     )
-    return months.where("loads > 1")
+    # Counted apart, the twelve values cross one shuffle instead of three.
+    states = clean_loads(monthly_rows).select(*MONTH_KEY, *VALUE_COLUMNS).distinct()
+    variants = states.groupBy(MONTH_KEY).agg(F.expr("count(*) AS variants"))
+    return reloaded.join(variants, MONTH_KEY).select(*MONTH_KEY, "loads", "origins", "variants", "newest_row_id")
 
 
 def row_versions(monthly_rows: DataFrame, slice_rows: int | None = None) -> DataFrame:
@@ -80,29 +84,17 @@ def known_at_publication(published_figures: DataFrame, monthly_rows: DataFrame)
     questions = figures.where("start_year IS NOT NULL").select(question_key).distinct()
 
     reports = _reports_known_on_the_day(questions, monthly_rows)
-    estimates = {
-        measure: F.expr(f"array({', '.join(f'known.{vintage}_{measure}' for vintage in _VINTAGE_BY_AGE)})[age DIV 12]")
-        for measure in MEASURES
-    }
-    answers = (
-        reports.withColumns(estimates)
-        .groupBy(question_key)
-        .agg(
-            *(
-                F.expr(f"max_by({column}, age) FILTER (WHERE {measure} IS NOT NULL) AS {measure}_{name}")
-                for measure in MEASURES
-                for name, column in (("row_id", "known.row_id"), ("report_month", "report_month"), ("estimate", measure))
-            )
-        )
-    )
-    return figures.join(answers, question_key, "left").selectExpr(
-        "figure_id",
-        "published",
-        *(
-            f"""decode(statistic, {", ".join(f"'{measure}', {measure}_{name}" for measure in MEASURES)}) AS {name}"""
-            for name in ("row_id", "report_month", "estimate")
-        ),
-    )
+    answers = reports.groupBy(question_key).agg(*(_latest_estimate(measure).alias(measure) for measure in MEASURES))
+    answer = chosen_by("statistic", {measure: measure for measure in MEASURES})
+    answered = figures.join(answers, question_key, "left").withColumn("answer", answer)
+    return answered.select("figure_id", "published", "answer.*")
+
+
+def _latest_estimate(measure: str) -> Column:
+    estimate = f"array({', '.join(f'known.{vintage}_{measure}' for vintage in _VINTAGE_BY_AGE)})[age DIV 12]"
+    return F.expr(f"""
+        max_by(struct(known.row_id, report_month, {estimate} AS estimate), age) FILTER (WHERE {estimate} IS NOT NULL)
+    """)
 
 
 def _reports_known_on_the_day(questions: DataFrame, monthly_rows: DataFrame) -> DataFrame:

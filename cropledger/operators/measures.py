@@ -1,13 +1,17 @@
 """Measures from texts, workbooks and hand-entered rows in one shape, and the checks across them."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.domain import MEASURE_KEY, MONTH_KEY, PAIR_KEY, VINTAGES
 from cropledger.functions.numbers import finite
+from cropledger.operators.outcomes import SAVE_COLUMNS, SAVE_KEY
 from cropledger.operators.ranking import newest
+from cropledger.operators.sheet_measures import parse_worksheets
+from cropledger.operators.text_measures import find_measure_lines, parse_measure_lines
+from cropledger.sources.rules import CropMarker, LabelRule
 
 
 def parse_manual_rows(manual_rows: DataFrame) -> DataFrame:
@@ -44,9 +48,21 @@ def from_origin(values: DataFrame, origin: str, source_id: str, evidence: str =
     )
 
 
-def union_all(*parts: DataFrame) -> DataFrame:
-    """The rows of all ``parts``, which have the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+def measures_of_saves(
+    sections: DataFrame,
+    worksheets: DataFrame,
+    manual_rows: DataFrame,
+    markers: Sequence[CropMarker],
+    rules: Sequence[LabelRule],
+) -> DataFrame:
+    """The measures of the download job's saves, traced to their downloads, and of hand-entered rows."""
+    texts = parse_measure_lines(find_measure_lines(sections, rules))
+    sheets = parse_worksheets(worksheets.select(SAVE_COLUMNS).distinct(), worksheets, SAVE_KEY, markers, rules)
+    return (
+        from_origin(texts, "txt", "file_id", evidence="line_text")
+        .unionByName(from_origin(sheets, "xls", "file_id"))
+        .unionByName(from_origin(parse_manual_rows(manual_rows), "manual", "entry_id"))
+    )
 
 
 def rejected_measures(measures: DataFrame) -> DataFrame:
@@ -61,7 +77,7 @@ def count_parsed_files(index: DataFrame, measures: DataFrame) -> DataFrame:
     files = index.selectExpr(*PAIR_KEY, "kind", "'file' AS counted")
     parsed = measures.selectExpr(*PAIR_KEY, "origin AS kind", "IF(status = 'ok', measure_name, NULL) AS counted")
     counts = (
-        union_all(files, parsed)
+        files.unionByName(parsed)
         .groupBy(*PAIR_KEY, "kind")
         .agg(
             F.expr("count_if(counted = 'file') AS files"),

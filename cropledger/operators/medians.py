@@ -1,4 +1,4 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of a few groups, each too large for one task."""
 
 from collections.abc import Sequence
 
@@ -17,9 +17,12 @@ def aggregate_with_median(
     Spark's own median gathers all distinct values of a group in one task. So a sketch first finds
     two values that are sure to enclose the middle ranks, and every other value is clamped to
     them. That leaves the median as it is, and only a sliver of the distinct values.
+
+    Those two values are broadcast, so ``key`` must have a fixed, small set of values.
     """
     margin = 2 / accuracy
     enclosing = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
     brackets = rows.groupBy(*key).agg(enclosing.alias("bracket"))
-    median = F.expr(f"median(least(greatest({value}, bracket[0]), bracket[1])) FILTER (WHERE {value} IS NOT NULL)")
-    return rows.join(brackets, list(key)).groupBy(*key).agg(*aggregates, median.alias("median"))
+    clamped = f"least(greatest({value}, bracket[0]), bracket[1])"
+    median = F.expr(f"median({clamped}) FILTER (WHERE {value} IS NOT NULL)")
+    return rows.join(F.broadcast(brackets), list(key)).groupBy(*key).agg(*aggregates, median.alias("median"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cropledger.domain import MEASURES, MONTH_KEY, PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA, VINTAGES
 from cropledger.functions.dates import month_range
 from cropledger.functions.numbers import filled_count, finite
+from cropledger.functions.reshape import stacked
 from cropledger.operators.ranking import newest
 
 PANEL_SCHEMA = f"series_id bigint, crop string, report_month date, origin string, candidates int, {VALUES_SCHEMA}"
@@ -89,8 +90,5 @@ def on_calendar(current: DataFrame) -> DataFrame:
 
 def per_measure(wide_rows: DataFrame, keep: Sequence[str], **prefixes: str) -> DataFrame:
     """Three rows for each wide row. ``name=prefix`` gives a column ``name`` from ``PREFIX_MEASURE``."""
-    entries = (
-        ", ".join([f"'{measure}'", *(f"{prefix}_{measure}" for prefix in prefixes.values())]) for measure in MEASURES
-    )
-    stacked = f"stack({len(MEASURES)}, {', '.join(entries)}) AS (measure_name, {', '.join(prefixes)})"
-    return wide_rows.selectExpr(*keep, stacked)
+    entries = {measure: [f"{prefix}_{measure}" for prefix in prefixes.values()] for measure in MEASURES}
+    return wide_rows.select(*keep, stacked(entries, "measure_name", *prefixes))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import MEASURES, SEASON_KEY
 from cropledger.functions.numbers import abandonment, finite, settled
+from cropledger.functions.reshape import chosen_by
 from cropledger.operators.ranking import newest
 
 # Yearbooks print rounded figures, and a rate recomputed from rounded areas is off by up to half a point.
@@ -16,6 +17,9 @@ RECONCILIATION_SCHEMA = """
     series_id bigint, crop string, season string, statistic string, published double,
     preliminary boolean, derived double, difference double, verdict string"""
 
+# Units of yield in one unit of production. Cotton is weighed in pounds and counted in 480-pound bales.
+YIELD_UNITS_PER_PRODUCTION_UNIT = {"corn": 1, "cotton": 480, "soybean": 1}
+
 # The column that counts each verdict.
 _VERDICT_COUNTS = {"matches": "match", "mismatches": "mismatch", "excused": "preliminary"}
 
@@ -26,10 +30,22 @@ def reconcile(annual: DataFrame, published_figures: DataFrame, tolerance: float
     It is ``unmatched`` without a derived counterpart and ``match`` within the tolerance. Beyond
     it, a figure marked as preliminary is excused as ``preliminary``; any other is a ``mismatch``.
     """
-    figures = newest(published_figures, FIGURE_KEY, "published_on", "figure_id").withColumn("published", finite("amount"))
-    derived = F.expr(f"""decode(statistic, {", ".join(f"'{name}', {name}" for name in DERIVED_STATISTICS)})""")
+    derived = chosen_by("statistic", {name: name for name in DERIVED_STATISTICS})
+    return _compare(annual, published_figures, derived, F.lit(tolerance))
+
+
+def reconcile_production(annual: DataFrame, published_figures: DataFrame, relative_tolerance: float) -> DataFrame:
+    """Like :func:`reconcile`, for published production against harvested area times yield."""
+    derived = F.expr("harvested_area * yield") / chosen_by("crop", YIELD_UNITS_PER_PRODUCTION_UNIT)
+    production = published_figures.where("statistic = 'production'")
+    return _compare(annual, production, derived, F.abs("published") * relative_tolerance)
+
+
+def _compare(annual: DataFrame, published_figures: DataFrame, derived: Column, tolerance: Column) -> DataFrame:
     compared = (
-        figures.join(annual, SEASON_KEY, "left")
+        newest(published_figures, FIGURE_KEY, "published_on", "figure_id")
+        .withColumn("published", finite("amount"))
+        .join(annual, SEASON_KEY, "left")
         .select(*FIGURE_KEY, "published", "preliminary", derived.alias("derived"))
         .withColumn("difference", settled(F.expr("derived - published")))
     )

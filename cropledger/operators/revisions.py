@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.domain import MEASURE_KEY, MEASURES, MONTH_KEY, PAIR_KEY, VINTAGES
 from cropledger.functions.dates import month_number, season_label, season_start, season_year, starts_season
 from cropledger.functions.numbers import settled
+from cropledger.functions.reshape import stacked
 from cropledger.operators.medians import SKETCH_ACCURACY, aggregate_with_median
 from cropledger.operators.panel import pair_in_month_order, per_measure
 from cropledger.operators.ranking import top_rows
@@ -18,16 +19,13 @@ _CALENDAR_MONTH_KEY = ["crop", "measure_name", "calendar_month"]
 
 def estimates_by_season(current: DataFrame) -> DataFrame:
     """One row per value, with the season it describes and how many months into that season it was made."""
-    entries = ", ".join(f"'{measure}', '{vintage}', {vintage}_{measure}" for measure in MEASURES for vintage in VINTAGES)
-    estimates = (
-        current.withColumn("own_season", season_year("report_month"))
-        .selectExpr(
-            *MONTH_KEY,
-            "own_season",
-            f"stack({len(MEASURES) * len(VINTAGES)}, {entries}) AS (measure_name, vintage, estimate)",
-        )
-        .where("estimate IS NOT NULL")
+    measures = per_measure(
+        current.withColumn("own_season", season_year("report_month")),
+        [*MONTH_KEY, "own_season"],
+        **{vintage: vintage for vintage in VINTAGES},
     )
+    by_vintage = stacked({vintage: [vintage] for vintage in VINTAGES}, "vintage", "estimate")
+    estimates = measures.select(*MEASURE_KEY, "own_season", by_vintage).where("estimate IS NOT NULL")
     described = F.expr("own_season - decode(vintage, 'year_minus_2', 2, 'year_minus_1', 1, 0)")
     made_in = month_number("report_month") - F.expr("int(vintage = 'current_year_last_month')")
     return estimates.select(
@@ -43,19 +41,21 @@ def estimates_by_season(current: DataFrame) -> DataFrame:
 def flag_implausible(current: DataFrame) -> DataFrame:
     """One row per vintage of a report and ``problem`` that its three values have."""
     positive_yield = F.expr("IF(current_year_current_month_yield > 0, current_year_current_month_yield, NULL)")
-    entries = ", ".join(f"'{vintage}', " + ", ".join(f"{vintage}_{name}" for name in MEASURES) for vintage in VINTAGES)
-    vintages = current.withColumn("typical", F.median(positive_yield).over(Window.partitionBy(PAIR_KEY))).selectExpr(
-        *MONTH_KEY, "typical", f"stack({len(VINTAGES)}, {entries}) AS (vintage, {', '.join(MEASURES)})"
-    )
+    vintages = {vintage: [f"{vintage}_{measure}" for measure in MEASURES] for vintage in VINTAGES}
+    on_scale = f"yield BETWEEN typical / {OFF_SCALE_FACTOR} AND typical * {OFF_SCALE_FACTOR}"
     problems = {
-        "negative_value": "least(planted_area, harvested_area, yield) < 0",
-        "zero_planted": "planted_area = 0",
-        "harvested_over_planted": "harvested_area > planted_area",
-        "yield_off_scale": f"yield > 0 AND yield NOT BETWEEN typical / {OFF_SCALE_FACTOR} AND typical * {OFF_SCALE_FACTOR}",
+        "negative_value": ["least(planted_area, harvested_area, yield) < 0"],
+        "zero_planted": ["planted_area = 0"],
+        "harvested_over_planted": ["harvested_area > planted_area"],
+        "yield_off_scale": [f"yield > 0 AND NOT {on_scale}"],
     }
-    tests = ", ".join(f"'{problem}', {test}" for problem, test in problems.items())
-    tested = vintages.selectExpr(*MONTH_KEY, "vintage", f"stack({len(problems)}, {tests}) AS (problem, applies)", *MEASURES)
-    return tested.where("applies").drop("applies")
+    return (
+        current.withColumn("typical", F.median(positive_yield).over(Window.partitionBy(PAIR_KEY)))
+        .select(*MONTH_KEY, "typical", stacked(vintages, "vintage", *MEASURES))
+        .select(*MONTH_KEY, "vintage", stacked(problems, "problem", "applies"), *MEASURES)
+        .where("applies")
+        .drop("applies")
+    )
 
 
 def unrepeated_projections(current: DataFrame) -> DataFrame:
@@ -89,14 +89,15 @@ def restated_finals(current: DataFrame) -> DataFrame:
 def projection_errors(current: DataFrame) -> DataFrame:
     """How far the projections of each calendar month end up from the official figures, in percent."""
     # Latest first, the most recent May seen is the first one after the row.
-    later_reports = Window.partitionBy(PAIR_KEY).orderBy(F.desc("report_month")).rowsBetween(Window.unboundedPreceding, -1)
+    latest_first = Window.partitionBy(PAIR_KEY).orderBy(F.desc("report_month"))
+    later_reports = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     official = F.struct("report_month", *(f"year_minus_1_{measure}" for measure in MEASURES))
     next_may = F.last(F.when(starts_season("report_month"), official), ignorenulls=True).over(later_reports)
     closes_season = F.expr("next_may.report_month <= add_months(report_month, 12)")
     closed = current.withColumn("next_may", next_may).where(closes_season)
     pairs = per_measure(
-        closed,
-        ["crop", "month(report_month) AS calendar_month"],
+        closed.withColumn("calendar_month", F.month("report_month")),
+        ["crop", "calendar_month"],
         projection="current_year_current_month",
         final="next_may.year_minus_1",
     )
@@ -113,8 +114,8 @@ def projection_errors(current: DataFrame) -> DataFrame:
         F.expr("avg(error) AS mean_abs_error"),
         F.expr("sqrt(avg(error * error)) AS rms_error"),
     )
-    return summary.selectExpr(
-        *_CALENDAR_MONTH_KEY, "pairs", "too_low", "too_high", "mean_abs_error", "median AS median_abs_error", "rms_error"
+    return summary.withColumnRenamed("median", "median_abs_error").select(
+        *_CALENDAR_MONTH_KEY, "pairs", "too_low", "too_high", "mean_abs_error", "median_abs_error", "rms_error"
     )
 
 

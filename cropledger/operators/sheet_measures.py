@@ -32,7 +32,7 @@ def parse_worksheets(
     sheet_rules = rules_of_kind(rules, "xls")
     labels = sorted({rule.label_text for rule in sheet_rules})
     ruled_markers = [marker for marker in markers if any(rule.crop == marker.crop for rule in sheet_rules)]
-    grids = outline_grids(files.where(has_rules(sheet_rules)), cells, key, ruled_markers, labels)
+    grids = outline_grids(files.where(has_rules(sheet_rules)), cells, key, ruled_markers or markers, labels)
 
     value_texts = F.expr(f"""
         transform(sequence(-{len(VINTAGES)}, -1), back ->

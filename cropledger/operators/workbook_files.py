@@ -1,40 +1,43 @@
-"""Rendering panels and extracted worksheets as workbook files."""
+"""Panels and extracted worksheets as workbook files."""
 
-from pyspark.sql import DataFrame
+from string import ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.domain import PAIR_KEY, VALUE_COLUMNS
+from cropledger.functions import evaluated_once
 from cropledger.functions.numbers import filled_count
 from cropledger.functions.spreadsheet import column_letters
 from cropledger.operators.panel import pair_in_month_order
 from cropledger.sources import xlsx
 
-PANEL_HEADER = ("time", *VALUE_COLUMNS)
+# The header of a panel workbook, by column letter.
+PANEL_HEADER = dict(zip(ascii_uppercase, ("time", *VALUE_COLUMNS), strict=False))
 
 
 def panel_workbooks(calendar: DataFrame) -> DataFrame:
     """One workbook per pair, as ``content`` with its ``path``: a header row, then a row per month."""
     row_no = F.expr("string(row_no)")
-    addresses = [F.concat(F.lit(chr(ord("A") + col_no)), row_no) for col_no in range(len(PANEL_HEADER))]
+    time_address, *value_addresses = (F.concat(F.lit(letter), row_no) for letter in PANEL_HEADER)
     month_row = xlsx.sheet_row(
         "row_no",
-        xlsx.text_cell(addresses[0], F.expr("string(report_month)")),
-        *map(xlsx.number_cell, addresses[1:], VALUE_COLUMNS),
-    )
-    header_cells = F.transform(
-        F.lit(list(PANEL_HEADER)), lambda name, col_no: xlsx.text_cell(F.concat(column_letters(col_no), F.lit("1")), name)
+        xlsx.plain_text_cell(time_address, F.expr("string(report_month)")),
+        *map(xlsx.number_cell, value_addresses, VALUE_COLUMNS),
     )
+    header_cells = (xlsx.plain_text_cell(F.lit(f"{letter}1"), F.lit(name)) for letter, name in PANEL_HEADER.items())
     pairs = (
         calendar.withColumn("row_no", F.row_number().over(pair_in_month_order()) + 1)
+        .withColumn("xml", evaluated_once(month_row))
         .groupBy(PAIR_KEY)
         .agg(
             F.expr("concat_ws('_', crop, year(min(report_month)), year(max(report_month))) || '.xlsx' AS file_name"),
             F.expr("int(count(*)) AS data_rows"),
             F.sum(filled_count(VALUE_COLUMNS)).cast("int").alias("number_cells"),
-            xlsx.joined_in_order("row_no", month_row).alias("month_rows"),
+            xlsx.joined_in_order("row_no", "xml").alias("month_rows"),
         )
     )
-    rows = F.concat(xlsx.sheet_row(F.lit(1), header_cells), "month_rows")
+    rows = F.concat(xlsx.sheet_row(F.lit(1), *header_cells), "month_rows")
     return pairs.withColumns(
         {
             "path": F.expr("series_id || '/' || file_name"),
@@ -43,6 +46,53 @@ def panel_workbooks(calendar: DataFrame) -> DataFrame:
     ).drop("month_rows")
 
 
+def panel_rows_in(files: DataFrame) -> DataFrame:
+    """The months in each file's ``content``, laid out like :func:`panel_workbooks`, with the file's other columns.
+
+    A file that is no such workbook gives one row, and a row that doesn't hold a month and numbers
+    gives no values; both have a ``problem``.
+    """
+    keep = [name for name in files.columns if name != "content"]
+    header = xlsx.filled_contents(F.get("rows", 0), "sheet.texts")
+    rows = (
+        files.withColumn("sheet", xlsx.first_sheet("content"))
+        .withColumn("rows", xlsx.rows_in("sheet.xml"))
+        .withColumn("is_panel", header.eqNullSafe(F.lit(list(PANEL_HEADER.values()))))
+        .withColumn("rows", F.expr("IF(is_panel, slice(rows, 2, size(rows)), array(''))"))
+        .select(*keep, "is_panel", F.inline(F.transform("rows", _filled_cells)))
+        .selectExpr(
+            *keep,
+            "is_panel",
+            *(
+                f"get(contents, int(array_position(letters, '{letter}')) - 1) AS {name}"
+                for letter, name in PANEL_HEADER.items()
+            ),
+        )
+    )
+    unreadable = " OR ".join(f"{name} IS NOT NULL AND try_cast({name} AS double) IS NULL" for name in VALUE_COLUMNS)
+    problem = F.expr(f"""
+        CASE WHEN NOT is_panel THEN 'not_a_panel_workbook'
+             WHEN report_month IS NULL THEN 'bad_month'
+             WHEN {unreadable} THEN 'bad_number'
+        END
+    """)
+    return (
+        rows.withColumn("report_month", F.expr("IF(time LIKE '____-__-01', try_cast(time AS date), NULL)"))
+        .withColumn("problem", problem)
+        .selectExpr(
+            *keep,
+            "report_month",
+            "problem",
+            *(f"IF(problem IS NULL, try_cast({name} AS double), NULL) AS {name}" for name in VALUE_COLUMNS),
+        )
+    )
+
+
+def _filled_cells(row: Column) -> Column:
+    contents = xlsx.filled_contents(row, "sheet.texts")
+    return F.struct(xlsx.filled_columns(row).alias("letters"), contents.alias("contents"))
+
+
 def crop_workbooks(kept_cells: DataFrame) -> DataFrame:
     """One workbook per source blob and crop, as ``content`` with its ``path``.
 
@@ -51,14 +101,15 @@ def crop_workbooks(kept_cells: DataFrame) -> DataFrame:
     sheet_key = ["blob_id", "crop", "sheet_pos", "sheet_name"]
     address = F.concat(column_letters("col_no"), F.expr("string(row_no)"))
     cell = F.coalesce(xlsx.number_cell(address, "cell_number"), xlsx.text_cell(address, "cell_text"))
+    cell_count = F.expr("sum(cells) AS cells")
     workbooks = (
         kept_cells.repartition("blob_id", "crop")
         .groupBy(*sheet_key, "row_no")
         .agg(xlsx.joined_in_order("col_no", cell).alias("xml"), F.expr("count(*) AS cells"))
         .groupBy(sheet_key)
-        .agg(xlsx.joined_in_order("row_no", xlsx.sheet_row("row_no", "xml")).alias("xml"), F.expr("sum(cells) AS cells"))
+        .agg(xlsx.joined_in_order("row_no", xlsx.sheet_row("row_no", "xml")).alias("xml"), cell_count)
         .groupBy("blob_id", "crop")
-        .agg(F.expr("sort_array(collect_list(struct(sheet_pos, sheet_name, xml))) AS kept"), F.expr("sum(cells) AS cells"))
+        .agg(F.expr("sort_array(collect_list(struct(sheet_pos, sheet_name, xml))) AS kept"), cell_count)
     )
     return workbooks.withColumn("content", xlsx.workbook("kept.sheet_name", "kept.xml")).selectExpr(
         "blob_id",

@@ -19,13 +19,14 @@ def derive_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_final(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
 ) -> DataFrame:
-    """Each season's official areas and yield, with its abandonment rate and its change of yield.
+    """Each season's official areas and yield, with abandonment and change of yield. See :func:`publish_annual`."""
+    return publish_annual(derive_annual(spark, data_dir), Output(spark, out_dir), crops)
 
-    Writes ``annual_final`` with a folder per crop; the folders of other crops are left as they are.
-    """
+
+def publish_annual(figures: DataFrame, output: Output, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Write the figures of ``crops`` to ``annual_final`` and return them. Other crops' folders are left as they are."""
     chosen = F.col("crop").isin(checked_crops(crops))
-    figures = derive_annual(spark, data_dir).where(chosen)
-    return Output(spark, out_dir).write("annual_final", figures, ["crop"]).where(chosen)
+    return output.write("annual_final", figures.where(chosen), ["crop"]).where(chosen)
 
 
 def crop_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,4 +9,5 @@ SELECT series_id, crop, season, statistic, if(isfinite(amount), amount, NULL) AS
             ELSE 'mismatch'
        END AS verdict
 FROM published_figures LEFT JOIN annual_final USING (series_id, crop, season)
-QUALIFY row_number() OVER (PARTITION BY series_id, crop, season, statistic ORDER BY published_on DESC, figure_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY series_id, crop, season, statistic ORDER BY published_on DESC, figure_id DESC) = 1

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS
 from cropledger.operators import reconcile
-from cropledger.plans.compare.annual import annual_final, derive_annual
+from cropledger.operators.annual import annual_figures
+from cropledger.operators.panel import PANEL_SCHEMA
+from cropledger.plans.compare.annual import derive_annual, publish_annual
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
 
@@ -19,11 +21,21 @@ def reconcile_published(
     return publish_verdicts(_verdicts(spark, data_dir, tolerance), Output(spark, out_dir))
 
 
-def compare_with_published(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequence[str] = CROPS) -> DataFrame:
-    """The whole comparison for ``crops``: write their annual table, then check it and return the verdicts."""
-    annual = annual_final(spark, data_dir, out_dir, crops)
+def compare_with_published(
+    spark: SparkSession, data_dir: str, out_dir: str, crops: Sequence[str] = CROPS, from_output: bool = False
+) -> DataFrame:
+    """The whole comparison for ``crops``: write their annual table, then check it and return the verdicts.
+
+    It starts from the loads in ``data_dir`` or, with ``from_output``, from the panel that the
+    parse job has written to ``out_dir``.
+    """
+    output = Output(spark, out_dir)
+    if from_output:
+        figures = annual_figures(output.read("monthly_panel", PANEL_SCHEMA))
+    else:
+        figures = derive_annual(spark, data_dir)
     published = read_table(spark, data_dir, "published_figures").where(F.col("crop").isin(*crops))
-    return publish_verdicts(reconcile.reconcile(annual, published), Output(spark, out_dir))
+    return publish_verdicts(reconcile.reconcile(publish_annual(figures, output, crops), published), output)
 
 
 def publish_verdicts(verdicts: DataFrame, output: Output) -> DataFrame:
@@ -38,6 +50,12 @@ def reconcile_scorecard(spark: SparkSession, data_dir: str, tolerance: float = r
     return reconcile.score(_verdicts(spark, data_dir, tolerance))
 
 
+def production_check(spark: SparkSession, data_dir: str, relative_tolerance: float = 0.01) -> DataFrame:
+    """Published production, which the bulletins' three measures don't include, against area times yield."""
+    published = read_table(spark, data_dir, "published_figures")
+    return reconcile.reconcile_production(derive_annual(spark, data_dir), published, relative_tolerance)
+
+
 def published_self_check(spark: SparkSession, data_dir: str, tolerance: float = reconcile.TOLERANCE) -> DataFrame:
     """Whether each yearbook's abandonment rate follows from its own areas, before it serves as a yardstick."""
     return reconcile.check_editions(read_table(spark, data_dir, "published_figures"), tolerance)

@@ -7,12 +7,11 @@ Given the ``run_id`` of a run that was stopped, a job goes on with the first unf
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import PAIR_KEY
-from cropledger.operators import measures, reconcile
+from cropledger.operators import reconcile
 from cropledger.operators.annual import ANNUAL_SCHEMA, annual_figures
-from cropledger.operators.outcomes import SAVE_COLUMNS, SAVE_KEY
+from cropledger.operators.measures import measures_of_saves
 from cropledger.operators.panel import PANEL_SCHEMA
-from cropledger.operators.sheet_measures import parse_worksheets
-from cropledger.operators.text_measures import find_measure_lines, parse_measure_lines
+from cropledger.plans.compare.annual import publish_annual
 from cropledger.plans.compare.verification import publish_verdicts
 from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, DownloadRun, Harvest, Scope
 from cropledger.plans.parse.build import publish_panel
@@ -61,7 +60,7 @@ class Crawl:
         return {"rows": panel.count(), "rejects": self._output.read("parse_rejects", "reason string").count()}
 
     def _derive_annual(self) -> Counts:
-        annual = self._output.write("annual_final", annual_figures(self.panel()), ["crop"])
+        annual = publish_annual(annual_figures(self.panel()), self._output)
         return _count(annual, "coalesce(planted_area, harvested_area, yield) IS NULL")
 
     def _verify(self) -> Counts:
@@ -71,17 +70,13 @@ class Crawl:
 
     def _parse_saves(self) -> DataFrame:
         """The measures of this run's saves, and the hand-entered ones of the pairs that it worked on."""
-        rules = read_label_rules(self._spark, self._data_dir)
-        tasks = self._download.located()
-        texts = parse_measure_lines(find_measure_lines(self._download.own_saves(SECTIONS), rules))
-        workbooks = tasks.where("status = 'saved_sheets'").select(SAVE_COLUMNS)
-        cells = self._download.own_saves(WORKSHEETS)
-        sheets = parse_worksheets(workbooks, cells, SAVE_KEY, self._harvest.markers, rules)
-        entered = measures.parse_manual_rows(read_table(self._spark, self._data_dir, "manual_rows"))
-        return measures.union_all(
-            measures.from_origin(texts, "txt", "file_id", evidence="line_text"),
-            measures.from_origin(sheets, "xls", "file_id"),
-            measures.from_origin(entered.join(tasks, PAIR_KEY, "left_semi"), "manual", "entry_id"),
+        manual_rows = read_table(self._spark, self._data_dir, "manual_rows")
+        return measures_of_saves(
+            self._download.own_saves(SECTIONS),
+            self._download.own_saves(WORKSHEETS),
+            manual_rows.join(self._download.located().select(PAIR_KEY).distinct(), PAIR_KEY),
+            self._harvest.markers,
+            read_label_rules(self._spark, self._data_dir),
         )
 
 

@@ -23,12 +23,14 @@ def crop_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None
     dated = texts.selectExpr("file_id", "year(report_month) AS report_year", "body")
     sections = cut_sections(dated, read_crop_markers(spark, data_dir)).dropDuplicates(["file_id", "crop"])
     folders = ["crop", "report_year"]
-    return Output(spark, out_dir).write("crop_sections", sections.hint("rebalance", *folders), folders).drop("report_year")
+    written = Output(spark, out_dir).write("crop_sections", sections.hint("rebalance", *folders), folders)
+    return written.drop("report_year")
 
 
 def title_cell_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook cell that contains a crop's title, at its position as a spreadsheet shows it."""
-    hits = title_cells(read_table(spark, data_dir, "report_cells").drop("series_id"), read_crop_markers(spark, data_dir))
+    cells = read_table(spark, data_dir, "report_cells").drop("series_id")
+    hits = title_cells(cells, read_crop_markers(spark, data_dir))
     return hits.select("file_id", "crop", "sheet_pos", "row_no", "col_letters", "sheet_name", "cell_text")
 
 

@@ -20,7 +20,8 @@ WITH served AS (
 ), headings AS (
     SELECT fetch_id, min(tag_no) AS heading_no, arg_min(depth, tag_no) AS heading_depth
     FROM nested
-    WHERE is_h2 AND regexp_matches(ahead, '(?i)^(<[^>]*>|&nbsp;|[\s\pZ])*releases(</[^h][^>]*>|&nbsp;|[\s\pZ])*(</h2|$)')
+    WHERE is_h2
+      AND regexp_matches(ahead, '(?i)^(<[^>]*>|&nbsp;|[\s\pZ])*releases(</[^h][^>]*>|&nbsp;|[\s\pZ])*(</h2|$)')
     GROUP BY fetch_id
 ), scoped AS (
     SELECT fetch_id, tag_no, tag
@@ -30,7 +31,8 @@ WITH served AS (
         OVER (PARTITION BY fetch_id ORDER BY tag_no)
 ), anchors AS (
     SELECT served.* EXCLUDE (tags), tag_no,
-           replace(trim(regexp_extract(tag, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"'''), '&amp;', '&') AS href,
+           replace(trim(regexp_extract(tag, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '"'''),
+                   '&amp;', '&') AS href,
            regexp_extract(lower(href), '\.(txt|xls)$', 1) AS kind,
            CASE WHEN regexp_matches(href, '^[A-Za-z]+:') THEN ''
                 WHEN href LIKE '//%' THEN regexp_extract(url, '^[^:]+:')

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.operators.requests import expand_to_tasks, refused_requests, validate_requests
 from cropledger.sources.output import Output
-from cropledger.sources.tables import read_spread, read_table
+from cropledger.sources.tables import read_table
 
 
 def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -16,4 +16,6 @@ def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def harvest_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list: every series, crop and month that an accepted request covers, with its page address."""
-    return expand_to_tasks(validate_requests(read_spread(spark, data_dir, "harvest_requests", "request_id")))
+    # One request can stand for a thousand tasks, so the table's size says little about the work.
+    requests = read_table(spark, data_dir, "harvest_requests")
+    return expand_to_tasks(validate_requests(requests.repartition(spark.sparkContext.defaultParallelism, "request_id")))

@@ -7,7 +7,8 @@ WITH picks AS (
            END AS form
     FROM release_links
     WHERE kind = 'xls'
-    QUALIFY row_number() OVER (PARTITION BY series_id, report_month ORDER BY form <> 'long', form <> 'short', link_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY series_id, report_month ORDER BY form <> 'long', form <> 'short', link_no) = 1
 )
 SELECT series_id, report_month, coalesce(form, 'no_links') AS reason, link_no, href
 FROM newest_pages LEFT JOIN picks USING (series_id, report_month)

@@ -1,15 +1,16 @@
-"""Handing the panel on as delimited files and as workbooks."""
+"""Handing the panel on as delimited files and as workbooks, and taking it back."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.domain import PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA
-from cropledger.operators.workbook_files import panel_workbooks
+from cropledger.domain import CROPS, PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA
+from cropledger.operators.workbook_files import panel_rows_in, panel_workbooks
 from cropledger.plans.panel.checks import calendar_panel
-from cropledger.sources.files import write_files
+from cropledger.sources.files import read_files, write_files
 from cropledger.sources.output import Output
 
 _CSV_SCHEMA = f"series_id bigint, crop string, time string, {VALUES_SCHEMA}"
+_WORKBOOK_PATH = rf"/(-?\d+)/({'|'.join(CROPS)})_[^/]*\z"
 
 
 def panel_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,11 +40,23 @@ def panel_workbook_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     return output.write("panel_workbook_index", written).drop("path")
 
 
+def read_panel_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a tree of ``SERIES_ID/CROP_*.xlsx`` panels, for instance after analysts have corrected them.
+
+    A row that can't be used has a ``problem`` instead of values.
+    """
+    files = read_files(spark, folder, "*.xlsx")
+    series_id, crop = (F.regexp_extract("path", _WORKBOOK_PATH, group) for group in (1, 2))
+    named = files.where(F.col("path").rlike(_WORKBOOK_PATH))
+    return panel_rows_in(named.select(series_id.try_cast("bigint").alias("series_id"), crop.alias("crop"), "content"))
+
+
 def _write_panel_csv(calendar: DataFrame, folder: str) -> int:
     # The folder is named by a copy of the crop, so that each file also holds the column itself.
     rows = calendar.selectExpr(*PAIR_KEY, "string(report_month) AS time", *VALUE_COLUMNS, "crop AS for_crop")
     written = Observation()
-    counted = rows.sortWithinPartitions("for_crop", "series_id", "time").observe(written, F.expr("count(*) AS row_count"))
+    in_order = rows.sortWithinPartitions("for_crop", "series_id", "time")
+    counted = in_order.observe(written, F.expr("count(*) AS row_count"))
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("for_crop").csv(folder, header=True)
     return written.get.get("row_count", 0)

@@ -6,7 +6,8 @@ WITH states AS (
            state IS DISTINCT FROM state_before AS is_new
     FROM states
 ), numbered AS (
-    SELECT *, count_if(is_new) OVER (PARTITION BY series_id, crop, report_month ORDER BY loaded_at, row_id) AS version_no
+    SELECT *,
+           count_if(is_new) OVER (PARTITION BY series_id, crop, report_month ORDER BY loaded_at, row_id) AS version_no
     FROM marked
 ), counted AS (
     SELECT *, count(*) OVER (PARTITION BY series_id, crop, report_month, version_no) AS loads FROM numbered

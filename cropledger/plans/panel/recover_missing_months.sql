@@ -6,7 +6,8 @@ WITH missing AS (
     SELECT series_id, crop, report_month, measure_name FROM newest_measures WHERE current_year_current_month IS NOT NULL
 ), donors AS (
     SELECT missing.*, donor.report_month AS source_month,
-           if(source_month > missing.report_month, current_year_last_month, current_year_current_month) AS recovered_value
+           if(source_month > missing.report_month, current_year_last_month, current_year_current_month)
+               AS recovered_value
     FROM missing JOIN newest_measures AS donor USING (series_id, crop, measure_name)
     WHERE year(source_month - INTERVAL 4 MONTH) = year(missing.report_month - INTERVAL 4 MONTH)
       AND source_month <= missing.report_month + INTERVAL 1 MONTH AND recovered_value IS NOT NULL

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, checked_crops
 from cropledger.operators.gaps import panel_findings, repeated_months
-from cropledger.operators.measures import rejected_measures
+from cropledger.operators.measures import measures_of_saves, rejected_measures
 from cropledger.operators.panel import assemble_panel, widen
 from cropledger.operators.saved_files import stray_files
+from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS
 from cropledger.plans.parse.measures import RawFolders
 from cropledger.session import run_together
 from cropledger.sources.output import Output
+from cropledger.sources.rules import read_crop_markers, read_label_rules
+from cropledger.sources.tables import read_table
 
 
 def build_monthly_panel(
@@ -34,6 +37,21 @@ def build_monthly_panel(
     return panel.where(chosen)
 
 
+def parse_store(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Like :func:`build_monthly_panel`, from all that download runs have saved in ``out_dir`` so far."""
+    chosen = F.col("crop").isin(checked_crops(crops))
+    output = Output(spark, out_dir)
+    sections, worksheets = (output.stored_table(name).read() for name in (SECTIONS, WORKSHEETS))
+    measures = measures_of_saves(
+        sections,
+        worksheets,
+        read_table(spark, data_dir, "manual_rows"),
+        read_crop_markers(spark, data_dir),
+        read_label_rules(spark, data_dir),
+    )
+    return publish_panel(measures.where(chosen), output).where(chosen)
+
+
 def publish_panel(measures: DataFrame, output: Output) -> DataFrame:
     """Assemble the panel from parsed measures, write it, check what was written and return it.
 

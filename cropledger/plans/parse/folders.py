@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.domain import MONTH_KEY
 from cropledger.functions.text import file_name
 from cropledger.operators import saved_files
-from cropledger.sources.files import read_text_files, write_files
+from cropledger.sources.files import read_files, write_files
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
 
@@ -53,6 +53,7 @@ def export_section_files(sections: DataFrame, folder: str) -> int:
 
 def scan_section_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a tree of ``SERIES_ID/CROP/CROP_YYYY_MM.txt`` files, each as one row keyed by its path."""
-    files = saved_files.named_reports(read_text_files(spark, folder, "*.txt"), "path")
+    files = saved_files.named_reports(read_files(spark, folder, "*.txt"), "path")
     series_id = F.regexp_extract("path", r"/(-?\d+)/[^/]+/[^/]+\z", 1).try_cast("bigint")
-    return files.withColumn("series_id", series_id).select(*MONTH_KEY, "body", "size_bytes")
+    keyed = files.withColumn("series_id", series_id)
+    return keyed.selectExpr(*MONTH_KEY, "string(content) AS body", "length AS size_bytes")

@@ -4,7 +4,8 @@ WITH lists AS (
            unnest([planted_values, harvested_values, yield_values]) AS entered
     FROM (
         SELECT * FROM manual_rows
-        QUALIFY row_number() OVER (PARTITION BY series_id, crop, report_month ORDER BY entered_at DESC, entry_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY series_id, crop, report_month ORDER BY entered_at DESC, entry_id DESC) = 1
     )
 ), read AS (
     SELECT *, CASE WHEN len(entered) = 4 THEN list_transform(entered, lambda x: if(isfinite(x), x, NULL)) END AS numbers

@@ -11,5 +11,8 @@ WITH matches AS (
 )
 SELECT series_id, crop, report_month, header.issue::INTEGER AS issue_no,
        strptime(header.month, '%B %Y')::DATE AS header_month,
-       CASE WHEN header IS NULL THEN 'no_header' WHEN header_month = report_month THEN 'ok' ELSE 'wrong_month' END AS verdict
+       CASE WHEN header IS NULL THEN 'no_header'
+            WHEN header_month = report_month THEN 'ok'
+            ELSE 'wrong_month'
+       END AS verdict
 FROM current_texts LEFT JOIN headers USING (series_id, crop, report_month)

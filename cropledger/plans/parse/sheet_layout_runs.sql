@@ -8,7 +8,8 @@ WITH widths AS (
               - row_number() OVER (PARTITION BY series_id, crop, width ORDER BY report_month) AS run
     FROM widths
 ), runs AS (
-    SELECT series_id, crop, width, run, min(report_month) AS first_month, max(report_month) AS last_month, count(*) AS files
+    SELECT series_id, crop, width, run,
+           min(report_month) AS first_month, max(report_month) AS last_month, count(*) AS files
     FROM numbered GROUP BY ALL
 )
 SELECT series_id, crop, first_month, last_month, width,

@@ -1,7 +1,8 @@
 -- The values on each measure's line, or why they are rejected.
 WITH split AS (
     SELECT lines.*, regexp_extract_all(
-               list_reduce([line_text] || strip_words, lambda rest, word: replace(rest, word, '')), '[^\s\v\x85\pZ]+') AS tokens
+               list_reduce([line_text] || strip_words, lambda rest, word: replace(rest, word, '')),
+               '[^\s\v\x85\pZ]+') AS tokens
     FROM measure_lines AS lines JOIN label_rules USING (rule_id)
 ), judged AS (
     SELECT *,

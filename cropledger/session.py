@@ -16,7 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # The longer jobs generate several hundred classes, and a stream needs its own again for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage; the short form is much quicker to write.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.sources.filesystem import Folder
+
 # Spark reckons every file at four megabytes, so a split of small files holds only a few dozen.
 _SPLITS_PER_TASK = 256
 
@@ -18,12 +20,14 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
     Returns the rows without their content; an action on them does the writing. A file gets its
     name only once it is complete, replacing an earlier one, so a retried task or a re-run is safe.
-    ``folder`` is a full address, such as :meth:`Output.path` gives.
     """
+    target = Folder(files.sparkSession, folder)
+    target.create()
+    address = target.path
     receipts = files.drop("content").schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(folder)
+        file_system, root = _open_folder(address)
         for batch in batches:
             paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
             for parent in {posixpath.dirname(path) for path in paths}:
@@ -38,13 +42,14 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, receipts)
 
 
-def read_text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row per matching UTF-8 file below ``folder``: its ``path``, exact ``body`` and ``size_bytes``."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(folder)
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return files.selectExpr("path", "string(content) AS body", "length AS size_bytes").coalesce(tasks)
+def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """One row per matching file below ``folder``: its ``path``, its ``length`` and its exact ``content``."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    files = reader.load(folder)
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, location = folder.partition(":")
+def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a full Hadoop address."""
+    scheme, _, location = address.partition(":")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")

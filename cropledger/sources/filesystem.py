@@ -17,6 +17,10 @@ class Folder:
         self._file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._file_system.makeQualified(given).toString()
 
+    def create(self) -> None:
+        """Make the folder if it is not there yet."""
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in ``subfolder``, without those that Spark treats as hidden."""
         if not self._file_system.exists(self._child(subfolder)):

@@ -31,7 +31,7 @@ _ROWS_PER_BATCH = 50_000
 # Constants of the compound file format.
 _SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 _END_OF_CHAIN, _FREE_SECTOR = -2, -1
-_MINI_SECTOR_BYTES, _MINI_STREAM_LIMIT, _DIRECTORY_ENTRY_BYTES = 64, 4096, 128
+_MINI_SECTOR_BYTES, _MINI_STREAM_LIMIT = 64, 4096
 
 # The BIFF8 version number, and the types of the records that are read.
 _BIFF8 = 0x0600
@@ -95,8 +95,7 @@ def _workbook_stream(content: bytes | None) -> bytes:
     def stream(start: int) -> bytes:
         return b"".join(map(sector, _chain(table, start)))
 
-    directory = stream(directory_start)
-    entries = [struct.unpack_from("<64sH50xiI", directory, at) for at in range(0, len(directory), _DIRECTORY_ENTRY_BYTES)]
+    entries = list(struct.iter_unpack("<64sH50xiI4x", stream(directory_start)))
     for name, name_bytes, start, size in entries:
         if name[:name_bytes].decode("utf-16-le", "replace").lower() != "workbook\0":
             continue

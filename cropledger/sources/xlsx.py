@@ -1,7 +1,9 @@
-"""Building ``.xlsx`` workbooks (ECMA-376). Spark renders the XML; a small helper only zips it."""
+"""``.xlsx`` workbooks (ECMA-376). Spark renders and reads the cells' XML; small helpers zip and unzip it."""
 
 import io
 import zipfile
+import zlib
+from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
@@ -18,6 +20,9 @@ _RELATIONSHIP = "http://schemas.openxmlformats.org/officeDocument/2006/relations
 _MEDIA_TYPE = "application/vnd.openxmlformats"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
+# A cell with a value: its column letters, its other attributes and, after any formula, the value.
+_FILLED_CELL = r'<c r="([A-Z]++)\d++"([^>]*+)>(?:<f\b[^>]*+>(?:[^<]*+</f>)?)?(?:<v>|<is><t\b[^>]*+>)([^<]++)'
+
 
 def number_cell(address: ColumnOrName, number: ColumnOrName) -> Column:
     """The XML of a numeric cell at an ``address`` such as ``B2``; null for a null number."""
@@ -25,9 +30,14 @@ def number_cell(address: ColumnOrName, number: ColumnOrName) -> Column:
 
 
 def text_cell(address: ColumnOrName, text: ColumnOrName) -> Column:
-    """The XML of a text cell; null for a null text."""
+    """The XML of a cell with any text; null for a null text."""
+    return plain_text_cell(address, _escaped(text))
+
+
+def plain_text_cell(address: ColumnOrName, text: ColumnOrName) -> Column:
+    """The XML of a cell whose text is known to need no escaping, such as a date."""
     opening, closing = '" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
-    return F.concat(F.lit('<c r="'), address, F.lit(opening), _escaped(text), F.lit(closing))
+    return F.concat(F.lit('<c r="'), address, F.lit(opening), text, F.lit(closing))
 
 
 def sheet_row(row_no: ColumnOrName, *cells: ColumnOrName) -> Column:
@@ -50,12 +60,53 @@ def workbook(sheet_names: ColumnOrName, sheet_rows: ColumnOrName) -> Column:
     return F.arrow_udf(zip_workbooks, BinaryType())(sheet_names, sheet_rows)
 
 
+def first_sheet(content: ColumnOrName) -> Column:
+    """A workbook's first sheet as its ``xml`` and the shared ``texts`` it refers to; null for any other file."""
+
+    def unzip_workbooks(files: pa.Array) -> pa.Array:
+        sheet_type = pa.struct({"xml": pa.string(), "texts": pa.list_(pa.string())})
+        return pa.array((_unzipped(file.as_py() or b"") for file in files), sheet_type)
+
+    return F.arrow_udf(unzip_workbooks, "xml string, texts array<string>")(content)
+
+
+def rows_in(sheet_xml: ColumnOrName) -> Column:
+    """The XML of a sheet's rows, in order."""
+    return F.regexp_extract_all(sheet_xml, F.lit(r"(?s)<row\b[^>]*+(?<!/)>.*?</row>"), 0)
+
+
+def filled_columns(row_xml: ColumnOrName) -> Column:
+    """The column letters of a row's filled cells."""
+    return F.regexp_extract_all(row_xml, F.lit(_FILLED_CELL), 1)
+
+
+def filled_contents(row_xml: ColumnOrName, texts: ColumnOrName) -> Column:
+    """What a row's filled cells hold, as text. A formula gives the value that was saved with it."""
+    attributes, contents = (F.regexp_extract_all(row_xml, F.lit(_FILLED_CELL), group) for group in (2, 3))
+    return F.zip_with(
+        attributes,
+        contents,
+        lambda kind, content: F.when(kind.contains('t="s"'), F.get(texts, content.try_cast("int"))).otherwise(content),
+    )
+
+
+def _unzipped(content: bytes) -> dict | None:
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            has_texts = "xl/sharedStrings.xml" in archive.namelist()
+            texts = ElementTree.fromstring(archive.read("xl/sharedStrings.xml")) if has_texts else []
+            xml = archive.read("xl/worksheets/sheet1.xml").decode()
+    except (zipfile.BadZipFile, zlib.error, KeyError, ValueError, ElementTree.ParseError):
+        return None
+    return {"xml": xml, "texts": ["".join(text.itertext()) for text in texts]}
+
+
 def _escaped(text: ColumnOrName) -> Column:
     """Escape markup, and write the characters that XML can't hold in the format's ``_xHHHH_`` notation."""
     escaped = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    forbidden = F.regexp_extract_all(text, F.lit(r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"), 0)
+    forbidden = F.regexp_extract_all(text, F.lit(r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"), 0)
     return F.aggregate(
         F.array_distinct(forbidden),
         escaped,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import MEASURE_KEY, VINTAGES
-from cropledger.operators.annual import annual_basis, annual_figures, thin_to_basis
+from cropledger.operators.annual import annual_basis, annual_figures, merge_annual_bases
 from cropledger.operators.ranking import newest
 from cropledger.operators.sections import cut_sections, downloaded_texts
 from cropledger.operators.text_measures import current_measure_lines, parse_measure_lines
@@ -78,7 +78,7 @@ def stream_annual_final(spark: SparkSession, data_dir: str, out_dir: str | None
     annual = output.stored_table("current_annual", basis.partitioning)
 
     def apply_batch(monthly_rows: DataFrame) -> None:
-        touched = basis.merge(annual_basis(monthly_rows), lambda stored, batch: thin_to_basis(stored.unionByName(batch)))
+        touched = basis.merge(annual_basis(monthly_rows), merge_annual_bases)
         annual.replace(annual_figures(basis.read(touched)))
 
     catch_up(stream_table(spark, data_dir, "monthly_rows"), output, "current_annual", apply_batch)

@@ -17,7 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "2m",
         # A zone that is not a whole number of hours from UTC exposes any result that depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

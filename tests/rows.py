@@ -94,4 +94,5 @@ def may(year: int, planted: float | None, harvested: float | None, per_acre: flo
 
 def figure(season: str, statistic: str, amount: float | None, **columns) -> dict:
     known = {"figure_id": next(_ids), "series_id": 1, "crop": "cotton", "preliminary": False}
-    return known | {"season": season, "statistic": statistic, "amount": amount, "published_on": month("2025-02")} | columns
+    printed = {"season": season, "statistic": statistic, "amount": amount, "published_on": month("2025-02")}
+    return known | printed | columns

@@ -36,8 +36,8 @@ def test_known_seasons(spark, data_dir):
 
 def test_a_real_yearbook_is_consistent_within_the_tolerance(spark, data_dir):
     statistics = ("planted_area", "harvested_area", "abandonment")
-    figures = [figure(season, *named) for season, *amounts in YEARBOOK for named in zip(statistics, amounts, strict=True)]
-    land(data_dir, "published_figures", figures)
+    for season, *amounts in YEARBOOK:
+        land(data_dir, "published_figures", [figure(season, *named) for named in zip(statistics, amounts, strict=True)])
     assert picked(verification.published_self_check(spark, data_dir), "consistent") == [(True,)] * 5
     strict = verification.published_self_check(spark, data_dir, tolerance=0.3)
     assert picked(strict.where("NOT consistent"), "season") == [("2021/22",)]
@@ -45,7 +45,8 @@ def test_a_real_yearbook_is_consistent_within_the_tolerance(spark, data_dir):
 
 def test_every_may_of_the_span_has_a_row_and_one_crop_is_replaced_alone(spark, data_dir, out_dir):
     land(data_dir, "monthly_rows", [load("1998-06"), may(2000, 0, 1, 5), may(2002, 2, 1, 7), load("2003-05", None)])
-    land(data_dir, "monthly_rows", [load("2000-06", series_id=2), load("2001-04", series_id=2), may(2000, 1, 1, 1, crop="corn")])
+    land(data_dir, "monthly_rows", [load("2000-06", series_id=2), load("2001-04", series_id=2)])
+    land(data_dir, "monthly_rows", [may(2000, 1, 1, 1, crop="corn")])
     annual.annual_final(spark, data_dir, out_dir)
     land(data_dir, "monthly_rows", [may(2000, 1, 1, 2, crop="corn", loaded_at=at(1)), may(2010, 1, 1, 1)])
     assert picked(annual.annual_final(spark, data_dir, out_dir, crops=["corn"]), "yield") == [(2.0,)]

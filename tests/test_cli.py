@@ -2,7 +2,7 @@ import pytest
 
 from cropledger import cli
 from cropledger.jobs import JOBS
-from tests.rows import entry, figure, may, request
+from tests.rows import COTTON_END, cotton_grid, cotton_table, download, entry, figure, may, page, request, sheet
 from tests.support import land, month, picked
 
 
@@ -27,6 +27,20 @@ def test_compare_writes_the_annual_table_and_its_verdicts(spark, data_dir, out_d
     assert picked(spark.read.parquet(f"{out_dir}/reconciliation"), "verdict") == [("match",)]
 
 
+def test_each_step_can_start_from_the_output_of_the_one_before(spark, data_dir, out_dir):
+    land(data_dir, "harvest_requests", [request("2020-05", "2021-05")])
+    land(data_dir, "listing_pages", [page("2020-05", "latest.txt"), page("2021-05", "latest.xls")])
+    files = [download("latest.txt", cotton_table() + COTTON_END), download("latest.xls", file_id=1)]
+    land(data_dir, "report_files", files)
+    land(data_dir, "report_cells", sheet(cotton_grid(), file_id=1))
+    land(data_dir, "published_figures", [figure("2019/20", "yield", 710), figure("2020/21", "yield", 710)])
+    cli.main(["download", data_dir, out_dir, "--end", "2020-12"])
+    cli.main(["download", data_dir, out_dir, "--start", "2021-01"])
+    cli.main(["parse", data_dir, out_dir, "--from-output"])
+    cli.main(["compare", data_dir, out_dir, "--from-output"])
+    assert picked(spark.read.parquet(f"{out_dir}/reconciliation"), "verdict") == [("match",), ("match",)]
+
+
 def test_any_job_runs_by_name(spark, data_dir, out_dir):
     land(data_dir, "manual_rows", [entry("1991-05")])
     cli.main(["run", "manual_measure_values", data_dir, out_dir])
@@ -38,7 +52,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
-@pytest.mark.parametrize("options", [["--crops", "rye"], ["--start", "2020-13"], ["--start", "2020-02", "--end", "2020-01"]])
+@pytest.mark.parametrize(
+    "options", [["--crops", "rye"], ["--start", "2020-13"], ["--start", "2020-02", "--end", "2020-01"]]
+)
 def test_bad_arguments_are_refused_before_any_work(options):
     with pytest.raises(SystemExit):
         cli.main(["crawl", "unused", "unused", *options])

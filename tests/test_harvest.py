@@ -100,7 +100,9 @@ def test_a_restarted_crawl_keeps_its_finished_stages_and_records_counts(spark, d
     assert [(stage["rows"], stage["rejects"]) for stage in counts] == [(2, 1), (2, 1), (25, 1), (3, 1), (2, 1)]
 
 
-@pytest.mark.parametrize("scope", [{"crops": []}, {"crops": ["rye"]}, {"start": month("2020-02"), "end": month("2020-01")}])
+@pytest.mark.parametrize(
+    "scope", [{"crops": []}, {"crops": ["rye"]}, {"start": month("2020-02"), "end": month("2020-01")}]
+)
 def test_a_senseless_scope_is_refused(scope):
     with pytest.raises(ValueError):
         Scope(**scope)

@@ -71,7 +71,8 @@ def test_imputed_yields_equal_a_dense_least_squares_fit_where_it_is_determined(s
 
 def test_the_yield_model_beats_the_august_projection(spark, sample_dir, out_dir):
     held_out = yields.final_yield_model(spark, sample_dir, out_dir).toPandas()
-    august, model = ((held_out[name] / held_out.final_yield - 1).abs().median() for name in ("august_yield", "predicted_yield"))
+    guesses = held_out[["august_yield", "predicted_yield"]]
+    august, model = guesses.div(held_out.final_yield, axis=0).sub(1).abs().median()
     assert len(held_out) >= 100 and held_out.season_year.min() == 2016 and model < 0.8 * august
     assert picked(spark.read.parquet(f"{out_dir}/yield_model_error"), "predictor", "median_relative_error") == [
         ("august_projection", pytest.approx(august)),
@@ -114,7 +115,8 @@ def test_clusters_are_tight_and_numbered_by_their_least_series(spark, samples, o
     large_dir = str(samples / "sf0.1")
     annual = stated("annual_final", large_dir).to_pandas(date_as_object=False)
     annual = annual[annual["yield"] > 0].assign(year=annual["report_month"].dt.year)
-    levels = annual.pivot(index=["crop", "series_id"], columns="year", values="yield").reindex(columns=range(2015, 2026))
+    levels = annual.pivot(index=["crop", "series_id"], columns="year", values="yield")
+    levels = levels.reindex(columns=range(2015, 2026))
     changes = (levels / levels.shift(axis=1) - 1).drop(columns=2015).clip(-0.3, 0.3).dropna(thresh=8)
 
     found = yields.series_clusters(spark, large_dir, out_dir).toPandas().set_index(["crop", "series_id"]).sort_index()

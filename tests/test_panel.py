@@ -86,7 +86,8 @@ def test_a_correction_counts_only_from_the_day_after_it_was_loaded(spark, data_d
     ]
     land(data_dir, "monthly_rows", loads)
     days = [date(2025, 12, 31) + timedelta(n) for n in range(4)]
-    land(data_dir, "published_figures", [figure("2024/25", "yield", 5, figure_id=n, published_on=on) for n, on in enumerate(days)])
+    figures = [figure("2024/25", "yield", 5, figure_id=n, published_on=on) for n, on in enumerate(days)]
+    land(data_dir, "published_figures", figures)
     assert picked(history.estimates_at_publication(spark, data_dir), "figure_id", "row_id", "estimate") == [
         (0, None, None),
         (1, 1, 1.0),
@@ -106,4 +107,5 @@ def test_the_csv_export_keeps_every_digit_and_replaces_an_earlier_one(spark, dat
     ]
     [written] = Path(out_dir, "panel_csv").glob("*/*.csv")
     header, _, empty_month, *_ = written.read_text().splitlines()
-    assert (header, empty_month) == (",".join(["series_id,crop,time", *VALUE_COLUMNS]), "1,cotton,2020-02-01" + "," * 12)
+    assert header.split(",") == ["series_id", "crop", "time", *VALUE_COLUMNS]
+    assert empty_month == "1,cotton,2020-02-01" + "," * 12

@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from cropledger.domain import VINTAGES
-from cropledger.plans.parse import audits, folders, measures
+from cropledger.jobs import JOBS
+from cropledger.plans.parse import folders, measures
 from cropledger.plans.parse.build import build_monthly_panel
 from tests.rows import COTTON_TITLE, cotton_grid, cotton_table, entry, save, sheet
 from tests.support import assert_same_rows, at, land, month, picked, stated
@@ -20,7 +21,8 @@ def planted_by_series(values) -> list[tuple]:
 
 
 def test_only_exact_names_are_reports_and_the_newest_save_is_current(spark, data_dir, out_dir):
-    strays = ["cotton_2020_13.txt", "Cotton_2020_01.txt", "cotton_2020_01.txt\n", "my_cotton_2020_01.txt", "cotton_2100_01.xls"]
+    strays = ["cotton_2020_13.txt", "Cotton_2020_01.txt", "cotton_2020_01.txt\n"]
+    strays += ["my_cotton_2020_01.txt", "cotton_2100_01.xls"]
     saves = [save("cotton_2020_01.txt", save_id=9), save("corn/cotton_2020_01.txt", save_id=1, saved_at=at(1))]
     land(data_dir, "saved_files", saves + [save(name) for name in strays])
     index = folders.saved_file_index(spark, data_dir, out_dir)
@@ -31,7 +33,7 @@ def test_only_exact_names_are_reports_and_the_newest_save_is_current(spark, data
 def test_values_on_a_text_line(spark, data_dir):
     cases = {
         "1 2.5* .5 4.": ("ok", (1.0, 2.5, 0.5, 4.0)),
-        "\t-1 +2e1 3": ("ok", (-1.0, 20.0, None, 3.0)),
+        "\t-1\u00a0+2e1 3": ("ok", (-1.0, 20.0, None, 3.0)),
         "NA nan na: 4": ("ok", (None, None, None, 4.0)),
         "1 2": ("bad_count", REJECTED),
         "2/ 1 2 3 4": ("bad_count", REJECTED),
@@ -39,12 +41,13 @@ def test_values_on_a_text_line(spark, data_dir):
         "1 12.5d 3": ("bad_number", REJECTED),
         "1 inf 3": ("bad_number", REJECTED),
     }
-    land(data_dir, "saved_files", [save("cotton_2020_01.txt", cotton_table(line), series_id=n) for n, line in enumerate(cases)])
+    saves = [save("cotton_2020_01.txt", cotton_table(line), series_id=n) for n, line in enumerate(cases)]
+    land(data_dir, "saved_files", saves)
     assert planted_by_series(measures.text_measure_values(spark, data_dir)) == list(cases.values())
 
 
 def test_the_rule_of_the_month_finds_the_first_line_with_its_label(spark, data_dir):
-    body = "Million acres\r*\néacre acre_ acre2\r\n * Yield per harv. ac*re: 1 2 3 \rYield per harv. acre 4 5 6"
+    body = "Million acres\r*\néacre acre_ acre2\r\n\u00a0* Yield per harv. ac*re: 1 2 3 \rYield per harv. acre 4 5 6"
     land(data_dir, "saved_files", [save("cotton_1998_05.txt", body), save("cotton_1998_06.txt", body)])
     land(data_dir, "saved_files", [save("cotton_1998_07.txt", body), save("cotton_1998_07.txt", None, saved_at=at(1))])
     land(data_dir, "saved_files", [save("corn_1998_06.txt", body)])
@@ -59,7 +62,7 @@ def test_the_rule_of_the_month_finds_the_first_line_with_its_label(spark, data_d
 def test_values_in_a_worksheet(spark, data_dir):
     full_row = ["Output", 1, 1, 1, 1]
     cases = [
-        ([[" PLANTED ", "1*", None, " NA ", "4 **"], full_row], ("ok", (1.0, None, None, 4.0))),
+        ([[" PLANTED\u00a0", "1*", None, " NA ", "4 **"], full_row], ("ok", (1.0, None, None, 4.0))),
         ([[None, "Planted", 7, 7, 7], ["Planted", 1, " ", "*", 4], ["Planted", 5]], ("ok", (1.0, None, None, 4.0))),
         ([["Planted", 9, 9, 9, 9, None, "BULLETIN - 1"], ["Planted", 1, 2, 3, 4]], ("ok", (1.0, 2.0, 3.0, 4.0))),
         ([["Planted*", 1, 2, 3, 4]], ("label_missing", REJECTED)),
@@ -69,7 +72,8 @@ def test_values_in_a_worksheet(spark, data_dir):
     ]
     land(data_dir, "saved_files", [save("cotton_2012_01.xls", save_id=n, series_id=n) for n in range(len(cases) + 1)])
     for n, (grid, _) in enumerate(cases):
-        land(data_dir, "saved_cells", sheet([["header"] * 8, *grid], 2, save_id=n) * 2 + sheet(cotton_grid(), 3, save_id=n))
+        land(data_dir, "saved_cells", sheet([["header"] * 8, *grid], 2, save_id=n) * 2)
+        land(data_dir, "saved_cells", sheet(cotton_grid(), 3, save_id=n))
     expected = [result for _, result in cases] + [("no_cells", REJECTED)]
     assert planted_by_series(measures.sheet_measure_values(spark, data_dir)) == expected
 
@@ -85,20 +89,20 @@ def test_long_random_sheets_against_their_statements(spark, data_dir):
             cells += sheet(grid, sheet_pos, save_id=n)
     land(data_dir, "saved_files", saves)
     land(data_dir, "saved_cells", cells + cells[::3])
-    for job in (measures.compact_sheets, measures.sheet_measure_values, audits.sheet_layout_runs):
-        assert_same_rows(job(spark, data_dir), stated(job.__name__, data_dir))
+    for name in ("compact_sheets", "sheet_measure_values", "sheet_layout_runs"):
+        assert_same_rows(JOBS[name](spark, data_dir), stated(name, data_dir))
 
 
 def test_random_lines_against_their_statements(spark, data_dir):
     draw = random.Random(6)
     words = ["1", "2.5", "-3", "NA", "nan", "4*", "1,0", "2/", "Planted", "area", "acre", "harvested", ":", "unit"]
-    words += ["BULLETIN - 12 - 3 March 1999", "bulletin\t- 1234567 - 3 May 2001", "Bulletin - 7 - 3 JANUARY 20015"]
-    spaces = [" "] * 6 + ["\t", " ", "", "\n", "\r", "\r\n"]
+    words += ["BULLETIN - 12 - 3 March 1999", "bulletin\t-\u00a01234567 - 3 May 2001", "Bulletin - 7 - 3 JANUARY 20015"]
+    spaces = [" "] * 6 + ["\t", "\u00a0", "", "\n", "\r", "\r\n"]
     bodies = ("".join(draw.choice(words) + draw.choice(spaces) for _ in range(draw.randrange(60))) for _ in range(400))
     names = ["cotton_1997_01.txt", "cotton_1999_03.txt", "soybean_1995_01.txt", "soybean_2001_01.txt"]
     land(data_dir, "saved_files", [save(draw.choice(names), body, series_id=n // 2) for n, body in enumerate(bodies)])
-    for job in (measures.measure_lines, measures.text_measure_values, audits.section_table_rows, audits.section_header_check):
-        assert_same_rows(job(spark, data_dir), stated(job.__name__, data_dir))
+    for name in ("measure_lines", "text_measure_values", "section_table_rows", "section_header_check"):
+        assert_same_rows(JOBS[name](spark, data_dir), stated(name, data_dir))
 
 
 def test_hand_entered_lists_are_never_padded(spark, data_dir):
@@ -140,7 +144,7 @@ def test_the_parse_job_prefers_whole_texts_reports_findings_and_replaces_one_cro
 
 
 def test_section_files_come_back_byte_for_byte(spark, data_dir, out_dir):
-    bodies = ["﻿穂 a\r\nb\rc \n\n", " ", "", None]
+    bodies = ["\ufeff穂 a\r\nb\rc \n\n", " ", "", None]
     land(data_dir, "saved_files", [save("corn_2020_01.txt", body, series_id=-n) for n, body in enumerate(bodies)])
     Path(out_dir, "section_files/7/corn").mkdir(parents=True)
     Path(out_dir, "section_files/7/corn/corn_2020_01.xls").write_text("not a text")

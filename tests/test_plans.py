@@ -40,13 +40,16 @@ def test_no_job_pairs_all_rows_or_calls_python_row_by_row(plan_at_scale, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["text_measure_values", "reused_sections", "section_header_check", "report_versions", "harvest_status_tally"]
+    "name",
+    ["text_measure_values", "reused_sections", "section_header_check", "report_versions", "harvest_status_tally"],
 )
 def test_texts_are_reduced_before_they_are_shuffled(plan_at_scale, name):
     assert not shuffled_columns(plan_at_scale(name)) & {"body", "plain_text", "section"}
 
 
-@pytest.mark.parametrize("name", ["calendar_panel", "harvest_tasks", "release_links", "measure_lines", "largest_revisions"])
+@pytest.mark.parametrize(
+    "name", ["calendar_panel", "harvest_tasks", "release_links", "measure_lines", "largest_revisions"]
+)
 def test_rows_are_thinned_before_the_shuffle_that_ranks_them(plan_at_scale, name):
     modes = re.findall(r"\) WindowGroupLimit\n.*\n.*, (Partial|Final)", plan_at_scale(name))
     assert modes.count("Partial") == modes.count("Final") > 0

@@ -18,7 +18,7 @@ PROBLEMS = [
     ({"start_month": "-1"}, "bad_month"),
     ({"end_month": "1 2"}, "bad_month"),
     ({"start_month": "2"}, "end_before_start"),
-    ({"start_year": "\t+0000000000002020 ", "start_month": "01\n"}, None),
+    ({"start_year": "\t+0000000000002020\u00a0", "start_month": "01\n"}, None),
 ]
 
 

@@ -21,7 +21,7 @@ def cut(spark, bodies: list[str | None]) -> list[tuple]:
 def test_edges_of_a_section(spark):
     cases = {
         "Rye Table 1 Oat Table": ("ok", 1, "Rye Table 1 "),
-        "a\nrye \nTABLE 1 TheEnd": ("ok", 2, "a\nrye \nTABLE 1 "),
+        "a\nrye\u00a0\nTABLE 1 TheEnd": ("ok", 2, "a\nrye\u00a0\nTABLE 1 "),
         "a\n🌾b\r\nc\rd\n穂 Rye Table\nThe End ß oat\ttable": ("ok", 1, "🌾b\r\nc\rd\n穂 Rye Table\nThe End ß "),
         "\n\n\nRye TableOat Table Rye Table Oat Table": ("ok", 1, "\n\nRye Table"),
         "Oat Table Rye Table": ("no_end", None, None),
@@ -43,7 +43,7 @@ def test_random_texts_against_a_line_by_line_search(spark):
                 return "ok", rank, "\n".join(body[: title.start()].split("\n")[-3:]) + title[0] + pieces[0]
         return "no_end", None, None
 
-    pieces = ["\n", "\n", "\r\n", " ", "é", "🌾", "word", "rye\ntable", "Rye Table.", "OAT TABLE", "the end"]
+    pieces = ["\n", "\n", "\r\n", " ", "é", "🌾", "word", "rye\ntable", "Rye\u2003Table.", "OAT TABLE", "the\u00a0end"]
     draw = random.Random(1)
     bodies = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(2000)]
     assert cut(spark, bodies) == [by_hand(body) for body in bodies]
@@ -60,7 +60,7 @@ def test_sections_are_written_once_per_crop_and_year(spark, data_dir, out_dir):
 
 def test_titles_are_found_in_any_cell_and_keep_their_whole_sheet(spark, data_dir, out_dir):
     wide = [[COTTON_TITLE.upper() if col_no in (0, 25, 26, 255) else None for col_no in range(256)], [" ", ""]]
-    both = [["US Cotton Supply\nand Use 1 and U.S. Soybeans and Products Supply and Use"]]
+    both = [["US\u00a0Cotton Supply\nand Use 1 and U.S. Soybeans and Products Supply and Use"]]
     cells = sheet([["Contents"]], 1, file_id=7) + sheet(wide, 2, file_id=7) + sheet(both, 5, file_id=7)
     land(data_dir, "report_cells", cells * 2)
     hits = title_cell_matches(spark, data_dir).where("sheet_pos = 2")

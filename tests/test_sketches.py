@@ -33,7 +33,8 @@ def test_distinct_counts_are_within_five_percent(spark, large_dir):
 def test_quantiles_are_within_half_a_percent_in_rank(spark, large_dir):
     groups = duckdb_over(large_dir).sql(f"""
         SELECT crop, measure_name, month(report_month),
-               list_sort(list(abs(current_year_current_month - current_year_last_month) / current_year_last_month * 100))
+               list_sort(list(abs(current_year_current_month - current_year_last_month)
+                              / current_year_last_month * 100))
         FROM ({statement("newest_measures")})
         WHERE current_year_last_month > 0 AND current_year_current_month > 0 GROUP BY ALL ORDER BY 1, 2, 3
     """)
@@ -59,7 +60,8 @@ def test_frequent_texts_stand_out_among_far_more_texts_than_the_sketch_holds(spa
 def test_the_sample_is_exact_in_size_even_and_independent_of_row_order(spark, large_dir):
     sample = JOBS["spot_check_sample"](spark, large_dir)
     groups = duckdb_over(large_dir).sql(f"""
-        SELECT list(save_id ORDER BY save_id) FROM ({statement("saved_file_index")}) GROUP BY crop, kind, year(report_month)
+        SELECT list(save_id ORDER BY save_id) FROM ({statement("saved_file_index")})
+        GROUP BY crop, kind, year(report_month)
     """)
     drawn, places = dict(picked(sample, "save_id", "group_files")), []
     for (save_ids,) in groups.fetchall():

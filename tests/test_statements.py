@@ -60,7 +60,8 @@ def _chained_statements(database) -> tuple[pa.Table, pa.Table]:
     _replace_inputs(database, monthly_rows="SELECT *, rowid AS row_id, 0 AS loaded_at FROM panel")
     annual = database.sql(f"""
         SELECT annual.*, count(*) FILTER (verdict = 'match') AS matches,
-               count(*) FILTER (verdict = 'mismatch') AS mismatches, count(*) FILTER (verdict = 'preliminary') AS excused
+               count(*) FILTER (verdict = 'mismatch') AS mismatches,
+               count(*) FILTER (verdict = 'preliminary') AS excused
         FROM ({statement("annual_final")}) AS annual
         LEFT JOIN ({statement("reconcile_published")}) USING (series_id, crop, season) GROUP BY ALL
     """)

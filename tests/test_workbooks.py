@@ -2,13 +2,14 @@
 
 import random
 import struct
+import zipfile
 from pathlib import Path
 
 from cropledger.domain import VALUE_COLUMNS
 from cropledger.plans.download.extracts import workbook_crop_extract, workbook_decode
-from cropledger.plans.panel.exports import panel_workbook_export
+from cropledger.plans.panel.exports import panel_workbook_export, read_panel_workbooks
 from tests.rows import COTTON_TITLE, load
-from tests.support import at, land, picked
+from tests.support import at, land, month, picked
 from tests.workbooks import number_cell, read_xlsx, record, shared_texts, substream, text_cell, xls_file
 
 
@@ -54,7 +55,8 @@ def test_shared_texts_continue_over_records_and_change_width(spark, data_dir):
     ]
     texts = record(0xFC, parts[0]) + b"".join(record(0x3C, part) for part in parts[1:])
     land_blobs(data_dir, [xls_file(texts, {"Sheet": [text_cell(0, n, n) for n in range(4)]})])
-    assert picked(workbook_decode(spark, data_dir), "col_no", "cell_text") == list(enumerate(["café🌾", "rich", "new", "late"]))
+    cells = workbook_decode(spark, data_dir)
+    assert picked(cells, "col_no", "cell_text") == list(enumerate(["café🌾", "rich", "new", "late"]))
 
 
 def test_unreadable_files_are_set_aside_with_a_reason(spark, data_dir, out_dir):
@@ -102,8 +104,9 @@ def test_an_extract_keeps_names_order_positions_and_values(spark, data_dir, out_
         (2, "no_matching_sheet", 0, 0, None),
     ]
     [written] = [path for path in Path(out_dir, "crop_workbooks").rglob("*") if path.is_file()]
+    escaped = "bell_x0007_ _x005F_x0041_"
     assert [(name, list(cells.items())) for name, cells in read_xlsx(written).items()] == [
-        ('Z "<&>"', [("A2", COTTON_TITLE), ("C10", " <a & b>\r\n"), ("AB10", 1e-7), ("A11", "bell_x0007_ _x005F_x0041_")]),
+        ('Z "<&>"', [("A2", COTTON_TITLE), ("C10", " <a & b>\r\n"), ("AB10", 1e-7), ("A11", escaped)]),
         ("A notes", [("A1", COTTON_TITLE)]),
     ]
 
@@ -113,11 +116,13 @@ def test_sample_extracts_hold_exactly_the_counted_cells(spark, sample_dir, out_d
     assert saved
     for row in saved:
         sheets = read_xlsx(Path(out_dir, "crop_workbooks", row.crop, f"{row.blob_id}.xlsx"))
-        assert (len(sheets), sum(map(len, sheets.values())), next(iter(sheets))) == (row.sheets, row.cells, row.first_sheet)
+        assert (len(sheets), next(iter(sheets))) == (row.sheets, row.first_sheet)
+        assert sum(map(len, sheets.values())) == row.cells
 
 
 def test_a_panel_workbook_has_a_row_per_month_and_is_replaced_by_a_rerun(spark, data_dir, out_dir):
-    land(data_dir, "monthly_rows", [load("2000-02", None, year_minus_2_planted_area=0.1), load("1999-12", float("nan"))])
+    land(data_dir, "monthly_rows", [load("2000-02", None, year_minus_2_planted_area=0.1)])
+    land(data_dir, "monthly_rows", [load("1999-12", float("nan"))])
     panel_workbook_export(spark, data_dir, out_dir)
     land(data_dir, "monthly_rows", [load("2000-02", None, current_year_current_month_yield=1e21, loaded_at=at(1))])
     index = panel_workbook_export(spark, data_dir, out_dir)
@@ -126,3 +131,32 @@ def test_a_panel_workbook_has_a_row_per_month_and_is_replaced_by_a_rerun(spark,
     header = {f"{letter}1": name for letter, name in zip("ABCDEFGHIJKLM", ("time", *VALUE_COLUMNS), strict=True)}
     months = {"A2": "1999-12-01", "A3": "2000-01-01", "A4": "2000-02-01", "M4": 1e21}
     assert read_xlsx(written) == {"cotton": header | months}
+    assert picked(read_panel_workbooks(spark, out_dir), "report_month", "problem", VALUE_COLUMNS[-1]) == [
+        (month("1999-12"), None, None),
+        (month("2000-01"), None, None),
+        (month("2000-02"), None, 1e21),
+    ]
+
+
+def test_reading_a_panel_that_a_spreadsheet_program_has_saved(spark, tmp_path):
+    texts = ["time", *VALUE_COLUMNS, "2020-01-01", "2020-02-01", "2020-13-01", "n/a"]
+    header = "".join(f'<c r="{letter}1" s="1" t="s"><v>{n}</v></c>' for n, letter in enumerate("ABCDEFGHIJKLM"))
+    rows = [
+        header,
+        '<c r="A3" t="s"><v>13</v></c><c r="B3" s="2"/><c r="C3"><f>1+1</f><v>2</v></c><c r="AB3"><v>9</v></c>',
+        '<c r="A4" t="s"><v>14</v></c><c r="B4" t="s"><v>16</v></c><c r="C4"><v>3</v></c>',
+        '<c r="A5" t="s"><v>15</v></c><c r="B5"><v>4</v></c>',
+    ]
+    folder = tmp_path / "7"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "corn_edited.xlsx", "w") as archive:
+        archive.writestr("xl/sharedStrings.xml", f"<sst>{''.join(f'<si><t>{text}</t></si>' for text in texts)}</sst>")
+        archive.writestr("xl/worksheets/sheet1.xml", '<row r="2"/>'.join(f"<row>{cells}</row>" for cells in rows))
+    (folder / "cotton_broken.xlsx").write_bytes(b"PK cut off")
+    panel = read_panel_workbooks(spark, str(tmp_path))
+    assert picked(panel, "crop", "report_month", "problem", *VALUE_COLUMNS[:2]) == [
+        ("corn", month("2020-01"), None, None, 2.0),
+        ("corn", month("2020-02"), "bad_number", None, None),
+        ("corn", None, "bad_month", None, None),
+        ("cotton", None, "not_a_panel_workbook", None, None),
+    ]

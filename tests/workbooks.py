@@ -33,9 +33,11 @@ def shared_texts(texts: list[str]) -> bytes:
 def xls_file(texts: bytes, sheets: dict[str, list[bytes]], padding: int = 0) -> bytes:
     """A workbook. It lies in the compound file's mini stream unless ``padding`` makes it large."""
 
+    def sheet_entry(offset: int, name: str) -> bytes:
+        return record(0x85, struct.pack("<IHBB", offset, 0, len(name), 1) + name.encode("utf-16-le"))
+
     def heading(offsets: list[int]) -> bytes:
-        names = (struct.pack("<IHBB", at, 0, len(name), 1) + name.encode("utf-16-le") for at, name in zip(offsets, sheets))
-        return substream(*(record(0x85, name) for name in names), texts)
+        return substream(*map(sheet_entry, offsets, sheets), texts)
 
     bodies = [substream(*cells) for cells in sheets.values()]
     first = len(heading([0] * len(sheets)))
