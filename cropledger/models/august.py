@@ -54,7 +54,7 @@ def predict_final_yields(training: DataFrame, examples: DataFrame, model_path: s
     )
     if labelled.isEmpty():
         return examples.withColumn("predicted_yield", F.col("august_yield")).drop("inputs")
-    LinearRegression(regParam=1e-4).fit(labelled).write().overwrite().save(model_path)
+    LinearRegression(regParam=1e-4).fit(labelled).save(model_path)
     scored = LinearRegressionModel.load(model_path).transform(examples.select("*", _features()))
     return scored.selectExpr(*examples.drop("inputs").columns, "august_yield * exp(prediction) AS predicted_yield")
 
@@ -98,7 +98,7 @@ def predict_high_abandonment(training: DataFrame, examples: DataFrame, model_pat
     examples = examples.withColumn("training_share", F.lit(share))
     if share in (0, 1) or labelled.isEmpty():
         return examples.withColumn("probability", F.lit(share)).drop("inputs")
-    LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled).write().overwrite().save(model_path)
+    LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled).save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(examples.select("*", _features()))
     probability = vector_to_array(scored["probability"])[1]
     return scored.select(*examples.drop("inputs").columns, probability.alias("probability"))

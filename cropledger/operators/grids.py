@@ -2,10 +2,10 @@
 
 No sheet is gathered in one place. Its cells are grouped into blocks of a bounded number of rows,
 which also drops repeated cells, and only a small summary of each block meets the sheet's others.
-``files`` has a ``crop`` and the ``key`` columns by which ``cells`` refer to it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +21,7 @@ HEADER_ROW_NO = 1
 
 _BLOCK_ROWS = 128
 _IS_FILLED = f"cell_text <> '' AND row_no <> {HEADER_ROW_NO}"
-_GRID = "filter(cells, cell -> NOT array_contains(banners, cell.row_no))"
-
-# Labels are trimmed, so no cell has this one.
-_NO_LABEL = " "
+_NOT_IN_BANNER = "cell -> NOT array_contains(banners, cell.row_no)"
 
 
 def cell_label(cell_text: str) -> Column:
@@ -32,103 +29,106 @@ def cell_label(cell_text: str) -> Column:
     return F.lower(trimmed(cell_text))
 
 
-def outline_grids(
-    files: DataFrame,
-    cells: DataFrame,
-    key: Sequence[str],
-    markers: Sequence[CropMarker],
-    labels: Sequence[str] = (),
-) -> DataFrame:
-    """Add to each file the ``columns`` that its grid uses, and its ``labelled_rows``.
+@dataclass(frozen=True)
+class Grids:
+    """The grids in a table of ``cells``, which refer to their workbook by the ``key`` columns.
 
-    The latter map each of ``labels`` to its leftmost and then topmost cell in the grid, as
-    ``(col_no, row_no, cells)`` with all cells of that row, or to null.
-    """
-    labels = list(labels) or [_NO_LABEL]
-    first_rows = f"""
-        transform(
-            transform(sequence(1, {len(labels)}), label_no -> array_min(
-                filter(label_cells, cell -> cell.label_no = label_no AND NOT array_contains(banners, cell.row_no)))),
-            label -> IF(label IS NULL, NULL,
-                struct(label.col_no, label.row_no, filter(cells, cell -> cell.row_no = label.row_no) AS cells)))
+    The methods take workbooks as rows with that key and a ``crop``, whose title is a banner.
     """
-    summaries = _summarize_first_sheets(_blocks(cells, key, markers, labels), key, f"{first_rows} AS first_rows")
-    first_of_sheet = F.array(*(F.expr(f"min(first_rows[{position}])") for position in range(len(labels))))
-    return (
-        files.join(summaries, [*key, "crop"], "left")
-        .groupBy(files.columns)
-        .agg(
-            _union(F.collect_set("columns")).alias("columns"),
-            F.map_from_arrays(F.lit(labels), first_of_sheet).alias("labelled_rows"),
+
+    cells: DataFrame
+    key: Sequence[str]
+    markers: Sequence[CropMarker]
+
+    def with_columns(self, workbooks: DataFrame) -> DataFrame:
+        """Add the ascending ``columns`` that each workbook's grid uses."""
+        return self._per_workbook(workbooks, self._first_sheet_summaries(self._blocks()))
+
+    def with_labelled_row(self, workbooks: DataFrame, labels: Sequence[str]) -> DataFrame:
+        """Add ``columns``, and the ``cells`` of the first row that has ``label_text`` in the first column.
+
+        ``labels`` lists the values of ``label_text``. A workbook may come once for each of them.
+        """
+        # Which column is the first is known only for the whole sheet, so each block offers its leftmost row.
+        offered_rows = f"""
+            map_from_entries(transform(
+                array_compact(transform(array_distinct(label_cells.label), label ->
+                    array_min(filter(label_cells, {_NOT_IN_BANNER} AND cell.label = label)))),
+                start -> struct(start.label, struct(
+                    start.col_no, start.row_no, filter(cells, cell -> cell.row_no = start.row_no) AS cells))
+            )) AS offered_rows
+        """
+        summaries = self._first_sheet_summaries(self._blocks(labels), offered_rows)
+        found = self._per_workbook(workbooks, summaries, F.expr("min(offered_rows[label_text]) AS found"))
+        return found.withColumn("cells", F.expr("IF(found.col_no = get(columns, 0), found.cells, NULL)")).drop("found")
+
+    def numbered_cells(self, workbooks: DataFrame) -> DataFrame:
+        """Each workbook's row once per grid cell, with a ``row_rank`` and ``col_rank`` that count without gaps."""
+        blocks = self._blocks()
+        summaries = self._first_sheet_summaries(blocks, "block", "size(array_distinct(grid.row_no)) AS row_count")
+        sheet = Window.partitionBy(*self.key, "crop")
+        placed = workbooks.join(summaries, [*self.key, "crop"]).withColumns(
+            {
+                "rows_above": F.sum("row_count").over(sheet.orderBy("block")) - F.col("row_count"),
+                "columns": _union(F.collect_set("columns").over(sheet)),
+            }
         )
-    )
-
-
-def grid_cells(files: DataFrame, cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker]) -> DataFrame:
-    """Each grid's cells with their file's columns, at a ``row_rank`` and ``col_rank`` that count without gaps."""
-    blocks = _blocks(cells, key, markers, [_NO_LABEL])
-    summaries = _summarize_first_sheets(blocks, key, "block", "size(array_distinct(grid.row_no)) AS row_count")
-    sheet = Window.partitionBy(*key, "crop")
-    placed = files.join(summaries, [*key, "crop"]).withColumns(
-        {
-            "rows_above": F.sum("row_count").over(sheet.orderBy("block")) - F.col("row_count"),
-            "columns": _union(F.collect_set("columns").over(sheet)),
-        }
-    )
-    return (
-        blocks.join(placed, [*key, "sheet_pos", "block"])
-        .withColumn("banners", evaluated_once(F.expr("banner_rows[crop]")))
-        .withColumn("grid", F.expr(_GRID))
-        .withColumn("row_nos", F.expr("sort_array(array_distinct(grid.row_no))"))
-        .selectExpr(*files.columns, "rows_above", "row_nos", "columns", "inline_outer(grid)")
-        .where("row_no IS NOT NULL")
-        .selectExpr(
-            *files.columns,
-            "int(rows_above + array_position(row_nos, row_no)) AS row_rank",
-            "int(array_position(columns, col_no)) AS col_rank",
-            "cell_text",
-            "size(columns) AS width",
+        return (
+            blocks.join(placed, [*self.key, "sheet_pos", "block"])
+            .withColumn("grid", F.expr(f"filter(cells, {_NOT_IN_BANNER})"))
+            .withColumn("row_nos", F.expr("sort_array(array_distinct(grid.row_no))"))
+            .selectExpr(*workbooks.columns, "rows_above", "row_nos", "columns", "inline_outer(grid)")
+            .where("row_no IS NOT NULL")
+            .selectExpr(
+                *workbooks.columns,
+                "int(rows_above + array_position(row_nos, row_no)) AS row_rank",
+                "int(array_position(columns, col_no)) AS col_rank",
+                "cell_text",
+                "size(columns) AS width",
+            )
         )
-    )
-
 
-def _blocks(cells: DataFrame, key: Sequence[str], markers: Sequence[CropMarker], labels: list[str]) -> DataFrame:
-    """Per block of a sheet: its distinct filled ``cells``, its ``label_cells``, and each crop's ``banner_rows``.
+    def _blocks(self, labels: Sequence[str] = ()) -> DataFrame:
+        """Per block of a sheet: its distinct filled ``cells``, its ``label_cells``, and each crop's ``banner_rows``.
 
-    A block without filled cells stays, since it can still make its sheet the file's first.
-    """
-    text, row_no = F.col("cell_text"), F.col("row_no")
-    banners = {
-        f"{marker.crop}_banner": F.when(text.contains(RUNNING_HEAD) | text.contains(marker.sheet_title), row_no)
-        for marker in markers
-    }
-    # Most cells are numbers, too short to be a label.
-    may_be_label = F.expr(f"{_IS_FILLED} AND octet_length(cell_text) >= {min(map(len, labels))}")
-    facts = F.struct(
-        F.expr(f"IF({_IS_FILLED}, struct(row_no, col_no, cell_text), NULL) AS cell"),
-        F.when(may_be_label, F.array_position(F.lit(labels), cell_label("cell_text"))).alias("label_no"),
-        *(banner.alias(name) for name, banner in banners.items()),
-    )
-    banner_rows = F.array(*(F.collect_set(f"facts.{name}") for name in banners))
-    return (
-        cells.withColumn("facts", evaluated_once(facts))
-        .groupBy(*key, "sheet_pos", F.expr(f"floor(row_no / {_BLOCK_ROWS}) AS block"))
-        .agg(
-            F.expr("collect_set(facts.cell) AS cells"),
-            F.expr("collect_set(IF(facts.label_no > 0, struct(col_no, row_no, facts.label_no), NULL)) AS label_cells"),
-            F.map_from_arrays(F.lit([marker.crop for marker in markers]), banner_rows).alias("banner_rows"),
+        A block without filled cells stays, since it can still make its sheet the workbook's first.
+        """
+        text, row_no = F.col("cell_text"), F.col("row_no")
+        banners = {
+            marker.crop: F.when(text.contains(RUNNING_HEAD) | text.contains(marker.sheet_title), row_no)
+            for marker in self.markers
+        }
+        # Most cells are numbers, too short to be a label.
+        may_be_label = F.expr(f"{_IS_FILLED} AND octet_length(cell_text) >= {min(map(len, labels), default=0)}")
+        label = cell_label("cell_text")
+        facts = F.struct(
+            F.expr(f"IF({_IS_FILLED}, struct(row_no, col_no, cell_text), NULL) AS cell"),
+            F.when(may_be_label & label.isin(list(labels)), label).alias("label"),
+            *(banner.alias(crop) for crop, banner in banners.items()),
+        )
+        banner_rows = F.array(*(F.collect_set(f"facts.{crop}") for crop in banners))
+        return (
+            self.cells.withColumn("facts", evaluated_once(facts))
+            .groupBy(*self.key, "sheet_pos", F.expr(f"floor(row_no / {_BLOCK_ROWS}) AS block"))
+            .agg(
+                F.expr("collect_set(facts.cell) AS cells"),
+                F.expr("collect_set(nvl2(facts.label, struct(col_no, row_no, facts.label), NULL)) AS label_cells"),
+                F.map_from_arrays(F.lit(list(banners)), banner_rows).alias("banner_rows"),
+            )
         )
-    )
 
+    def _first_sheet_summaries(self, blocks: DataFrame, *more: str) -> DataFrame:
+        """For each block of each first sheet, and each crop that its workbook might have: the ``columns`` in use."""
+        summaries = (
+            blocks.selectExpr("*", "explode(banner_rows) AS (crop, banners)")
+            .withColumn("grid", F.expr(f"filter(cells, {_NOT_IN_BANNER})"))
+            .selectExpr(*self.key, "crop", "sheet_pos", "banners", "array_distinct(grid.col_no) AS columns", *more)
+        )
+        return top_rows(summaries, [*self.key, "crop"], "sheet_pos", 1, ranking="rank").drop("rank_no")
 
-def _summarize_first_sheets(blocks: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
-    """For each block of each first sheet, and each crop that its file might have: the ``columns`` in use."""
-    summaries = (
-        blocks.selectExpr("*", "explode(banner_rows) AS (crop, banners)")
-        .withColumn("grid", F.expr(_GRID))
-        .selectExpr(*key, "crop", "sheet_pos", "array_distinct(grid.col_no) AS columns", *more)
-    )
-    return top_rows(summaries, [*key, "crop"], "sheet_pos", 1, ranking="rank").drop("rank_no")
+    def _per_workbook(self, workbooks: DataFrame, summaries: DataFrame, *more: Column) -> DataFrame:
+        blocks = workbooks.join(summaries, [*self.key, "crop"], "left")
+        return blocks.groupBy(workbooks.columns).agg(_union(F.collect_set("columns")).alias("columns"), *more)
 
 
 def _union(column_sets: Column) -> Column:

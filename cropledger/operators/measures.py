@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import MEASURE_KEY, MONTH_KEY, PAIR_KEY, VINTAGES
 from cropledger.functions.numbers import finite
+from cropledger.operators.grids import Grids
 from cropledger.operators.outcomes import SAVE_COLUMNS, SAVE_KEY
 from cropledger.operators.ranking import newest
 from cropledger.operators.sheet_measures import parse_worksheets
@@ -57,7 +58,7 @@ def measures_of_saves(
 ) -> DataFrame:
     """The measures of the download job's saves, traced to their downloads, and of hand-entered rows."""
     texts = parse_measure_lines(find_measure_lines(sections, rules))
-    sheets = parse_worksheets(worksheets.select(SAVE_COLUMNS).distinct(), worksheets, SAVE_KEY, markers, rules)
+    sheets = parse_worksheets(worksheets.select(SAVE_COLUMNS).distinct(), Grids(worksheets, SAVE_KEY, markers), rules)
     return (
         from_origin(texts, "txt", "file_id", evidence="line_text")
         .unionByName(from_origin(sheets, "xls", "file_id"))

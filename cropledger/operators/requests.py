@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, FIRST_ARCHIVE_YEAR, LAST_ARCHIVE_YEAR, MONTH_KEY
+from cropledger.functions import evaluated_once
 from cropledger.functions.dates import is_known_missing, month_range, utc_date
 from cropledger.operators.ranking import newest
 
@@ -32,7 +33,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
              WHEN to_year * 12 + to_month < from_year * 12 + from_month THEN 'end_before_start'
         END
     """)
-    return arguments.withColumn("problem", problem).selectExpr(
+    return arguments.withColumn("problem", evaluated_once(problem)).selectExpr(
         *requests.columns,
         "problem",
         "IF(problem IS NULL, make_date(from_year, from_month, 1), NULL) AS first_month",

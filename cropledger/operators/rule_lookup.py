@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.sources.rules import LabelRule
@@ -18,15 +18,19 @@ def has_rules(rules: Sequence[LabelRule]) -> Column:
     return F.col("crop").isin(sorted({rule.crop for rule in rules}))
 
 
-def per_rule_in_force(rules: Sequence[LabelRule], entry: Callable[[LabelRule], list[Column]], fields: str) -> Column:
-    """An array with one struct per measure: ``entry(rule)`` for the rule in force in the row's month.
+def with_rules_in_force(
+    rows: DataFrame, rules: Sequence[LabelRule], entry: Callable[[LabelRule], list[Column]], fields: str
+) -> DataFrame:
+    """Each row once per measure that has a rule in force in its month, with the columns ``entry(rule)``.
 
-    ``fields`` gives the names and types of the entry's columns. The element is null for a measure
-    that has no rule in force.
+    ``fields`` gives the names and types of those columns; ``measure_name`` is added as well.
     """
     choices: dict[str, list[Column]] = {}
     crop, report_month = F.col("crop"), F.col("report_month")
     for rule in sorted(rules, key=lambda rule: (rule.valid_from, rule.rule_id), reverse=True):
         applies = (crop == rule.crop) & (report_month >= F.expr(f"DATE '{rule.valid_from}'"))
-        choices.setdefault(rule.measure_name, []).append(F.when(applies, F.struct(*entry(rule))))
-    return F.array(*(F.coalesce(*latest_first) for latest_first in choices.values())).cast(f"array<struct<{fields}>>")
+        choice = F.when(applies, F.struct(F.lit(rule.measure_name), *entry(rule)))
+        choices.setdefault(rule.measure_name, []).append(choice)
+    in_force = F.array(*(F.coalesce(*latest_first) for latest_first in choices.values()))
+    typed = in_force.cast(f"array<struct<measure_name string, {fields}>>")
+    return rows.where(has_rules(rules)).select("*", F.inline(typed)).where("measure_name IS NOT NULL")

@@ -9,42 +9,28 @@ from cropledger.domain import VINTAGES
 from cropledger.functions import ColumnOrName
 from cropledger.functions.numbers import is_value, value_of
 from cropledger.functions.text import trimmed, without
-from cropledger.operators.grids import outline_grids
-from cropledger.operators.rule_lookup import has_rules, per_rule_in_force, rules_of_kind
-from cropledger.sources.rules import CropMarker, LabelRule
+from cropledger.operators.grids import Grids
+from cropledger.operators.rule_lookup import rules_of_kind, with_rules_in_force
+from cropledger.sources.rules import LabelRule
 
-_LAYOUT = "measure_name string, label_text string, sheet_width int"
+_LAYOUT = "label_text string, sheet_width int"
 
 
-def parse_worksheets(
-    files: DataFrame,
-    cells: DataFrame,
-    key: Sequence[str],
-    markers: Sequence[CropMarker],
-    rules: Sequence[LabelRule],
-) -> DataFrame:
-    """One row per file and measure that has a rule, with ``status``, the four vintages and ``evidence``.
+def parse_worksheets(workbooks: DataFrame, grids: Grids, rules: Sequence[LabelRule]) -> DataFrame:
+    """One row per workbook and measure that has a rule, with ``status``, the four vintages and ``evidence``.
 
     The measure's row is the first whose label stands in the grid's first column, and the vintages
     are the grid's last four columns. A grid whose width is not the rule's is rejected, since its
     columns can't be trusted; a rule without a width accepts any.
     """
     sheet_rules = rules_of_kind(rules, "xls")
-    labels = sorted({rule.label_text for rule in sheet_rules})
-    ruled_markers = [marker for marker in markers if any(rule.crop == marker.crop for rule in sheet_rules)]
-    grids = outline_grids(files.where(has_rules(sheet_rules)), cells, key, ruled_markers or markers, labels)
-
+    wanted = with_rules_in_force(workbooks, sheet_rules, _layout, _LAYOUT)
+    found = grids.with_labelled_row(wanted, sorted({rule.label_text for rule in sheet_rules}))
     value_texts = F.expr(f"""
         transform(sequence(-{len(VINTAGES)}, -1), back ->
             map_from_arrays(cells.col_no, cells.cell_text)[try_element_at(columns, back)])
     """)
-    row = "labelled_rows[label_text]"
-    rows = (
-        grids.select("*", F.inline(per_rule_in_force(sheet_rules, _layout, _LAYOUT)))
-        .where("measure_name IS NOT NULL")
-        .withColumn("cells", F.expr(f"IF({row}.col_no = get(columns, 0), {row}.cells, NULL)"))
-        .withColumn("tokens", F.transform(value_texts, value_token))
-    )
+    rows = found.withColumn("tokens", F.transform(value_texts, value_token))
     status = (
         F.when(F.expr("size(columns) = 0"), "no_cells")
         .when(F.expr("size(columns) <> sheet_width"), "bad_layout")
@@ -62,7 +48,7 @@ def parse_worksheets(
         value_of(F.expr(f"IF(status = 'ok', tokens[{position}], NULL)")).alias(vintage)
         for position, vintage in enumerate(VINTAGES)
     )
-    return rows.withColumn("status", status).select(*files.columns, "measure_name", "status", *values, evidence)
+    return rows.withColumn("status", status).select(*workbooks.columns, "measure_name", "status", *values, evidence)
 
 
 def value_token(cell_text: ColumnOrName) -> Column:
@@ -76,4 +62,4 @@ def is_bad_value(token: Column) -> Column:
 
 
 def _layout(rule: LabelRule) -> list[Column]:
-    return [F.lit(rule.measure_name), F.lit(rule.label_text), F.lit(rule.sheet_width)]
+    return [F.lit(rule.label_text), F.lit(rule.sheet_width)]

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from cropledger.domain import VINTAGES
 from cropledger.functions.numbers import is_value, value_of
 from cropledger.functions.text import plain_table_text, tokens
-from cropledger.operators.rule_lookup import has_rules, per_rule_in_force, rules_of_kind
+from cropledger.operators.rule_lookup import rules_of_kind, with_rules_in_force
 from cropledger.operators.saved_files import current_saves, saved_texts
 from cropledger.sources.rules import LabelRule
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_FOUND_LINE = "measure_name string, rule_id bigint, strip_words array<string>, whole_line string"
+_FOUND_LINE = "rule_id bigint, strip_words array<string>, whole_line string"
 
 
 def find_measure_lines(sections: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
@@ -22,18 +22,8 @@ def find_measure_lines(sections: DataFrame, rules: Sequence[LabelRule]) -> DataF
 
     ``line_no`` and ``line_text`` take the place of ``body`` and are null if no line has the label.
     """
-    text_rules = rules_of_kind(rules, "txt")
-
-    def found_line(rule: LabelRule) -> list[Column]:
-        whole_line = F.regexp_extract("plain_text", _line_pattern(rule), 0)
-        return [F.lit(rule.measure_name), F.lit(rule.rule_id), F.lit(rule.strip_words), whole_line]
-
-    found = (
-        sections.where(has_rules(text_rules))
-        .withColumn("plain_text", plain_table_text("body"))
-        .select("*", F.inline(per_rule_in_force(text_rules, found_line, _FOUND_LINE)))
-        .where("measure_name IS NOT NULL")
-    )
+    cleaned = sections.withColumn("plain_text", plain_table_text("body"))
+    found = with_rules_in_force(cleaned, rules_of_kind(rules, "txt"), _found_line, _FOUND_LINE)
     return found.selectExpr(
         *(name for name in sections.columns if name != "body"),
         "measure_name",
@@ -44,11 +34,12 @@ def find_measure_lines(sections: DataFrame, rules: Sequence[LabelRule]) -> DataF
     )
 
 
-def _line_pattern(rule: LabelRule) -> str:
+def _found_line(rule: LabelRule) -> list[Column]:
     label = re.escape(rule.label_text)
     if rule.match_kind == "word":
-        label = f"(?<!{_WORD_CHARACTER}){label}(?!{_WORD_CHARACTER})"
-    return rf"(?dmU)^[^\S\n]*+.*?{label}.*"
+        label = f"{label}(?<!{_WORD_CHARACTER}{label})(?!{_WORD_CHARACTER})"
+    whole_line = F.regexp_extract("plain_text", rf"(?dmU)^[^\S\n]*+.*?{label}.*", 0)
+    return [F.lit(rule.rule_id), F.lit(rule.strip_words), whole_line]
 
 
 def current_measure_lines(saved_files: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:

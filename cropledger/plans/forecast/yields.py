@@ -35,11 +35,11 @@ def final_yield_model(
 ) -> DataFrame:
     """Predict in August each held-out season's official yield.
 
-    Writes ``yield_model``, and its error beside that of August's projection to ``yield_model_error``.
+    Adds the model to ``yield_models``, and writes its error beside August's own to ``yield_model_error``.
     """
     output = Output(spark, out_dir)
     training, held_out = _split(august.yield_examples(read_current_rows(spark, data_dir)), first_held_out_year)
-    predictions = august.predict_final_yields(training, held_out, output.path("yield_model"))
+    predictions = august.predict_final_yields(training, held_out, output.path(f"yield_models/{output.run_id}"))
     output.write("yield_model_error", august.yield_errors(predictions))
     return predictions
 
@@ -49,11 +49,12 @@ def high_abandonment_model(
 ) -> DataFrame:
     """Give in August the probability that each held-out season ends with much of its area abandoned.
 
-    Writes ``abandonment_model``, and its error beside that of a constant to ``abandonment_model_error``.
+    Adds the model to ``abandonment_models``, and writes its error beside a constant's to ``abandonment_model_error``.
     """
     output = Output(spark, out_dir)
     training, held_out = _split(august.abandonment_examples(read_current_rows(spark, data_dir)), first_held_out_year)
-    predictions = august.predict_high_abandonment(training, held_out, output.path("abandonment_model"))
+    model_path = output.path(f"abandonment_models/{output.run_id}")
+    predictions = august.predict_high_abandonment(training, held_out, model_path)
     output.write("abandonment_model_error", august.probability_errors(predictions))
     return predictions.drop("training_share")
 

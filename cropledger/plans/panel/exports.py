@@ -15,7 +15,7 @@ _WORKBOOK_PATH = rf"/(-?\d+)/({'|'.join(CROPS)})_[^/]*\z"
 
 def panel_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the gap-free panel to ``panel_csv``, check that every row can be read back, and return those rows."""
-    folder = Output(spark, out_dir).path("panel_csv")
+    folder = Output(spark, out_dir).replaceable_path("panel_csv")
     written = _write_panel_csv(calendar_panel(spark, data_dir), folder)
     exported = read_panel_csv(spark, folder)
     read = exported.count()
@@ -33,7 +33,8 @@ def read_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
 def panel_workbook_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each pair's panel to ``panel_workbooks/SERIES_ID/CROP_FIRSTYEAR_LASTYEAR.xlsx``.
 
-    Returns the list of those files, which is also written as ``panel_workbook_index``.
+    Returns the list of those files, which is also written as ``panel_workbook_index``. When a pair's
+    years change, so does its file name; the earlier file stays, and only the list tells which is current.
     """
     output = Output(spark, out_dir)
     written = write_files(panel_workbooks(calendar_panel(spark, data_dir)), output.path("panel_workbooks"))

@@ -37,7 +37,8 @@ def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_layout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a pair's worksheets kept their width, which shows when layouts changed."""
-    return section_audits.layout_runs(RawFolders(spark, data_dir).grid_outlines())
+    raw = RawFolders(spark, data_dir)
+    return section_audits.layout_runs(raw.grids.with_columns(raw.workbooks))
 
 
 def corn_row_recognition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,10 +74,11 @@ def label_rule_induction(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     output = Output(spark, out_dir)
     raw = RawFolders(spark, data_dir)
+    text_rows, grid_cells = section_audits.table_rows(raw.sections()), raw.grids.numbered_cells(raw.workbooks)
     measures, rows = run_together(
         spark,
         lambda: materialize(raw.file_measures()),
-        lambda: materialize(rule_induction.readable_rows(section_audits.table_rows(raw.sections()), raw.grid_cells())),
+        lambda: materialize(rule_induction.readable_rows(text_rows, grid_cells)),
     )
     tested_rows = materialize(rule_induction.check_against_history(rows, measures))
     proposals = output.write("rule_proposals", rule_induction.propose_rules(tested_rows, measures))

@@ -5,15 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import MEASURE_KEY, MONTH_KEY, VINTAGES
-from cropledger.operators import grids, measures, panel, saved_files
+from cropledger.operators import measures, panel, saved_files
+from cropledger.operators.grids import Grids
 from cropledger.operators.sheet_measures import parse_worksheets
 from cropledger.operators.text_measures import current_measure_lines, parse_measure_lines
 from cropledger.sources.output import Output
 from cropledger.sources.rules import CropMarker, LabelRule, read_crop_markers, read_label_rules
 from cropledger.sources.tables import read_spread, read_table
 
-_CELL_OWNER = ["save_id"]
-
 
 class RawFolders:
     """The saved files of a data folder with the rule books that go with them, and the plans to parse them."""
@@ -37,6 +36,11 @@ class RawFolders:
         """The current workbooks."""
         return saved_files.current_workbooks(self.saves)
 
+    @cached_property
+    def grids(self) -> Grids:
+        """The grids of all saved workbooks."""
+        return Grids(read_spread(self._spark, self._data_dir, "saved_cells", "save_id"), ["save_id"], self.markers)
+
     def sections(self) -> DataFrame:
         """The current texts, each with its whole ``body``."""
         return saved_files.current_saves(saved_files.saved_texts(self.saves)).select(*MONTH_KEY, "body")
@@ -45,22 +49,13 @@ class RawFolders:
         """The measure lines of the current texts."""
         return current_measure_lines(read_spread(self._spark, self._data_dir, "saved_files", "save_id"), self.rules)
 
-    def grid_outlines(self) -> DataFrame:
-        """The current workbooks with the columns of their grids."""
-        return grids.outline_grids(self.workbooks, self._cells(), _CELL_OWNER, self.markers)
-
-    def grid_cells(self) -> DataFrame:
-        """The cells of the current workbooks' grids."""
-        return grids.grid_cells(self.workbooks, self._cells(), _CELL_OWNER, self.markers)
-
     def text_measures(self) -> DataFrame:
         """The measures of the current texts."""
         return measures.from_origin(parse_measure_lines(self.lines()), "txt", "save_id", evidence="line_text")
 
     def sheet_measures(self) -> DataFrame:
         """The measures of the current workbooks."""
-        values = parse_worksheets(self.workbooks, self._cells(), _CELL_OWNER, self.markers, self.rules)
-        return measures.from_origin(values, "xls", "save_id")
+        return measures.from_origin(parse_worksheets(self.workbooks, self.grids, self.rules), "xls", "save_id")
 
     def file_measures(self) -> DataFrame:
         """The measures of all current files."""
@@ -71,9 +66,6 @@ class RawFolders:
         entered = measures.parse_manual_rows(read_table(self._spark, self._data_dir, "manual_rows"))
         return self.file_measures().unionByName(measures.from_origin(entered, "manual", "entry_id"))
 
-    def _cells(self) -> DataFrame:
-        return read_spread(self._spark, self._data_dir, "saved_cells", *_CELL_OWNER)
-
 
 def measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of each measure in each current text, found by the label rule that held in its month."""
@@ -87,7 +79,8 @@ def text_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sheet of each current workbook as a dense grid, without banners and empty rows and columns."""
-    return RawFolders(spark, data_dir).grid_cells().drop("save_id")
+    raw = RawFolders(spark, data_dir)
+    return raw.grids.numbered_cells(raw.workbooks).drop("save_id")
 
 
 def sheet_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:

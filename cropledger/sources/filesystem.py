@@ -21,16 +21,20 @@ class Folder:
         """Make the folder if it is not there yet."""
         self._file_system.mkdirs(self._hadoop_path(self.path))
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or subfolder called ``name``."""
+        return self._file_system.exists(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in ``subfolder``, without those that Spark treats as hidden."""
-        if not self._file_system.exists(self._child(subfolder)):
+        if not self.has(subfolder):
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_record(self, name: str) -> dict[str, Any] | None:
         """The JSON record called ``name``, or None if there is none."""
-        if not self._file_system.exists(self._child(name)):
+        if not self.has(name):
             return None
         stream = self._file_system.open(self._child(name))
         try:
@@ -47,7 +51,7 @@ class Folder:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+        if self.has(name) or not self._file_system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
     def _child(self, name: str) -> Any:

@@ -29,13 +29,22 @@ class Output:
         """The full address of the table or subfolder called ``name``."""
         return f"{self._folder.path}/{name}"
 
+    def replaceable_path(self, name: str) -> str:
+        """The address for a table that a re-run overwrites. A folder that no job has made is refused."""
+        record = f"_tables/{name}.json"
+        if not self._folder.has(record):
+            if self._folder.has(name):
+                raise FileExistsError(f"{self.path(name)} was not written by a job, so it is not replaced")
+            self._folder.add_record(record, {"first_run_id": self.run_id})
+        return self.path(name)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as a Parquet table in place of an earlier run's, and return the table.
 
         Of a partitioned table, only the partitions that occur in ``rows`` are replaced.
         """
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), partitionBy=list(partition_by))
+        writer.parquet(self.replaceable_path(name), partitionBy=list(partition_by))
         return self.read(name, rows.schema)
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:

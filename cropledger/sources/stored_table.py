@@ -19,6 +19,9 @@ from cropledger.sources.filesystem import Folder
 
 BY_REPORT_YEAR = "year(report_month)"
 
+# A partition that has been added to this often is rewritten as one, so that small files don't pile up.
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 def by_utc_week(instant: str) -> str:
     """Partition by seven-day periods; neighbouring periods have neighbouring numbers."""
@@ -60,12 +63,8 @@ class StoredTable:
         """The current rows, of all partitions or of those given. Later changes don't affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"nothing is stored at {self._folder.path}")
-        paths = [
-            f"{self._folder.path}/data/{change}/part={partition}"
-            for partition, changes in self._state["partitions"].items()
-            if partitions is None or int(partition) in partitions
-            for change in changes
-        ]
+        wanted = map(int, self._state["partitions"]) if partitions is None else partitions
+        paths = [self._path(change, partition) for partition in wanted for change in self._changes(partition)]
         return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -78,7 +77,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> set[int]:
         """Make ``rows`` the whole content of the partitions they fall into, and return those."""
-        return self._write(rows, keep_stored=False)
+        return self._write(rows, extend=())
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[int]:
         """Store ``combine(stored, batch)`` in the partitions that ``batch`` touches, and return those.
@@ -91,7 +90,7 @@ class StoredTable:
             return self.replace(combine(self.read(self.partitions_of(batch)), batch))
 
     def add_new(self, batch: DataFrame, key: list[str]) -> set[int]:
-        """Add one row for each ``key`` not stored yet, rewriting nothing.
+        """Add one row for each ``key`` not stored yet, normally without rewriting any.
 
         Returns all partitions that ``batch`` falls into, so that a repeated batch still tells its
         caller which derived rows to refresh.
@@ -101,33 +100,41 @@ class StoredTable:
             return self.replace(distinct)
         with cached(distinct):
             touched = self.partitions_of(distinct)
-            self._write(distinct.join(self.read(touched), key, "left_anti").select(batch.columns), keep_stored=True)
+            crowded = {partition for partition in touched if len(self._changes(partition)) >= MAX_FOLDERS_PER_PARTITION}
+            new_rows = distinct.join(self.read(touched), key, "left_anti")
+            self._write(self.read(crowded).unionByName(new_rows), extend=touched - crowded)
         return touched
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't read; they can be cleared while no job is running."""
         return [
-            f"{self._folder.path}/data/{change}/part={partition}"
+            self._path(change, partition)
             for change in self._folder.names("data")
             for partition in self._partitions_in(change)
-            if change not in self._state["partitions"].get(partition, [])
+            if change not in self._changes(partition)
         ]
 
-    def _write(self, rows: DataFrame, keep_stored: bool) -> set[int]:
+    def _write(self, rows: DataFrame, extend: Collection[int]) -> set[int]:
+        """Add ``rows`` to the partitions in ``extend``, and let them replace any other that they fall into."""
         change = uuid.uuid4().hex
         placed = rows.withColumn("part", F.expr(self.partitioning))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._folder.path}/data/{change}")
-        stored = self._state["partitions"]
-        written = {
-            partition: [*(stored.get(partition, []) if keep_stored else []), change]
-            for partition in self._partitions_in(change)
-        }
+        written = self._partitions_in(change)
+        partitions = dict(self._state["partitions"])
+        for partition in written:
+            partitions[str(partition)] = [*self._changes(partition), change] if partition in extend else [change]
         version = self._state["version"] + 1
-        state = self._state | {"version": version, "schema": rows.schema.jsonValue(), "partitions": stored | written}
+        state = self._state | {"version": version, "schema": rows.schema.jsonValue(), "partitions": partitions}
         self._folder.add_record(f"versions/{version:012d}.json", state)
         self._state = state
-        return {int(partition) for partition in written}
+        return written
+
+    def _changes(self, partition: int) -> list[str]:
+        return self._state["partitions"].get(str(partition), [])
+
+    def _partitions_in(self, change: str) -> set[int]:
+        return {int(name.removeprefix("part=")) for name in self._folder.names(f"data/{change}")}
 
-    def _partitions_in(self, change: str) -> list[str]:
-        return [name.removeprefix("part=") for name in self._folder.names(f"data/{change}")]
+    def _path(self, change: str, partition: int) -> str:
+        return f"{self._folder.path}/data/{change}/part={partition}"

@@ -5,6 +5,8 @@ import pytest
 
 from cropledger.operators.ranking import newest
 from cropledger.session import shared_folder
+from cropledger.sources import stored_table
+from cropledger.sources.output import Output
 from cropledger.sources.stored_table import StoredTable
 from tests.support import Stopped, picked, stop_before_record
 
@@ -51,6 +53,28 @@ def test_adding_skips_known_keys_but_reports_their_partitions(spark, out_dir):
     assert picked(table.read(), "key") == [(1,), (12,)]
 
 
+def test_a_partition_that_is_often_added_to_is_rewritten_as_one(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    table = StoredTable(spark, out_dir, BY_TENS)
+    file_counts = []
+    for key in range(4):
+        table.add_new(rows(spark, (0, 1), (key, 1)), ["key"])
+        file_counts.append(len(table.read().inputFiles()))
+    assert file_counts == [1, 2, 1, 2]
+    assert picked(table.read(), "key") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_job_replaces_its_own_table_but_no_foreign_folder(spark, out_dir):
+    foreign = Path(out_dir, "foreign", "keep.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not written by a job")
+    with pytest.raises(FileExistsError):
+        Output(spark, out_dir).write("foreign", rows(spark, (1, 1)))
+    assert foreign.exists()
+    Output(spark, out_dir).write("own", rows(spark, (1, 1)))
+    assert picked(Output(spark, out_dir).write("own", rows(spark, (2, 1))), "key") == [(2,)]
+
+
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, out_dir):
     first, second = (StoredTable(spark, out_dir, BY_TENS) for _ in range(2))
     first.replace(rows(spark, (1, 1)))
