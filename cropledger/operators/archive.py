@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.text import digest
 from cropledger.operators.components import EDGES_PER_PART, connected_components
+from cropledger.operators.joins import join_summary
 from cropledger.operators.sections import downloaded_texts
 from cropledger.operators.versions import collapse_versions, hot_key_slices
 
@@ -42,7 +43,7 @@ def alias_groups(report_files: DataFrame, edges_per_part: int = EDGES_PER_PART)
         .selectExpr("series_id", "substr(node, 2) AS url", "substr(least, 2) AS group_url")
     )
     sizes = members.groupBy("series_id", "group_url").agg(F.expr("count(*) AS group_size"))
-    return members.join(sizes, ["series_id", "group_url"]).select(*ADDRESS_KEY, "group_url", "group_size")
+    return join_summary(members, sizes, ["series_id", "group_url"]).select(*ADDRESS_KEY, "group_url", "group_size")
 
 
 def estimate_distinct_reports(report_files: DataFrame) -> DataFrame:

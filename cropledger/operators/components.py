@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.operators.joins import join_summary
 from cropledger.session import materialize
 
 EDGES_PER_PART = 250_000
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame, graph: str, edges_per_part: int = EDG
     ``edges`` has the column ``graph`` and the two ends ``node`` and ``other``, which differ.
     """
     part_counts = edges.groupBy(graph).agg(F.expr(f"ceil(count(*) / {edges_per_part}) AS parts"))
-    parted = edges.join(part_counts, graph).selectExpr(
+    parted = join_summary(edges, part_counts, [graph]).selectExpr(
         graph, "parts", "pmod(xxhash64(node, other), parts) AS part", "node", "other"
     )
     stars = materialize(parted.groupBy(graph, "part").applyInArrow(_solve_part, parted.schema))
@@ -75,4 +76,4 @@ def _both_ways(edges: DataFrame, graph: str) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame, graph: str) -> DataFrame:
     least = edges.groupBy(graph, "node").agg(F.expr("least(node, min(other)) AS least"))
-    return edges.join(least, [graph, "node"])
+    return join_summary(edges, least, [graph, "node"])

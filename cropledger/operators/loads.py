@@ -7,6 +7,7 @@ from cropledger.domain import MEASURES, MONTH_KEY, PAIR_KEY, VALUE_COLUMNS
 from cropledger.functions.dates import season_label, season_start, utc_date
 from cropledger.functions.numbers import finite
 from cropledger.functions.reshape import chosen_by
+from cropledger.operators.joins import join_summary
 from cropledger.operators.panel import clean_loads
 from cropledger.operators.ranking import newest
 from cropledger.operators.versions import collapse_versions, hot_key_slices
@@ -86,7 +87,7 @@ def known_at_publication(published_figures: DataFrame, monthly_rows: DataFrame)
     reports = _reports_known_on_the_day(questions, monthly_rows)
     answers = reports.groupBy(question_key).agg(*(_latest_estimate(measure).alias(measure) for measure in MEASURES))
     answer = chosen_by("statistic", {measure: measure for measure in MEASURES})
-    answered = figures.join(answers, question_key, "left").withColumn("answer", answer)
+    answered = join_summary(figures, answers, question_key, "left").withColumn("answer", answer)
     return answered.select("figure_id", "published", "answer.*")
 
 

@@ -1,7 +1,7 @@
 """What became of each download task.
 
-The joins here are keyed by series, crop and either month or address. Both sides are unique or
-bounded by the calendar on those keys, so re-fetches of a busy series can't skew them.
+Every join of tasks is keyed by series, whose tasks the calendar bounds, and its other side is
+unique by key. So neither a busy series nor the tasks that have no link or file can skew it.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.domain import MONTH_KEY, PAIR_KEY
+from cropledger.operators.joins import join_summary
 from cropledger.operators.ranking import newest
 from cropledger.operators.sections import cut_sections, downloaded_texts
 from cropledger.operators.titles import titled_sheet_positions
@@ -86,11 +87,14 @@ def saved_sections(located: DataFrame, sections: DataFrame) -> DataFrame:
 def saved_worksheets(located: DataFrame, report_cells: DataFrame) -> DataFrame:
     """The cells of the saved workbooks: only the sheets with the crop's title, each cell once."""
     sheets = located.where("status = 'saved_sheets'").selectExpr(*SAVE_COLUMNS, "explode(sheet_positions) AS sheet_pos")
+    cell = ["sheet_pos", "sheet_name", "row_no", "col_no", "cell_text"]
+    # Repeats are dropped by a key other than the join's, which leaves Spark free to split a huge sheet's join.
     return (
         report_cells.drop("series_id")
         .join(sheets, ["file_id", "sheet_pos"])
-        .select(*SAVE_COLUMNS, "sheet_pos", "sheet_name", "row_no", "col_no", "cell_text")
-        .distinct()
+        .groupBy(*SAVE_KEY, "crop", "report_month", *cell)
+        .agg(F.expr("max(file_id) AS file_id"))
+        .select(*SAVE_COLUMNS, *cell)
     )
 
 
@@ -110,7 +114,7 @@ def settle_tasks(located: DataFrame, sections: DataFrame) -> DataFrame:
 
 def replace_saves(stored: DataFrame, saves: DataFrame) -> DataFrame:
     """All ``saves``, and the stored rows of every other path. A save replaces its path's rows as a whole."""
-    return stored.join(saves.select(SAVE_KEY).distinct(), SAVE_KEY, "left_anti").unionByName(saves)
+    return join_summary(stored, saves.select(SAVE_KEY).distinct(), SAVE_KEY, "left_anti").unionByName(saves)
 
 
 def compare_saves(before: DataFrame, after: DataFrame) -> DataFrame:

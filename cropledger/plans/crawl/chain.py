@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropledger.domain import PAIR_KEY
 from cropledger.operators import reconcile
 from cropledger.operators.annual import ANNUAL_SCHEMA, annual_figures
+from cropledger.operators.joins import join_summary
 from cropledger.operators.measures import measures_of_saves
 from cropledger.operators.panel import PANEL_SCHEMA
 from cropledger.plans.compare.annual import publish_annual
@@ -74,7 +75,7 @@ class Crawl:
         return measures_of_saves(
             self._download.own_saves(SECTIONS),
             self._download.own_saves(WORKSHEETS),
-            manual_rows.join(self._download.located().select(PAIR_KEY).distinct(), PAIR_KEY),
+            join_summary(manual_rows, self._download.located().select(PAIR_KEY).distinct(), PAIR_KEY),
             self._harvest.markers,
             read_label_rules(self._spark, self._data_dir),
         )

@@ -14,8 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when an aggregation on the same key follows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The longer jobs generate several hundred classes, and a stream needs its own again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark describes the whole plan anew after every stage; the short form is much quicker to write.

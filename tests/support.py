@@ -2,8 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -12,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.sources.filesystem import Folder
 from cropledger.sources.tables import SCHEMAS
@@ -56,6 +56,18 @@ def land(data_dir: str, table: str, rows: Iterable[Mapping[str, Any]] | pa.Table
     pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the test session leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -7,6 +7,7 @@ import pytest
 
 from cropledger.jobs import JOBS
 from cropledger.sources import tables
+from tests.support import session_settings
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 
@@ -21,11 +22,8 @@ def plan_at_scale(spark, sample_dir, monkeypatch, capsys):
         JOBS[name](spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
 
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield plan
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield plan
 
 
 def shuffled_columns(plan: str) -> set[str]:
