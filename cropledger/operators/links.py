@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, MONTH_KEY
-from cropledger.functions import ColumnOrName
 from cropledger.functions.markup import all_hrefs, hrefs_under_heading
-from cropledger.functions.text import file_name
 from cropledger.functions.urls import resolve_url
 from cropledger.operators.ranking import newest
 
@@ -26,7 +24,7 @@ RELEASES_HEADING = "Releases"
 # The forms that report file names have had, in lower case. A long text name may end in _CROP.txt.
 _LONG_NAME = r"\Abulletin-(\d{2})-\d{2}-(\d{4})\.(?:txt|xls)\z"
 _SHORT_NAME = r"\Abulletin(\d{2})(\d{2})(?:v\d+)?\.(?:txt|xls)\z"
-_GENERIC_NAMES = ("latest.txt", "latest.xls")
+_GENERIC_NAME = r"\Alatest\.(?:txt|xls)\z"
 
 
 class LinkException(NamedTuple):
@@ -90,12 +88,12 @@ def report_links(pages: DataFrame) -> DataFrame:
 
 def check_link_months(links: DataFrame) -> DataFrame:
     """For each link and crop, the form of the link's file name and whether it fits the page's month."""
-    named = _per_crop(links).withColumn("name_form", _name_form("href", F.col("crop")))
+    named = _per_crop(links).withColumn("name_form", F.expr(_name_form("href", "crop")))
     return named.select(
         *MONTH_KEY,
         "kind",
         "link_no",
-        F.lower(file_name("href")).alias("file_name"),
+        F.expr(_file_name("href")).alias("file_name"),
         "name_form",
         _belongs_to_month("href", "name_form").alias("belongs"),
     )
@@ -103,7 +101,7 @@ def check_link_months(links: DataFrame) -> DataFrame:
 
 def choose_text_links(pages: DataFrame) -> DataFrame:
     """Each page's text link for each crop, as ``txt_reason``, ``txt_link_no`` and ``txt_href``."""
-    ranked = _rank_by_name(_per_crop(pages), "txt", F.col("crop"))
+    ranked = _rank_by_name(_per_crop(pages), "txt", "crop")
     excepted = ranked.withColumn("exception", _text_link_exception()).withColumns(
         {
             "txt_reason": F.expr("""
@@ -149,35 +147,35 @@ def _per_crop(rows: DataFrame) -> DataFrame:
     return rows.withColumn("crop", F.explode(F.lit(list(CROPS))))
 
 
-def _plain_name(href: ColumnOrName, crop: Column | None) -> Column:
-    """The lower-case file name, without the suffix of ``crop``. Another crop's suffix stays."""
-    name = F.lower(file_name(href))
-    return name if crop is None else F.replace(name, F.concat(F.lit("_"), crop, F.lit(".txt")), F.lit(".txt"))
+def _file_name(href: str, crop: str | None = None) -> str:
+    """SQL for the lower-case file name, without the suffix of ``crop``. Another crop's suffix stays."""
+    name = f"lower(substring_index({href}, '/', -1))"
+    return f"replace({name}, '_' || {crop} || '.txt', '.txt')" if crop else name
 
 
-def _name_form(href: ColumnOrName, crop: Column | None) -> Column:
-    name = _plain_name(href, crop)
-    own_name = _plain_name(href, None)
-    return (
-        F.when(name.rlike(_LONG_NAME), "long")
-        .when(own_name.rlike(_SHORT_NAME), "short")
-        .when(own_name.isin(*_GENERIC_NAMES), "latest")
-        .otherwise("other")
-    )
+def _name_form(href: str, crop: str | None) -> str:
+    return f"""
+        CASE WHEN {_file_name(href, crop)} RLIKE r'{_LONG_NAME}' THEN 'long'
+             WHEN {_file_name(href)} RLIKE r'{_SHORT_NAME}' THEN 'short'
+             WHEN {_file_name(href)} RLIKE r'{_GENERIC_NAME}' THEN 'latest'
+             ELSE 'other'
+        END
+    """
 
 
 def _belongs_to_month(href: str, name_form: str) -> Column:
-    form, name = F.col(name_form), _plain_name(href, F.col("crop"))
-    year, year_and_month = F.expr("left(string(report_month), 4)"), F.expr("left(string(report_month), 7)")
-    return (
-        F.when(form == "long", F.regexp_replace(name, _LONG_NAME, "$2-$1") == year_and_month)
-        .when(form == "short", F.regexp_replace(name, _SHORT_NAME, "20$2-$1") == year_and_month)
-        .when(form == "latest", True)
-        .otherwise(F.contains(name, year))
-    )
+    name = _file_name(href, "crop")
+    return F.expr(f"""
+        CASE {name_form}
+            WHEN 'long' THEN regexp_replace({name}, r'{_LONG_NAME}', '$2-$1-01') = string(report_month)
+            WHEN 'short' THEN regexp_replace({name}, r'{_SHORT_NAME}', '20$2-$1-01') = string(report_month)
+            WHEN 'latest' THEN true
+            ELSE contains({name}, string(year(report_month)))
+        END
+    """)
 
 
-def _rank_by_name(pages: DataFrame, kind: str, crop: Column | None) -> DataFrame:
+def _rank_by_name(pages: DataFrame, kind: str, crop: str | None) -> DataFrame:
     """Prefer the first long name, then the first short one, then the first link of the kind."""
     forms, reason = f"{kind}_forms", f"{kind}_reason"
     best_form = F.expr(f"""
@@ -189,15 +187,16 @@ def _rank_by_name(pages: DataFrame, kind: str, crop: Column | None) -> DataFrame
     """)
     link_no = F.expr(f"IF({reason} = 'first', 1, nullif(int(array_position({forms}, {reason})), 0))")
     return (
-        pages.withColumn(forms, F.transform(f"{kind}_hrefs", lambda href: _name_form(href, crop)))
+        pages.withColumn(forms, F.expr(f"transform({kind}_hrefs, href -> {_name_form('href', crop)})"))
         .withColumn(reason, best_form)
         .withColumn(f"{kind}_link_no", link_no)
     )
 
 
 def _with_picked_link(ranked: DataFrame, kind: str) -> DataFrame:
-    picked = ("href", "form")
-    return ranked.withColumns({f"{kind}_{x}": F.try_element_at(f"{kind}_{x}s", f"{kind}_link_no") for x in picked})
+    link_no = f"{kind}_link_no"
+    href, form = F.try_element_at(f"{kind}_hrefs", link_no), F.try_element_at(f"{kind}_forms", link_no)
+    return ranked.withColumns({f"{kind}_href": href, f"{kind}_form": form})
 
 
 def _text_link_exception() -> Column:

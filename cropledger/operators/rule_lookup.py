@@ -1,12 +1,19 @@
 """Applying the dated label rules to rows that have a ``crop`` and a ``report_month``."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.sources.rules import LabelRule
 
+_RULE_BOOK = """
+    array<struct<rule_crop string, valid_from date, valid_until date, measure_name string, rule_id bigint,
+                 label_text string, line_pattern string, strip_words array<string>, sheet_width int>>"""
+
 
 def rules_of_kind(rules: Sequence[LabelRule], kind: str) -> list[LabelRule]:
     """The rules for texts (``txt``) or for workbooks (``xls``)."""
@@ -18,19 +25,21 @@ def has_rules(rules: Sequence[LabelRule]) -> Column:
     return F.col("crop").isin(sorted({rule.crop for rule in rules}))
 
 
-def with_rules_in_force(
-    rows: DataFrame, rules: Sequence[LabelRule], entry: Callable[[LabelRule], list[Column]], fields: str
-) -> DataFrame:
-    """Each row once per measure that has a rule in force in its month, with the columns ``entry(rule)``.
+def with_rules_in_force(rows: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
+    """Each row once per measure that one of ``rules`` covers in its month, with the fields of that rule.
 
-    ``fields`` gives the names and types of those columns; ``measure_name`` is added as well.
+    This is a join on crop and period against a constant of the plan, so no data is moved.
     """
-    choices: dict[str, list[Column]] = {}
-    crop, report_month = F.col("crop"), F.col("report_month")
+    entries, next_start = [], {}
     for rule in sorted(rules, key=lambda rule: (rule.valid_from, rule.rule_id), reverse=True):
-        applies = (crop == rule.crop) & (report_month >= F.expr(f"DATE '{rule.valid_from}'"))
-        choice = F.when(applies, F.struct(F.lit(rule.measure_name), *entry(rule)))
-        choices.setdefault(rule.measure_name, []).append(choice)
-    in_force = F.array(*(F.coalesce(*latest_first) for latest_first in choices.values()))
-    typed = in_force.cast(f"array<struct<measure_name string, {fields}>>")
-    return rows.where(has_rules(rules)).select("*", F.inline(typed)).where("measure_name IS NOT NULL")
+        valid_until = next_start.get((rule.crop, rule.measure_name), date.max)
+        next_start[rule.crop, rule.measure_name] = rule.valid_from
+        derived = {"rule_crop": rule.crop, "valid_until": valid_until, "line_pattern": rule.line_pattern}
+        entries.append(asdict(rule) | derived)
+    rule_book = F.from_json(F.lit(json.dumps(entries, default=str)), _RULE_BOOK)
+    return (
+        rows.where(has_rules(rules))
+        .select("*", F.inline(rule_book))
+        .where("crop = rule_crop AND report_month >= valid_from AND report_month < valid_until")
+        .drop("rule_crop", "valid_from", "valid_until")
+    )

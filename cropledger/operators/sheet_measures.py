@@ -13,8 +13,6 @@ from cropledger.operators.grids import Grids
 from cropledger.operators.rule_lookup import rules_of_kind, with_rules_in_force
 from cropledger.sources.rules import LabelRule
 
-_LAYOUT = "label_text string, sheet_width int"
-
 
 def parse_worksheets(workbooks: DataFrame, grids: Grids, rules: Sequence[LabelRule]) -> DataFrame:
     """One row per workbook and measure that has a rule, with ``status``, the four vintages and ``evidence``.
@@ -24,7 +22,8 @@ def parse_worksheets(workbooks: DataFrame, grids: Grids, rules: Sequence[LabelRu
     columns can't be trusted; a rule without a width accepts any.
     """
     sheet_rules = rules_of_kind(rules, "xls")
-    wanted = with_rules_in_force(workbooks, sheet_rules, _layout, _LAYOUT)
+    ruled = with_rules_in_force(workbooks, sheet_rules)
+    wanted = ruled.select(*workbooks.columns, "measure_name", "label_text", "sheet_width")
     found = grids.with_labelled_row(wanted, sorted({rule.label_text for rule in sheet_rules}))
     value_texts = F.expr(f"""
         transform(sequence(-{len(VINTAGES)}, -1), back ->
@@ -59,7 +58,3 @@ def value_token(cell_text: ColumnOrName) -> Column:
 def is_bad_value(token: Column) -> Column:
     """Whether a value cell's token is neither empty nor a table value."""
     return (token != "") & ~is_value(token)
-
-
-def _layout(rule: LabelRule) -> list[Column]:
-    return [F.lit(rule.label_text), F.lit(rule.sheet_width)]

@@ -1,6 +1,5 @@
 """Reading the three measures from a saved text section."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,6 @@ from cropledger.operators.rule_lookup import rules_of_kind, with_rules_in_force
 from cropledger.operators.saved_files import current_saves, saved_texts
 from cropledger.sources.rules import LabelRule
 
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
-_FOUND_LINE = "rule_id bigint, strip_words array<string>, whole_line string"
-
 
 def find_measure_lines(sections: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
     """One row per section and measure that has a rule, with the first line that carries its label.
@@ -23,8 +19,8 @@ def find_measure_lines(sections: DataFrame, rules: Sequence[LabelRule]) -> DataF
     ``line_no`` and ``line_text`` take the place of ``body`` and are null if no line has the label.
     """
     cleaned = sections.withColumn("plain_text", plain_table_text("body"))
-    found = with_rules_in_force(cleaned, rules_of_kind(rules, "txt"), _found_line, _FOUND_LINE)
-    return found.selectExpr(
+    ruled = with_rules_in_force(cleaned, rules_of_kind(rules, "txt"))
+    return ruled.withColumn("whole_line", F.expr("regexp_extract(plain_text, line_pattern, 0)")).selectExpr(
         *(name for name in sections.columns if name != "body"),
         "measure_name",
         "rule_id",
@@ -34,14 +30,6 @@ def find_measure_lines(sections: DataFrame, rules: Sequence[LabelRule]) -> DataF
     )
 
 
-def _found_line(rule: LabelRule) -> list[Column]:
-    label = re.escape(rule.label_text)
-    if rule.match_kind == "word":
-        label = f"{label}(?<!{_WORD_CHARACTER}{label})(?!{_WORD_CHARACTER})"
-    whole_line = F.regexp_extract("plain_text", rf"(?dmU)^[^\S\n]*+.*?{label}.*", 0)
-    return [F.lit(rule.rule_id), F.lit(rule.strip_words), whole_line]
-
-
 def current_measure_lines(saved_files: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
     """The measure lines of each current text. Only those lines are shuffled, not the texts."""
     return current_saves(find_measure_lines(saved_texts(saved_files), rules), "measure_name")

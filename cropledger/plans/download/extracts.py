@@ -1,7 +1,12 @@
 """Each crop's part of the downloaded texts and workbooks, whether or not a request asked for it."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cropledger.domain import CROPS, checked_crops
 from cropledger.operators.sections import cut_sections, downloaded_texts
 from cropledger.operators.titles import cells_of_titled_sheets, summarize_titled_sheets, title_cells
 from cropledger.operators.workbook_files import crop_workbooks, extraction_outcomes
@@ -13,15 +18,24 @@ from cropledger.sources.tables import read_spread, read_table
 from cropledger.sources.xls import decode_workbooks
 
 
-def crop_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def crop_sections(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    crops: Sequence[str] = CROPS,
+    year: int | None = None,
+) -> DataFrame:
     """Each crop's table in every downloaded text, or which of its markers is missing.
 
-    Writes ``crop_sections`` with a folder per crop and report year, each of which can be read or
-    replaced alone.
+    Writes and returns ``crop_sections``, which has a folder per crop and report year. ``crops``
+    and ``year`` choose the folders to cut anew; the others are left as they are.
     """
+    markers = [marker for marker in read_crop_markers(spark, data_dir) if marker.crop in checked_crops(crops)]
     texts = downloaded_texts(read_table(spark, data_dir, "report_files"))
+    if year is not None:
+        texts = texts.where(F.col("report_month").between(date(year, 1, 1), date(year, 12, 31)))
     dated = texts.selectExpr("file_id", "year(report_month) AS report_year", "body")
-    sections = cut_sections(dated, read_crop_markers(spark, data_dir)).dropDuplicates(["file_id", "crop"])
+    sections = cut_sections(dated, markers).dropDuplicates(["file_id", "crop"])
     folders = ["crop", "report_year"]
     written = Output(spark, out_dir).write("crop_sections", sections.hint("rebalance", *folders), folders)
     return written.drop("report_year")

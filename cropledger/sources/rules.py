@@ -1,9 +1,10 @@
 """The two rule books: where a crop's table lies, and how to find a measure's row in it.
 
 They are configuration, not data. Each is read once behind a size check and becomes part of the
-plan, so its patterns are compiled once per task and applying it needs no join.
+plan, so applying it moves no data.
 """
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +14,8 @@ from cropledger.sources.tables import read_table
 
 MAX_RULE_BOOK_ROWS = 1_000
 
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
 
 @dataclass(frozen=True)
 class CropMarker:
@@ -38,6 +41,14 @@ class LabelRule:
     strip_words: list[str]
     sheet_width: int | None
 
+    @property
+    def line_pattern(self) -> str:
+        """Spark's pattern for a whole line with this label. Nothing wordlike may touch the label of a ``word`` rule."""
+        label = re.escape(self.label_text)
+        if self.match_kind == "word":
+            label = f"{label}(?<!{_WORD_CHARACTER}{label})(?!{_WORD_CHARACTER})"
+        return rf"(?dmU)^[^\S\n]*+.*?{label}.*"
+
 
 def read_crop_markers(spark: SparkSession, data_dir: str) -> list[CropMarker]:
     """The marker of each crop, by crop name."""

@@ -49,7 +49,7 @@ def test_random_texts_against_a_line_by_line_search(spark):
     assert cut(spark, bodies) == [by_hand(body) for body in bodies]
 
 
-def test_sections_are_written_once_per_crop_and_year(spark, data_dir, out_dir):
+def test_one_crop_and_year_of_sections_is_read_and_replaced_alone(spark, data_dir, out_dir):
     text = download("a.txt", cotton_table() + COTTON_END, file_id=1, report_month=month("2001-05"))
     land(data_dir, "report_files", [text, text, download("b.txt", "gone", http_status=404), download("c.xls")])
     for _ in range(2):
@@ -57,6 +57,10 @@ def test_sections_are_written_once_per_crop_and_year(spark, data_dir, out_dir):
     one_folder = spark.read.parquet(str(Path(out_dir, "crop_sections/crop=cotton/report_year=2001")))
     assert picked(one_folder, "file_id", "section") == [(1, cotton_table())]
 
+    land(data_dir, "report_files", [text | {"file_id": 2}, text | {"file_id": 3, "report_month": month("2002-01")}])
+    partly_renewed = crop_sections(spark, data_dir, out_dir, crops=["cotton"], year=2001)
+    assert picked(partly_renewed, "file_id", "crop") == [(1, "corn"), (1, "cotton"), (1, "soybean"), (2, "cotton")]
+
 
 def test_titles_are_found_in_any_cell_and_keep_their_whole_sheet(spark, data_dir, out_dir):
     wide = [[COTTON_TITLE.upper() if col_no in (0, 25, 26, 255) else None for col_no in range(256)], [" ", ""]]
