@@ -8,6 +8,9 @@ per calendar month, which is what bounds the windows and arrays that the jobs bu
 from collections.abc import Iterable
 from datetime import date
 
+# What the reports call themselves in their file names and, in capitals, at the head of every page.
+REPORT_NAME = "bulletin"
+
 CROPS = ("corn", "cotton", "soybean")
 MEASURES = ("planted_area", "harvested_area", "yield")
 VINTAGES = ("year_minus_2", "year_minus_1", "current_year_last_month", "current_year_current_month")

@@ -6,26 +6,23 @@ section also lists the areas of other feed grains. But a crop's three rows stand
 best block of three adjacent rows is taken, and only if it ends in a likely yield.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.domain import MEASURE_KEY, MEASURES, MONTH_KEY, VINTAGES
 from cropledger.functions import evaluated_once
 from cropledger.operators.ranking import top_rows
 from cropledger.operators.section_audits import section_lines
-from cropledger.operators.text_measures import find_measure_lines, parse_measure_lines
-from cropledger.sources.rules import LabelRule
+from cropledger.operators.text_measures import parse_measure_lines
 
 # A row of the best block is accepted if the model gives its measure at least this probability.
 # Unseen wordings stay above it; the rows of another known kind fall far below.
 LEAST_PROBABILITY = 0.02
 
+# The classes are the measures by position, and then all other rows.
 _OTHER_CLASS = len(MEASURES)
 _WORD_SLOTS = 2**14
 
@@ -44,15 +41,14 @@ def candidate_rows(sections: DataFrame) -> DataFrame:
     )
 
 
-def lines_by_rule(sections: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
+def lines_by_rule(measure_lines: DataFrame) -> DataFrame:
     """For each section that the rules parse in full, the ``rule_lines`` of its three measures."""
-    parsed = parse_measure_lines(find_measure_lines(sections, rules))
     lines = (F.expr(f"max(line_no) FILTER (WHERE measure_name = '{name}' AND status = 'ok')") for name in MEASURES)
-    files = parsed.groupBy(MONTH_KEY).agg(F.array_compact(F.array(*lines)).alias("rule_lines"))
-    return files.where(F.size("rule_lines") == len(MEASURES))
+    files = parse_measure_lines(measure_lines).groupBy(MONTH_KEY).agg(F.array(*lines).alias("rule_lines"))
+    return files.where(F.forall("rule_lines", F.isnotnull))
 
 
-def train_recognizer(candidates: DataFrame, rule_lines: DataFrame) -> PipelineModel | None:
+def train_recognizer(candidates: DataFrame, rule_lines: DataFrame) -> NaiveBayesModel | None:
     """Learn the wording of each measure's row, or return None if no section shows any.
 
     Equal labels are counted first, so the model is fitted to one weighted row per wording.
@@ -61,48 +57,27 @@ def train_recognizer(candidates: DataFrame, rule_lines: DataFrame) -> PipelineMo
         return None
     label = F.expr(f"double(coalesce(nullif(array_position(rule_lines, line_no), 0) - 1, {_OTHER_CLASS})) AS label")
     wordings = candidates.join(rule_lines, MONTH_KEY).groupBy("row_label", label).count()
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_SLOTS),
-            NaiveBayes(weightCol="count", smoothing=1e-4),
-        ]
-    )
-    return pipeline.fit(wordings.withColumn("terms", _terms()))
+    return NaiveBayes(weightCol="count", smoothing=1e-4).fit(_with_word_counts(wordings))
 
 
-def recognize_rows(model: PipelineModel | None, files: DataFrame, candidates: DataFrame) -> DataFrame:
+def recognize_rows(model: NaiveBayesModel | None, files: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each of ``files`` and each measure: the recognised line, its ``probability`` and its values."""
     if model is None:
         scored = candidates.withColumn("chances", F.lit([0.0] * len(MEASURES)))
     else:
-        scored = model.transform(candidates.withColumn("terms", _terms()))
+        scored = model.transform(_with_word_counts(candidates))
         scored = scored.withColumn("chances", vector_to_array(scored["probability"]))
-
-    in_order = Window.partitionBy(MONTH_KEY).orderBy("line_no")
-    block = (
-        F.lag(
-            F.expr(f"struct('{name}' AS measure_name, line_no, row_label, line_text, chances[{place}] AS probability)"),
-            len(MEASURES) - 1 - place,
-        ).over(in_order)
-        for place, name in enumerate(MEASURES)
-    )
-    planted, harvested, per_acre = (f"coalesce(block[{place}].probability, 0)" for place in range(len(MEASURES)))
-    blocks = scored.withColumn("block", F.array(*block)).where(
-        f"{per_acre} >= {LEAST_PROBABILITY} AND {planted} + {harvested} + {per_acre} > 1"
-    )
-    # Other grains have areas but no yield, so the yield row weighs double.
-    found = (
-        top_rows(blocks, MONTH_KEY, f"{planted} + {harvested} + 2 * {per_acre} DESC, line_no", 1)
-        .selectExpr(*MONTH_KEY, "inline(block)")
-        .where(f"probability >= {LEAST_PROBABILITY}")
-    )
+    found = _best_blocks(scored).selectExpr(*MONTH_KEY, "inline(block)").where(f"probability >= {LEAST_PROBABILITY}")
     wanted = files.select(*MONTH_KEY, F.explode(F.lit(list(MEASURES))).alias("measure_name"))
     lines = wanted.join(found, MEASURE_KEY, "left").withColumn("strip_words", F.array("row_label"))
     return parse_measure_lines(lines).select(*MEASURE_KEY, "line_no", "row_label", "probability", "status", *VINTAGES)
 
 
-def recognition_accuracy(recognized: DataFrame, rule_lines: DataFrame) -> DataFrame:
-    """Per measure, how often the recognised line is the one that the rules find."""
+def held_out_accuracy(candidates: DataFrame, rule_lines: DataFrame, held_out_share: float) -> DataFrame:
+    """Per measure, how often a model finds the rules' line in a random share of series that it has not seen."""
+    is_held_out = F.hash("series_id") / 2**32 + 0.5 < held_out_share
+    model = train_recognizer(candidates, rule_lines.where(~is_held_out))
+    recognized = recognize_rows(model, rule_lines.where(is_held_out), candidates.where(is_held_out))
     place = F.array_position(F.lit(list(MEASURES)), F.col("measure_name")).cast("int")
     is_right = F.col("line_no").eqNullSafe(F.element_at("rule_lines", place))
     return (
@@ -112,5 +87,21 @@ def recognition_accuracy(recognized: DataFrame, rule_lines: DataFrame) -> DataFr
     )
 
 
-def _terms() -> Column:
-    return F.regexp_extract_all("row_label", F.lit(r"\p{L}+"), 0)
+def _with_word_counts(rows: DataFrame) -> DataFrame:
+    words = rows.withColumn("words", F.regexp_extract_all("row_label", F.lit(r"\p{L}+"), 0))
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS).transform(words)
+
+
+def _best_blocks(scored: DataFrame) -> DataFrame:
+    """Each section's likeliest ``block``: a row and the two before it, taken as the three measures."""
+    in_order = Window.partitionBy(MONTH_KEY).orderBy("line_no")
+    members = []
+    for place, measure in enumerate(MEASURES):
+        row = f"struct('{measure}' AS measure_name, line_no, row_label, line_text, chances[{place}] AS probability)"
+        members.append(F.lag(F.expr(row), len(MEASURES) - 1 - place).over(in_order))
+    planted, harvested, per_acre = (f"coalesce(block[{place}].probability, 0)" for place in range(len(MEASURES)))
+    plausible = scored.withColumn("block", F.array(*members)).where(
+        f"{per_acre} >= {LEAST_PROBABILITY} AND {planted} + {harvested} + {per_acre} > 1"
+    )
+    # Other grains have areas but no yield, so the yield row weighs double.
+    return top_rows(plausible, MONTH_KEY, f"{planted} + {harvested} + 2 * {per_acre} DESC, line_no", 1)

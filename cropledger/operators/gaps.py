@@ -20,6 +20,7 @@ from cropledger.functions.dates import (
     starts_season,
 )
 from cropledger.functions.numbers import filled_count
+from cropledger.functions.reshape import chosen_by
 from cropledger.operators.panel import pair_in_month_order, per_measure
 
 
@@ -121,9 +122,8 @@ def recover_projections(calendar: DataFrame) -> DataFrame:
         .when(season_year("earlier.report_month") == season_year("report_month"), "carried_forward")
         .otherwise("none")
     )
-    return missing.withColumns({"recovered_by": recovered_by, "next_month": next_month}).selectExpr(
-        *MEASURE_KEY,
-        "decode(recovered_by, 'next_report', repeated, 'carried_forward', earlier.projection) AS recovered_value",
-        "recovered_by",
-        "decode(recovered_by, 'next_report', next_month, 'carried_forward', earlier.report_month) AS source_month",
+    value = chosen_by("recovered_by", {"next_report": "repeated", "carried_forward": "earlier.projection"})
+    source = chosen_by("recovered_by", {"next_report": "next_month", "carried_forward": "earlier.report_month"})
+    return missing.withColumns({"recovered_by": recovered_by, "next_month": next_month}).select(
+        *MEASURE_KEY, value.alias("recovered_value"), "recovered_by", source.alias("source_month")
     )

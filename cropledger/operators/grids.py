@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropledger.domain import REPORT_NAME
 from cropledger.functions import evaluated_once
 from cropledger.functions.text import trimmed
 from cropledger.operators.ranking import top_rows
 from cropledger.sources.rules import CropMarker
 
 # The text in the running head of every sheet. Like the crop's title, it marks a row as a banner.
-RUNNING_HEAD = "BULLETIN"
+RUNNING_HEAD = REPORT_NAME.upper()
 HEADER_ROW_NO = 1
 
 _BLOCK_ROWS = 128

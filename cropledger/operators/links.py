@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS, MONTH_KEY
+from cropledger.domain import CROPS, MONTH_KEY, REPORT_NAME
 from cropledger.functions.markup import all_hrefs, hrefs_under_heading
 from cropledger.functions.urls import resolve_url
 from cropledger.operators.ranking import newest
@@ -21,9 +21,10 @@ KINDS = ("txt", "xls")
 # The heading above the month's own links. Every page also links the latest release elsewhere.
 RELEASES_HEADING = "Releases"
 
-# The forms that report file names have had, in lower case. A long text name may end in _CROP.txt.
-_LONG_NAME = r"\Abulletin-(\d{2})-\d{2}-(\d{4})\.(?:txt|xls)\z"
-_SHORT_NAME = r"\Abulletin(\d{2})(\d{2})(?:v\d+)?\.(?:txt|xls)\z"
+# The forms that report file names have had, in lower case: NAME-MM-DD-YYYY, NAMEMMYY with an
+# optional version, and a generic one. A text with a long name may also end in _CROP.txt.
+_LONG_NAME = rf"\A{REPORT_NAME}-(\d\d)-\d\d-(\d\d\d\d)\.(?:txt|xls)\z"
+_SHORT_NAME = rf"\A{REPORT_NAME}(\d\d)(\d\d)(?:v\d+)?\.(?:txt|xls)\z"
 _GENERIC_NAME = r"\Alatest\.(?:txt|xls)\z"
 
 

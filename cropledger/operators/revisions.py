@@ -26,7 +26,7 @@ def estimates_by_season(current: DataFrame) -> DataFrame:
     )
     by_vintage = stacked({vintage: [vintage] for vintage in VINTAGES}, "vintage", "estimate")
     estimates = measures.select(*MEASURE_KEY, "own_season", by_vintage).where("estimate IS NOT NULL")
-    described = F.expr("own_season - decode(vintage, 'year_minus_2', 2, 'year_minus_1', 1, 0)")
+    described = F.expr("own_season - CASE vintage WHEN 'year_minus_2' THEN 2 WHEN 'year_minus_1' THEN 1 ELSE 0 END")
     made_in = month_number("report_month") - F.expr("int(vintage = 'current_year_last_month')")
     return estimates.select(
         *MEASURE_KEY,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.domain import MONTH_KEY, PAIR_KEY
+from cropledger.domain import MONTH_KEY, PAIR_KEY, REPORT_NAME
 from cropledger.functions import evaluated_once
 from cropledger.functions.numbers import is_value
 from cropledger.functions.text import digest, plain_table_text, tokens
@@ -16,7 +16,7 @@ MONTH_NAMES = "january february march april may june july august september octob
 
 # A page header, such as "BULLETIN - 266 - 12   March 2010": issue, page, month and year.
 _HEADER = r"(?iU)" + r"[^\S\r\n]+".join(
-    ["bulletin", "-", "([0-9]{1,6})", "-", "[0-9]{1,6}", f"({'|'.join(MONTH_NAMES)})", "((?:19|20)[0-9]{2})(?![0-9])"]
+    [REPORT_NAME, "-", "([0-9]{1,6})", "-", "[0-9]{1,6}", f"({'|'.join(MONTH_NAMES)})", "((?:19|20)[0-9]{2})(?![0-9])"]
 )
 _TOP_LINES = rf"\A(?:[^\r\n]*+(?:\r\n?+|\n)){{0,{HEADER_LINES}}}+[^\r\n]*+"
 
@@ -48,8 +48,13 @@ def check_headers(saved_files: DataFrame) -> DataFrame:
         issue.try_cast("int").alias("issue_no"),
         F.make_date(year.try_cast("int"), F.nullifzero(month), F.lit(1)).alias("header_month"),
     )
-    verdict = "CASE WHEN header_month IS NULL THEN 'no_header' WHEN header_month = report_month THEN 'ok'"
-    return headers.withColumn("verdict", F.expr(f"{verdict} ELSE 'wrong_month' END"))
+    verdict = F.expr("""
+        CASE WHEN header_month IS NULL THEN 'no_header'
+             WHEN header_month = report_month THEN 'ok'
+             ELSE 'wrong_month'
+        END
+    """)
+    return headers.withColumn("verdict", verdict)
 
 
 def section_lines(sections: DataFrame) -> DataFrame:

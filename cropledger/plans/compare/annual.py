@@ -19,7 +19,7 @@ def derive_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_final(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
 ) -> DataFrame:
-    """Each season's official areas and yield, with abandonment and change of yield. See :func:`publish_annual`."""
+    """Each season's official areas and yield, with abandonment and change of yield. Writes ``annual_final``."""
     return publish_annual(derive_annual(spark, data_dir), Output(spark, out_dir), crops)
 
 
@@ -30,7 +30,10 @@ def publish_annual(figures: DataFrame, output: Output, crops: Sequence[str] = CR
 
 
 def crop_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official figures of all series added up per crop and season."""
+    """The official figures of all series added up per crop and season.
+
+    Only series with all three figures positive count. Yield is weighted by harvested area.
+    """
     return annual.season_totals(derive_annual(spark, data_dir))
 
 

@@ -17,7 +17,10 @@ from cropledger.sources.tables import read_table
 def reconcile_published(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = reconcile.TOLERANCE
 ) -> DataFrame:
-    """Each published figure beside its derived counterpart, with a verdict. See :func:`publish_verdicts`."""
+    """Each published figure beside its derived counterpart, with a verdict.
+
+    Writes ``reconciliation``, and reports its ``mismatches`` without failing.
+    """
     return publish_verdicts(_verdicts(spark, data_dir, tolerance), Output(spark, out_dir))
 
 
@@ -46,7 +49,10 @@ def publish_verdicts(verdicts: DataFrame, output: Output) -> DataFrame:
 
 
 def reconcile_scorecard(spark: SparkSession, data_dir: str, tolerance: float = reconcile.TOLERANCE) -> DataFrame:
-    """How well derived and published figures agree, per crop and statistic and overall."""
+    """How well derived and published figures agree, per crop and statistic and overall.
+
+    ``match_rate`` leaves out the figures that are excused as preliminary or have no counterpart.
+    """
     return reconcile.score(_verdicts(spark, data_dir, tolerance))
 
 

@@ -5,6 +5,7 @@ Given the ``run_id`` of a run that was stopped, a job goes on with the first unf
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropledger.domain import PAIR_KEY
 from cropledger.operators import reconcile
@@ -29,6 +30,7 @@ class Crawl:
     def __init__(self, data_dir: str, output: Output, scope: Scope | None = None):
         self._spark, self._data_dir, self._output = output.spark, data_dir, output
         self._harvest = Harvest(output.spark, data_dir, scope)
+        self._in_scope = F.col("crop").isin(*self._harvest.scope.crops)
         self._download = DownloadRun(self._harvest, output)
 
     def run(self, last_stage: str = STAGES[-1]) -> None:
@@ -38,12 +40,12 @@ class Crawl:
             self._output.stage(STAGES[position], work[position])
 
     def panel(self) -> DataFrame:
-        """The monthly panel as written."""
-        return self._output.read("monthly_panel", PANEL_SCHEMA)
+        """The monthly panel of the run's crops, as written."""
+        return self._output.read("monthly_panel", PANEL_SCHEMA).where(self._in_scope)
 
     def annual(self) -> DataFrame:
-        """The annual table as written."""
-        return self._output.read("annual_final", ANNUAL_SCHEMA)
+        """The annual table of the run's crops, as written."""
+        return self._output.read("annual_final", ANNUAL_SCHEMA).where(self._in_scope)
 
     def reconciliation(self) -> DataFrame:
         """The verdicts as written."""
@@ -57,15 +59,15 @@ class Crawl:
         return _count(self._download.finish(), "saved_path IS NULL AND status <> 'known_missing'")
 
     def _build_panel(self) -> Counts:
-        panel = publish_panel(self._parse_saves(), self._output)
-        return {"rows": panel.count(), "rejects": self._output.read("parse_rejects", "reason string").count()}
+        publish_panel(self._parse_saves(), self._output)
+        return {"rows": self.panel().count(), "rejects": self._output.read("parse_rejects", "reason string").count()}
 
     def _derive_annual(self) -> Counts:
-        annual = publish_annual(annual_figures(self.panel()), self._output)
+        annual = publish_annual(annual_figures(self.panel()), self._output, self._harvest.scope.crops)
         return _count(annual, "coalesce(planted_area, harvested_area, yield) IS NULL")
 
     def _verify(self) -> Counts:
-        published = read_table(self._spark, self._data_dir, "published_figures")
+        published = read_table(self._spark, self._data_dir, "published_figures").where(self._in_scope)
         verdicts = publish_verdicts(reconcile.reconcile(self.annual(), published), self._output)
         return _count(verdicts, "verdict = 'mismatch'")
 
@@ -88,7 +90,10 @@ def crawl_to_panel(
     scope: Scope | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Download and parse in one run, and return the gap-free monthly panel of what this run saved."""
+    """Download and parse in one run, and return the gap-free monthly panel of what this run saved.
+
+    Writes the tables of the download job and of the parse job.
+    """
     crawl = Crawl(data_dir, Output(spark, out_dir, run_id), scope)
     crawl.run(last_stage="panel")
     return crawl.panel().drop("candidates")
@@ -101,7 +106,10 @@ def crawl_to_reconciliation(
     scope: Scope | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Download, parse and verify in one run, and return the annual figures with their verdicts counted."""
+    """Download, parse and verify in one run, and return the annual figures with their verdicts counted.
+
+    Writes the tables of all three jobs, and each stage's counts to ``runs/RUN_ID``.
+    """
     crawl = Crawl(data_dir, Output(spark, out_dir, run_id), scope)
     crawl.run()
     return reconcile.with_verdict_counts(crawl.annual(), crawl.reconciliation())

@@ -7,7 +7,10 @@ from cropledger.sources.tables import read_table
 
 
 def report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of what each address served, which shows silent corrections and damaged downloads."""
+    """The history of what each address served, which shows silent corrections and damaged downloads.
+
+    A version lasts as long as consecutive downloads bring exactly the same text.
+    """
     return archive.address_versions(read_table(spark, data_dir, "report_files"))
 
 
@@ -22,5 +25,8 @@ def approx_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_cells(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """The commonest cell texts: the labels, fillers and missing-value marks that rules have to know."""
+    """The commonest cell texts: the labels, fillers and missing-value marks that rules have to know.
+
+    Every text that fills at least ``share`` of the cells is reported, with an estimate of its count.
+    """
     return archive.estimate_frequent_texts(read_table(spark, data_dir, "report_cells"), share)

@@ -10,7 +10,7 @@ from cropledger.domain import CROPS, checked_crops
 from cropledger.operators.sections import cut_sections, downloaded_texts
 from cropledger.operators.titles import cells_of_titled_sheets, summarize_titled_sheets, title_cells
 from cropledger.operators.workbook_files import crop_workbooks, extraction_outcomes
-from cropledger.session import cached, materialize, run_together
+from cropledger.session import cached, materialize
 from cropledger.sources.files import write_files
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers
@@ -59,12 +59,8 @@ def workbook_decode(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The filled cells of all binary workbooks. Writes ``workbook_cells`` and ``unreadable_workbooks``."""
     output = Output(spark, out_dir)
     with cached(_decoded(spark, data_dir)) as decoded:
-        cells, _ = run_together(
-            spark,
-            lambda: output.write("workbook_cells", _cells(decoded)),
-            lambda: output.write("unreadable_workbooks", _unreadable(decoded)),
-        )
-    return cells
+        output.write("unreadable_workbooks", _unreadable(decoded))
+        return output.write("workbook_cells", _cells(decoded))
 
 
 def workbook_crop_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

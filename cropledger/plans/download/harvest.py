@@ -54,9 +54,10 @@ class Harvest:
     """The plans of the download job for one scope."""
 
     def __init__(self, spark: SparkSession, data_dir: str, scope: Scope | None = None):
-        self._spark, self._data_dir, self._scope = spark, data_dir, scope or Scope()
+        self._spark, self._data_dir = spark, data_dir
+        self.scope = scope or Scope()
         self.markers = read_crop_markers(spark, data_dir)
-        self.report_files = self._scope.of_fetches(read_table(spark, data_dir, "report_files"))
+        self.report_files = self.scope.of_fetches(read_table(spark, data_dir, "report_files"))
         self.report_cells = read_table(spark, data_dir, "report_cells")
 
     def requests(self) -> DataFrame:
@@ -65,8 +66,8 @@ class Harvest:
 
     def located(self) -> DataFrame:
         """Each task followed as far as its download."""
-        tasks = self._scope.of_tasks(harvest_tasks(self._spark, self._data_dir))
-        pages = self._scope.of_fetches(read_spread(self._spark, self._data_dir, "listing_pages", *links.PAGE_KEY))
+        tasks = self.scope.of_tasks(harvest_tasks(self._spark, self._data_dir))
+        pages = self.scope.of_fetches(read_spread(self._spark, self._data_dir, "listing_pages", *links.PAGE_KEY))
         sources = links.choose_sources(links.current_pages(pages))
         return outcomes.locate_downloads(tasks, sources, self.report_files, self.report_cells, self.markers)
 
@@ -136,6 +137,9 @@ def harvest_reports(
 
     ``crops``, ``start`` and ``end`` narrow the requested work. A task that fails gets a status
     that says where, and affects no other. Pass a stopped run's ``run_id`` to let it go on.
+
+    Writes ``refused_requests``, ``task_downloads`` and ``task_outcomes``, and merges the saves into the
+    stored tables ``saved_sections`` and ``saved_worksheets``.
     """
     harvest = Harvest(spark, data_dir, Scope(crops, start, end))
     return DownloadRun(harvest, Output(spark, out_dir, run_id)).finish()

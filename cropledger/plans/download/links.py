@@ -19,7 +19,11 @@ def release_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each release link and crop: the form of its file name, and whether that fits the month asked for."""
+    """For each release link and crop: the form of its file name, and whether that fits the month asked for.
+
+    A ``long`` name carries the full date and a ``short`` one the month and a year from 2000 on.
+    ``latest`` fits every month, and any ``other`` name fits if it contains the year.
+    """
     return links.check_link_months(release_links(spark, data_dir))
 
 
@@ -36,7 +40,10 @@ def workbook_link_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, crop and month: the address of the text to use, else of the workbook, else none."""
+    """Per series, crop and month: the address of the text to use, else of the workbook, else none.
+
+    A link is used only if its name fits the month. It is ``unverified`` if that name is a generic one.
+    """
     return links.choose_sources(_current_pages(spark, data_dir))
 
 

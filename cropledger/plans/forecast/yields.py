@@ -21,12 +21,19 @@ def yield_trend_backtest(spark: SparkSession, data_dir: str, least_prior_seasons
 
 
 def robust_yield_trend(spark: SparkSession, data_dir: str, least_seasons: int = 10) -> DataFrame:
-    """Each pair's long-run growth of yield, fitted so that droughts and mis-scaled values don't bend it."""
+    """Each pair's long-run growth of yield, fitted so that droughts and mis-scaled values don't bend it.
+
+    The trend is a straight line in the logarithm of yield, given by its yields in the first and last
+    year.
+    """
     return trends.fit_robust_trend(derive_annual(spark, data_dir), least_seasons)
 
 
 def yield_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each missing official yield, from its series' level and how the others fared that season."""
+    """An estimate of each missing official yield, from its series' level and how the others fared that season.
+
+    There is no estimate where no chain of known yields connects the series with the season.
+    """
     return imputation.impute_yields(derive_annual(spark, data_dir))
 
 

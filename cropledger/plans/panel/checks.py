@@ -18,7 +18,10 @@ def calendar_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months that were loaded more than once, and whether their loads agree."""
+    """The months that were loaded more than once, and whether their loads agree.
+
+    ``variants`` counts the different sets of values among the loads; one means that they all agree.
+    """
     return loads.reloaded_months(read_table(spark, data_dir, "monthly_rows"))
 
 

@@ -7,7 +7,11 @@ from cropledger.plans.panel.checks import read_current_rows
 
 
 def season_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel in long form, each value tagged with its season, to follow a season across reports."""
+    """The panel in long form, each value tagged with its season, to follow a season across reports.
+
+    ``season_month`` counts from the May in which that season starts. The estimate of the following May
+    is the ``official`` one.
+    """
     return revisions.estimates_by_season(read_current_rows(spark, data_dir))
 
 
@@ -17,7 +21,10 @@ def final_value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of each calendar month's projections against the official figures, per crop and measure."""
+    """The errors of each calendar month's projections against the official figures, per crop and measure.
+
+    Errors are in percent of the official figure, and only positive values are compared.
+    """
     return revisions.projection_errors(read_current_rows(spark, data_dir))
 
 

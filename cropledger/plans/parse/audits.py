@@ -1,7 +1,8 @@
 """Audits of the saved files that need no label rules, and aids for keeping those rules up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cropledger.models import row_recognition, rule_induction
 from cropledger.operators import section_audits
@@ -11,9 +12,6 @@ from cropledger.session import materialize, run_together
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
 
-# One series in this many is kept out of training, to measure how well rows are recognised.
-HELD_OUT_ONE_IN = 5
-
 
 def reused_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months whose section is a copy of an earlier month's, as happens when a generic link is followed."""
@@ -41,27 +39,29 @@ def sheet_layout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return section_audits.layout_runs(raw.grids.with_columns(raw.workbooks))
 
 
-def corn_row_recognition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def corn_row_recognition(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_share: float = 0.2
+) -> DataFrame:
     """The planted, harvested and yield rows of the sections that no rule covers, which today are corn's.
 
-    A model learns from the lines that the rules find for the other crops. The result has three
-    rows per section, parsed like any other measure. Writes ``recognition_accuracy``, which
-    compares model and rules on series that were kept out of training.
+    A model learns from all lines that the rules find for the other crops. The result has three
+    rows per section, parsed like any other measure. Writes ``recognition_accuracy``, for which a
+    second model is compared with the rules on series that were kept out of its training.
     """
     raw = RawFolders(spark, data_dir)
     sections = raw.sections()
     candidates, rule_lines = run_together(
         spark,
         lambda: materialize(row_recognition.candidate_rows(sections)),
-        lambda: materialize(row_recognition.lines_by_rule(sections, raw.rules)),
+        lambda: materialize(row_recognition.lines_by_rule(raw.lines())),
+    )
+    output = Output(spark, out_dir)
+    accuracy = partial(row_recognition.held_out_accuracy, candidates, rule_lines, held_out_share)
+    model, _ = run_together(
+        spark,
+        lambda: row_recognition.train_recognizer(candidates, rule_lines),
+        lambda: output.write("recognition_accuracy", accuracy()),
     )
-    held_out = F.pmod(F.xxhash64("series_id"), F.lit(HELD_OUT_ONE_IN)) == 0
-    if rule_lines.where(~held_out).isEmpty():
-        held_out = F.lit(False)
-    model = row_recognition.train_recognizer(candidates, rule_lines.where(~held_out))
-
-    tried = row_recognition.recognize_rows(model, rule_lines.where(held_out), candidates.where(held_out))
-    Output(spark, out_dir).write("recognition_accuracy", row_recognition.recognition_accuracy(tried, rule_lines))
     uncovered = ~has_rules(rules_of_kind(raw.rules, "txt"))
     return row_recognition.recognize_rows(model, sections.where(uncovered), candidates.where(uncovered))
 

@@ -24,7 +24,8 @@ def build_monthly_panel(
     """Parse the saved files and hand-entered rows of ``crops`` into one gap-free monthly panel.
 
     A text beats a workbook and a workbook beats a hand-entered row. A bad file never stops the
-    job. Besides the tables of :func:`publish_panel`, it writes ``stray_files``.
+    job. Writes ``monthly_panel`` and ``parsed_measures``, and what needs a look to ``stray_files``,
+    ``parse_rejects`` and ``panel_findings``.
     """
     chosen = F.col("crop").isin(checked_crops(crops))
     output = Output(spark, out_dir)

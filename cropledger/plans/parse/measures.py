@@ -73,7 +73,10 @@ def measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four vintages of each measure in each current text, or why its line was rejected."""
+    """The four vintages of each measure in each current text, or why its line was rejected.
+
+    A line with three values lacks last month's projection, as every May report does.
+    """
     return RawFolders(spark, data_dir).text_measures().select(*MEASURE_KEY, "status", *VINTAGES)
 
 

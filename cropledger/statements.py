@@ -1,8 +1,9 @@
 """Loads the ``.sql`` files that lie beside the jobs.
 
 Each file states in DuckDB SQL what the job of the same name returns, without regard to scale.
-The tests compare every job with its statement. A statement may select from other statements by
-their file names; :func:`statement` puts those in front as common table expressions.
+The tests compare every job with its statement. A statement may select from others by their file
+names. Where it writes ``{{name}}`` instead, the other is spelled out in place, and so reads any
+input table that the statement has redefined around it.
 """
 
 import re
@@ -10,24 +11,25 @@ from functools import cache
 from pathlib import Path
 
 _SELECTED_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-
-
-@cache
-def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def _with_inputs_first(name: str) -> list[str]:
-    inputs = [used for used in _SELECTED_NAME.findall(_texts()[name]) if used in _texts()]
-    return list(dict.fromkeys([*(part for used in inputs for part in _with_inputs_first(used)), name]))
+_IN_PLACE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def statement_names() -> list[str]:
-    """The names of all statements, those that only serve other statements included."""
+    """The names of all statements, including those that only serve other statements or the tests."""
     return sorted(_texts())
 
 
 def statement(name: str) -> str:
     """One self-contained query over views named like the input tables."""
     parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _with_inputs_first(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return _IN_PLACE.sub(lambda other: f"({statement(other[1])})", f"WITH {parts}\nSELECT * FROM {name}")
+
+
+def _with_inputs_first(name: str) -> list[str]:
+    inputs = [used for used in _SELECTED_NAME.findall(_texts()[name]) if used in _texts()]
+    return list(dict.fromkeys([*(part for used in inputs for part in _with_inputs_first(used)), name]))
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}

@@ -8,7 +8,7 @@ from cropledger.operators.ranking import newest
 from cropledger.operators.sections import cut_sections, downloaded_texts
 from cropledger.operators.text_measures import current_measure_lines, parse_measure_lines
 from cropledger.plans.panel.history import STORED_PANEL, merge_loads
-from cropledger.session import cached, run_together
+from cropledger.session import cached
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers, read_label_rules
 from cropledger.sources.stored_table import by_series_bucket
@@ -23,17 +23,15 @@ def stream_crop_sections(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     output = Output(spark, out_dir)
     markers = read_crop_markers(spark, data_dir)
-    sections, unmarked = output.stored_table("landed_sections"), output.stored_table("unmarked_downloads")
+    sections = output.stored_table("landed_sections")
+    unmarked = output.stored_table("unmarked_downloads", by_series_bucket(spark))
     key, download = ["file_id", "crop"], ["series_id", "report_month"]
 
     def apply_batch(report_files: DataFrame) -> None:
         texts = downloaded_texts(report_files).select("file_id", *download, "body")
         with cached(cut_sections(texts, markers)) as cut:
-            run_together(
-                spark,
-                lambda: sections.add_new(cut.where("outcome = 'ok'").select(*key, *download, "section"), key),
-                lambda: unmarked.add_new(cut.where("outcome <> 'ok'").select(*key, *download, "outcome"), key),
-            )
+            unmarked.add_new(cut.where("outcome <> 'ok'").select(*key, *download, "outcome"), key)
+            sections.add_new(cut.where("outcome = 'ok'").select(*key, *download, "section"), key)
 
     catch_up(stream_table(spark, data_dir, "report_files"), output, "landed_sections", apply_batch)
     return sections.read()

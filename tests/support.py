@@ -100,19 +100,20 @@ def stated(name: str, data_dir: str) -> pa.Table:
 
 def picked(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of all rows, sorted."""
-    return _sorted_rows(rows.select(*columns).toArrow())
+    return sorted_rows(rows.select(*columns).toArrow())
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows up to floating-point noise."""
     actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
     assert actual.column_names == expected.column_names
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
+    for found, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=False):
         assert found == wanted or all(map(_is_close, found, wanted)), f"found {found}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: pa.Table) -> list[tuple]:
+    """All rows as tuples, with nulls last."""
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
 
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from cropledger import cli
@@ -52,6 +55,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^### (\w+)$", catalogue)) == sorted(JOBS)
+
+
 @pytest.mark.parametrize(
     "options", [["--crops", "rye"], ["--start", "2020-13"], ["--start", "2020-02", "--end", "2020-01"]]
 )

@@ -1,5 +1,7 @@
 """The pages here are made up, many of them with deliberately broken markup."""
 
+import random
+import re
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
@@ -61,6 +63,37 @@ SCOPES = {
 }
 
 
+def resolved_step_by_step(base: str, href: str) -> str:
+    """The standard's own procedure, on components that keep their delimiters."""
+    parts = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
+    base_scheme, base_authority, base_path, base_query, _ = parts.match(base).groups("")
+    scheme, authority, path, query, fragment = parts.match(href).groups("")
+    if not (scheme or authority or path):
+        return base_scheme + base_authority + base_path + (query or base_query) + fragment
+    if not (scheme or authority):
+        authority = base_authority
+        path = path if path.startswith("/") else f"{base_path.rpartition('/')[0]}/{path}"
+    segments = []
+    while path:
+        if dots := re.match(r"\.\.?(/|\Z)", path):
+            path = path[dots.end() :]
+        elif dots := re.match(r"/\.(\.?)(/|\Z)", path):
+            path, segments = "/" + path[dots.end() :], segments[:-1] if dots[1] else segments
+        else:
+            segments.append(re.match("/?[^/]*", path)[0])
+            path = path[len(segments[-1]) :]
+    return (scheme or base_scheme) + authority + "".join(segments) + query + fragment
+
+
+def test_random_urls_against_the_standard_procedure(spark):
+    draw = random.Random(9)
+    pieces = ["/", "/", "/", ".", "..", "a", "é", "%2E", "?", "#", ":", "x:", " "]
+    tails = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(10_000)]
+    pairs = [(f"http://host{base}", href) for base, href in zip(tails[::2], tails[1::2], strict=True)]
+    resolved = spark.createDataFrame(pairs, "base string, href string").withColumn("url", resolve_url("base", "href"))
+    assert picked(resolved, "*") == sorted((*pair, resolved_step_by_step(*pair)) for pair in pairs)
+
+
 def test_urls_resolve_by_the_standard(spark):
     hrefs = spark.createDataFrame([(href,) for href in RFC_EXAMPLES], "href string")
     assert dict(hrefs.select("href", resolve_url(F.lit(RFC_BASE), "href")).collect()) == RFC_EXAMPLES
@@ -83,11 +116,11 @@ def test_web_page_links_agree_with_the_standard_parser(spark, sample_dir):
             self.hrefs += [value for name, value in attrs if (tag, name) == ("a", "href")]
 
     expected = [
-        (row["page_id"], link_no, href)
+        (row["page_id"], link_no, href, row["url"] and resolved_step_by_step(row["url"], href))
         for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
         for link_no, href in enumerate(Anchors(row["html"] or "").hrefs, start=1)
     ]
-    assert picked(links.web_page_links(spark, sample_dir), "page_id", "link_no", "href") == sorted(expected)
+    assert picked(links.web_page_links(spark, sample_dir), "*") == sorted(expected)
 
 
 def test_only_a_web_address_can_resolve_links(spark, data_dir):

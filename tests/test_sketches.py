@@ -9,8 +9,7 @@ from cropledger.jobs import JOBS
 from cropledger.operators.archive import estimate_frequent_texts
 from cropledger.operators.saved_files import index_files, sample_files
 from cropledger.sources.tables import read_table
-from cropledger.statements import statement
-from tests.support import assert_same_rows, duckdb_over, picked
+from tests.support import assert_same_rows, picked, sorted_rows, stated
 
 
 @pytest.fixture(scope="module")
@@ -19,27 +18,17 @@ def large_dir(samples) -> str:
 
 
 def test_distinct_counts_are_within_five_percent(spark, large_dir):
-    exact = duckdb_over(large_dir).sql("""
-        SELECT coalesce(report_year::VARCHAR, 'all'), count(*), count(DISTINCT url), count(DISTINCT body)
-        FROM (SELECT *, year(report_month) AS report_year FROM report_files)
-        WHERE kind = 'txt' AND http_status = 200 AND body IS NOT NULL GROUP BY ROLLUP (report_year) ORDER BY 1
-    """)
+    exact = sorted_rows(stated("exact_distinct_reports", large_dir))
     assert picked(JOBS["approx_distinct_reports"](spark, large_dir), "*") == [
         (year, rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct))
-        for year, rows, *distinct in exact.fetchall()
+        for year, rows, *distinct in exact
     ]
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, large_dir):
-    groups = duckdb_over(large_dir).sql(f"""
-        SELECT crop, measure_name, month(report_month),
-               list_sort(list(abs(current_year_current_month - current_year_last_month)
-                              / current_year_last_month * 100))
-        FROM ({statement("newest_measures")})
-        WHERE current_year_last_month > 0 AND current_year_current_month > 0 GROUP BY ALL ORDER BY 1, 2, 3
-    """)
+    groups = sorted_rows(stated("sorted_revisions", large_dir))
     estimates = picked(JOBS["approx_revision_quantiles"](spark, large_dir), "*")
-    for row, (*key, sizes) in zip(estimates, groups.fetchall(), strict=True):
+    for row, (*key, sizes) in zip(estimates, groups, strict=True):
         assert row[:4] == (*key, len(sizes))
         for share, estimate in zip((0.5, 0.9, 0.99), row[4:], strict=True):
             low, high = math.floor((share - 0.005) * len(sizes)), math.ceil((share + 0.005) * len(sizes))
@@ -59,12 +48,8 @@ def test_frequent_texts_stand_out_among_far_more_texts_than_the_sketch_holds(spa
 
 def test_the_sample_is_exact_in_size_even_and_independent_of_row_order(spark, large_dir):
     sample = JOBS["spot_check_sample"](spark, large_dir)
-    groups = duckdb_over(large_dir).sql(f"""
-        SELECT list(save_id ORDER BY save_id) FROM ({statement("saved_file_index")})
-        GROUP BY crop, kind, year(report_month)
-    """)
     drawn, places = dict(picked(sample, "save_id", "group_files")), []
-    for (save_ids,) in groups.fetchall():
+    for save_ids in stated("sampling_groups", large_dir)["save_ids"].to_pylist():
         assert [drawn[save_id] for save_id in save_ids if save_id in drawn] == [len(save_ids)] * min(5, len(save_ids))
         if len(save_ids) > 5:
             places += [place / (len(save_ids) - 1) for place, save_id in enumerate(save_ids) if save_id in drawn]

@@ -1,11 +1,10 @@
 """Every job against the SQL statement beside it, on the sample tables."""
 
-import pyarrow as pa
 import pytest
 
 from cropledger.jobs import JOBS
-from cropledger.statements import statement, statement_names
-from tests.support import assert_same_rows, duckdb_over, stated
+from cropledger.statements import statement_names
+from tests.support import assert_same_rows, stated
 
 
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
@@ -19,56 +18,3 @@ def test_parse_rejects_match_their_reasons(spark, sample_dir):
     rejects = JOBS["parse_rejects"](spark, sample_dir)
     assert_same_rows(rejects.drop("evidence"), stated("parse_reject_reasons", sample_dir))
     assert rejects.where("reason IN ('bad_number', 'bad_layout') AND evidence IS NULL").isEmpty()
-
-
-def test_refresh_matches_two_stated_runs(spark, sample_dir):
-    database = duckdb_over(sample_dir)
-    saves = f"FROM ({statement('harvest_reports')}) WHERE saved_path IS NOT NULL"
-    database.execute(f"CREATE TABLE second_run AS {saves}")
-    early = "WHERE fetched_at < TIMESTAMPTZ '2026-02-15 00:00:00+00'"
-    _replace_inputs(database, listing_pages=f"FROM listing_pages {early}", report_files=f"FROM report_files {early}")
-    expected = database.sql(f"""
-        SELECT series_id, saved_path, crop, report_month, coalesce(second_run.file_id, first_run.file_id) AS file_id,
-               CASE WHEN first_run.file_id IS NULL THEN 'added' WHEN second_run.file_id IS NULL THEN 'kept'
-                    WHEN first_run.file_id = second_run.file_id THEN 'unchanged' ELSE 'replaced' END AS change_kind
-        FROM ({saves}) AS first_run FULL JOIN second_run USING (series_id, saved_path, crop, report_month)
-    """)
-    assert_same_rows(JOBS["harvest_refresh"](spark, sample_dir), expected.to_arrow_table())
-
-
-def test_crawl_matches_the_stated_jobs_in_a_chain(spark, sample_dir, out_dir):
-    expected_panel, expected_annual = _chained_statements(duckdb_over(sample_dir))
-    assert_same_rows(JOBS["crawl_to_panel"](spark, sample_dir, out_dir, run_id="one"), expected_panel)
-    assert_same_rows(JOBS["crawl_to_reconciliation"](spark, sample_dir, out_dir, run_id="one"), expected_annual)
-
-
-def _chained_statements(database) -> tuple[pa.Table, pa.Table]:
-    for name in ("harvest_reports", "crop_sections", "matching_sheets"):
-        database.execute(f"CREATE TABLE stated_{name} AS {statement(name)}")
-    _replace_inputs(
-        database,
-        saved_files="""
-            SELECT tasks.rowid AS save_id, series_id, saved_path AS file_path, 0 AS saved_at, section AS body
-            FROM stated_harvest_reports AS tasks LEFT JOIN stated_crop_sections USING (file_id, crop)
-            WHERE saved_path IS NOT NULL""",
-        saved_cells="""
-            SELECT tasks.rowid AS save_id, report_cells.* FROM stated_harvest_reports AS tasks
-            JOIN stated_matching_sheets USING (file_id, crop) JOIN report_cells USING (file_id, sheet_pos)""",
-        manual_rows="FROM manual_rows SEMI JOIN stated_harvest_reports USING (series_id, crop)",
-    )
-    database.execute(f"CREATE TABLE panel AS SELECT * EXCLUDE (candidates) FROM ({statement('build_monthly_panel')})")
-    _replace_inputs(database, monthly_rows="SELECT *, rowid AS row_id, 0 AS loaded_at FROM panel")
-    annual = database.sql(f"""
-        SELECT annual.*, count(*) FILTER (verdict = 'match') AS matches,
-               count(*) FILTER (verdict = 'mismatch') AS mismatches,
-               count(*) FILTER (verdict = 'preliminary') AS excused
-        FROM ({statement("annual_final")}) AS annual
-        LEFT JOIN ({statement("reconcile_published")}) USING (series_id, crop, season) GROUP BY ALL
-    """)
-    return database.table("panel").to_arrow_table(), annual.to_arrow_table()
-
-
-def _replace_inputs(database, **queries: str) -> None:
-    for table, query in queries.items():
-        database.execute(f"CREATE TABLE new_{table} AS {query}")
-        database.execute(f"CREATE OR REPLACE VIEW {table} AS FROM new_{table}")
