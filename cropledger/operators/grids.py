@@ -30,6 +30,11 @@ def cell_label(cell_text: str) -> Column:
     return F.lower(trimmed(cell_text))
 
 
+def row_block() -> Column:
+    """The block of its sheet that a cell lies in."""
+    return F.expr(f"floor(row_no / {_BLOCK_ROWS})")
+
+
 @dataclass(frozen=True)
 class Grids:
     """The grids in a table of ``cells``, which refer to their workbook by the ``key`` columns.
@@ -110,7 +115,7 @@ class Grids:
         banner_rows = F.array(*(F.collect_set(f"facts.{crop}") for crop in banners))
         return (
             self.cells.withColumn("facts", evaluated_once(facts))
-            .groupBy(*self.key, "sheet_pos", F.expr(f"floor(row_no / {_BLOCK_ROWS}) AS block"))
+            .groupBy(*self.key, "sheet_pos", row_block().alias("block"))
             .agg(
                 F.expr("collect_set(facts.cell) AS cells"),
                 F.expr("collect_set(nvl2(facts.label, struct(col_no, row_no, facts.label), NULL)) AS label_cells"),

@@ -19,22 +19,23 @@ _CALENDAR_MONTH_KEY = ["crop", "measure_name", "calendar_month"]
 
 def estimates_by_season(current: DataFrame) -> DataFrame:
     """One row per value, with the season it describes and how many months into that season it was made."""
+    own_season = season_year("report_month")
+    own_month = month_number("report_month") - month_number(season_start(own_season))
     measures = per_measure(
-        current.withColumn("own_season", season_year("report_month")),
-        [*MONTH_KEY, "own_season"],
+        current.withColumns({"own_season": own_season, "own_month": own_month}),
+        [*MONTH_KEY, "own_season", "own_month"],
         **{vintage: vintage for vintage in VINTAGES},
     )
     by_vintage = stacked({vintage: [vintage] for vintage in VINTAGES}, "vintage", "estimate")
-    estimates = measures.select(*MEASURE_KEY, "own_season", by_vintage).where("estimate IS NOT NULL")
-    described = F.expr("own_season - CASE vintage WHEN 'year_minus_2' THEN 2 WHEN 'year_minus_1' THEN 1 ELSE 0 END")
-    made_in = month_number("report_month") - F.expr("int(vintage = 'current_year_last_month')")
+    estimates = measures.select("*", by_vintage).where("estimate IS NOT NULL")
+    seasons_back = "CASE vintage WHEN 'year_minus_2' THEN 2 WHEN 'year_minus_1' THEN 1 ELSE 0 END"
     return estimates.select(
         *MEASURE_KEY,
         "vintage",
-        season_label(described).alias("season"),
-        (made_in - month_number(season_start(described))).alias("season_month"),
+        season_label(F.expr(f"own_season - {seasons_back}")).alias("season"),
+        F.expr(f"own_month + 12 * {seasons_back} - int(vintage = 'current_year_last_month') AS season_month"),
         "estimate",
-        (starts_season("report_month") & F.expr("vintage = 'year_minus_1'")).alias("official"),
+        F.expr("own_month = 0 AND vintage = 'year_minus_1' AS official"),
     )
 
 

@@ -30,7 +30,7 @@ def crop_sections(
     Writes and returns ``crop_sections``, which has a folder per crop and report year. ``crops``
     and ``year`` choose the folders to cut anew; the others are left as they are.
     """
-    markers = [marker for marker in read_crop_markers(spark, data_dir) if marker.crop in checked_crops(crops)]
+    markers = read_crop_markers(spark, data_dir, checked_crops(crops))
     texts = downloaded_texts(read_table(spark, data_dir, "report_files"))
     if year is not None:
         texts = texts.where(F.col("report_month").between(date(year, 1, 1), date(year, 12, 31)))

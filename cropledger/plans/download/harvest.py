@@ -56,7 +56,7 @@ class Harvest:
     def __init__(self, spark: SparkSession, data_dir: str, scope: Scope | None = None):
         self._spark, self._data_dir = spark, data_dir
         self.scope = scope or Scope()
-        self.markers = read_crop_markers(spark, data_dir)
+        self.markers = read_crop_markers(spark, data_dir, self.scope.crops)
         self.report_files = self.scope.of_fetches(read_table(spark, data_dir, "report_files"))
         self.report_cells = read_table(spark, data_dir, "report_cells")
 

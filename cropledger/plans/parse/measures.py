@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import MEASURE_KEY, MONTH_KEY, VINTAGES
 from cropledger.operators import measures, panel, saved_files
-from cropledger.operators.grids import Grids
+from cropledger.operators.grids import Grids, row_block
 from cropledger.operators.sheet_measures import parse_worksheets
 from cropledger.operators.text_measures import current_measure_lines, parse_measure_lines
 from cropledger.sources.output import Output
@@ -39,7 +39,8 @@ class RawFolders:
     @cached_property
     def grids(self) -> Grids:
         """The grids of all saved workbooks."""
-        return Grids(read_spread(self._spark, self._data_dir, "saved_cells", "save_id"), ["save_id"], self.markers)
+        cells = read_spread(self._spark, self._data_dir, "saved_cells", "save_id", row_block())
+        return Grids(cells, ["save_id"], self.markers)
 
     def sections(self) -> DataFrame:
         """The current texts, each with its whole ``body``."""

@@ -46,7 +46,9 @@ def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame
     """One row per matching file below ``folder``: its ``path``, its ``length`` and its exact ``content``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
     files = reader.load(folder)
-    return files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    # Splits come in order of size, so each core needs several tasks for the work to even out.
+    least_tasks = 4 * spark.sparkContext.defaultParallelism
+    return files.coalesce(max(least_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
 
 def _open_folder(address: str) -> tuple[fs.FileSystem, str]:

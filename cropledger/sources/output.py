@@ -17,7 +17,7 @@ class Output:
     """A job's output folder; without ``out_dir``, a new one in the cluster's shared folder.
 
     Each table is a named subfolder. A job replaces only its own tables and leaves the rest alone.
-    To restart a stopped run, open the same folder with the same ``run_id``.
+    To restart a stopped run, open the same folder with the same ``run_id`` before any other run.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, run_id: str | None = None):

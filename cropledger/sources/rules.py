@@ -5,11 +5,13 @@ plan, so applying it moves no data.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Row, SparkSession
 
+from cropledger.domain import CROPS
 from cropledger.sources.tables import read_table
 
 MAX_RULE_BOOK_ROWS = 1_000
@@ -50,9 +52,12 @@ class LabelRule:
         return rf"(?dmU)^[^\S\n]*+.*?{label}.*"
 
 
-def read_crop_markers(spark: SparkSession, data_dir: str) -> list[CropMarker]:
-    """The marker of each crop, by crop name."""
-    return [CropMarker(**row.asDict()) for row in _rule_book(spark, data_dir, "crop_markers")]
+def read_crop_markers(spark: SparkSession, data_dir: str, crops: Sequence[str] = CROPS) -> list[CropMarker]:
+    """The markers of ``crops``, by crop name."""
+    markers = [CropMarker(**row.asDict()) for row in _rule_book(spark, data_dir, "crop_markers") if row.crop in crops]
+    if not markers:
+        raise ValueError(f"crop_markers has no row for any of {', '.join(crops)}")
+    return markers
 
 
 def read_label_rules(spark: SparkSession, data_dir: str) -> list[LabelRule]:

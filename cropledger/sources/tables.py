@@ -1,6 +1,6 @@
 """The landed input tables. Each is a Parquet file or folder ``NAME.parquet`` in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cropledger.domain import VALUES_SCHEMA
 
@@ -49,12 +49,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, *by: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str, *by: Column | str) -> DataFrame:
     """Read a table whose every row means much work, such as pages to search. See :func:`spread`."""
     return spread(read_table(spark, data_dir, name), *by)
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     """Deal a small scan out to all cores; a larger one has enough splits and is left as it is.
 
     These tables compress so well that a file too small to split can hold many seconds of work.
