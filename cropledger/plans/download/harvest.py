@@ -21,6 +21,7 @@ DOWNLOADS, OUTCOMES = "task_downloads", "task_outcomes"
 # The store of saves is two tables, both addressed by series and saved path.
 SECTIONS, WORKSHEETS = "saved_sections", "saved_worksheets"
 
+# Unless told otherwise, a refresh shows the effect of the fetches from this instant on.
 REFRESH_CUTOFF = datetime(2026, 2, 15, tzinfo=UTC)
 
 

@@ -13,6 +13,8 @@ from cropledger.sources.stored_table import StoredTable
 from cropledger.sources.tables import read_table
 
 STORED_PANEL = "current_panel"
+
+# Unless told otherwise, an upsert shows the effect of the loads from this instant on.
 UPSERT_CUTOFF = datetime(2020, 1, 1, tzinfo=UTC)
 
 

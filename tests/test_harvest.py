@@ -4,7 +4,8 @@ from cropledger.plans.crawl.chain import STAGES, Crawl, crawl_to_reconciliation
 from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, Scope, fetch_backlog, harvest_reports
 from cropledger.sources.output import Output
 from tests.rows import COTTON_END, FILES, SITE, cotton_grid, cotton_table, download, entry, figure, page, request, sheet
-from tests.support import Stopped, at, land, month, picked, stop_before_record
+from tests.stops import Stopped, stop_before_record
+from tests.support import at, land, month, picked
 
 REPORT = cotton_table() + COTTON_END
 

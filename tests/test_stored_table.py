@@ -8,7 +8,8 @@ from cropledger.session import shared_folder
 from cropledger.sources import stored_table
 from cropledger.sources.output import Output
 from cropledger.sources.stored_table import StoredTable
-from tests.support import Stopped, picked, stop_before_record
+from tests.stops import Stopped, stop_before_record
+from tests.support import picked
 
 BY_TENS = "key DIV 10"
 

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from cropledger.jobs import JOBS
 from cropledger.streaming import fetches
 from tests.rows import download, page
-from tests.support import assert_same_rows, at, land, month, picked, stated, stop_before_record
+from tests.stops import stop_before_record
+from tests.support import assert_same_rows, at, land, month, picked, stated
 
 # Each stream's inputs, and the table that it writes last.
 STREAMS = {
