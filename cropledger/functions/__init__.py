@@ -1,5 +1,8 @@
 """Column expressions: each function takes columns or column names and returns a column."""
 
+import json
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """Nested lists and dicts as one literal of the plan, however many entries they have."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
 def evaluated_once(costly: Column) -> Column:
     """The same value, for use as a whole column that is to be computed once and where it stands.
 

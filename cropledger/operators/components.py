@@ -6,6 +6,8 @@ small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyon
 never gather a component and need few steps even for long chains.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame, graph: str, edges_per_part: int = EDG
     solved = stars.where("parts = 1").select(graph, "node", "other")
     unsolved = stars.where("parts > 1 AND node <> other").select(graph, "node", "other")
     if not unsolved.isEmpty():
-        solved = solved.unionByName(_contract(unsolved, graph))
+        solved = solved.unionByName(contract_to_stars(unsolved, graph))
     return solved.withColumnRenamed("other", "least")
 
 
@@ -51,29 +53,33 @@ def _solve_part(part: pa.Table) -> pa.Table:
     return pa.table(constants | nodes, schema=part.schema)
 
 
-def _contract(edges: DataFrame, graph: str) -> DataFrame:
-    """Rewire edges that point from greater to lesser nodes until each component is one star."""
+def contract_to_stars(edges: DataFrame, *graph: str) -> DataFrame:
+    """Rewire edges from a greater ``node`` to a lesser ``other`` until each component is one star.
+
+    Returns every node once, with the least node of its component as ``other``. No task ever holds
+    a component. ``graph`` names the columns, if any, that keep several graphs apart.
+    """
     while True:
         edges = materialize(_small_star(_large_star(edges, graph), graph))
-        roles = _both_ways(edges, graph).groupBy(graph, "node")
+        roles = _both_ways(edges, graph).groupBy(*graph, "node")
         if roles.agg(F.expr("count(*) > 1 AND min(other) < node AS is_inner")).where("is_inner").isEmpty():
-            return edges.unionByName(edges.selectExpr(graph, "other AS node", "other").distinct())
+            return edges.unionByName(edges.selectExpr(*graph, "other AS node", "other").distinct())
 
 
-def _large_star(edges: DataFrame, graph: str) -> DataFrame:
+def _large_star(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     neighbours = _with_least_neighbour(_both_ways(edges, graph), graph)
-    return neighbours.where("other > node").selectExpr(graph, "other AS node", "least AS other").distinct()
+    return neighbours.where("other > node").selectExpr(*graph, "other AS node", "least AS other").distinct()
 
 
-def _small_star(edges: DataFrame, graph: str) -> DataFrame:
+def _small_star(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     neighbours = _with_least_neighbour(edges, graph)
-    return neighbours.selectExpr(graph, "IF(other = least, node, other) AS node", "least AS other").distinct()
+    return neighbours.selectExpr(*graph, "IF(other = least, node, other) AS node", "least AS other").distinct()
 
 
-def _both_ways(edges: DataFrame, graph: str) -> DataFrame:
-    return edges.selectExpr(graph, "stack(2, node, other, other, node) AS (node, other)")
+def _both_ways(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    return edges.selectExpr(*graph, "stack(2, node, other, other, node) AS (node, other)")
 
 
-def _with_least_neighbour(edges: DataFrame, graph: str) -> DataFrame:
-    least = edges.groupBy(graph, "node").agg(F.expr("least(node, min(other)) AS least"))
-    return join_summary(edges, least, [graph, "node"])
+def _with_least_neighbour(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    least = edges.groupBy(*graph, "node").agg(F.expr("least(node, min(other)) AS least"))
+    return join_summary(edges, least, [*graph, "node"])

@@ -1,4 +1,4 @@
-"""Joining many rows to a summary of their key when that key may be hot."""
+"""Joins that keep a hot key or a wide side out of trouble."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cropledger.functions import evaluated_once
 
+# Rows of a few numbers each; so many take some tens of megabytes as a hash table.
+BROADCAST_ROWS = 1_000_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``key``, such that Spark can split a hot key.
@@ -16,3 +19,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: s
     new. That shuffles the small side once more.
     """
     return rows.join(summary.withColumn(key[0], evaluated_once(F.col(key[0]))), list(key), how)
+
+
+def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of short rows for broadcast if it has at most ``max_rows``; a larger one is shuffled.
+
+    This spares the other, wide side of a join its shuffle. The rows are counted, so ``narrow``
+    should be a stored table and not a long plan.
+    """
+    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow

@@ -15,31 +15,50 @@ from cropledger.sources.filesystem import Folder
 _SPLITS_PER_TASK = 256
 
 
+class TaskFolder:
+    """A folder whose files are written and read inside tasks. It travels with the task's function."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        scheme, _, location = Folder(spark, folder).path.partition(":")
+        self._address = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
+        self._opened: tuple[fs.FileSystem, str] | None = None
+
+    def write(self, path: str, content: bytes | pa.Buffer) -> None:
+        """Write a file. It gets its name only once it is complete, so a retried task is safe."""
+        file_system, root = self._open()
+        parent = posixpath.dirname(f"{root}/{path}")
+        file_system.create_dir(parent)
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        file_system.move(draft, f"{root}/{path}")
+
+    def read(self, path: str) -> bytes:
+        """The whole content of a file."""
+        file_system, root = self._open()
+        with file_system.open_input_file(f"{root}/{path}") as stream:
+            return stream.read()
+
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        self._opened = self._opened or fs.FileSystem.from_uri(self._address)
+        return self._opened
+
+
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Plan to write each row's ``content`` to its relative ``path`` in ``folder``.
 
-    Returns the rows without their content; an action on them does the writing. A file gets its
-    name only once it is complete, replacing an earlier one, so a retried task or a re-run is safe.
+    Returns the rows without their content; an action on them does the writing.
     """
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    address = target.path
-    receipts = files.drop("content").schema
+    Folder(files.sparkSession, folder).create()
+    target = TaskFolder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(address)
         for batch in batches:
-            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
-            for parent in {posixpath.dirname(path) for path in paths}:
-                file_system.create_dir(parent)
-            for path, content in zip(paths, batch["content"], strict=True):
-                draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, path)
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                target.write(path, content.as_buffer())
             yield batch.drop_columns("content")
 
-    return files.mapInArrow(write, receipts)
+    return files.mapInArrow(write, files.drop("content").schema)
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
@@ -49,9 +68,3 @@ def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame
     # Splits come in order of size, so each core needs several tasks for the work to even out.
     least_tasks = 4 * spark.sparkContext.defaultParallelism
     return files.coalesce(max(least_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
-
-
-def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a full Hadoop address."""
-    scheme, _, location = address.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
