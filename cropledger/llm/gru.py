@@ -12,6 +12,8 @@ import numpy as np
 PADDING = 0xFF
 
 _UPDATE, _RESET, _CANDIDATE = range(3)
+# The gates are sigmoids, 1 / (1 + exp(-x)), and the candidate is tanh(x) = 2 / (1 + exp(-2x)) - 1.
+_EXPONENTS = np.array([-1, -1, -2], np.float32)[:, None, None]
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
 
@@ -24,6 +26,15 @@ class Network(NamedTuple):
     bias: np.ndarray  # class
 
 
+class _Step(NamedTuple):
+    before: np.ndarray
+    update: np.ndarray
+    reset: np.ndarray
+    carried: np.ndarray
+    candidate: np.ndarray
+    after: np.ndarray
+
+
 def initial_network(classes: int, units: int, random: np.random.Generator) -> Network:
     """Random weights. Padding shuts the update gate, so it leaves the state as it is."""
     inputs = random.normal(0, 0.3, (2, 3, PADDING + 1, units))
@@ -34,17 +45,33 @@ def initial_network(classes: int, units: int, random: np.random.Generator) -> Ne
     return Network(*(weights.astype(np.float32) for weights in (inputs, recurrent, output, np.zeros(classes))))
 
 
-def label_positions(network: Network, windows: np.ndarray) -> np.ndarray:
-    """The probability of each class at each position, as an array of class, position and window."""
-    states = [_read(network, direction, windows[order])[order] for direction, order in enumerate(_DIRECTIONS)]
-    return _classify(network, states)
+def label_positions(network: Network, windows: np.ndarray, traces: tuple[list, list] | None = None) -> np.ndarray:
+    """The probability of each class at each position, as an array of class, position and window.
+
+    ``traces`` receive, for each direction, what backpropagation needs of every step.
+    """
+    scores = np.empty((len(windows), len(network.bias), windows.shape[1]), network.bias.dtype)
+    scores[:] = network.bias[:, None]
+    for side, order in enumerate(_DIRECTIONS):
+        inputs, recurrent = network.inputs[side] * _EXPONENTS, network.recurrent[side] * _EXPONENTS
+        state = np.zeros((windows.shape[1], inputs.shape[-1]), inputs.dtype)
+        with np.errstate(over="ignore"):
+            for symbols, score in zip(windows[order], scores[order], strict=True):
+                step = _step(state, inputs.take(symbols, axis=1), state @ recurrent)
+                state = step.after
+                score += network.output[side] @ state.T
+                if traces:
+                    traces[side].append(step)
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores.transpose(1, 0, 2)
 
 
 def loss_and_gradient(network: Network, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
     """The mean cross-entropy of all positions against their window's label, by backpropagation through time."""
     traces: tuple[list, list] = ([], [])
-    states = [_read(network, side, windows[order], traces[side])[order] for side, order in enumerate(_DIRECTIONS)]
-    errors = _classify(network, states)
+    errors = label_positions(network, windows, traces)
     shares = ((windows != PADDING) / np.count_nonzero(windows != PADDING)).astype(errors.dtype)
     truth = (labels, slice(None), np.arange(len(labels)))
     loss = -float((np.log(errors[truth].T + 1e-30) * shares).sum())
@@ -54,9 +81,10 @@ def loss_and_gradient(network: Network, windows: np.ndarray, labels: np.ndarray)
     gradient = Network(*map(np.zeros_like, network))
     gradient.bias[:] = errors.sum(axis=(1, 2))
     for side, order in enumerate(_DIRECTIONS):
-        gradient.output[side] = np.tensordot(errors, states[side], 2)
-        pulls = np.tensordot(errors, network.output[side], (0, 0))[order]
-        by_input, gradient.recurrent[side] = _unroll(network.recurrent[side], traces[side], pulls)
+        steps = _Step(*map(np.stack, zip(*traces[side], strict=True)))
+        gradient.output[side] = np.tensordot(errors[:, order], steps.after, 2)
+        pulls = np.tensordot(errors[:, order], network.output[side], (0, 0))
+        by_input, gradient.recurrent[side] = _unroll(network.recurrent[side], steps, pulls)
         units = by_input.shape[-1]
         cells = (windows[order].astype(np.int64)[..., None] * units + np.arange(units)).ravel()
         for gate, table in enumerate(gradient.inputs[side]):
@@ -82,48 +110,37 @@ def train(windows: np.ndarray, labels: np.ndarray, classes: int, units: int, ste
     return network
 
 
-def _read(network: Network, direction: int, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """The state after each position. ``trace`` receives what :func:`_unroll` needs."""
-    inputs, recurrent = network.inputs[direction], network.recurrent[direction]
-    states = np.empty((*windows.shape, inputs.shape[-1]), inputs.dtype)
-    state = np.zeros_like(states[0])
-    for position, symbols in enumerate(windows):
-        gates, carried = inputs.take(symbols, axis=1), state @ recurrent
-        gates[:_CANDIDATE] += carried[:_CANDIDATE]
-        _sigmoid_in_place(gates[:_CANDIDATE])
-        gates[_CANDIDATE] += gates[_RESET] * carried[_CANDIDATE]
-        np.tanh(gates[_CANDIDATE], out=gates[_CANDIDATE])
-        if trace is not None:
-            trace.append((state, *gates, carried[_CANDIDATE]))
-        state = np.add(state, gates[_UPDATE] * (gates[_CANDIDATE] - state), out=states[position])
-    return states
-
-
-def _unroll(recurrent: np.ndarray, trace: list, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _step(state: np.ndarray, gates: np.ndarray, carried: np.ndarray) -> _Step:
+    """Advance by one byte. ``gates`` and ``carried`` are the byte's and the state's parts of the three exponents."""
+    update, reset, candidate = gates
+    gates[:_CANDIDATE] += carried[:_CANDIDATE]
+    _squash(gates[:_CANDIDATE], 1)
+    candidate += reset * carried[_CANDIDATE]
+    _squash(candidate, 2)
+    candidate -= 1
+    after = candidate - state
+    after *= update
+    after += state
+    return _Step(state, update, reset, carried[_CANDIDATE], candidate, after)
+
+
+def _squash(exponents: np.ndarray, height: int) -> None:
+    np.exp(exponents, out=exponents)
+    exponents += 1
+    np.divide(height, exponents, out=exponents)
+
+
+def _unroll(recurrent: np.ndarray, steps: _Step, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Carry the states' gradients ``pulls`` back in time, to the gates' inputs and the recurrent weights."""
-    before, update, reset, candidate, carried = map(np.stack, zip(*trace, strict=True))
+    before, update, reset, carried, candidate, _ = steps
     by_candidate = update * (1 - candidate**2)
     by_update = (candidate - before) * update * (1 - update)
-    by_reset = by_candidate * carried * reset * (1 - reset)
+    by_reset = by_candidate * carried / _EXPONENTS[_CANDIDATE] * reset * (1 - reset)
     by_carried = np.stack([by_update, by_reset, by_candidate * reset])
-    transposed, kept, pulls = recurrent.transpose(0, 2, 1).copy(), 1 - update, pulls.copy()
-    for position in range(len(trace) - 1, 0, -1):
+    transposed, kept = recurrent.transpose(0, 2, 1).copy(), 1 - update
+    for position in range(len(pulls) - 1, 0, -1):
         pull = pulls[position]
         pulls[position - 1] += pull * kept[position] + ((by_carried[:, position] * pull) @ transposed).sum(axis=0)
     units = pulls.shape[-1]
     by_weight = before.reshape(-1, units).T @ (by_carried * pulls).reshape(3, -1, units)
     return np.stack([by_update, by_reset, by_candidate]) * pulls, by_weight
-
-
-def _classify(network: Network, states: list[np.ndarray]) -> np.ndarray:
-    forward, backward = (output @ state.transpose(0, 2, 1) for output, state in zip(network.output, states))
-    scores = (forward + backward + network.bias[:, None]).transpose(1, 0, 2)
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    with np.errstate(over="ignore"):
-        np.exp(np.negative(values, out=values), out=values)
-    values += 1
-    np.reciprocal(values, out=values)

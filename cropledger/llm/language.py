@@ -6,6 +6,7 @@ both sides of its window, and the mean of those labels is the document's probabi
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ WINDOW_BYTES = 128
 EXCERPT_BYTES = 64
 EXCERPTS_PER_DOCUMENT = 8
 
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 3000
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class LanguageModel:
             probabilities *= windows[:, batch] != gru.PADDING
             np.add.at(totals, owners[batch], probabilities.sum(axis=1).T)
         names = np.where(counts > 0, np.array(self.languages, object)[totals.argmax(axis=1)], UNDETERMINED)
-        return {"lang_pred": names, "score": totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)}
+        return {"lang_pred": names, "score": np.round(totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9), 6)}
 
     def _runs(self, texts: pa.Array) -> dict:
         windows, counts = _windows(texts.cast(pa.binary()).fill_null(b"").to_pylist(), WINDOW_BYTES)
@@ -74,9 +75,9 @@ class LanguageModel:
         return {"lang_spans": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(fields, ["start", "lang"]))}
 
     def _labelled(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        for first in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
-            batch = slice(first, first + _WINDOWS_AT_ONCE)
-            yield batch, gru.label_positions(self.network, windows[:, batch])
+        count = windows.shape[1]
+        for first, after in pairwise(np.linspace(0, count, count // _WINDOWS_AT_ONCE + 2, dtype=int)):
+            yield slice(first, after), gru.label_positions(self.network, windows[:, first:after])
 
 
 def train_language_model(docs: DataFrame, max_documents: int = 2000, units: int = 8, steps: int = 200) -> LanguageModel:

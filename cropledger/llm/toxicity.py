@@ -20,10 +20,12 @@ from cropledger.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from cropledger.llm.words import ALPHANUMERIC, Words
 from cropledger.session import materialize
 
-# So many leading bytes of a word count as its stem, which carries over to inflections and compounds.
-STEM_BYTES = 5
-# A feature is considered if the texts that have it lie so many standard errors above the mean grade.
-MIN_EVIDENCE = 3.0
+# So many leading bytes of a longer word count as its stems, which carry over to inflections and compounds.
+STEM_BYTES = (4, 6, 8)
+# A feature is considered if the grades of its texts exceed the mean by this deviance, some three standard errors.
+MIN_EVIDENCE = 9.0
+# A feature's value is the logarithm of one plus its occurrences in so many words, about a page.
+PAGE_WORDS = 400
 
 _COUNTED_BYTES = 2 * 1024**2
 
@@ -60,39 +62,50 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, grades: DataFrame, max_examples: int = 10_000, max_features: int = 1024, penalty: float = 0.5
+    docs: DataFrame, grades: DataFrame, max_examples: int = 10_000, max_features: int = 1024, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``grades`` (``doc_id``, ``grade``) covers.
 
     Grades are whole numbers from 0, harmless, upwards; null and negative ones are ignored. The
     cluster counts all features of the sample and keeps the ``max_features`` that point most clearly
-    to higher grades, so the two bounds limit what the fit holds in memory. Without any example
-    above grade 0, the model finds nothing toxic.
+    to higher grades, so the two bounds limit what the fit holds in memory. The clearer a feature,
+    the less its weight is penalised. Without any example above grade 0, nothing is found toxic.
     """
     sample = materialize(labelled_sample(docs, grades.where("grade >= 0"), "grade", max_examples))
-    top_grade, mean, spread = sample.agg(F.max("label"), F.avg("label"), F.stddev_pop("label")).first()
+    top_grade, mean_grade = sample.agg(F.max("label"), F.avg("label")).first()
     if not top_grade:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.array([np.inf]))
 
-    evidence = F.try_divide(F.sum("grades") - mean * F.sum("texts"), spread * F.sqrt(F.sum("texts")))
-    counts = sample.mapInArrow(_count_features, "feature bigint, texts bigint, grades bigint")
-    ranked = counts.groupBy("feature").agg(evidence.alias("evidence"), F.sum("texts").alias("support"))
-    best = ranked.where(f"support > 1 AND evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "feature")
-    features = np.sort(np.array([row.feature for row in best.take(max_features)], np.int64).view(np.uint64))
-
+    features, clarity = _select_features(sample, mean_grade, max_features)
     packed = per_text(partial(_packed_rows, features=features), "columns binary, values binary")
     examples = with_fields(sample, packed("text")).drop("text").toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     (columns, offsets), (values, _) = unpack(examples["columns"], np.int32), unpack(examples["values"], np.float32)
-    rows = SparseRows(len(examples), np.repeat(np.arange(len(examples)), np.diff(offsets)), columns, values)
-    return ToxicityModel(features, *fit_ordinal(rows, examples["label"].to_numpy(), len(features), top_grade, penalty))
+    owners = np.repeat(np.arange(len(examples)), np.diff(offsets))
+    rows = SparseRows(len(examples), owners, columns, values * clarity[columns])
+    weights, thresholds = fit_ordinal(rows, examples["label"].to_numpy(), len(features), top_grade, penalty)
+    return ToxicityModel(features, weights * clarity, thresholds)
+
+
+def _select_features(sample: DataFrame, mean_grade: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The clearest features in order of fingerprint, and how many times clearer than necessary each is."""
+    counts = sample.mapInArrow(_count_features, "feature bigint, texts bigint, grades bigint")
+    totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("grades").alias("grades"))
+    above_mean = totals.withColumn("expected", mean_grade * F.col("texts")).where("texts > 1 AND grades > expected")
+    ranked = above_mean.selectExpr("feature", "2 * (grades * ln(grades / expected) - grades + expected) AS evidence")
+    best = ranked.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "feature").take(max_features)
+    features, order = np.unique(np.array([row.feature for row in best], np.int64).view(np.uint64), return_index=True)
+    return features, np.sqrt(np.array([row.evidence for row in best])[order] / MIN_EVIDENCE)
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the fingerprint of every word, and of the stem of every longer word."""
-    owners, is_long = words.owners(), words.ends - words.starts > STEM_BYTES
-    stems = words.hash_bytes(words.starts[is_long], words.starts[is_long] + STEM_BYTES)
-    return np.concatenate([owners, owners[is_long]]), np.concatenate([words.hashes(), ~stems])
+    """The text and the fingerprint of every word and of every stem."""
+    owners, fingerprints = [words.owners()], [words.hashes()]
+    for length in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        owners.append(owners[0][longer])
+        fingerprints.append(~words.hash_bytes(words.starts[longer], words.starts[longer] + length))
+    return np.concatenate(owners), np.concatenate(fingerprints)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +121,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _feature_rows(words: Words, features: np.ndarray) -> SparseRows:
-    """A feature's value grows with the logarithm of its occurrences per thousand words."""
     owners, fingerprints = _occurrences(words)
     found, columns = HashIndex(features).find(fingerprints)
     cells, counts = np.unique(owners[found] * len(features) + columns, return_counts=True)
     rows, columns = np.divmod(cells, max(len(features), 1))
-    return SparseRows(len(words.counts), rows, columns, np.log1p(1000 * counts / words.counts[rows]))
+    return SparseRows(len(words.counts), rows, columns, np.log1p(PAGE_WORDS * counts / words.counts[rows]))
 
 
 def _packed_rows(texts: pa.Array, features: np.ndarray) -> dict:
