@@ -2,11 +2,12 @@
 
 Only built-in column functions are used. The texts are read once; the tree is then grown level by
 level over a narrow table, with all nodes of a level searched in the same jobs. Only the tree
-itself, two numbers per node, is held outside the cluster.
+itself, and a coarse histogram per node, is held outside the cluster.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from cropledger.session import materialize
 
 ROW_OVERHEAD_BYTES = 16
 # The tree becomes a constant of the plan, so its size is checked.
-MAX_SHARDS = 2**18
+MAX_SHARDS = 2**17
 
 # Along each dimension a document has one 63-bit key: its coordinate, then its text, then its id.
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 16, 23, 24
 _TIE_BITS = _TEXT_BITS + _ID_BITS
 _ALL_LEFT, _ALL_RIGHT = 2**63 - 1, -1
-_BINS = 2**14
+_BINS_PER_PASS, _LEAST_BINS_PER_NODE = 2**13, 8
 _LEAST_LANES, _ROWS_PER_LANE = 32, 1_000_000
 
 
@@ -133,24 +134,26 @@ def _split_level(rows: DataFrame, axes: range, depth: int, shard_count: int) ->
         elif first == middle:
             splits[node]["cut"] = _ALL_RIGHT
     while any(searches):
-        for node, low, high, size, wanted in _narrow(rows, searches).collect():
-            searches[node] = {**searches[node], "low": low, "high": high, "wanted": wanted} if low < high else None
-            splits[node]["cut"] = low if 2 * wanted >= size else low - 1
+        for node, bins in groupby(sorted(_histograms(rows, searches).collect()), key=lambda row: row.node):
+            wanted = searches[node]["wanted"]
+            while wanted > (found := next(bins)).size:
+                wanted -= found.size
+            narrowed = {**searches[node], "low": found.low, "high": found.high, "wanted": wanted}
+            searches[node] = narrowed if found.low < found.high else None
+            splits[node]["cut"] = found.low if 2 * wanted >= found.size else found.low - 1
     return splits
 
 
-def _narrow(rows: DataFrame, searches: list[dict | None]) -> DataFrame:
-    """Per node, the bin of its key range in which the running total of bytes reaches ``wanted``."""
-    search = constant(searches, "array<struct<axis: int, low: bigint, high: bigint, wanted: bigint>>")[F.col("node")]
-    bins = (
+def _histograms(rows: DataFrame, searches: list[dict | None]) -> DataFrame:
+    """For each node that is still searched, the bytes in the bins of the key range that holds its median."""
+    search = constant(searches, "array<struct<axis: int, low: bigint, high: bigint>>")[F.col("node")]
+    bins = max(_LEAST_BINS_PER_NODE, _BINS_PER_PASS // sum(map(bool, searches)))
+    return (
         rows.select("node", "size", search.alias("search"), F.col("keys")[search.axis].alias("key"))
         .where("key BETWEEN search.low AND search.high")
-        .groupBy("node", F.expr(f"(key - search.low) div ((search.high - search.low) div {_BINS} + 1) AS bin"))
+        .groupBy("node", F.expr(f"(key - search.low) div ((search.high - search.low) div {bins} + 1) AS bin"))
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
     )
-    before = F.sum("size").over(Window.partitionBy("node").orderBy("bin")) - F.col("size")
-    ranked = bins.select("node", "low", "high", "size", (search.wanted - before).alias("wanted"))
-    return ranked.where("wanted BETWEEN 1 AND size")
 
 
 def _with_slots(placed: DataFrame, lanes: int) -> DataFrame:
