@@ -21,7 +21,7 @@ EXAMPLE_KEY = [*PAIR_KEY, "season_year"]
 # A season ends badly if more than this percentage of the planted area is abandoned.
 HIGH_ABANDONMENT = 15
 
-# A yield that doubles or halves between reports, or a rate outside this range, is taken for a typing error.
+# An input that shows a yield doubling or halving, or a rate outside this range, gives way to the next best one.
 _PLAUSIBLE_LOG_CHANGE = 0.69
 _PLAUSIBLE_ABANDONMENT = (0, 85)
 
@@ -47,14 +47,13 @@ def yield_examples(current: DataFrame) -> DataFrame:
 def predict_final_yields(training: DataFrame, examples: DataFrame, model_path: str) -> DataFrame:
     """Train a model, save it, and add the saved model's ``predicted_yield`` to ``examples``.
 
+    Every training example counts; the Huber loss keeps a lost decimal point from bending the fit.
     With nothing to learn from, the prediction is August's own projection.
     """
-    labelled = training.select(_features(), F.expr("ln(final_yield / august_yield) AS label")).where(
-        f"abs(label) <= {_PLAUSIBLE_LOG_CHANGE}"
-    )
+    labelled = training.select(_features(), F.expr("ln(final_yield) - ln(august_yield) AS label"))
     if labelled.isEmpty():
         return examples.withColumn("predicted_yield", F.col("august_yield")).drop("inputs")
-    LinearRegression(regParam=1e-4).fit(labelled).save(model_path)
+    LinearRegression(loss="huber", regParam=1e-4, tol=1e-4).fit(labelled).save(model_path)
     scored = LinearRegressionModel.load(model_path).transform(examples.select("*", _features()))
     return scored.selectExpr(*examples.drop("inputs").columns, "august_yield * exp(prediction) AS predicted_yield")
 

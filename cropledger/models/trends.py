@@ -78,14 +78,14 @@ def huber_fit(design: np.ndarray, target: np.ndarray) -> np.ndarray:
         downhill = np.einsum("fpt,fp->ft", terms, residual.clip(-HUBER_THRESHOLD, HUBER_THRESHOLD))
         moving = np.abs(downhill).max(axis=1) > _SOLVED_GRADIENT
         if not moving.any():
-            break
+            return coefficients
         unsolved, terms, residual, downhill = unsolved[moving], terms[moving], residual[moving], downhill[moving]
         inner = terms * (np.abs(residual) <= HUBER_THRESHOLD)[:, :, None]
         # A trace of all points keeps the step defined while too few lie within the threshold.
         curvature = (inner + 1e-6 * terms).transpose(0, 2, 1) @ terms
         direction = np.linalg.solve(curvature, downhill[:, :, None])[:, :, 0]
         coefficients[unsolved] += _best_step(residual, np.einsum("fpt,ft->fp", terms, direction)) * direction
-    return coefficients
+    raise ArithmeticError(f"{len(unsolved)} trend lines are still moving after {_MAX_NEWTON_STEPS} steps")
 
 
 def _best_step(residual: np.ndarray, change: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cropledger.models import trends
 from cropledger.models.trends import HUBER_THRESHOLD, huber_fit
 from cropledger.plans.forecast import yields
 from tests.rows import load, may
@@ -28,9 +29,9 @@ def test_the_huber_fit_has_no_slope_left_to_descend(levels):
 def test_robust_trends_are_minima_for_every_sample_series(spark, sample_dir):
     annual = stated("annual_final", sample_dir).to_pandas(date_as_object=False)
     points = {key: rows for key, rows in annual[annual["yield"] > 0].groupby(["series_id", "crop"]) if len(rows) >= 10}
-    trends = yields.robust_yield_trend(spark, sample_dir).collect()
-    assert {(row.series_id, row.crop) for row in trends} == set(points)
-    for row in trends:
+    fitted = yields.robust_yield_trend(spark, sample_dir).collect()
+    assert {(row.series_id, row.crop) for row in fitted} == set(points)
+    for row in fitted:
         seen = points[row.series_id, row.crop]
         year = seen["report_month"].dt.year
         assert (row.seasons, row.first_year, row.last_year) == (len(seen), year.min(), year.max())
@@ -134,3 +135,19 @@ def test_clusters_are_tight_and_numbered_by_their_least_series(spark, samples, o
 def test_a_crop_with_fewer_series_than_clusters(spark, data_dir):
     land(data_dir, "monthly_rows", [may(year, 1, 1, 5, series_id=n) for year in range(2015, 2026) for n in (4, 3)])
     assert picked(yields.series_clusters(spark, data_dir), "series_id", "cluster_no") == [(3, 1), (4, 1)]
+
+
+def test_a_trend_that_has_not_converged_is_an_error(monkeypatch):
+    monkeypatch.setattr(trends, "_MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        huber_fit(np.array([[[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]]]), np.array([[1.0, 9.0, 2.0]]))
+
+
+def test_the_yield_model_learns_from_large_changes_too(spark, data_dir):
+    rows = []
+    for series_id in range(6):
+        for year in (2012, 2013, 2014, 2016):
+            august = load(f"{year}-08", 100, series_id=series_id, current_year_last_month_yield=98 + series_id)
+            rows += [august, may(year + 1, 1, 1, 295 + series_id + year % 5, series_id=series_id)]
+    land(data_dir, "monthly_rows", rows)
+    assert picked(yields.final_yield_model(spark, data_dir), "predicted_yield") == [(pytest.approx(300, abs=10),)] * 6
