@@ -5,6 +5,7 @@ tell, so this is a small Arrow-batched helper. It sees one page at a time and re
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 from html import unescape
 from html.entities import html5
@@ -19,14 +20,18 @@ from cropledger.functions import ColumnOrName
 
 # The HTML elements that never have content or an end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The elements whose content is not markup, and those that can't hold a heading and so end where one starts.
+_RAW_TEXT_ELEMENTS = ("script", "style", "textarea", "title")
+_ENDED_BY_HEADING = ("h2", "p")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_RAW_TEXT = "|".join(rf"<{name}{_ATTRIBUTES}>.*?</{name}(?=[\s/>])[^>]*+>" for name in _RAW_TEXT_ELEMENTS)
+_NOT_RAW_TEXT = rf"(?!(?:{'|'.join(_RAW_TEXT_ELEMENTS)})[\s/>])"
 _TEXT_THEN_MARKUP = re.compile(
     rf"""([^<]*+(?:<(?![a-z/!?])[^<]*+)*+)                             # text
-    (?: <(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>   # a start or end tag
+    (?: <{_NOT_RAW_TEXT}(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>           # a start or end tag
       | <!--(?:-?>|.*?--!?>)
-      | <script{_ATTRIBUTES}>.*?</script(?=[\s/>])[^>]*+>
-      | <style{_ATTRIBUTES}>.*?</style(?=[\s/>])[^>]*+>
+      | {_RAW_TEXT}
       | <(?:!(?!--)|\?|/(?![a-z]))[^>]*+>                              # a doctype or the like
       | .*                                                             # markup cut off by the page's end
     )""",
@@ -60,21 +65,32 @@ def _per_page(extract: Callable[[str], list[str]]) -> Callable[[ColumnOrName], C
 
 
 def _nodes(page: str) -> list[_Node]:
-    """The page's nodes in document order. An end tag closes the nearest open element of its name."""
+    """The page's nodes in document order. An end tag closes the nearest open element of its name.
+
+    Each element is opened and closed once, so the time is linear however many are left open.
+    """
     nodes: list[_Node] = []
     open_elements: list[str] = []
+    open_counts: Counter[str] = Counter()
+
+    def close(name: str) -> None:
+        remaining = open_counts[name] - 1
+        while open_counts[name] > remaining >= 0:
+            open_counts[open_elements.pop()] -= 1
+
     for text, end_mark, name, attributes in _TEXT_THEN_MARKUP.findall(page):
         if text:
             nodes.append((len(open_elements), "", text))
         name = name.lower()
         if end_mark:
-            if name in open_elements:
-                while open_elements.pop() != name:
-                    pass
+            close(name)
         elif name:
+            for ended in _ENDED_BY_HEADING if name == "h2" else ():
+                close(ended)
             nodes.append((len(open_elements), name, attributes))
             if name not in _VOID_ELEMENTS and not attributes.endswith("/"):
                 open_elements.append(name)
+                open_counts[name] += 1
     return nodes
 
 

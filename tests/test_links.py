@@ -2,11 +2,13 @@
 
 import random
 import re
+import time
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cropledger.functions import markup
 from cropledger.functions.markup import hrefs_under_heading
 from cropledger.functions.urls import resolve_url
 from cropledger.plans.download import links
@@ -47,6 +49,9 @@ RFC_EXAMPLES = {
 }
 
 SCOPES = {
+    "<p>Intro<h2>Releases</h2><p><a href=yes></a><h2>About</h2><a href=no>": ["yes"],
+    "<h2>Latest<a href=no></a><h2>Releases</h2><a href=yes>": ["yes"],
+    "<title><a href=no></title><textarea><a href=no></TEXTAREA><a href=yes>": ["yes"],
     "<a href=no><h2>Releases</h2><a href=yes></a><h2>About</h2><a href=no>": ["yes"],
     "<div><H2 id='x'>\n<b>RELEASES</b>&nbsp;</H2><A HREF='yes'>t</A></div><a href=no>": ["yes"],
     "<h2>Releases</h2><div><h2>May</h2><a href=yes></a></div><a href=too></a><h2></h2><a href=no>": ["yes", "too"],
@@ -180,3 +185,10 @@ def test_exceptions_come_before_name_forms_and_only_the_picks_are_tested(spark,
         (month(name), chosen and f"{FILES}/{chosen}", chosen and chosen == "latest.xls")
         for name, (_, _, chosen) in cases.items()
     ]
+
+
+def test_two_megabytes_of_unclosed_tags_take_seconds():
+    started = time.process_time()
+    nodes = markup._nodes("<li>x</b>" * 150_000 + "<h2><b>" * 100_000 + "<a href=last>")
+    assert markup._hrefs(markup._block(nodes, "releases")) == ["last"]
+    assert time.process_time() - started < 20
