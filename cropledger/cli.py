@@ -12,10 +12,10 @@ from cropledger.domain import CROPS
 from cropledger.jobs import JOBS
 from cropledger.operators.outcomes import tally_statuses
 from cropledger.operators.reconcile import score
-from cropledger.plans.compare.verification import compare_with_published
+from cropledger.plans.compare.verification import compare_exported_panels, compare_with_published
 from cropledger.plans.crawl.chain import crawl_to_reconciliation
 from cropledger.plans.download.harvest import Scope, harvest_reports
-from cropledger.plans.parse.build import build_monthly_panel, parse_store
+from cropledger.plans.parse.build import build_monthly_panel, parse_raw_folder, parse_store
 from cropledger.session import build_session
 from cropledger.sources.output import Output
 
@@ -46,15 +46,20 @@ def _download(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _parse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    parse = parse_store if arguments.from_output else build_monthly_panel
-    panel = parse(spark, arguments.data_dir, arguments.out_dir, arguments.crops)
+    if arguments.from_folder:
+        panel = parse_raw_folder(spark, arguments.data_dir, arguments.from_folder, arguments.out_dir, arguments.crops)
+    else:
+        parse = parse_store if arguments.from_output else build_monthly_panel
+        panel = parse(spark, arguments.data_dir, arguments.out_dir, arguments.crops)
     return panel.groupBy("crop", "origin").count().orderBy("crop", "origin")
 
 
 def _compare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    verdicts = compare_with_published(
-        spark, arguments.data_dir, arguments.out_dir, arguments.crops, arguments.from_output
-    )
+    data_dir, out_dir, crops = arguments.data_dir, arguments.out_dir, arguments.crops
+    if arguments.from_folder:
+        verdicts = compare_exported_panels(spark, data_dir, arguments.from_folder, out_dir, crops)
+    else:
+        verdicts = compare_with_published(spark, data_dir, out_dir, crops, arguments.from_output)
     return score(verdicts).orderBy("crop", "statistic")
 
 
@@ -81,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("out_dir", help="the folder for the tables and files that are written")
     folders.add_argument("--show", type=int, default=20, metavar="ROWS", help="how much of the result to print")
     crops.add_argument("--crops", nargs="+", choices=CROPS, default=CROPS)
-    source.add_argument("--from-output", action="store_true", help="start from what the step before wrote to out_dir")
+    start = source.add_mutually_exclusive_group()
+    start.add_argument("--from-output", action="store_true", help="start from what the step before wrote to out_dir")
+    start.add_argument("--from-folder", metavar="DIR", help="parse raw files, or compare exported panels, found there")
     period.add_argument("--start", type=month, metavar="YYYY-MM", help="leave out earlier months")
     period.add_argument("--end", type=month, metavar="YYYY-MM", help="leave out later months")
     period.add_argument("--run-id", default=uuid.uuid4().hex, help="the id of a stopped run to go on with")

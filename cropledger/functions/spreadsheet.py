@@ -11,3 +11,8 @@ def column_letters(col_no: ColumnOrName) -> Column:
     number = as_column(col_no)
     leading = F.when(number >= 26, F.char(F.floor(number / 26) + (ord("A") - 1)))
     return F.concat_ws("", leading, F.char(number % 26 + ord("A")))
+
+
+def column_number(letters: ColumnOrName) -> Column:
+    """The inverse of :func:`column_letters`."""
+    return F.aggregate(F.split(letters, ""), F.lit(0), lambda number, letter: 26 * number + F.ascii(letter) - 64) - 1

@@ -17,19 +17,14 @@ _OFFICIAL_VALUES = [f"year_minus_1_{measure}" for measure in MEASURES]
 
 
 def annual_basis(monthly_rows: DataFrame) -> DataFrame:
-    """All that the annual table needs: each May's newest load, and a bare row for each end of a pair's span."""
-    return _thin(clean_loads(monthly_rows).select(*MONTH_KEY, "loaded_at", "row_id", *_OFFICIAL_VALUES))
+    """All that the annual table needs: each May's newest load, and bare rows for the ends of a pair's span.
 
-
-def merge_annual_bases(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two annual bases. Neither their order nor a repeat changes the result."""
-    return _thin(stored.unionByName(batch))
-
-
-def _thin(loads: DataFrame) -> DataFrame:
-    mays = loads.where(starts_season("report_month")).where("row_id IS NOT NULL")
-    ends = loads.groupBy(PAIR_KEY).agg(F.expr("explode(array(min(report_month), max(report_month))) AS report_month"))
-    return newest(mays, MONTH_KEY, "loaded_at", "row_id").unionByName(ends, allowMissingColumns=True)
+    The loads are read once, and each task boils a pair's other months down to one row.
+    """
+    is_may = starts_season("report_month")
+    may_load = [F.when(is_may, F.col(name)).alias(name) for name in ("loaded_at", "row_id", *_OFFICIAL_VALUES)]
+    months = F.expr("explode(array_distinct(array(min(report_month), max(report_month)))) AS report_month")
+    return newest(clean_loads(monthly_rows).groupBy(*PAIR_KEY, *may_load).agg(months), MONTH_KEY, "loaded_at", "row_id")
 
 
 def annual_figures(panel: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.functions.dates import period_number
+from cropledger.operators.joins import join_summary
 from cropledger.operators.links import report_links, served_pages
 from cropledger.operators.ranking import top_rows
 
@@ -18,6 +19,10 @@ DOWNLOAD_WAIT_SECONDS = 600
 _MICROS = 1_000_000
 _LINK_KEY = ["series_id", "link_url"]
 
+# Each sighting competes for being its link's first and for being its last.
+SIGHTING_KEY = [*_LINK_KEY, "is_last"]
+SIGHTING_ORDER = "IF(is_last, -1, 1) * unix_micros(fetched_at), fetch_id"
+
 
 def fetch_facts(listing_pages: DataFrame) -> DataFrame:
     """The page fetches without their content."""
@@ -68,21 +73,42 @@ def harvest_sessions(slots: DataFrame) -> DataFrame:
     )
 
 
-def link_sightings(listing_pages: DataFrame) -> DataFrame:
-    """When each report link of a series was first and last seen, on any fetch of any page."""
-    links = report_links(served_pages(listing_pages))
-    return _span_sightings(links.selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at"))
+def session_reach(fetches: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per series with new ``fetches``, the time ``since`` and ``until`` that they and the sessions they touch span."""
+    spans = fetches.groupBy("series_id").agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
+    pause = f"INTERVAL {SESSION_PAUSE_SECONDS} SECONDS"
+    touches = f"FILTER (WHERE ended_at >= since - {pause} AND started_at <= until + {pause})"
+    return (
+        spans.join(sessions, "series_id", "left")
+        .groupBy("series_id")
+        .agg(
+            F.expr(f"least(min(since), min(started_at) {touches}) AS since"),
+            F.expr(f"greatest(max(until), max(ended_at) {touches}) AS until"),
+        )
+    )
+
 
+def session_changes(slots: DataFrame, sessions: DataFrame, reach: DataFrame) -> DataFrame:
+    """The sessions within ``reach`` as the ``slots`` now give them, and the earlier ones as ``superseded``."""
 
-def merge_link_sightings(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two sets of sightings. Neither their order nor a repeat changes the result."""
-    return _span_sightings(stored.unionByName(batch))
+    def within_reach(rows: DataFrame) -> DataFrame:
+        return rows.join(reach, "series_id").where("started_at <= until AND ended_at >= since").drop("since", "until")
 
+    chained = harvest_sessions(within_reach(slots)).withColumn("superseded", F.lit(False))
+    return chained.unionByName(within_reach(sessions).withColumn("superseded", F.lit(True)))
 
-def _span_sightings(sightings: DataFrame) -> DataFrame:
+
+def link_sightings(listing_pages: DataFrame) -> DataFrame:
+    """Each report link on any fetch of any page, once for each value of ``is_last``."""
+    links = report_links(served_pages(listing_pages)).select(*_LINK_KEY, "fetch_id", "report_month", "fetched_at")
+    return links.withColumn("is_last", F.explode(F.lit([False, True])))
+
+
+def sighting_spans(sightings: DataFrame) -> DataFrame:
+    """When each report link of a series was first and last seen, and on which fetch first."""
     spans = sightings.groupBy(_LINK_KEY).agg(
-        F.expr("min(struct(first_seen_at, fetch_id, report_month)) AS first"),
-        F.expr("max(last_seen_at) AS last_seen_at"),
+        F.expr("min(struct(fetched_at AS first_seen_at, fetch_id, report_month)) AS first"),
+        F.expr("max(fetched_at) AS last_seen_at"),
     )
     return spans.select(*_LINK_KEY, "first.fetch_id", "first.report_month", "first.first_seen_at", "last_seen_at")
 
@@ -100,25 +126,42 @@ def link_downloads(report_files: DataFrame) -> DataFrame:
 def match_downloads(links: DataFrame, downloads: DataFrame) -> DataFrame:
     """For each listed link, the earliest download of its address within the expected wait, if any.
 
-    This is an as-of join without pairs. An address's listings and downloads share one timeline,
-    cut into slots as long as the wait. A download is also put in the slot before its own, so
-    each listing finds its match within its own slot.
+    This is an as-of join without pairs. An address's downloads and the distinct instants of its
+    listings share one timeline, which is sorted second by second. A second without a later download
+    takes the first of the seconds that follow, of which only a summary row each is sorted. So
+    however busy an address is, no task gets more than one second of its distinct instants.
     """
-    slot = period_number("fetched_at", DOWNLOAD_WAIT_SECONDS)
-    offers = top_rows(downloads, [*_LINK_KEY, "fetched_at"], "file_id", 1).select(
-        *_LINK_KEY,
-        "fetched_at",
-        F.explode(F.array(slot, slot - 1)).alias("slot"),
-        F.expr("struct(fetched_at, file_id, http_status) AS download"),
+    offers = top_rows(downloads, [*_LINK_KEY, "fetched_at"], "file_id", 1).selectExpr(
+        *_LINK_KEY, "fetched_at", "struct(fetched_at, file_id, http_status) AS offer"
+    )
+    timeline = (
+        links.select(*_LINK_KEY, "fetched_at")
+        .distinct()
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumn("second", F.unix_seconds("fetched_at"))
     )
-    latest_first = Window.partitionBy(*_LINK_KEY, "slot").orderBy(F.desc("fetched_at"))
+    from_then_on = Window.partitionBy(*_LINK_KEY, "second").orderBy(F.desc("fetched_at"))
+    instants = timeline.withColumn("same_second", F.min("offer").over(from_then_on)).where("offer IS NULL")
     wait = f"(unix_micros(download.fetched_at) - unix_micros(fetched_at)) / {_MICROS}"
+    answers = (
+        instants.join(_offers_after_each_second(timeline), [*_LINK_KEY, "second"])
+        .withColumn("download", F.coalesce("same_second", "later"))
+        .selectExpr(*_LINK_KEY, "fetched_at", "download.file_id", "download.http_status", f"{wait} AS wait_seconds")
+        .where(f"wait_seconds <= {DOWNLOAD_WAIT_SECONDS}")
+    )
+    matches = join_summary(links, answers, [*_LINK_KEY, "fetched_at"], "left")
+    return matches.select("fetch_id", "link_url", "fetched_at", "file_id", "http_status", "wait_seconds")
+
+
+def _offers_after_each_second(timeline: DataFrame) -> DataFrame:
+    """The first ``later`` offer within reach. Each second also joins the slot before its own, as long as the wait."""
+    own_slot = F.floor(F.col("second") / DOWNLOAD_WAIT_SECONDS)
+    latest_first = Window.partitionBy(*_LINK_KEY, "slot").orderBy(F.desc("second"))
     return (
-        links.withColumn("slot", slot)
-        .unionByName(offers, allowMissingColumns=True)
-        .withColumn("download", F.last("download", ignorenulls=True).over(latest_first))
-        .where("fetch_id IS NOT NULL")
-        .withColumn("download", F.expr(f"IF({wait} <= {DOWNLOAD_WAIT_SECONDS}, download, NULL)"))
-        .withColumn("wait_seconds", F.expr(wait))
-        .select("fetch_id", "link_url", "fetched_at", "download.file_id", "download.http_status", "wait_seconds")
+        timeline.groupBy(*_LINK_KEY, "second")
+        .agg(F.min("offer").alias("offer"))
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
+        .withColumn("later", F.min("offer").over(latest_first.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("slot") == own_slot)
+        .select(*_LINK_KEY, "second", "later")
     )

@@ -1,7 +1,8 @@
 """The grid of a saved workbook: its first sheet without the header, banner rows and empty cells.
 
-No sheet is gathered in one place. Its cells are grouped into blocks of a bounded number of rows,
-which also drops repeated cells, and only a small summary of each block meets the sheet's others.
+Cells first meet the workbooks that are asked for, so those of replaced files cost nothing more.
+They are then grouped into blocks of a bounded number of rows, which also drops repeated cells, and
+only a small summary of each block meets the sheet's others. No sheet is ever held as a whole.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from cropledger.domain import REPORT_NAME
 from cropledger.functions import evaluated_once
 from cropledger.functions.text import trimmed
+from cropledger.operators.joins import join_summary
 from cropledger.operators.ranking import top_rows
+from cropledger.session import materialize
 from cropledger.sources.rules import CropMarker
 
 # The text in the running head of every sheet. Like the crop's title, it marks a row as a banner.
@@ -30,11 +33,6 @@ def cell_label(cell_text: str) -> Column:
     return F.lower(trimmed(cell_text))
 
 
-def row_block() -> Column:
-    """The block of its sheet that a cell lies in."""
-    return F.expr(f"floor(row_no / {_BLOCK_ROWS})")
-
-
 @dataclass(frozen=True)
 class Grids:
     """The grids in a table of ``cells``, which refer to their workbook by the ``key`` columns.
@@ -48,7 +46,7 @@ class Grids:
 
     def with_columns(self, workbooks: DataFrame) -> DataFrame:
         """Add the ascending ``columns`` that each workbook's grid uses."""
-        return self._per_workbook(workbooks, self._first_sheet_summaries(self._blocks()))
+        return self._per_workbook(workbooks, self._first_sheet_summaries(self._blocks(workbooks)))
 
     def with_labelled_row(self, workbooks: DataFrame, labels: Sequence[str]) -> DataFrame:
         """Add ``columns``, and the ``cells`` of the first row that has ``label_text`` in the first column.
@@ -64,13 +62,13 @@ class Grids:
                     start.col_no, start.row_no, filter(cells, cell -> cell.row_no = start.row_no) AS cells))
             )) AS offered_rows
         """
-        summaries = self._first_sheet_summaries(self._blocks(labels), offered_rows)
+        summaries = self._first_sheet_summaries(self._blocks(workbooks, labels), offered_rows)
         found = self._per_workbook(workbooks, summaries, F.expr("min(offered_rows[label_text]) AS found"))
         return found.withColumn("cells", F.expr("IF(found.col_no = get(columns, 0), found.cells, NULL)")).drop("found")
 
     def numbered_cells(self, workbooks: DataFrame) -> DataFrame:
         """Each workbook's row once per grid cell, with a ``row_rank`` and ``col_rank`` that count without gaps."""
-        blocks = self._blocks()
+        blocks = materialize(self._blocks(workbooks))
         summaries = self._first_sheet_summaries(blocks, "block", "size(array_distinct(grid.row_no)) AS row_count")
         sheet = Window.partitionBy(*self.key, "crop")
         placed = workbooks.join(summaries, [*self.key, "crop"]).withColumns(
@@ -80,7 +78,7 @@ class Grids:
             }
         )
         return (
-            blocks.join(placed, [*self.key, "sheet_pos", "block"])
+            blocks.join(placed, [*self.key, "crop", "sheet_pos", "block"])
             .withColumn("grid", F.expr(f"filter(cells, {_NOT_IN_BANNER})"))
             .withColumn("row_nos", F.expr("sort_array(array_distinct(grid.row_no))"))
             .selectExpr(*workbooks.columns, "rows_above", "row_nos", "columns", "inline_outer(grid)")
@@ -94,41 +92,36 @@ class Grids:
             )
         )
 
-    def _blocks(self, labels: Sequence[str] = ()) -> DataFrame:
-        """Per block of a sheet: its distinct filled ``cells``, its ``label_cells``, and each crop's ``banner_rows``.
+    def _blocks(self, workbooks: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+        """Per block of a sheet: its distinct filled ``cells``, its ``label_cells``, and the rows that are ``banners``.
 
         A block without filled cells stays, since it can still make its sheet the workbook's first.
         """
-        text, row_no = F.col("cell_text"), F.col("row_no")
-        banners = {
-            marker.crop: F.when(text.contains(RUNNING_HEAD) | text.contains(marker.sheet_title), row_no)
-            for marker in self.markers
-        }
+        text = F.col("cell_text")
+        title = F.coalesce(*(F.when(F.col("crop") == marker.crop, marker.sheet_title) for marker in self.markers))
         # Most cells are numbers, too short to be a label.
         may_be_label = F.expr(f"{_IS_FILLED} AND octet_length(cell_text) >= {min(map(len, labels), default=0)}")
         label = cell_label("cell_text")
         facts = F.struct(
             F.expr(f"IF({_IS_FILLED}, struct(row_no, col_no, cell_text), NULL) AS cell"),
             F.when(may_be_label & label.isin(list(labels)), label).alias("label"),
-            *(banner.alias(crop) for crop, banner in banners.items()),
+            F.when(text.contains(RUNNING_HEAD) | text.contains(title), F.col("row_no")).alias("banner"),
         )
-        banner_rows = F.array(*(F.collect_set(f"facts.{crop}") for crop in banners))
         return (
-            self.cells.withColumn("facts", evaluated_once(facts))
-            .groupBy(*self.key, "sheet_pos", row_block().alias("block"))
+            join_summary(self.cells.drop("crop"), workbooks.select(*self.key, "crop").distinct(), self.key)
+            .withColumn("facts", evaluated_once(facts))
+            .groupBy(*self.key, "crop", "sheet_pos", F.expr(f"floor(row_no / {_BLOCK_ROWS}) AS block"))
             .agg(
                 F.expr("collect_set(facts.cell) AS cells"),
                 F.expr("collect_set(nvl2(facts.label, struct(col_no, row_no, facts.label), NULL)) AS label_cells"),
-                F.map_from_arrays(F.lit(list(banners)), banner_rows).alias("banner_rows"),
+                F.expr("collect_set(facts.banner) AS banners"),
             )
         )
 
     def _first_sheet_summaries(self, blocks: DataFrame, *more: str) -> DataFrame:
-        """For each block of each first sheet, and each crop that its workbook might have: the ``columns`` in use."""
-        summaries = (
-            blocks.selectExpr("*", "explode(banner_rows) AS (crop, banners)")
-            .withColumn("grid", F.expr(f"filter(cells, {_NOT_IN_BANNER})"))
-            .selectExpr(*self.key, "crop", "sheet_pos", "banners", "array_distinct(grid.col_no) AS columns", *more)
+        """For each block of each first sheet, the ``columns`` in use."""
+        summaries = blocks.withColumn("grid", F.expr(f"filter(cells, {_NOT_IN_BANNER})")).selectExpr(
+            *self.key, "crop", "sheet_pos", "array_distinct(grid.col_no) AS columns", *more
         )
         return top_rows(summaries, [*self.key, "crop"], "sheet_pos", 1, ranking="rank").drop("rank_no")
 

@@ -28,3 +28,15 @@ def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     should be a stored table and not a long plan.
     """
     return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+
+
+def narrowed_to(wide: DataFrame, ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``wide`` without most rows that the one column of ``ids`` doesn't list, and without a shuffle.
+
+    The range of the ids reaches the scan. Up to ``max_rows`` of them are also broadcast; a longer
+    list rules out too little to be worth a shuffle. So follow this with a join that is exact.
+    """
+    (name,) = ids.columns
+    count, least, greatest = ids.agg(F.count(name), F.min(name), F.max(name)).first()
+    in_range = wide.where(F.col(name).between(least, greatest))
+    return in_range.join(F.broadcast(ids), name, "left_semi") if count <= max_rows else in_range

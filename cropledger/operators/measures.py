@@ -57,11 +57,17 @@ def measures_of_saves(
     rules: Sequence[LabelRule],
 ) -> DataFrame:
     """The measures of the download job's saves, traced to their downloads, and of hand-entered rows."""
-    texts = parse_measure_lines(find_measure_lines(sections, rules))
-    sheets = parse_worksheets(worksheets.select(SAVE_COLUMNS).distinct(), Grids(worksheets, SAVE_KEY, markers), rules)
+    workbooks = worksheets.select(SAVE_COLUMNS).distinct()
+    return measures_of_files(sections, workbooks, Grids(worksheets, SAVE_KEY, markers), manual_rows, rules)
+
+
+def measures_of_files(
+    sections: DataFrame, workbooks: DataFrame, grids: Grids, manual_rows: DataFrame, rules: Sequence[LabelRule]
+) -> DataFrame:
+    """The measures of texts and workbooks, one of each per month and with a ``file_id``, and of hand-entered rows."""
     return (
-        from_origin(texts, "txt", "file_id", evidence="line_text")
-        .unionByName(from_origin(sheets, "xls", "file_id"))
+        from_origin(parse_measure_lines(find_measure_lines(sections, rules)), "txt", "file_id", evidence="line_text")
+        .unionByName(from_origin(parse_worksheets(workbooks, grids, rules), "xls", "file_id"))
         .unionByName(from_origin(parse_manual_rows(manual_rows), "manual", "entry_id"))
     )
 

@@ -18,7 +18,8 @@ def aggregate_with_median(
     two values that are sure to enclose the middle ranks, and every other value is clamped to
     them. That leaves the median as it is, and only a sliver of the distinct values.
 
-    Those two values are broadcast, so ``key`` must have a fixed, small set of values.
+    Those two values are broadcast, so ``key`` must have a fixed, small set of values. The rows are
+    read twice, so they should come from a table and not from a long plan.
     """
     margin = 2 / accuracy
     enclosing = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)

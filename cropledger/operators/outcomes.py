@@ -1,7 +1,7 @@
 """What became of each download task.
 
-Every join of tasks is keyed by series, whose tasks the calendar bounds, and its other side is
-unique by key. So neither a busy series nor the tasks that have no link or file can skew it.
+Every join of tasks is keyed by series or file, whose tasks the calendar bounds, and its other
+side is unique by key. So neither a busy series nor the tasks without a link or file can skew it.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.domain import MONTH_KEY, PAIR_KEY
-from cropledger.operators.joins import join_summary
+from cropledger.operators.joins import join_summary, narrowed_to
 from cropledger.operators.ranking import newest
 from cropledger.operators.sections import cut_sections, downloaded_texts
 from cropledger.operators.titles import titled_sheet_positions
@@ -20,7 +20,7 @@ SAVE_KEY = ["series_id", "saved_path"]
 SAVE_COLUMNS = [*SAVE_KEY, "crop", "report_month", "file_id"]
 LOCATED_SCHEMA = """
     series_id bigint, crop string, report_month date, status string, query_url string,
-    link_url string, file_id bigint, saved_path string, sheet_positions array<int>"""
+    link_url string, file_id bigint, file_month date, saved_path string, sheet_positions array<int>"""
 OUTCOME_SCHEMA = """
     series_id bigint, crop string, report_month date, status string,
     link_url string, file_id bigint, saved_path string"""
@@ -31,27 +31,17 @@ _LINK_KEY = ["series_id", "link_url"]
 _SECTION_KEY = [*PAIR_KEY, "file_id"]
 
 
-def locate_downloads(
-    tasks: DataFrame,
-    sources: DataFrame,
-    report_files: DataFrame,
-    report_cells: DataFrame,
-    markers: Sequence[CropMarker],
-) -> DataFrame:
-    """Follow each task to the newest good download of its link, without reading any report text.
+def choose_downloads(tasks: DataFrame, sources: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Follow each task to the newest good download of its link, without reading any text or cell.
 
-    ``status`` is final unless it is ``text_downloaded``. The result has ``LOCATED_SCHEMA``.
+    ``status`` is final unless it is ``text_downloaded`` or ``workbook_downloaded``. ``file_month`` is
+    the download's own month, which need not be the task's.
     """
-    downloads = newest(
-        report_files.where("http_status = 200").selectExpr("series_id", "url AS link_url", "fetched_at", "file_id"),
-        _LINK_KEY,
-        "fetched_at",
-        "file_id",
-    ).join(titled_sheet_positions(report_cells, markers), "file_id", "left")
-    located = tasks.join(sources.withColumn("has_page", F.lit(True)), MONTH_KEY, "left").join(
-        downloads, _LINK_KEY, "left"
+    good = report_files.where("http_status = 200").selectExpr(
+        "series_id", "url AS link_url", "fetched_at", "file_id", "report_month AS file_month"
     )
-    return located.selectExpr(
+    sourced = tasks.join(sources.withColumn("has_page", F.lit(True)), MONTH_KEY, "left")
+    return sourced.join(newest(good, _LINK_KEY, "fetched_at", "file_id"), _LINK_KEY, "left").selectExpr(
         *MONTH_KEY,
         """
         CASE WHEN known_missing THEN 'known_missing'
@@ -59,24 +49,45 @@ def locate_downloads(
              WHEN kind IS NULL THEN 'no_link'
              WHEN file_id IS NULL THEN 'download_error'
              WHEN kind = 'txt' THEN 'text_downloaded'
-             WHEN titled_sheets IS NULL THEN 'bad_workbook'
-             WHEN size(titled_sheets[crop]) > 0 THEN 'saved_sheets'
-             ELSE 'no_matching_sheet'
+             ELSE 'workbook_downloaded'
         END AS status
         """,
         "query_url",
         "IF(known_missing, NULL, link_url) AS link_url",
         "IF(known_missing, NULL, file_id) AS file_id",
+        "file_month",
         f"format_string('{_SAVED_PATH}', crop, year(report_month), month(report_month), kind) AS saved_path",
-        "titled_sheets[crop] AS sheet_positions",
     )
 
 
-def found_sections(report_files: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
-    """The section, as ``body``, of each downloaded text and crop that has one."""
-    texts = downloaded_texts(report_files).select("series_id", "file_id", "body")
-    sections = cut_sections(texts, markers).where("outcome = 'ok'").selectExpr(*_SECTION_KEY, "section AS body")
-    return sections.dropDuplicates(_SECTION_KEY)
+def locate_sheets(chosen: DataFrame, report_cells: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
+    """Settle the workbook tasks of a stored :func:`choose_downloads`, searching only the workbooks that they chose.
+
+    The result has ``LOCATED_SCHEMA``.
+    """
+    is_workbook = F.col("status") == "workbook_downloaded"
+    titled = titled_sheet_positions(narrowed_to(report_cells, chosen.where(is_workbook).select("file_id")), markers)
+    status = F.expr("""
+        CASE WHEN titled_sheets IS NULL THEN 'bad_workbook'
+             WHEN size(titled_sheets[crop]) > 0 THEN 'saved_sheets'
+             ELSE 'no_matching_sheet'
+        END
+    """)
+    searched = chosen.where(is_workbook).join(titled, "file_id", "left")
+    settled = searched.withColumns({"status": status, "sheet_positions": F.expr("titled_sheets[crop]")})
+    return chosen.where(~is_workbook).unionByName(settled.drop("titled_sheets"), allowMissingColumns=True)
+
+
+def found_sections(chosen: DataFrame, report_files: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
+    """The sections, as ``body``, of the texts that the stored tasks ``chosen`` lead to.
+
+    Their months, which the calendar bounds, and their ids narrow the scan before any text is searched.
+    """
+    tasks = chosen.where("status = 'text_downloaded'")
+    in_months = F.col("report_month").isin(tasks.agg(F.collect_set("file_month")).first()[0])
+    texts = narrowed_to(downloaded_texts(report_files).where(in_months), tasks.select("file_id"))
+    sections = cut_sections(texts.select("series_id", "file_id", "body"), markers).where("outcome = 'ok'")
+    return sections.selectExpr(*_SECTION_KEY, "section AS body").dropDuplicates(_SECTION_KEY)
 
 
 def saved_sections(located: DataFrame, sections: DataFrame) -> DataFrame:
@@ -86,11 +97,12 @@ def saved_sections(located: DataFrame, sections: DataFrame) -> DataFrame:
 
 def saved_worksheets(located: DataFrame, report_cells: DataFrame) -> DataFrame:
     """The cells of the saved workbooks: only the sheets with the crop's title, each cell once."""
-    sheets = located.where("status = 'saved_sheets'").selectExpr(*SAVE_COLUMNS, "explode(sheet_positions) AS sheet_pos")
+    tasks = located.where("status = 'saved_sheets'")
+    sheets = tasks.selectExpr(*SAVE_COLUMNS, "explode(sheet_positions) AS sheet_pos")
     cell = ["sheet_pos", "sheet_name", "row_no", "col_no", "cell_text"]
     # Repeats are dropped by a key other than the join's, which leaves Spark free to split a huge sheet's join.
     return (
-        report_cells.drop("series_id")
+        narrowed_to(report_cells.drop("series_id"), tasks.select("file_id"))
         .join(sheets, ["file_id", "sheet_pos"])
         .groupBy(*SAVE_KEY, "crop", "report_month", *cell)
         .agg(F.expr("max(file_id) AS file_id"))

@@ -76,11 +76,6 @@ def current_rows(monthly_rows: DataFrame) -> DataFrame:
     return newest(clean_loads(monthly_rows), MONTH_KEY, "loaded_at", "row_id")
 
 
-def merge_current_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two sets of current rows. Neither their order nor a repeat changes the result."""
-    return newest(stored.unionByName(batch), MONTH_KEY, "loaded_at", "row_id")
-
-
 def on_calendar(current: DataFrame) -> DataFrame:
     """Current rows on a gap-free calendar, with ``all_missing`` marking the months without any value."""
     calendar = fill_calendar(current.select(*MONTH_KEY, "origin", *VALUE_COLUMNS))

@@ -10,6 +10,7 @@ from cropledger.functions.reshape import stacked
 from cropledger.operators.medians import SKETCH_ACCURACY, aggregate_with_median
 from cropledger.operators.panel import pair_in_month_order, per_measure
 from cropledger.operators.ranking import top_rows
+from cropledger.session import materialize
 
 # A yield beyond this multiple of a pair's typical one, or below this fraction, has lost or gained a digit.
 OFF_SCALE_FACTOR = 3
@@ -106,7 +107,7 @@ def projection_errors(current: DataFrame) -> DataFrame:
         "error", F.expr("abs(try_divide(projection - final, final) * 100)")
     )
     summary = aggregate_with_median(
-        errors,
+        materialize(errors),
         _CALENDAR_MONTH_KEY,
         "error",
         F.expr("count(*) AS pairs"),

@@ -1,6 +1,5 @@
 """Applying the dated label rules to rows that have a ``crop`` and a ``report_month``."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
@@ -8,11 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.functions import constant
 from cropledger.sources.rules import LabelRule
 
 _RULE_BOOK = """
     array<struct<rule_crop string, valid_from date, valid_until date, measure_name string, rule_id bigint,
-                 label_text string, line_pattern string, strip_words array<string>, sheet_width int>>"""
+                 match_kind string, label_text string, line_pattern string, strip_words array<string>,
+                 sheet_width int>>"""
 
 
 def rules_of_kind(rules: Sequence[LabelRule], kind: str) -> list[LabelRule]:
@@ -36,7 +37,7 @@ def with_rules_in_force(rows: DataFrame, rules: Sequence[LabelRule]) -> DataFram
         next_start[rule.crop, rule.measure_name] = rule.valid_from
         derived = {"rule_crop": rule.crop, "valid_until": valid_until, "line_pattern": rule.line_pattern}
         entries.append(asdict(rule) | derived)
-    rule_book = F.from_json(F.lit(json.dumps(entries, default=str)), _RULE_BOOK)
+    rule_book = constant(entries, _RULE_BOOK)
     return (
         rows.where(has_rules(rules))
         .select("*", F.inline(rule_book))

@@ -19,7 +19,7 @@ def parse_worksheets(workbooks: DataFrame, grids: Grids, rules: Sequence[LabelRu
 
     The measure's row is the first whose label stands in the grid's first column, and the vintages
     are the grid's last four columns. A grid whose width is not the rule's is rejected, since its
-    columns can't be trusted; a rule without a width accepts any.
+    columns can't be trusted; a rule without a width accepts any that has room for label and values.
     """
     sheet_rules = rules_of_kind(rules, "xls")
     ruled = with_rules_in_force(workbooks, sheet_rules)
@@ -32,7 +32,7 @@ def parse_worksheets(workbooks: DataFrame, grids: Grids, rules: Sequence[LabelRu
     rows = found.withColumn("tokens", F.transform(value_texts, value_token))
     status = (
         F.when(F.expr("size(columns) = 0"), "no_cells")
-        .when(F.expr("size(columns) <> sheet_width"), "bad_layout")
+        .when(F.expr(f"coalesce(size(columns) <> sheet_width, size(columns) <= {len(VINTAGES)})"), "bad_layout")
         .when(F.isnull("cells"), "label_missing")
         .when(F.exists("tokens", is_bad_value), "bad_number")
         .otherwise("ok")

@@ -19,15 +19,23 @@ def find_measure_lines(sections: DataFrame, rules: Sequence[LabelRule]) -> DataF
     ``line_no`` and ``line_text`` take the place of ``body`` and are null if no line has the label.
     """
     cleaned = sections.withColumn("plain_text", plain_table_text("body"))
-    ruled = with_rules_in_force(cleaned, rules_of_kind(rules, "txt"))
-    return ruled.withColumn("whole_line", F.expr("regexp_extract(plain_text, line_pattern, 0)")).selectExpr(
-        *(name for name in sections.columns if name != "body"),
-        "measure_name",
-        "rule_id",
-        "strip_words",
-        r"IF(whole_line <> '', int(array_position(split(plain_text, '\n'), whole_line)), NULL) AS line_no",
-        r"IF(whole_line <> '', regexp_replace(whole_line, r'(?U)\A\s+', ''), NULL) AS line_text",
+    text_rules = rules_of_kind(rules, "txt")
+    # Spark compiles a literal pattern once, but one from a column whenever it changes between rows.
+    searches = (
+        F.when(F.col("line_pattern") == pattern, F.regexp_extract("plain_text", pattern, 0))
+        for pattern in sorted({rule.line_pattern for rule in text_rules})
     )
+    found = with_rules_in_force(cleaned, text_rules).withColumn("whole_line", F.coalesce(*searches, F.lit("")))
+    kept = (name for name in sections.columns if name != "body")
+    return found.select(*kept, "measure_name", "rule_id", "strip_words", *located_line())
+
+
+def located_line() -> list[Column]:
+    """The ``line_no`` and ``line_text`` of ``whole_line``, a line of ``plain_text`` or empty if none was found."""
+    return [
+        F.expr(r"IF(whole_line <> '', int(array_position(split(plain_text, '\n'), whole_line)), NULL) AS line_no"),
+        F.expr(r"IF(whole_line <> '', regexp_replace(whole_line, r'(?U)\A\s+', ''), NULL) AS line_text"),
+    ]
 
 
 def current_measure_lines(saved_files: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:

@@ -22,7 +22,7 @@ def cells_of_titled_sheets(cells: DataFrame, markers: Sequence[CropMarker], work
     """Every distinct cell of the sheets that carry a crop's title, once per such ``crop``."""
     sheet_key = [workbook_id, "sheet_pos"]
     titled = title_cells(cells.select(*sheet_key, "col_no", "cell_text"), markers)
-    return cells.distinct().join(titled.select(*sheet_key, "crop").distinct(), sheet_key)
+    return cells.join(titled.select(*sheet_key, "crop").distinct(), sheet_key).distinct()
 
 
 def summarize_titled_sheets(kept_cells: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:

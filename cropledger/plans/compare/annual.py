@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS, checked_crops
+from cropledger.domain import CROPS
 from cropledger.operators import annual, charts
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
@@ -20,13 +19,7 @@ def annual_final(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
 ) -> DataFrame:
     """Each season's official areas and yield, with abandonment and change of yield. Writes ``annual_final``."""
-    return publish_annual(derive_annual(spark, data_dir), Output(spark, out_dir), crops)
-
-
-def publish_annual(figures: DataFrame, output: Output, crops: Sequence[str] = CROPS) -> DataFrame:
-    """Write the figures of ``crops`` to ``annual_final`` and return them. Other crops' folders are left as they are."""
-    chosen = F.col("crop").isin(checked_crops(crops))
-    return output.write("annual_final", figures.where(chosen), ["crop"]).where(chosen)
+    return Output(spark, out_dir).write_crops("annual_final", derive_annual(spark, data_dir), crops)
 
 
 def crop_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS
+from cropledger.domain import CROPS, MONTH_KEY
 from cropledger.operators import reconcile
 from cropledger.operators.annual import annual_figures
 from cropledger.operators.panel import PANEL_SCHEMA
-from cropledger.plans.compare.annual import derive_annual, publish_annual
+from cropledger.plans.compare.annual import derive_annual
+from cropledger.plans.panel.exports import read_exported_panels
+from cropledger.session import materialize
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
 
@@ -37,14 +38,28 @@ def compare_with_published(
         figures = annual_figures(output.read("monthly_panel", PANEL_SCHEMA))
     else:
         figures = derive_annual(spark, data_dir)
-    published = read_table(spark, data_dir, "published_figures").where(F.col("crop").isin(*crops))
-    return publish_verdicts(reconcile.reconcile(publish_annual(figures, output, crops), published), output)
+    return _publish_comparison(figures, data_dir, output, crops)
 
 
-def publish_verdicts(verdicts: DataFrame, output: Output) -> DataFrame:
-    """Write ``reconciliation``, and its ``mismatches`` as a report. They don't fail the run."""
-    reconciliation = output.write("reconciliation", verdicts)
-    output.write("mismatches", reconciliation.where("verdict = 'mismatch'"))
+def compare_exported_panels(
+    spark: SparkSession, data_dir: str, panel_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
+) -> DataFrame:
+    """Like :func:`compare_with_published`, from the panel workbooks and CSV files in ``panel_dir`` alone.
+
+    Analysts may have corrected those files by hand. What can't be used of them goes to
+    ``panel_rejects`` with its reason, and counts as blank.
+    """
+    output = Output(spark, out_dir)
+    rows = materialize(read_exported_panels(spark, panel_dir))
+    rejects = rows.where("problem IS NOT NULL").selectExpr("path", *MONTH_KEY, "problem AS reason")
+    output.write("panel_rejects", rejects)
+    return _publish_comparison(annual_figures(rows.dropna(subset=MONTH_KEY)), data_dir, output, crops)
+
+
+def publish_verdicts(verdicts: DataFrame, output: Output, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Write ``reconciliation`` for ``crops``, and its ``mismatches`` as a report. They don't fail the run."""
+    reconciliation = output.write_crops("reconciliation", verdicts, crops)
+    output.write_crops("mismatches", reconciliation.where("verdict = 'mismatch'"), crops)
     return reconciliation
 
 
@@ -67,6 +82,12 @@ def published_self_check(spark: SparkSession, data_dir: str, tolerance: float =
     return reconcile.check_editions(read_table(spark, data_dir, "published_figures"), tolerance)
 
 
+def _publish_comparison(figures: DataFrame, data_dir: str, output: Output, crops: Sequence[str]) -> DataFrame:
+    annual = output.write_crops("annual_final", figures, crops)
+    published = read_table(output.spark, data_dir, "published_figures")
+    return publish_verdicts(reconcile.reconcile(annual, published), output, crops)
+
+
 def _verdicts(spark: SparkSession, data_dir: str, tolerance: float) -> DataFrame:
     published = read_table(spark, data_dir, "published_figures")
     return reconcile.reconcile(derive_annual(spark, data_dir), published, tolerance)

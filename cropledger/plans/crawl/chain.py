@@ -2,6 +2,9 @@
 
 Each stage reads the tables of the stage before and records its counts once its own are written.
 Given the ``run_id`` of a run that was stopped, a job goes on with the first unfinished stage.
+
+A run's panel holds only what that run has saved. So a run for a period writes its panel and
+verdicts to ``periods/FIRST_LAST``, and leaves those of the whole history as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,6 @@ from cropledger.operators.annual import ANNUAL_SCHEMA, annual_figures
 from cropledger.operators.joins import join_summary
 from cropledger.operators.measures import measures_of_saves
 from cropledger.operators.panel import PANEL_SCHEMA
-from cropledger.plans.compare.annual import publish_annual
 from cropledger.plans.compare.verification import publish_verdicts
 from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, DownloadRun, Harvest, Scope
 from cropledger.plans.parse.build import publish_panel
@@ -30,7 +32,8 @@ class Crawl:
     def __init__(self, data_dir: str, output: Output, scope: Scope | None = None):
         self._spark, self._data_dir, self._output = output.spark, data_dir, output
         self._harvest = Harvest(output.spark, data_dir, scope)
-        self._in_scope = F.col("crop").isin(*self._harvest.scope.crops)
+        self._crops, period = self._harvest.scope.crops, self._harvest.scope.period
+        self._results = Output(output.spark, output.path(f"periods/{period}")) if period else output
         self._download = DownloadRun(self._harvest, output)
 
     def run(self, last_stage: str = STAGES[-1]) -> None:
@@ -41,15 +44,18 @@ class Crawl:
 
     def panel(self) -> DataFrame:
         """The monthly panel of the run's crops, as written."""
-        return self._output.read("monthly_panel", PANEL_SCHEMA).where(self._in_scope)
+        return self._written("monthly_panel", PANEL_SCHEMA)
 
     def annual(self) -> DataFrame:
         """The annual table of the run's crops, as written."""
-        return self._output.read("annual_final", ANNUAL_SCHEMA).where(self._in_scope)
+        return self._written("annual_final", ANNUAL_SCHEMA)
 
     def reconciliation(self) -> DataFrame:
-        """The verdicts as written."""
-        return self._output.read("reconciliation", reconcile.RECONCILIATION_SCHEMA)
+        """The verdicts on the run's crops, as written."""
+        return self._written("reconciliation", reconcile.RECONCILIATION_SCHEMA)
+
+    def _written(self, name: str, schema: str) -> DataFrame:
+        return self._results.read(name, schema).where(F.col("crop").isin(*self._crops))
 
     def _check_requests(self) -> Counts:
         self._download.check_requests()
@@ -59,16 +65,16 @@ class Crawl:
         return _count(self._download.finish(), "saved_path IS NULL AND status <> 'known_missing'")
 
     def _build_panel(self) -> Counts:
-        publish_panel(self._parse_saves(), self._output)
-        return {"rows": self.panel().count(), "rejects": self._output.read("parse_rejects", "reason string").count()}
+        panel = publish_panel(self._parse_saves(), self._results, self._crops)
+        return {"rows": panel.count(), "rejects": self._written("parse_rejects", "crop string").count()}
 
     def _derive_annual(self) -> Counts:
-        annual = publish_annual(annual_figures(self.panel()), self._output, self._harvest.scope.crops)
+        annual = self._results.write_crops("annual_final", annual_figures(self.panel()), self._crops)
         return _count(annual, "coalesce(planted_area, harvested_area, yield) IS NULL")
 
     def _verify(self) -> Counts:
-        published = read_table(self._spark, self._data_dir, "published_figures").where(self._in_scope)
-        verdicts = publish_verdicts(reconcile.reconcile(self.annual(), published), self._output)
+        published = read_table(self._spark, self._data_dir, "published_figures")
+        verdicts = publish_verdicts(reconcile.reconcile(self.annual(), published), self._results, self._crops)
         return _count(verdicts, "verdict = 'mismatch'")
 
     def _parse_saves(self) -> DataFrame:

@@ -14,7 +14,7 @@ from cropledger.session import cached, materialize
 from cropledger.sources.files import write_files
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers
-from cropledger.sources.tables import read_spread, read_table
+from cropledger.sources.tables import read_table
 from cropledger.sources.xls import decode_workbooks
 
 
@@ -37,7 +37,8 @@ def crop_sections(
     dated = texts.selectExpr("file_id", "year(report_month) AS report_year", "body")
     sections = cut_sections(dated, markers).dropDuplicates(["file_id", "crop"])
     folders = ["crop", "report_year"]
-    written = Output(spark, out_dir).write("crop_sections", sections.hint("rebalance", *folders), folders)
+    replaced = [f"crop={crop}" if year is None else f"crop={crop}/report_year={year}" for crop in checked_crops(crops)]
+    written = Output(spark, out_dir).write("crop_sections", sections.hint("rebalance", *folders), folders, replaced)
     return written.drop("report_year")
 
 
@@ -52,7 +53,7 @@ def matching_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The worksheets that carry a crop's title. Writes their cells to ``matching_cells``, in a folder per crop."""
     markers = read_crop_markers(spark, data_dir)
     kept_cells = cells_of_titled_sheets(read_table(spark, data_dir, "report_cells"), markers, "file_id")
-    return summarize_titled_sheets(Output(spark, out_dir).write("matching_cells", kept_cells, ["crop"]), markers)
+    return summarize_titled_sheets(Output(spark, out_dir).write_crops("matching_cells", kept_cells), markers)
 
 
 def workbook_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,12 +74,13 @@ def workbook_crop_extract(spark: SparkSession, data_dir: str, out_dir: str | Non
     blobs = read_table(spark, data_dir, "workbook_blobs")
     decoded = materialize(_decoded(spark, data_dir))
     workbooks = crop_workbooks(cells_of_titled_sheets(_cells(decoded), markers, "blob_id"))
-    saved = output.write("crop_workbook_index", write_files(workbooks, output.path("crop_workbooks")))
+    with output.replacing("crop_workbooks") as folder:
+        saved = output.write("crop_workbook_index", write_files(workbooks, folder))
     return extraction_outcomes(blobs, _unreadable(decoded), saved, [marker.crop for marker in markers])
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_workbooks(read_spread(spark, data_dir, "workbook_blobs", "blob_id"))
+    return decode_workbooks(read_table(spark, data_dir, "workbook_blobs"))
 
 
 def _cells(decoded: DataFrame) -> DataFrame:

@@ -3,18 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, checked_crops
 from cropledger.operators import links, outcomes
 from cropledger.operators.requests import refused_requests, validate_requests
 from cropledger.plans.download.requests import harvest_tasks
-from cropledger.session import fresh_folder, run_together
+from cropledger.session import fresh_folder, materialize, run_together
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers
-from cropledger.sources.tables import read_spread, read_table
+from cropledger.sources.tables import read_table
 
 DOWNLOADS, OUTCOMES = "task_downloads", "task_outcomes"
 
@@ -39,12 +40,18 @@ class Scope:
         if self.start and self.end and self.end < self.start.replace(day=1):
             raise ValueError(f"the end month {self.end:%Y-%m} lies before the start month {self.start:%Y-%m}")
 
-    def of_tasks(self, tasks: DataFrame) -> DataFrame:
-        """The tasks of the chosen crops from the start to the end month, both included."""
-        tasks = tasks.where(F.col("crop").isin(*self.crops))
+    @property
+    def period(self) -> str | None:
+        """A name for the months from start to end, such as ``2020-01_last``; None if all months count."""
+        first, last = (f"{day:%Y-%m}" if day else name for day, name in ((self.start, "first"), (self.end, "last")))
+        return f"{first}_{last}" if self.start or self.end else None
+
+    def covers_task(self) -> Column:
+        """Whether a task is for one of the crops, and from the start to the end month, both included."""
+        covered = F.col("crop").isin(*self.crops)
         if self.start:
-            tasks = tasks.where(F.col("report_month") >= self.start.replace(day=1))
-        return tasks.where(F.col("report_month") <= self.end) if self.end else tasks
+            covered &= F.col("report_month") >= self.start.replace(day=1)
+        return covered & (F.col("report_month") <= self.end) if self.end else covered
 
     def of_fetches(self, fetches: DataFrame) -> DataFrame:
         """The pages or files that had been fetched in time."""
@@ -65,33 +72,39 @@ class Harvest:
         """All requests, validated."""
         return validate_requests(read_table(self._spark, self._data_dir, "harvest_requests"))
 
-    def located(self) -> DataFrame:
-        """Each task followed as far as its download."""
-        tasks = self.scope.of_tasks(harvest_tasks(self._spark, self._data_dir))
-        pages = self.scope.of_fetches(read_spread(self._spark, self._data_dir, "listing_pages", *links.PAGE_KEY))
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """Each task followed as far as its download, as a table from which the texts and cells are narrowed."""
+        tasks = harvest_tasks(self._spark, self._data_dir).where(self.scope.covers_task())
+        pages = self.scope.of_fetches(read_table(self._spark, self._data_dir, "listing_pages"))
         sources = links.choose_sources(links.current_pages(pages))
-        return outcomes.locate_downloads(tasks, sources, self.report_files, self.report_cells, self.markers)
+        return materialize(outcomes.choose_downloads(tasks, sources, self.report_files))
+
+    def located(self) -> DataFrame:
+        """Each task with its download and, if that is a workbook, with the sheets of its crop."""
+        return outcomes.locate_sheets(self.chosen, self.report_cells, self.markers)
 
-    def sections(self) -> DataFrame:
-        """The sections that the downloaded texts have."""
-        return outcomes.found_sections(self.report_files, self.markers)
+    def sections(self, tasks: DataFrame) -> DataFrame:
+        """The sections of the texts that ``tasks`` have chosen."""
+        return outcomes.found_sections(tasks, self.report_files, self.markers)
 
 
 class DownloadRun:
     """One run of the download job. A run that is opened again skips the stages it has finished.
 
-    A save replaces the earlier one of its series and path, and nothing else.
+    A save replaces the earlier one of its series and path, and the outcomes those within the scope.
     """
 
     def __init__(self, harvest: Harvest, output: Output):
         self._harvest, self._output = harvest, output
+        self._own_tables = Output(output.spark, output.path(f"runs/{output.run_id}"))
 
     def finish(self) -> DataFrame:
         """Do all stages that remain, and return every task's outcome."""
         run_together(self._output.spark, self.check_requests, self.locate_downloads)
         run_together(self._output.spark, self.save_sections, self.save_worksheets)
-        self._output.write_stage(OUTCOMES, lambda: outcomes.settle_tasks(self.located(), self.own_saves(SECTIONS)))
-        return self._output.read(OUTCOMES, outcomes.OUTCOME_SCHEMA)
+        self._output.stage(OUTCOMES, self._record_outcomes)
+        return self._output.read(OUTCOMES, outcomes.OUTCOME_SCHEMA).where(self._harvest.scope.covers_task())
 
     def check_requests(self) -> None:
         """Set the refused requests aside."""
@@ -99,11 +112,15 @@ class DownloadRun:
 
     def locate_downloads(self) -> None:
         """Fix which download each task uses, so that a restart goes on with the same ones."""
-        self._output.write_stage(DOWNLOADS, self._harvest.located)
+
+        def locate() -> None:
+            self._own_tables.write(DOWNLOADS, self._harvest.located())
+
+        self._output.stage(DOWNLOADS, locate)
 
     def save_sections(self) -> None:
         """Merge the tasks' sections into the store."""
-        self._save(SECTIONS, lambda: outcomes.saved_sections(self.located(), self._harvest.sections()))
+        self._save(SECTIONS, lambda: outcomes.saved_sections(self.located(), self._harvest.sections(self.located())))
 
     def save_worksheets(self) -> None:
         """Merge the tasks' worksheets into the store."""
@@ -111,12 +128,20 @@ class DownloadRun:
 
     def located(self) -> DataFrame:
         """The tasks with the downloads that this run has fixed for them."""
-        return self._output.read(DOWNLOADS, outcomes.LOCATED_SCHEMA)
+        return self._own_tables.read(DOWNLOADS, outcomes.LOCATED_SCHEMA)
 
     def own_saves(self, table: str) -> DataFrame:
         """The rows that this run has put into one of the store's tables."""
         return self._output.stored_table(table).read().where(F.col("run_id") == self._output.run_id)
 
+    def _record_outcomes(self) -> None:
+        scope = self._harvest.scope
+        settled = outcomes.settle_tasks(self.located(), self.own_saves(SECTIONS))
+        if scope.period and self._output.has(OUTCOMES):
+            earlier = self._output.read(OUTCOMES, outcomes.OUTCOME_SCHEMA)
+            settled = settled.unionByName(earlier.where(~scope.covers_task()))
+        self._output.write_crops(OUTCOMES, settled, scope.crops)
+
     def _save(self, table: str, saves: Callable[[], DataFrame]) -> None:
         def merge() -> None:
             batch = saves().withColumn("run_id", F.lit(self._output.run_id))
@@ -139,8 +164,8 @@ def harvest_reports(
     ``crops``, ``start`` and ``end`` narrow the requested work. A task that fails gets a status
     that says where, and affects no other. Pass a stopped run's ``run_id`` to let it go on.
 
-    Writes ``refused_requests``, ``task_downloads`` and ``task_outcomes``, and merges the saves into the
-    stored tables ``saved_sections`` and ``saved_worksheets``.
+    Writes ``refused_requests`` and its own part of ``task_outcomes``, and merges the saves into the
+    stored tables ``saved_sections`` and ``saved_worksheets``. Only the chosen downloads are searched.
     """
     harvest = Harvest(spark, data_dir, Scope(crops, start, end))
     return DownloadRun(harvest, Output(spark, out_dir, run_id)).finish()
@@ -177,7 +202,7 @@ def stored_saves(output: Output) -> DataFrame:
 def harvest_status_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download job's outcomes counted by crop, report year and status. Nothing is saved."""
     harvest = Harvest(spark, data_dir)
-    return outcomes.tally_statuses(outcomes.settle_tasks(harvest.located(), harvest.sections()))
+    return outcomes.tally_statuses(outcomes.settle_tasks(harvest.located(), harvest.sections(harvest.chosen)))
 
 
 def fetch_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import MONTH_KEY
 from cropledger.operators import links
-from cropledger.sources.tables import read_spread
+from cropledger.sources.tables import read_table
 
 
 def web_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of arbitrary web pages, made absolute, to look for report sources on other sites."""
-    return links.page_links(read_spread(spark, data_dir, "pages", "page_id"))
+    return links.page_links(read_table(spark, data_dir, "pages"))
 
 
 def release_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.current_pages(read_spread(spark, data_dir, "listing_pages", *links.PAGE_KEY))
+    return links.current_pages(read_table(spark, data_dir, "listing_pages"))

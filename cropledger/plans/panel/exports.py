@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA
-from cropledger.operators.workbook_files import panel_rows_in, panel_workbooks
+from cropledger.operators.joins import join_summary
+from cropledger.operators.workbook_files import checked_panel_rows, panel_rows_in, panel_workbooks
 from cropledger.plans.panel.checks import calendar_panel
 from cropledger.sources.files import read_files, write_files
 from cropledger.sources.output import Output
@@ -15,13 +16,13 @@ _WORKBOOK_PATH = rf"/(-?\d+)/({'|'.join(CROPS)})_[^/]*\z"
 
 def panel_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the gap-free panel to ``panel_csv``, check that every row can be read back, and return those rows."""
-    folder = Output(spark, out_dir).replaceable_path("panel_csv")
-    written = _write_panel_csv(calendar_panel(spark, data_dir), folder)
-    exported = read_panel_csv(spark, folder)
-    read = exported.count()
-    if read != written:
-        raise OSError(f"{written} rows were written to {folder}, but {read} can be read back")
-    return exported
+    output = Output(spark, out_dir)
+    with output.replacing("panel_csv") as folder:
+        written = _write_panel_csv(calendar_panel(spark, data_dir), folder)
+        read = read_panel_csv(spark, folder).count()
+        if read != written:
+            raise OSError(f"{written} rows were written to {folder}, but {read} can be read back")
+    return read_panel_csv(spark, output.path("panel_csv"))
 
 
 def read_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,23 +34,49 @@ def read_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
 def panel_workbook_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each pair's panel to ``panel_workbooks/SERIES_ID/CROP_FIRSTYEAR_LASTYEAR.xlsx``.
 
-    Returns the list of those files, which is also written as ``panel_workbook_index``. When a pair's
-    years change, so does its file name; the earlier file stays, and only the list tells which is current.
+    Returns the list of those files, which is also written as ``panel_workbook_index``. Each export
+    is a whole new tree, so no workbook of an earlier one stays when a pair's years change its name.
     """
-    output = Output(spark, out_dir)
-    written = write_files(panel_workbooks(calendar_panel(spark, data_dir)), output.path("panel_workbooks"))
-    return output.write("panel_workbook_index", written).drop("path")
+    return export_panel_workbooks(calendar_panel(spark, data_dir), Output(spark, out_dir))
+
+
+def export_panel_workbooks(calendar: DataFrame, output: Output) -> DataFrame:
+    """Write the workbooks of any gap-free panel, as :func:`panel_workbook_export` describes."""
+    with output.replacing("panel_workbooks") as folder:
+        return output.write("panel_workbook_index", write_files(panel_workbooks(calendar), folder)).drop("path")
 
 
 def read_panel_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read a tree of ``SERIES_ID/CROP_*.xlsx`` panels, for instance after analysts have corrected them.
 
-    A row that can't be used has a ``problem`` instead of values.
+    A row that can't be used, or whose month occurs again, has a ``problem`` instead of values.
     """
-    files = read_files(spark, folder, "*.xlsx")
+    return checked_panel_rows(_workbook_cells(spark, folder)).drop("path")
+
+
+def read_exported_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_panel_workbooks`, for the workbooks and the CSV files of a tree, with each row's ``path``."""
+    return checked_panel_rows(_workbook_cells(spark, folder).unionByName(_csv_cells(spark, folder)))
+
+
+def _workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     series_id, crop = (F.regexp_extract("path", _WORKBOOK_PATH, group) for group in (1, 2))
-    named = files.where(F.col("path").rlike(_WORKBOOK_PATH))
-    return panel_rows_in(named.select(series_id.try_cast("bigint").alias("series_id"), crop.alias("crop"), "content"))
+    files = read_files(spark, folder, "*.xlsx")
+    return panel_rows_in(files.select("path", series_id.alias("series_id"), crop.alias("crop"), "content"))
+
+
+def _csv_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line as text. A file without the header gives one row that says so."""
+    names = [*PAIR_KEY, "time", *VALUE_COLUMNS]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "surplus"]))
+    lines = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").csv(folder)
+    lines = lines.withColumns({"path": F.col("_metadata.file_path"), "is_header": F.array(names) == F.lit(names)})
+    files = lines.groupBy("path").agg(F.expr("bool_or(is_header) AS is_panel"))
+    rows = join_summary(lines.where("NOT is_header"), files.where("is_panel"), ["path"])
+    # A stray comma, as in 1,012, shifts the values; the surplus field then spoils the last one.
+    last = F.concat_ws(",", F.coalesce(names[-1], F.lit("")), "surplus")
+    rows = rows.withColumn(names[-1], last).drop("is_header", "surplus")
+    return rows.unionByName(files.where("NOT is_panel"), allowMissingColumns=True)
 
 
 def _write_panel_csv(calendar: DataFrame, folder: str) -> int:
@@ -58,6 +85,5 @@ def _write_panel_csv(calendar: DataFrame, folder: str) -> int:
     written = Observation()
     in_order = rows.sortWithinPartitions("for_crop", "series_id", "time")
     counted = in_order.observe(written, F.expr("count(*) AS row_count"))
-    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("for_crop").csv(folder, header=True)
+    counted.write.partitionBy("for_crop").csv(folder, header=True)
     return written.get.get("row_count", 0)

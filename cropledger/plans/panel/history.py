@@ -5,40 +5,36 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.domain import VALUE_COLUMNS
+from cropledger.domain import MONTH_KEY, VALUE_COLUMNS
 from cropledger.operators import loads
-from cropledger.operators.panel import current_rows, merge_current_rows
+from cropledger.operators.panel import clean_loads, current_rows
 from cropledger.sources.output import Output
-from cropledger.sources.stored_table import StoredTable
+from cropledger.sources.stored_table import Winner
 from cropledger.sources.tables import read_table
 
 STORED_PANEL = "current_panel"
 
+# The newest load of a month wins, so a late, repeated or restarted batch does no harm.
+NEWEST_LOAD = Winner(MONTH_KEY, "loaded_at DESC, row_id DESC")
+
 # Unless told otherwise, an upsert shows the effect of the loads from this instant on.
 UPSERT_CUTOFF = datetime(2020, 1, 1, tzinfo=UTC)
 
 
-def merge_loads(panel: StoredTable, monthly_rows: DataFrame) -> None:
-    """Merge loads into a stored panel, rewriting only the report years that they touch.
-
-    The newest load of a month wins, so a late, repeated or restarted batch does no harm.
-    """
-    panel.merge(current_rows(monthly_rows), merge_current_rows)
-
-
 def panel_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = UPSERT_CUTOFF
 ) -> DataFrame:
     """Store the panel as it stood at ``cutoff``, merge the later loads into it, and show what they changed.
 
-    Each row of the stored ``current_panel`` is returned as inserted, kept, unchanged or updated.
+    Each row of the stored ``current_panel`` is returned as inserted, kept, unchanged or updated,
+    against the loads before ``cutoff``, so that a repeated merge gives the same labels.
     """
     monthly_rows = read_table(spark, data_dir, "monthly_rows")
-    panel = Output(spark, out_dir).stored_table(STORED_PANEL)
-    merge_loads(panel, monthly_rows.where(F.col("loaded_at") < cutoff))
-    before = panel.read()
-    merge_loads(panel, monthly_rows.where(F.col("loaded_at") >= cutoff))
-    return loads.compare_panels(before, panel.read())
+    earlier, later = (monthly_rows.where(test) for test in (F.col("loaded_at") < cutoff, F.col("loaded_at") >= cutoff))
+    panel = Output(spark, out_dir).stored_table(STORED_PANEL, winner=NEWEST_LOAD)
+    panel.upsert(clean_loads(earlier))
+    panel.upsert(clean_loads(later))
+    return loads.compare_panels(current_rows(earlier), panel.read())
 
 
 def panel_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

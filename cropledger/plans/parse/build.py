@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS, checked_crops
+from cropledger.domain import CROPS, MONTH_KEY, checked_crops
+from cropledger.operators import raw_files
 from cropledger.operators.gaps import panel_findings, repeated_months
-from cropledger.operators.measures import measures_of_saves, rejected_measures
+from cropledger.operators.grids import Grids
+from cropledger.operators.measures import measures_of_files, measures_of_saves, rejected_measures
 from cropledger.operators.panel import assemble_panel, widen
 from cropledger.operators.saved_files import stray_files
 from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS
 from cropledger.plans.parse.measures import RawFolders
-from cropledger.session import run_together
+from cropledger.session import materialize, run_together
+from cropledger.sources.files import read_files
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers, read_label_rules
 from cropledger.sources.tables import read_table
@@ -27,20 +30,18 @@ def build_monthly_panel(
     job. Writes ``monthly_panel`` and ``parsed_measures``, and what needs a look to ``stray_files``,
     ``parse_rejects`` and ``panel_findings``.
     """
-    chosen = F.col("crop").isin(checked_crops(crops))
     output = Output(spark, out_dir)
     raw = RawFolders(spark, data_dir)
     panel, _ = run_together(
         spark,
-        lambda: publish_panel(raw.all_measures().where(chosen), output),
+        lambda: publish_panel(raw.all_measures(), output, crops),
         lambda: output.write("stray_files", stray_files(raw.saves)),
     )
-    return panel.where(chosen)
+    return panel
 
 
 def parse_store(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequence[str] = CROPS) -> DataFrame:
     """Like :func:`build_monthly_panel`, from all that download runs have saved in ``out_dir`` so far."""
-    chosen = F.col("crop").isin(checked_crops(crops))
     output = Output(spark, out_dir)
     sections, worksheets = (output.stored_table(name).read() for name in (SECTIONS, WORKSHEETS))
     measures = measures_of_saves(
@@ -50,26 +51,60 @@ def parse_store(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequenc
         read_crop_markers(spark, data_dir),
         read_label_rules(spark, data_dir),
     )
-    return publish_panel(measures.where(chosen), output).where(chosen)
+    return publish_panel(measures, output, crops)
+
 
+def parse_raw_folder(
+    spark: SparkSession, data_dir: str, raw_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
+) -> DataFrame:
+    """Like :func:`build_monthly_panel`, from the files ``SERIES_ID/CROP/CROP_YYYY_MM.txt`` and ``.xls`` in ``raw_dir``.
 
-def publish_panel(measures: DataFrame, output: Output) -> DataFrame:
+    Only their paths and bytes count; ``data_dir`` gives the rule books and the hand-entered rows.
+    Other names go to ``stray_paths`` and files that can't be read to ``unreadable_files``, each with
+    the reason; a file of no bytes is as good as absent. ``raw_file_index`` has the path behind each
+    ``source_id``.
+    """
+    output = Output(spark, out_dir)
+    files = read_files(spark, raw_dir, "*")
+    reports = raw_files.report_files(files).where(F.col("crop").isin(checked_crops(crops)))
+    texts, cells, index, _ = run_together(
+        spark,
+        lambda: materialize(raw_files.decoded_texts(reports)),
+        lambda: materialize(raw_files.first_sheet_cells(reports)),
+        lambda: output.write_crops("raw_file_index", reports.drop("content"), crops),
+        lambda: output.write("stray_paths", raw_files.stray_paths(files)),
+    )
+    problems = texts.select("file_id", "problem").union(cells.select("file_id", "problem")).where("problem IS NOT NULL")
+    output.write_crops("unreadable_files", index.join(problems, "file_id"), crops)
+    measures = measures_of_files(
+        texts.where("problem IS NULL"),
+        index.where("kind = 'xls'").join(problems, "file_id", "left_anti").select(*MONTH_KEY, "file_id"),
+        Grids(cells, ["file_id"], read_crop_markers(spark, data_dir)),
+        read_table(spark, data_dir, "manual_rows"),
+        read_label_rules(spark, data_dir),
+    )
+    return publish_panel(measures, output, crops)
+
+
+def publish_panel(measures: DataFrame, output: Output, crops: Sequence[str] = CROPS) -> DataFrame:
     """Assemble the panel from parsed measures, write it, check what was written and return it.
 
-    ``monthly_panel`` has a folder per crop, in which each series' rows are in month order; the
-    folders of other crops are left as they are. ``parsed_measures`` traces every value to its
-    source, ``parse_rejects`` lists the rejected measures, and ``panel_findings`` the months that
-    had several origins or are empty without a known cause.
+    In ``monthly_panel`` each series' rows are in month order. ``parsed_measures`` traces every value
+    to its source, ``parse_rejects`` lists the rejected measures, and ``panel_findings`` the months
+    that had several origins or are empty without a known cause. All four are replaced for ``crops``,
+    also where a crop now has no rows, and stay as they are for the others.
     """
-    measures = output.write("parsed_measures", measures)
+    measures = output.write_crops("parsed_measures", measures, crops)
     in_month_order = assemble_panel(widen(measures)).sortWithinPartitions("crop", "series_id", "report_month")
     panel, _ = run_together(
         output.spark,
-        lambda: output.write("monthly_panel", in_month_order, ["crop"]),
-        lambda: output.write("parse_rejects", rejected_measures(measures)),
+        lambda: output.write_crops("monthly_panel", in_month_order, crops),
+        lambda: output.write_crops("parse_rejects", rejected_measures(measures), crops),
     )
     repeated, _ = run_together(
-        output.spark, repeated_months(panel).first, lambda: output.write("panel_findings", panel_findings(panel))
+        output.spark,
+        repeated_months(panel).first,
+        lambda: output.write_crops("panel_findings", panel_findings(panel), crops),
     )
     if repeated:
         raise ValueError(f"the panel has a month more than once: {repeated}")

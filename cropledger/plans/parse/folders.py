@@ -38,7 +38,8 @@ def section_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export the current texts to the tree ``section_files``, and load that tree as the table ``section_texts``."""
     output = Output(spark, out_dir)
     sections = saved_files.current_saves(saved_files.saved_texts(read_table(spark, data_dir, "saved_files")))
-    export_section_files(sections.where("body <> ''"), output.path("section_files"))
+    with output.replacing("section_files") as folder:
+        export_section_files(sections.where("body <> ''"), folder)
     return output.write("section_texts", scan_section_files(spark, output.path("section_files")))
 
 

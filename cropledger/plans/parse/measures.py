@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import MEASURE_KEY, MONTH_KEY, VINTAGES
 from cropledger.operators import measures, panel, saved_files
-from cropledger.operators.grids import Grids, row_block
+from cropledger.operators.grids import Grids
 from cropledger.operators.sheet_measures import parse_worksheets
 from cropledger.operators.text_measures import current_measure_lines, parse_measure_lines
 from cropledger.sources.output import Output
 from cropledger.sources.rules import CropMarker, LabelRule, read_crop_markers, read_label_rules
-from cropledger.sources.tables import read_spread, read_table
+from cropledger.sources.tables import read_table
 
 
 class RawFolders:
@@ -39,7 +39,7 @@ class RawFolders:
     @cached_property
     def grids(self) -> Grids:
         """The grids of all saved workbooks."""
-        cells = read_spread(self._spark, self._data_dir, "saved_cells", "save_id", row_block())
+        cells = read_table(self._spark, self._data_dir, "saved_cells")
         return Grids(cells, ["save_id"], self.markers)
 
     def sections(self) -> DataFrame:
@@ -48,7 +48,7 @@ class RawFolders:
 
     def lines(self) -> DataFrame:
         """The measure lines of the current texts."""
-        return current_measure_lines(read_spread(self._spark, self._data_dir, "saved_files", "save_id"), self.rules)
+        return current_measure_lines(read_table(self._spark, self._data_dir, "saved_files"), self.rules)
 
     def text_measures(self) -> DataFrame:
         """The measures of the current texts."""
@@ -105,7 +105,7 @@ def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every measure that could not be parsed, with what is needed to repair it. Writes ``parse_rejects``."""
     rejects = measures.rejected_measures(RawFolders(spark, data_dir).all_measures())
-    return Output(spark, out_dir).write("parse_rejects", rejects)
+    return Output(spark, out_dir).write_crops("parse_rejects", rejects)
 
 
 def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ WITH widths AS (
 )
 SELECT series_id, crop, report_month, measure_name,
        CASE WHEN width IS NULL THEN 'no_cells'
-            WHEN width <> sheet_width THEN 'bad_layout'
+            WHEN coalesce(width <> sheet_width, width < 5) THEN 'bad_layout'
             WHEN row_rank IS NULL THEN 'label_missing'
             WHEN is_bad THEN 'bad_number'
             ELSE 'ok'

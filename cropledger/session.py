@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key's join even where the aggregation after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages, texts and cells compress some tenfold, so small splits already hold many seconds of work.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
     # The longer jobs generate several hundred classes, and a stream needs its own again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark describes the whole plan anew after every stage; the short form is much quicker to write.

@@ -62,7 +62,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row per matching file below ``folder``: its ``path``, its ``length`` and its exact ``content``."""
+    """One row per non-empty matching file below ``folder``: its ``path``, ``length`` and exact ``content``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
     files = reader.load(folder)
     # Splits come in order of size, so each core needs several tasks for the work to even out.

@@ -17,9 +17,15 @@ class Folder:
         self._file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._file_system.makeQualified(given).toString()
 
-    def create(self) -> None:
-        """Make the folder if it is not there yet."""
-        self._file_system.mkdirs(self._hadoop_path(self.path))
+    def create(self, name: str = "") -> None:
+        """Make the folder, or its subfolder called ``name``, if it is not there yet."""
+        self._file_system.mkdirs(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a new name. It never takes the place of another."""
+        self._file_system.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._file_system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
 
     def has(self, name: str) -> bool:
         """Whether there is a file or subfolder called ``name``."""
@@ -44,15 +50,13 @@ class Folder:
 
     def add_record(self, name: str, record: dict[str, Any]) -> None:
         """Add a JSON record. It appears whole or not at all, and never takes the place of another."""
-        final = self._child(name)
-        draft = self._hadoop_path(final.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f"_drafts/{uuid.uuid4().hex}.json"
+        stream = self._file_system.create(self._child(draft), False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.move(draft, name)
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,14 +1,17 @@
 """The folder in which a job keeps the tables it writes, and the record of a run's finished stages."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cropledger.domain import CROPS, checked_crops
 from cropledger.session import fresh_folder
 from cropledger.sources.filesystem import Folder
-from cropledger.sources.stored_table import BY_REPORT_YEAR, StoredTable
+from cropledger.sources.stored_table import BY_REPORT_YEAR, StoredTable, Winner
 
 Counts = dict[str, int]
 
@@ -16,7 +19,8 @@ Counts = dict[str, int]
 class Output:
     """A job's output folder; without ``out_dir``, a new one in the cluster's shared folder.
 
-    Each table is a named subfolder. A job replaces only its own tables and leaves the rest alone.
+    Each table is a named subfolder. A job replaces only its own tables, and deletes nothing: a new
+    table is written beside the old one, which then moves to ``_replaced``.
     To restart a stopped run, open the same folder with the same ``run_id`` before any other run.
     """
 
@@ -29,32 +33,52 @@ class Output:
         """The full address of the table or subfolder called ``name``."""
         return f"{self._folder.path}/{name}"
 
-    def replaceable_path(self, name: str) -> str:
-        """The address for a table that a re-run overwrites. A folder that no job has made is refused."""
+    def has(self, name: str) -> bool:
+        """Whether the table or subfolder called ``name`` has been written."""
+        return self._folder.has(name)
+
+    @contextmanager
+    def replacing(self, name: str, parts: Sequence[str] | None = None) -> Iterator[str]:
+        """Give a new folder to write to, which afterwards takes the place of ``name``, or of its ``parts``.
+
+        A part that has not been written ends up empty. A folder that no job has made is refused.
+        """
         record = f"_tables/{name}.json"
         if not self._folder.has(record):
-            if self._folder.has(name):
+            if self.has(name):
                 raise FileExistsError(f"{self.path(name)} was not written by a job, so it is not replaced")
             self._folder.add_record(record, {"first_run_id": self.run_id})
-        return self.path(name)
-
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``rows`` as a Parquet table in place of an earlier run's, and return the table.
-
-        Of a partitioned table, only the partitions that occur in ``rows`` are replaced.
-        """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.replaceable_path(name), partitionBy=list(partition_by))
+        change = uuid.uuid4().hex
+        yield self.path(f"_drafts/{change}/{name}")
+        for folder in [name] if parts is None else [f"{name}/{part}" for part in parts]:
+            if self.has(folder):
+                self._folder.move(folder, f"_replaced/{change}/{folder}")
+            if self.has(f"_drafts/{change}/{folder}"):
+                self._folder.move(f"_drafts/{change}/{folder}", folder)
+        self._folder.create(name)
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), parts: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Write ``rows`` as a Parquet table in place of an earlier one, or of its ``parts``; return the table."""
+        with self.replacing(name, parts) as folder:
+            rows.write.parquet(folder, partitionBy=list(partition_by))
         return self.read(name, rows.schema)
 
+    def write_crops(self, name: str, rows: DataFrame, crops: Sequence[str] = CROPS) -> DataFrame:
+        """Replace the rows of ``crops`` in a table with a folder per crop, and return them. Other crops stay."""
+        chosen = F.col("crop").isin(checked_crops(crops))
+        folders = [f"crop={crop}" for crop in checked_crops(crops)]
+        return self.write(name, rows.where(chosen), ["crop"], folders).where(chosen)
+
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that has been written, with its columns in the order of ``schema``."""
         columns = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         return self.spark.read.schema(columns).parquet(self.path(name)).selectExpr(*columns.names)
 
-    def stored_table(self, name: str, partitioning: str = BY_REPORT_YEAR) -> StoredTable:
+    def stored_table(self, name: str, partitioning: str = BY_REPORT_YEAR, winner: Winner | None = None) -> StoredTable:
         """A table that is kept from run to run and merged into."""
-        return StoredTable(self.spark, self.path(name), partitioning)
+        return StoredTable(self.spark, self.path(name), partitioning, winner)
 
     def stage(self, name: str, work: Callable[[], Counts | None]) -> None:
         """Do ``work`` and record the counts it returns, unless this run has finished the stage before."""

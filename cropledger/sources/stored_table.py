@@ -8,16 +8,18 @@ at all, and untouched partitions are neither read nor rewritten. There is one wr
 
 import uuid
 from collections.abc import Callable, Collection
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cropledger.operators.ranking import top_rows
 from cropledger.session import cached
 from cropledger.sources.filesystem import Folder
 
 BY_REPORT_YEAR = "year(report_month)"
+SERIES_BUCKETS = 16
 
 # A partition that has been added to this often is rewritten as one, so that small files don't pile up.
 MAX_FOLDERS_PER_PARTITION = 32
@@ -28,24 +30,34 @@ def by_utc_week(instant: str) -> str:
     return f"floor(unix_seconds({instant}) / 604800)"
 
 
-def by_series_bucket(spark: SparkSession) -> str:
-    """Partition by a hash of the series, into as many buckets as the cluster has cores."""
-    return f"pmod(xxhash64(series_id), {spark.sparkContext.defaultParallelism})"
+def by_series_bucket(buckets: int = SERIES_BUCKETS) -> str:
+    """Partition by a hash of the series."""
+    return f"pmod(xxhash64(series_id), {buckets:d})"
+
+
+class Winner(NamedTuple):
+    """Of the rows with the same ``key``, the first by the SQL ordering ``order`` is the one that counts."""
+
+    key: list[str]
+    order: str
 
 
 class StoredTable:
     """The table at ``path``.
 
     ``partitioning`` is a SQL expression that gives a row's partition as one of a bounded set of
-    integers, and that is equal for rows that may replace each other. An existing table keeps the
-    partitioning it was created with.
+    integers, and that is equal for rows that may replace each other. With a ``winner``, a batch is
+    only appended, and the rows that it beats are left out when the table is read. An existing table
+    keeps the partitioning and the winner that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str = BY_REPORT_YEAR):
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: str = BY_REPORT_YEAR, winner: Winner | None = None
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         versions = self._folder.names("versions")
-        self._state: dict[str, Any] = {"version": 0, "partitioning": partitioning, "partitions": {}}
+        self._state: dict[str, Any] = {"version": 0, "partitioning": partitioning, "winner": winner, "partitions": {}}
         if versions:
             self._state = self._folder.read_record(f"versions/{versions[-1]}")
 
@@ -54,27 +66,29 @@ class StoredTable:
         """The expression that this table is partitioned by."""
         return self._state["partitioning"]
 
+    @property
+    def version(self) -> int:
+        """How many changes have been written."""
+        return self._state["version"]
+
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been written."""
-        return self._state["version"] > 0
+        return self.version > 0
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those given. Later changes don't affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"nothing is stored at {self._folder.path}")
-        wanted = map(int, self._state["partitions"]) if partitions is None else partitions
-        paths = [self._path(change, partition) for partition in wanted for change in self._changes(partition)]
-        return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
+        wanted = set(map(int, self._state["partitions"]) if partitions is None else partitions)
+        contested = {partition for partition in wanted if self._state.get("winner") and self._changes(partition)[1:]}
+        settled = self._scan(wanted - contested)
+        return settled.unionByName(self._winners(self._scan(contested))) if contested else settled
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into."""
         return {row[0] for row in rows.selectExpr(self.partitioning).distinct().collect()}
 
-    def within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
-        """Those of ``rows`` that fall into the given partitions."""
-        return rows.where(F.expr(self.partitioning).isin(sorted(partitions)))
-
     def replace(self, rows: DataFrame) -> set[int]:
         """Make ``rows`` the whole content of the partitions they fall into, and return those."""
         return self._write(rows, extend=())
@@ -89,6 +103,13 @@ class StoredTable:
         with cached(batch):
             return self.replace(combine(self.read(self.partitions_of(batch)), batch))
 
+    def upsert(self, batch: DataFrame) -> set[int]:
+        """Append the winners of ``batch``, normally without reading a stored row; return their partitions."""
+        touched = self._write(self._winners(batch), extend=set(map(int, self._state["partitions"])))
+        if crowded := {partition for partition in touched if len(self._changes(partition)) > MAX_FOLDERS_PER_PARTITION}:
+            self.replace(self.read(crowded))
+        return touched
+
     def add_new(self, batch: DataFrame, key: list[str]) -> set[int]:
         """Add one row for each ``key`` not stored yet, normally without rewriting any.
 
@@ -114,6 +135,13 @@ class StoredTable:
             if change not in self._changes(partition)
         ]
 
+    def _scan(self, partitions: Collection[int]) -> DataFrame:
+        paths = [self._path(change, number) for number in sorted(partitions) for change in self._changes(number)]
+        return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return top_rows(rows, *self._state["winner"], 1).drop("rank_no")
+
     def _write(self, rows: DataFrame, extend: Collection[int]) -> set[int]:
         """Add ``rows`` to the partitions in ``extend``, and let them replace any other that they fall into."""
         change = uuid.uuid4().hex
@@ -124,7 +152,7 @@ class StoredTable:
         partitions = dict(self._state["partitions"])
         for partition in written:
             partitions[str(partition)] = [*self._changes(partition), change] if partition in extend else [change]
-        version = self._state["version"] + 1
+        version = self.version + 1
         state = self._state | {"version": version, "schema": rows.schema.jsonValue(), "partitions": partitions}
         self._folder.add_record(f"versions/{version:012d}.json", state)
         self._state = state

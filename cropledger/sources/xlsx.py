@@ -21,7 +21,8 @@ _MEDIA_TYPE = "application/vnd.openxmlformats"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
 # A cell with a value: its column letters, its other attributes and, after any formula, the value.
-_FILLED_CELL = r'<c r="([A-Z]++)\d++"([^>]*+)>(?:<f\b[^>]*+>(?:[^<]*+</f>)?)?(?:<v>|<is><t\b[^>]*+>)([^<]++)'
+_FILLED_CELL = r'<c r="([A-Z]{1,3}+)\d++"([^>]*+)>(?:<f\b[^>]*+>(?:[^<]*+</f>)?)?(?:<v>|<is><t\b[^>]*+>)([^<]++)'
+_WELL_FORMED_TEXT = r"\A(?:[^&>\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]++|&(?:amp|lt|gt|quot|apos|#9|#10|#13);)*+\z"
 
 
 def number_cell(address: ColumnOrName, number: ColumnOrName) -> Column:
@@ -90,6 +91,25 @@ def filled_contents(row_xml: ColumnOrName, texts: ColumnOrName) -> Column:
     )
 
 
+def filled_cells(row_xml: ColumnOrName, texts: ColumnOrName) -> Column:
+    """The ``letters`` and the ``cell_text`` of a row's filled cells, as a reader sees it."""
+    is_inline = F.transform(F.regexp_extract_all(row_xml, F.lit(_FILLED_CELL), 2), lambda kind: ~kind.contains('t="s"'))
+    seen = F.zip_with(filled_contents(row_xml, texts), is_inline, _unescaped)
+    return F.arrays_zip(filled_columns(row_xml).alias("letters"), seen.alias("cell_text"))
+
+
+def _unescaped(text: Column, is_inline: Column) -> Column:
+    """Undo :func:`_escaped`. Shared texts have been through an XML parser already, and most others need nothing."""
+    as_document = F.concat(F.lit("<t>"), text, F.lit("</t>"))
+    has_entities = is_inline & text.contains("&") & text.rlike(_WELL_FORMED_TEXT)
+    parsed = F.when(has_entities, F.xpath_string(as_document, F.lit("t"))).otherwise(text)
+    pieces = F.transform(
+        F.regexp_extract_all(parsed, F.lit("_x(?i:(?!d[89a-f])[0-9a-f]{4})_|[^_]+|_"), 0),
+        lambda part: F.when(part.startswith("_x"), F.decode(F.unhex(part.substr(3, 4)), "UTF-16BE")).otherwise(part),
+    )
+    return F.when(text.contains("_x"), F.array_join(pieces, "")).otherwise(parsed)
+
+
 def _unzipped(content: bytes) -> dict | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:

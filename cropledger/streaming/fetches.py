@@ -1,25 +1,26 @@
 """Watching the fetcher while it runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropledger.operators import fetch_log
-from cropledger.session import run_together
+from cropledger.session import cached, run_together
 from cropledger.sources.output import Output
-from cropledger.sources.stored_table import by_series_bucket, by_utc_week
-from cropledger.sources.tables import spread, stream_table
+from cropledger.sources.stored_table import SERIES_BUCKETS, Winner, by_series_bucket, by_utc_week
+from cropledger.sources.tables import stream_table
 from cropledger.streaming.runner import catch_up
 
 
-def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record in ``seen_links`` when each report link first and last appeared, and return that table."""
+def stream_new_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = SERIES_BUCKETS
+) -> DataFrame:
+    """Record in ``seen_links`` the first and the last sighting of each report link, and return a row per link."""
     output = Output(spark, out_dir)
-    links = output.stored_table("seen_links", by_series_bucket(spark))
-
-    def apply_batch(listing_pages: DataFrame) -> None:
-        links.merge(fetch_log.link_sightings(spread(listing_pages, "fetch_id")), fetch_log.merge_link_sightings)
-
-    catch_up(stream_table(spark, data_dir, "listing_pages"), output, "seen_links", apply_batch)
-    return links.read()
+    outermost = Winner(fetch_log.SIGHTING_KEY, fetch_log.SIGHTING_ORDER)
+    links = output.stored_table("seen_links", by_series_bucket(buckets), outermost)
+    pages = stream_table(spark, data_dir, "listing_pages")
+    catch_up(pages, output, "seen_links", lambda batch: links.upsert(fetch_log.link_sightings(batch)))
+    return fetch_log.sighting_spans(links.read())
 
 
 def stream_link_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def stream_link_downloads(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
     def apply_batch(events: DataFrame) -> None:
-        new_links = fetch_log.listed_links(spread(events.where("fetch_id IS NOT NULL"), "fetch_id"))
+        new_links = fetch_log.listed_links(events.where("fetch_id IS NOT NULL"))
         new_downloads = fetch_log.link_downloads(events.where("file_id IS NOT NULL"))
         link_weeks, download_weeks = run_together(
             spark,
@@ -66,24 +67,34 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
     return hours.read()
 
 
-def stream_harvest_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reconstruct each series' harvest runs in ``harvest_sessions``, and return that table.
+def stream_harvest_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = SERIES_BUCKETS
+) -> DataFrame:
+    """Reconstruct each series' harvest runs in ``harvest_sessions``, and return those that stand.
 
-    A late fetch can unite two sessions, so sessions are chained anew from ``activity_slots``, a
-    summary that has at most two rows per series and hour.
+    A late fetch can unite two sessions, which are then marked ``superseded``. So the sessions that
+    a batch reaches are chained anew, from the weeks of ``activity_slots`` that they span. That is a
+    summary with at most two rows per series and hour.
     """
     output = Output(spark, out_dir)
     fetches = output.stored_table("session_fetch_log", by_utc_week("fetched_at"))
     slots = output.stored_table("activity_slots", by_utc_week("started_at"))
-    sessions = output.stored_table("harvest_sessions", by_series_bucket(spark))
+    latest = Winner(["series_id", "started_at"], "version DESC, superseded")
+    sessions = output.stored_table("harvest_sessions", by_series_bucket(buckets), latest)
+
+    def standing(partitions: set[int] | None = None) -> DataFrame:
+        return sessions.read(partitions).where("NOT superseded").drop("superseded", "version")
 
     def apply_batch(facts: DataFrame) -> None:
-        weeks, buckets = run_together(
-            spark, lambda: fetches.add_new(facts, ["fetch_id"]), lambda: sessions.partitions_of(facts)
-        )
+        weeks = fetches.add_new(facts, ["fetch_id"])
         slots.replace(fetch_log.activity_slots(fetches.read(weeks)))
-        sessions.replace(fetch_log.harvest_sessions(sessions.within(slots.read(), buckets)))
+        none_yet = fetch_log.harvest_sessions(slots.read([])).limit(0)
+        known = standing(sessions.partitions_of(facts)) if sessions.exists else none_yet
+        with cached(fetch_log.session_reach(facts, known)) as reach:
+            spanned = reach.selectExpr(f"explode(sequence({by_utc_week('since')}, {by_utc_week('until')}))").distinct()
+            changes = fetch_log.session_changes(slots.read({week for (week,) in spanned.collect()}), known, reach)
+            sessions.upsert(changes.withColumn("version", F.lit(sessions.version)))
 
     facts_stream = fetch_log.fetch_facts(stream_table(spark, data_dir, "listing_pages"))
     catch_up(facts_stream, output, "harvest_sessions", apply_batch)
-    return sessions.read()
+    return standing()

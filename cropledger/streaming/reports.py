@@ -1,18 +1,20 @@
 """Keeping sections, measures, the panel and the annual table current as their inputs arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cropledger.domain import MEASURE_KEY, VINTAGES
-from cropledger.operators.annual import annual_basis, annual_figures, merge_annual_bases
-from cropledger.operators.ranking import newest
+from cropledger.domain import MEASURE_KEY, MONTH_KEY, PAIR_KEY, VINTAGES
+from cropledger.operators.annual import annual_basis, annual_figures
+from cropledger.operators.panel import clean_loads
+from cropledger.operators.saved_files import saved_texts
 from cropledger.operators.sections import cut_sections, downloaded_texts
-from cropledger.operators.text_measures import current_measure_lines, parse_measure_lines
-from cropledger.plans.panel.history import STORED_PANEL, merge_loads
+from cropledger.operators.text_measures import find_measure_lines, parse_measure_lines
+from cropledger.plans.panel.history import NEWEST_LOAD, STORED_PANEL
 from cropledger.session import cached
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers, read_label_rules
-from cropledger.sources.stored_table import by_series_bucket
-from cropledger.sources.tables import spread, stream_table
+from cropledger.sources.stored_table import SERIES_BUCKETS, Winner, by_series_bucket
+from cropledger.sources.tables import stream_table
 from cropledger.streaming.runner import catch_up
 
 
@@ -24,7 +26,7 @@ def stream_crop_sections(spark: SparkSession, data_dir: str, out_dir: str | None
     output = Output(spark, out_dir)
     markers = read_crop_markers(spark, data_dir)
     sections = output.stored_table("landed_sections")
-    unmarked = output.stored_table("unmarked_downloads", by_series_bucket(spark))
+    unmarked = output.stored_table("unmarked_downloads")
     key, download = ["file_id", "crop"], ["series_id", "report_month"]
 
     def apply_batch(report_files: DataFrame) -> None:
@@ -44,14 +46,11 @@ def stream_text_values(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     output = Output(spark, out_dir)
     rules = read_label_rules(spark, data_dir)
-    values = output.stored_table("current_text_values")
+    values = output.stored_table("current_text_values", winner=Winner(MEASURE_KEY, "saved_at DESC, save_id DESC"))
 
     def apply_batch(saved_files: DataFrame) -> None:
-        parsed = parse_measure_lines(current_measure_lines(spread(saved_files, "save_id"), rules))
-        values.merge(
-            parsed.select(*MEASURE_KEY, "save_id", "status", *VINTAGES, "saved_at"),
-            lambda stored, batch: newest(stored.unionByName(batch), MEASURE_KEY, "saved_at", "save_id"),
-        )
+        parsed = parse_measure_lines(find_measure_lines(saved_texts(saved_files), rules))
+        values.upsert(parsed.select(*MEASURE_KEY, "save_id", "status", *VINTAGES, "saved_at"))
 
     catch_up(stream_table(spark, data_dir, "saved_files"), output, "current_text_values", apply_batch)
     return values.read().drop("saved_at")
@@ -60,24 +59,27 @@ def stream_text_values(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly landed loads into ``current_panel``, and return that table."""
     output = Output(spark, out_dir)
-    panel = output.stored_table(STORED_PANEL)
-    catch_up(stream_table(spark, data_dir, "monthly_rows"), output, STORED_PANEL, lambda rows: merge_loads(panel, rows))
+    panel = output.stored_table(STORED_PANEL, winner=NEWEST_LOAD)
+    catch_up(clean_loads(stream_table(spark, data_dir, "monthly_rows")), output, STORED_PANEL, panel.upsert)
     return panel.read()
 
 
-def stream_annual_final(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_annual_final(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = SERIES_BUCKETS
+) -> DataFrame:
     """Bring ``current_annual`` up to date with newly landed loads, and return that table.
 
     One load can change its own season, the next season's yield change and a pair's span. So the
-    Mays and spans are kept in ``annual_basis``, and the touched buckets of series are derived anew.
+    Mays and spans are kept in ``annual_basis``, and the pairs that a batch touches are derived anew.
     """
     output = Output(spark, out_dir)
-    basis = output.stored_table("annual_basis", by_series_bucket(spark))
-    annual = output.stored_table("current_annual", basis.partitioning)
+    basis = output.stored_table("annual_basis", by_series_bucket(buckets), NEWEST_LOAD)
+    annual = output.stored_table("current_annual", basis.partitioning, Winner(MONTH_KEY, "version DESC"))
 
     def apply_batch(monthly_rows: DataFrame) -> None:
-        touched = basis.merge(annual_basis(monthly_rows), merge_annual_bases)
-        annual.replace(annual_figures(basis.read(touched)))
+        touched = basis.upsert(annual_basis(monthly_rows))
+        pairs = basis.read(touched).join(monthly_rows.select(PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
+        annual.upsert(annual_figures(pairs).withColumn("version", F.lit(annual.version)))
 
     catch_up(stream_table(spark, data_dir, "monthly_rows"), output, "current_annual", apply_batch)
-    return annual.read()
+    return annual.read().drop("version")

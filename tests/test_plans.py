@@ -4,22 +4,24 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cropledger.jobs import JOBS
-from cropledger.sources import tables
-from tests.support import session_settings
+from cropledger.operators.titles import cells_of_titled_sheets
+from cropledger.plans.download.harvest import Harvest, Scope
+from tests.rows import download, page, request
+from tests.support import land, month, session_settings
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 
 
 @pytest.fixture
-def plan_at_scale(spark, sample_dir, monkeypatch, capsys):
-    """A job's plan as it is when no table is small."""
-    monkeypatch.setattr(tables, "SMALL_SCAN_BYTES", 0)
+def plan_at_scale(spark, sample_dir, capsys):
+    """A job's plan as it is when no table is small enough to be broadcast."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
 
-    def plan(name: str) -> str:
-        JOBS[name](spark, sample_dir).explain("formatted")
+    def plan(job: str | DataFrame) -> str:
+        (JOBS[job](spark, sample_dir) if isinstance(job, str) else job).explain("formatted")
         return capsys.readouterr().out
 
     with session_settings(spark, settings):
@@ -59,3 +61,39 @@ def test_scans_read_only_what_the_job_needs(plan_at_scale):
     links = plan_at_scale("source_choice")
     assert re.search(r"PushedFilters: .*EqualTo\(http_status,200\)", links)
     assert len(re.findall(r"\) ArrowEvalPython", links)) == len(re.findall(r"\) Exchange", links)) == 1
+
+
+def test_a_harvest_of_one_month_narrows_texts_and_cells_before_any_title_is_sought(spark, data_dir, plan_at_scale):
+    for series_id, name in enumerate(["latest.txt", "latest.xls"]):
+        land(data_dir, "harvest_requests", [request("2020-01", "2020-12", series_id=series_id)])
+        land(data_dir, "listing_pages", [page("2020-05", name, series_id=series_id)])
+        land(data_dir, "report_files", [download(name, series_id=series_id)])
+    harvest = Harvest(spark, data_dir, Scope(["cotton"], month("2020-05"), month("2020-05")))
+    plan = plan_at_scale(harvest.sections(harvest.chosen))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(report_month.*LessThanOrEqual\(file_id", plan)
+    assert plan.index(") BroadcastHashJoin") < plan.index(") ArrowEvalPython")
+    assert "body" not in shuffled_columns(plan[: plan.index(") ArrowEvalPython")])
+
+    plan = plan_at_scale(harvest.located())
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(file_id", plan)
+    assert plan.index(") BroadcastHashJoin") < plan.index("RLIKE") and "cell_text" not in shuffled_columns(plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("yield_chart_data", "monthly_rows"), ("sheet_measure_values", "saved_cells")]
+)
+def test_the_large_table_is_scanned_once(plan_at_scale, name, table):
+    assert plan_at_scale(name).count(f"{table}.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("projection_reliability", "monthly_rows"), ("compact_sheets", "saved_cells")]
+)
+def test_what_is_needed_twice_is_read_from_a_narrow_table(plan_at_scale, name, table):
+    assert f"{table}.parquet" not in plan_at_scale(name)
+
+
+def test_cells_are_shuffled_once(spark, sample_dir, plan_at_scale):
+    harvest = Harvest(spark, sample_dir)
+    for job in ("sheet_layout_runs", cells_of_titled_sheets(harvest.report_cells, harvest.markers, "file_id")):
+        assert len(re.findall(r"\) Exchange\nInput.*(row_no#|buf#.*buf#)", plan_at_scale(job))) == 1

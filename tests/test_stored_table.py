@@ -7,7 +7,7 @@ from cropledger.operators.ranking import newest
 from cropledger.session import shared_folder
 from cropledger.sources import stored_table
 from cropledger.sources.output import Output
-from cropledger.sources.stored_table import StoredTable
+from cropledger.sources.stored_table import StoredTable, Winner
 from tests.stops import Stopped, stop_before_record
 from tests.support import picked
 
@@ -65,6 +65,27 @@ def test_a_partition_that_is_often_added_to_is_rewritten_as_one(spark, out_dir,
     assert picked(table.read(), "key") == [(0,), (1,), (2,), (3,)]
 
 
+def test_an_upsert_only_appends_until_its_partition_is_crowded(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    StoredTable(spark, out_dir, BY_TENS, Winner(["key"], "version DESC")).upsert(rows(spark, (1, 5), (1, 4), (2, 1)))
+    states = []
+    for batch in ([(1, 3), (2, 2)], [(2, 2), (3, 1)]):
+        table = StoredTable(spark, out_dir)
+        table.upsert(rows(spark, *batch))
+        states.append((len(table.read().inputFiles()), picked(table.read(), "key", "version")))
+    assert states == [(2, [(1, 5), (2, 2)]), (1, [(1, 5), (2, 2), (3, 1)])]
+
+
+def test_a_replaced_table_is_moved_aside_and_a_failed_write_changes_nothing(spark, out_dir):
+    output = Output(spark, out_dir)
+    first = output.write("own", rows(spark, (1, 1)))
+    with pytest.raises(Stopped), output.replacing("own") as folder:
+        rows(spark, (2, 1)).write.parquet(folder)
+        raise Stopped
+    assert picked(output.write("own", first.selectExpr("key + 10 AS key")), "key") == [(11,)]
+    assert picked(spark.read.parquet(*map(str, Path(out_dir).glob("_replaced/*/own"))), "key") == [(1,)]
+
+
 def test_a_job_replaces_its_own_table_but_no_foreign_folder(spark, out_dir):
     foreign = Path(out_dir, "foreign", "keep.txt")
     foreign.parent.mkdir(parents=True)

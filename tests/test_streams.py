@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cropledger.jobs import JOBS
+from cropledger.sources.stored_table import StoredTable
 from cropledger.streaming import fetches
-from tests.rows import download, page
+from tests.rows import cotton_table, download, load, page, save
 from tests.stops import stop_before_record
 from tests.support import assert_same_rows, at, land, month, picked, stated
 
@@ -74,3 +75,42 @@ def test_a_late_download_matches_a_link_from_the_week_before(spark, data_dir, ou
         (3, 404, 600.0),
         (None, None, None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "correction", "most_rows"),
+    [
+        ("stream_panel_upsert", load("2020-05", loaded_at=at(10**7)), 1),
+        ("stream_annual_final", load("2020-05", loaded_at=at(10**7)), 40),
+        ("stream_text_values", save("cotton_2020_05.txt", cotton_table(), saved_at=at(10**7)), 3),
+        ("stream_new_links", page("2020-05", "new.txt"), 2),
+        ("stream_harvest_sessions", page("2020-05", fetched_at=at(10**8)), 3),
+    ],
+)
+def test_one_more_row_writes_only_what_it_changes(spark, samples, data_dir, out_dir, name, correction, most_rows):
+    [table], _ = STREAMS[name]
+    history = pq.read_table(samples / "sf0.001" / f"{table}.parquet")
+    land(data_dir, table, history)
+    JOBS[name](spark, data_dir, out_dir)
+    before = set(Path(out_dir).rglob("*.parquet"))
+    land(data_dir, table, [correction | {"series_id": history["series_id"][0].as_py()}])
+    JOBS[name](spark, data_dir, out_dir)
+    written = set(Path(out_dir).rglob("*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= most_rows
+
+
+def test_sessions_are_chained_from_the_weeks_that_a_batch_reaches(spark, data_dir, out_dir, monkeypatch):
+    land(data_dir, "listing_pages", [page("2020-01", fetched_at=at(seconds)) for seconds in (-(10**7), -900, 900)])
+    fetches.stream_harvest_sessions(spark, data_dir, out_dir, buckets=3)
+    read, weeks_read = StoredTable.read, []
+
+    def noting_weeks(table, partitions=None):
+        weeks_read.extend(partitions if "started_at" in table.partitioning else [])
+        return read(table, partitions)
+
+    monkeypatch.setattr(StoredTable, "read", noting_weeks)
+    land(data_dir, "listing_pages", [page("2020-02", fetched_at=at(2700))])
+    sessions = fetches.stream_harvest_sessions(spark, data_dir, out_dir)
+    assert picked(sessions, "started_at", "fetches") == [(at(-(10**7)), 1), (at(-900), 3)]
+    assert len(weeks_read) == 2
+    assert StoredTable(spark, f"{out_dir}/harvest_sessions").partitioning.endswith(", 3)")
