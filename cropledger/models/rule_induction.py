@@ -4,23 +4,34 @@ Every report repeats the figures of the two seasons before it. So a row that has
 wording or position gives itself away by its values: they continue what the series' accepted
 reports say of those seasons. A wording that mostly does so is taken to name the measure, also in
 reports too far from any accepted one to be tested.
+
+A rule holds for all series. So each candidate is then tried on all files of its months, by the
+parser's own steps, and a month gets the candidate that does the most good there, if any does.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.domain import MONTH_KEY, PAIR_KEY, VINTAGES
-from cropledger.functions.dates import season_year
+from cropledger.functions.dates import month_range, season_year
 from cropledger.functions.numbers import value_of
+from cropledger.functions.text import plain_table_text
 from cropledger.operators.grids import cell_label
 from cropledger.operators.ranking import top_rows
+from cropledger.operators.rule_lookup import rules_of_kind, with_rules_in_force
 from cropledger.operators.sheet_measures import is_bad_value, value_token
+from cropledger.operators.text_measures import located_line, parse_measure_lines
+from cropledger.sources.rules import LabelRule
 
 # A row continues a measure if its two past seasons differ from the accepted ones by at most this share.
 AGREEMENT_TOLERANCE = 0.02
 
 _WORDING_KEY = ["crop", "kind", "label_text", "width"]
 _RULE_KEY = ["crop", "kind", "measure_name"]
+_CANDIDATE_KEY = [*_WORDING_KEY, "measure_name", "agreement"]
+_RULE_COLUMNS = [*_RULE_KEY, "valid_from", "match_kind", "label_text", "strip_words", "sheet_width"]
 _PAST_VINTAGES = ("year_minus_2", "year_minus_1")
 
 
@@ -44,7 +55,7 @@ def readable_rows(text_rows: DataFrame, grid_cells: DataFrame) -> DataFrame:
         )
     )
     first_rows = top_rows(rows.where("label_text IS NOT NULL"), [*MONTH_KEY, "label_text"], "row_rank", 1)
-    sheets = first_rows.where("bad_values = 0").withColumn("kind", F.lit("xls"))
+    sheets = first_rows.where(f"bad_values = 0 AND width > {len(VINTAGES)}").withColumn("kind", F.lit("xls"))
     return texts.unionByName(sheets.select(texts.columns))
 
 
@@ -92,66 +103,114 @@ def check_against_history(rows: DataFrame, measures: DataFrame) -> DataFrame:
     )
 
 
-def propose_rules(tested_rows: DataFrame, measures: DataFrame) -> DataFrame:
-    """One proposal per wording and unbroken period in which it would recover rejected measures.
+def candidate_rules(tested_rows: DataFrame, measures: DataFrame) -> DataFrame:
+    """Each wording of a measure with the months in which it stands in a file that lacks that measure."""
+    rejected = measures.where("status <> 'ok'").selectExpr(*MONTH_KEY, "origin AS kind", "measure_name")
+    return (
+        tested_rows.join(_measure_wordings(tested_rows), _WORDING_KEY)
+        .where("continues <=> measure_name OR NOT array_contains(tested, measure_name)")
+        .join(rejected, [*MONTH_KEY, "kind", "measure_name"], "left_semi")
+        .select(*_CANDIDATE_KEY, "report_month")
+        .distinct()
+    )
 
-    A rule holds for all series, so each proposal also counts the accepted measures that would be
-    ``lost`` in its period. It is ``recommended`` if it recovers more than that.
+
+def try_candidates(candidates: DataFrame, sections: DataFrame, rows: DataFrame, measures: DataFrame) -> DataFrame:
+    """What each candidate would do in its month in place of the rule book.
+
+    It counts the measures that would be ``recovered`` or ``lost``, and the accepted ones whose past
+    seasons would be ``changed``. ``rows`` are the :func:`readable_rows`.
     """
-    outcomes = measures.selectExpr(*MONTH_KEY, "origin AS kind", "measure_name", "status = 'ok' AS is_accepted")
-    contradicted = "array_contains(tested, measure_name) AND NOT continues <=> measure_name"
+    text_labels = candidates.where("kind = 'txt'").groupBy("crop", "report_month")
+    lines = (
+        sections.join(text_labels.agg(F.collect_set("label_text").alias("labels")), ["crop", "report_month"])
+        .withColumn("plain_text", plain_table_text("body"))
+        .withColumn("label_text", F.expr("explode(filter(labels, label -> contains(plain_text, label)))"))
+        .withColumn("whole_line", F.expr(r"filter(split(plain_text, '\n'), line -> contains(line, label_text))[0]"))
+        .select(*MONTH_KEY, "label_text", F.array("label_text").alias("strip_words"), *located_line())
+    )
+    texts = parse_measure_lines(lines).where("status = 'ok'").withColumns({"kind": F.lit("txt"), "width": F.lit(0)})
+    readings = rows.where("kind = 'xls'").unionByName(texts.select(rows.columns))
+    past = f"struct({', '.join(_PAST_VINTAGES)})"
+    now = measures.selectExpr(*MONTH_KEY, "origin AS kind", "measure_name", "status = 'ok' AS is_ok", f"{past} AS past")
     effects = (
-        tested_rows.join(_measure_wordings(tested_rows), _WORDING_KEY)
-        .join(outcomes, [*MONTH_KEY, "kind", "measure_name"])
-        .groupBy(*_WORDING_KEY, "measure_name", "agreement", "report_month")
+        readings.join(candidates, [*_WORDING_KEY, "report_month"])
+        .join(now, [*MONTH_KEY, "kind", "measure_name"])
+        .groupBy(*_CANDIDATE_KEY, "report_month")
         .agg(
-            F.expr(f"count_if(NOT is_accepted AND NOT ({contradicted})) AS recovered"),
-            F.expr("count_if(is_accepted) AS kept"),
+            F.expr("count_if(NOT is_ok) AS recovered"),
+            F.expr("count_if(is_ok) AS kept"),
+            F.expr(f"count_if(is_ok AND past <> {past}) AS changed"),
         )
-        .where("recovered > 0")
     )
+    in_order = Window.partitionBy(_RULE_KEY).orderBy("report_month")
     months = (
-        outcomes.groupBy(*_RULE_KEY, "report_month")
-        .agg(F.expr("count_if(is_accepted) AS accepted"))
-        .withColumn("month_no", F.row_number().over(Window.partitionBy(_RULE_KEY).orderBy("report_month")))
+        now.groupBy(*_RULE_KEY, "report_month")
+        .agg(F.expr("count_if(is_ok) AS accepted"))
+        .withColumns({"month_no": F.row_number().over(in_order), "next_month": F.lead("report_month").over(in_order)})
     )
+    return effects.join(months, [*_RULE_KEY, "report_month"]).withColumn("lost", F.expr("accepted - kept"))
+
+
+def propose_rules(trials: DataFrame) -> DataFrame:
+    """One proposal per candidate and unbroken period, with the totals of its ``trials``.
+
+    It is ``recommended`` if in each of its months it does more good than harm, and more than any
+    other; so recommended periods never overlap. It is ``lasting`` if it reaches the latest files.
+    """
+    gain = F.expr("recovered - lost - changed")
+    rivals = Window.partitionBy(*_RULE_KEY, "report_month").orderBy(gain.desc(), F.desc("agreement"), *_WORDING_KEY)
     # Only a month that has files, and none to recover, breaks a period.
-    in_order = Window.partitionBy(*_WORDING_KEY, "measure_name").orderBy("report_month")
+    in_order = Window.partitionBy(*_CANDIDATE_KEY, "recommended").orderBy("report_month")
     periods = (
-        effects.join(months, [*_RULE_KEY, "report_month"])
+        trials.where("recovered > 0")
+        .withColumn("recommended", (gain > 0) & (F.row_number().over(rivals) == 1))
         .withColumn("period", F.col("month_no") - F.row_number().over(in_order))
-        .groupBy(*_WORDING_KEY, "measure_name", "agreement", "period")
+        .groupBy(*_CANDIDATE_KEY, "recommended", "period")
         .agg(
             F.expr("min(report_month) AS valid_from"),
             F.expr("max(report_month) AS last_month"),
-            F.expr("sum(recovered) AS recovered"),
-            F.expr("sum(accepted - kept) AS lost"),
+            F.expr("bool_or(next_month IS NULL) AS lasting"),
+            *(F.sum(name).alias(name) for name in ("recovered", "lost", "changed")),
         )
     )
     return periods.selectExpr(
         *_RULE_KEY,
         "valid_from",
         "last_month",
+        "lasting",
         "IF(kind = 'txt', 'contains', 'equals') AS match_kind",
         "label_text",
         "nullif(width, 0) AS sheet_width",
         "agreement",
         "recovered",
         "lost",
-        "recovered > lost AS recommended",
+        "changed",
+        "recommended",
     )
 
 
-def as_label_rules(proposals: DataFrame) -> DataFrame:
-    """The recommended proposals in the rule book's columns, still without a ``rule_id``."""
-    return proposals.where("recommended").selectExpr(
-        *_RULE_KEY,
-        "valid_from",
-        "match_kind",
-        "label_text",
-        "IF(kind = 'txt', array(label_text), array()) AS strip_words",
-        "sheet_width",
+def as_label_rules(proposals: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
+    """The rows to add to the rule book ``rules``, under greater ids, to follow the recommended proposals.
+
+    A rule holds until the next one. So a proposal is stated again wherever a rule of the book begins
+    within its period, and unless it is lasting or another follows, the book's rule is restored after it.
+    """
+    recommended = proposals.where("recommended").withColumn("following", F.add_months("last_month", 1))
+    months = recommended.withColumn("report_month", F.explode(month_range("valid_from", "last_month")))
+    book_starts = [f"{rule.crop} {rule.kind} {rule.measure_name} {rule.valid_from}" for rule in rules]
+    is_book_start = F.concat_ws(" ", *_RULE_KEY, "report_month").isin(book_starts)
+    proposed = months.where((F.col("report_month") == F.col("valid_from")) | is_book_start).withColumns(
+        {"valid_from": F.col("report_month"), "strip_words": F.expr("IF(kind = 'txt', array(label_text), array())")}
     )
+    ends = recommended.where("NOT lasting").select(*_RULE_KEY, "following")
+    ends = ends.subtract(recommended.select(*_RULE_KEY, "valid_from")).toDF("crop", "kind", "ended", "report_month")
+    added = proposed.select(_RULE_COLUMNS)
+    for kind in ("txt", "xls"):
+        restored = with_rules_in_force(ends.where(F.col("kind") == kind), rules_of_kind(rules, kind))
+        restored = restored.where("measure_name = ended").withColumnRenamed("report_month", "valid_from")
+        added = added.unionByName(restored.select(_RULE_COLUMNS))
+    return added
 
 
 def _measure_wordings(tested_rows: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def corn_row_recognition(
 def label_rule_induction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dated label and layout rules that would recover rejected measures, with what each gains and costs.
 
-    Writes all of them to ``rule_proposals``, and the recommended ones in the rule book's own
-    columns to ``recommended_rules``. The rule book itself is not changed.
+    Writes all of them to ``rule_proposals``. ``recommended_rules`` has the rows to add to the rule
+    book, which itself is not changed; they lower the rejects by just the sum of recovered less lost.
     """
     output = Output(spark, out_dir)
     raw = RawFolders(spark, data_dir)
@@ -81,6 +81,8 @@ def label_rule_induction(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: materialize(rule_induction.readable_rows(text_rows, grid_cells)),
     )
     tested_rows = materialize(rule_induction.check_against_history(rows, measures))
-    proposals = output.write("rule_proposals", rule_induction.propose_rules(tested_rows, measures))
-    output.write("recommended_rules", rule_induction.as_label_rules(proposals))
+    candidates = materialize(rule_induction.candidate_rules(tested_rows, measures))
+    trials = rule_induction.try_candidates(candidates, raw.sections(), rows, measures)
+    proposals = output.write("rule_proposals", rule_induction.propose_rules(trials))
+    output.write("recommended_rules", rule_induction.as_label_rules(proposals, raw.rules))
     return proposals
