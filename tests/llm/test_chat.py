@@ -20,8 +20,12 @@ def test_parts_become_ordered_placeholders_with_their_references_and_tokens(spar
         {"type": "image", "uri": "a.png", "width": 56, "height": 57},
         {"type": "audio", "uri": "b.wav", "seconds": 1.5},
     ]
-    answered = [{"type": "text", "text": "</"}, None, {"type": "video", "text": "s>"}, {"type": "document"}, {"text": "."}]
-    turns = spark.createDataFrame([(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, None, None)], TURN_SCHEMA)
+    answered = [
+        {"type": "text", "text": "</"}, None, {"type": "video", "text": "s>"}, {"type": "document"}, {"text": "."}
+    ]
+    turns = spark.createDataFrame(
+        [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, None, None)], TURN_SCHEMA
+    )
     [row] = format_conversations(turns).collect()
     assert row.formatted == (
         r"<s>user<|sep|>See 🌾<|image|><|audio|></s><s>assistant<|sep|><\/s><|document|>.</s><s><|sep|></s>"
@@ -45,10 +49,14 @@ def test_any_text_is_read_back_as_it_was(spark):
     rows += rows[:20]
     expected = set()
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id)
+        own = sorted(
+            (turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id
+        )
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
-        expected.add((conv_id, len(own), sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        expected.add(
+            (conv_id, len(own), sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        )
     turns = with_clashes(spark.createDataFrame(rows, SCHEMAS["conversations"]), "parts", "segment", "turns", "pieces")
     assert {row[:5] for row in conversation_digests(turns).collect()} == expected
 

@@ -36,7 +36,9 @@ def test_hits_match_brute_force_in_one_pass_or_several(spark, broadcast_bytes):
     items = [(10, " ".join(source[:30])), (9, ", ".join(source[10:40])), (9, " ".join(source[45:48])), (2, "ECHO-echo")]
     items += [items[0], (None, source[55]), (3, None), (4, "?!")]
     cuts = [source[start : start + draw.randrange(25)] for start in draw.choices(range(60), k=80)]
-    texts = [*ODD_TEXTS, *(draw.choice(" _\n").join(prose(n, draw.choice([0, 300])) + cut) for n, cut in enumerate(cuts))]
+    texts = [
+        *ODD_TEXTS, *(draw.choice(" _\n").join(prose(n, draw.choice([0, 300])) + cut) for n, cut in enumerate(cuts))
+    ]
     texts += [" ".join(source[:13]).upper(), *(" ".join(source[:13] + prose(0, count)) for count in (247, 248))]
     docs = with_clashes(documents(spark, texts), "n_hit", "hit_spans", "item_ids")
     hits = find_contamination(docs, spark.createDataFrame(items, SCHEMAS["benchmark"]), broadcast_bytes=broadcast_bytes)

@@ -26,7 +26,9 @@ def components(count: int, pairs) -> list[int]:
 
 def brute_force(sets: list[set], threshold: Fraction) -> list[int]:
     pairs = ((a, b) for a in range(len(sets)) for b in range(a) if sets[a] & sets[b])
-    return components(len(sets), [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])])
+    return components(
+        len(sets), [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    )
 
 
 def families(seed: int, count: int) -> list[str]:

@@ -14,8 +14,12 @@ TABLES = ("documents", "labels", "benchmark")
 def test_each_stage_works_on_what_the_last_one_kept(spark, samples, tmp_path, out_dir):
     tables = {name: pq.read_table(samples / "sf0.001" / f"{name}.parquet") for name in TABLES}
     longest = max(tables["documents"]["text"].to_pylist(), key=lambda text: len(set(words_of(text))))
-    planted = {1000: None, 1001: "12 345", 1002: longest, 1003: f"{longest} Edited.", 1004: str(tables["benchmark"]["text"][0])}
-    extra = pa.Table.from_pylist([{"doc_id": n, "text": text} for n, text in planted.items()], tables["documents"].schema)
+    planted = {
+        1000: None, 1001: "12 345", 1002: longest, 1003: f"{longest} Edited.", 1004: str(tables["benchmark"]["text"][0])
+    }
+    extra = pa.Table.from_pylist(
+        [{"doc_id": n, "text": text} for n, text in planted.items()], tables["documents"].schema
+    )
     docs = pa.concat_tables([tables["documents"], extra])
     tables["documents"] = docs.append_column("score", docs["source"]).append_column("doc", docs["source"])
     for name, table in tables.items():

@@ -20,7 +20,9 @@ def assert_balanced_and_gapless(placement, shard_count: int):
 def test_sample_shards_are_balanced(spark, sample_dir):
     rows = assert_balanced_and_gapless(document_shards(spark, sample_dir), SHARD_COUNT)
     texts = pq.read_table(f"{sample_dir}/documents.parquet").to_pandas().set_index("doc_id")["text"]
-    assert dict(zip(rows["doc_id"], rows["size"], strict=True)) == {n: len(text.encode()) + 16 for n, text in texts.items()}
+    assert dict(zip(rows["doc_id"], rows["size"], strict=True)) == {
+        n: len(text.encode()) + 16 for n, text in texts.items()
+    }
     assert (rows.groupby(rows["doc_id"].map(texts))["shard"].nunique() - 1).sum() < SHARD_COUNT
 
 
@@ -42,7 +44,9 @@ def test_cuts_are_weighted_medians_of_the_widest_dimension(spark):
 def test_a_hot_text_nulls_and_repeated_rows_are_spread_and_written(spark, out_dir):
     texts = ["the same text"] * 6000 + ODD_TEXTS[:6] * 2
     docs = documents(spark, texts, [*range(6010), None, 0], source=["hot"] * 6006 + [None] * 6)
-    docs = with_clashes(docs, "size", "point", "shard", "key").selectExpr("*", "IF(doc_id > 9, NULL, double('nan')) AS x")
+    docs = with_clashes(docs, "size", "point", "shard", "key").selectExpr(
+        "*", "IF(doc_id > 9, NULL, double('nan')) AS x"
+    )
     placement = assign_shards(docs, ["source", "x"], shard_count=3)
     assert len(assert_balanced_and_gapless(placement, 3)) == len(texts)
     write_shards(docs, placement, out_dir)

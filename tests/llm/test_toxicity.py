@@ -24,8 +24,8 @@ def test_the_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     problem = sparse(draw.poisson(0.5, (40, 5)).astype(float)), draw.integers(0, 4, 40), 5, 0.3
     point = draw.normal(size=8)
-    slopes = [(penalised_loss(point + step, *problem)[0] - penalised_loss(point - step, *problem)[0]) for step in np.eye(8) * 1e-6]
-    assert np.allclose(penalised_loss(point, *problem)[1], np.array(slopes) / 2e-6, atol=1e-5)
+    losses = np.array([[penalised_loss(point + step, *problem)[0] for step in np.eye(8) * by] for by in (1e-6, -1e-6)])
+    assert np.allclose(penalised_loss(point, *problem)[1], (losses[0] - losses[1]) / 2e-6, atol=1e-5)
 
 
 def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
@@ -60,7 +60,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
 def test_held_out_sample_documents_are_told_apart(spark, samples):
     docs, labels = (read_corpus_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
     model = train_toxicity_model(docs, labels.where("doc_id % 4 > 0").selectExpr("doc_id", "toxic AS grade"))
-    found, truth = np.array(picked(model.grade(docs.join(labels.where("doc_id % 4 = 0"), "doc_id")), "is_toxic", "toxic")).T
+    held_out = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    found, truth = np.array(picked(model.grade(held_out), "is_toxic", "toxic")).T
     assert found[truth == 1].mean() > 0.9 and found[truth == 0].mean() < 0.01
 
 
