@@ -1,6 +1,6 @@
 """Ask the whole corpus about every word window of every document, without a row per window.
 
-Documents are dealt into chunks of a few megabytes, once. For each question, a chunk sends its
+Documents are dealt into chunks of some megabytes, once. For each question, a chunk sends its
 distinct keys as packed arrays to the buckets that own them. A bucket combines what all chunks
 report, and answers in the order of the question, so positions never travel. A key that occurs
 everywhere costs one entry per chunk. The chunk then derives its keys again to place the answers.
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from cropledger.llm.arrays import Groups, pack, unpack
 
-CHUNK_BYTES = 4 * 1024**2
+# A chunk writes to every bucket. To keep dozens of keys in each message, it grows with the square
+# root of the corpus, within these bounds. A task needs some thirty times its chunk in memory.
+CHUNK_BYTES = (4 * 1024**2, 64 * 1024**2)
 
 _CHUNKS_PER_BUCKET = 2
 _MESSAGE_SCHEMA = "chunk bigint, bucket bigint, keys binary, values binary"
@@ -103,10 +105,11 @@ class Census:
     All of them belong to one plan, in which Spark shuffles the texts once and reads that shuffle again.
     """
 
-    def __init__(self, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES):
+    def __init__(self, docs: DataFrame, chunk_bytes: int | None = None):
         named = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
         size = named.agg(F.expr("sum(coalesce(octet_length(text), 0) + 16L)")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
+        chunk_bytes = chunk_bytes or int(np.clip(10 * math.sqrt(size), *CHUNK_BYTES))
         chunks = max(2 * cores, math.ceil(size / chunk_bytes))
         self._buckets = max(2 * cores, chunks // _CHUNKS_PER_BUCKET)
         self._docs = named.withColumn("chunk", F.expr(f"pmod(xxhash64(doc_id), {chunks})"))

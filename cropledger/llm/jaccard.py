@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.llm.arrays import offsets_of, pack, scramble, unpack
-from cropledger.llm.census import CHUNK_BYTES, COMMONNESS, LEAST, Census, Chunk
+from cropledger.llm.census import COMMONNESS, LEAST, Census, Chunk
 from cropledger.llm.voronoi import Region, divide, join_region
 from cropledger.llm.words import Words
 from cropledger.operators.components import contract_to_stars
@@ -51,7 +51,7 @@ class JaccardJoin:
     threshold: float = 0.8
     block_documents: int = 128
     block_shingles: int = 500_000
-    chunk_bytes: int = CHUNK_BYTES
+    chunk_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cropledger.llm.arrays import Groups
-from cropledger.llm.census import CHUNK_BYTES, COMMONNESS, LEAST, Census, Chunk
+from cropledger.llm.census import COMMONNESS, LEAST, Census, Chunk
 from cropledger.llm.words import SPANS_TYPE, Words, cut_spans
 
 WINDOW_WORDS = 20
@@ -30,7 +30,7 @@ def level_lengths(window: int) -> list[int]:
     return [*level_lengths(half), window] if half >= SHORTEST_LEVEL else [window]
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int | None = None) -> DataFrame:
     """Remove each word that lies in a run of ``window`` words which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Words lie
