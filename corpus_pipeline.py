@@ -4,6 +4,11 @@
 
 Each stage is a function of the session, the documents that its predecessor kept, and the data
 folder. Its result is written as Parquet and read again, so a lost executor costs one stage at most.
+
+Every stage reads whole texts of any length, and turns an empty table into an empty one. All but the
+last pass on the columns that they are given, whatever their names. Null and empty texts leave at
+the first stage. A null ``lang`` or label only keeps a row out of training. Rows that share a
+``doc_id`` and text stay or go together, and rows without a ``doc_id`` are not written as tokens.
 """
 
 import sys
