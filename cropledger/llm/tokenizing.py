@@ -1,16 +1,21 @@
 """Turning batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cropledger.llm.arrays import Groups, offsets_of, ranges
-from cropledger.llm.words import Words
+from cropledger.llm.arrays import Groups, offsets_of, pack, ranges, unpack
+from cropledger.llm.words import Words, byte_class
 
 _SLOT_BITS = 22
 _POOL_IDS = 12 * 1024**2
 _WORDS_PER_CALL = 256
-_PROBE = "It's one,  two\tand\r\n3.50 more:\x0b\x0cGröße \u0301x "
+_LETTERS, _MARKS = byte_class(rb"[a-z]"), byte_class(rb"[!-/:-@\[-`{-~]")
+_PROBE = "It's ONE,  two\tand\r\n3.50 more:\x0b\x0cGröße \u0301x "
+_PROBE += " ".join(f"Ab{mark}s" for mark in string.punctuation)
 
 
 class TextEncoder:
@@ -39,6 +44,8 @@ class WordEncoder(TextEncoder):
 
     A word is encoded when it is first met, and is looked up by its fingerprint from then on. The
     memory for that is fixed: a new word takes over its slot, and a full pool of ids is started afresh.
+    If a trial text shows that the tokenizer also ignores case and splits off punctuation, then
+    ``Word``, ``word,`` and ``WORD!`` share one entry.
     """
 
     def __init__(self, definition: str, slot_bits: int = _SLOT_BITS, pool_ids: int = _POOL_IDS):
@@ -47,11 +54,13 @@ class WordEncoder(TextEncoder):
         self._hashes = np.zeros(2**slot_bits, np.uint64)
         self._starts, self._counts = np.zeros((2, 2**slot_bits), np.int32)
         self._pool, self._used = np.empty(pool_ids, np.uint32), 0
+        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._may_fold = self._ids(self._folded(pa.array([_PROBE]))[0].as_py()) == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > 0.9 * self._pool_ids:
             self._hashes[:], self._used = 0, 0
-        words = Words(texts)
+        words = Words(self._folded(texts) if self._may_fold else texts)
         hashes = words.hashes()
         slots = (hashes >> self._shift).view(np.int64)
         starts, counts = self._starts[slots], self._counts[slots]
@@ -66,6 +75,17 @@ class WordEncoder(TextEncoder):
             table[slots[new]] = values[new]
         return self._pool[ranges(starts, counts)], np.diff(offsets_of(counts)[words.firsts])
 
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """In lower case, with a space between a letter and a mark. A text with an added token stays as it is."""
+        lowered = pc.ascii_lower(texts)
+        content, offsets = unpack(lowered, np.uint8)
+        is_letter, is_mark = (np.frombuffer(content.tobytes().translate(kind), bool) for kind in (_LETTERS, _MARKS))
+        gaps = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+        folded = pack(np.insert(content, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
+        for token in self._added_tokens:
+            folded = pc.if_else(pc.match_substring(lowered, token.encode().lower()), texts, folded)
+        return folded
+
     def _add_to_pool(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], np.zeros(len(words), np.int64)
         for first in range(0, len(words), _WORDS_PER_CALL):

@@ -59,7 +59,8 @@ def test_a_block_is_decoded_without_the_others():
 
 def test_encoding_by_word_gives_the_same_ids_however_small_its_memory():
     draw, definition = random.Random(0), Path(tokenizer_file()).read_text(encoding="utf-8")
-    pieces = [*" \t\n\x0b\x0c\r \x85́\x1c.,!'|<>1", "'s", "'LL", "e", "Σ", "İ", "🌾", "<|endoftext|>", *prose(0, 9)]
+    pieces = [*" \t\n\x0b\x0c\r \x85́\x1c.,!'|<>1", "'s", "'LL", "e", "Σ", "İ", "🌾", "\u0338"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>", "Capital", *prose(0, 9)]
     by_word, whole = WordEncoder(definition, slot_bits=4, pool_ids=2000), TextEncoder(definition)
     for _ in range(20):
         texts = pa.array([None, *("".join(draw.choices(pieces, k=count)) for count in range(40))])
@@ -74,7 +75,9 @@ def test_files_hold_the_documents_in_order_of_id(spark, out_dir, name, by_word):
     write_token_files(docs, out_dir, tokenizer_file(name), END_OF_DOCUMENT_ID, by_word, ids_per_file=100)
     expected = plain_ids(texts, name)
     starts = accumulate(map(len, expected[:-1]), initial=0)
-    assert picked(read_token_files(spark, out_dir), "start", "doc_id", "ids") == list(zip(starts, ids, expected, strict=True))
+    assert picked(read_token_files(spark, out_dir), "start", "doc_id", "ids") == list(
+        zip(starts, ids, expected, strict=True)
+    )
 
     first, *others = sorted(Path(out_dir, "data").iterdir())
     assert others
