@@ -16,7 +16,7 @@ _REPORT_PATH = rf"/(0|-?[1-9]\d*)/({'|'.join(CROPS)})/\2_(?:19|20)\d\d_(?:0[1-9]
 def report_files(files: DataFrame) -> DataFrame:
     """The files named ``SERIES_ID/CROP/CROP_YYYY_MM.KIND``, with those parts and a ``file_id`` drawn from them."""
     named = named_reports(files.withColumn("series_id", _series_id()).where("series_id IS NOT NULL"), "path")
-    return named.select(*MONTH_KEY, "kind", F.xxhash64(*MONTH_KEY, "kind").alias("file_id"), "path", "content")
+    return named.select(*MONTH_KEY, "kind", F.xxhash64(*MONTH_KEY, "kind").alias("file_id"), "path", "length")
 
 
 def stray_paths(files: DataFrame) -> DataFrame:
@@ -24,22 +24,21 @@ def stray_paths(files: DataFrame) -> DataFrame:
     return files.where(_series_id().isNull()).selectExpr("path", "'not_a_report_name' AS reason")
 
 
-def decoded_texts(reports: DataFrame) -> DataFrame:
-    """The ``body`` of each text, or the ``problem`` that it is not UTF-8."""
-    return reports.where("endswith(path, '.txt')").selectExpr(
+def decoded_texts(texts: DataFrame) -> DataFrame:
+    """Each text's ``content`` as its ``body``, or the ``problem`` that it is empty or not UTF-8."""
+    return texts.selectExpr(
         *MONTH_KEY,
         "file_id",
         "try_validate_utf8(string(content)) AS body",
-        "IF(body IS NULL, 'not_utf8', NULL) AS problem",
+        "CASE WHEN length = 0 THEN 'no_content' WHEN body IS NULL THEN 'not_utf8' END AS problem",
     )
 
 
-def first_sheet_cells(reports: DataFrame) -> DataFrame:
+def first_sheet_cells(workbooks: DataFrame) -> DataFrame:
     """The filled cells of each workbook's first sheet, numbers as text, or one row with the file's ``problem``.
 
     Some programs save ``.xlsx`` content under an ``.xls`` name, so the first bytes decide on the format.
     """
-    workbooks = reports.where("endswith(path, '.xls')")
     is_zipped = F.expr("substring(content, 1, 2) = binary('PK')")
     binary = (
         decode_workbooks(workbooks.where(~is_zipped).selectExpr("file_id AS blob_id", "content AS file_bytes"))

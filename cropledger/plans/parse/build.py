@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS, MONTH_KEY, checked_crops
+from cropledger.domain import CROPS, MONTH_KEY
 from cropledger.operators import raw_files
 from cropledger.operators.gaps import panel_findings, repeated_months
 from cropledger.operators.grids import Grids
@@ -15,7 +14,7 @@ from cropledger.operators.saved_files import stray_files
 from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS
 from cropledger.plans.parse.measures import RawFolders
 from cropledger.session import materialize, run_together
-from cropledger.sources.files import read_files
+from cropledger.sources.files import dealt_by_size, list_files, with_content
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers, read_label_rules
 from cropledger.sources.tables import read_table
@@ -61,17 +60,16 @@ def parse_raw_folder(
 
     Only their paths and bytes count; ``data_dir`` gives the rule books and the hand-entered rows.
     Other names go to ``stray_paths`` and files that can't be read to ``unreadable_files``, each with
-    the reason; a file of no bytes is as good as absent. ``raw_file_index`` has the path behind each
-    ``source_id``.
+    the reason. ``raw_file_index`` has the path behind each ``source_id``.
     """
     output = Output(spark, out_dir)
-    files = read_files(spark, raw_dir, "*")
-    reports = raw_files.report_files(files).where(F.col("crop").isin(checked_crops(crops)))
-    texts, cells, index, _ = run_together(
+    files = materialize(list_files(spark, raw_dir))
+    index = output.write_crops("raw_file_index", raw_files.report_files(files), crops)
+    opened = {kind: with_content(dealt_by_size(index.where(index["kind"] == kind)), raw_dir) for kind in ("txt", "xls")}
+    texts, cells, _ = run_together(
         spark,
-        lambda: materialize(raw_files.decoded_texts(reports)),
-        lambda: materialize(raw_files.first_sheet_cells(reports)),
-        lambda: output.write_crops("raw_file_index", reports.drop("content"), crops),
+        lambda: materialize(raw_files.decoded_texts(opened["txt"])),
+        lambda: materialize(raw_files.first_sheet_cells(opened["xls"])),
         lambda: output.write("stray_paths", raw_files.stray_paths(files)),
     )
     problems = texts.select("file_id", "problem").union(cells.select("file_id", "problem")).where("problem IS NOT NULL")

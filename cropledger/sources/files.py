@@ -1,8 +1,11 @@
-"""Many small files: written by the executors, and read back one file per row."""
+"""Many small files, one per row. They are written, listed and read by the executors."""
 
 import posixpath
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.sources.filesystem import Folder
 
-# Spark reckons every file at four megabytes, so a split of small files holds only a few dozen.
-_SPLITS_PER_TASK = 256
+# The entries of so many levels of a tree are dealt out; whoever gets a folder below them lists all of it.
+_DEALT_LEVELS = 2
+_LISTING_SCHEMA = "path string, length bigint"
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH, _BYTES_PER_TASK, _OPENING_COST_BYTES = 16 * 1024**2, 256 * 1024**2, 64 * 1024
 
 
 class TaskFolder:
@@ -34,11 +40,25 @@ class TaskFolder:
         file_system.move(draft, f"{root}/{path}")
 
     def read(self, path: str) -> bytes:
-        """The whole content of a file."""
+        """The whole content of a file, given by its relative path or by the full one of :meth:`entries`."""
         file_system, root = self._open()
-        with file_system.open_input_file(f"{root}/{path}") as stream:
+        with file_system.open_input_file(f"{root}/{path.removeprefix(f'{root}/')}") as stream:
             return stream.read()
 
+    def entries(self, path: str | None, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        """The full path and length of what lies in a subfolder, or at the top. A folder has no length.
+
+        As in Spark, names that start with an underscore or a dot are hidden.
+        """
+        file_system, root = self._open()
+        for entry in file_system.get_file_info(fs.FileSelector(path or root)):
+            if entry.base_name.startswith(("_", ".")):
+                continue
+            if entry.is_file:
+                yield entry.path, entry.size
+            elif entry.type == fs.FileType.Directory:
+                yield from self.entries(entry.path, recursive) if recursive else [(entry.path, None)]
+
     def _open(self) -> tuple[fs.FileSystem, str]:
         self._opened = self._opened or fs.FileSystem.from_uri(self._address)
         return self._opened
@@ -61,10 +81,50 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, files.drop("content").schema)
 
 
+def list_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+    """The ``path`` and ``length`` of each matching file below ``folder``.
+
+    Spark's file sources keep a whole listing in one process, which a tree of millions of files outgrows.
+    """
+    source = TaskFolder(spark, folder)
+
+    def descend(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = (row.values() for batch in batches for row in batch.to_pylist())
+        found = (
+            {"path": path, "length": length}
+            for parent, size in known
+            for path, length in (source.entries(parent, recursive) if size is None else [(parent, size)])
+            if length is None or fnmatchcase(posixpath.basename(path), name_pattern)
+        )
+        while rows := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"path": pa.string(), "length": pa.int64()}))
+
+    entries = spark.sql("SELECT string(NULL) AS path, bigint(NULL) AS length")
+    for _ in range(_DEALT_LEVELS):
+        entries = entries.mapInArrow(partial(descend, False), _LISTING_SCHEMA)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    return entries.mapInArrow(partial(descend, True), _LISTING_SCHEMA)
+
+
+def dealt_by_size(files: DataFrame) -> DataFrame:
+    """Deal a stored listing out to as many tasks as reading its files calls for."""
+    cost = files.selectExpr(f"coalesce(sum(length + {_OPENING_COST_BYTES}), 0)").first()[0]
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK), "path")
+
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add the exact ``content`` to rows that have the ``path`` and ``length`` of :func:`list_files`."""
+    source = TaskFolder(files.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = _BYTES_PER_BATCH // (max(batch["length"].to_pylist()) + 1) + 1
+            for rows in (batch.slice(first, step) for first in range(0, len(batch), step)):
+                yield rows.append_column("content", pa.array(map(source.read, rows["path"].to_pylist()), pa.binary()))
+
+    return files.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+
+
 def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row per non-empty matching file below ``folder``: its ``path``, ``length`` and exact ``content``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    files = reader.load(folder)
-    # Splits come in order of size, so each core needs several tasks for the work to even out.
-    least_tasks = 4 * spark.sparkContext.defaultParallelism
-    return files.coalesce(max(least_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    """One row per matching file below ``folder``: its ``path``, its ``length`` and its exact ``content``."""
+    return with_content(list_files(spark, folder, name_pattern), folder)

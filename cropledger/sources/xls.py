@@ -1,7 +1,7 @@
 """Decoding binary ``.xls`` workbooks, by the published [MS-CFB] and [MS-XLS] specifications.
 
 Spark has no reader for the format, so tasks decode the files of their own partition and hand
-back Arrow batches of cells. Only texts and numbers are read; formats and formulas are not.
+back Arrow batches of cells. Only shared texts and numbers are read; other cells fail their file.
 """
 
 import struct
@@ -37,6 +37,8 @@ _MINI_SECTOR_BYTES, _MINI_STREAM_LIMIT = 64, 4096
 _BIFF8 = 0x0600
 _EOF, _FILEPASS, _CONTINUE, _BOUNDSHEET, _MULRK, _SST, _LABELSST = 0x0A, 0x2F, 0x3C, 0x85, 0xBD, 0xFC, 0xFD
 _NUMBER, _RK, _BOF = 0x203, 0x27E, 0x809
+# The records of formulas, of texts kept in their cell, and of truth or error values.
+_OTHER_CELLS = (0x06, 0xD6, 0x204, 0x205)
 
 
 class UnreadableWorkbook(Exception):
@@ -173,6 +175,8 @@ def _sheet_values(records: Iterator[tuple[int, list[bytes]]], texts: list[str])
             packed = struct.iter_unpack("<2xi", data[4:] if record_type == _RK else data[4:-2])
             for col_no, (bits,) in enumerate(packed, start=first_col):
                 yield (row, col_no), _unpack_number(bits)
+        elif record_type in _OTHER_CELLS:
+            raise UnreadableWorkbook("unsupported_cell")
 
 
 def _unpack_number(bits: int) -> float:

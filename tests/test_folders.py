@@ -66,6 +66,7 @@ def test_a_raw_folder_is_parsed_from_its_paths_and_bytes(spark, data_dir, out_di
     assert table(spark, out_dir, "unreadable_files", "problem") == [
         ("cotton_2020_03.txt", "not_utf8"),
         ("cotton_2020_03.xls", "cut_off"),
+        ("cotton_2020_05.txt", "no_content"),
         ("cotton_2020_05.xls", "damaged"),
     ]
 

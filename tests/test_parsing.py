@@ -146,10 +146,9 @@ def test_the_parse_job_prefers_whole_texts_reports_findings_and_replaces_one_cro
 def test_section_files_come_back_byte_for_byte(spark, data_dir, out_dir):
     bodies = ["\ufeff穂 a\r\nb\rc \n\n", " ", "", None]
     land(data_dir, "saved_files", [save("corn_2020_01.txt", body, series_id=-n) for n, body in enumerate(bodies)])
+    expected = [(-1, " ", 1), (0, bodies[0], len(bodies[0].encode()))]
+    assert picked(folders.section_folder_scan(spark, data_dir, out_dir), "series_id", "body", "size_bytes") == expected
     Path(out_dir, "section_files/7/corn").mkdir(parents=True)
     Path(out_dir, "section_files/7/corn/corn_2020_01.xls").write_text("not a text")
-    assert picked(folders.section_folder_scan(spark, data_dir, out_dir), "series_id", "body", "size_bytes") == [
-        (-1, " ", 1),
-        (0, bodies[0], len(bodies[0].encode())),
-    ]
+    assert picked(folders.scan_section_files(spark, out_dir), "series_id", "body", "size_bytes") == expected
     assert Path(out_dir, "section_files/0/corn/corn_2020_01.txt").read_bytes() == bodies[0].encode()

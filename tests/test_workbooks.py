@@ -68,6 +68,7 @@ def test_unreadable_files_are_set_aside_with_a_reason(spark, data_dir, out_dir):
         (whole[:100], "cut_off"),
         (whole[:-1], "cut_off"),
         (xls_file(shared_texts(["a"]), {"Sheet": [text_cell(0, 0, 0), text_cell(0, 1, 7)]}), "damaged"),
+        (xls_file(shared_texts([]), {"Sheet": [record(0x06, bytes(22))]}), "unsupported_cell"),
     ]
     land_blobs(data_dir, [content for content, _ in reasons])
     assert workbook_decode(spark, data_dir, out_dir).isEmpty()
