@@ -21,17 +21,20 @@ from pyspark.sql import functions as F
 
 from cropledger.llm.arrays import offsets_of, pack, scramble, unpack
 from cropledger.llm.census import COMMONNESS, LEAST, Census, Chunk
-from cropledger.llm.voronoi import Region, divide, join_region
+from cropledger.llm.voronoi import EVER_JOINED, GUEST, Region, absorb, divide, join_region
 from cropledger.llm.words import Words
 from cropledger.operators.components import contract_to_stars
 from cropledger.operators.joins import broadcast_if_small, join_summary
 from cropledger.session import materialize
 
 _PROFILE_SCHEMA = """
-    doc_id bigint, n_shingles bigint, original_id bigint, shingles binary, anchors array<bigint>, n_leading bigint"""
+    doc_id bigint, n_shingles bigint, original_id bigint, n_shared bigint, shingles binary, anchors array<bigint>"""
+_MEMBER = ("region", "doc_id", "n_shingles", "largest_partner")
 _PLACED_SCHEMA = """
-    region bigint, doc_id bigint, n_shingles bigint,
-    pivot_id bigint, settled bigint, is_joined boolean, divisible boolean"""
+    region bigint, doc_id bigint, n_shingles bigint, largest_partner bigint,
+    pivot_id bigint, settled bigint, is_joined boolean, advanced boolean"""
+# Sets whose sizes differ by a few percent go to different blocks.
+_SIZE_CLASS = "floor(25 * ln(n_shingles))"
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,13 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, and ``component_id``, the least id that links lead to.
 
-        Equal sets are joined once, and documents already known to be connected are not compared,
-        so a large group of copies costs in proportion to its size. No connection is lost.
+        Equal sets are joined once, and documents already known to be connected are not compared.
+        So of a large group of near copies, only those that are like the rest and yet linked with
+        hardly any have to meet them all. No connection is lost.
         """
         profiles = materialize(self._profiles(docs))
-        links = self._links(_first_regions(profiles), profiles.where("size(anchors) > 0").select("doc_id", "shingles"))
+        sets = profiles.where("size(anchors) > 0").select("doc_id", "shingles")
+        links = self._links(self._first_regions(profiles), sets)
         edges = links.selectExpr("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS other")
         stars = contract_to_stars(materialize(edges.where("node <> other"))).withColumnRenamed("node", "original_id")
         classed = join_summary(profiles.select("doc_id", "n_shingles", "original_id"), stars, ["original_id"], "left")
@@ -114,8 +119,8 @@ class JaccardJoin:
     def _profile(self, chunk: Chunk) -> pa.Table:
         """Each document's anchors, rarest first, and its set if it has any.
 
-        Shingles that no other set has are the rarest, but anchor nothing. Of two linked documents,
-        the smaller has a shared anchor among its ``n_leading`` ones.
+        Shingles that no other set has are the rarest, but anchor nothing; ``n_shared`` counts
+        the others. A document with too few of those has no anchors and no links.
         """
         shingles, sizes = self._shingle_sets(chunk)
         originals = chunk.note(np.int64)
@@ -123,12 +128,8 @@ class JaccardJoin:
         shingles, offsets = shingles[np.repeat(counted > 0, sizes)], offsets_of(counted)
         commonness = chunk.answers(COMMONNESS, shingles, shingles)
         shared = np.diff(offsets_of(commonness > 0)[offsets])
-
-        def prefix_for(overlap: Fraction) -> np.ndarray:
-            needed = -(-counted * overlap.numerator // overlap.denominator)
-            return np.clip(shared - needed + 1, 0, shared)
-
-        n_anchors, anchors = prefix_for(self._ratio), [np.empty(0, np.uint64)]
+        least_overlap = -(-counted * self._ratio.numerator // self._ratio.denominator)
+        n_anchors, anchors = np.clip(shared - least_overlap + 1, 0, shared), [np.empty(0, np.uint64)]
         for text in np.flatnonzero(n_anchors):
             own = slice(offsets[text], offsets[text + 1])
             rarest_shared_first = np.argsort(commonness[own], kind="stable")[-shared[text] :]
@@ -138,19 +139,40 @@ class JaccardJoin:
                 "doc_id": chunk.doc_ids,
                 "n_shingles": sizes,
                 "original_id": originals,
+                "n_shared": shared,
                 "shingles": pack(shingles[np.repeat(n_anchors > 0, counted)], offsets_of(counted * (n_anchors > 0))),
                 "anchors": pa.ListArray.from_arrays(offsets_of(n_anchors), np.concatenate(anchors).view(np.int64)),
-                "n_leading": prefix_for(2 * self._ratio / (1 + self._ratio)),
             }
         )
 
+    def _first_regions(self, profiles: DataFrame) -> DataFrame:
+        """Each document in the region of the pivot of each anchor at which it could find a partner.
+
+        If an anchor is the rarest shingle that two sets share, only those after it can add to their
+        overlap. That gives the size of a document's ``largest_partner``. It is a guest where that
+        is less than its own, since two such documents can't be linked.
+        """
+        top, bottom = self._ratio.as_integer_ratio()
+        holders = profiles.selectExpr("doc_id", "n_shingles", "n_shared", "posexplode(anchors) AS (rank, anchor)")
+        largest = F.expr(f"(n_shared - rank) * {top + bottom} div {top} - n_shingles")
+        holders = holders.select("anchor", "doc_id", "n_shingles", largest.alias("largest_partner"))
+        smallest = F.expr("min(n_shingles) FILTER (WHERE largest_partner >= n_shingles) AS smallest_host")
+        pivots = holders.groupBy("anchor").agg(F.min("doc_id").alias("region"), F.count("*").alias("count"), smallest)
+        return (
+            join_summary(holders, pivots.where("count > 1"), ["anchor"])
+            .where("largest_partner >= smallest_host")
+            .groupBy("region", "doc_id", "n_shingles")
+            .agg(F.max("largest_partner").alias("largest_partner"))
+            .selectExpr("*", f"IF(largest_partner < n_shingles, {GUEST}L, 0L) AS settled", "true AS advanced")
+        )
+
     def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Pairs of ``doc_id`` and ``other_id`` that connect the members of all regions as their links would."""
         links, leaves = [], []
         while True:
             members = materialize(self._open_regions(members))
-            leaves.append(members.where("NOT (blocks > 1 AND divisible)"))
-            crowded = members.where("blocks > 1 AND divisible")
+            leaves.append(members.where("NOT is_crowded"))
+            crowded = members.where("is_crowded")
             if crowded.isEmpty():
                 break
             placed = materialize(_in_tasks(self._with_samples(crowded), sets, self._divide_block, _PLACED_SCHEMA))
@@ -165,10 +187,21 @@ class JaccardJoin:
         return F.ceil(F.greatest(by_rows, by_shingles)).alias("blocks")
 
     def _open_regions(self, members: DataFrame) -> DataFrame:
-        """The members of regions that may still hold a pair to compare, with their region's size."""
-        totals = map(F.expr, ("count(*) AS population", "bit_and(settled) AS common", "min(doc_id) AS first_id"))
-        regions = members.groupBy("region").agg(self._blocks(), *totals).where("population > 1 AND common = 0")
-        return join_summary(members, regions.drop("common"), ["region"])
+        """The members of regions that may still hold a pair to compare, with their region's size.
+
+        A region of several blocks ``is_crowded``, and so gets new pivots, if it is newly made or
+        if its last ones joined a good share of its loose members and many of those are left.
+        """
+        loose = f"count_if(settled & {EVER_JOINED}L = 0 AND largest_partner >= n_shingles)"
+        promising = f"bool_and(advanced) OR {loose} >= {self.block_documents} AND {loose} <= 2 * count_if(advanced)"
+        totals = ("count(*) AS population", "min(doc_id) AS first_id", f"{promising} AS is_promising")
+        regions = (
+            members.groupBy("region")
+            .agg(self._blocks(), F.bit_and("settled").alias("common"), *map(F.expr, totals))
+            .where("population > 1 AND common = 0")
+            .selectExpr("region", "blocks", "population", "first_id", "blocks > 1 AND is_promising AS is_crowded")
+        )
+        return join_summary(members, regions, ["region"])
 
     def _with_samples(self, crowded: DataFrame) -> DataFrame:
         """One task per block. Each also gets the same sample of the region, and so picks the same pivots."""
@@ -180,29 +213,31 @@ class JaccardJoin:
     def _divide_block(self, rows: pa.Table) -> pa.Table:
         rows = _shuffled(rows).sort_by([("is_sample", "descending")])
         sample_size = int(rows["is_sample"].to_numpy().sum())
-        cells, placed = divide(_region(rows), sample_size, self._ratio), []
-        for cell in cells:
-            own = cell.members >= sample_size
-            members = {name: rows[name].take(cell.members[own]) for name in ("region", "doc_id", "n_shingles")}
+        region, placed = _region(rows), []
+        cells = divide(region, math.ceil(sample_size / 2), sample_size, self._ratio)
+        for cell in (absorb(region, cell, self._ratio) for cell in cells):
             findings = {
-                "pivot_id": np.full(own.sum(), cell.pivot_id),
-                "settled": cell.settled[own],
-                "is_joined": cell.is_joined[own],
-                "divisible": np.full(own.sum(), len(cells) > 1),
+                "pivot_id": np.full(len(cell.members), cell.pivot_id),
+                "settled": cell.settled,
+                "is_joined": cell.is_joined,
+                "advanced": (len(cells) > 1) | cell.is_joined & (region.settled[cell.members] & EVER_JOINED == 0),
             }
-            placed.append(pa.table(members | findings))
+            members = pa.table({name: rows[name].take(cell.members) for name in _MEMBER} | findings)
+            placed.append(members.filter(cell.members >= sample_size))
         return pa.concat_tables(placed)
 
     def _tiles(self, leaves: DataFrame) -> DataFrame:
-        """A task for each small region. In one that no pivots divide, a task for any two blocks not yet settled."""
-        large = leaves.where("blocks > 1").drop("blocks")
-        kinds = large.groupBy("region", "settled").agg(self._blocks())
-        blocked = join_summary(large, kinds, ["region", "settled"]).withColumn(
-            "block", F.expr("struct(settled, pmod(xxhash64(doc_id), blocks) AS number)")
+        """A task for each small region. In one that no pivots divide, a task for two blocks that may be linked."""
+        large = leaves.where("blocks > 1").selectExpr(*_MEMBER, "settled", f"{_SIZE_CLASS} AS size_class")
+        kind = ["region", "settled", "size_class"]
+        blocked = join_summary(large, large.groupBy(kind).agg(self._blocks()), kind).withColumn(
+            "block", F.expr("struct(settled, size_class, pmod(xxhash64(doc_id), blocks) AS number)")
         )
-        numbers = kinds.selectExpr("region", "settled", "explode(sequence(0, blocks - 1)) AS number")
-        partners = numbers.selectExpr("region", "struct(settled, number) AS partner")
-        paired = blocked.join(partners, "region").where("settled & partner.settled = 0")
+        partners = blocked.groupBy("region", F.col("block").alias("partner")).agg(
+            F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
+        )
+        may_link = "settled & partner.settled = 0 AND largest_partner >= smallest AND largest_wanted >= n_shingles"
+        paired = blocked.join(partners, "region").where(may_link)
         tile = "xxhash64(least(block, partner), greatest(block, partner)) AS task"
         small = leaves.where("blocks = 1").selectExpr("region", "doc_id", "settled", "0L AS task")
         return small.unionByName(paired.selectExpr("region", "doc_id", "settled", tile))
@@ -217,16 +252,6 @@ def _set_fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarra
     return [np.diff(total[offsets_of(sizes)]) for total in totals]
 
 
-def _first_regions(profiles: DataFrame) -> DataFrame:
-    """Each document in the region of the pivot of each of its anchors; as a guest unless one of them leads."""
-    holders = profiles.selectExpr("doc_id", "n_shingles", "n_leading", "posexplode(anchors) AS (rank, anchor)")
-    holders = holders.selectExpr("anchor", "doc_id", "n_shingles", "bigint(rank >= n_leading) AS settled")
-    totals = map(F.expr, ("min(doc_id) AS region", "count(*) > 1 AND min(settled) = 0 AS is_open"))
-    pivots = holders.groupBy("anchor").agg(*totals).where("is_open")
-    members = join_summary(holders, pivots, ["anchor"]).groupBy("region", "doc_id", "n_shingles")
-    return members.agg(F.min("settled").alias("settled")).withColumn("divisible", F.lit(True))
-
-
 def _in_tasks(members: DataFrame, sets: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Hand each ``task`` of each ``region`` to ``work``. Only here do the members meet their sets."""
     tasks = sets.join(broadcast_if_small(members), "doc_id").groupBy("region", "task")

@@ -14,6 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Each division adds two bits to a member's mask: that it is a guest in its cell, and joined to the pivot.
+GUEST, JOINED = 2, 1
+EVER_JOINED = int("01" * 32, 2)
+
 # A division is made only if it leaves less than this share of the pairs to compare.
 _WORTHWHILE = 0.8
 # Distances only ever rule pairs out with this much to spare; links are decided in whole numbers.
@@ -65,16 +69,15 @@ def compare(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> tuple[n
     return 1 - shared / union, shared * threshold.denominator >= union * threshold.numerator
 
 
-def divide(region: Region, sample_size: int, threshold: Fraction) -> list[Cell]:
+def divide(region: Region, candidates: int, sample_size: int, threshold: Fraction) -> list[Cell]:
     """Split a region into the Voronoi cells of some pivots, each with its window.
 
-    The first ``sample_size`` members decide on the pivots: a few are candidates, and the others
+    Pivots are picked among the first ``candidates`` members, and the rest of the first ``sample_size``
     show whether the division pays. If it doesn't, there is a single cell. Members that are linked
     with a cell's pivot, directly or through candidates, are joined to it and so settled among each
     other. So are the guests from other cells.
     """
     window = 2 * float(1 - threshold) + _ROUNDING
-    candidates = math.isqrt(sample_size)
     distances, linked = compare(region.sets, region.sets[:candidates], threshold)
     pivots: list[int] = []
     for candidate in np.argsort(distances[:sample_size].sum(axis=0), kind="stable"):
@@ -93,16 +96,26 @@ def divide(region: Region, sample_size: int, threshold: Fraction) -> list[Cell]:
     for number, pivot in enumerate(pivots):
         members = np.flatnonzero(inside[:, number])
         is_joined = linked[members][:, classes == classes[pivot]].any(axis=1)
-        settled = region.settled[members] << 2 | (homes[members] != number) * 2 | is_joined
+        settled = region.settled[members] << 2 | (homes[members] != number) * GUEST | is_joined * JOINED
         cells.append(Cell(region.doc_ids[pivot], members, distances[members, pivot], is_joined, settled))
     return cells
 
 
+def absorb(region: Region, cell: Cell, threshold: Fraction) -> Cell:
+    """Join more members to a cell's pivot: those connected with a joined one before, or linked with one now."""
+    _, sets, settled = region.subset(cell.members)
+    was_joined = settled & JOINED > 0
+    is_joined = cell.is_joined | was_joined & (was_joined & cell.is_joined).any()
+    if not is_joined.all():
+        is_joined[~is_joined] = compare(sets[~is_joined], sets[is_joined], threshold)[1].any(axis=1)
+    return cell._replace(is_joined=is_joined, settled=cell.settled | is_joined * JOINED)
+
+
 def join_region(region: Region, threshold: Fraction) -> Iterator[np.ndarray]:
     """Pairs of ids, as arrays of two rows, that connect the region's members just as all their links would."""
     if not region.is_open():
         return
-    cells = divide(region, len(region.doc_ids), threshold)
+    cells = divide(region, math.isqrt(len(region.doc_ids)), len(region.doc_ids), threshold)
     for cell in cells:
         part = region.subset(cell.members)._replace(settled=cell.settled)
         yield np.stack(np.broadcast_arrays(part.doc_ids[cell.is_joined], cell.pivot_id))

@@ -1,9 +1,11 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from cropledger.llm import jaccard
 from cropledger.llm.jaccard import JaccardJoin
 from cropledger.llm.voronoi import Region, divide, join_region
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_clashes, words_of
@@ -25,10 +27,12 @@ def components(count: int, pairs) -> list[int]:
 
 
 def brute_force(sets: list[set], threshold: Fraction) -> list[int]:
-    pairs = ((a, b) for a in range(len(sets)) for b in range(a) if sets[a] & sets[b])
-    return components(
-        len(sets), [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
-    )
+    bits = {member: 1 << number for number, member in enumerate(set().union(*sets))}
+    masks = [sum(map(bits.get, members)) for members in sets]
+    top, bottom = threshold.as_integer_ratio()
+    pairs = combinations(enumerate(masks), 2)
+    linked = [(a, b) for (a, x), (b, y) in pairs if x & y and bottom * (x & y).bit_count() >= top * (x | y).bit_count()]
+    return components(len(sets), linked)
 
 
 def families(seed: int, count: int) -> list[str]:
@@ -60,7 +64,7 @@ def test_recursive_cells_lose_no_connection(threshold):
 
 def test_only_a_document_between_two_pivots_is_replicated():
     left, right = set(range(40)), set(range(20, 60))
-    cells = divide(region_of([left, right] * 8 + [set(range(11, 51)), set(range(9, 49))]), 18, Fraction(9, 10))
+    cells = divide(region_of([left, right] * 8 + [set(range(11, 51)), set(range(9, 49))]), 4, 18, Fraction(9, 10))
     assert len(cells) == 2
     assert sorted(np.bincount(np.concatenate([cell.members for cell in cells]))[-3:]) == [1, 1, 2]
     assert [int(cell.is_joined.sum()) for cell in cells] == [8, 8]
@@ -78,6 +82,27 @@ def test_components_match_brute_force_however_regions_are_cut(spark, length, thr
     assert picked(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_the_members_of_a_hot_group_of_near_copies_each_meet_few_others(spark, monkeypatch):
+    draw, original, texts = random.Random(0), prose("original", 100), []
+    for number in range(1500):
+        words = original[: 100 if number % 300 else 92]
+        for place in draw.sample(range(92), 1 + number % 4):
+            words[place] = f"edit{number}"
+        texts.append(" ".join(words))
+    in_tasks, rows_sent = jaccard._in_tasks, []
+
+    def counting(members, *others):
+        rows_sent.append(members.count())
+        return in_tasks(members, *others)
+
+    monkeypatch.setattr(jaccard, "_in_tasks", counting)
+    found = picked(
+        JaccardJoin(2, 0.9, block_documents=32).components(documents(spark, texts)), "doc_id", "component_id"
+    )
+    assert found == list(enumerate(brute_force([shingles_of(text, 2) for text in texts], Fraction(9, 10))))
+    assert sum(rows_sent) < 0.25 * len(texts) ** 2 / 32
+
+
 def test_deduplication_keeps_the_first_of_a_hot_group_and_all_columns(spark):
     words = prose("hot", 200)
     near = [" ".join(words[:place] + ["edit"] + words[place + 1 :]) for place in range(200)]
