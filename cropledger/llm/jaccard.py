@@ -230,14 +230,18 @@ class JaccardJoin:
         """A task for each small region. In one that no pivots divide, a task for two blocks that may be linked."""
         large = leaves.where("blocks > 1").selectExpr(*_MEMBER, "settled", f"{_SIZE_CLASS} AS size_class")
         kind = ["region", "settled", "size_class"]
-        blocked = join_summary(large, large.groupBy(kind).agg(self._blocks()), kind).withColumn(
-            "block", F.expr("struct(settled, size_class, pmod(xxhash64(doc_id), blocks) AS number)")
+        reach = F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
+        kinds = large.groupBy(kind).agg(self._blocks(), *reach)
+        # A member is tested against the few kinds of its region, not against their many blocks.
+        paired = (
+            join_summary(large, kinds, kind)
+            .join(kinds.selectExpr("region", "struct(*) AS other"), "region")
+            .where("settled & other.settled = 0")
+            .where("largest_partner >= other.smallest AND other.largest_wanted >= n_shingles")
+            .withColumn("number", F.expr("explode(sequence(0, other.blocks - 1))"))
+            .withColumn("block", F.expr("xxhash64(settled, size_class, pmod(xxhash64(doc_id), blocks))"))
+            .withColumn("partner", F.xxhash64("other.settled", "other.size_class", "number"))
         )
-        partners = blocked.groupBy("region", F.col("block").alias("partner")).agg(
-            F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
-        )
-        may_link = "settled & partner.settled = 0 AND largest_partner >= smallest AND largest_wanted >= n_shingles"
-        paired = blocked.join(partners, "region").where(may_link)
         tile = "xxhash64(least(block, partner), greatest(block, partner)) AS task"
         small = leaves.where("blocks = 1").selectExpr("region", "doc_id", "settled", "0L AS task")
         return small.unionByName(paired.selectExpr("region", "doc_id", "settled", tile))
