@@ -129,19 +129,16 @@ def replace_saves(stored: DataFrame, saves: DataFrame) -> DataFrame:
     return join_summary(stored, saves.select(SAVE_KEY).distinct(), SAVE_KEY, "left_anti").unionByName(saves)
 
 
-def compare_saves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Label each save in a store with what has happened to it since an earlier state of the store."""
-    earlier = before.selectExpr(*SAVE_KEY, "file_id AS earlier_file_id", "run_id AS earlier_run_id")
-    return after.join(earlier, SAVE_KEY, "left").selectExpr(
-        *SAVE_COLUMNS,
-        """
-        CASE WHEN earlier_run_id IS NULL THEN 'added'
-             WHEN earlier_run_id = run_id THEN 'kept'
-             WHEN earlier_file_id = file_id THEN 'unchanged'
-             ELSE 'replaced'
-        END AS change_kind
-        """,
+def compare_saves(store: DataFrame, first_saves: DataFrame, second_run_id: str) -> DataFrame:
+    """Label each save in a store with what the second of two runs did to it, given what the first had saved."""
+    earlier = first_saves.selectExpr(*SAVE_KEY, "file_id AS earlier_file_id")
+    change_kind = (
+        F.when(F.col("run_id") != second_run_id, "kept")
+        .when(F.isnull("earlier_file_id"), "added")
+        .when(F.expr("earlier_file_id = file_id"), "unchanged")
+        .otherwise("replaced")
     )
+    return store.join(earlier, SAVE_KEY, "left").select(*SAVE_COLUMNS, change_kind.alias("change_kind"))
 
 
 def tally_statuses(outcomes: DataFrame) -> DataFrame:

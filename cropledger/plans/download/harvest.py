@@ -182,14 +182,14 @@ def harvest_refresh(
     out_dir = out_dir or fresh_folder(spark)
     first, second = Output(spark, out_dir), Output(spark, out_dir)
     DownloadRun(Harvest(spark, data_dir, Scope(fetched_before=cutoff)), first).finish()
-    before = stored_saves(first)
+    first_saves = stored_saves(first).where(F.col("run_id") == first.run_id)
 
     everything = Harvest(spark, data_dir)
     stopped = DownloadRun(everything, second)
     stopped.locate_downloads()
     stopped.save_sections()
     DownloadRun(everything, Output(spark, out_dir, second.run_id)).finish()
-    return outcomes.compare_saves(before, stored_saves(second))
+    return outcomes.compare_saves(stored_saves(second), first_saves, second.run_id)
 
 
 def stored_saves(output: Output) -> DataFrame:

@@ -59,7 +59,7 @@ class StoredTable:
         versions = self._folder.names("versions")
         self._state: dict[str, Any] = {"version": 0, "partitioning": partitioning, "winner": winner, "partitions": {}}
         if versions:
-            self._state = self._folder.read_record(f"versions/{versions[-1]}")
+            self._state |= self._folder.read_record(f"versions/{versions[-1]}")
 
     @property
     def partitioning(self) -> str:
@@ -81,7 +81,7 @@ class StoredTable:
         if not self.exists:
             raise FileNotFoundError(f"nothing is stored at {self._folder.path}")
         wanted = set(map(int, self._state["partitions"]) if partitions is None else partitions)
-        contested = {partition for partition in wanted if self._state.get("winner") and self._changes(partition)[1:]}
+        contested = {partition for partition in wanted if self._state["winner"] and self._changes(partition)[1:]}
         settled = self._scan(wanted - contested)
         return settled.unionByName(self._winners(self._scan(contested))) if contested else settled
 

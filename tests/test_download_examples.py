@@ -12,14 +12,15 @@ REPORT = cotton_table() + COTTON_END
 AFTER_CUTOFF = datetime(2026, 2, 15, tzinfo=UTC)
 
 
-def test_a_refresh_adds_keeps_repeats_and_replaces(spark, data_dir):
+def test_a_refresh_adds_keeps_repeats_and_replaces_whatever_the_store_held(spark, data_dir, out_dir):
     land(data_dir, "harvest_requests", [request("2020-01", "2020-04")])
     early = [page(f"2020-0{number}", f"{name}2020.txt") for number, name in ((2, "b"), (3, "c"), (4, "d"))]
     late = [page("2020-01", "a2020.txt", fetched_at=AFTER_CUTOFF), page("2020-02", fetched_at=AFTER_CUTOFF)]
     land(data_dir, "listing_pages", early + late)
     files = [download(f"{name}2020.txt", REPORT, file_id=number) for number, name in enumerate("abcd", start=1)]
     land(data_dir, "report_files", [*files, download("d2020.txt", REPORT, file_id=5, fetched_at=AFTER_CUTOFF)])
-    assert picked(harvest.harvest_refresh(spark, data_dir), "saved_path", "file_id", "change_kind") == [
+    harvest.harvest_reports(spark, data_dir, out_dir)
+    assert picked(harvest.harvest_refresh(spark, data_dir, out_dir), "saved_path", "file_id", "change_kind") == [
         ("data/raw/cotton/cotton_2020_01.txt", 1, "added"),
         ("data/raw/cotton/cotton_2020_02.txt", 2, "kept"),
         ("data/raw/cotton/cotton_2020_03.txt", 3, "unchanged"),
