@@ -5,7 +5,7 @@ tell, so this is a small Arrow-batched helper. It sees one page at a time and re
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from html import unescape
 from html.entities import html5
@@ -71,7 +71,7 @@ def _nodes(page: str) -> list[_Node]:
     """
     nodes: list[_Node] = []
     open_elements: list[str] = []
-    open_counts: Counter[str] = Counter()
+    open_counts: dict[str, int] = defaultdict(int)
 
     def close(name: str) -> None:
         remaining = open_counts[name] - 1
@@ -82,11 +82,14 @@ def _nodes(page: str) -> list[_Node]:
         if text:
             nodes.append((len(open_elements), "", text))
         name = name.lower()
-        if end_mark:
+        if end_mark and open_elements and open_elements[-1] == name:
+            open_counts[open_elements.pop()] -= 1
+        elif end_mark:
             close(name)
         elif name:
-            for ended in _ENDED_BY_HEADING if name == "h2" else ():
-                close(ended)
+            if name == "h2":
+                for ended in _ENDED_BY_HEADING:
+                    close(ended)
             nodes.append((len(open_elements), name, attributes))
             if name not in _VOID_ELEMENTS and not attributes.endswith("/"):
                 open_elements.append(name)

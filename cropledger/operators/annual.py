@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.domain import MEASURES, MONTH_KEY, PAIR_KEY
+from cropledger.domain import MEASURES, PAIR_KEY
 from cropledger.functions.dates import season_label, season_start, season_year, starts_season
 from cropledger.functions.numbers import abandonment, settled
 from cropledger.operators.panel import clean_loads
-from cropledger.operators.ranking import newest
 
 ANNUAL_SCHEMA = """
     series_id bigint, crop string, report_month date, season string, yield double, yield_change double,
@@ -19,12 +18,15 @@ _OFFICIAL_VALUES = [f"year_minus_1_{measure}" for measure in MEASURES]
 def annual_basis(monthly_rows: DataFrame) -> DataFrame:
     """All that the annual table needs: each May's newest load, and bare rows for the ends of a pair's span.
 
-    The loads are read once, and each task boils a pair's other months down to one row.
+    The loads are read once, and each task sends on one row per May and one for all of a pair's other months.
     """
     is_may = starts_season("report_month")
-    may_load = [F.when(is_may, F.col(name)).alias(name) for name in ("loaded_at", "row_id", *_OFFICIAL_VALUES)]
-    months = F.expr("explode(array_distinct(array(min(report_month), max(report_month)))) AS report_month")
-    return newest(clean_loads(monthly_rows).groupBy(*PAIR_KEY, *may_load).agg(months), MONTH_KEY, "loaded_at", "row_id")
+    groups = clean_loads(monthly_rows).groupBy(*PAIR_KEY, F.when(is_may, F.col("report_month")).alias("may"))
+    spans = groups.agg(
+        F.expr("array_distinct(array(min(report_month), max(report_month))) AS ends"),
+        F.max(F.when(is_may, F.struct("loaded_at", "row_id", *_OFFICIAL_VALUES))).alias("newest"),
+    )
+    return spans.select(*PAIR_KEY, F.explode("ends").alias("report_month"), "newest.*")
 
 
 def annual_figures(panel: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # Pages, texts and cells compress some tenfold, so small splits already hold many seconds of work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # A table counts once it has been renamed or recorded, so it needs no marker file.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # The longer jobs generate several hundred classes, and a stream needs its own again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark describes the whole plan anew after every stage; the short form is much quicker to write.
