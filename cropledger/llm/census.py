@@ -8,7 +8,7 @@ Everything depends on ``doc_id`` and ``text`` alone, so a lost task is simply ru
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +44,8 @@ def _in_one_byte(counts: np.ndarray) -> np.ndarray:
 # 0 for a key that occurs once, and otherwise growing with the logarithm of its count. Keys are cut
 # short, so a few seem more common than they are; no repeated one seems unique, and equal keys agree.
 COMMONNESS = Question("<u4", "u1", np.add, _in_one_byte, lambda counts: _in_one_byte(np.ceil(6 * np.log2(counts))))
+# Whether a key occurs more than once. Keys travel whole, so none is mistaken for another.
+REPEATED = Question("<u8", "u1", np.add, _in_one_byte, lambda counts: counts > 1)
 # The least value that goes with a key anywhere.
 LEAST = Question("<u8", "<i8", np.minimum, np.asarray, np.asarray)
 
@@ -51,13 +53,14 @@ LEAST = Question("<u8", "<i8", np.minimum, np.asarray, np.asarray)
 class Chunk:
     """One chunk inside a task: its ``doc_ids`` in ascending order, their ``texts``, and the last replies.
 
-    Of rows with the same ``doc_id``, only the one with the least text counts.
+    Of rows with the same ``doc_id``, only the one with the least text counts. ``rows`` has all their columns.
     """
 
     def __init__(self, docs: pa.Table, replies: pa.Table | None, buckets: int):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids, firsts = np.unique(docs["doc_id"].to_numpy(), return_index=True)
-        self.texts = docs["text"].take(firsts).combine_chunks()
+        self.rows = docs.take(firsts).combine_chunks().to_batches()[0]
+        self.texts = self.rows["text"]
         self._number, self._buckets = docs["chunk"][0].as_py(), buckets
         self._replies = None if replies is None else replies.sort_by("bucket")["values"]
 
@@ -103,10 +106,11 @@ class Census:
     """Plans a series of questions over the rows of ``docs`` that have a ``doc_id``.
 
     All of them belong to one plan, in which Spark shuffles the texts once and reads that shuffle again.
+    The columns ``carry`` travel with them.
     """
 
-    def __init__(self, docs: DataFrame, chunk_bytes: int | None = None):
-        named = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+    def __init__(self, docs: DataFrame, chunk_bytes: int | None = None, carry: Sequence[str] = ()):
+        named = docs.select(F.col("doc_id").cast("bigint"), "text", *carry).where("doc_id IS NOT NULL")
         size = named.agg(F.expr("sum(coalesce(octet_length(text), 0) + 16L)")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         chunk_bytes = chunk_bytes or int(np.clip(10 * math.sqrt(size), *CHUNK_BYTES))

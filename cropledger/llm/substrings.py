@@ -2,26 +2,34 @@
 
 Repeats are found level by level. All short windows are counted; a window of twice the length is a
 candidate only where both of its halves are repeated, and so on. Most text drops out at the first
-level. The doubling ends when no candidates survive, or at the length that counts as a repeat,
-since every longer repeat is a run of such windows.
+level. :func:`find_repeats` goes on doubling until no candidates survive. For removal, the levels
+end at the length that counts as a repeat, since every longer repeat is a run of such windows.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cropledger.llm.arrays import Groups
-from cropledger.llm.census import COMMONNESS, LEAST, Census, Chunk
+from cropledger.llm.census import COMMONNESS, LEAST, REPEATED, Census, Chunk
 from cropledger.llm.words import SPANS_TYPE, Words, cut_spans
+from cropledger.session import materialize
 
 WINDOW_WORDS = 20
 # Windows shorter than this repeat too often by chance to rule much out.
 SHORTEST_LEVEL = 5
 
 _SCHEMA = f"doc_id bigint, text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
+_LEVEL_SCHEMA = f"""
+    doc_id bigint, length bigint, n_windows bigint, spans {SPANS_TYPE}, candidates {SPANS_TYPE}, text string"""
+
+# Marks the words of a chunk at which a candidate window starts.
+Candidates = Callable[[Chunk, Words], np.ndarray]
 
 
 def level_lengths(window: int) -> list[int]:
@@ -42,32 +50,71 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_
     and has no words. Rows that share a ``doc_id`` are one document with the least of their texts,
     rows without one are left out, and other columns are ignored. No rows give no rows.
     """
+    census, candidates = _sift(docs, window, chunk_bytes)
+    census.ask(LEAST, partial(_ask_who_was_first, candidates, window))
+    return census.finish(partial(_remove_later, window), _SCHEMA)
+
+
+def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int | None = None) -> DataFrame:
+    """Show how long the repeats are, by doubling the repeated windows until no candidates survive.
+
+    Returns a row for each ``doc_id`` and each ``length`` of ``window`` words, twice that, and so on,
+    at which the document has windows that occur more than once in the corpus, first occurrences
+    included: their number ``n_windows``, and the byte ranges ``spans`` that they cover. Only the
+    documents that still have candidates go on to the next level. Odd rows are treated as in
+    :func:`remove_repeated_passages`; a document without repeats has no row.
+    """
+    census, candidates = _sift(docs, window, chunk_bytes)
+    levels = []
+    while True:
+        length = window << len(levels)
+        census.ask(REPEATED, partial(_ask_if_repeated, candidates, length))
+        level = materialize(census.finish(partial(_list_repeats, length), _LEVEL_SCHEMA))
+        levels.append(level.drop("candidates", "text"))
+        survivors = level.where("text IS NOT NULL")
+        if survivors.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        census, candidates = Census(survivors, chunk_bytes, ["candidates"]), _carried_candidates
+
+
+def _sift(docs: DataFrame, window: int, chunk_bytes: int | None) -> tuple[Census, Candidates]:
+    """Plan the levels below ``window``, which leave the candidates of that length."""
     if window < 1:
         raise ValueError("window must be at least one word")
     census = Census(docs, chunk_bytes)
     *lower_levels, top_level = pairwise([0, *level_lengths(window)])
     for shorter, length in lower_levels:
-        census.ask(COMMONNESS, partial(_ask_which_repeat, shorter, length))
-    census.ask(LEAST, partial(_ask_who_was_first, *top_level))
-    return census.finish(partial(_remove_later, window), _SCHEMA)
+        census.ask(COMMONNESS, partial(_ask_how_common, partial(_candidates, shorter, length), length))
+    return census, partial(_candidates, *top_level)
 
 
-def _ask_which_repeat(shorter: int, length: int, chunk: Chunk) -> pa.Table:
+def _ask_how_common(candidates: Candidates, length: int, chunk: Chunk) -> pa.Table:
     words = Words(chunk.texts)
-    is_candidate = _candidates(chunk, words, shorter, length)
+    is_candidate = candidates(chunk, words)
     keys = words.hash_windows(np.flatnonzero(is_candidate), length)
     return chunk.ask(COMMONNESS, keys, keys, np.ones(len(keys), np.int32), np.packbits(is_candidate))
 
 
-def _ask_who_was_first(shorter: int, length: int, chunk: Chunk) -> pa.Table:
+def _ask_if_repeated(candidates: Candidates, length: int, chunk: Chunk) -> pa.Table:
+    words = Words(chunk.texts)
+    is_candidate = candidates(chunk, words)
+    keys, routes = _fingerprints(words, np.flatnonzero(is_candidate), length)
+    return chunk.ask(REPEATED, keys, routes, np.ones(len(keys), np.int32), np.packbits(is_candidate))
+
+
+def _ask_who_was_first(candidates: Candidates, length: int, chunk: Chunk) -> pa.Table:
     words = Words(chunk.texts)
-    is_candidate = _candidates(chunk, words, shorter, length)
+    is_candidate = candidates(chunk, words)
     at = np.flatnonzero(is_candidate)
-    keys, routes = (words.hash_windows(at, length, variant) for variant in (0, 1))
+    keys, routes = _fingerprints(words, at, length)
     return chunk.ask(LEAST, keys, routes, chunk.doc_ids[words.owners()[at]], np.packbits(is_candidate))
 
 
-def _candidates(chunk: Chunk, words: Words, shorter: int, length: int) -> np.ndarray:
+def _carried_candidates(chunk: Chunk, words: Words) -> np.ndarray:
+    return words.within(chunk.rows["candidates"])
+
+
+def _candidates(shorter: int, length: int, chunk: Chunk, words: Words) -> np.ndarray:
     """Where a window of ``length`` words starts that begins and ends with repeated ``shorter`` ones."""
     is_candidate = words.room() >= length
     if shorter:
@@ -79,9 +126,27 @@ def _candidates(chunk: Chunk, words: Words, shorter: int, length: int) -> np.nda
     return is_candidate
 
 
+def _list_repeats(length: int, chunk: Chunk) -> pa.Table:
+    """The documents with repeated windows. Those with candidates of twice the length keep their text."""
+    words, asked = Words(chunk.texts), _asked(chunk)
+    is_repeated = np.zeros(len(words) + length, bool)
+    is_repeated[asked] = chunk.answers(REPEATED, *_fingerprints(words, asked, length))
+    is_candidate = is_repeated[: len(words)] & is_repeated[length:] & (words.room() >= 2 * length)
+    n_windows = words.count(is_repeated)
+    level = {
+        "doc_id": chunk.doc_ids,
+        "length": np.full(len(n_windows), length),
+        "n_windows": n_windows,
+        "spans": words.spans(words.covered(np.flatnonzero(is_repeated), length)),
+        "candidates": words.spans(is_candidate),
+        "text": pc.if_else(words.count(is_candidate) > 0, chunk.texts, None),
+    }
+    return pa.table(level).filter(n_windows > 0)
+
+
 def _remove_later(window: int, chunk: Chunk) -> pa.Table:
     words, at = Words(chunk.texts), _asked(chunk)
-    keys, routes = (words.hash_windows(at, window, variant) for variant in (0, 1))
+    keys, routes = _fingerprints(words, at, window)
     in_earlier_document = chunk.answers(LEAST, keys, routes) < chunk.doc_ids[words.owners()[at]]
     same = Groups(keys)
     is_later = in_earlier_document | (same.spread(same.reduce(np.minimum, at)) < at)
@@ -98,5 +163,9 @@ def _remove_later(window: int, chunk: Chunk) -> pa.Table:
     )
 
 
+def _fingerprints(words: Words, at: np.ndarray, length: int) -> list[np.ndarray]:
+    return [words.hash_windows(at, length, variant) for variant in (0, 1)]
+
+
 def _asked(chunk: Chunk) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(chunk.note(np.uint8)).view(bool))

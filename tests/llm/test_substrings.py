@@ -1,10 +1,11 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from cropledger.llm.queries import repeated_passages
-from cropledger.llm.substrings import level_lengths, remove_repeated_passages
+from cropledger.llm.substrings import find_repeats, level_lengths, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import picked
 
@@ -40,6 +41,27 @@ def test_removal_matches_brute_force(spark, window):
     ]
 
 
+def test_doubling_goes_on_until_no_window_is_repeated(spark):
+    draw, source = random.Random(0), prose("source", 120)
+    texts = [*ODD_TEXTS[:-1], "echo " * 50, " ".join(source[:85]), " ".join(source[3:90])]
+    texts += [" ".join(source[draw.randrange(120) :][: draw.randrange(50)] + prose(n, 9)) for n in range(40)]
+    expected = []
+    for length in (10, 20, 40, 80, 160):
+        windows = [list(zip(*(words[shift:] for shift in range(length)))) for words in map(words_of, texts)]
+        counts = Counter(window for own in windows for window in own)
+        expected += [(n, length, sum(counts[window] > 1 for window in own)) for n, own in enumerate(windows)]
+    found = find_repeats(with_clashes(documents(spark, texts), "candidates", "length"), 10)
+    assert picked(found, "doc_id", "length", "n_windows") == sorted(row for row in expected if row[2])
+    (span,) = found.where("doc_id = 8 AND length = 80").first().spans
+    assert texts[8][span["start"] : span["end"]] == " ".join(source[3:85])
+    assert find_repeats(documents(spark, [])).isEmpty()
+
+
+def test_a_window_is_not_doubled_into_the_next_document(spark):
+    found = find_repeats(documents(spark, ["a b c d"] * 100), 4)
+    assert picked(found, "doc_id", "length", "n_windows") == [(number, 4, 1) for number in range(100)]
+
+
 def test_the_layout_stays_and_odd_rows_are_defined(spark):
     texts = ["a b c", "a b c", "é\na  b\tc\nz", "x y z", "x y z", "y y y", None]
     docs = with_clashes(documents(spark, texts, [1, 1, 2, None, 3, 3, 4]), "chunk", "n_words")
