@@ -12,7 +12,8 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cropledger.llm.arrays import offsets_of, pack, scramble, unpack
 from cropledger.llm.census import COMMONNESS, LEAST, Census, Chunk
-from cropledger.llm.voronoi import EVER_JOINED, GUEST, Region, absorb, divide, join_region
+from cropledger.llm.voronoi import EVER_JOINED, GUEST, Region, absorb, divide, join_region, region_links
 from cropledger.llm.words import Words
 from cropledger.operators.components import contract_to_stars
 from cropledger.operators.joins import broadcast_if_small, join_summary
@@ -35,6 +36,26 @@ _PLACED_SCHEMA = """
     pivot_id bigint, settled bigint, is_joined boolean, advanced boolean"""
 # Sets whose sizes differ by a few percent go to different blocks.
 _SIZE_CLASS = "floor(25 * ln(n_shingles))"
+_PAIR_SCHEMA = "doc_id bigint, other_id bigint, similarity double"
+
+
+class Links(NamedTuple):
+    """All links of a corpus, with each group of equal sets standing as its first document, the original.
+
+    ``membership`` has every ``doc_id`` with its ``original_id``. ``pairs`` has each link between two
+    originals once: ``doc_id``, the greater ``other_id``, and their ``similarity``.
+    """
+
+    membership: DataFrame
+    pairs: DataFrame
+
+    def counts(self) -> DataFrame:
+        """Per ``doc_id``, its ``original_id`` and ``n_links``, the documents it is linked with, copies included."""
+        sizes = self.membership.groupBy("original_id").count()
+        ends = self.pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own_id, original_id)")
+        partners = join_summary(ends, sizes, ["original_id"]).selectExpr("own_id AS original_id", "count")
+        totals = partners.unionByName(sizes).groupBy("original_id").agg(F.expr("sum(count) - 1 AS n_links"))
+        return join_summary(self.membership, totals, ["original_id"]).select("doc_id", "original_id", "n_links")
 
 
 @dataclass(frozen=True)
@@ -69,12 +90,26 @@ class JaccardJoin:
         """
         profiles = materialize(self._profiles(docs))
         sets = profiles.where("size(anchors) > 0").select("doc_id", "shingles")
-        links = self._links(self._first_regions(profiles), sets)
+        tiles, joined = self._divide(self._first_regions(profiles), sets, every_link=False)
+        joined.append(_in_tasks(tiles, sets, self._join_tile, "doc_id bigint, other_id bigint"))
+        links = reduce(DataFrame.unionByName, joined)
         edges = links.selectExpr("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS other")
         stars = contract_to_stars(materialize(edges.where("node <> other"))).withColumnRenamed("node", "original_id")
         classed = join_summary(profiles.select("doc_id", "n_shingles", "original_id"), stars, ["original_id"], "left")
         return classed.selectExpr("doc_id", "n_shingles", "coalesce(other, original_id) AS component_id")
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link, with its similarity. Equal sets are joined once, and not expanded into pairs.
+
+        The links among different near copies grow with the square of their number. Their work is
+        spread over tasks, but where the groups are all that is needed, :meth:`components` costs far less.
+        """
+        profiles = materialize(self._profiles(docs))
+        sets = profiles.where("size(anchors) > 0").select("doc_id", "shingles")
+        tiles, _ = self._divide(self._first_regions(profiles), sets, every_link=True)
+        pairs = _in_tasks(tiles, sets, self._list_tile, _PAIR_SCHEMA).distinct()
+        return Links(profiles.select("doc_id", "original_id"), pairs)
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, except those that links lead to from a smaller ``doc_id``."""
         copies = materialize(self.components(docs).where("doc_id <> component_id").select("doc_id"))
@@ -166,21 +201,23 @@ class JaccardJoin:
             .selectExpr("*", f"IF(largest_partner < n_shingles, {GUEST}L, 0L) AS settled", "true AS advanced")
         )
 
-    def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Pairs of ``doc_id`` and ``other_id`` that connect the members of all regions as their links would."""
-        links, leaves = [], []
+    def _divide(self, members: DataFrame, sets: DataFrame, every_link: bool) -> tuple[DataFrame, list[DataFrame]]:
+        """Divide the regions into tiles that fit a task.
+
+        Unless ``every_link`` is wanted, members are joined to their pivots on the way, and those
+        pairs of ``doc_id`` and ``other_id`` are returned too, as a table per level.
+        """
+        links, leaves, divide_block = [], [], partial(self._divide_block, every_link)
         while True:
             members = materialize(self._open_regions(members))
             leaves.append(members.where("NOT is_crowded"))
             crowded = members.where("is_crowded")
             if crowded.isEmpty():
                 break
-            placed = materialize(_in_tasks(self._with_samples(crowded), sets, self._divide_block, _PLACED_SCHEMA))
+            placed = materialize(_in_tasks(self._with_samples(crowded), sets, divide_block, _PLACED_SCHEMA))
             links.append(placed.where("is_joined").selectExpr("doc_id", "pivot_id AS other_id"))
             members = placed.withColumn("region", F.xxhash64("region", "pivot_id")).drop("pivot_id", "is_joined")
-        tiles = materialize(self._tiles(reduce(DataFrame.unionByName, leaves)))
-        links.append(_in_tasks(tiles, sets, self._join_tile, "doc_id bigint, other_id bigint"))
-        return reduce(DataFrame.unionByName, links)
+        return materialize(self._tiles(reduce(DataFrame.unionByName, leaves))), links
 
     def _blocks(self) -> Column:
         by_rows, by_shingles = F.count("*") / self.block_documents, F.sum("n_shingles") / self.block_shingles
@@ -210,12 +247,12 @@ class JaccardJoin:
         samples = sample.selectExpr("*", "explode(sequence(0, blocks - 1)) AS task", "true AS is_sample")
         return samples.union(crowded.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS task", "false AS is_sample"))
 
-    def _divide_block(self, rows: pa.Table) -> pa.Table:
+    def _divide_block(self, every_link: bool, rows: pa.Table) -> pa.Table:
         rows = _shuffled(rows).sort_by([("is_sample", "descending")])
         sample_size = int(rows["is_sample"].to_numpy().sum())
         region, placed = _region(rows), []
         cells = divide(region, math.ceil(sample_size / 2), sample_size, self._ratio)
-        for cell in (absorb(region, cell, self._ratio) for cell in cells):
+        for cell in (cell.unjoined() if every_link else absorb(region, cell, self._ratio) for cell in cells):
             findings = {
                 "pivot_id": np.full(len(cell.members), cell.pivot_id),
                 "settled": cell.settled,
@@ -250,6 +287,11 @@ class JaccardJoin:
         pairs = [np.empty((2, 0), np.int64), *join_region(_region(_shuffled(rows)), self._ratio)]
         return pa.table(list(np.concatenate(pairs, axis=1)), ["doc_id", "other_id"])
 
+    def _list_tile(self, rows: pa.Table) -> pa.Table:
+        none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        columns = zip(none, *region_links(_region(_shuffled(rows)), self._ratio), strict=True)
+        return pa.table([np.concatenate(column) for column in columns], ["doc_id", "other_id", "similarity"])
+
 
 def _set_fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     totals = (np.concatenate([np.zeros(1, np.uint64), values.cumsum()]) for values in (shingles, scramble(shingles)))

@@ -50,6 +50,10 @@ class Cell(NamedTuple):
     is_joined: np.ndarray
     settled: np.ndarray
 
+    def unjoined(self) -> "Cell":
+        """The cell with only its guests settled, for when every link is wanted and not just what it connects."""
+        return self._replace(is_joined=np.zeros_like(self.is_joined), settled=self.settled & ~JOINED)
+
 
 def compare(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """For two arrays of non-empty sets, the matrix of their distances and that of their links."""
@@ -129,6 +133,21 @@ def join_region(region: Region, threshold: Fraction) -> Iterator[np.ndarray]:
                 yield np.stack([doc_ids, doc_ids[_components(compare(sets, sets, threshold)[1])]])
 
 
+def region_links(region: Region, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every link between members that aren't settled: the lesser ids, the greater ids and the similarities."""
+    if not region.is_open():
+        return
+    cells = divide(region, math.isqrt(len(region.doc_ids)), len(region.doc_ids), threshold)
+    if len(cells) > 1:
+        for cell in map(Cell.unjoined, cells):
+            yield from region_links(region.subset(cell.members)._replace(settled=cell.settled), threshold)
+    else:
+        doc_ids, sets, settled = region
+        distances, linked = compare(sets, sets, threshold)
+        left, right = np.nonzero(linked & (settled[:, None] & settled == 0) & (doc_ids[:, None] < doc_ids))
+        yield doc_ids[left], doc_ids[right], 1 - distances[left, right]
+
+
 def _incidence(sets: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     members = np.concatenate(sets)
     columns = np.minimum(np.searchsorted(vocabulary, members), len(vocabulary) - 1)

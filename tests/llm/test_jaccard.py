@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,7 +8,8 @@ import pytest
 
 from cropledger.llm import jaccard
 from cropledger.llm.jaccard import JaccardJoin
-from cropledger.llm.voronoi import Region, divide, join_region
+from cropledger.llm.voronoi import Region, divide, join_region, region_links
+from cropledger.session import materialize
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_clashes, words_of
 from tests.support import picked
 
@@ -35,6 +37,12 @@ def brute_force(sets: list[set], threshold: Fraction) -> list[int]:
     return components(len(sets), linked)
 
 
+def all_links(sets: list[set], threshold: Fraction) -> dict[tuple[int, int], Fraction]:
+    pairs = combinations(enumerate(sets), 2)
+    similarities = {(a, b): Fraction(len(x & y), len(x | y)) for (a, x), (b, y) in pairs if x & y}
+    return {pair: similarity for pair, similarity in similarities.items() if similarity >= threshold}
+
+
 def families(seed: int, count: int) -> list[str]:
     """Texts that descend from each other by small edits, so that many pairs lie near any threshold."""
     draw, common = random.Random(seed), prose("common", 25)
@@ -62,6 +70,14 @@ def test_recursive_cells_lose_no_connection(threshold):
         assert components(len(sets), pairs) == brute_force(sets, threshold)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+def test_recursive_cells_list_every_link_once(threshold):
+    for seed in range(12):
+        sets = [members for text in families(seed, 20 + 10 * seed) if (members := shingles_of(text, 1 + seed % 3))]
+        found = [pair for left, right, _ in region_links(region_of(sets), threshold) for pair in zip(left, right)]
+        assert sorted(found) == list(all_links(sets, threshold))
+
+
 def test_only_a_document_between_two_pivots_is_replicated():
     left, right = set(range(40)), set(range(20, 60))
     cells = divide(region_of([left, right] * 8 + [set(range(11, 51)), set(range(9, 49))]), 4, 18, Fraction(9, 10))
@@ -82,6 +98,22 @@ def test_components_match_brute_force_however_regions_are_cut(spark, length, thr
     assert picked(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_links_and_their_counts_match_brute_force(spark):
+    texts = [*families(7, 300), *ODD_TEXTS, *ODD_TEXTS]
+    sets = [shingles_of(text, 2) for text in texts]
+    expected = all_links(sets, Fraction(4, 5))
+    originals = [sets.index(members) if members else number for number, members in enumerate(sets)]
+    links = JaccardJoin(2, 0.8, block_documents=16).links(with_clashes(documents(spark, texts), "count", "similarity"))
+    links = links._replace(pairs=materialize(links.pairs))
+    assert picked(links.pairs, "doc_id", "other_id", "similarity") == [
+        (*pair, pytest.approx(float(similarity))) for pair, similarity in expected.items() if {*pair} <= {*originals}
+    ]
+    degrees = Counter(end for pair in expected for end in pair)
+    assert picked(links.counts(), "doc_id", "original_id", "n_links") == [
+        (number, original, degrees[number]) for number, original in enumerate(originals)
+    ]
+
+
 def test_the_members_of_a_hot_group_of_near_copies_each_meet_few_others(spark, monkeypatch):
     draw, original, texts = random.Random(0), prose("original", 100), []
     for number in range(1500):
@@ -115,6 +147,7 @@ def test_deduplication_keeps_the_first_of_a_hot_group_and_all_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin().components(documents(spark, [])).isEmpty()
+    assert JaccardJoin().links(documents(spark, [])).counts().isEmpty()
 
 
 @pytest.mark.parametrize("settings", [{"threshold": 0}, {"threshold": 1.1}, {"shingle_words": 0}])
