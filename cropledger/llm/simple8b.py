@@ -19,7 +19,7 @@ LAYOUTS = [(count, 60 // count) for count in (1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12,
 ESCAPE = 0
 
 _COUNTS = np.array([count for count, _ in LAYOUTS])
-_VALUES_AT_ONCE = 1024 * BLOCK_VALUES
+_VALUES_AT_ONCE = 512 * BLOCK_VALUES
 _FITS_NOWHERE = 255
 
 
@@ -31,18 +31,44 @@ class Packed(NamedTuple):
     escapes: np.ndarray
 
 
-def encode(values: np.ndarray) -> Packed:
-    """Code unsigned ``values``, putting as many of them as will fit into each word in turn."""
-    words, block_lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for first in range(0, len(values), _VALUES_AT_ONCE):
-        some = values[first : first + _VALUES_AT_ONCE]
+class Packer:
+    """Codes unsigned values as they arrive, so that little but their words is held. ``count`` have been added."""
+
+    def __init__(self) -> None:
+        self.count = 0
+        self._waiting = np.empty(0, np.uint32)
+        self._words, self._escapes = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        self._block_lengths = [np.empty(0, np.int64)]
+
+    def add(self, values: np.ndarray) -> None:
+        """Append ``values``. How they are divided among the calls doesn't affect the result."""
+        self.count += len(values)
+        self._waiting = np.concatenate([self._waiting, values])
+        while len(self._waiting) >= _VALUES_AT_ONCE:
+            self._pack_some()
+
+    def finish(self) -> Packed:
+        """All values that were added. No more may follow."""
+        if len(self._waiting):
+            self._pack_some()
+        words, block_lengths, escapes = map(np.concatenate, (self._words, self._block_lengths, self._escapes))
+        words[words >> 60 == ESCAPE] = np.arange(len(escapes))
+        return Packed(words, offsets_of(block_lengths), escapes)
+
+    def _pack_some(self) -> None:
+        some, self._waiting = np.split(self._waiting, [_VALUES_AT_ONCE])
         selectors = _densest_selectors(some)
         starts = _word_starts(selectors)
-        words.append(_pack_words(some, starts, selectors[starts]))
-        block_lengths.append(np.bincount(starts // BLOCK_VALUES))
-    packed = Packed(np.concatenate(words), offsets_of(np.concatenate(block_lengths)), values[values >= 2**60])
-    packed.words[packed.words >> 60 == ESCAPE] = np.arange(len(packed.escapes))
-    return packed
+        self._words.append(_pack_words(some, starts, selectors[starts]))
+        self._block_lengths.append(np.bincount(starts // BLOCK_VALUES))
+        self._escapes.append(some[some >= 2**60].astype(np.uint64))
+
+
+def encode(values: np.ndarray) -> Packed:
+    """Code unsigned ``values``, putting as many of them as will fit into each word in turn."""
+    packer = Packer()
+    packer.add(values)
+    return packer.finish()
 
 
 def decode(packed: Packed, start: int, stop: int) -> np.ndarray:

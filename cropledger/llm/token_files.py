@@ -9,6 +9,7 @@ the manifest lists belongs to the corpus. A file consists of little-endian 64-bi
 
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -137,11 +138,14 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
 
 def _fill_files(pieces: Iterator[tuple[np.ndarray, ...]], ids_per_file: int) -> Iterator[TokenFile]:
     for first in pieces:
-        held = [first]
-        while sum(len(ids) for *_, ids in held) < ids_per_file and (piece := next(pieces, None)):
-            held.append(piece)
-        doc_ids, lengths, ids = map(np.concatenate, zip(*held, strict=True))
-        yield TokenFile(doc_ids, offsets_of(lengths), simple8b.encode(ids))
+        doc_ids, lengths, packer = [], [], simple8b.Packer()
+        for some_doc_ids, some_lengths, ids in chain([first], pieces):
+            doc_ids.append(some_doc_ids)
+            lengths.append(some_lengths)
+            packer.add(ids)
+            if packer.count >= ids_per_file:
+                break
+        yield TokenFile(np.concatenate(doc_ids), offsets_of(np.concatenate(lengths)), packer.finish())
 
 
 def _with_corpus_starts(receipts: DataFrame) -> DataFrame:

@@ -102,3 +102,14 @@ def test_the_sample_survives_the_round_trip(spark, sample_dir):
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         for doc_id, start, ids in zip(docs["doc_id"].to_pylist(), starts, expected, strict=True)
     ]
+
+
+def test_packing_in_pieces_gives_the_same_words_as_packing_at_once():
+    draw = np.random.default_rng(0)
+    values = draw.integers(0, 2**64, 1_200_000, np.uint64) >> draw.integers(0, 64, 1_200_000, np.uint64)
+    packer = simple8b.Packer()
+    for piece in np.split(values, [0, 1, 1000, 600_000, 600_000]):
+        packer.add(piece)
+    packed = packer.finish()
+    assert all(map(np.array_equal, packed, simple8b.encode(values)))
+    assert np.array_equal(simple8b.decode(packed, 0, packer.count), values)
