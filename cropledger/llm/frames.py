@@ -6,7 +6,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,12 +16,22 @@ from cropledger.llm.arrays import slices_of
 # So much text is handled at a time, which keeps the working arrays within the processor's cache.
 PIECE_BYTES = 512 * 1024
 
+# Spark holds several copies of an Arrow batch outside its heap, where no memory setting bounds them.
+BATCH_BYTES = 4 * PIECE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A label column with more values than this is taken to be a mistake, since the classes go into the model.
 MAX_CLASSES = 1000
 
 Built = TypeVar("Built")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python ``BATCH_BYTES`` at a time, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(compute: Callable[..., Mapping[str, Any]], schema: str) -> Callable[..., Column]:
     """Make a column function of ``compute``, which maps some texts to the fields of ``schema``.
 
@@ -49,7 +59,8 @@ def once_per_worker(shared: Broadcast, build: Callable[[Any], Built]) -> Built:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of the struct ``record`` as columns, in place of any columns of the same names."""
+    """Add the fields of ``record``, a :func:`per_text` result, in place of any columns of the same names."""
+    limit_batches(rows.sparkSession)
     spare = "_" * (1 + max(map(len, rows.columns)))
     rows = rows.withColumn(spare, record)
     return rows.withColumns({name: F.col(spare)[name] for name in rows.schema[spare].dataType.names}).drop(spare)

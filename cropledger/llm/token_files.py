@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cropledger.llm import simple8b
 from cropledger.llm.arrays import offsets_of, pack, slices_of
-from cropledger.llm.frames import PIECE_BYTES, once_per_worker
+from cropledger.llm.frames import PIECE_BYTES, limit_batches, once_per_worker
 from cropledger.llm.tokenizing import TextEncoder, WordEncoder
 from cropledger.session import materialize
 from cropledger.sources.files import TaskFolder
@@ -87,6 +87,7 @@ def write_token_files(
         raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
     if Folder(spark, folder).has("manifest"):
         raise FileExistsError(f"{folder} already holds token files")
+    limit_batches(spark)
     shared, target = spark.sparkContext.broadcast({"source": definition}), TaskFolder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
