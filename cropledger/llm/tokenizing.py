@@ -1,6 +1,7 @@
 """Turning batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ _WORDS_PER_CALL = 256
 _LETTERS, _MARKS = byte_class(rb"[a-z]"), byte_class(rb"[!-/:-@\[-`{-~]")
 _PROBE = "It's ONE,  two\tand\r\n3.50 more:\x0b\x0cGröße \u0301x "
 _PROBE += " ".join(f"Ab{mark}s" for mark in string.punctuation)
+_PLAIN_PROBES = (*string.ascii_lowercase, "the", "unbelievable", string.ascii_lowercase * 10)
 
 
 class TextEncoder:
@@ -45,7 +47,8 @@ class WordEncoder(TextEncoder):
     A word is encoded when it is first met, and is looked up by its fingerprint from then on. The
     memory for that is fixed: a new word takes over its slot, and a full pool of ids is started afresh.
     If a trial text shows that the tokenizer also ignores case and splits off punctuation, then
-    ``Word``, ``word,`` and ``WORD!`` share one entry.
+    ``Word``, ``word,`` and ``WORD!`` share one entry. If it shows that words of a-z alone reach the
+    tokenizer's model unchanged, they are handed straight to that.
     """
 
     def __init__(self, definition: str, slot_bits: int = _SLOT_BITS, pool_ids: int = _POOL_IDS):
@@ -56,6 +59,10 @@ class WordEncoder(TextEncoder):
         self._pool, self._used = np.empty(pool_ids, np.uint32), 0
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._may_fold = self._ids(self._folded(pa.array([_PROBE]))[0].as_py()) == self._ids(_PROBE)
+        self._model = self._tokenizer.model
+        self._keeps_plain_words = not any(token.isalpha() for token in self._added_tokens) and all(
+            self._model_ids(word) == self._ids(word) for word in _PLAIN_PROBES
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > 0.9 * self._pool_ids:
@@ -86,15 +93,25 @@ class WordEncoder(TextEncoder):
             folded = pc.if_else(pc.match_substring(lowered, token.encode().lower()), texts, folded)
         return folded
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word)]
+
     def _add_to_pool(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = b" ".join(words[first : first + _WORDS_PER_CALL]).decode(errors="replace").split(" ")
+        is_plain = np.array([word.isalpha() and word.islower() for word in words], bool) & self._keeps_plain_words
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = [self._model_ids(word.decode()) for word in words[plain]]
+        ids, counts = list(chain.from_iterable(encoded)), np.zeros(len(words), np.int64)
+        counts[plain] = [len(some) for some in encoded]
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            at = others[first : first + _WORDS_PER_CALL]
+            some = b" ".join(words[at]).decode(errors="replace").split(" ")
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+            counts[at] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
         self._pool[start : self._used] = ids
-        return start + offsets_of(counts)[:-1], counts
+        order, starts = np.concatenate([plain, others]), np.empty_like(counts)
+        starts[order] = start + offsets_of(counts[order])[:-1]
+        return starts, counts
