@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -71,12 +71,14 @@ def uniform(key: Column | str, purpose: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), key), 11) / float(2**53)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, balanced: bool = False) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, balanced: bool = False, carry: Sequence[Column] = ()
+) -> DataFrame:
     """``doc_id``, ``label`` and ``text`` of a repeatable sample of at most ``max_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and the column named ``label``; rows with a null in either are left
     out. If ``balanced``, each class gets an equal share, or all its rows if it has fewer. Only the
-    sampled ids are broadcast and only their texts are shuffled.
+    sampled ids are broadcast, and only their texts and the named expressions ``carry`` are shuffled.
     """
     labels = labels.select("doc_id", F.col(label).alias("label")).dropna()
     counts = dict(labels.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
@@ -88,6 +90,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         population = F.map_from_arrays(F.lit(list(counts)), F.lit(as_if_equal))[F.col("label")]
     place = uniform("doc_id", "training sample") * population
     chosen = labels.where(place < max_rows).orderBy(place, "label").limit(max_rows)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    examples = docs.select("doc_id", F.struct("text", *carry).alias("doc")).join(F.broadcast(chosen), "doc_id")
+    least = F.min(F.struct(F.isnull("doc.text"), "doc"))["doc"]
+    sample = examples.groupBy("doc_id", "label").agg(least.alias("doc")).select("doc_id", "label", "doc.*")
     return sample.coalesce(docs.sparkSession.sparkContext.defaultParallelism)

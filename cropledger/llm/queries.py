@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.functions import constant
@@ -12,6 +12,9 @@ from cropledger.llm.host_rules import apply_host_rules
 from cropledger.llm.jaccard import JaccardJoin
 from cropledger.llm.language import train_language_model
 from cropledger.llm.mixing import fit_mixture, train_domain_classifier
+from cropledger.llm.periodic import RunDetector
+from cropledger.llm.phrases import mine_collocations
+from cropledger.llm.quality import train_quality_classifier
 from cropledger.llm.sharding import assign_shards
 from cropledger.llm.substrings import remove_repeated_passages
 from cropledger.llm.tables import read_corpus_table
@@ -88,8 +91,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of twenty words or more that occur earlier, and digest the words that are left."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words("text").alias("kept_sha256"))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +152,38 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         constant(mixture.target_tokens, "map<string, double>")[domain].alias("domain_target_tokens"),
         constant(mixture.expected_tokens, "map<string, double>")[domain].alias("domain_expected_tokens"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Find the periodic runs of ``docs``; describe each one's longest, and digest all of them and the words left."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period)))"
+    listed = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return RunDetector().detect(docs).withColumn("longest", F.expr(longest)).select(
+        "doc_id",
+        F.expr("bigint(size(runs)) AS n_runs"),
+        "longest.start",
+        F.expr("-longest.shortness AS length"),
+        "longest.period",
+        F.expr("-1000 * longest.shortness div longest.period AS exponent_milli"),
+        F.expr(f"sha2(array_join({listed}, ''), 256) AS runs_sha256"),
+        _digest_of_words("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its text and its recorded length, with a third of the labels held out from learning."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 = 1")
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    classifier = train_quality_classifier(docs, labels.where(~held_out), metadata=["n_chars"])
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _digest_of_words(text: str) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    single_spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return F.sha2(F.trim(single_spaced), 256)

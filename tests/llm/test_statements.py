@@ -10,9 +10,14 @@ from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    "query", [
-        queries.similar_documents, queries.quality_verdicts, queries.repeated_passages, queries.benchmark_overlaps
-    ]
+    "query",
+    [
+        queries.similar_documents,
+        queries.quality_verdicts,
+        queries.repeated_passages,
+        queries.benchmark_overlaps,
+        queries.collocations,
+    ],
 )
 def test_query_matches_its_statement(spark, sample_dir, query):
     connection = duckdb.connect()
