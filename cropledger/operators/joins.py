@@ -1,8 +1,9 @@
 """Joins that keep a hot key or a wide side out of trouble."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions import evaluated_once
@@ -10,6 +11,11 @@ from cropledger.functions import evaluated_once
 # Rows of a few numbers each; so many take some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
 
+# A block of a Bloom filter is so many 64-bit words, and an id sets one bit in each.
+_WORDS_PER_BLOCK = 8
+# With the usual number of ids in a block, about one other id in a thousand passes; with the greatest, most do.
+_USUAL_IDS_PER_BLOCK, _MOST_IDS_PER_BLOCK = 32, 200
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``key``, such that Spark can split a hot key.
@@ -33,10 +39,37 @@ def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 def narrowed_to(wide: DataFrame, ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``wide`` without most rows that the one column of ``ids`` doesn't list, and without a shuffle.
 
-    The range of the ids reaches the scan. Up to ``max_rows`` of them are also broadcast; a longer
-    list rules out too little to be worth a shuffle. So follow this with a join that is exact.
+    The range of the ids reaches the scan. Up to ``max_rows`` of them are also broadcast, and in place
+    of a longer list a Bloom filter of at most as many blocks. Only a list that would fill that filter
+    leaves the range alone to decide. So follow this with a join that is exact.
     """
     (name,) = ids.columns
     count, least, greatest = ids.agg(F.count(name), F.min(name), F.max(name)).first()
     in_range = wide.where(F.col(name).between(least, greatest))
-    return in_range.join(F.broadcast(ids), name, "left_semi") if count <= max_rows else in_range
+    if count <= max_rows:
+        return in_range.join(F.broadcast(ids), name, "left_semi")
+    if count > _MOST_IDS_PER_BLOCK * max_rows:
+        return in_range
+    return bloom_semi_join(in_range, ids, min(math.ceil(count / _USUAL_IDS_PER_BLOCK), max_rows))
+
+
+def bloom_semi_join(wide: DataFrame, ids: DataFrame, blocks: int) -> DataFrame:
+    """The rows of ``wide`` that the one column of ``ids`` lists, and a few others. ``wide`` is not shuffled.
+
+    The ids are hashed into a blocked Bloom filter; see Putze, Sanders and Singler, "Cache-, Hash- and
+    Space-Efficient Bloom Filters" (2007). It is built by an aggregation and broadcast as a table of at
+    most ``blocks`` rows, however many ids there are, and each row of ``wide`` looks up one of them.
+    """
+    (name,) = ids.columns
+
+    def place(key: Column) -> tuple[Column, list[Column]]:
+        hashed = F.xxhash64(key.cast(wide.schema[name].dataType))
+        shifts = (F.shiftrightunsigned(F.xxhash64(hashed), 6 * word).bitwiseAND(63) for word in range(_WORDS_PER_BLOCK))
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), shift.cast("int")) for shift in shifts]
+        return F.pmod(hashed, F.lit(blocks)), bits
+
+    block, bits = place(F.col(name))
+    words = (F.bit_or(bit).alias(f"word_{number}") for number, bit in enumerate(bits))
+    bloom = ids.groupBy(block.alias("block")).agg(*words)
+    has_bits = (bloom[f"word_{number}"].bitwiseAND(bit) != 0 for number, bit in enumerate(bits))
+    return wide.join(F.broadcast(bloom), [bloom["block"] == block, *has_bits], "left_semi")
