@@ -5,7 +5,7 @@ They are then grouped into blocks of a bounded number of rows, which also drops
 only a small summary of each block meets the sheet's others. No sheet is ever held as a whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,6 +66,21 @@ class Grids:
         found = self._per_workbook(workbooks, summaries, F.expr("min(offered_rows[label_text]) AS found"))
         return found.withColumn("cells", F.expr("IF(found.col_no = get(columns, 0), found.cells, NULL)")).drop("found")
 
+    def with_first_finds(self, workbooks: DataFrame, find: Callable[[Column], Column], count: int) -> DataFrame:
+        """Add ``finds``: for each of ``count`` searches, what it finds first in the grid read as a text.
+
+        That text has a line per row, with the cells joined by spaces. ``find`` maps some of those
+        lines to an array with the first find of each search, or null for one that finds nothing.
+        """
+        in_order = F.expr(r"""
+            transform(array(sort_array(grid)), sorted -> array_join(transform(sorted, (cell, place) ->
+                IF(cell.row_no = get(sorted, place - 1).row_no, ' ', '\n') || translate(cell.cell_text, '\r\n', '  ')
+            ), ''))[0]
+        """)
+        summaries = self._first_sheet_summaries(self._blocks(workbooks), "block", find(in_order).alias("finds"))
+        firsts = (F.expr(f"min_by(finds[{n}], block) FILTER (WHERE finds[{n}] IS NOT NULL)") for n in range(count))
+        return self._per_workbook(workbooks, summaries, F.array(*firsts).alias("finds")).drop("columns")
+
     def numbered_cells(self, workbooks: DataFrame) -> DataFrame:
         """Each workbook's row once per grid cell, with a ``row_rank`` and ``col_rank`` that count without gaps."""
         blocks = materialize(self._blocks(workbooks))
@@ -118,10 +133,14 @@ class Grids:
             )
         )
 
-    def _first_sheet_summaries(self, blocks: DataFrame, *more: str) -> DataFrame:
-        """For each block of each first sheet, the ``columns`` in use."""
-        summaries = blocks.withColumn("grid", F.expr(f"filter(cells, {_NOT_IN_BANNER})")).selectExpr(
-            *self.key, "crop", "sheet_pos", "array_distinct(grid.col_no) AS columns", *more
+    def _first_sheet_summaries(self, blocks: DataFrame, *more: Column | str) -> DataFrame:
+        """For each block of each first sheet, the ``columns`` in use, and ``more`` expressions over its ``grid``."""
+        summaries = blocks.withColumn("grid", F.expr(f"filter(cells, {_NOT_IN_BANNER})")).select(
+            *self.key,
+            "crop",
+            "sheet_pos",
+            F.expr("array_distinct(grid.col_no) AS columns"),
+            *(F.expr(summary) if isinstance(summary, str) else summary for summary in more),
         )
         return top_rows(summaries, [*self.key, "crop"], "sheet_pos", 1, ranking="rank").drop("rank_no")
 
