@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cropledger.domain import CROPS
 from cropledger.jobs import JOBS
 from cropledger.operators.outcomes import tally_statuses
+from cropledger.operators.panel import PANEL_SCHEMA
 from cropledger.operators.reconcile import score
-from cropledger.plans.compare.verification import compare_exported_panels, compare_with_published
+from cropledger.plans.compare.verification import compare_exported_panels, compare_refreshed, compare_with_published
 from cropledger.plans.crawl.chain import crawl_to_reconciliation
-from cropledger.plans.download.harvest import Scope, harvest_reports
+from cropledger.plans.download.harvest import harvest_reports
+from cropledger.plans.panel.checks import read_current_rows
+from cropledger.plans.panel.imports import audit_panel_edits
 from cropledger.plans.parse.build import build_monthly_panel, parse_raw_folder, parse_store
+from cropledger.plans.parse.refresh import refresh_raw_folder
+from cropledger.scope import Scope
 from cropledger.session import build_session
 from cropledger.sources.output import Output
 
@@ -28,11 +33,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-    if "run_id" in arguments:
+    if "from_folder" in arguments and arguments.series_id is not None and not arguments.from_folder:
+        parser.error("--series-id says whose folder --from-folder is, and needs that option")
+    if "start" in arguments:
         try:
             arguments.scope = Scope(arguments.crops, arguments.start, arguments.end)
         except ValueError as error:
             parser.error(str(error))
+    if "run_id" in arguments:
         print(f"If this run is stopped, repeat the command with --run-id {arguments.run_id}")
     arguments.run(build_session(), arguments).show(arguments.show, truncate=60)
 
@@ -46,18 +54,35 @@ def _download(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _parse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    data_dir, out_dir, crops = arguments.data_dir, arguments.out_dir, arguments.crops
     if arguments.from_folder:
-        panel = parse_raw_folder(spark, arguments.data_dir, arguments.from_folder, arguments.out_dir, arguments.crops)
+        panel = parse_raw_folder(spark, data_dir, arguments.from_folder, out_dir, crops, arguments.series_id)
     else:
-        parse = parse_store if arguments.from_output else build_monthly_panel
-        panel = parse(spark, arguments.data_dir, arguments.out_dir, arguments.crops)
+        panel = (parse_store if arguments.from_output else build_monthly_panel)(spark, data_dir, out_dir, crops)
     return panel.groupBy("crop", "origin").count().orderBy("crop", "origin")
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    files = refresh_raw_folder(
+        spark, arguments.data_dir, arguments.folder, arguments.out_dir, arguments.scope, arguments.series_id
+    )
+    return files.groupBy("crop", "change_kind").count().orderBy("crop", "change_kind")
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.from_output:
+        stored = Output(spark, arguments.out_dir).read("monthly_panel", PANEL_SCHEMA)
+    else:
+        stored = read_current_rows(spark, arguments.data_dir)
+    return audit_panel_edits(stored, arguments.folder, arguments.out_dir, arguments.crops, arguments.series_id)
+
+
 def _compare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     data_dir, out_dir, crops = arguments.data_dir, arguments.out_dir, arguments.crops
     if arguments.from_folder:
-        verdicts = compare_exported_panels(spark, data_dir, arguments.from_folder, out_dir, crops)
+        verdicts = compare_exported_panels(spark, data_dir, arguments.from_folder, out_dir, crops, arguments.series_id)
+    elif arguments.from_refresh:
+        verdicts = compare_refreshed(spark, data_dir, out_dir, crops)
     else:
         verdicts = compare_with_published(spark, data_dir, out_dir, crops, arguments.from_output)
     return score(verdicts).orderBy("crop", "statistic")
@@ -79,27 +104,44 @@ def month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
+def _options() -> argparse.ArgumentParser:
+    return argparse.ArgumentParser(add_help=False)
+
+
+def _add_sources(options: argparse.ArgumentParser, use_of_folder: str, with_refresh: bool = False) -> None:
+    start = options.add_mutually_exclusive_group()
+    start.add_argument("--from-output", action="store_true", help="start from what the step before wrote to out_dir")
+    start.add_argument("--from-folder", metavar="DIR", help=use_of_folder)
+    if with_refresh:
+        start.add_argument("--from-refresh", action="store_true", help="start from what refresh keeps in out_dir")
+
+
 def _parser() -> argparse.ArgumentParser:
-    job, folders, crops, source, period = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    job, folders, crops, period, restart, series, files, stored = (_options() for _ in range(8))
     job.add_argument("job", choices=JOBS, metavar="job", help="a name that the list command shows")
     folders.add_argument("data_dir", help="the folder of the input tables")
     folders.add_argument("out_dir", help="the folder for the tables and files that are written")
     folders.add_argument("--show", type=int, default=20, metavar="ROWS", help="how much of the result to print")
     crops.add_argument("--crops", nargs="+", choices=CROPS, default=CROPS)
-    start = source.add_mutually_exclusive_group()
-    start.add_argument("--from-output", action="store_true", help="start from what the step before wrote to out_dir")
-    start.add_argument("--from-folder", metavar="DIR", help="parse raw files, or compare exported panels, found there")
     period.add_argument("--start", type=month, metavar="YYYY-MM", help="leave out earlier months")
     period.add_argument("--end", type=month, metavar="YYYY-MM", help="leave out later months")
-    period.add_argument("--run-id", default=uuid.uuid4().hex, help="the id of a stopped run to go on with")
+    restart.add_argument("--run-id", default=uuid.uuid4().hex, help="the id of a stopped run to go on with")
+    series.add_argument("--series-id", type=int, help="the folder holds just this series, and has no level for it")
+    files.add_argument("folder", help="the folder of the raw files, or of the edited panels")
+    stored.add_argument("--from-output", action="store_true", help="compare with the panel that parse wrote to out_dir")
+    raw_source, panel_source = _options(), _options()
+    _add_sources(raw_source, "parse the raw files found there")
+    _add_sources(panel_source, "compare the exported panels found there", with_refresh=True)
 
     parser = argparse.ArgumentParser(prog="cropledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, run, options, summary in (
-        ("download", _download, [folders, crops, period], "save each crop's sections and worksheets"),
-        ("parse", _parse, [folders, crops, source], "build the monthly panel from saved files"),
-        ("compare", _compare, [folders, crops, source], "derive annual figures and check them against published ones"),
-        ("crawl", _crawl, [folders, crops, period], "download, parse and compare in one restartable run"),
+        ("download", _download, [folders, crops, period, restart], "save each crop's sections and worksheets"),
+        ("parse", _parse, [folders, crops, raw_source, series], "build the monthly panel from saved files"),
+        ("refresh", _refresh, [folders, files, crops, period, series], "parse only what changed in a raw folder"),
+        ("audit", _audit, [folders, files, crops, stored, series], "list the cells edited in exported panels"),
+        ("compare", _compare, [folders, crops, panel_source, series], "check annual figures against published ones"),
+        ("crawl", _crawl, [folders, crops, period, restart], "download, parse and compare in one restartable run"),
         ("run", _run_job, [job, folders], "run any job and write its result"),
     ):
         commands.add_parser(name, parents=options, help=summary).set_defaults(run=run)

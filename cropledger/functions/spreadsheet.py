@@ -7,12 +7,16 @@ from cropledger.functions import ColumnOrName, as_column
 
 
 def column_letters(col_no: ColumnOrName) -> Column:
-    """A zero-based column number in letters: 0 is A, 26 is AA and the last one, 255, is IV."""
+    """A zero-based column number in letters: 0 is A, 26 is AA, 255 is IV and 702 is AAA."""
     number = as_column(col_no)
-    leading = F.when(number >= 26, F.char(F.floor(number / 26) + (ord("A") - 1)))
-    return F.concat_ws("", leading, F.char(number % 26 + ord("A")))
+    # For each of three letters: the first column that has it, and how many columns pass before it changes.
+    letters = (
+        F.when(number >= first, F.char(F.floor((number - first) / step) % 26 + ord("A")))
+        for first, step in ((702, 676), (26, 26), (0, 1))
+    )
+    return F.concat_ws("", *letters)
 
 
-def column_number(letters: ColumnOrName) -> Column:
-    """The inverse of :func:`column_letters`."""
-    return F.aggregate(F.split(letters, ""), F.lit(0), lambda number, letter: 26 * number + F.ascii(letter) - 64) - 1
+def cell_address(row_no: ColumnOrName, col_no: ColumnOrName) -> Column:
+    """A position as a spreadsheet shows it, such as ``C12``; null unless both parts are known."""
+    return F.when(F.isnotnull(col_no), F.concat(column_letters(col_no), as_column(row_no).cast("string")))

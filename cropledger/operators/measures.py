@@ -58,18 +58,19 @@ def measures_of_saves(
 ) -> DataFrame:
     """The measures of the download job's saves, traced to their downloads, and of hand-entered rows."""
     workbooks = worksheets.select(SAVE_COLUMNS).distinct()
-    return measures_of_files(sections, workbooks, Grids(worksheets, SAVE_KEY, markers), manual_rows, rules)
+    parsed = measures_of_files(sections, workbooks, Grids(worksheets, SAVE_KEY, markers), rules)
+    return parsed.unionByName(entered_measures(manual_rows))
 
 
-def measures_of_files(
-    sections: DataFrame, workbooks: DataFrame, grids: Grids, manual_rows: DataFrame, rules: Sequence[LabelRule]
-) -> DataFrame:
-    """The measures of texts and workbooks, one of each per month and with a ``file_id``, and of hand-entered rows."""
-    return (
-        from_origin(parse_measure_lines(find_measure_lines(sections, rules)), "txt", "file_id", evidence="line_text")
-        .unionByName(from_origin(parse_worksheets(workbooks, grids, rules), "xls", "file_id"))
-        .unionByName(from_origin(parse_manual_rows(manual_rows), "manual", "entry_id"))
-    )
+def measures_of_files(sections: DataFrame, workbooks: DataFrame, grids: Grids, rules: Sequence[LabelRule]) -> DataFrame:
+    """The measures of texts and workbooks, one of each per month and with a ``file_id``."""
+    of_texts = from_origin(parse_measure_lines(find_measure_lines(sections, rules)), "txt", "file_id", "line_text")
+    return of_texts.unionByName(from_origin(parse_worksheets(workbooks, grids, rules), "xls", "file_id"))
+
+
+def entered_measures(manual_rows: DataFrame) -> DataFrame:
+    """The measures of the newest hand-entered rows."""
+    return from_origin(parse_manual_rows(manual_rows), "manual", "entry_id")
 
 
 def rejected_measures(measures: DataFrame) -> DataFrame:

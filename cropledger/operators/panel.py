@@ -10,6 +10,7 @@ from cropledger.functions.dates import month_range
 from cropledger.functions.numbers import filled_count, finite
 from cropledger.functions.reshape import stacked
 from cropledger.operators.ranking import newest
+from cropledger.sources.buckets import Buckets
 
 PANEL_SCHEMA = f"series_id bigint, crop string, report_month date, origin string, candidates int, {VALUES_SCHEMA}"
 
@@ -22,10 +23,11 @@ def pair_in_month_order() -> WindowSpec:
     return Window.partitionBy(PAIR_KEY).orderBy("report_month")
 
 
-def widen(measures: DataFrame) -> DataFrame:
-    """One row of twelve values per month and origin that gave at least one measure."""
-    # A pair has at most nine measures a month. Gathering by pair once also serves the steps that follow.
-    by_pair = measures.select(*MONTH_KEY, "origin", "measure_name", "status", *VINTAGES).repartition(*PAIR_KEY)
+def widen(measures: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    """One row of twelve values per month and origin that gave at least one measure, in ``buckets`` if given."""
+    # A pair has at most nine measures a month. Gathering by pair or series once also serves the steps that follow.
+    narrow = measures.select(*MONTH_KEY, "origin", "measure_name", "status", *VINTAGES)
+    by_pair = buckets.deal(narrow) if buckets else narrow.repartition(*PAIR_KEY)
     wide = by_pair.groupBy(*MONTH_KEY, "origin").agg(
         F.expr("int(count_if(status = 'ok')) AS measures_ok"),
         *(

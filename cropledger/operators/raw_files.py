@@ -1,66 +1,71 @@
 """A raw folder as it stands on disk: its report files, their texts and the cells of their first sheets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, MONTH_KEY
-from cropledger.functions.spreadsheet import column_number
-from cropledger.operators.saved_files import named_reports
-from cropledger.sources import xlsx
-from cropledger.sources.xls import decode_workbooks
+from cropledger.operators.saved_files import FILE_KEY, named_reports
+from cropledger.scope import crop_of_path
+from cropledger.sources.workbooks import first_sheet
 
-# A series id is written without leading zeros, so that no two paths name the same report.
-_REPORT_PATH = rf"/(0|-?[1-9]\d*)/({'|'.join(CROPS)})/\2_(?:19|20)\d\d_(?:0[1-9]|1[0-2])\.(?:txt|xls)\z"
+_SERIES_FOLDER = r"/(0|-?[1-9]\d*)(?:/data/raw)?"
+_REPORT_IN_CROP_FOLDER = rf"/(?<crop>{'|'.join(CROPS)})/\k<crop>_(?:19|20)\d\d_(?:0[1-9]|1[0-2])\.(?:txt|xls)\z"
 
 
-def report_files(files: DataFrame) -> DataFrame:
-    """The files named ``SERIES_ID/CROP/CROP_YYYY_MM.KIND``, with those parts and a ``file_id`` drawn from them."""
-    named = named_reports(files.withColumn("series_id", _series_id()).where("series_id IS NOT NULL"), "path")
-    return named.select(*MONTH_KEY, "kind", F.xxhash64(*MONTH_KEY, "kind").alias("file_id"), "path", "length")
+def identify_files(files: DataFrame, series_id: int | None = None) -> DataFrame:
+    """Tell from a listing's paths which report each file is, or else the ``reason`` why it is a stray.
+
+    A report lies at ``SERIES_ID/CROP/CROP_YYYY_MM.KIND``, with or without ``data/raw`` after the
+    series. Given a ``series_id``, the folder holds that one series and needs no level for it.
+    Of several files for one report, the one with the shortest path counts.
+    """
+    if series_id is None:
+        series = F.regexp_extract("path", _SERIES_FOLDER + _REPORT_IN_CROP_FOLDER, 1)
+    else:
+        series = F.when(F.col("path").rlike(_REPORT_IN_CROP_FOLDER), F.lit(series_id))
+    # A report below another crop's folder would be missed by a run for its own crop, so no run takes it.
+    is_with_its_crop = F.expr("startswith(substring_index(path, '/', -1), crop)")
+    placed = files.withColumn("crop", crop_of_path("relative_path")).drop("relative_path")
+    placed = placed.withColumn("series_id", F.when(is_with_its_crop, series.try_cast("bigint")))
+    nearest_first = Window.partitionBy(FILE_KEY).orderBy(F.length("path"), "path")
+    reports = named_reports(placed.where("series_id IS NOT NULL"), "path").withColumn(
+        "reason", F.when(F.row_number().over(nearest_first) > 1, "repeated_report")
+    )
+    misnamed = placed.where("series_id IS NULL").withColumn("reason", F.lit("not_a_report_name"))
+    return reports.unionByName(misnamed, allowMissingColumns=True)
+
+
+def report_files(identified: DataFrame) -> DataFrame:
+    """The one file of each report, with a ``file_id`` drawn from its key."""
+    file_id = F.xxhash64(*FILE_KEY).alias("file_id")
+    return identified.where("reason IS NULL").select(*FILE_KEY, file_id, "path", "length", "modified")
 
 
-def stray_paths(files: DataFrame) -> DataFrame:
-    """The files that are not named like a report, or that lie in the wrong folder."""
-    return files.where(_series_id().isNull()).selectExpr("path", "'not_a_report_name' AS reason")
+def stray_paths(identified: DataFrame) -> DataFrame:
+    """All other files, each with its ``reason`` and the ``crop`` that its path names, if any."""
+    return identified.where("reason IS NOT NULL").select("path", "crop", "reason")
 
 
 def decoded_texts(texts: DataFrame) -> DataFrame:
-    """Each text's ``content`` as its ``body``, or the ``problem`` that it is empty or not UTF-8."""
+    """Each text's ``content`` as its ``body``, or the ``problem`` that it is unopened, empty or not UTF-8."""
     return texts.selectExpr(
         *MONTH_KEY,
         "file_id",
         "try_validate_utf8(string(content)) AS body",
-        "CASE WHEN length = 0 THEN 'no_content' WHEN body IS NULL THEN 'not_utf8' END AS problem",
+        """
+        CASE WHEN content IS NULL THEN 'not_opened'
+             WHEN body IS NULL THEN 'not_utf8'
+             WHEN body = '' THEN 'no_content'
+        END AS problem
+        """,
     )
 
 
 def first_sheet_cells(workbooks: DataFrame) -> DataFrame:
-    """The filled cells of each workbook's first sheet, numbers as text, or one row with the file's ``problem``.
-
-    Some programs save ``.xlsx`` content under an ``.xls`` name, so the first bytes decide on the format.
-    """
-    is_zipped = F.expr("substring(content, 1, 2) = binary('PK')")
-    binary = (
-        decode_workbooks(workbooks.where(~is_zipped).selectExpr("file_id AS blob_id", "content AS file_bytes"))
-        .where("sheet_pos = 1 OR problem IS NOT NULL")
-        .withColumns({"file_id": F.col("blob_id"), "cell_text": F.expr("coalesce(cell_text, string(cell_number))")})
-    )
-    zipped = (
-        workbooks.where(is_zipped)
-        .select("file_id", xlsx.first_sheet("content").alias("sheet"))
-        .select("file_id", "sheet.texts", F.explode_outer(xlsx.rows_in("sheet.xml")).alias("row_xml"))
-        .select(
-            "file_id",
-            F.expr("IF(texts IS NULL, 'damaged', NULL) AS problem"),
-            F.regexp_extract("row_xml", r'<c r="[A-Z]+(\d+)"', 1).try_cast("int").alias("row_no"),
-            F.inline_outer(xlsx.filled_cells("row_xml", "texts")),
-        )
-        .where("letters IS NOT NULL OR problem IS NOT NULL")
-        .withColumn("col_no", column_number("letters"))
+    """The filled cells of each workbook's first sheet, numbers as text, or one row with the file's ``problem``."""
+    return (
+        workbooks.select("file_id", first_sheet("content").alias("sheet"))
+        .selectExpr("file_id", "1 AS sheet_pos", "sheet.problem", "inline_outer(sheet.rows)")
+        .selectExpr("* EXCEPT (col_nos, texts)", "inline_outer(arrays_zip(col_nos, texts)) AS (col_no, cell_text)")
+        .where("row_no IS NOT NULL OR problem IS NOT NULL")
     )
-    cell = ("file_id", F.lit(1).alias("sheet_pos"), "row_no", "col_no", "cell_text", "problem")
-    return binary.select(*cell).unionByName(zipped.select(*cell))
-
-
-def _series_id() -> Column:
-    return F.regexp_extract("path", _REPORT_PATH, 1).try_cast("bigint")

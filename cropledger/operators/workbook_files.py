@@ -2,12 +2,12 @@
 
 from string import ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS, MONTH_KEY, PAIR_KEY, VALUE_COLUMNS
+from cropledger.domain import PAIR_KEY, VALUE_COLUMNS
 from cropledger.functions import evaluated_once
-from cropledger.functions.numbers import filled_count, finite
+from cropledger.functions.numbers import filled_count
 from cropledger.functions.spreadsheet import column_letters
 from cropledger.operators.panel import pair_in_month_order
 from cropledger.sources import xlsx
@@ -16,13 +16,17 @@ from cropledger.sources import xlsx
 PANEL_HEADER = dict(zip(ascii_uppercase, ("time", *VALUE_COLUMNS), strict=False))
 
 
-def panel_workbooks(calendar: DataFrame) -> DataFrame:
-    """One workbook per pair, as ``content`` with its ``path``: a header row, then a row per month."""
+def panel_workbooks(calendar: DataFrame, date_cells: bool = False) -> DataFrame:
+    """One workbook per pair, as ``content`` with its ``path``: a header row, then a row per month.
+
+    The month is a text, or with ``date_cells`` a date that a spreadsheet can calculate with.
+    """
     row_no = F.expr("string(row_no)")
     time_address, *value_addresses = (F.concat(F.lit(letter), row_no) for letter in PANEL_HEADER)
+    month_as_text = xlsx.plain_text_cell(time_address, F.expr("string(report_month)"))
     month_row = xlsx.sheet_row(
         "row_no",
-        xlsx.plain_text_cell(time_address, F.expr("string(report_month)")),
+        xlsx.date_cell(time_address, "report_month") if date_cells else month_as_text,
         *map(xlsx.number_cell, value_addresses, VALUE_COLUMNS),
     )
     header_cells = (xlsx.plain_text_cell(F.lit(f"{letter}1"), F.lit(name)) for letter, name in PANEL_HEADER.items())
@@ -46,65 +50,6 @@ def panel_workbooks(calendar: DataFrame) -> DataFrame:
     ).drop("month_rows")
 
 
-def panel_rows_in(files: DataFrame) -> DataFrame:
-    """The rows of each file's ``content`` as texts under ``PANEL_HEADER``, with the file's other columns.
-
-    A file that is not laid out like :func:`panel_workbooks` gives one row, whose ``is_panel`` is false.
-    """
-    keep = [name for name in files.columns if name != "content"]
-    header = xlsx.filled_contents(F.get("rows", 0), "sheet.texts")
-    return (
-        files.withColumn("sheet", xlsx.first_sheet("content"))
-        .withColumn("rows", xlsx.rows_in("sheet.xml"))
-        .withColumn("is_panel", header.eqNullSafe(F.lit(list(PANEL_HEADER.values()))))
-        .withColumn("rows", F.expr("IF(is_panel, slice(rows, 2, size(rows)), array(''))"))
-        .select(*keep, "is_panel", F.inline(F.transform("rows", _filled_cells)))
-        .where("size(letters) > 0 OR NOT is_panel")
-        .selectExpr(
-            *keep,
-            "is_panel",
-            *(
-                f"get(contents, int(array_position(letters, '{letter}')) - 1) AS {name}"
-                for letter, name in PANEL_HEADER.items()
-            ),
-        )
-    )
-
-
-def checked_panel_rows(rows: DataFrame) -> DataFrame:
-    """Read the texts of exported panel rows. A row that can't be used has a ``problem`` instead of values."""
-    unreadable = " OR ".join(f"trim({name}) <> '' AND try_cast({name} AS double) IS NULL" for name in VALUE_COLUMNS)
-    keyed = rows.withColumns(
-        {
-            "series_id": F.col("series_id").try_cast("bigint"),
-            "crop": F.when(F.col("crop").isin(*CROPS), F.col("crop")),
-            "report_month": F.expr("IF(time LIKE '____-__-01', try_cast(time AS date), NULL)"),
-        }
-    )
-    read = keyed.selectExpr(
-        "path",
-        *MONTH_KEY,
-        f"""
-        CASE WHEN NOT is_panel THEN IF(endswith(path, '.csv'), 'bad_header', 'not_a_panel_workbook')
-             WHEN series_id IS NULL OR crop IS NULL THEN 'bad_series_or_crop'
-             WHEN report_month IS NULL THEN 'bad_month'
-             WHEN {unreadable} THEN 'bad_number'
-        END AS problem
-        """,
-        *(f"try_cast({name} AS double) AS {name}" for name in VALUE_COLUMNS),
-    )
-    # Rows without a whole key are kept apart by file, so that they don't pile up in one task.
-    month = Window.partitionBy(*MONTH_KEY, F.expr("IF(problem <> 'bad_number', path, NULL)"))
-    repeated = F.when(F.count("*").over(month) > 1, "repeated_month")
-    usable = {name: F.when(F.isnull("problem"), finite(name)) for name in VALUE_COLUMNS}
-    return read.withColumn("problem", F.coalesce("problem", repeated)).withColumns(usable)
-
-
-def _filled_cells(row: Column) -> Column:
-    contents = xlsx.filled_contents(row, "sheet.texts")
-    return F.struct(xlsx.filled_columns(row).alias("letters"), contents.alias("contents"))
-
-
 def crop_workbooks(kept_cells: DataFrame) -> DataFrame:
     """One workbook per source blob and crop, as ``content`` with its ``path``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import CROPS
 from cropledger.operators import annual, charts
+from cropledger.operators.panel import PANEL_SCHEMA
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
 
@@ -22,6 +23,15 @@ def annual_final(
     return Output(spark, out_dir).write_crops("annual_final", derive_annual(spark, data_dir), crops)
 
 
+def annual_of_stored_panel(output: Output, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Write ``annual_final`` from the ``monthly_panel`` in ``output``, bucket by bucket and without a shuffle."""
+    figures = annual.annual_figures(output.read_bucketed("monthly_panel", PANEL_SCHEMA, crops))
+    layouts = output.layouts("monthly_panel", crops)
+    if layouts:
+        return output.write_bucketed("annual_final", figures, max(layouts.values()), crops)
+    return output.write_crops("annual_final", figures, crops)
+
+
 def crop_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official figures of all series added up per crop and season.
 

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.domain import CROPS, MONTH_KEY
+from cropledger.domain import CROPS
 from cropledger.operators import reconcile
 from cropledger.operators.annual import annual_figures
-from cropledger.operators.panel import PANEL_SCHEMA
-from cropledger.plans.compare.annual import derive_annual
-from cropledger.plans.panel.exports import read_exported_panels
-from cropledger.session import materialize
+from cropledger.plans.compare.annual import annual_of_stored_panel, derive_annual
+from cropledger.plans.panel.imports import quarantine_panel_rows, read_exported_panels
+from cropledger.plans.parse.refresh import RawFolderStore
+from cropledger.sources.buckets import joining_in_place
 from cropledger.sources.output import Output
 from cropledger.sources.tables import read_table
 
@@ -31,29 +31,52 @@ def compare_with_published(
     """The whole comparison for ``crops``: write their annual table, then check it and return the verdicts.
 
     It starts from the loads in ``data_dir`` or, with ``from_output``, from the panel that the
-    parse job has written to ``out_dir``.
+    parse job has written to ``out_dir``. That panel and its annual table are never shuffled.
     """
     output = Output(spark, out_dir)
     if from_output:
-        figures = annual_figures(output.read("monthly_panel", PANEL_SCHEMA))
+        annual = annual_of_stored_panel(output, crops)
     else:
-        figures = derive_annual(spark, data_dir)
-    return _publish_comparison(figures, data_dir, output, crops)
+        annual = output.write_crops("annual_final", derive_annual(spark, data_dir), crops)
+    return verify_annual(annual, data_dir, output, crops)
+
+
+def compare_refreshed(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Like :func:`compare_with_published`, from the panel that refreshes of raw folders keep in ``out_dir``."""
+    output = Output(spark, out_dir)
+    annual = output.write_crops("annual_final", annual_figures(RawFolderStore(output).panel()), crops)
+    return verify_annual(annual, data_dir, output, crops)
 
 
 def compare_exported_panels(
-    spark: SparkSession, data_dir: str, panel_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
+    spark: SparkSession,
+    data_dir: str,
+    panel_dir: str,
+    out_dir: str | None = None,
+    crops: Sequence[str] = CROPS,
+    series_id: int | None = None,
 ) -> DataFrame:
     """Like :func:`compare_with_published`, from the panel workbooks and CSV files in ``panel_dir`` alone.
 
-    Analysts may have corrected those files by hand. What can't be used of them goes to
-    ``panel_rejects`` with its reason, and counts as blank.
+    Analysts may have corrected and rearranged those files by hand. What can't be used of them goes to
+    ``panel_rejects`` with its position and reason, and counts as blank. Given a ``series_id``, the
+    folder is that series' own, such as ``data/processed``, and only its published figures are checked.
     """
     output = Output(spark, out_dir)
-    rows = materialize(read_exported_panels(spark, panel_dir))
-    rejects = rows.where("problem IS NOT NULL").selectExpr("path", *MONTH_KEY, "problem AS reason")
-    output.write("panel_rejects", rejects)
-    return _publish_comparison(annual_figures(rows.dropna(subset=MONTH_KEY)), data_dir, output, crops)
+    months = quarantine_panel_rows(read_exported_panels(spark, panel_dir, crops, series_id), output, crops)
+    annual = output.write_crops("annual_final", annual_figures(months), crops)
+    return verify_annual(annual, data_dir, output, crops, series_id)
+
+
+def verify_annual(
+    annual: DataFrame, data_dir: str, output: Output, crops: Sequence[str], series_id: int | None = None
+) -> DataFrame:
+    """Publish the verdicts on a written annual table. If it lies in buckets, the published figures come to it."""
+    published = read_table(output.spark, data_dir, "published_figures")
+    if series_id is not None:
+        published = published.where(published["series_id"] == series_id)
+    with joining_in_place(output.spark):
+        return publish_verdicts(reconcile.reconcile(annual, published), output, crops)
 
 
 def publish_verdicts(verdicts: DataFrame, output: Output, crops: Sequence[str] = CROPS) -> DataFrame:
@@ -82,12 +105,6 @@ def published_self_check(spark: SparkSession, data_dir: str, tolerance: float =
     return reconcile.check_editions(read_table(spark, data_dir, "published_figures"), tolerance)
 
 
-def _publish_comparison(figures: DataFrame, data_dir: str, output: Output, crops: Sequence[str]) -> DataFrame:
-    annual = output.write_crops("annual_final", figures, crops)
-    published = read_table(output.spark, data_dir, "published_figures")
-    return publish_verdicts(reconcile.reconcile(annual, published), output, crops)
-
-
 def _verdicts(spark: SparkSession, data_dir: str, tolerance: float) -> DataFrame:
     published = read_table(spark, data_dir, "published_figures")
     return reconcile.reconcile(derive_annual(spark, data_dir), published, tolerance)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import PAIR_KEY
 from cropledger.operators import reconcile
-from cropledger.operators.annual import ANNUAL_SCHEMA, annual_figures
+from cropledger.operators.annual import ANNUAL_SCHEMA
 from cropledger.operators.joins import join_summary
 from cropledger.operators.measures import measures_of_saves
 from cropledger.operators.panel import PANEL_SCHEMA
-from cropledger.plans.compare.verification import publish_verdicts
-from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, DownloadRun, Harvest, Scope
+from cropledger.plans.compare.annual import annual_of_stored_panel
+from cropledger.plans.compare.verification import verify_annual
+from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, DownloadRun, Harvest
 from cropledger.plans.parse.build import publish_panel
+from cropledger.scope import Scope
 from cropledger.sources.output import Counts, Output
 from cropledger.sources.rules import read_label_rules
 from cropledger.sources.tables import read_table
@@ -48,7 +50,7 @@ class Crawl:
 
     def annual(self) -> DataFrame:
         """The annual table of the run's crops, as written."""
-        return self._written("annual_final", ANNUAL_SCHEMA)
+        return self._results.read_bucketed("annual_final", ANNUAL_SCHEMA, self._crops)
 
     def reconciliation(self) -> DataFrame:
         """The verdicts on the run's crops, as written."""
@@ -69,12 +71,11 @@ class Crawl:
         return {"rows": panel.count(), "rejects": self._written("parse_rejects", "crop string").count()}
 
     def _derive_annual(self) -> Counts:
-        annual = self._results.write_crops("annual_final", annual_figures(self.panel()), self._crops)
+        annual = annual_of_stored_panel(self._results, self._crops)
         return _count(annual, "coalesce(planted_area, harvested_area, yield) IS NULL")
 
     def _verify(self) -> Counts:
-        published = read_table(self._spark, self._data_dir, "published_figures")
-        verdicts = publish_verdicts(reconcile.reconcile(self.annual(), published), self._results, self._crops)
+        verdicts = verify_annual(self.annual(), self._data_dir, self._results, self._crops)
         return _count(verdicts, "verdict = 'mismatch'")
 
     def _parse_saves(self) -> DataFrame:

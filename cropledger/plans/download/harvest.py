@@ -1,17 +1,17 @@
 """The download job, over pages and files that a fetcher has landed."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS, checked_crops
+from cropledger.domain import CROPS
 from cropledger.operators import links, outcomes
 from cropledger.operators.requests import refused_requests, validate_requests
 from cropledger.plans.download.requests import harvest_tasks
+from cropledger.scope import Scope
 from cropledger.session import fresh_folder, materialize, run_together
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers
@@ -26,38 +26,6 @@ SECTIONS, WORKSHEETS = "saved_sections", "saved_worksheets"
 REFRESH_CUTOFF = datetime(2026, 2, 15, tzinfo=UTC)
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The part of the requested work that one run takes on, and the fetches that it may use."""
-
-    crops: Sequence[str] = CROPS
-    start: date | None = None
-    end: date | None = None
-    fetched_before: datetime | None = None
-
-    def __post_init__(self):
-        checked_crops(self.crops)
-        if self.start and self.end and self.end < self.start.replace(day=1):
-            raise ValueError(f"the end month {self.end:%Y-%m} lies before the start month {self.start:%Y-%m}")
-
-    @property
-    def period(self) -> str | None:
-        """A name for the months from start to end, such as ``2020-01_last``; None if all months count."""
-        first, last = (f"{day:%Y-%m}" if day else name for day, name in ((self.start, "first"), (self.end, "last")))
-        return f"{first}_{last}" if self.start or self.end else None
-
-    def covers_task(self) -> Column:
-        """Whether a task is for one of the crops, and from the start to the end month, both included."""
-        covered = F.col("crop").isin(*self.crops)
-        if self.start:
-            covered &= F.col("report_month") >= self.start.replace(day=1)
-        return covered & (F.col("report_month") <= self.end) if self.end else covered
-
-    def of_fetches(self, fetches: DataFrame) -> DataFrame:
-        """The pages or files that had been fetched in time."""
-        return fetches.where(F.col("fetched_at") < self.fetched_before) if self.fetched_before else fetches
-
-
 class Harvest:
     """The plans of the download job for one scope."""
 

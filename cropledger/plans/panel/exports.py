@@ -1,17 +1,15 @@
-"""Handing the panel on as delimited files and as workbooks, and taking it back."""
+"""Handing the panel on as delimited files and as workbooks."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.domain import CROPS, PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA
-from cropledger.operators.joins import join_summary
-from cropledger.operators.workbook_files import checked_panel_rows, panel_rows_in, panel_workbooks
+from cropledger.domain import PAIR_KEY, VALUE_COLUMNS, VALUES_SCHEMA
+from cropledger.operators.workbook_files import panel_workbooks
 from cropledger.plans.panel.checks import calendar_panel
-from cropledger.sources.files import read_files, write_files
+from cropledger.sources.files import write_files
 from cropledger.sources.output import Output
 
 _CSV_SCHEMA = f"series_id bigint, crop string, time string, {VALUES_SCHEMA}"
-_WORKBOOK_PATH = rf"/(-?\d+)/({'|'.join(CROPS)})_[^/]*\z"
 
 
 def panel_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,52 +29,23 @@ def read_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("recursiveFileLookup", True).csv(folder)
 
 
-def panel_workbook_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def panel_workbook_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_cells: bool = False
+) -> DataFrame:
     """Write each pair's panel to ``panel_workbooks/SERIES_ID/CROP_FIRSTYEAR_LASTYEAR.xlsx``.
 
     Returns the list of those files, which is also written as ``panel_workbook_index``. Each export
     is a whole new tree, so no workbook of an earlier one stays when a pair's years change its name.
+    With ``date_cells``, the months are real dates and not texts.
     """
-    return export_panel_workbooks(calendar_panel(spark, data_dir), Output(spark, out_dir))
+    return export_panel_workbooks(calendar_panel(spark, data_dir), Output(spark, out_dir), date_cells)
 
 
-def export_panel_workbooks(calendar: DataFrame, output: Output) -> DataFrame:
+def export_panel_workbooks(calendar: DataFrame, output: Output, date_cells: bool = False) -> DataFrame:
     """Write the workbooks of any gap-free panel, as :func:`panel_workbook_export` describes."""
     with output.replacing("panel_workbooks") as folder:
-        return output.write("panel_workbook_index", write_files(panel_workbooks(calendar), folder)).drop("path")
-
-
-def read_panel_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a tree of ``SERIES_ID/CROP_*.xlsx`` panels, for instance after analysts have corrected them.
-
-    A row that can't be used, or whose month occurs again, has a ``problem`` instead of values.
-    """
-    return checked_panel_rows(_workbook_cells(spark, folder)).drop("path")
-
-
-def read_exported_panels(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_panel_workbooks`, for the workbooks and the CSV files of a tree, with each row's ``path``."""
-    return checked_panel_rows(_workbook_cells(spark, folder).unionByName(_csv_cells(spark, folder)))
-
-
-def _workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    series_id, crop = (F.regexp_extract("path", _WORKBOOK_PATH, group) for group in (1, 2))
-    files = read_files(spark, folder, "*.xlsx")
-    return panel_rows_in(files.select("path", series_id.alias("series_id"), crop.alias("crop"), "content"))
-
-
-def _csv_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as text. A file without the header gives one row that says so."""
-    names = [*PAIR_KEY, "time", *VALUE_COLUMNS]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "surplus"]))
-    lines = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").csv(folder)
-    lines = lines.withColumns({"path": F.col("_metadata.file_path"), "is_header": F.array(names) == F.lit(names)})
-    files = lines.groupBy("path").agg(F.expr("bool_or(is_header) AS is_panel"))
-    rows = join_summary(lines.where("NOT is_header"), files.where("is_panel"), ["path"])
-    # A stray comma, as in 1,012, shifts the values; the surplus field then spoils the last one.
-    last = F.concat_ws(",", F.coalesce(names[-1], F.lit("")), "surplus")
-    rows = rows.withColumn(names[-1], last).drop("is_header", "surplus")
-    return rows.unionByName(files.where("NOT is_panel"), allowMissingColumns=True)
+        written = write_files(panel_workbooks(calendar, date_cells), folder)
+        return output.write("panel_workbook_index", written).drop("path")
 
 
 def _write_panel_csv(calendar: DataFrame, folder: str) -> int:

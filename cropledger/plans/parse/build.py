@@ -4,21 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropledger.domain import CROPS, MONTH_KEY
+from cropledger.domain import CROPS
 from cropledger.operators import raw_files
 from cropledger.operators.gaps import panel_findings, repeated_months
-from cropledger.operators.grids import Grids
-from cropledger.operators.measures import measures_of_files, measures_of_saves, rejected_measures
+from cropledger.operators.measures import entered_measures, measures_of_saves, rejected_measures
 from cropledger.operators.panel import assemble_panel, widen
 from cropledger.operators.saved_files import stray_files
 from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS
+from cropledger.plans.parse.disk import list_raw_folder, parse_files
 from cropledger.plans.parse.measures import RawFolders
-from cropledger.session import materialize, run_together
-from cropledger.sources.files import dealt_by_size, list_files, with_content
+from cropledger.scope import Scope
+from cropledger.session import run_together
+from cropledger.sources.buckets import Buckets, buckets_for
 from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers, read_label_rules
 from cropledger.sources.tables import read_table
 
+# So many measures make a few million panel rows, which is one task's share of the later steps.
+MEASURES_PER_BUCKET = 10_000_000
+
 
 def build_monthly_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
@@ -54,49 +58,49 @@ def parse_store(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequenc
 
 
 def parse_raw_folder(
-    spark: SparkSession, data_dir: str, raw_dir: str, out_dir: str | None = None, crops: Sequence[str] = CROPS
+    spark: SparkSession,
+    data_dir: str,
+    raw_dir: str,
+    out_dir: str | None = None,
+    crops: Sequence[str] = CROPS,
+    series_id: int | None = None,
 ) -> DataFrame:
     """Like :func:`build_monthly_panel`, from the files ``SERIES_ID/CROP/CROP_YYYY_MM.txt`` and ``.xls`` in ``raw_dir``.
 
-    Only their paths and bytes count; ``data_dir`` gives the rule books and the hand-entered rows.
-    Other names go to ``stray_paths`` and files that can't be read to ``unreadable_files``, each with
-    the reason. ``raw_file_index`` has the path behind each ``source_id``.
+    Given a ``series_id``, the folder is that series' own, such as ``data/raw``, and has no level for it.
+    Only paths and bytes count; ``data_dir`` gives the rule books and the hand-entered rows. The folders
+    of other crops are not entered. Other names go to ``stray_paths`` and files that can't be read to
+    ``unreadable_files``, each with the reason. ``raw_file_index`` has the path behind each ``source_id``.
     """
     output = Output(spark, out_dir)
-    files = materialize(list_files(spark, raw_dir))
-    index = output.write_crops("raw_file_index", raw_files.report_files(files), crops)
-    opened = {kind: with_content(dealt_by_size(index.where(index["kind"] == kind)), raw_dir) for kind in ("txt", "xls")}
-    texts, cells, _ = run_together(
+    listed = list_raw_folder(spark, raw_dir, Scope(crops), series_id)
+    index, _ = run_together(
         spark,
-        lambda: materialize(raw_files.decoded_texts(opened["txt"])),
-        lambda: materialize(raw_files.first_sheet_cells(opened["xls"])),
-        lambda: output.write("stray_paths", raw_files.stray_paths(files)),
-    )
-    problems = texts.select("file_id", "problem").union(cells.select("file_id", "problem")).where("problem IS NOT NULL")
-    output.write_crops("unreadable_files", index.join(problems, "file_id"), crops)
-    measures = measures_of_files(
-        texts.where("problem IS NULL"),
-        index.where("kind = 'xls'").join(problems, "file_id", "left_anti").select(*MONTH_KEY, "file_id"),
-        Grids(cells, ["file_id"], read_crop_markers(spark, data_dir)),
-        read_table(spark, data_dir, "manual_rows"),
-        read_label_rules(spark, data_dir),
+        lambda: output.write_crops("raw_file_index", raw_files.report_files(listed), crops),
+        lambda: output.write_quarantine("stray_paths", raw_files.stray_paths(listed), crops),
     )
-    return publish_panel(measures, output, crops)
+    parsed = parse_files(index, raw_dir, read_crop_markers(spark, data_dir), read_label_rules(spark, data_dir))
+    output.write_crops("unreadable_files", index.join(parsed.problems, "file_id"), crops)
+    manual_rows = read_table(spark, data_dir, "manual_rows")
+    if series_id is not None:
+        manual_rows = manual_rows.where(manual_rows["series_id"] == series_id)
+    return publish_panel(parsed.measures.unionByName(entered_measures(manual_rows)), output, crops)
 
 
 def publish_panel(measures: DataFrame, output: Output, crops: Sequence[str] = CROPS) -> DataFrame:
     """Assemble the panel from parsed measures, write it, check what was written and return it.
 
-    In ``monthly_panel`` each series' rows are in month order. ``parsed_measures`` traces every value
+    ``monthly_panel`` stays in the buckets by series in which it is assembled, each series' rows in
+    month order, so the steps after it need no shuffle. ``parsed_measures`` traces every value
     to its source, ``parse_rejects`` lists the rejected measures, and ``panel_findings`` the months
     that had several origins or are empty without a known cause. All four are replaced for ``crops``,
     also where a crop now has no rows, and stay as they are for the others.
     """
     measures = output.write_crops("parsed_measures", measures, crops)
-    in_month_order = assemble_panel(widen(measures)).sortWithinPartitions("crop", "series_id", "report_month")
+    buckets = _panel_buckets(measures, output, crops)
     panel, _ = run_together(
         output.spark,
-        lambda: output.write_crops("monthly_panel", in_month_order, crops),
+        lambda: output.write_bucketed("monthly_panel", assemble_panel(widen(measures, buckets)), buckets, crops),
         lambda: output.write_crops("parse_rejects", rejected_measures(measures), crops),
     )
     repeated, _ = run_together(
@@ -107,3 +111,11 @@ def publish_panel(measures: DataFrame, output: Output, crops: Sequence[str] = CR
     if repeated:
         raise ValueError(f"the panel has a month more than once: {repeated}")
     return panel
+
+
+def _panel_buckets(measures: DataFrame, output: Output, crops: Sequence[str]) -> Buckets:
+    """The buckets of the crops that stay, so that all lie alike; without any, as many as the size calls for."""
+    staying = output.layouts("monthly_panel", [crop for crop in CROPS if crop not in crops])
+    if staying:
+        return max(staying.values())
+    return buckets_for(output.spark, "series_id", measures.count(), MEASURES_PER_BUCKET)

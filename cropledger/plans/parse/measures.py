@@ -64,8 +64,8 @@ class RawFolders:
 
     def all_measures(self) -> DataFrame:
         """The measures of all current files and hand-entered rows."""
-        entered = measures.parse_manual_rows(read_table(self._spark, self._data_dir, "manual_rows"))
-        return self.file_measures().unionByName(measures.from_origin(entered, "manual", "entry_id"))
+        manual_rows = read_table(self._spark, self._data_dir, "manual_rows")
+        return self.file_measures().unionByName(measures.entered_measures(manual_rows))
 
 
 def measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,21 @@ class Buckets(NamedTuple):
         """Shuffle ``rows`` so that each task holds one bucket, and so writes one file."""
         return rows.repartition(self.count, self.key)
 
-    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> None:
-        """Write ``rows`` to a new ``folder`` from where they lie. A task writes a file for each bucket that it meets."""
+    def write(
+        self,
+        rows: DataFrame,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        then_by: Sequence[str] = (),
+        **options: str,
+    ) -> None:
+        """Write ``rows`` to a new ``folder`` from where they lie; a task writes a file for each bucket that it meets.
+
+        With ``then_by``, a file is in order of the key and then of those columns.
+        """
         writer = rows.write.bucketBy(self.count, self.key).partitionBy(*partition_by)
+        if then_by:
+            writer = writer.sortBy(self.key, *then_by)
         with _catalog_entry(rows.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=folder, **options)
 

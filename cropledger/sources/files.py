@@ -2,25 +2,37 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from cropledger.scope import Scope
 from cropledger.sources.filesystem import Folder
 
 # The entries of so many levels of a tree are dealt out; whoever gets a folder below them lists all of it.
 _DEALT_LEVELS = 2
-_LISTING_SCHEMA = "path string, length bigint"
+_LISTING_SCHEMA = "path string, relative_path string, length bigint, modified bigint"
+_LISTING_TYPES = (pa.string(), pa.string(), pa.int64(), pa.int64())
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH, _BYTES_PER_TASK, _OPENING_COST_BYTES = 16 * 1024**2, 256 * 1024**2, 64 * 1024
 
 
+class Entry(NamedTuple):
+    """A file with the nanosecond at which it was last ``modified``, or a folder, which has neither number."""
+
+    path: str
+    relative_path: str
+    length: int | None = None
+    modified: int | None = None
+
+
 class TaskFolder:
     """A folder whose files are written and read inside tasks. It travels with the task's function."""
 
@@ -45,19 +57,20 @@ class TaskFolder:
         with file_system.open_input_file(f"{root}/{path.removeprefix(f'{root}/')}") as stream:
             return stream.read()
 
-    def entries(self, path: str | None, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """The full path and length of what lies in a subfolder, or at the top. A folder has no length.
+    def entries(self, path: str | None, recursive: bool, skips: Callable[[str], bool]) -> Iterator[Entry]:
+        """What lies in a subfolder, or at the top. A folder whose relative path ``skips`` rules out is not entered.
 
         As in Spark, names that start with an underscore or a dot are hidden.
         """
         file_system, root = self._open()
-        for entry in file_system.get_file_info(fs.FileSelector(path or root)):
-            if entry.base_name.startswith(("_", ".")):
+        for entry in file_system.get_file_info(fs.FileSelector(path or root, allow_not_found=bool(path))):
+            relative_path = entry.path.removeprefix(f"{root}/")
+            if entry.base_name.startswith(("_", ".")) or skips(relative_path if entry.is_file else f"{relative_path}/"):
                 continue
             if entry.is_file:
-                yield entry.path, entry.size
+                yield Entry(entry.path, relative_path, entry.size, entry.mtime_ns)
             elif entry.type == fs.FileType.Directory:
-                yield from self.entries(entry.path, recursive) if recursive else [(entry.path, None)]
+                yield from self.entries(entry.path, True, skips) if recursive else [Entry(entry.path, relative_path)]
 
     def _open(self) -> tuple[fs.FileSystem, str]:
         self._opened = self._opened or fs.FileSystem.from_uri(self._address)
@@ -81,25 +94,25 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, files.drop("content").schema)
 
 
-def list_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The ``path`` and ``length`` of each matching file below ``folder``.
+def list_files(spark: SparkSession, folder: str, name_pattern: str = "*", scope: Scope = Scope()) -> DataFrame:
+    """An :class:`Entry` for each matching file below ``folder``, but for those named for other crops or months.
 
     Spark's file sources keep a whole listing in one process, which a tree of millions of files outgrows.
     """
     source = TaskFolder(spark, folder)
 
     def descend(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = (row.values() for batch in batches for row in batch.to_pylist())
+        known = (Entry(**row) for batch in batches for row in batch.to_pylist())
         found = (
-            {"path": path, "length": length}
-            for parent, size in known
-            for path, length in (source.entries(parent, recursive) if size is None else [(parent, size)])
-            if length is None or fnmatchcase(posixpath.basename(path), name_pattern)
+            entry
+            for parent in known
+            for entry in (source.entries(parent.path, recursive, scope.skips) if parent.length is None else [parent])
+            if entry.length is None or fnmatchcase(posixpath.basename(entry.path), name_pattern)
         )
         while rows := list(islice(found, _ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, pa.schema({"path": pa.string(), "length": pa.int64()}))
+            yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), _LISTING_TYPES)), Entry._fields)
 
-    entries = spark.sql("SELECT string(NULL) AS path, bigint(NULL) AS length")
+    entries = spark.sql(f"SELECT inline(array(CAST(struct(NULL, NULL, NULL, NULL) AS struct<{_LISTING_SCHEMA}>)))")
     for _ in range(_DEALT_LEVELS):
         entries = entries.mapInArrow(partial(descend, False), _LISTING_SCHEMA)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
@@ -113,18 +126,27 @@ def dealt_by_size(files: DataFrame) -> DataFrame:
 
 
 def with_content(files: DataFrame, folder: str) -> DataFrame:
-    """Add the exact ``content`` to rows that have the ``path`` and ``length`` of :func:`list_files`."""
+    """Add the exact ``content`` to rows that have the ``path`` and ``length`` of :func:`list_files`.
+
+    It is null for a file that has gone since it was listed, or that may not be read.
+    """
     source = TaskFolder(files.sparkSession, folder)
 
+    def content(path: str) -> bytes | None:
+        try:
+            return source.read(path)
+        except (FileNotFoundError, PermissionError):
+            return None
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             step = _BYTES_PER_BATCH // (max(batch["length"].to_pylist()) + 1) + 1
             for rows in (batch.slice(first, step) for first in range(0, len(batch), step)):
-                yield rows.append_column("content", pa.array(map(source.read, rows["path"].to_pylist()), pa.binary()))
+                yield rows.append_column("content", pa.array(map(content, rows["path"].to_pylist()), pa.binary()))
 
     return files.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row per matching file below ``folder``: its ``path``, its ``length`` and its exact ``content``."""
+    """One row per matching file below ``folder``: its :class:`Entry` and its exact ``content``."""
     return with_content(list_files(spark, folder, name_pattern), folder)

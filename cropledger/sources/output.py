@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,17 @@ from pyspark.sql.types import StructType
 
 from cropledger.domain import CROPS, checked_crops
 from cropledger.session import fresh_folder
+from cropledger.sources.buckets import Buckets
 from cropledger.sources.filesystem import Folder
+from cropledger.sources.journal import Journal
 from cropledger.sources.stored_table import BY_REPORT_YEAR, StoredTable, Winner
 
 Counts = dict[str, int]
 
+# Spark's name for the folder of the rows without a crop, and the record that lies in a bucketed crop's folder.
+_NO_CROP = "__HIVE_DEFAULT_PARTITION__"
+_LAYOUT = "_buckets.json"
+
 
 class Output:
     """A job's output folder; without ``out_dir``, a new one in the cluster's shared folder.
@@ -71,6 +78,44 @@ class Output:
         folders = [f"crop={crop}" for crop in checked_crops(crops)]
         return self.write(name, rows.where(chosen), ["crop"], folders).where(chosen)
 
+    def write_quarantine(self, name: str, rows: DataFrame, crops: Sequence[str] = CROPS) -> None:
+        """Like :meth:`write_crops`, with one more part for the rows of no known crop, which every run replaces."""
+        chosen = F.col("crop").isin(checked_crops(crops)) | F.isnull("crop")
+        self.write(name, rows.where(chosen), ["crop"], [f"crop={crop}" for crop in (*checked_crops(crops), _NO_CROP)])
+
+    def write_bucketed(self, name: str, rows: DataFrame, buckets: Buckets, crops: Sequence[str] = CROPS) -> DataFrame:
+        """Like :meth:`write_crops`, with each crop's rows in ``buckets`` and each series' in month order.
+
+        The files are plain Parquet to any other reader. Returns what :meth:`read_bucketed` gives.
+        """
+        chosen = checked_crops(crops)
+        with self.replacing(name, [f"crop={crop}" for crop in chosen]) as folder:
+            buckets.write(rows.where(F.col("crop").isin(chosen)), folder, ["crop"], then_by=["report_month"])
+            draft = Folder(self.spark, folder)
+            for part in draft.names(""):
+                draft.add_record(f"{part}/{_LAYOUT}", buckets._asdict())
+        return self.read_bucketed(name, rows.schema, chosen)
+
+    def layouts(self, name: str, crops: Sequence[str] = CROPS) -> dict[str, Buckets]:
+        """The buckets of those ``crops`` that the table has in a bucket layout."""
+        records = {crop: self._folder.read_record(f"{name}/crop={crop}/{_LAYOUT}") for crop in crops}
+        return {crop: Buckets(**record) for crop, record in records.items() if record}
+
+    def read_bucketed(self, name: str, schema: StructType | str, crops: Sequence[str] = CROPS) -> DataFrame:
+        """The rows of ``crops``. If they lie in the same buckets, Spark groups them by the key without a shuffle."""
+        columns = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        present = [crop for crop in checked_crops(crops) if self.has(f"{name}/crop={crop}")]
+        layouts = self.layouts(name, present)
+        if not present or len(layouts) < len(present):
+            return self.read(name, columns).where(F.col("crop").isin(*crops))
+        in_files = StructType([field for field in columns.toNullable() if field.name != "crop"])
+        parts = (
+            buckets.read(self.spark, self.path(f"{name}/crop={crop}"), in_files).withColumn("crop", F.lit(crop))
+            for crop, buckets in layouts.items()
+        )
+        # Spark sees that the parts of a union lie alike only once their columns no longer name a table.
+        return reduce(DataFrame.union, (part.select(columns.names) for part in parts)).toDF(*columns.names)
+
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A table that has been written, with its columns in the order of ``schema``."""
         columns = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
@@ -80,6 +125,10 @@ class Output:
         """A table that is kept from run to run and merged into."""
         return StoredTable(self.spark, self.path(name), partitioning, winner)
 
+    def journal(self, name: str) -> Journal:
+        """A record that runs or batches add their entries to."""
+        return Journal(self.spark, self.path(name))
+
     def stage(self, name: str, work: Callable[[], Counts | None]) -> None:
         """Do ``work`` and record the counts it returns, unless this run has finished the stage before."""
         if self.stage_counts(name) is None:

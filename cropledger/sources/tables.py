@@ -46,9 +46,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the files of an input table as they arrive."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the files of an input table as they arrive, ``files_per_batch`` or else ``BYTES_PER_BATCH`` at a time."""
+    batch_size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The braces make the path a pattern, which the file source accepts for a folder and for a single file.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).option(*batch_size)
     # By default the source skips files whose modification time lags a week behind the newest it has seen.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,0 +1,50 @@
+"""The first worksheet of a workbook, whatever its format and its state."""
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from cropledger.functions import ColumnOrName
+from cropledger.sources import xls, xlsx_cells
+
+_SHEET_SCHEMA = "problem string, rows array<struct<row_no: int, col_nos: array<int>, texts: array<string>>>"
+
+# The size of the largest worksheet that either format can hold.
+_MAX_ROWS, _MAX_COLUMNS = 2**20, 2**14
+
+
+def first_sheet(content: ColumnOrName) -> Column:
+    """The ``rows`` of a workbook's first sheet in order, or the ``problem`` that keeps the file from being read.
+
+    A row has its ``row_no`` from 1, and the ascending ``col_nos`` from 0 and the ``texts`` of its filled cells.
+    Some programs save ``.xlsx`` content under an ``.xls`` name, so the first bytes decide on the format.
+    """
+    fields = StructType.fromDDL(_SHEET_SCHEMA)
+    sheet_type = to_arrow_type(fields)
+
+    def read_first_sheets(files: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([sheet_or_problem(file.as_py())], sheet_type) for file in files])
+
+    return F.arrow_udf(read_first_sheets, fields)(content)
+
+
+def sheet_or_problem(content: bytes | None) -> dict:
+    """:func:`first_sheet` for one file. No content makes it fail."""
+    if content is None:
+        return {"problem": "not_opened"}
+    rows: dict[int, dict[int, str]] = {}
+    try:
+        for row_no, col_no, text in sorted((xlsx_cells if content[:2] == b"PK" else xls).first_sheet_cells(content)):
+            if not (1 <= row_no <= _MAX_ROWS and col_no < _MAX_COLUMNS):
+                return {"problem": "damaged"}
+            rows.setdefault(row_no, {})[col_no] = text
+    except xls.UnreadableWorkbook as error:
+        return {"problem": str(error)}
+    except MemoryError:
+        raise
+    except Exception:
+        # The zip, compression and XML layers each report damage through several unrelated kinds of error.
+        return {"problem": "damaged"}
+    return {"rows": [(row_no, list(cells), list(cells.values())) for row_no, cells in rows.items()]}

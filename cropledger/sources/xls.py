@@ -1,7 +1,7 @@
 """Decoding binary ``.xls`` workbooks, by the published [MS-CFB] and [MS-XLS] specifications.
 
 Spark has no reader for the format, so tasks decode the files of their own partition and hand
-back Arrow batches of cells. Only shared texts and numbers are read; other cells fail their file.
+back Arrow batches of cells. A formula gives the result that was saved with it.
 """
 
 import struct
@@ -37,8 +37,10 @@ _MINI_SECTOR_BYTES, _MINI_STREAM_LIMIT = 64, 4096
 _BIFF8 = 0x0600
 _EOF, _FILEPASS, _CONTINUE, _BOUNDSHEET, _MULRK, _SST, _LABELSST = 0x0A, 0x2F, 0x3C, 0x85, 0xBD, 0xFC, 0xFD
 _NUMBER, _RK, _BOF = 0x203, 0x27E, 0x809
-# The records of formulas, of texts kept in their cell, and of truth or error values.
-_OTHER_CELLS = (0x06, 0xD6, 0x204, 0x205)
+_FORMULA, _RSTRING, _LABEL, _BOOLERR, _STRING = 0x06, 0xD6, 0x204, 0x205, 0x207
+# The kinds of a formula's result other than a number, and how a spreadsheet shows each error code.
+_TEXT_RESULT, _TRUTH_RESULT, _ERROR_RESULT = 0, 1, 2
+_ERRORS = {0x00: "#NULL!", 0x07: "#DIV/0!", 0x0F: "#VALUE!", 0x17: "#REF!", 0x1D: "#NAME?", 0x24: "#NUM!", 0x2A: "#N/A"}
 
 
 class UnreadableWorkbook(Exception):
@@ -50,6 +52,12 @@ def decode_workbooks(blobs: DataFrame) -> DataFrame:
     return blobs.select("blob_id", "file_bytes").mapInArrow(_decode_batches, _DECODED_SCHEMA)
 
 
+def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
+    """The row from 1, the column from 0 and the text of each filled cell of the first worksheet; charts don't count."""
+    for _, row_no, col_no, _, text, number in _cells(_workbook_stream(content), only_first_worksheet=True):
+        yield row_no, col_no, text or repr(number)
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = _CELL_FIELDS.insert(0, pa.field("blob_id", pa.int64()))
     rows: list[tuple] = []
@@ -142,17 +150,18 @@ def _records(stream: bytes, offset: int) -> Iterator[tuple[int, list[bytes]]]:
         offset += 4 + length
 
 
-def _cells(stream: bytes) -> Iterator[tuple]:
+def _cells(stream: bytes, only_first_worksheet: bool = False) -> Iterator[tuple]:
     sheets, texts = [], []
     for record_type, parts in _records(stream, 0):
         if record_type == _FILEPASS:
             raise UnreadableWorkbook("encrypted")
         if record_type == _SST:
-            texts = _shared_texts(parts)
+            texts = _texts(parts, 8, *struct.unpack_from("<4xI", parts[0]))
         elif record_type == _BOUNDSHEET:
-            offset, length, is_wide = struct.unpack_from("<I2xB?", parts[0])
+            offset, is_other_sheet, length, is_wide = struct.unpack_from("<Ix?B?", parts[0])
             name = parts[0][8 : 8 + length * (1 + is_wide)].decode("utf-16-le" if is_wide else "latin-1", "replace")
-            sheets.append((offset, name))
+            if not (only_first_worksheet and (sheets or is_other_sheet)):
+                sheets.append((offset, name))
     for sheet_pos, (offset, name) in enumerate(sheets, start=1):
         values = dict(_sheet_values(_records(stream, offset), texts))
         for (row, col_no), value in values.items():
@@ -163,7 +172,9 @@ def _cells(stream: bytes) -> Iterator[tuple]:
 
 
 def _sheet_values(records: Iterator[tuple[int, list[bytes]]], texts: list[str]) -> Iterator[tuple]:
-    for record_type, (data, *_) in records:
+    awaiting_text = []
+    for record_type, parts in records:
+        data = parts[0]
         if record_type == _LABELSST:
             row, col_no, text_no = struct.unpack_from("<HH2xI", data)
             yield (row, col_no), texts[text_no]
@@ -175,8 +186,24 @@ def _sheet_values(records: Iterator[tuple[int, list[bytes]]], texts: list[str])
             packed = struct.iter_unpack("<2xi", data[4:] if record_type == _RK else data[4:-2])
             for col_no, (bits,) in enumerate(packed, start=first_col):
                 yield (row, col_no), _unpack_number(bits)
-        elif record_type in _OTHER_CELLS:
-            raise UnreadableWorkbook("unsupported_cell")
+        elif record_type in (_LABEL, _RSTRING):
+            yield struct.unpack_from("<HH", data), _texts(parts, 6)[0]
+        elif record_type == _BOOLERR:
+            yield struct.unpack_from("<HH", data), _truth_or_error(data[6], is_error=data[7] != 0)
+        elif record_type == _FORMULA:
+            row, col_no, number = struct.unpack_from("<HH2xd", data)
+            if data[12:14] != b"\xff\xff":
+                yield (row, col_no), number
+            elif data[6] == _TEXT_RESULT:
+                awaiting_text = [(row, col_no)]
+            elif data[6] in (_TRUTH_RESULT, _ERROR_RESULT):
+                yield (row, col_no), _truth_or_error(data[8], is_error=data[6] == _ERROR_RESULT)
+        elif record_type == _STRING and awaiting_text:
+            yield awaiting_text.pop(), _texts(parts, 0)[0]
+
+
+def _truth_or_error(code: int, is_error: bool) -> str:
+    return _ERRORS.get(code, "#N/A") if is_error else str(bool(code)).upper()
 
 
 def _unpack_number(bits: int) -> float:
@@ -185,11 +212,11 @@ def _unpack_number(bits: int) -> float:
     return number / 100 if bits & 1 else number
 
 
-def _shared_texts(parts: list[bytes]) -> list[str]:
-    """The shared strings. A text may go on in the next part, which then states its character width anew."""
+def _texts(parts: list[bytes], at: int, how_many: int = 1) -> list[str]:
+    """A record's texts from byte ``at``. One may go on in the next part, which then states its character width anew."""
     data, part_ends = b"".join(parts), list(accumulate(map(len, parts)))
-    texts, at = [], 8
-    for _ in range(struct.unpack_from("<I", data, 4)[0]):
+    texts = []
+    for _ in range(how_many):
         remaining, flags = struct.unpack_from("<HB", data, at)
         at += 3
         trailer_bytes = 0

@@ -1,9 +1,7 @@
-"""``.xlsx`` workbooks (ECMA-376). Spark renders and reads the cells' XML; small helpers zip and unzip it."""
+"""Writing ``.xlsx`` workbooks (ECMA-376). Spark renders the cells' XML, and a small helper zips it."""
 
 import io
 import zipfile
-import zlib
-from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
@@ -20,9 +18,13 @@ _RELATIONSHIP = "http://schemas.openxmlformats.org/officeDocument/2006/relations
 _MEDIA_TYPE = "application/vnd.openxmlformats"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
-# A cell with a value: its column letters, its other attributes and, after any formula, the value.
-_FILLED_CELL = r'<c r="([A-Z]{1,3}+)\d++"([^>]*+)>(?:<f\b[^>]*+>(?:[^<]*+</f>)?)?(?:<v>|<is><t\b[^>]*+>)([^<]++)'
-_WELL_FORMED_TEXT = r"\A(?:[^&>\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]++|&(?:amp|lt|gt|quot|apos|#9|#10|#13);)*+\z"
+# Two cell styles: the plain one, and number 1 for dates, which are kept as days since 30 December 1899.
+_STYLES = (
+    '<numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/></numFmts><fonts><font/></fonts>'
+    '<fills><fill><patternFill patternType="none"/></fill></fills><borders><border/></borders>'
+    '<cellXfs><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs>'
+)
+_DAYS_BEFORE_1970 = 25_569
 
 
 def number_cell(address: ColumnOrName, number: ColumnOrName) -> Column:
@@ -30,6 +32,12 @@ def number_cell(address: ColumnOrName, number: ColumnOrName) -> Column:
     return F.concat(F.lit('<c r="'), address, F.lit('"><v>'), as_column(number).cast("string"), F.lit("</v></c>"))
 
 
+def date_cell(address: ColumnOrName, day: ColumnOrName) -> Column:
+    """The XML of a cell that a spreadsheet takes as a date, from March 1900 on; null for a null day."""
+    serial = (F.unix_date(day) + _DAYS_BEFORE_1970).cast("string")
+    return F.concat(F.lit('<c r="'), address, F.lit('" s="1"><v>'), serial, F.lit("</v></c>"))
+
+
 def text_cell(address: ColumnOrName, text: ColumnOrName) -> Column:
     """The XML of a cell with any text; null for a null text."""
     return plain_text_cell(address, _escaped(text))
@@ -61,66 +69,6 @@ def workbook(sheet_names: ColumnOrName, sheet_rows: ColumnOrName) -> Column:
     return F.arrow_udf(zip_workbooks, BinaryType())(sheet_names, sheet_rows)
 
 
-def first_sheet(content: ColumnOrName) -> Column:
-    """A workbook's first sheet as its ``xml`` and the shared ``texts`` it refers to; null for any other file."""
-
-    def unzip_workbooks(files: pa.Array) -> pa.Array:
-        sheet_type = pa.struct({"xml": pa.string(), "texts": pa.list_(pa.string())})
-        return pa.array((_unzipped(file.as_py() or b"") for file in files), sheet_type)
-
-    return F.arrow_udf(unzip_workbooks, "xml string, texts array<string>")(content)
-
-
-def rows_in(sheet_xml: ColumnOrName) -> Column:
-    """The XML of a sheet's rows, in order."""
-    return F.regexp_extract_all(sheet_xml, F.lit(r"(?s)<row\b[^>]*+(?<!/)>.*?</row>"), 0)
-
-
-def filled_columns(row_xml: ColumnOrName) -> Column:
-    """The column letters of a row's filled cells."""
-    return F.regexp_extract_all(row_xml, F.lit(_FILLED_CELL), 1)
-
-
-def filled_contents(row_xml: ColumnOrName, texts: ColumnOrName) -> Column:
-    """What a row's filled cells hold, as text. A formula gives the value that was saved with it."""
-    attributes, contents = (F.regexp_extract_all(row_xml, F.lit(_FILLED_CELL), group) for group in (2, 3))
-    return F.zip_with(
-        attributes,
-        contents,
-        lambda kind, content: F.when(kind.contains('t="s"'), F.get(texts, content.try_cast("int"))).otherwise(content),
-    )
-
-
-def filled_cells(row_xml: ColumnOrName, texts: ColumnOrName) -> Column:
-    """The ``letters`` and the ``cell_text`` of a row's filled cells, as a reader sees it."""
-    is_inline = F.transform(F.regexp_extract_all(row_xml, F.lit(_FILLED_CELL), 2), lambda kind: ~kind.contains('t="s"'))
-    seen = F.zip_with(filled_contents(row_xml, texts), is_inline, _unescaped)
-    return F.arrays_zip(filled_columns(row_xml).alias("letters"), seen.alias("cell_text"))
-
-
-def _unescaped(text: Column, is_inline: Column) -> Column:
-    """Undo :func:`_escaped`. Shared texts have been through an XML parser already, and most others need nothing."""
-    as_document = F.concat(F.lit("<t>"), text, F.lit("</t>"))
-    has_entities = is_inline & text.contains("&") & text.rlike(_WELL_FORMED_TEXT)
-    parsed = F.when(has_entities, F.xpath_string(as_document, F.lit("t"))).otherwise(text)
-    pieces = F.transform(
-        F.regexp_extract_all(parsed, F.lit("_x(?i:(?!d[89a-f])[0-9a-f]{4})_|[^_]+|_"), 0),
-        lambda part: F.when(part.startswith("_x"), F.decode(F.unhex(part.substr(3, 4)), "UTF-16BE")).otherwise(part),
-    )
-    return F.when(text.contains("_x"), F.array_join(pieces, "")).otherwise(parsed)
-
-
-def _unzipped(content: bytes) -> dict | None:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            has_texts = "xl/sharedStrings.xml" in archive.namelist()
-            texts = ElementTree.fromstring(archive.read("xl/sharedStrings.xml")) if has_texts else []
-            xml = archive.read("xl/worksheets/sheet1.xml").decode()
-    except (zipfile.BadZipFile, zlib.error, KeyError, ValueError, ElementTree.ParseError):
-        return None
-    return {"xml": xml, "texts": ["".join(text.itertext()) for text in texts]}
-
-
 def _escaped(text: ColumnOrName) -> Column:
     """Escape markup, and write the characters that XML can't hold in the format's ``_xHHHH_`` notation."""
     escaped = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
@@ -140,11 +88,13 @@ def _zipped(sheet_names: list[str], sheet_rows: list[str]) -> bytes:
         f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
         for number, name in enumerate(sheet_names, start=1)
     )
+    linked = dict.fromkeys(sheets, "worksheet") | {"styles.xml": "styles"}
     parts = {
-        "[Content_Types].xml": _content_types({"workbook.xml": "sheet.main"} | dict.fromkeys(sheets, "worksheet")),
-        "_rels/.rels": _relationships("officeDocument", ["xl/workbook.xml"]),
+        "[Content_Types].xml": _content_types({"workbook.xml": "sheet.main"} | linked),
+        "_rels/.rels": _relationships({"xl/workbook.xml": "officeDocument"}),
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONSHIP}"><sheets>{listed}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": _relationships("worksheet", list(sheets)),
+        "xl/_rels/workbook.xml.rels": _relationships(linked),
+        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}">{_STYLES}</styleSheet>',
     }
     for name, rows in sheets.items():
         parts[f"xl/{name}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
@@ -165,9 +115,9 @@ def _content_types(kinds: dict[str, str]) -> str:
     return f'<Types xmlns="{_PACKAGE}/content-types">{default}{overrides}</Types>'
 
 
-def _relationships(kind: str, targets: list[str]) -> str:
+def _relationships(kinds: dict[str, str]) -> str:
     entries = "".join(
         f'<Relationship Id="rId{number}" Type="{_RELATIONSHIP}/{kind}" Target="{target}"/>'
-        for number, target in enumerate(targets, start=1)
+        for number, (target, kind) in enumerate(kinds.items(), start=1)
     )
     return f'<Relationships xmlns="{_PACKAGE}/relationships">{entries}</Relationships>'

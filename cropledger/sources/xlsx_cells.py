@@ -59,7 +59,8 @@ class _Workbook:
         if kind == "inlineStr":
             return "".join(map(_whole_text, cell.findall(f"{namespace}is")))
         if not value:
-            return None
+            # A formula that was never calculated is not a blank cell.
+            return "#N/A" if kind == "n" and cell.find(f"{namespace}f") is not None else None
         if kind == "n":
             return self._date(float(value)) if cell.get("s", "0") in self._date_styles else value
         if kind == "s":

@@ -54,6 +54,14 @@ def land(data_dir: str, table: str, rows: Iterable[Mapping[str, Any]] | pa.Table
     pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def lay_out(folder: Path, files: Mapping[str, bytes]) -> str:
+    """Write files by their relative paths, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the test session leaves at their defaults."""

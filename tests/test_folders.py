@@ -7,12 +7,15 @@ import pytest
 
 from cropledger import cli
 from cropledger.domain import VALUE_COLUMNS
+from cropledger.operators.raw_files import decoded_texts, identify_files, report_files
 from cropledger.plans.compare.verification import compare_exported_panels
 from cropledger.plans.panel.exports import panel_csv_round_trip, panel_workbook_export
 from cropledger.plans.parse.build import parse_raw_folder
+from cropledger.scope import Scope
+from cropledger.sources.files import TaskFolder, list_files, with_content
 from tests.rows import cotton_table, entry, figure, may
-from tests.support import land, month, picked
-from tests.workbooks import number_cell, shared_texts, text_cell, xls_file
+from tests.support import land, lay_out, month, picked
+from tests.workbooks import number_cell, shared_texts, text_cell, xls_file, xlsx_file
 
 
 @pytest.fixture(autouse=True)
@@ -20,13 +23,6 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def lay_out(folder: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 def table(spark, out_dir: str, name: str, *columns: str) -> list[tuple]:
     rows = spark.read.parquet(f"{out_dir}/{name}").selectExpr("*", "substring_index(path, '/', -1) AS name")
     return picked(rows, "name", *columns)
@@ -51,8 +47,7 @@ def test_a_raw_folder_is_parsed_from_its_paths_and_bytes(spark, data_dir, out_di
     raw_dir = lay_out(tmp_path / "raw", files)
     label = '<c r="B2" t="inlineStr"><is><t>Planted&#13;_x000B_</t></is></c>'
     values = "".join(f'<c r="{letters}2"><v>{n}</v></c>' for n, letters in enumerate(["C", "Z", "AA", "AB"], start=5))
-    with zipfile.ZipFile(f"{raw_dir}/7/cotton/cotton_2020_04.xls", "w") as archive:
-        archive.writestr("xl/worksheets/sheet1.xml", f'<row r="2">{label}{values}</row>')
+    lay_out(Path(raw_dir), {"7/cotton/cotton_2020_04.xls": xlsx_file(f'<row r="2">{label}{values}</row>', [["notes"]])})
     land(data_dir, "manual_rows", [entry("2020-01", series_id=7, crop="soybean")])
 
     panel = parse_raw_folder(spark, data_dir, raw_dir, out_dir).where("crop = 'cotton'")
@@ -70,8 +65,9 @@ def test_a_raw_folder_is_parsed_from_its_paths_and_bytes(spark, data_dir, out_di
         ("cotton_2020_05.xls", "damaged"),
     ]
 
-    fewer = lay_out(tmp_path / "fewer", {"7/cotton/cotton_2020_02.xls": workbook})
-    cli.main(["parse", data_dir, out_dir, "--from-folder", fewer, "--crops", "cotton"])
+    own_folder = lay_out(tmp_path / "own/data/raw", {"cotton/cotton_2020_02.xls": workbook})
+    cli.main(["parse", data_dir, out_dir, "--from-folder", own_folder, "--series-id", "7", "--crops", "cotton"])
+    assert table(spark, out_dir, "stray_paths", "crop") == [("cotton_2020_09.txt", "corn")]
     assert picked(spark.read.parquet(f"{out_dir}/monthly_panel"), "crop", "origin") == [
         ("cotton", "xls"), ("soybean", "manual")
     ]
@@ -111,8 +107,36 @@ def test_what_cannot_be_used_of_exported_files_is_set_aside(spark, data_dir, out
     assert sorted(reason for _, reason in table(spark, out_dir, "panel_rejects", "reason")) == [
         "bad_header",
         "bad_month",
-        *["bad_number"] * 2,
+        *["bad_number"] * 12,
         "bad_series_or_crop",
-        "not_a_panel_workbook",
+        *["conflicting_values"] * 24,
+        "damaged",
         *["repeated_month"] * 2,
+        "too_many_fields",
     ]
+
+
+def test_a_scoped_listing_enters_no_other_crops_folder_and_lists_no_other_month(spark, tmp_path):
+    names = [f"7/{crop}/{crop}_2020_0{number}.txt" for crop in ("corn", "cotton") for number in (1, 2, 3)]
+    folder = lay_out(tmp_path / "corn", dict.fromkeys([*names, "7/notes.md", "7/corn_1991_2026.xlsx"], b""))
+    scope, seen = Scope(["cotton"], month("2020-02")), []
+    listed = TaskFolder(spark, folder).entries(None, True, lambda path: seen.append(path) or scope.skips(path))
+    assert sorted(entry.relative_path for entry in listed) == [*names[4:], "7/notes.md"]
+    assert "7/corn/" in seen and not set(seen) & set(names[:3])
+    assert picked(list_files(spark, folder, "*.txt", scope), "relative_path") == [(name,) for name in names[4:]]
+
+
+def test_each_report_has_one_file_and_one_that_has_gone_stops_nothing(spark, tmp_path):
+    paths = {
+        "7/cotton/cotton_2020_01.txt": None,
+        "7/data/raw/cotton/cotton_2020_01.txt": "repeated_report",
+        "8/data/raw/cotton/cotton_2020_01.txt": None,
+        "08/cotton/cotton_2020_01.txt": "not_a_report_name",
+        "corn/9/cotton/cotton_2020_01.txt": "not_a_report_name",
+        "cotton/cotton_2020_01.txt": "not_a_report_name",
+    }
+    schema = "path string, relative_path string, length bigint, modified bigint"
+    listed = identify_files(spark.createDataFrame([(f"{tmp_path}/{path}", path, 1, 0) for path in paths], schema))
+    assert dict(picked(listed, "path", "reason")) == {f"{tmp_path}/{path}": reason for path, reason in paths.items()}
+    texts = decoded_texts(with_content(report_files(listed), str(tmp_path)))
+    assert picked(texts, "series_id", "problem") == [(7, "not_opened"), (8, "not_opened")]

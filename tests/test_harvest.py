@@ -1,7 +1,8 @@
 import pytest
 
 from cropledger.plans.crawl.chain import STAGES, Crawl, crawl_to_reconciliation
-from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, Scope, fetch_backlog, harvest_reports
+from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, fetch_backlog, harvest_reports
+from cropledger.scope import Scope
 from cropledger.sources.output import Output
 from tests.rows import COTTON_END, FILES, SITE, cotton_grid, cotton_table, download, entry, figure, page, request, sheet
 from tests.stops import Stopped, stop_before_record

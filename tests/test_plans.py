@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from cropledger.jobs import JOBS
 from cropledger.operators.titles import cells_of_titled_sheets
-from cropledger.plans.download.harvest import Harvest, Scope
+from cropledger.plans.download.harvest import Harvest
+from cropledger.scope import Scope
 from tests.rows import download, page, request
 from tests.support import land, month, session_settings
 

@@ -6,10 +6,11 @@ from cropledger.plans.compare.annual import annual_final
 from cropledger.plans.compare.verification import compare_with_published
 from cropledger.plans.crawl.chain import crawl_to_panel, crawl_to_reconciliation
 from cropledger.plans.download.extracts import crop_sections
-from cropledger.plans.download.harvest import Scope, harvest_reports
+from cropledger.plans.download.harvest import harvest_reports
 from cropledger.plans.panel.exports import panel_workbook_export, read_panel_workbooks
 from cropledger.plans.parse.build import build_monthly_panel
 from cropledger.plans.parse.folders import section_folder_scan
+from cropledger.scope import Scope
 from cropledger.sources.output import Output
 from cropledger.sources.tables import SCHEMAS
 from tests.rows import COTTON_END, cotton_table, download, entry, figure, load, may, page, request, save

@@ -2,15 +2,30 @@
 
 import random
 import struct
-import zipfile
+from datetime import date
 from pathlib import Path
 
+import pytest
+
 from cropledger.domain import VALUE_COLUMNS
+from cropledger.functions.spreadsheet import cell_address
 from cropledger.plans.download.extracts import workbook_crop_extract, workbook_decode
-from cropledger.plans.panel.exports import panel_workbook_export, read_panel_workbooks
+from cropledger.plans.panel.exports import panel_workbook_export
+from cropledger.plans.panel.imports import read_panel_workbooks
+from cropledger.sources.workbooks import sheet_or_problem
 from tests.rows import COTTON_TITLE, load
 from tests.support import at, land, month, picked
-from tests.workbooks import number_cell, read_xlsx, record, shared_texts, substream, text_cell, xls_file
+from tests.workbooks import (
+    formula_cell,
+    number_cell,
+    read_xlsx,
+    record,
+    shared_texts,
+    substream,
+    text_cell,
+    xls_file,
+    xlsx_file,
+)
 
 
 def land_blobs(data_dir: str, contents: list[bytes | None]) -> None:
@@ -59,6 +74,49 @@ def test_shared_texts_continue_over_records_and_change_width(spark, data_dir):
     assert picked(cells, "col_no", "cell_text") == list(enumerate(["café🌾", "rich", "new", "late"]))
 
 
+def test_formulas_give_their_saved_results_and_other_cells_their_texts():
+    cells = [
+        formula_cell(0, 0, 2.5),
+        formula_cell(0, 1, (0, 0)),
+        record(0x4BC, bytes(10)),
+        record(0x207, struct.pack("<HB", 4, 0) + b"te") + record(0x3C, b"\x00xt"),
+        formula_cell(0, 2, (1, 1)),
+        formula_cell(0, 3, (2, 0x17)),
+        formula_cell(0, 4, (3, 0)),
+        record(0x204, struct.pack("<HHHHB", 0, 5, 0, 1, 1) + "é".encode("utf-16-le")),
+        record(0x205, struct.pack("<HHHBB", 0, 6, 0, 0x07, 1)),
+        record(0x205, struct.pack("<HHHBB", 0, 7, 0, 0, 0)),
+    ]
+    texts = ["2.5", "text", "TRUE", "#REF!", "é", "#DIV/0!", "FALSE"]
+    workbook = xls_file(shared_texts([]), {"First": cells, "Broken": [text_cell(0, 0, 99)]})
+    assert sheet_or_problem(workbook) == {"rows": [(1, [0, 1, 2, 3, 5, 6, 7], texts)]}
+
+
+@pytest.mark.parametrize("from_1904", [False, True])
+def test_the_first_sheet_is_the_first_of_the_workbooks_own_list(from_1904):
+    first = [["name", None, date(2020, 5, 1)], [], [1.5, ("A3*2", 3), ("A3*3", "")]]
+    assert sheet_or_problem(xlsx_file(first, [["second"]], [["third"]], from_1904=from_1904)) == {
+        "rows": [(1, [0, 2], ["name", "2020-05-01"]), (3, [0, 1, 2], ["1.5", "3", "#N/A"])]
+    }
+
+
+def test_no_flipped_bit_and_no_cut_makes_the_reader_fail():
+    zipped = xlsx_file([["time", date(2020, 5, 1), 1.5]])
+    binary = xls_file(shared_texts(["a"]), {"Sheet": [text_cell(0, 0, 0), formula_cell(0, 1, (0, 0))]})
+    for whole in (zipped, binary):
+        number = int.from_bytes(whole)
+        flipped = ((number ^ 1 << bit).to_bytes(len(whole)) for bit in range(8 * len(whole)))
+        problems = {sheet_or_problem(content).get("problem") for content in flipped}
+        assert {None, "damaged"} <= problems <= {None, "damaged", "not_a_workbook", "cut_off", "encrypted"}
+        assert all("problem" in sheet_or_problem(whole[:length]) for length in range(len(whole)))
+
+
+def test_cells_are_named_as_a_spreadsheet_names_them(spark):
+    names = {0: "A7", 25: "Z7", 26: "AA7", 255: "IV7", 701: "ZZ7", 702: "AAA7", 16383: "XFD7", None: None}
+    columns = spark.createDataFrame([(7, col_no) for col_no in names], "row_no int, col_no int")
+    assert dict(columns.select("col_no", cell_address("row_no", "col_no")).collect()) == names
+
+
 def test_unreadable_files_are_set_aside_with_a_reason(spark, data_dir, out_dir):
     whole = xls_file(shared_texts(["a"]), {"Sheet": [text_cell(0, 0, 0)]})
     reasons = [
@@ -68,7 +126,7 @@ def test_unreadable_files_are_set_aside_with_a_reason(spark, data_dir, out_dir):
         (whole[:100], "cut_off"),
         (whole[:-1], "cut_off"),
         (xls_file(shared_texts(["a"]), {"Sheet": [text_cell(0, 0, 0), text_cell(0, 1, 7)]}), "damaged"),
-        (xls_file(shared_texts([]), {"Sheet": [record(0x06, bytes(22))]}), "unsupported_cell"),
+        (xls_file(shared_texts([]), {"Sheet": [record(0x06, bytes(9))]}), "damaged"),
     ]
     land_blobs(data_dir, [content for content, _ in reasons])
     assert workbook_decode(spark, data_dir, out_dir).isEmpty()
@@ -150,14 +208,13 @@ def test_reading_a_panel_that_a_spreadsheet_program_has_saved(spark, tmp_path):
     ]
     folder = tmp_path / "7"
     folder.mkdir()
-    with zipfile.ZipFile(folder / "corn_edited.xlsx", "w") as archive:
-        archive.writestr("xl/sharedStrings.xml", f"<sst>{''.join(f'<si><t>{text}</t></si>' for text in texts)}</sst>")
-        archive.writestr("xl/worksheets/sheet1.xml", '<row r="2"/>'.join(f"<row>{cells}</row>" for cells in rows))
+    sheet = "".join(f'<row r="{row_no}">{cells}</row>' for row_no, cells in zip((1, 3, 4, 5), rows, strict=True))
+    (folder / "corn_edited.xlsx").write_bytes(xlsx_file(sheet, texts=texts))
     (folder / "cotton_broken.xlsx").write_bytes(b"PK cut off")
     panel = read_panel_workbooks(spark, str(tmp_path))
     assert picked(panel, "crop", "report_month", "problem", *VALUE_COLUMNS[:2]) == [
         ("corn", month("2020-01"), None, None, 2.0),
-        ("corn", month("2020-02"), "bad_number", None, None),
+        ("corn", month("2020-02"), "bad_number", None, 3.0),
         ("corn", None, "bad_month", None, None),
-        ("cotton", None, "not_a_panel_workbook", None, None),
+        ("cotton", None, "damaged", None, None),
     ]

@@ -1,8 +1,11 @@
-"""Making up binary workbooks for the tests, and reading written ones with the standard library."""
+"""Making up workbooks for the tests, and reading written ones with the standard library."""
 
+import io
 import struct
 import zipfile
+from datetime import date
 from pathlib import Path
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 END_OF_CHAIN = -2
@@ -24,6 +27,12 @@ def number_cell(row: int, col: int, number: float) -> bytes:
     return record(0x203, struct.pack("<HHHd", row, col, 0, number))
 
 
+def formula_cell(row: int, col: int, result: float | tuple[int, int]) -> bytes:
+    """A formula whose saved result is a number, or a kind of other result with its code."""
+    saved = struct.pack("<d", result) if isinstance(result, float) else struct.pack("<BxB3xH", *result, 0xFFFF)
+    return record(0x06, struct.pack("<HHH", row, col, 0) + saved + bytes(8))
+
+
 def shared_texts(texts: list[str]) -> bytes:
     encoded = (text.encode("utf-16-le") for text in texts)
     entries = b"".join(struct.pack("<HB", len(units) // 2, 1) + units for units in encoded)
@@ -69,6 +78,52 @@ def _compound_file(stream: bytes) -> bytes:
     return header + b"".join(sectors)
 
 
+def xlsx_file(*sheets: list[list] | str, texts: tuple[str, ...] = (), from_1904: bool = False) -> bytes:
+    """A workbook as a spreadsheet program saves it once its sheets are reordered: the first has the last part's name.
+
+    A sheet is the XML of its rows, or a grid of texts, numbers, dates and pairs of a formula and its result.
+    """
+    shared, origin = list(texts), date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+
+    def cell(address: str, value: object) -> str:
+        if isinstance(value, str):
+            shared.append(value)
+            return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
+        if isinstance(value, date):
+            return f'<c r="{address}" s="3"><v>{(value - origin).days}</v></c>'
+        if isinstance(value, tuple):
+            return f'<c r="{address}"><f>{value[0]}</f><v>{value[1]}</v></c>'
+        return f'<c r="{address}" s="2"/>' if value is None else f'<c r="{address}" s="2"><v>{value!r}</v></c>'
+
+    def row(row_no: int, values: list) -> str:
+        cells = "".join(map(cell, (f"{letter}{row_no}" for letter in ascii_uppercase), values))
+        return f'<row r="{row_no}">{cells}</row>'
+
+    def links(targets: dict[str, str]) -> str:
+        entries = (f'<Relationship Id="{to}" Type="urn:types/{kind}" Target="{to}"/>' for to, kind in targets.items())
+        return f"<Relationships>{''.join(entries)}</Relationships>"
+
+    names = [f"worksheets/sheet{number}.xml" for number in range(len(sheets), 0, -1)]
+    listed = "".join(f'<sheet name="{number}" r:id="{name}"/>' for number, name in enumerate(names))
+    bodies = {"workbook.xml": f'<workbookPr date1904="{from_1904:d}"/><sheets>{listed}</sheets>'}
+    for name, sheet in zip(names, sheets, strict=True):
+        rows = sheet if isinstance(sheet, str) else "".join(row(*entry) for entry in enumerate(sheet, start=1))
+        bodies[name] = f"<sheetData>{rows}</sheetData>"
+    bodies["texts.xml"] = "".join(f"<si><t>{text}</t></si>" for text in shared)
+    bodies["styles.xml"] = (
+        '<numFmts><numFmt numFmtId="170" formatCode="0.0 &quot;days&quot;"/></numFmts>'
+        '<cellXfs><xf/><xf/><xf numFmtId="170"/><xf numFmtId="14"/></cellXfs>'
+    )
+    linked = dict.fromkeys(names, "worksheet") | {"texts.xml": "sharedStrings", "/xl/styles.xml": "styles"}
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("_rels/.rels", links({"xl/workbook.xml": "officeDocument"}))
+        archive.writestr("xl/_rels/workbook.xml.rels", links(linked))
+        for name, body in bodies.items():
+            archive.writestr(f"xl/{name}", f'<part xmlns="urn:main" xmlns:r="urn:links">{body}</part>')
+    return buffer.getvalue()
+
+
 def read_xlsx(path: Path) -> dict[str, dict[str, str | float]]:
     """Each sheet's cells by address, with the sheets in the workbook's order."""
     with zipfile.ZipFile(path) as archive:
