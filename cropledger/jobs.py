@@ -9,8 +9,8 @@ from cropledger.plans.crawl import chain
 from cropledger.plans.download import archive, extracts, harvest, links, requests
 from cropledger.plans.forecast import yields
 from cropledger.plans.panel import checks, estimates, exports, history
-from cropledger.plans.parse import audits, build, folders, measures
-from cropledger.streaming import fetches, reports
+from cropledger.plans.parse import audits, build, folders, measures, supply
+from cropledger.streaming import fetches, ingest, reports
 
 _ALL = (
     harvest.harvest_reports,
@@ -53,6 +53,7 @@ _ALL = (
     audits.reused_sections,
     audits.section_header_check,
     audits.section_table_rows,
+    supply.supply_use_balance,
     audits.label_history,
     audits.sheet_layout_runs,
     audits.corn_row_recognition,
@@ -94,6 +95,7 @@ _ALL = (
     yields.high_abandonment_model,
     yields.series_clusters,
     reports.stream_crop_sections,
+    ingest.stream_ingest_progress,
     reports.stream_text_values,
     reports.stream_panel_upsert,
     reports.stream_annual_final,

@@ -1,6 +1,6 @@
 """The annual table: each season's official figures, as the following May's report states them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.domain import MEASURES, PAIR_KEY
@@ -13,6 +13,7 @@ ANNUAL_SCHEMA = """
     planted_area double, harvested_area double, abandonment double"""
 
 _OFFICIAL_VALUES = [f"year_minus_1_{measure}" for measure in MEASURES]
+_OFFICIAL_FIGURES = ", ".join(f"year_minus_1_{measure} AS {measure}" for measure in MEASURES)
 
 
 def annual_basis(monthly_rows: DataFrame) -> DataFrame:
@@ -36,26 +37,37 @@ def annual_figures(panel: DataFrame) -> DataFrame:
     spans exactly one year.
     """
     stated = starts_season("report_month") & F.isnotnull(F.coalesce(*_OFFICIAL_VALUES))
-    figures = ", ".join(f"{value} AS {measure}" for value, measure in zip(_OFFICIAL_VALUES, MEASURES, strict=True))
-    by_year = F.when(stated, F.expr(f"struct(year(report_month), struct({figures}))"))
-    pairs = panel.groupBy(PAIR_KEY).agg(
-        (season_year(F.add_months(F.min("report_month"), -1)) + 1).alias("first_year"),
-        season_year(F.max("report_month")).alias("last_year"),
-        F.map_from_entries(F.collect_list(by_year)).alias("by_year"),
+    by_year = F.when(stated, F.expr(f"struct(year(report_month), struct({_OFFICIAL_FIGURES}))"))
+    pairs = panel.groupBy(PAIR_KEY).agg(*_years_of_mays(), F.map_from_entries(F.collect_list(by_year)).alias("by_year"))
+    mays = _each_may(pairs).withColumns(
+        {"official": F.expr("by_year[report_year]"), "year_before": F.expr("by_year[report_year - 1]")}
     )
-    mays = pairs.where("first_year <= last_year").selectExpr(
-        *PAIR_KEY, "by_year", "explode(sequence(first_year, last_year)) AS report_year"
-    )
-    return mays.withColumn("official", F.expr("by_year[report_year]")).select(
-        *PAIR_KEY,
-        season_start("report_year").alias("report_month"),
-        season_label(F.expr("report_year - 1")).alias("season"),
-        "official.yield",
-        F.expr("official.yield - by_year[report_year - 1].yield AS yield_change"),
-        "official.planted_area",
-        "official.harvested_area",
-        abandonment("official.planted_area", "official.harvested_area").alias("abandonment"),
+    return mays.select(*_annual_columns())
+
+
+def annual_updates(loads: DataFrame) -> DataFrame:
+    """The annual rows that a stream of loads changes, from an aggregation that keeps one small row per key.
+
+    A May counts towards two keys: its own year, and the next, whose ``yield_change`` starts from it. So
+    no row needs another key's state. Every load also counts towards its pair's span, and a span gives
+    an empty row for each May within it. Those have ``is_stated`` false and must not replace one that has it true.
+    """
+    year = F.year("report_month")
+    years = F.when(starts_season("report_month"), F.array(F.lit(None), year, year + 1))
+    load = f"struct(loaded_at, row_id, {_OFFICIAL_FIGURES})"
+    states = (
+        clean_loads(loads)
+        .withColumn("for_year", F.explode_outer(years))
+        .groupBy(*PAIR_KEY, "for_year")
+        .agg(
+            *_years_of_mays(),
+            F.expr(f"max(IF(for_year = year(report_month), {load}, NULL)) AS official"),
+            F.expr(f"max(IF(for_year > year(report_month), {load}, NULL)) AS year_before"),
+        )
+        .where("for_year IS NULL OR official IS NOT NULL")
+        .withColumns({end: F.coalesce("for_year", end) for end in ("first_year", "last_year")})
     )
+    return _each_may(states).select(*_annual_columns(), F.isnotnull("for_year").alias("is_stated"))
 
 
 def season_totals(annual: DataFrame) -> DataFrame:
@@ -71,3 +83,30 @@ def season_totals(annual: DataFrame) -> DataFrame:
         )
     )
     return totals.withColumn("abandonment", settled(abandonment("planted_area", "harvested_area")))
+
+
+def _years_of_mays() -> list[Column]:
+    """Aggregates: the years of the first and the last May within a group's span of months."""
+    return [
+        (season_year(F.add_months(F.min("report_month"), -1)) + 1).alias("first_year"),
+        season_year(F.max("report_month")).alias("last_year"),
+    ]
+
+
+def _each_may(spans: DataFrame) -> DataFrame:
+    with_mays = spans.where("first_year <= last_year")
+    return with_mays.withColumn("report_year", F.explode(F.sequence("first_year", "last_year")))
+
+
+def _annual_columns() -> list[Column | str]:
+    """``ANNUAL_SCHEMA`` from a ``report_year``, its ``official`` figures and those of the ``year_before``."""
+    return [
+        *PAIR_KEY,
+        season_start("report_year").alias("report_month"),
+        season_label(F.expr("report_year - 1")).alias("season"),
+        "official.yield",
+        F.expr("official.yield - year_before.yield AS yield_change"),
+        "official.planted_area",
+        "official.harvested_area",
+        abandonment("official.planted_area", "official.harvested_area").alias("abandonment"),
+    ]

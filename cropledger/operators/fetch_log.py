@@ -1,4 +1,4 @@
-"""Watching the fetcher: its failures by the hour, its sessions, and the links it saw and followed."""
+"""Watching the fetcher: its failures by the hour, and the links it saw and followed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +10,6 @@ from cropledger.operators.ranking import top_rows
 
 HOUR_SECONDS = 3600
 
-# A longer pause between two page fetches of a series ends a harvest session.
-SESSION_PAUSE_SECONDS = 1800
-
 # A listed link is expected to be downloaded within this time.
 DOWNLOAD_WAIT_SECONDS = 600
 
@@ -43,61 +40,6 @@ def hourly_health(fetches: DataFrame) -> DataFrame:
     return hours.withColumn("failure_rate", F.expr("(timeouts + http_errors + empty_pages) / fetches"))
 
 
-def activity_slots(fetches: DataFrame) -> DataFrame:
-    """Sum up distinct fetches per series and slot of time. A slot is too short for a session to end within it."""
-    return fetches.groupBy("series_id", period_number("fetched_at", SESSION_PAUSE_SECONDS).alias("slot")).agg(
-        F.expr("min(fetched_at) AS started_at"),
-        F.expr("max(fetched_at) AS ended_at"),
-        F.expr("count(*) AS fetches"),
-        F.expr("count_if(NOT http_status <=> 200) AS failures"),
-        F.expr("max_by(report_month, struct(fetched_at, fetch_id)) AS stopped_month"),
-    )
-
-
-def harvest_sessions(slots: DataFrame) -> DataFrame:
-    """Chain activity slots into sessions. The clock bounds a series' slots, however many fetches it has."""
-    in_order = Window.partitionBy("series_id").orderBy("slot")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-    return (
-        slots.withColumn("follows_pause", pause > SESSION_PAUSE_SECONDS * _MICROS)
-        .withColumn("session_no", F.count_if("follows_pause").over(in_order))
-        .groupBy("series_id", "session_no")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(fetches) AS fetches"),
-            F.expr("sum(failures) AS failures"),
-            F.expr("max_by(stopped_month, slot) AS stopped_month"),
-        )
-        .drop("session_no")
-    )
-
-
-def session_reach(fetches: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per series with new ``fetches``, the time ``since`` and ``until`` that they and the sessions they touch span."""
-    spans = fetches.groupBy("series_id").agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
-    pause = f"INTERVAL {SESSION_PAUSE_SECONDS} SECONDS"
-    touches = f"FILTER (WHERE ended_at >= since - {pause} AND started_at <= until + {pause})"
-    return (
-        spans.join(sessions, "series_id", "left")
-        .groupBy("series_id")
-        .agg(
-            F.expr(f"least(min(since), min(started_at) {touches}) AS since"),
-            F.expr(f"greatest(max(until), max(ended_at) {touches}) AS until"),
-        )
-    )
-
-
-def session_changes(slots: DataFrame, sessions: DataFrame, reach: DataFrame) -> DataFrame:
-    """The sessions within ``reach`` as the ``slots`` now give them, and the earlier ones as ``superseded``."""
-
-    def within_reach(rows: DataFrame) -> DataFrame:
-        return rows.join(reach, "series_id").where("started_at <= until AND ended_at >= since").drop("since", "until")
-
-    chained = harvest_sessions(within_reach(slots)).withColumn("superseded", F.lit(False))
-    return chained.unionByName(within_reach(sessions).withColumn("superseded", F.lit(True)))
-
-
 def link_sightings(listing_pages: DataFrame) -> DataFrame:
     """Each report link on any fetch of any page, once for each value of ``is_last``."""
     links = report_links(served_pages(listing_pages)).select(*_LINK_KEY, "fetch_id", "report_month", "fetched_at")

@@ -11,6 +11,8 @@ from cropledger.sources.rules import CropMarker
 # The lines kept above a table's title. They name the issue and month, which lets a save be checked.
 HEADER_LINES = 2
 
+DELIVERY_OUTCOMES = ("download_error", "not_text", "no_start", "no_end", "ok")
+
 
 def downloaded_texts(report_files: DataFrame) -> DataFrame:
     """The downloads of report texts that succeeded."""
@@ -41,3 +43,19 @@ def cut_sections(texts: DataFrame, markers: Sequence[CropMarker], header_lines:
             || string(substr(binary(body), span.start_byte + 1, span.end_byte - span.start_byte)) AS section
         """,
     )
+
+
+def delivery_outcomes(report_files: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
+    """One row per delivered download and crop, with one of ``DELIVERY_OUTCOMES``, its ``section`` and ``body_bytes``.
+
+    Error pages and workbooks are not searched. Nothing is shuffled.
+    """
+    judged = report_files.selectExpr(
+        "file_id",
+        "series_id",
+        "report_month",
+        "bigint(coalesce(octet_length(body), 0)) AS body_bytes",
+        "CASE WHEN NOT http_status <=> 200 THEN 'download_error' WHEN kind <> 'txt' THEN 'not_text' END AS refusal",
+        "IF(refusal IS NULL, body, NULL) AS body",
+    )
+    return cut_sections(judged, markers).withColumn("outcome", F.coalesce("refusal", "outcome")).drop("refusal")

@@ -1,7 +1,8 @@
 """Jobs that take in only the files that have landed since their last run.
 
-Rows arrive months late and none may be dropped, so no watermark could ever clear a stream's own
-state. The state is therefore kept in stored tables, and every micro-batch is applied in a way
-that can be repeated without effect. Together with the stream's checkpoint, which replays a batch
-that was cut short, that makes each row count exactly once whatever the order, batching or restarts.
+Rows arrive months late and none may be dropped, so no stream has a watermark. Where a new row must
+meet earlier ones, those are kept in Spark's state store, of which a batch reads only its own keys, or
+in stored tables that are partitioned by time. Every micro-batch is applied in a way that can be
+repeated without effect. Together with the stream's checkpoint, which replays a batch that was cut
+short, that makes each row count exactly once whatever the order, batching or restarts.
 """

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.operators import fetch_log
-from cropledger.session import cached, run_together
+from cropledger.session import run_together
 from cropledger.sources.output import Output
 from cropledger.sources.stored_table import SERIES_BUCKETS, Winner, by_series_bucket, by_utc_week
 from cropledger.sources.tables import stream_table
-from cropledger.streaming.runner import catch_up
+from cropledger.streaming.runner import catch_up, catch_up_with_state
+from cropledger.streaming.sessions import session_updates
 
 
 def stream_new_links(
@@ -68,33 +69,24 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_harvest_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = SERIES_BUCKETS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    buckets: int = SERIES_BUCKETS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Reconstruct each series' harvest runs in ``harvest_sessions``, and return those that stand.
 
-    A late fetch can unite two sessions, which are then marked ``superseded``. So the sessions that
-    a batch reaches are chained anew, from the weeks of ``activity_slots`` that they span. That is a
-    summary with at most two rows per series and hour.
+    A late fetch can unite two sessions, of which the later is then marked ``superseded``. A batch
+    reads from Spark's state store only its own fetch ids and series; the stored table is only added to.
     """
     output = Output(spark, out_dir)
-    fetches = output.stored_table("session_fetch_log", by_utc_week("fetched_at"))
-    slots = output.stored_table("activity_slots", by_utc_week("started_at"))
-    latest = Winner(["series_id", "started_at"], "version DESC, superseded")
+    latest = Winner(["series_id", "started_at"], "version DESC")
     sessions = output.stored_table("harvest_sessions", by_series_bucket(buckets), latest)
 
-    def standing(partitions: set[int] | None = None) -> DataFrame:
-        return sessions.read(partitions).where("NOT superseded").drop("superseded", "version")
+    def apply_batch(changed: DataFrame) -> None:
+        sessions.upsert(changed.withColumn("version", F.lit(sessions.version)))
 
-    def apply_batch(facts: DataFrame) -> None:
-        weeks = fetches.add_new(facts, ["fetch_id"])
-        slots.replace(fetch_log.activity_slots(fetches.read(weeks)))
-        none_yet = fetch_log.harvest_sessions(slots.read([])).limit(0)
-        known = standing(sessions.partitions_of(facts)) if sessions.exists else none_yet
-        with cached(fetch_log.session_reach(facts, known)) as reach:
-            spanned = reach.selectExpr(f"explode(sequence({by_utc_week('since')}, {by_utc_week('until')}))").distinct()
-            changes = fetch_log.session_changes(slots.read({week for (week,) in spanned.collect()}), known, reach)
-            sessions.upsert(changes.withColumn("version", F.lit(sessions.version)))
-
-    facts_stream = fetch_log.fetch_facts(stream_table(spark, data_dir, "listing_pages"))
-    catch_up(facts_stream, output, "harvest_sessions", apply_batch)
-    return standing()
+    updates = session_updates(stream_table(spark, data_dir, "listing_pages").drop("url", "html"))
+    catch_up_with_state(updates, output, "harvest_sessions", apply_batch, state_partitions)
+    return sessions.read().where("NOT superseded").drop("superseded", "version")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.domain import MEASURE_KEY, MONTH_KEY, PAIR_KEY, VINTAGES
-from cropledger.operators.annual import annual_basis, annual_figures
+from cropledger.domain import MEASURE_KEY, MONTH_KEY, VINTAGES
+from cropledger.operators.annual import annual_updates
 from cropledger.operators.panel import clean_loads
 from cropledger.operators.saved_files import saved_texts
 from cropledger.operators.sections import cut_sections, downloaded_texts
@@ -15,7 +15,7 @@ from cropledger.sources.output import Output
 from cropledger.sources.rules import read_crop_markers, read_label_rules
 from cropledger.sources.stored_table import SERIES_BUCKETS, Winner, by_series_bucket
 from cropledger.sources.tables import stream_table
-from cropledger.streaming.runner import catch_up
+from cropledger.streaming.runner import catch_up, catch_up_with_state
 
 
 def stream_crop_sections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,21 +65,24 @@ def stream_panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_annual_final(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = SERIES_BUCKETS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    buckets: int = SERIES_BUCKETS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Bring ``current_annual`` up to date with newly landed loads, and return that table.
 
-    One load can change its own season, the next season's yield change and a pair's span. So the
-    Mays and spans are kept in ``annual_basis``, and the pairs that a batch touches are derived anew.
+    One load can change its own season, the next season's yield change and a pair's span. Those are
+    three keys in Spark's state store, and all that is read for it; the stored table is only added to.
     """
     output = Output(spark, out_dir)
-    basis = output.stored_table("annual_basis", by_series_bucket(buckets), NEWEST_LOAD)
-    annual = output.stored_table("current_annual", basis.partitioning, Winner(MONTH_KEY, "version DESC"))
+    latest = Winner(MONTH_KEY, "is_stated DESC, version DESC")
+    annual = output.stored_table("current_annual", by_series_bucket(buckets), latest)
 
-    def apply_batch(monthly_rows: DataFrame) -> None:
-        touched = basis.upsert(annual_basis(monthly_rows))
-        pairs = basis.read(touched).join(monthly_rows.select(PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
-        annual.upsert(annual_figures(pairs).withColumn("version", F.lit(annual.version)))
+    def apply_batch(changed: DataFrame) -> None:
+        annual.upsert(changed.withColumn("version", F.lit(annual.version)))
 
-    catch_up(stream_table(spark, data_dir, "monthly_rows"), output, "current_annual", apply_batch)
-    return annual.read().drop("version")
+    updates = annual_updates(stream_table(spark, data_dir, "monthly_rows"))
+    catch_up_with_state(updates, output, "current_annual", apply_batch, state_partitions)
+    return annual.read().drop("is_stated", "version")

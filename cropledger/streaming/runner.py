@@ -4,18 +4,51 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cropledger.session import using_settings
 from cropledger.sources.output import Output
+from cropledger.streaming.progress import recording_progress
+
+# State that never expires belongs on disk: RocksDB looks up single keys, and saves only a batch's changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def catch_up(stream: DataFrame, output: Output, name: str, apply_batch: Callable[[DataFrame], object]) -> None:
     """Pass every file that the stream ``name`` has not finished to ``apply_batch``, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
-        .option("checkpointLocation", output.path(f"checkpoints/{name}"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    catch_up_numbered(stream, output, name, lambda batch, _: apply_batch(batch))
+
+
+def catch_up_with_state(
+    updates: DataFrame,
+    output: Output,
+    name: str,
+    apply_batch: Callable[[DataFrame], object],
+    partitions: int | None = None,
+) -> None:
+    """Like :func:`catch_up`, for a stream with keyed state. A batch holds the rows of the keys that it changed.
+
+    The first run deals the state into ``partitions``, by default one per core, and that number then
+    stays. A session's own choice of state store is respected.
+    """
+    spark = output.spark
+    settings = {setting: spark.conf.get(setting, None) or value for setting, value in _STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(partitions or spark.sparkContext.defaultParallelism)
+    with using_settings(spark, settings):
+        catch_up_numbered(updates, output, name, lambda batch, _: apply_batch(batch), mode="update")
+
+
+def catch_up_numbered(
+    stream: DataFrame, output: Output, name: str, apply_batch: Callable[[DataFrame, int], object], mode: str = "append"
+) -> None:
+    """Like :func:`catch_up`, with each batch's number. A batch that is done again has the same number and rows."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(availableNow=True)
+    with recording_progress(output, name) as query_name:
+        query = writer.start(queryName=query_name, checkpointLocation=output.path(f"checkpoints/{name}"))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

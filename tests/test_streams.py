@@ -1,15 +1,24 @@
 import random
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from cropledger.jobs import JOBS
+from cropledger.sources.journal import Journal
+from cropledger.sources.output import Output
 from cropledger.sources.stored_table import StoredTable
-from cropledger.streaming import fetches
-from tests.rows import cotton_table, download, load, page, save
-from tests.stops import stop_before_record
+from cropledger.streaming import fetches, ingest, reports
+from cropledger.streaming.progress import read_progress
+from cropledger.streaming.sessions import SESSION_PAUSE_SECONDS, unite
+from tests.rows import COTTON_END, cotton_table, download, load, may, page, save
+from tests.stops import Stopped, stop_before_record
 from tests.support import assert_same_rows, at, land, month, picked, stated
 
 # Each stream's inputs, and the table that it writes last.
@@ -99,18 +108,81 @@ def test_one_more_row_writes_only_what_it_changes(spark, samples, data_dir, out_
     assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= most_rows
 
 
-def test_sessions_are_chained_from_the_weeks_that_a_batch_reaches(spark, data_dir, out_dir, monkeypatch):
-    land(data_dir, "listing_pages", [page("2020-01", fetched_at=at(seconds)) for seconds in (-(10**7), -900, 900)])
-    fetches.stream_harvest_sessions(spark, data_dir, out_dir, buckets=3)
-    read, weeks_read = StoredTable.read, []
+def in_one_batch(spark, job, data_dir: str, out_dir: str, table: str) -> tuple:
+    """Run a stream that may read no stored row while it works. Gives its result and its last batch's progress."""
+    with mock.patch.object(StoredTable, "read", autospec=True, side_effect=StoredTable.read) as read:
+        result = job(spark, data_dir, out_dir)
+    assert read.call_count == 1
+    return result, read_progress(Output(spark, out_dir), table).orderBy("batch_id").tail(1)[0]
 
-    def noting_weeks(table, partitions=None):
-        weeks_read.extend(partitions if "started_at" in table.partitioning else [])
-        return read(table, partitions)
 
-    monkeypatch.setattr(StoredTable, "read", noting_weeks)
+def test_a_new_fetch_meets_only_the_state_of_its_own_series(spark, data_dir, out_dir):
+    land(data_dir, "listing_pages", [page("2020-01", fetched_at=at(seconds)) for seconds in (-(10**7), -900, 900)])
+    land(data_dir, "listing_pages", [page("2020-01", series_id=number) for number in range(2, 50)])
+    fetches.stream_harvest_sessions(spark, data_dir, out_dir, buckets=3, state_partitions=2)
     land(data_dir, "listing_pages", [page("2020-02", fetched_at=at(2700))])
-    sessions = fetches.stream_harvest_sessions(spark, data_dir, out_dir)
-    assert picked(sessions, "started_at", "fetches") == [(at(-(10**7)), 1), (at(-900), 3)]
-    assert len(weeks_read) == 2
+    sessions, batch = in_one_batch(spark, fetches.stream_harvest_sessions, data_dir, out_dir, "harvest_sessions")
+    assert picked(sessions.where("series_id = 1"), "started_at", "fetches") == [(at(-(10**7)), 1), (at(-900), 3)]
+    assert (batch.batch_id, batch.input_rows, batch.state_rows, batch.state_rows_updated) == (1, 1, 52 + 49, 2)
     assert StoredTable(spark, f"{out_dir}/harvest_sessions").partitioning.endswith(", 3)")
+
+
+def test_a_late_may_meets_three_keys_of_the_state_and_changes_the_next_season(spark, data_dir, out_dir):
+    history = [may(year, 10, 8, year, series_id=number) for year in (2018, 2020, 2021) for number in range(20)]
+    land(data_dir, "monthly_rows", [*history, load("2022-06")])
+    reports.stream_annual_final(spark, data_dir, out_dir, state_partitions=2)
+    land(data_dir, "monthly_rows", [may(2019, 10, 5, 2000), may(2019, 1, 1, 1, loaded_at=at(-1))])
+    annual, batch = in_one_batch(spark, reports.stream_annual_final, data_dir, out_dir, "current_annual")
+    assert picked(annual.where("series_id = 1"), "season", "yield", "yield_change") == [
+        ("2017/18", 2018, None),
+        ("2018/19", 2000, -18),
+        ("2019/20", 2020, 20),
+        ("2020/21", 2021, 1),
+        ("2021/22", None, None),
+    ]
+    assert (batch.state_rows, batch.state_rows_updated) == (20 * 6, 3)
+
+
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(-9, 9)), min_size=1, max_size=12), st.integers(0, 12))
+@settings(deadline=None, max_examples=40)
+def test_sessions_are_the_same_however_their_fetches_are_dealt_to_tasks(fetched, cut):
+    half_pause = SESSION_PAUSE_SECONDS * 500_000
+    rows = [(series, step * half_pause, step * half_pause, n, n, 1, n % 2) for n, (series, step) in enumerate(fetched)]
+    expected = []
+    for row in sorted(rows):
+        last = expected[-1] if expected else None
+        if last and last[0] == row[0] and row[1] - last[2] <= 2 * half_pause:
+            last[2:] = *row[2:5], last[5] + 1, last[6] + row[6]
+        else:
+            expected.append(list(row))
+    columns = ["series_id", "started", "ended", "last_fetch_id", "last_month", "fetches", "failures"]
+    single = pd.DataFrame(rows, columns=columns)
+    assert unite(pd.concat([unite(single[:cut]), unite(single[cut:])])).to_numpy().tolist() == expected
+
+
+def test_ingest_counts_can_be_read_midway_and_survive_stops_before_and_after_their_entry(spark, data_dir, out_dir):
+    run = partial(ingest.stream_ingest_progress, spark, data_dir, out_dir, files_per_batch=1)
+    assert run().isEmpty()
+    text = download("a.txt", cotton_table() + COTTON_END)
+    for delivery in ([text, text], [download("b.txt", "é", http_status=None)], [download("c.xls"), text]):
+        land(data_dir, "report_files", delivery)
+    with stop_before_record("ingest_counts/000000000002"), pytest.raises(StreamingQueryException):
+        run()
+    ledger, add, seen_midway = ingest.IngestLedger(Output(spark, out_dir)), Journal.add, set()
+
+    def add_and_stop(journal: Journal, number: int, entry: dict) -> None:
+        add(journal, number, entry)
+        seen_midway.update(picked(ledger.batches(), "batch_id"))
+        raise Stopped
+
+    with mock.patch.object(Journal, "add", add_and_stop), pytest.raises(StreamingQueryException):
+        run()
+    assert seen_midway == {(1,), (2,)}
+    assert picked(run().where("crop = 'cotton'"), "outcome", "deliveries", "body_bytes") == [
+        ("download_error", 1, 2),
+        ("not_text", 1, 0),
+        ("ok", 3, 3 * len(text["body"])),
+    ]
+    assert picked(ledger.sections(), "section") == [(cotton_table(),)] * 3 and ledger.rejects().count() == 12
+    batches = picked(read_progress(Output(spark, out_dir), ingest.DELIVERIES), "batch_id", "input_rows")
+    assert [batch_id for batch_id, _ in batches] == [0, 1, 2, 3] and sum(rows for _, rows in batches) == 5
