@@ -3,24 +3,28 @@
 The items' normalised word windows are broadcast as a hash set, and every window of every document
 is looked up where the document is read. Each hit is then compared word by word, so the result is
 exact and the corpus is never shuffled.
+
+Of a benchmark too large for that, only a filter of the hashes is broadcast, which has a fixed size.
+The windows that pass it are verified by a join. However large the benchmark, the corpus is read twice.
 """
 
-import math
 import string
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.functions import evaluated_once
 from cropledger.llm.arrays import HashIndex, offsets_of, ranges
 from cropledger.llm.frames import once_per_worker, per_text, with_fields
 from cropledger.llm.words import ALPHANUMERIC, SPANS_TYPE, Words, cut_spans
+from cropledger.operators.joins import broadcast_if_small, join_summary
 from cropledger.session import materialize
 
 WINDOW_WORDS = 13
@@ -29,6 +33,11 @@ BROADCAST_BYTES = 16 * 1024**2
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _HITS_SCHEMA = f"n_words bigint, n_hit bigint, hit_spans {SPANS_TYPE}, item_ids array<string>"
+_CANDIDATE_FIELDS = ("first", "after", "start", "end", "ngram")
+_CANDIDATE_TYPE = "struct<first: bigint, after: bigint, start: bigint, end: bigint, ngram: string>"
+# Beside an item's letters, the hash set keeps a hash and five small numbers for each of its words.
+_SET_BYTES_PER_WORD = 28
+_FILTER_BITS_PER_WINDOW = 4
 
 
 def find_contamination(
@@ -46,32 +55,41 @@ def find_contamination(
     ``item_ids`` the items, as distinct sorted strings. It is ``contaminated`` if some words, and at
     least ``min_hit_percent`` of all, are hit.
 
-    A null text has no words, on either side. An item without an id hits but isn't listed. Rows are
-    judged one by one, repeated or not, and columns of the new names are replaced. Windows beyond
-    ``broadcast_bytes`` are dealt into several sets of about that size, with one pass for each.
+    A null text has no words, on either side, and either table may be empty. An item without an id hits
+    but isn't listed. A very long text takes about twenty times its size in memory. Rows are judged one by
+    one, repeated or not, and columns of the new names are replaced. At most ``broadcast_bytes`` are
+    broadcast. If the hash set needs more, the findings are joined to the columns of ``docs`` that are used.
     """
-    windows = _item_windows(benchmark, window)
-    size = windows.agg(F.expr("sum(octet_length(concat_ws(' ', ngram, item_id)) + 16L)")).first()[0]
-    passes = max(1, math.ceil((size or 0) / broadcast_bytes))
-    hits = docs.withColumns({"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")})
-    for number in range(passes):
-        part = windows.where(f"pmod(xxhash64(ngram, item_id), {passes}) = {number}").toArrow()
-        scan = per_text(partial(_scan, docs.sparkSession.sparkContext.broadcast({"source": part})), _HITS_SCHEMA)
-        hits = with_fields(materialize(hits) if number else hits, scan("text", "hit_spans", "item_ids"))
-    contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
-    return hits.withColumns({"item_ids": F.sort_array("item_ids"), "contaminated": contaminated})
+    items = _normalised(benchmark)
+    if _fits(items, broadcast_bytes):
+        spelled = items.selectExpr("item_id", "array_join(words, ' ') AS text").toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast({"source": _WindowSet(spelled, window)})
+        hits = with_fields(docs, per_text(partial(_scan, shared), _HITS_SCHEMA)("text"))
+    else:
+        hits = _with_findings(docs, _findings_by_join(docs, items, window, broadcast_bytes))
+    return hits.withColumns({"item_ids": F.sort_array("item_ids"), "contaminated": _is_contaminated(min_hit_percent)})
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, remove: Literal["documents", "spans"] = "documents", **settings: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    remove: Literal["documents", "spans"] = "documents",
+    window: int = WINDOW_WORDS,
+    min_hit_percent: int = MIN_HIT_PERCENT,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``docs`` without the contaminated documents, or with every hit passage cut out of its ``text``.
 
-    The columns stay the same. ``settings`` are those of :func:`find_contamination`.
+    The columns stay the same. The settings are those of :func:`find_contamination`.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    hits = find_contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, **settings)
+    if remove == "documents" and not _fits(_normalised(benchmark), broadcast_bytes):
+        findings = _findings_by_join(docs, _normalised(benchmark), window, broadcast_bytes)
+        leaked = findings.where(_is_contaminated(min_hit_percent)).select("text_key")
+        return docs.join(broadcast_if_small(leaked), _text_key() == leaked["text_key"], "left_anti")
+    wrapped = docs.select(F.struct("*").alias("doc"), "text")
+    hits = find_contamination(wrapped, benchmark, window, min_hit_percent, broadcast_bytes)
     if remove == "documents":
         return hits.where("NOT contaminated").select("doc.*")
     cut = per_text(lambda texts, spans: {"text": cut_spans(texts, spans)}, "text string")
@@ -79,63 +97,163 @@ def decontaminate(
     return cleaned.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+def _is_contaminated(min_hit_percent: int) -> Column:
+    return F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _normalised(benchmark: DataFrame) -> DataFrame:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = evaluated_once(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-    items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where("size(words) > 0")
-    starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window} + 1, 1))) AS start")
-    return starts.selectExpr(f"array_join(slice(words, start, {window}), ' ') AS ngram", "item_id").distinct()
+    return benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where("size(words) > 0")
+
+
+def _fits(items: DataFrame, broadcast_bytes: int) -> bool:
+    size = f"sum(octet_length(concat_ws(' ', item_id, words)) + {_SET_BYTES_PER_WORD}L * size(words))"
+    return (items.agg(F.expr(size)).first()[0] or 0) <= broadcast_bytes
+
+
+def _hashed_windows(words: Words, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of ``lengths``, the first words and the hashes of all windows."""
+    room = words.room()
+    for length in lengths:
+        at = np.flatnonzero(room >= length)
+        yield length, at, words.hash_windows(at, length)
 
 
 class _WindowSet:
-    """The distinct windows of a table of ``ngram`` and ``item_id``, each with its words and its items."""
-
-    def __init__(self, windows: pa.Table):
-        ngrams = windows["ngram"].combine_chunks().dictionary_encode()
-        items = windows["item_id"].combine_chunks().dictionary_encode()
-        words = Words(ngrams.dictionary, ALPHANUMERIC)
-        self._spelling = pc.split_pattern(ngrams.dictionary, " ").flatten().cast(pa.binary())
-        self._firsts, self._lengths, self._distinct_lengths = words.firsts, words.counts, np.unique(words.counts)
-        hashes = words.hash_windows(words.firsts[:-1], words.counts)
-        self._by_hash = np.argsort(hashes)
-        self._index = HashIndex(hashes[self._by_hash])
-
-        listed = ngrams.indices.filter(items.is_valid()).to_numpy()
-        self._item_counts = np.bincount(listed, minlength=len(hashes))
-        self._item_firsts = offsets_of(self._item_counts)
-        self._items = items.indices.drop_null().to_numpy()[np.argsort(listed)]
-        self._item_ids = items.dictionary
-
-    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word, the length and the window of every verified occurrence."""
-        room, found = words.room(), [np.empty((2, 0), np.int64)]
-        for length in self._distinct_lengths:
-            at = np.flatnonzero(room >= length)
-            where, ranks = self._index.find(words.hash_windows(at, length))
-            hits = np.stack([at[where], self._by_hash[ranks]])
-            hits = hits[:, self._lengths[hits[1]] == length]
+    """The windows of a table of ``item_id`` and normalised ``text``, as hashes that point into the items' words."""
+
+    def __init__(self, items: pa.Table, window: int):
+        words = Words(items["text"], ALPHANUMERIC)
+        spelling = words.spelled(np.arange(len(words))).dictionary_encode()
+        self._vocabulary, self._word_nos = spelling.dictionary, spelling.indices.to_numpy()
+        self._item_ids = items["item_id"].combine_chunks()
+
+        lengths = np.minimum(words.counts, window)[words.owners()]
+        starts = np.flatnonzero(words.room() >= lengths)
+        hashes = words.hash_windows(starts, lengths[starts])
+        order = np.argsort(hashes)
+        starts, hashes, lengths = starts[order], hashes[order], lengths[starts[order]]
+        # Windows that are equal word for word become one entry, so that a hit is verified once for all their items.
+        repeats = np.flatnonzero((hashes[1:] == hashes[:-1]) & (lengths[1:] == lengths[:-1])) + 1
+        for shift in range(window):
+            shifts = np.minimum(shift, lengths[repeats] - 1)
+            repeats = repeats[self._word_nos[starts[repeats] + shifts] == self._word_nos[starts[repeats - 1] + shifts]]
+        distinct = np.delete(np.arange(len(starts), dtype=np.int32), repeats)
+        self.hashes, self._item_offsets = hashes[distinct], np.append(distinct, np.int32(len(starts)))
+        self._starts, self._lengths, self._items = (
+            numbers.astype(np.int32) for numbers in (starts[distinct], lengths[distinct], words.owners()[starts])
+        )
+        self._distinct_lengths = np.unique(self._lengths)
+
+    def occurrences(self, words: Words, index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the length and the window of every verified occurrence. ``index`` holds ``hashes``."""
+        found = [np.empty((2, 0), np.int64)]
+        for length, at, hashes in _hashed_windows(words, self._distinct_lengths):
+            where, windows = index.find(hashes)
+            hits = np.stack([at[where], windows])[:, self._lengths[windows] == length]
             for shift in range(length):
-                same = pc.equal(words.spelled(hits[0] + shift), self._spelling.take(self._firsts[hits[1]] + shift))
-                hits = hits[:, same.to_numpy(zero_copy_only=False)]
+                wanted = self._vocabulary.take(self._word_nos[self._starts[hits[1]] + shift])
+                hits = hits[:, pc.equal(words.spelled(hits[0] + shift), wanted).to_numpy(zero_copy_only=False)]
             found.append(hits)
         at, windows = np.concatenate(found, axis=1)
         return at, self._lengths[windows], windows
 
     def item_ids(self, windows: np.ndarray) -> list[str]:
-        """The items that have any of ``windows``."""
+        """The distinct items that have any of ``windows``."""
         windows = np.unique(windows)
-        items = self._items[ranges(self._item_firsts[windows], self._item_counts[windows])]
-        return self._item_ids.take(np.unique(items)).to_pylist()
+        firsts = self._item_offsets[windows]
+        items = self._items[ranges(firsts, self._item_offsets[windows + 1] - firsts)]
+        return self._item_ids.take(np.unique(items)).drop_null().unique().to_pylist()
 
 
-def _scan(shared: Broadcast, texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> dict:
-    window_set = once_per_worker(shared, _WindowSet)
+def _scan(shared: Broadcast, texts: pa.Array) -> dict:
+    window_set, index = shared.value["source"], once_per_worker(shared, lambda source: HashIndex(source.hashes))
     words = Words(texts, ALPHANUMERIC, lower=True)
-    at, lengths, windows = window_set.occurrences(words)
-    is_hit = words.covered(at, lengths) | words.within(earlier_spans)
+    at, lengths, windows = window_set.occurrences(words, index)
+    is_hit = words.covered(at, lengths)
 
-    order, items = np.argsort(at), earlier_items.to_pylist()
+    order, items = np.argsort(at), [[]] * len(texts)
     firsts = np.searchsorted(at[order], words.firsts)
     for text in np.flatnonzero(np.diff(firsts)):
-        items[text] = list({*items[text], *window_set.item_ids(windows[order[firsts[text] : firsts[text + 1]]])})
+        items[text] = window_set.item_ids(windows[order[firsts[text] : firsts[text + 1]]])
     return {"n_words": words.counts, "n_hit": words.count(is_hit), "hit_spans": words.spans(is_hit), "item_ids": items}
+
+
+def _findings_by_join(docs: DataFrame, items: DataFrame, window: int, filter_bytes: int) -> DataFrame:
+    """``_HITS_SCHEMA`` for the ``text_key`` of each text with a hit, stored. Copies of a text are verified once."""
+    starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window} + 1, 1))) AS start")
+    ngram = f"array_join(slice(words, start, {window}), ' ') AS ngram"
+    windows = materialize(starts.selectExpr(ngram, f"least(size(words), {window}) AS length", "item_id").distinct())
+    lengths = windows.agg(F.collect_set("length")).first()[0]
+    shared = docs.sparkSession.sparkContext.broadcast(_hash_filter(windows, filter_bytes))
+    scan = per_text(partial(_candidates, shared, lengths), f"n_words bigint, candidates array<{_CANDIDATE_TYPE}>")
+    scanned = with_fields(docs.select("text"), scan("text"))
+    keyed = scanned.where("size(candidates) > 0").select(_text_key().alias("text_key"), "n_words", "candidates")
+    candidates = materialize(keyed.dropDuplicates(["text_key"]).select("text_key", "n_words", F.inline("candidates")))
+    shared.unpersist()
+
+    in_order = Window.partitionBy("text_key").orderBy("first", "after")
+    reached = F.max("after").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        join_summary(candidates, windows.select("ngram").distinct(), ["ngram"])
+        .withColumn("follows_gap", F.col("first") > reached)
+        .withColumn("span_no", F.count_if("follows_gap").over(in_order))
+        .groupBy("text_key", "n_words", "span_no")
+        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"), F.expr("max(after) - min(first) AS n_hit"))
+        .groupBy("text_key", "n_words")
+        .agg(F.sum("n_hit").alias("n_hit"), F.sort_array(F.collect_list("span")).alias("hit_spans"))
+    )
+    used = join_summary(windows, candidates.select("ngram", "text_key").distinct(), ["ngram"])
+    return materialize(spans.join(used.groupBy("text_key").agg(F.collect_set("item_id").alias("item_ids")), "text_key"))
+
+
+def _with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    count = per_text(lambda texts: {"n_words": Words(texts, ALPHANUMERIC).counts}, "n_words bigint")
+    key, found = ("_" * (extra + max(map(len, docs.columns))) for extra in (1, 2))
+    by_key = findings.select(F.col("text_key").alias(key), F.struct("*").alias(found))
+    joined = with_fields(docs, count("text")).withColumn(key, _text_key()).join(by_key, key, "left")
+    if_clean = {"n_hit": F.lit(0), "hit_spans": F.array(), "item_ids": F.array()}
+    hits = {name: F.coalesce(F.col(found)[name], clean) for name, clean in if_clean.items()}
+    return joined.withColumns(hits).drop(key, found)
+
+
+def _filter_places(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, one of ``slots`` 64-bit words of a Bloom filter, and the bits that it sets there."""
+    bits = (np.uint64(1) << (hashes >> 6 * number & 63) for number in range(_FILTER_BITS_PER_WINDOW))
+    return ((hashes >> 6 * _FILTER_BITS_PER_WINDOW) % slots).view(np.int64), reduce(np.bitwise_or, bits).view(np.int64)
+
+
+def _hash_filter(windows: DataFrame, filter_bytes: int) -> np.ndarray:
+    bloom = np.zeros(max(filter_bytes // 8, 1), np.int64)
+    slots = len(bloom)
+
+    def place(ngrams: pa.Array) -> dict:
+        words = Words(ngrams, ALPHANUMERIC)
+        slot, bits = _filter_places(words.hash_windows(words.firsts[:-1], words.counts), slots)
+        return {"slot": slot, "bits": bits}
+
+    placed = with_fields(windows.select("ngram"), per_text(place, "slot bigint, bits bigint")("ngram"))
+    filled = placed.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bloom[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return bloom
+
+
+def _candidates(bloom: Broadcast, lengths: Sequence[int], texts: pa.Array) -> dict:
+    """Each text's windows that pass the filter: their range of words and of bytes, and their spelling."""
+    words, found = Words(texts, ALPHANUMERIC, lower=True), [np.empty((2, 0), np.int64)]
+    for length, at, hashes in _hashed_windows(words, lengths):
+        slots, bits = _filter_places(hashes, len(bloom.value))
+        found.append(at[bloom.value[slots] & bits == bits] + np.array([[0], [length]]))
+    first, after = np.unique(np.concatenate(found, axis=1), axis=1)
+    spelled = words.spelled(ranges(first, after - first)).view(pa.string())
+    ngrams = pc.binary_join(pa.ListArray.from_arrays(offsets_of(after - first), spelled), " ")
+    origins = words.offsets[words.owners()[first]]
+    fields = [first, after, words.starts[first] - origins, words.ends[after - 1] - origins, ngrams]
+    candidates = pa.StructArray.from_arrays(fields, _CANDIDATE_FIELDS)
+    by_text = pa.ListArray.from_arrays(np.searchsorted(first, words.firsts), candidates)
+    return {"n_words": words.counts, "candidates": by_text}

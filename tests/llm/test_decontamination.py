@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from cropledger.llm import decontamination
+from cropledger.llm.arrays import HashIndex
 from cropledger.llm.decontamination import decontaminate, find_contamination
 from cropledger.llm.tables import SCHEMAS
 from cropledger.llm.words import Words
@@ -30,8 +31,8 @@ def brute_force(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 2500])
-def test_hits_match_brute_force_in_one_pass_or_several(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 16])
+def test_hits_match_brute_force_by_the_hash_set_and_by_a_crowded_filter(spark, broadcast_bytes):
     draw, source = random.Random(0), prose("items", 60, "abcÉé1")
     items = [(10, " ".join(source[:30])), (9, ", ".join(source[10:40])), (9, " ".join(source[45:48])), (2, "ECHO-echo")]
     items += [items[0], (None, source[55]), (3, None), (4, "?!")]
@@ -39,27 +40,33 @@ def test_hits_match_brute_force_in_one_pass_or_several(spark, broadcast_bytes):
     texts = [
         *ODD_TEXTS, *(draw.choice(" _\n").join(prose(n, draw.choice([0, 300])) + cut) for n, cut in enumerate(cuts))
     ]
+    texts += [" ".join(source[:13] + source[20:33] + ["between"] * 50_000 + source[45:48])] * 2
     texts += [" ".join(source[:13]).upper(), *(" ".join(source[:13] + prose(0, count)) for count in (247, 248))]
     docs = with_clashes(documents(spark, texts), "n_hit", "hit_spans", "item_ids")
     hits = find_contamination(docs, spark.createDataFrame(items, SCHEMAS["benchmark"]), broadcast_bytes=broadcast_bytes)
     rows = picked(hits, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
     assert rows == [(number, *brute_force(text, items)) for number, text in enumerate(texts)]
     assert [row[-1] for row in rows[-2:]] == [True, False]
+    spans = hits.where(f"doc_id = {len(texts) - 4}").first().hit_spans
+    passages = [texts[-4].encode()[span["start"] : span["end"]].decode().split() for span in spans]
+    assert passages == [source[:13] + source[20:33], source[45:48]]
 
 
 def test_a_hit_by_hash_alone_is_rejected(monkeypatch):
     monkeypatch.setattr(Words, "hash_windows", lambda self, at, lengths: np.zeros(len(at), np.uint64))
-    windows = decontamination._WindowSet(pa.table({"ngram": ["a b", "a c d"], "item_id": ["1", "2"]}))
-    at, lengths, _ = windows.occurrences(Words(pa.array(["a c b a b"])))
-    assert (at.tolist(), lengths.tolist()) == ([3], [2])
+    windows = decontamination._WindowSet(pa.table({"text": ["a b", "a c d", "b b", "a b"], "item_id": [*"1234"]}), 13)
+    at, lengths, found = windows.occurrences(Words(pa.array(["a c b a b"])), HashIndex(windows.hashes))
+    assert (set(at), set(lengths), sorted(windows.item_ids(found))) == ({3}, {2}, ["1", "4"])
 
 
 def test_documents_or_spans_are_removed_and_the_columns_stay(spark):
     benchmark = spark.createDataFrame([(1, "the answer is é")], SCHEMAS["benchmark"])
     texts = ["Well. The answer, is é! Bye", "clean", "clean", None]
-    docs = with_clashes(documents(spark, texts, [0, 1, 1, None]), "contaminated", "doc")
+    docs = with_clashes(documents(spark, texts, [0, 1, 1, None]), "contaminated", "doc", "text_key")
     dropped, cut = (decontaminate(docs, benchmark, remove) for remove in ("documents", "spans"))
-    assert dropped.columns == cut.columns == docs.columns
+    by_join = decontaminate(docs, benchmark, broadcast_bytes=16)
+    assert dropped.columns == cut.columns == by_join.columns == docs.columns
+    assert picked(by_join, "doc_id", "text") == picked(dropped, "doc_id", "text")
     assert picked(dropped, "text", "contaminated") == [("clean", "clash"), ("clean", "clash"), (None, "clash")]
     assert picked(cut, "text") == [("Well. ! Bye",), ("clean",), ("clean",), (None,)]
 
