@@ -1,9 +1,13 @@
-"""A bidirectional gated recurrent network that labels every byte of a window.
+"""A bidirectional gated recurrent network that labels every byte of a text.
 
-Windows are the columns of a matrix of byte values, filled up with ``PADDING``, and advance
-together, so that a step through time is a few matrix operations for the whole batch.
+Texts are laid out in windows. Those are the columns of a matrix of byte values, filled up with
+``PADDING``, and advance together, so that a step through time is a few matrix operations for the
+whole batch. Each window is entered with the state in which its neighbour in the text was left.
 """
 
+import math
+from collections.abc import Sequence
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +19,9 @@ _UPDATE, _RESET, _CANDIDATE = range(3)
 # The gates are sigmoids, 1 / (1 + exp(-x)), and the candidate is tanh(x) = 2 / (1 + exp(-2x)) - 1.
 _EXPONENTS = np.array([-1, -1, -2], np.float32)[:, None, None]
 _DIRECTIONS = (slice(None), slice(None, None, -1))
+_PHASES = 4
+# In training, the chances that a window is entered as the start of a text, or from a text of any language.
+_FRESH_START, _SWITCH = 0.1, 0.2
 
 
 class Network(NamedTuple):
@@ -45,16 +52,46 @@ def initial_network(classes: int, units: int, random: np.random.Generator) -> Ne
     return Network(*(weights.astype(np.float32) for weights in (inputs, recurrent, output, np.zeros(classes))))
 
 
-def label_positions(network: Network, windows: np.ndarray, traces: tuple[list, list] | None = None) -> np.ndarray:
+def entry_states(network: Network, windows: np.ndarray, owners: np.ndarray, tolerance: float) -> np.ndarray:
+    """The state with which each direction enters each window, when it reads those of one of ``owners`` in a row.
+
+    To read a long text byte by byte would leave the batch empty. So windows are read in alternating
+    phases, and again whenever the state handed to them has moved, until no seam is off by more than
+    ``tolerance``. With 0 that is just the reading in a row. As states fade, few are read twice.
+    """
+    entries = np.zeros((2, len(owners), network.inputs.shape[-1]), network.inputs.dtype)
+    for side, order in enumerate(_DIRECTIONS):
+        inputs, recurrent = network.inputs[side] * _EXPONENTS, network.recurrent[side] * _EXPONENTS
+        in_order, entered, numbers = windows[order, order], entries[side, order], np.arange(len(owners))
+        is_first = np.diff(owners[order], prepend=-1, append=-1) != 0
+        places = numbers - np.maximum.accumulate(numbers * is_first[:-1])
+        is_stale, phases = ~is_first[1:], cycle(range(_PHASES))
+        while is_stale.any():
+            due = np.flatnonzero(is_stale & (places % _PHASES == next(phases)))
+            state = entered[due]
+            with np.errstate(over="ignore"):
+                for symbols in in_order.take(due, axis=1) if len(due) else ():
+                    state = _step(state, inputs.take(symbols, axis=1), state @ recurrent).after
+            has_moved = np.abs(state - entered[due + 1]).max(axis=1) > tolerance
+            following = due[has_moved] + 1
+            entered[following] = state[has_moved]
+            is_stale[due], is_stale[following] = False, ~is_first[following + 1]
+    return entries
+
+
+def label_positions(
+    network: Network, windows: np.ndarray, entries: np.ndarray | None = None, traces: tuple[list, list] | None = None
+) -> np.ndarray:
     """The probability of each class at each position, as an array of class, position and window.
 
-    ``traces`` receive, for each direction, what backpropagation needs of every step.
+    Without ``entries`` from :func:`entry_states`, each window is a text of its own. ``traces``
+    receive, for each direction, what backpropagation needs of every step.
     """
     scores = np.empty((len(windows), len(network.bias), windows.shape[1]), network.bias.dtype)
     scores[:] = network.bias[:, None]
     for side, order in enumerate(_DIRECTIONS):
         inputs, recurrent = network.inputs[side] * _EXPONENTS, network.recurrent[side] * _EXPONENTS
-        state = np.zeros((windows.shape[1], inputs.shape[-1]), inputs.dtype)
+        state = np.zeros((windows.shape[1], inputs.shape[-1]), inputs.dtype) if entries is None else entries[side]
         with np.errstate(over="ignore"):
             for symbols, score in zip(windows[order], scores[order], strict=True):
                 step = _step(state, inputs.take(symbols, axis=1), state @ recurrent)
@@ -68,10 +105,15 @@ def label_positions(network: Network, windows: np.ndarray, traces: tuple[list, l
     return scores.transpose(1, 0, 2)
 
 
-def loss_and_gradient(network: Network, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-    """The mean cross-entropy of all positions against their window's label, by backpropagation through time."""
+def loss_and_gradient(
+    network: Network, windows: np.ndarray, labels: np.ndarray, states: np.ndarray | None = None
+) -> tuple[float, Network]:
+    """The mean cross-entropy of all positions against their window's label, by backpropagation through time.
+
+    The windows are entered with ``states``, which are then advanced to those with which they are left.
+    """
     traces: tuple[list, list] = ([], [])
-    errors = label_positions(network, windows, traces)
+    errors = label_positions(network, windows, states, traces)
     shares = ((windows != PADDING) / np.count_nonzero(windows != PADDING)).astype(errors.dtype)
     truth = (labels, slice(None), np.arange(len(labels)))
     loss = -float((np.log(errors[truth].T + 1e-30) * shares).sum())
@@ -82,6 +124,8 @@ def loss_and_gradient(network: Network, windows: np.ndarray, labels: np.ndarray)
     gradient.bias[:] = errors.sum(axis=(1, 2))
     for side, order in enumerate(_DIRECTIONS):
         steps = _Step(*map(np.stack, zip(*traces[side], strict=True)))
+        if states is not None:
+            states[side] = steps.after[-1]
         gradient.output[side] = np.tensordot(errors[:, order], steps.after, 2)
         pulls = np.tensordot(errors[:, order], network.output[side], (0, 0))
         by_input, gradient.recurrent[side] = _unroll(network.recurrent[side], steps, pulls)
@@ -92,14 +136,26 @@ def loss_and_gradient(network: Network, windows: np.ndarray, labels: np.ndarray)
     return loss, gradient
 
 
-def train(windows: np.ndarray, labels: np.ndarray, classes: int, units: int, steps: int, batch: int = 64) -> Network:
-    """Fit a network with Adam on batches in which all classes are equally likely. The result is repeatable."""
-    random = np.random.default_rng(0)
-    network = initial_network(classes, units, random)
-    chances = 1 / np.bincount(labels)[labels]
+def train(streams: Sequence[np.ndarray], width: int, units: int, steps: int, batch: int = 256) -> Network:
+    """Fit a network with Adam to a stream of bytes per class, in at least ``steps`` and until all bytes are read.
+
+    A batch holds equally many windows of ``width`` bytes from each class. A short stream comes several times,
+    cut at other places. States are carried from batch to batch, and now and then into another class, so that
+    the network learns to hold on to a language and to let go of it. The result is repeatable.
+    """
+    random, classes = np.random.default_rng(0), len(streams)
+    network, most = initial_network(classes, units, random), math.ceil(max(map(len, streams)) / width)
+    lanes = math.ceil(np.clip(most / steps, batch / classes / 4, batch / classes))
+    steps = max(steps, math.ceil(most / lanes))
+    by_class = (random.permutation(np.resize(stream, (steps * lanes, width))) for stream in streams)
+    batches = np.hstack([windows.reshape(steps, lanes, width) for windows in by_class])
+    labels, states = np.repeat(np.arange(classes), lanes), np.zeros((2, classes * lanes, units), np.float32)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step, chosen in enumerate(random.choice(len(labels), (steps, batch), p=chances / chances.sum()), 1):
-        _, gradient = loss_and_gradient(network, windows[:, chosen], labels[chosen])
+    for step, windows in enumerate(batches, 1):
+        draws = random.random(len(labels))
+        states[:, draws < _SWITCH] = random.permutation(states[:, draws < _SWITCH], axis=1)
+        states[:, draws > 1 - _FRESH_START] = 0
+        _, gradient = loss_and_gradient(network, windows.T.copy(), labels, states)
         norm = sum(float(np.square(slope).sum()) for slope in gradient) ** 0.5
         rate = 0.05 * min(1.0, 2.1 - 2 * step / steps)
         for weights, slope, mean, square in zip(network, gradient, means, squares, strict=True):

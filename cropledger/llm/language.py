@@ -1,27 +1,28 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-A text is read in consecutive windows that cover all of it. The network labels every byte from
-both sides of its window, and the mean of those labels is the document's probability per language.
+The network reads a whole text from both ends and labels every byte. The mean of those labels is
+the document's probability per language.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions import evaluated_once
 from cropledger.llm import gru
 from cropledger.llm.arrays import offsets_of
 from cropledger.llm.frames import labelled_sample, per_text, with_fields
 
 UNDETERMINED = "und"
+# Texts are laid out in windows of so many bytes. States, which lie between -1 and 1, agree this well at their seams.
 WINDOW_BYTES = 128
-EXCERPT_BYTES = 64
-EXCERPTS_PER_DOCUMENT = 8
+SEAM_TOLERANCE = 0.01
+# In training, errors are propagated back through so many bytes.
+TRAINING_WINDOW_BYTES = 64
 
 _WINDOWS_AT_ONCE = 3000
 
@@ -38,7 +39,8 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if
         nothing was learned. A tie goes to the first language in order. Each row is judged by its
-        text alone, without a shuffle; columns of the two new names are replaced.
+        text alone, however long, repeated or not, and without a shuffle. Columns of the two new
+        names are replaced, and no rows give no rows.
         """
         has_letter = F.col("text").rlike(r"\p{L}") & F.lit(self.languages != (UNDETERMINED,))
         identify = per_text(self._pooled, "lang_pred string, score double")
@@ -55,7 +57,7 @@ class LanguageModel:
         windows, counts = _windows(texts.cast(pa.binary()).fill_null(b"").to_pylist(), WINDOW_BYTES)
         owners = np.repeat(np.arange(len(texts)), counts)
         totals = np.zeros((len(texts), len(self.languages)))
-        for batch, probabilities in self._labelled(windows):
+        for batch, probabilities in self._labelled(windows, counts):
             probabilities *= windows[:, batch] != gru.PADDING
             np.add.at(totals, owners[batch], probabilities.sum(axis=1).T)
         names = np.where(counts > 0, np.array(self.languages, object)[totals.argmax(axis=1)], UNDETERMINED)
@@ -64,7 +66,7 @@ class LanguageModel:
     def _runs(self, texts: pa.Array) -> dict:
         windows, counts = _windows(texts.cast(pa.binary()).fill_null(b"").to_pylist(), WINDOW_BYTES)
         labels = np.zeros(windows.shape, np.int16)
-        for batch, probabilities in self._labelled(windows):
+        for batch, probabilities in self._labelled(windows, counts):
             labels[:, batch] = probabilities.argmax(axis=0)
         labels, origins = labels.T.ravel(), offsets_of(counts) * WINDOW_BYTES
         is_start = (np.diff(labels, prepend=0) != 0) & (windows.T.ravel() != gru.PADDING)
@@ -74,30 +76,33 @@ class LanguageModel:
         fields = [starts - np.repeat(origins[:-1], np.diff(firsts)), pa.array(self.languages).take(labels[starts])]
         return {"lang_spans": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(fields, ["start", "lang"]))}
 
-    def _labelled(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    def _labelled(self, windows: np.ndarray, counts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         count = windows.shape[1]
-        for first, after in pairwise(np.linspace(0, count, count // _WINDOWS_AT_ONCE + 2, dtype=int)):
-            yield slice(first, after), gru.label_positions(self.network, windows[:, first:after])
+        entries = gru.entry_states(self.network, windows, np.repeat(np.arange(len(counts)), counts), SEAM_TOLERANCE)
+        for batch in starmap(slice, pairwise(np.linspace(0, count, count // _WINDOWS_AT_ONCE + 2, dtype=int))):
+            yield batch, gru.label_positions(self.network, windows[:, batch], entries[:, batch])
 
 
 def train_language_model(docs: DataFrame, max_documents: int = 2000, units: int = 8, steps: int = 200) -> LanguageModel:
     """Learn the values of ``lang`` from the ``text`` of a sample of at most ``max_documents`` rows.
 
-    The sample is shared equally among the languages, and each of its texts gives
-    ``EXCERPTS_PER_DOCUMENT`` excerpts from anywhere in it. Rows with a null ``lang`` or ``doc_id``
-    or without a letter teach nothing. For dozens of languages, raise all three parameters.
+    The sample is shared equally among the languages, and every byte of its texts is learned from.
+    Rows with a null ``lang`` or ``doc_id`` or without a letter teach nothing, and nor does an empty
+    table. Rows that share a ``doc_id`` count once for each ``lang``, with the least of their texts.
+    For dozens of languages, raise all three parameters.
     """
     sample = labelled_sample(docs, docs, "lang", max_documents, balanced=True).where(F.col("text").rlike(r"\p{L}"))
-    start = f"1 + int(pmod(xxhash64(doc_id, number), greatest(length(bytes) - {EXCERPT_BYTES} + 1, 1)))"
-    excerpts = f"transform(sequence(1, {EXCERPTS_PER_DOCUMENT}), number -> substring(bytes, {start}, {EXCERPT_BYTES}))"
-    encoded = sample.withColumn("bytes", evaluated_once(F.col("text").cast("binary")))
-    rows = encoded.selectExpr("label", f"{excerpts} AS excerpts").collect()
-    examples = sorted((row.label, bytes(excerpt)) for row in rows for excerpt in row.excerpts)
+    return fit_language_model(sorted((row.label, row.text.encode()) for row in sample.collect()), units, steps)
+
+
+def fit_language_model(examples: Sequence[tuple[str, bytes]], units: int, steps: int) -> LanguageModel:
+    """Learn from ``examples`` of a language and a whole text in UTF-8."""
     if not examples:
         return LanguageModel((UNDETERMINED,), gru.initial_network(1, units, np.random.default_rng(0)))
-    languages, labels = np.unique([lang for lang, _ in examples], return_inverse=True)
-    windows, _ = _windows([excerpt for _, excerpt in examples], EXCERPT_BYTES)
-    return LanguageModel(tuple(languages.tolist()), gru.train(windows, labels, len(languages), units, steps))
+    languages = sorted({lang for lang, _ in examples})
+    joined = (b"\n".join(text for lang, text in examples if lang == language).lower() for language in languages)
+    streams = [np.frombuffer(texts, np.uint8) for texts in joined]
+    return LanguageModel(tuple(languages), gru.train(streams, TRAINING_WINDOW_BYTES, units, steps))
 
 
 def _windows(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,13 @@ import pytest
 
 from cropledger.llm import gru
 from cropledger.llm.frames import labelled_sample
-from cropledger.llm.language import train_language_model
+from cropledger.llm.language import (
+    SEAM_TOLERANCE,
+    TRAINING_WINDOW_BYTES,
+    _windows,
+    fit_language_model,
+    train_language_model,
+)
 from cropledger.llm.queries import language_predictions
 from cropledger.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -47,6 +53,45 @@ def test_a_label_depends_on_both_sides_but_not_on_padding():
     assert np.allclose(gru.label_positions(network, padded)[:, :3], labels, atol=1e-6)
 
 
+def read_byte_by_byte(network: gru.Network, text: np.ndarray) -> np.ndarray:
+    """Each byte's probabilities by the textbook equations, with one state per direction for the whole text."""
+    scores = np.tile(network.bias, (len(text), 1))
+    for side, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            given, carried = network.inputs[side, :, text[place]], state @ network.recurrent[side]
+            update, reset = 1 / (1 + np.exp(-given[:2] - carried[:2]))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            scores[place] += network.output[side] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize(("tolerance", "error"), [(0, 1e-9), (SEAM_TOLERANCE, 0.02)])
+def test_windows_with_carried_states_equal_a_reading_of_each_whole_text(tolerance, error):
+    draw = np.random.default_rng(0)
+    network = gru.Network(*(weights.astype(np.float64) for weights in gru.initial_network(3, 4, draw)))
+    texts = [draw.integers(97, 123, length, np.uint8) for length in (300, 1, 0, 16, 17, 90)]
+    windows, counts = _windows([text.tobytes() for text in texts], 16)
+    entries = gru.entry_states(network, windows, np.repeat(np.arange(len(texts)), counts), tolerance)
+    found = gru.label_positions(network, windows, entries).T[windows.T != gru.PADDING]
+    assert np.abs(found - np.concatenate([read_byte_by_byte(network, text) for text in texts])).max() < error
+
+
+def test_training_reads_every_byte_of_its_examples(monkeypatch):
+    examples = [("aa", text_in("aa", 0, 3000).encode()), ("zz", text_in("zz", 1, 30).encode())]
+    step, seen = gru.loss_and_gradient, set()
+
+    def noting_windows(network, windows, *rest):
+        seen.update(map(bytes, windows.T))
+        return step(network, windows, *rest)
+
+    monkeypatch.setattr(gru, "loss_and_gradient", noting_windows)
+    fit_language_model(examples, units=2, steps=1)
+    for _, text in examples:
+        starts = range(0, len(text), TRAINING_WINDOW_BYTES)
+        assert seen >= {(2 * text)[start : start + TRAINING_WINDOW_BYTES] for start in starts}
+
+
 def test_the_whole_text_decides_and_odd_texts_are_defined(spark, model):
     mostly_later = text_in("aa", 100, 300) + " " + text_in("zz", 101, 100_000)
     docs = with_clashes(documents(spark, [*ODD_TEXTS, mostly_later, mostly_later]), "score", "lang_pred")
