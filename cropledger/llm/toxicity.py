@@ -22,7 +22,7 @@ from cropledger.session import materialize
 
 # So many leading bytes of a longer word count as its stems, which carry over to inflections and compounds.
 STEM_BYTES = (4, 6, 8)
-# A feature is considered if the grades of its texts exceed the mean by this deviance, some three standard errors.
+# A feature is considered if the grades of its texts differ from the mean by this deviance, some three standard errors.
 MIN_EVIDENCE = 9.0
 # A feature's value is the logarithm of one plus its occurrences in so many words, about a page.
 PAGE_WORDS = 400
@@ -44,7 +44,7 @@ class ToxicityModel:
         ``expected_severity`` is the mean grade under the model and ``severity_grade`` its median.
         ``toxic_probability`` is that of any grade above 0, and ``is_toxic`` says whether it exceeds
         one half. All are 0 or false for a text that is null or has no words. Rows are judged one
-        by one, repeated or not, without a shuffle.
+        by one, however long, repeated or not, and without a shuffle. No rows give no rows.
         """
         schema = "expected_severity double, severity_grade int, toxic_probability double, is_toxic boolean"
         return with_fields(docs, per_text(self._graded, schema)("text"))
@@ -62,21 +62,24 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, grades: DataFrame, max_examples: int = 10_000, max_features: int = 1024, penalty: float = 1.0
+    docs: DataFrame, grades: DataFrame, max_examples: int = 10_000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``grades`` (``doc_id``, ``grade``) covers.
 
     Grades are whole numbers from 0, harmless, upwards; null and negative ones are ignored. The
-    cluster counts all features of the sample and keeps the ``max_features`` that point most clearly
-    to higher grades, so the two bounds limit what the fit holds in memory. The clearer a feature,
-    the less its weight is penalised. Without any example above grade 0, nothing is found toxic.
+    cluster counts all features of the sample and keeps every one that points clearly to higher or
+    to lower grades, however many there are. The clearer a feature, the less its weight is penalised.
+
+    A repeated grade counts once, and a document with several grades once for each. Rows without a
+    ``doc_id`` teach nothing; of those that share one, the least text is used. Without any example
+    above grade 0, as with empty tables, nothing is found toxic.
     """
     sample = materialize(labelled_sample(docs, grades.where("grade >= 0"), "grade", max_examples))
     top_grade, mean_grade = sample.agg(F.max("label"), F.avg("label")).first()
     if not top_grade:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.array([np.inf]))
 
-    features, clarity = _select_features(sample, mean_grade, max_features)
+    features, clarity = _select_features(sample, mean_grade)
     packed = per_text(partial(_packed_rows, features=features), "columns binary, values binary")
     examples = with_fields(sample, packed("text")).drop("text").toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
@@ -87,15 +90,15 @@ def train_toxicity_model(
     return ToxicityModel(features, weights * clarity, thresholds)
 
 
-def _select_features(sample: DataFrame, mean_grade: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The clearest features in order of fingerprint, and how many times clearer than necessary each is."""
+def _select_features(sample: DataFrame, mean_grade: float) -> tuple[np.ndarray, np.ndarray]:
+    """All clear features in order of fingerprint, and how many times clearer than necessary each is."""
     counts = sample.mapInArrow(_count_features, "feature bigint, texts bigint, grades bigint")
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("grades").alias("grades"))
-    above_mean = totals.withColumn("expected", mean_grade * F.col("texts")).where("texts > 1 AND grades > expected")
-    ranked = above_mean.selectExpr("feature", "2 * (grades * ln(grades / expected) - grades + expected) AS evidence")
-    best = ranked.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "feature").take(max_features)
-    features, order = np.unique(np.array([row.feature for row in best], np.int64).view(np.uint64), return_index=True)
-    return features, np.sqrt(np.array([row.evidence for row in best])[order] / MIN_EVIDENCE)
+    deviance = "2 * (IF(grades > 0, grades * ln(grades / expected), 0) - grades + expected) AS evidence"
+    weighed = totals.where("texts > 1").withColumn("expected", mean_grade * F.col("texts"))
+    clear = weighed.selectExpr("feature", deviance).where(f"evidence >= {MIN_EVIDENCE}").toArrow()
+    features, order = np.unique(clear["feature"].to_numpy().view(np.uint64), return_index=True)
+    return features, np.sqrt(clear["evidence"].to_numpy()[order] / MIN_EVIDENCE)
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:

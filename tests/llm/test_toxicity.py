@@ -1,6 +1,8 @@
 """The abuse in these tests consists of made-up words."""
 
+import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -28,6 +30,26 @@ def test_the_gradient_matches_finite_differences():
     assert np.allclose(penalised_loss(point, *problem)[1], (losses[0] - losses[1]) / 2e-6, atol=1e-5)
 
 
+def test_the_loss_is_the_likelihood_of_the_grades_between_their_thresholds():
+    draw = np.random.default_rng(0)
+    features, grades, weights = draw.poisson(0.5, (40, 5)).astype(float), draw.integers(0, 4, 40), draw.normal(size=5)
+    thresholds, direct = [-0.5, 0.25, 0.75], 0
+    for score, grade in zip(features @ weights, grades, strict=True):
+        at_least = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in thresholds), 0]
+        direct -= math.log(at_least[grade] - at_least[grade + 1])
+    point = np.array([*weights, thresholds[0], *np.log(np.diff(thresholds))])
+    assert penalised_loss(point, sparse(features), grades, 5, 0.0)[0] == pytest.approx(direct, abs=1e-3)
+
+
+def test_every_telling_word_is_used_however_many_there_are(spark):
+    harmless, abusive = (["".join(word) for word in product(letters, repeat=4)] for letters in ("abcdef", "uvwxyz"))
+    docs = documents(spark, [" ".join(abusive if number % 4 == 0 else harmless) for number in range(80)])
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS grade"))
+    assert len(model.features) == 2 * 6**4 and (model.weights < 0).sum() == (model.weights > 0).sum()
+    very_long = documents(spark, [" ".join(words * 100) for words in (harmless, abusive)])
+    assert picked(model.grade(very_long), "doc_id", "is_toxic") == [(0, False), (1, True)]
+
+
 def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     draw = np.random.default_rng(1)
     features, weights, thresholds = draw.poisson(0.6, (20_000, 3)), np.array([2.0, 0.0, 1.0]), np.array([1.0, 2.5, 5.0])
