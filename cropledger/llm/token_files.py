@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cropledger.llm import simple8b
 from cropledger.llm.arrays import offsets_of, pack, slices_of
 from cropledger.llm.frames import PIECE_BYTES, limit_batches, once_per_worker
-from cropledger.llm.tokenizing import TextEncoder, WordEncoder
+from cropledger.llm.tokenizing import TextEncoder, WordEncoder, works_by_word
 from cropledger.session import materialize
 from cropledger.sources.files import TaskFolder
 from cropledger.sources.filesystem import Folder
@@ -83,7 +83,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word and not TextEncoder(definition).ignores_white_space():
+    if by_word and not works_by_word(definition):
         raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
     if Folder(spark, folder).has("manifest"):
         raise FileExistsError(f"{folder} already holds token files")

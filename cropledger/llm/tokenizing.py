@@ -1,12 +1,11 @@
 """Turning batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
-import string
+import json
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from cropledger.llm.arrays import Groups, offsets_of, pack, ranges, unpack
 from cropledger.llm.words import Words, byte_class
@@ -15,15 +14,46 @@ _SLOT_BITS = 22
 _POOL_IDS = 12 * 1024**2
 _WORDS_PER_CALL = 256
 _LETTERS, _MARKS = byte_class(rb"[a-z]"), byte_class(rb"[!-/:-@\[-`{-~]")
-_PROBE = "It's ONE,  two\tand\r\n3.50 more:\x0b\x0cGröße \u0301x "
-_PROBE += " ".join(f"Ab{mark}s" for mark in string.punctuation)
-_PLAIN_PROBES = (*string.ascii_lowercase, "the", "unbelievable", string.ascii_lowercase * 10)
+_CAPITALS = byte_class(rb"[A-Z]")
+
+# Normalisers that treat a word alone as they treat it within a text, and leave a-z and punctuation as they are.
+_LOWER_CASE = {"type": "Lowercase"}
+_WORDWISE_NORMALIZERS = [
+    _LOWER_CASE,
+    *({"type": form} for form in ("NFC", "NFD", "NFKC", "NFKD")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+# Splitters that drop white space. The first also parts letters from the marks that follow them.
+_LETTERS_FROM_MARKS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORD_SPLITTERS = [_LETTERS_FROM_MARKS, {"type": "Whitespace"}, {"type": "WhitespaceSplit"}]
+
+
+def works_by_word(definition: str) -> bool:
+    """Whether the steps that a tokenizer file declares give a text just the ids of its words, one after the other."""
+    declared = json.loads(definition)
+    normalizers, splitters = _steps(declared)
+    return (
+        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        and any(first in _WORD_SPLITTERS for first in splitters[:1])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters[1:])
+        and all(token["content"].split() == [token["content"]] for token in declared["added_tokens"])
+        and not any(token["normalized"] for token in declared["added_tokens"])
+        and not declared["model"].get("dropout")
+    )
 
 
 class TextEncoder:
     """Encodes whole texts, without special tokens. ``definition`` is the content of a tokenizer file."""
 
     def __init__(self, definition: str):
+        # Only token files need this optional package, so the other operators can be imported without it.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -33,22 +63,17 @@ class TextEncoder:
         ids = [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
         return np.concatenate(ids), np.array([len(some) for some in ids])
 
-    def ignores_white_space(self) -> bool:
-        """Whether a trial text gives just the ids of its words, as :class:`WordEncoder` requires."""
-        return self._ids(_PROBE) == [number for word in _PROBE.split() for number in self._ids(word)]
-
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class WordEncoder(TextEncoder):
-    """The same ids several times faster, for a tokenizer that splits at white space and drops it.
+    """The same ids several times faster, for a tokenizer that :func:`works_by_word`.
 
     A word is encoded when it is first met, and is looked up by its fingerprint from then on. The
     memory for that is fixed: a new word takes over its slot, and a full pool of ids is started afresh.
-    If a trial text shows that the tokenizer also ignores case and splits off punctuation, then
-    ``Word``, ``word,`` and ``WORD!`` share one entry. If it shows that words of a-z alone reach the
-    tokenizer's model unchanged, they are handed straight to that.
+    If the tokenizer also ignores case and splits off punctuation, then ``Word``, ``word,`` and ``WORD!``
+    share one entry. Words of a-z alone would reach its model unchanged, and are handed straight to that.
     """
 
     def __init__(self, definition: str, slot_bits: int = _SLOT_BITS, pool_ids: int = _POOL_IDS):
@@ -58,11 +83,10 @@ class WordEncoder(TextEncoder):
         self._starts, self._counts = np.zeros((2, 2**slot_bits), np.int32)
         self._pool, self._used = np.empty(pool_ids, np.uint32), 0
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._may_fold = self._ids(self._folded(pa.array([_PROBE]))[0].as_py()) == self._ids(_PROBE)
+        normalizers, splitters = _steps(json.loads(definition))
+        self._may_fold = _LOWER_CASE in normalizers and _LETTERS_FROM_MARKS in splitters
         self._model = self._tokenizer.model
-        self._keeps_plain_words = not any(token.isalpha() for token in self._added_tokens) and all(
-            self._model_ids(word) == self._ids(word) for word in _PLAIN_PROBES
-        )
+        self._keeps_plain_words = not any(token.isalpha() for token in self._added_tokens)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > 0.9 * self._pool_ids:
@@ -83,9 +107,14 @@ class WordEncoder(TextEncoder):
         return self._pool[ranges(starts, counts)], np.diff(offsets_of(counts)[words.firsts])
 
     def _folded(self, texts: pa.Array) -> pa.Array:
-        """In lower case, with a space between a letter and a mark. A text with an added token stays as it is."""
-        lowered = pc.ascii_lower(texts)
-        content, offsets = unpack(lowered, np.uint8)
+        """With a-z for A-Z, and a space between a letter and a mark. A text with an added token stays as it is.
+
+        So does a capital before a character outside ASCII, which may be an accent that joins only the small letter.
+        """
+        content, offsets = unpack(texts, np.uint8)
+        is_lowered = np.frombuffer(content.tobytes().translate(_CAPITALS), np.uint8).copy()
+        is_lowered[:-1] &= content[1:] < 0x80
+        content, lowered = content + (ord("a") - ord("A")) * is_lowered, pc.ascii_lower(texts)
         is_letter, is_mark = (np.frombuffer(content.tobytes().translate(kind), bool) for kind in (_LETTERS, _MARKS))
         gaps = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
         folded = pack(np.insert(content, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
@@ -115,3 +144,9 @@ class WordEncoder(TextEncoder):
         order, starts = np.concatenate([plain, others]), np.empty_like(counts)
         starts[order] = start + offsets_of(counts[order])[:-1]
         return starts, counts
+
+
+def _steps(declared: dict) -> list[list[dict]]:
+    """The normalisers and the splitters of a tokenizer file, each in order."""
+    parts = ((declared["normalizer"], "normalizers"), (declared["pre_tokenizer"], "pretokenizers"))
+    return [part.get(several, [part]) if part else [] for part, several in parts]

@@ -1,6 +1,11 @@
 import os
 import random
+import string
+import subprocess
+import sys
+import unicodedata
 import zlib
+from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -67,6 +72,30 @@ def test_encoding_by_word_gives_the_same_ids_however_small_its_memory():
         assert all(map(np.array_equal, by_word.encode(texts), whole.encode(texts)))
 
 
+@cache
+def encoders() -> tuple[WordEncoder, TextEncoder]:
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    return WordEncoder(definition), TextEncoder(definition)
+
+
+def test_every_capital_with_every_combining_mark_is_encoded_as_the_library_does():
+    marks = [mark for mark in map(chr, range(0x20000)) if unicodedata.combining(mark)]
+    texts = pa.array([" ".join(f"{capital}{mark}a" for mark in marks) for capital in string.ascii_uppercase])
+    assert all(map(np.array_equal, *(encoder.encode(texts) for encoder in encoders())))
+
+
+@given(st.lists(st.lists(st.characters(codec="utf-8") | st.sampled_from("JTWas'<=. \u030c\u0308\u0338")), min_size=1))
+@settings(deadline=None, max_examples=300)
+def test_any_text_is_encoded_as_the_library_does(characters):
+    texts = pa.array(map("".join, characters))
+    assert all(map(np.array_equal, *(encoder.encode(texts) for encoder in encoders())))
+
+
+def test_the_other_operators_need_no_tokenizers_package():
+    program = "import sys; sys.modules['tokenizers'] = None; import cropledger.llm.queries"
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[2], check=True)
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
 def test_files_hold_the_documents_in_order_of_id(spark, out_dir, name, by_word):
     texts = [*ODD_TEXTS, " ".join(prose(1, 50) * 1400), "after", "same", "same", "tie"]
