@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cropledger.llm.arrays import Groups
+from cropledger.llm.arrays import Groups, scramble
 from cropledger.llm.census import COMMONNESS, LEAST, REPEATED, Census, Chunk
 from cropledger.llm.words import SPANS_TYPE, Words, cut_spans
 from cropledger.session import materialize
@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_
     Returns per document its ``doc_id``, the remaining ``text`` in its own layout, ``n_words``,
     ``n_removed``, and the ``removed_spans`` as byte ranges of the original. A null text stays null
     and has no words. Rows that share a ``doc_id`` are one document with the least of their texts,
-    rows without one are left out, and other columns are ignored. No rows give no rows.
+    rows without one are left out, and other columns are ignored. No rows give no rows. A very long
+    text is handled whole by one task, which needs some thirty times its size in memory.
     """
     census, candidates = _sift(docs, window, chunk_bytes)
     census.ask(LEAST, partial(_ask_who_was_first, candidates, window))
@@ -68,8 +69,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int |
     levels = []
     while True:
         length = window << len(levels)
-        census.ask(REPEATED, partial(_ask_if_repeated, candidates, length))
-        level = materialize(census.finish(partial(_list_repeats, length), _LEVEL_SCHEMA))
+        census.ask(REPEATED, partial(_ask_if_repeated, candidates, window, length))
+        level = materialize(census.finish(partial(_list_repeats, window, length), _LEVEL_SCHEMA))
         levels.append(level.drop("candidates", "text"))
         survivors = level.where("text IS NOT NULL")
         if survivors.isEmpty():
@@ -95,10 +96,10 @@ def _ask_how_common(candidates: Candidates, length: int, chunk: Chunk) -> pa.Tab
     return chunk.ask(COMMONNESS, keys, keys, np.ones(len(keys), np.int32), np.packbits(is_candidate))
 
 
-def _ask_if_repeated(candidates: Candidates, length: int, chunk: Chunk) -> pa.Table:
+def _ask_if_repeated(candidates: Candidates, window: int, length: int, chunk: Chunk) -> pa.Table:
     words = Words(chunk.texts)
     is_candidate = candidates(chunk, words)
-    keys, routes = _fingerprints(words, np.flatnonzero(is_candidate), length)
+    keys, routes = _doubled_fingerprints(words, np.flatnonzero(is_candidate), window, length)
     return chunk.ask(REPEATED, keys, routes, np.ones(len(keys), np.int32), np.packbits(is_candidate))
 
 
@@ -126,11 +127,11 @@ def _candidates(shorter: int, length: int, chunk: Chunk, words: Words) -> np.nda
     return is_candidate
 
 
-def _list_repeats(length: int, chunk: Chunk) -> pa.Table:
+def _list_repeats(window: int, length: int, chunk: Chunk) -> pa.Table:
     """The documents with repeated windows. Those with candidates of twice the length keep their text."""
     words, asked = Words(chunk.texts), _asked(chunk)
     is_repeated = np.zeros(len(words) + length, bool)
-    is_repeated[asked] = chunk.answers(REPEATED, *_fingerprints(words, asked, length))
+    is_repeated[asked] = chunk.answers(REPEATED, *_doubled_fingerprints(words, asked, window, length))
     is_candidate = is_repeated[: len(words)] & is_repeated[length:] & (words.room() >= 2 * length)
     n_windows = words.count(is_repeated)
     level = {
@@ -167,5 +168,13 @@ def _fingerprints(words: Words, at: np.ndarray, length: int) -> list[np.ndarray]
     return [words.hash_windows(at, length, variant) for variant in (0, 1)]
 
 
+def _doubled_fingerprints(words: Words, at: np.ndarray, window: int, length: int) -> list[np.ndarray]:
+    """Name each doubled window by mixing its halves' names. Long rolling hashes would collide on Thue-Morse texts."""
+    names = _fingerprints(words, np.arange(len(words) - window + 1), window)
+    while window < length:
+        names, window = [scramble(scramble(name[:-window]) + name[window:]) for name in names], 2 * window
+    return [name[at] for name in names]
+
+
 def _asked(chunk: Chunk) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(chunk.note(np.uint8)).view(bool))

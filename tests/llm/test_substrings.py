@@ -2,10 +2,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cropledger.llm.queries import repeated_passages
-from cropledger.llm.substrings import find_repeats, level_lengths, remove_repeated_passages
+from cropledger.llm.substrings import _doubled_fingerprints, find_repeats, level_lengths, remove_repeated_passages
+from cropledger.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import picked
 
@@ -29,7 +32,7 @@ def test_lengths_double_up_to_the_window():
 @pytest.mark.parametrize("window", [3, 13, 20])
 def test_removal_matches_brute_force(spark, window):
     draw, source = random.Random(window), prose("source", 400)
-    texts = [*ODD_TEXTS, *ODD_TEXTS]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(prose("long", 20_000) * 2)]
     for _ in range(300):
         starts = [draw.choice([0, draw.randrange(400)]) for _ in range(draw.randrange(5))]
         texts.append(draw.choice(" \n").join(word for start in starts for word in source[start:][: draw.randrange(26)]))
@@ -57,6 +60,12 @@ def test_doubling_goes_on_until_no_window_is_repeated(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
 
 
+def test_a_thue_morse_text_and_its_complement_have_different_long_windows():
+    texts = [" ".join(pair[number.bit_count() % 2] for number in range(2048)) for pair in ("ab", "ba", "ab")]
+    for names in _doubled_fingerprints(Words(pa.array(texts)), np.arange(3) * 2048, 16, 2048):
+        assert names[0] == names[2] != names[1]
+
+
 def test_a_window_is_not_doubled_into_the_next_document(spark):
     found = find_repeats(documents(spark, ["a b c d"] * 100), 4)
     assert picked(found, "doc_id", "length", "n_windows") == [(number, 4, 1) for number in range(100)]
