@@ -27,6 +27,7 @@ _TIE_BITS = _TEXT_BITS + _ID_BITS
 _ALL_LEFT, _ALL_RIGHT = 2**63 - 1, -1
 _BINS_PER_PASS, _LEAST_BINS_PER_NODE = 2**13, 8
 _LEAST_LANES, _ROWS_PER_LANE = 32, 1_000_000
+_EXACT_INSTANT = "yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]"
 
 
 def assign_shards(
@@ -77,13 +78,21 @@ def assign_shards(
     return placed.select("doc_id", "text_hash", "size", "shard", "slot", "carried")
 
 
-def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
-    """Write ``docs`` to the new ``folder`` as :func:`assign_shards` placed them: ``shard=N``, in slot order."""
-    rows = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS key", "struct(*) AS doc")
-    places = placement.selectExpr("struct(doc_id, text_hash) AS key", "shard", "slot")
-    placed = places.join(rows.dropDuplicates(["key"]), "key").repartition("shard").sortWithinPartitions("shard", "slot")
+def write_shards(docs: DataFrame, dimensions: Sequence[str], folder: str, **size: int) -> DataFrame:
+    """Write every row of ``docs`` to the new ``folder``, as ``shard=N`` in slot order, and return the placement.
+
+    ``size`` is the ``target_bytes`` or ``shard_count`` of :func:`assign_shards`. A row finds its place by a digest
+    of all its columns, so only exact copies stand in for each other. Columns ``shard`` and ``slot`` are replaced.
+    """
+    as_text = F.to_json(F.struct("*"), dict.fromkeys(("timestampFormat", "timestampNTZFormat"), _EXACT_INSTANT))
+    key = F.unhex(F.sha2(as_text, 256)).alias("key")
+    placement = assign_shards(docs, dimensions, carry=[key], **size)
+    rows = docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["key"])
+    placed = join_summary(placement.select("carried.key", "shard", "slot"), rows, ["key"])
     others = (F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot"))
-    placed.select(*others, "shard", "slot").write.partitionBy("shard").parquet(folder)
+    in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
+    in_order.select(*others, "shard", "slot").write.partitionBy("shard").parquet(folder)
+    return placement.drop("carried")
 
 
 def _coordinate(docs: DataFrame, name: str) -> Column:

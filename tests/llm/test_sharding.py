@@ -1,5 +1,8 @@
+import math
 import random
+import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,12 +21,16 @@ def assert_balanced_and_gapless(placement, shard_count: int):
 
 
 def test_sample_shards_are_balanced(spark, sample_dir):
-    rows = assert_balanced_and_gapless(document_shards(spark, sample_dir), SHARD_COUNT)
+    shards = document_shards(spark, sample_dir)
+    rows = assert_balanced_and_gapless(shards, SHARD_COUNT)
     texts = pq.read_table(f"{sample_dir}/documents.parquet").to_pandas().set_index("doc_id")["text"]
     assert dict(zip(rows["doc_id"], rows["size"], strict=True)) == {
         n: len(text.encode()) + 16 for n, text in texts.items()
     }
     assert (rows.groupby(rows["doc_id"].map(texts))["shard"].nunique() - 1).sum() < SHARD_COUNT
+    assert picked(shards, "doc_id", "text_crc32", "law", "grown_shard") == sorted(
+        (n, zlib.crc32(text.encode()), "bytes", None) for n, text in texts.items()
+    )
 
 
 def test_cuts_are_weighted_medians_of_the_widest_dimension(spark):
@@ -41,17 +48,38 @@ def test_cuts_are_weighted_medians_of_the_widest_dimension(spark):
     assert picked(placement, "doc_id", "shard") == [(n, shard) for shard, leaf in enumerate(leaves) for n in leaf]
 
 
+def test_the_tree_equals_a_plain_one_over_three_varying_dimensions(spark):
+    draw, top = random.Random(0), 2**16 - 1
+    axes = [draw.sample([0, top, *draw.sample(range(1, top), 238)], 240) for _ in range(3)]
+    texts = [f"{number:03d}" + "x" * draw.randrange(200) for number in range(240)]
+
+    def leaves(ids: list[int], count: int, among: list[list[int]] = axes) -> list[list[int]]:
+        if count == 1:
+            return [ids]
+        ids = sorted(ids, key=max(among, key=lambda axis: np.ptp(np.take(axis, ids))).__getitem__)
+        totals = np.cumsum([len(texts[number]) + 16 for number in ids])
+        cut = 1 + np.abs(totals - (totals[-1] // 2 + 0.1)).argmin()
+        return leaves(ids[:cut], count // 2) + leaves(ids[cut:], count // 2)
+
+    # Numbers are measured by their inverse hyperbolic sine, so these lie just beyond the whole coordinates in axes.
+    columns = ([math.sinh(min(place + 0.5 * (place > 0), top) / top) for place in axis] for axis in axes)
+    docs = spark.createDataFrame(zip(range(240), texts, *columns, strict=True), ["doc_id", "text", "x", "y", "z"])
+    placed = picked(assign_shards(docs, ["x", "y", "z"], shard_count=8), "doc_id", "shard")
+    # At the root, all dimensions are equally wide.
+    trees = [list(map(sorted, leaves(list(range(240)), 8, [axis]))) for axis in axes]
+    assert [[number for number, shard in placed if shard == leaf] for leaf in range(8)] in trees
+
+
 def test_a_hot_text_nulls_and_repeated_rows_are_spread_and_written(spark, out_dir):
     texts = ["the same text"] * 6000 + ODD_TEXTS[:6] * 2
-    docs = documents(spark, texts, [*range(6010), None, 0], source=["hot"] * 6006 + [None] * 6)
+    docs = documents(spark, texts, [1, *range(1, 6010), None, 1], source=["other"] + ["hot"] * 6005 + [None] * 6)
     docs = with_clashes(docs, "size", "point", "shard", "key").selectExpr(
         "*", "IF(doc_id > 9, NULL, double('nan')) AS x"
     )
-    placement = assign_shards(docs, ["source", "x"], shard_count=3)
+    placement = write_shards(docs, ["source", "x"], out_dir, shard_count=3)
     assert len(assert_balanced_and_gapless(placement, 3)) == len(texts)
-    write_shards(docs, placement, out_dir)
     written = spark.read.parquet(out_dir)
-    assert picked(written, "doc_id", "text", "size") == picked(docs, "doc_id", "text", "size")
+    assert picked(written, "doc_id", "text", "source", "size") == picked(docs, "doc_id", "text", "source", "size")
     assert picked(written, "doc_id", "shard", "slot") == picked(placement, "doc_id", "shard", "slot")
 
 
