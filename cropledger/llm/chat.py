@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions import ColumnOrName, as_column, evaluated_once
+from cropledger.operators.joins import broadcast_if_small
+from cropledger.session import materialize
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TURNS_PER_SEGMENT = 128
@@ -145,7 +147,8 @@ def format_conversations(
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, and ``parts``, an array of ``PART_TYPE``).
 
     Returns a row per ``conv_id`` and ``segment``, a range of ``turns_per_segment`` turn numbers, so
-    that no task gathers an endless conversation. Its segments in order, run together, are the whole.
+    that no task gathers an endless conversation. Where ties put more turns into a segment, it is cut
+    into rows of at most so many, with ascending ``portion``. In order and run together, they are the whole.
     A row has ``n_turns``, the ``formatted`` text, the ``loss_spans`` of the trained role's text, the
     ``attachments`` in order (``kind``, ``uri``, ``start``, ``tokens``) and their ``attachment_tokens``.
     Positions count code points from 0.
@@ -156,9 +159,11 @@ def format_conversations(
     """
     flattener = Flattener(template, costs)
     segment = F.expr(f"(turn - pmod(turn, {turns_per_segment})) div {turns_per_segment} AS segment")
-    one_turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
+    one_turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), "parts").alias("one_turn")
     pieces = F.flatten(F.transform("turns", lambda turn: _turn_pieces(turn, flattener)))
-    segments = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(one_turn)).alias("turns"))
+    portions = _in_portions(turns.select("conv_id", segment, one_turn), turns_per_segment)
+    in_order = F.sort_array(F.collect_list("one_turn")).alias("turns")
+    segments = portions.groupBy("conv_id", "segment", "portion").agg(in_order)
 
     def chosen(kinds: list[str], *fields: str) -> Column:
         of_kind = F.filter("pieces", lambda piece: piece.kind.isin(kinds) & (piece.end > piece.start))
@@ -167,6 +172,7 @@ def format_conversations(
     return segments.withColumn("pieces", evaluated_once(_with_positions(pieces))).select(
         "conv_id",
         "segment",
+        "portion",
         F.size("turns").alias("n_turns"),
         F.array_join("pieces.text", "").alias("formatted"),
         chosen(["trained"], "start", "end").alias("loss_spans"),
@@ -175,6 +181,21 @@ def format_conversations(
     )
 
 
+def _in_portions(turns: DataFrame, most_turns: int) -> DataFrame:
+    """Add ``portion``, which is 0 unless a segment is crowded. Its turns are then sorted and counted off."""
+    key = F.struct("conv_id", "segment")
+    sizes = turns.groupBy("conv_id", "segment").count()
+    crowded = materialize(sizes.where(f"count > {most_turns}").select(key.alias("key")))
+    if crowded.isEmpty():
+        return turns.selectExpr("*", "0L AS portion")
+    tied, others = (turns.join(broadcast_if_small(crowded), key == F.col("key"), how) for how in ("semi", "anti"))
+    # Numbers are stored as soon as they are drawn. The first lets the sort part even equal turns.
+    numbered = materialize(tied.withColumn("place", F.monotonically_increasing_id()))
+    in_order = numbered.orderBy("conv_id", "segment", "one_turn", "place").drop("place")
+    counted_off = materialize(in_order.selectExpr("*", f"monotonically_increasing_id() div {most_turns} AS portion"))
+    return others.selectExpr("*", "0L AS portion").unionByName(counted_off)
+
+
 def _turn_pieces(turn: Column, flattener: Flattener) -> Column:
     template = flattener.template
 

@@ -36,7 +36,8 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate
     SHA-256 can't be computed in parts, so this check, unlike the formatting, gathers a conversation.
     """
     segments = format_conversations(turns.withColumn("parts", text_parts("text")), template)
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "formatted", "loss_spans")))
+    placed = F.struct(F.isnull("segment"), "segment", "portion", "formatted", "loss_spans")
+    in_order = F.sort_array(F.collect_list(placed))
     losses = F.transform("segments", lambda segment: template.loss_text(segment.formatted, segment.loss_spans))
     whole = segments.groupBy("conv_id").agg(in_order.alias("segments"))
     texts = whole.withColumns({"formatted": F.array_join("segments.formatted", ""), "loss": F.array_join(losses, "")})

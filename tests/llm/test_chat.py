@@ -70,6 +70,17 @@ def test_a_long_conversation_is_formatted_in_bounded_segments_without_python(spa
     assert "Python" not in capsys.readouterr().out
 
 
+def test_a_hundred_thousand_tied_and_unnumbered_turns_are_cut_into_bounded_portions(spark):
+    turns = spark.range(100_000).selectExpr(
+        "bigint(NULL) AS conv_id", "IF(id % 2 = 0, 7L, NULL) AS turn", "'u' AS role", "string(least(id, 60000)) AS text"
+    )
+    portions = format_conversations(turns.withColumn("parts", text_parts("text")), turns_per_segment=32)
+    rows = picked(portions, "segment", "portion", "n_turns", "formatted")
+    in_order = sorted((number % 2, str(min(number, 60_000))) for number in range(100_000))
+    assert max(row[2] for row in rows) == 32
+    assert "".join(row[3] for row in rows).split("</s>")[:-1] == [f"<s>u<|sep|>{text}" for _, text in in_order]
+
+
 def test_no_turns_give_no_rows(spark):
     assert conversation_digests(spark.createDataFrame([], SCHEMAS["conversations"])).isEmpty()
 
