@@ -75,9 +75,14 @@ class Mixture:
         return F.when(F.col("n_tokens") > 0, rate).otherwise(0.0)
 
     def assign(self, classified: DataFrame) -> DataFrame:
-        """Add each row's ``rate``, and ``copies``: the rate rounded up or down at random, by ``doc_id``."""
+        """Add each row's ``rate``, and ``copies``: the rate rounded up or down at random, by ``doc_id``.
+
+        A row without one draws by its tokens and posteriors. Of tied posteriors, each domain just gets its share.
+        """
         rated = classified.withColumn("rate", evaluated_once(self.rate()))
-        return rated.withColumn("copies", F.floor(F.col("rate") + uniform("doc_id", "mixture")).cast("int"))
+        by_content = uniform(F.struct("n_tokens", "posteriors"), "mixture")
+        draw = F.when(F.isnull("doc_id"), by_content).otherwise(uniform("doc_id", "mixture"))
+        return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def train_domain_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 4000) -> DomainClassifier:
