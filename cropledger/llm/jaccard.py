@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cropledger.llm.arrays import offsets_of, pack, scramble, unpack
 from cropledger.llm.census import COMMONNESS, LEAST, Census, Chunk
-from cropledger.llm.voronoi import EVER_JOINED, GUEST, Region, absorb, divide, join_region, region_links
+from cropledger.llm.voronoi import EVER_JOINED, GUEST, JOINED, Region, absorb, divide, join_region, region_links
 from cropledger.llm.words import Words
 from cropledger.operators.components import contract_to_stars
 from cropledger.operators.joins import broadcast_if_small, join_summary
@@ -36,7 +37,12 @@ _PLACED_SCHEMA = """
     pivot_id bigint, settled bigint, is_joined boolean, advanced boolean"""
 # Sets whose sizes differ by a few percent go to different blocks.
 _SIZE_CLASS = "floor(25 * ln(n_shingles))"
-_PAIR_SCHEMA = "doc_id bigint, other_id bigint, similarity double"
+_LINK_SCHEMA = "doc_id bigint, other_id bigint"
+_PAIR_SCHEMA = f"{_LINK_SCHEMA}, similarity double"
+# A member that has not been joined to any pivot, and so still has to meet its whole region.
+_IS_LOOSE = f"settled & {EVER_JOINED}L = 0 AND largest_partner >= n_shingles"
+# Lots are drawn only while all block pairs would cost so many times as much.
+_BLOCKS_PER_DRAW = 4
 
 
 class Links(NamedTuple):
@@ -65,7 +71,8 @@ class JaccardJoin:
     Words lie between ASCII white space, with A-Z in lower case. A text with too few words is one
     shingle, and one with none, or a null text, is linked with nothing. Rows that share a ``doc_id``
     are one document with the least of their texts, and rows without one take no part. Other columns
-    play no role, and no rows give no rows.
+    play no role, and no rows give no rows. A very long text is handled whole by one task, which
+    needs some thirty times its size in memory.
 
     The other settings change only how the work is dealt out: a region is cut into blocks of about
     ``block_documents`` or ``block_shingles``, and a task holds two of them at the most.
@@ -91,10 +98,8 @@ class JaccardJoin:
         profiles = materialize(self._profiles(docs))
         sets = profiles.where("size(anchors) > 0").select("doc_id", "shingles")
         tiles, joined = self._divide(self._first_regions(profiles), sets, every_link=False)
-        joined.append(_in_tasks(tiles, sets, self._join_tile, "doc_id bigint, other_id bigint"))
-        links = reduce(DataFrame.unionByName, joined)
-        edges = links.selectExpr("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS other")
-        stars = contract_to_stars(materialize(edges.where("node <> other"))).withColumnRenamed("node", "original_id")
+        joined.append(_in_tasks(tiles, sets, self._join_tile, _LINK_SCHEMA))
+        stars = _stars(joined).withColumnRenamed("node", "original_id")
         classed = join_summary(profiles.select("doc_id", "n_shingles", "original_id"), stars, ["original_id"], "left")
         return classed.selectExpr("doc_id", "n_shingles", "coalesce(other, original_id) AS component_id")
 
@@ -217,7 +222,35 @@ class JaccardJoin:
             placed = materialize(_in_tasks(self._with_samples(crowded), sets, divide_block, _PLACED_SCHEMA))
             links.append(placed.where("is_joined").selectExpr("doc_id", "pivot_id AS other_id"))
             members = placed.withColumn("region", F.xxhash64("region", "pivot_id")).drop("pivot_id", "is_joined")
-        return materialize(self._tiles(reduce(DataFrame.unionByName, leaves))), links
+        undivided = reduce(DataFrame.unionByName, leaves)
+        if not every_link:
+            undivided = self._connect_by_lot(undivided, sets, links)
+        return materialize(self._tiles(undivided)), links
+
+    def _connect_by_lot(self, members: DataFrame, sets: DataFrame, links: list[DataFrame]) -> DataFrame:
+        """Settle most members of regions in which links are rare and yet connect nearly all, as in templated pages.
+
+        Each member joins a few random groups of two blocks, and what those find is added to ``links``. The
+        region's largest component is then settled. While many are left outside, the draws are doubled.
+        """
+        for draws in (2**number for number in count(1)):
+            is_large = f"blocks > {_BLOCKS_PER_DRAW * draws}"
+            hot = members.where(f"{is_large} AND {_IS_LOOSE}").groupBy("region").agg(self._blocks()).where(is_large)
+            if hot.isEmpty():
+                return members
+            drawn = join_summary(members, hot.select("region"), ["region"]).selectExpr(
+                "*", f"explode(sequence({draws}, {2 * draws - 1})) AS draw"
+            )
+            group = "xxhash64(draw, pmod(xxhash64(region, doc_id, draw), ceil(blocks / 2))) AS task"
+            groups = materialize(drawn.selectExpr("region", "doc_id", "settled", group))
+            links.append(materialize(_in_tasks(groups, sets, self._join_tile, _LINK_SCHEMA)))
+
+            classed = members.join(_stars(links).selectExpr("node AS doc_id", "other AS root"), "doc_id", "left")
+            sizes = classed.groupBy("region", "root").agg(F.count("root").alias("size"))
+            largest = sizes.groupBy("region").agg(F.expr("max(struct(size, root)).root AS largest"))
+            settled = F.expr(f"shiftleft(settled, 2) | IF(root = largest, {JOINED}L, 0L)")
+            marked = join_summary(classed, largest, ["region"]).withColumn("settled", settled)
+            members = materialize(marked.drop("root", "largest"))
 
     def _blocks(self) -> Column:
         by_rows, by_shingles = F.count("*") / self.block_documents, F.sum("n_shingles") / self.block_shingles
@@ -229,7 +262,7 @@ class JaccardJoin:
         A region of several blocks ``is_crowded``, and so gets new pivots, if it is newly made or
         if its last ones joined a good share of its loose members and many of those are left.
         """
-        loose = f"count_if(settled & {EVER_JOINED}L = 0 AND largest_partner >= n_shingles)"
+        loose = f"count_if({_IS_LOOSE})"
         promising = f"bool_and(advanced) OR {loose} >= {self.block_documents} AND {loose} <= 2 * count_if(advanced)"
         totals = ("count(*) AS population", "min(doc_id) AS first_id", f"{promising} AS is_promising")
         regions = (
@@ -293,6 +326,12 @@ class JaccardJoin:
         return pa.table([np.concatenate(column) for column in columns], ["doc_id", "other_id", "similarity"])
 
 
+def _stars(links: list[DataFrame]) -> DataFrame:
+    """Each linked document as a ``node``, with the least of its component as ``other``."""
+    ends = ("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS other")
+    return contract_to_stars(materialize(reduce(DataFrame.unionByName, links).selectExpr(*ends).where("node <> other")))
+
+
 def _set_fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     totals = (np.concatenate([np.zeros(1, np.uint64), values.cumsum()]) for values in (shingles, scramble(shingles)))
     return [np.diff(total[offsets_of(sizes)]) for total in totals]

@@ -154,3 +154,19 @@ def test_no_documents_give_no_rows(spark):
 def test_senseless_settings_are_refused(settings):
     with pytest.raises(ValueError):
         JaccardJoin(**settings)
+
+
+def test_templated_pages_are_connected_without_meeting_block_by_block(spark, monkeypatch):
+    draw, form = random.Random(0), prose("form", 60)
+    texts = [" ".join(word + draw.choice("xyz") * (n % 6 == 0) for n, word in enumerate(form)) for _ in range(1500)]
+    tiles, rows_sent = JaccardJoin._tiles, []
+
+    def counted_tiles(join: JaccardJoin, leaves):
+        rows_sent.append(tiles(join, leaves).count())
+        return tiles(join, leaves)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted_tiles)
+    found = JaccardJoin(1, 0.9, block_documents=32).components(documents(spark, texts))
+    expected = brute_force([shingles_of(text, 1) for text in texts], Fraction(9, 10))
+    assert picked(found, "doc_id", "component_id") == list(enumerate(expected))
+    assert sum(rows_sent) < 20 * len(texts)
