@@ -1,9 +1,10 @@
 """From raw documents to packed training tokens, in five stages of :mod:`cropledger.llm`.
 
-    spark-submit corpus_pipeline.py DATA OUT
+    spark-submit corpus_pipeline.py DATA OUT [RUN_ID]
 
 Each stage is a function of the session, the documents that its predecessor kept, and the data
-folder. Its result is written as Parquet and read again, so a lost executor costs one stage at most.
+folder. Its result is written as Parquet and read again, so a lost executor costs one stage at most,
+and a run that is started again under the same ``RUN_ID`` goes on with its first unfinished stage.
 
 Every stage reads whole texts of any length, and turns an empty table into an empty one. All but the
 last pass on the columns that they are given, whatever their names. Null and empty texts leave at
@@ -13,6 +14,7 @@ the first stage. A null ``lang`` or label only keeps a row out of training. Rows
 
 import sys
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ from cropledger.llm.language import train_language_model
 from cropledger.llm.mixing import mix_documents
 from cropledger.llm.queries import DOMAIN_TARGETS, labelled_domains, token_digests
 from cropledger.llm.tables import read_corpus_table
-from cropledger.session import build_session, fresh_folder
+from cropledger.session import build_session
+from cropledger.sources.output import Output
 
 # A text that mixes two languages evenly still passes; one that no language dominates does not.
 MIN_LANGUAGE_SCORE = 0.4
@@ -32,9 +35,10 @@ TOKEN_BUDGET = 0.7
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those whose language the model is unsure of."""
+    """Drop the documents without letters, and those whose language the model is unsure of; put it in ``lang``."""
     identified = train_language_model(docs).identify(docs.select(F.struct("*").alias("doc"), "text"))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    relabelled = F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")
+    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(relabelled).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,21 +71,29 @@ STAGES: list[tuple[str, Callable[..., DataFrame]]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of the data folder, and return the last one's result.
 
     ``out_dir``, by default a new shared folder, gets a table per stage and the files in ``tokens``.
+    They replace those of an earlier run, but for the stages that ``run_id`` has already finished there.
     """
-    folder = out_dir or fresh_folder(spark)
+    output = Output(spark, out_dir, run_id)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir, f"{folder}/tokens") if stage is write_tokens else stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        output.stage(name, partial(_write_stage, output, name, partial(stage, spark, docs, sf_dir)))
+        docs = spark.read.parquet(output.path(name))
     return docs
 
 
+def _write_stage(output: Output, name: str, stage: partial) -> None:
+    if stage.func is write_tokens:
+        with output.replacing("tokens") as folder:
+            output.write(name, stage(folder))
+    else:
+        output.write(name, stage())
+
+
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
+    if len(sys.argv) not in (3, 4):
         sys.exit(__doc__)
     print(run(build_session(), *sys.argv[1:]).count(), "documents written")
