@@ -95,8 +95,10 @@ def test_occurrences_are_never_shuffled(spark, monkeypatch, capsys):
 
 def test_scores_are_exact_beyond_64_bits_and_the_first_cut_wins_a_tie(spark):
     big = 10**15
-    totals = {"a": big + 1, "b": big, "a b": big, "x": 10**9, "y": 99, "z": 2 * 10**9, "x y": 30, "y z": 40, "x y z": 10}
-    counts = spark.createDataFrame([("en", *total, 3 * big) for total in totals.items()], ["lang", "phrase", "count", "n"])
+    totals = {"a": big + 1, "b": big, "a b": big}
+    totals |= {"x": 10**9, "y": 99, "z": 2 * 10**9, "x y": 30, "y z": 40, "x y z": 10}
+    rows = [("en", *total, 3 * big) for total in totals.items()]
+    counts = spark.createDataFrame(rows, ["lang", "phrase", "count", "n"])
     assert picked(score_collocations(counts), "phrase", "l", "r", "score") == [
         ("a b", big + 1, big, 999_999),
         ("x y", 10**9, 99, 0),

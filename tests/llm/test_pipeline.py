@@ -1,37 +1,52 @@
 """The pipeline over the sample documents and a few made-up ones that each stage has to catch."""
 
+import random
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from cropledger.llm.token_files import read_token_files
 from tests.llm.corpus import words_of
-from tests.support import land, picked
+from tests.stops import Stopped, stop_before_record
+from tests.support import assert_same_rows, land, picked
 
 TABLES = ("documents", "labels", "benchmark")
 
 
-def test_each_stage_works_on_what_the_last_one_kept(spark, samples, tmp_path, out_dir):
+def test_each_stage_works_on_what_the_last_one_kept_and_a_stopped_run_goes_on(spark, samples, tmp_path, out_dir):
     tables = {name: pq.read_table(samples / "sf0.001" / f"{name}.parquet") for name in TABLES}
     longest = max(tables["documents"]["text"].to_pylist(), key=lambda text: len(set(words_of(text))))
     planted = {
         1000: None, 1001: "12 345", 1002: longest, 1003: f"{longest} Edited.", 1004: str(tables["benchmark"]["text"][0])
     }
-    extra = pa.Table.from_pylist(
-        [{"doc_id": n, "text": text} for n, text in planted.items()], tables["documents"].schema
-    )
+    words = words_of(longest)
+    very_long, unnamed, repeated = (" ".join(random.Random(size).choices(words, k=size)) for size in (60_000, 50, 51))
+    rows = [*planted.items(), (1005, ""), (1006, very_long), (None, unnamed), (1007, repeated), (1007, repeated)]
+    extra = pa.Table.from_pylist([{"doc_id": n, "text": text} for n, text in rows], tables["documents"].schema)
     docs = pa.concat_tables([tables["documents"], extra])
     tables["documents"] = docs.append_column("score", docs["source"]).append_column("doc", docs["source"])
     for name, table in tables.items():
         land(str(tmp_path), name, table)
 
-    result = corpus_pipeline.run(spark, str(tmp_path), out_dir)
+    for name in ("decontamination", "token_output"):
+        with stop_before_record(f"runs/same/{name}"), pytest.raises(Stopped):
+            corpus_pipeline.run(spark, str(tmp_path), out_dir, "same")
+    before_the_stop = pq.read_table(f"{out_dir}/token_output")
+    result = corpus_pipeline.run(spark, str(tmp_path), out_dir, "same")
+    assert_same_rows(result, before_the_stop)
+    assert {path.name for path in Path(out_dir).glob("_replaced/*/*")} == {"decontamination", "token_output", "tokens"}
+
     stages = [tables["documents"], *(pq.read_table(f"{out_dir}/{name}") for name, _ in corpus_pipeline.STAGES)]
     given, identified, distinct, clean, mixed, written = (set(stage["doc_id"].to_pylist()) for stage in stages)
     assert all(stage.column_names == stages[0].column_names for stage in stages[:-1])
-    assert {1000, 1001} <= given - identified and len(given - identified) < 5
+    assert {1000, 1001, 1005} <= given - identified and len(given - identified) < 6
+    assert stages[1]["lang"].null_count == 0
+    assert {1006, None} <= clean and stages[3]["doc_id"].to_pylist().count(1007) == 2
     assert {1002, 1003} <= identified - distinct and 1004 in distinct - clean
-    assert identified > distinct > clean > mixed == written and len(clean) > 160
+    assert identified > distinct > clean > mixed and mixed - {None} == written and len(clean) > 160
     assert picked(result, "doc_id", "start") == picked(read_token_files(spark, f"{out_dir}/tokens"), "doc_id", "start")
 
 

@@ -18,7 +18,7 @@ from tests.support import land, picked
 
 def margin_by_pairs(machine: Machine, row: FeatureRows) -> float:
     cells = list(zip(row.features, row.values.tolist(), strict=True))
-    pairs = sum(machine.vectors[one] @ machine.vectors[other] * x * y for (one, x), (other, y) in combinations(cells, 2))
+    pairs = sum(machine.vectors[a] @ machine.vectors[b] * x * y for (a, x), (b, y) in combinations(cells, 2))
     return machine.bias[0] + sum(machine.weights[feature] * x for feature, x in cells) + pairs
 
 
