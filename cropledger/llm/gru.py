@@ -7,7 +7,7 @@ whole batch. Each window is entered with the state in which its neighbour in the
 
 import math
 from collections.abc import Sequence
-from itertools import cycle
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ _UPDATE, _RESET, _CANDIDATE = range(3)
 # The gates are sigmoids, 1 / (1 + exp(-x)), and the candidate is tanh(x) = 2 / (1 + exp(-2x)) - 1.
 _EXPONENTS = np.array([-1, -1, -2], np.float32)[:, None, None]
 _DIRECTIONS = (slice(None), slice(None, None, -1))
-_PHASES = 4
+_FIRST_PHASES = 4
 # In training, the chances that a window is entered as the start of a text, or from a text of any language.
 _FRESH_START, _SWITCH = 0.1, 0.2
 
@@ -57,7 +57,8 @@ def entry_states(network: Network, windows: np.ndarray, owners: np.ndarray, tole
 
     To read a long text byte by byte would leave the batch empty. So windows are read in alternating
     phases, and again whenever the state handed to them has moved, until no seam is off by more than
-    ``tolerance``. With 0 that is just the reading in a row. As states fade, few are read twice.
+    ``tolerance``. With 0 that is just the reading in a row. As states fade, few are read twice. Each
+    sweep has twice the phases of the last, so even states that never fade take only logarithmically many.
     """
     entries = np.zeros((2, len(owners), network.inputs.shape[-1]), network.inputs.dtype)
     for side, order in enumerate(_DIRECTIONS):
@@ -65,9 +66,10 @@ def entry_states(network: Network, windows: np.ndarray, owners: np.ndarray, tole
         in_order, entered, numbers = windows[order, order], entries[side, order], np.arange(len(owners))
         is_first = np.diff(owners[order], prepend=-1, append=-1) != 0
         places = numbers - np.maximum.accumulate(numbers * is_first[:-1])
-        is_stale, phases = ~is_first[1:], cycle(range(_PHASES))
+        is_stale, sweeps = ~is_first[1:], (_FIRST_PHASES << number for number in count())
+        in_turn = (places % phases == phase for phases in sweeps for phase in range(phases))
         while is_stale.any():
-            due = np.flatnonzero(is_stale & (places % _PHASES == next(phases)))
+            due = np.flatnonzero(is_stale & next(in_turn))
             state = entered[due]
             with np.errstate(over="ignore"):
                 for symbols in in_order.take(due, axis=1) if len(due) else ():
