@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS
@@ -13,8 +13,9 @@ from cropledger.operators.requests import refused_requests, validate_requests
 from cropledger.plans.download.requests import harvest_tasks
 from cropledger.scope import Scope
 from cropledger.session import fresh_folder, materialize, run_together
-from cropledger.sources.output import Output
+from cropledger.sources.output import Counts, Output
 from cropledger.sources.rules import read_crop_markers
+from cropledger.sources.stored_table import by_report_months
 from cropledger.sources.tables import read_table
 
 DOWNLOADS, OUTCOMES = "task_downloads", "task_outcomes"
@@ -22,6 +23,9 @@ DOWNLOADS, OUTCOMES = "task_downloads", "task_outcomes"
 # The store of saves is two tables, both addressed by series and saved path.
 SECTIONS, WORKSHEETS = "saved_sections", "saved_worksheets"
 
+# So many saves fill a Parquet file of a useful size. A run rewrites each partition that it saves into.
+SAVES_PER_PARTITION = 100_000
+
 # Unless told otherwise, a refresh shows the effect of the fetches from this instant on.
 REFRESH_CUTOFF = datetime(2026, 2, 15, tzinfo=UTC)
 
@@ -61,6 +65,7 @@ class DownloadRun:
     """One run of the download job. A run that is opened again skips the stages it has finished.
 
     A save replaces the earlier one of its series and path, and the outcomes those within the scope.
+    The run that creates the store lays it out for its number of series, see :func:`months_per_partition`.
     """
 
     def __init__(self, harvest: Harvest, output: Output):
@@ -81,8 +86,10 @@ class DownloadRun:
     def locate_downloads(self) -> None:
         """Fix which download each task uses, so that a restart goes on with the same ones."""
 
-        def locate() -> None:
-            self._own_tables.write(DOWNLOADS, self._harvest.located())
+        def locate() -> Counts:
+            written, series = Observation(), F.approx_count_distinct("series_id").alias("approx_series")
+            self._own_tables.write(DOWNLOADS, self._harvest.located().observe(written, series))
+            return written.get
 
         self._output.stage(DOWNLOADS, locate)
 
@@ -113,11 +120,21 @@ class DownloadRun:
     def _save(self, table: str, saves: Callable[[], DataFrame]) -> None:
         def merge() -> None:
             batch = saves().withColumn("run_id", F.lit(self._output.run_id))
-            self._output.stored_table(table).merge(batch, outcomes.replace_saves)
+            months = months_per_partition(self._output.stage_counts(DOWNLOADS).get("approx_series", 0))
+            self._output.stored_table(table, by_report_months(months)).merge(batch, outcomes.replace_saves)
 
         self._output.stage(table, merge)
 
 
+def months_per_partition(series: int) -> int:
+    """How many report months of saves share a partition in a store for so many ``series``.
+
+    A large store has a partition per month, so a monthly run neither reads nor rewrites another
+    month. A small one keeps up to a year together, which spares it hundreds of tiny files.
+    """
+    return next((months for months in (12, 6, 3) if months * series * len(CROPS) <= SAVES_PER_PARTITION), 1)
+
+
 def harvest_reports(
     spark: SparkSession,
     data_dir: str,

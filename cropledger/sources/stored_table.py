@@ -25,6 +25,11 @@ SERIES_BUCKETS = 16
 MAX_FOLDERS_PER_PARTITION = 32
 
 
+def by_report_months(months: int) -> str:
+    """Partition by periods of so many report months. With 12, a partition's number is its year."""
+    return f"floor((12 * year(report_month) + month(report_month) - 1) / {months:d})"
+
+
 def by_utc_week(instant: str) -> str:
     """Partition by seven-day periods; neighbouring periods have neighbouring numbers."""
     return f"floor(unix_seconds({instant}) / 604800)"

@@ -1,6 +1,10 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from cropledger.plans.crawl.chain import STAGES, Crawl, crawl_to_reconciliation
+from cropledger.plans.download import harvest
 from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, fetch_backlog, harvest_reports
 from cropledger.scope import Scope
 from cropledger.sources.output import Output
@@ -108,3 +112,26 @@ def test_a_restarted_crawl_keeps_its_finished_stages_and_records_counts(spark, d
 def test_a_senseless_scope_is_refused(scope):
     with pytest.raises(ValueError):
         Scope(**scope)
+
+
+def test_the_periods_of_a_store_shorten_as_its_series_grow():
+    assert [harvest.months_per_partition(series) for series in (0, 2000, 5000, 10_000, 10**9)] == [12, 12, 6, 3, 1]
+
+
+@pytest.mark.parametrize(("saves_per_partition", "rewritten"), [(3, 1), (9, 3), (36, 4)])
+def test_a_monthly_run_rewrites_only_its_period(spark, data_dir, out_dir, monkeypatch, saves_per_partition, rewritten):
+    months = ["2019-12", "2020-01", "2020-02", "2020-03", "2020-04"]
+    land(data_dir, "harvest_requests", [request(months[0], months[-1])])
+    land(data_dir, "listing_pages", [page(name, "latest.txt") for name in months])
+    land(data_dir, "report_files", [download("latest.txt", REPORT, file_id=1)])
+    with monkeypatch.context() as first_run:
+        first_run.setattr(harvest, "SAVES_PER_PARTITION", saves_per_partition)
+        harvest_reports(spark, data_dir, out_dir)
+    before = set(Path(out_dir, SECTIONS).rglob("*.parquet"))
+
+    land(data_dir, "report_files", [download("latest.txt", REPORT, file_id=2, fetched_at=at(1))])
+    harvest_reports(spark, data_dir, out_dir, start=month("2020-02"), end=month("2020-02"))
+    written = set(Path(out_dir, SECTIONS).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == rewritten
+    saves = Output(spark, out_dir).stored_table(SECTIONS).read()
+    assert picked(saves, "report_month", "file_id") == list(zip(map(month, months), [1, 1, 2, 1, 1], strict=True))
