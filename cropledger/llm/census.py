@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cropledger.llm.arrays import Groups, pack, unpack
+from cropledger.llm.frames import needed_tasks, text_bytes
 
 # A chunk writes to every bucket. To keep dozens of keys in each message, it grows with the square
 # root of the corpus, within these bounds. A task needs some thirty times its chunk in memory.
@@ -106,16 +107,16 @@ class Census:
     """Plans a series of questions over the rows of ``docs`` that have a ``doc_id``.
 
     All of them belong to one plan, in which Spark shuffles the texts once and reads that shuffle again.
-    The columns ``carry`` travel with them.
+    The columns ``carry`` travel with them. The tasks of every shuffle grow in number with the corpus.
     """
 
     def __init__(self, docs: DataFrame, chunk_bytes: int | None = None, carry: Sequence[str] = ()):
         named = docs.select(F.col("doc_id").cast("bigint"), "text", *carry).where("doc_id IS NOT NULL")
-        size = named.agg(F.expr("sum(coalesce(octet_length(text), 0) + 16L)")).first()[0] or 0
-        cores = docs.sparkSession.sparkContext.defaultParallelism
+        size, cores = text_bytes(named), docs.sparkSession.sparkContext.defaultParallelism
         chunk_bytes = chunk_bytes or int(np.clip(10 * math.sqrt(size), *CHUNK_BYTES))
         chunks = max(2 * cores, math.ceil(size / chunk_bytes))
         self._buckets = max(2 * cores, chunks // _CHUNKS_PER_BUCKET)
+        self._tasks = needed_tasks(docs.sparkSession, size)
         self._docs = named.withColumn("chunk", F.expr(f"pmod(xxhash64(doc_id), {chunks})"))
         self._replies: DataFrame | None = None
 
@@ -131,14 +132,17 @@ class Census:
             answers = same.spread(question.answer(totals).astype(question.value_type))
             return messages.select(["chunk", "bucket"]).append_column("values", pack(answers, offsets))
 
-        self._replies = self.finish(work, _MESSAGE_SCHEMA).groupBy("bucket").applyInArrow(answer, _REPLY_SCHEMA)
+        self._replies = self._grouped(self.finish(work, _MESSAGE_SCHEMA), "bucket").applyInArrow(answer, _REPLY_SCHEMA)
 
     def finish(self, work: Callable[[Chunk], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each chunk and the replies to its last question."""
         buckets = self._buckets
         # Fresh column ids keep this use of the chunks apart from those that the replies stem from.
-        chunks = self._docs.toDF(*self._docs.columns).groupBy("chunk")
+        chunks = self._grouped(self._docs.toDF(*self._docs.columns), "chunk")
         if self._replies is None:
             return chunks.applyInArrow(lambda docs: work(Chunk(docs, None, buckets)), schema)
-        both = chunks.cogroup(self._replies.groupBy("chunk"))
+        both = chunks.cogroup(self._grouped(self._replies, "chunk"))
         return both.applyInArrow(lambda docs, replies: work(Chunk(docs, replies, buckets)), schema)
+
+    def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        return (rows.repartition(self._tasks, key) if self._tasks else rows).groupBy(key)

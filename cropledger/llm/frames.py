@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, TypeVar
 
@@ -20,6 +21,9 @@ PIECE_BYTES = 512 * 1024
 BATCH_BYTES = 4 * PIECE_BYTES
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A shuffle hands a task about so much text at most, however few partitions the session asks for.
+TASK_BYTES = 128 * 1024**2
+
 # A label column with more values than this is taken to be a mistake, since the classes go into the model.
 MAX_CLASSES = 1000
 
@@ -32,6 +36,17 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with 16 bytes for each row."""
+    return docs.agg(F.expr("sum(coalesce(octet_length(text), 0) + 16L)")).first()[0] or 0
+
+
+def needed_tasks(spark: SparkSession, size: int) -> int | None:
+    """The tasks that a shuffle of ``size`` bytes of text calls for; None if the session's partitions are enough."""
+    tasks = math.ceil(size / TASK_BYTES)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def per_text(compute: Callable[..., Mapping[str, Any]], schema: str) -> Callable[..., Column]:
     """Make a column function of ``compute``, which maps some texts to the fields of ``schema``.
 

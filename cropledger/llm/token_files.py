@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cropledger.llm import simple8b
 from cropledger.llm.arrays import offsets_of, pack, slices_of
-from cropledger.llm.frames import PIECE_BYTES, limit_batches, once_per_worker
+from cropledger.llm.frames import PIECE_BYTES, limit_batches, needed_tasks, once_per_worker, text_bytes
 from cropledger.llm.tokenizing import TextEncoder, WordEncoder, works_by_word
 from cropledger.session import materialize
 from cropledger.sources.files import TaskFolder
@@ -102,7 +102,9 @@ def write_token_files(
             start += int(file.doc_offsets[-1])
 
     named = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    ordered = named.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    tasks = needed_tasks(spark, text_bytes(named))
+    in_ranges = named.repartitionByRange(tasks, "doc_id") if tasks else named.repartitionByRange("doc_id")
+    ordered = in_ranges.sortWithinPartitions("doc_id", "text")
     _with_corpus_starts(materialize(ordered.mapInArrow(write, _RECEIPT_SCHEMA))).write.parquet(f"{folder}/manifest")
 
 
