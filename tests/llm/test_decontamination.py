@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,32 @@ def test_either_table_may_be_empty(spark):
     no_items = spark.createDataFrame([], SCHEMAS["benchmark"])
     assert picked(find_contamination(documents(spark, ["a b"]), no_items), "n_words", "n_hit") == [(2, 0)]
     assert decontaminate(documents(spark, []), no_items).isEmpty()
+
+
+def test_a_hundred_thousand_items_are_matched_without_storing_the_texts_again(spark, monkeypatch):
+    draw, vocabulary = random.Random(0), prose("vocabulary", 5000)
+    items = [draw.choices(vocabulary, k=draw.randint(10, 18)) for _ in range(100_000)]
+    leaks = [draw.choice(items)[draw.randrange(4) :] for _ in range(300)]
+    texts = [draw.choices(vocabulary, k=draw.randrange(400)) + leak + draw.choice(leaks) for leak in leaks]
+    owners = defaultdict(set)
+    for number, item in enumerate(items):
+        for start in range(max(len(item) - 12, 1)):
+            owners[tuple(item[start : start + 13])].add(str(number))
+
+    def looked_up(words: list[str]) -> tuple[int, list[str]]:
+        windows = ((start, tuple(words[start : start + n])) for start in range(len(words)) for n in range(10, 14))
+        hits = [(start, window) for start, window in windows if window in owners]
+        covered = {start + shift for start, window in hits for shift in range(len(window))}
+        return len(covered), sorted({item for _, window in hits for item in owners[window]})
+
+    store, stored_columns = decontamination.materialize, set()
+
+    def noting_columns(rows):
+        stored_columns.update(rows.columns)
+        return store(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", noting_columns)
+    benchmark = store(documents(spark, [" ".join(item) for item in items]).withColumnRenamed("doc_id", "item_id"))
+    hits = find_contamination(documents(spark, [" ".join(words) for words in texts]), benchmark)
+    assert picked(hits, "doc_id", "n_hit", "item_ids") == [(n, *looked_up(words)) for n, words in enumerate(texts)]
+    assert "ngram" in stored_columns and "text" not in stored_columns
