@@ -52,13 +52,17 @@ def initial_network(classes: int, units: int, random: np.random.Generator) -> Ne
     return Network(*(weights.astype(np.float32) for weights in (inputs, recurrent, output, np.zeros(classes))))
 
 
-def entry_states(network: Network, windows: np.ndarray, owners: np.ndarray, tolerance: float) -> np.ndarray:
+def entry_states(
+    network: Network, windows: np.ndarray, owners: np.ndarray, tolerance: float, scores: np.ndarray | None = None
+) -> np.ndarray:
     """The state with which each direction enters each window, when it reads those of one of ``owners`` in a row.
 
     To read a long text byte by byte would leave the batch empty. So windows are read in alternating
     phases, and again whenever the state handed to them has moved, until no seam is off by more than
     ``tolerance``. With 0 that is just the reading in a row. As states fade, few are read twice. Each
     sweep has twice the phases of the last, so even states that never fade take only logarithmically many.
+
+    ``scores``, by direction, position, class and window, receive the output of each window's last reading.
     """
     entries = np.zeros((2, len(owners), network.inputs.shape[-1]), network.inputs.dtype)
     for side, order in enumerate(_DIRECTIONS):
@@ -66,21 +70,39 @@ def entry_states(network: Network, windows: np.ndarray, owners: np.ndarray, tole
         in_order, entered, numbers = windows[order, order], entries[side, order], np.arange(len(owners))
         is_first = np.diff(owners[order], prepend=-1, append=-1) != 0
         places = numbers - np.maximum.accumulate(numbers * is_first[:-1])
-        is_stale, sweeps = ~is_first[1:], (_FIRST_PHASES << number for number in count())
+        is_stale, sweeps = ~is_first[1:] | (scores is not None), (_FIRST_PHASES << number for number in count())
         in_turn = (places % phases == phase for phases in sweeps for phase in range(phases))
+        readings, latest = [], np.full(len(owners), -1)
         while is_stale.any():
             due = np.flatnonzero(is_stale & next(in_turn))
-            state = entered[due]
+            state, outputs = entered[due], []
             with np.errstate(over="ignore"):
                 for symbols in in_order.take(due, axis=1) if len(due) else ():
                     state = _step(state, inputs.take(symbols, axis=1), state @ recurrent).after
-            has_moved = np.abs(state - entered[due + 1]).max(axis=1) > tolerance
+                    if scores is not None:
+                        outputs.append(network.output[side] @ state.T)
+            if outputs:
+                latest[due] = latest.max() + 1 + np.arange(len(due))
+                readings.append(outputs)
+            gaps = np.abs(state - entered[(due + 1) % len(owners)]).max(axis=1)
+            has_moved = (gaps > tolerance) & ~is_first[due + 1]
             following = due[has_moved] + 1
             entered[following] = state[has_moved]
-            is_stale[due], is_stale[following] = False, ~is_first[following + 1]
+            is_stale[due], is_stale[following] = False, ~is_first[following + 1] | (scores is not None)
+        for position, outputs in enumerate(zip(*readings, strict=True)):
+            scores[side, order][position] = np.hstack(outputs).take(latest[order], axis=1)
     return entries
 
 
+def label_texts(network: Network, windows: np.ndarray, owners: np.ndarray, tolerance: float) -> np.ndarray:
+    """What :func:`label_positions` gives after :func:`entry_states`, without reading all windows once more."""
+    scores = np.empty((2, len(windows), len(network.bias), len(owners)), network.bias.dtype)
+    entry_states(network, windows, owners, tolerance, scores)
+    scores[0] += scores[1]
+    scores[0] += network.bias[:, None]
+    return _probabilities(scores[0])
+
+
 def label_positions(
     network: Network, windows: np.ndarray, entries: np.ndarray | None = None, traces: tuple[list, list] | None = None
 ) -> np.ndarray:
@@ -101,10 +123,7 @@ def label_positions(
                 score += network.output[side] @ state.T
                 if traces:
                     traces[side].append(step)
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores.transpose(1, 0, 2)
+    return _probabilities(scores)
 
 
 def loss_and_gradient(
@@ -188,6 +207,13 @@ def _squash(exponents: np.ndarray, height: int) -> None:
     np.divide(height, exponents, out=exponents)
 
 
+def _probabilities(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores.transpose(1, 0, 2)
+
+
 def _unroll(recurrent: np.ndarray, steps: _Step, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Carry the states' gradients ``pulls`` back in time, to the gates' inputs and the recurrent weights."""
     before, update, reset, carried, candidate, _ = steps

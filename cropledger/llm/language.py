@@ -24,6 +24,8 @@ SEAM_TOLERANCE = 0.01
 # In training, errors are propagated back through so many bytes.
 TRAINING_WINDOW_BYTES = 64
 
+# Texts whose scores would be more than so many are first settled at their seams, and then labelled in batches.
+_SCORES_AT_ONCE = 4 * 1024**2
 _WINDOWS_AT_ONCE = 3000
 
 
@@ -77,8 +79,11 @@ class LanguageModel:
         return {"lang_spans": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(fields, ["start", "lang"]))}
 
     def _labelled(self, windows: np.ndarray, counts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        count = windows.shape[1]
-        entries = gru.entry_states(self.network, windows, np.repeat(np.arange(len(counts)), counts), SEAM_TOLERANCE)
+        count, owners = windows.shape[1], np.repeat(np.arange(len(counts)), counts)
+        if windows.size * len(self.languages) <= _SCORES_AT_ONCE:
+            yield slice(None), gru.label_texts(self.network, windows, owners, SEAM_TOLERANCE)
+            return
+        entries = gru.entry_states(self.network, windows, owners, SEAM_TOLERANCE)
         for batch in starmap(slice, pairwise(np.linspace(0, count, count // _WINDOWS_AT_ONCE + 2, dtype=int))):
             yield batch, gru.label_positions(self.network, windows[:, batch], entries[:, batch])
 

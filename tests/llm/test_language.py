@@ -77,6 +77,18 @@ def test_windows_with_carried_states_equal_a_reading_of_each_whole_text(toleranc
     assert np.abs(found - np.concatenate([read_byte_by_byte(network, text) for text in texts])).max() < error
 
 
+@pytest.mark.parametrize("tolerance", [0, SEAM_TOLERANCE])
+@pytest.mark.parametrize("lengths", [(300, 1, 0, 16, 17, 90), (5,), (0,)])
+def test_labels_taken_while_the_seams_settle_equal_those_of_a_second_reading(tolerance, lengths):
+    draw = np.random.default_rng(0)
+    network = gru.Network(*(weights.astype(np.float64) for weights in gru.initial_network(3, 4, draw)))
+    network.bias[:] = draw.normal(size=3)
+    windows, counts = _windows([draw.integers(97, 123, length, np.uint8).tobytes() for length in lengths], 16)
+    owners = np.repeat(np.arange(len(lengths)), counts)
+    expected = gru.label_positions(network, windows, gru.entry_states(network, windows, owners, tolerance))
+    np.testing.assert_allclose(gru.label_texts(network, windows, owners, tolerance), expected, atol=1e-12)
+
+
 def test_training_reads_every_byte_of_its_examples(monkeypatch):
     examples = [("aa", text_in("aa", 0, 3000).encode()), ("zz", text_in("zz", 1, 30).encode())]
     step, seen = gru.loss_and_gradient, set()
