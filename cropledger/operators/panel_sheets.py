@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, MONTH_KEY, PAIR_KEY, VALUE_COLUMNS
 from cropledger.functions import constant, evaluated_once
+from cropledger.functions.delimited import DELIMITERS, delimiter_in, is_unclosed, split_fields, unquoted
 from cropledger.functions.numbers import DECIMAL_PATTERN
 from cropledger.functions.spreadsheet import cell_address
 from cropledger.functions.text import trimmed
 from cropledger.operators.joins import join_summary
+from cropledger.sources.lines import BLOCK_KEY, block_index
 from cropledger.sources.workbooks import first_sheet
 
 PANEL_COLUMNS = ("time", *VALUE_COLUMNS)
-CSV_COLUMNS = (*PAIR_KEY, *PANEL_COLUMNS)
 
 # A month, with or without its first day and that day's midnight.
 _MONTH = r"(?U)\A\s*+([0-9]{4}-[0-9]{2})(?:-01(?:[ T]00:00(?::00(?:\.0+)?)?Z?)?)?\s*+\z"
 _NUMBER = rf"(?iU)\A\s*+({DECIMAL_PATTERN})\s*+\z"
 _BLANK = r"(?U)\A\s*+\z"
+_TIME_FIELD = rf'(?i)(?:\A|[{DELIMITERS}])"? *+time *+"?(?:[{DELIMITERS}]|\z)'
 _PLACE = ["path", *MONTH_KEY, "row_no"]
 
 
@@ -70,25 +72,65 @@ def workbook_text_rows(files: DataFrame) -> DataFrame:
 
 
 def csv_text_rows(lines: DataFrame) -> DataFrame:
-    """The text rows of lines with the fields ``CSV_COLUMNS`` and a ``surplus`` one, their ``path`` and ``path_crop``.
+    """The text rows of :func:`read_lines`, given each file's ``series_id``, ``crop`` and ``path_crop``.
 
-    Such files are read in parts, so a line has no number. A file without the header gives one row that says so.
+    The header is found and read as in a workbook, and the sign beside its ``time`` is the file's delimiter.
+    Columns ``series_id`` and ``crop`` go before what the path says. A file without a header gives one row
+    that says so. Lines meet their header block by block, so no task gets the whole of a large file.
     """
-    lines = lines.withColumn("is_header", F.array(*CSV_COLUMNS) == F.lit(list(CSV_COLUMNS)))
-    files = lines.groupBy("path", "path_crop").agg(F.expr("bool_or(is_header) AS is_panel"))
-    rows = join_summary(lines.where("NOT is_header"), files.where("is_panel").select("path"), ["path"]).selectExpr(
+
+    def columns_named(name: Column) -> Column:
+        places = F.expr("transform(names, (_, place) -> place)")
+        return F.filter(places, lambda place: F.get("names", place) == name)
+
+    def field_at(col_no: Column) -> Column:
+        return unquoted(F.get("fields", col_no))
+
+    names = F.transform(split_fields("header.line", F.col("delimiter")), lambda name: F.lower(trimmed(unquoted(name))))
+    layouts = (
+        block_index(lines, F.col("line").rlike(_TIME_FIELD))
+        .withColumn("delimiter", delimiter_in(F.regexp_extract("header.line", _TIME_FIELD, 0)))
+        .withColumn("names", evaluated_once(names))
+        .withColumn("found", evaluated_once(F.transform(constant(PANEL_COLUMNS, "array<string>"), columns_named)))
+        .selectExpr(
+            *BLOCK_KEY,
+            "shift",
+            "delimiter",
+            "IF(size(flatten(found)) > size(found[0]), header.line_no, NULL) AS header_no",
+            "size(names) AS width",
+            "transform(found, columns -> get(columns, 0)) AS col_nos",
+            "transform(found, columns -> size(columns)) AS counts",
+            *(f"int(nullif(array_position(names, '{name}'), 0)) - 1 AS {name}_at" for name in PAIR_KEY),
+        )
+    )
+    rows = (
+        lines.join(layouts, BLOCK_KEY)
+        .withColumn("line_no", F.col("line_id") + F.col("shift"))
+        .where("IF(header_no IS NULL, line_no = 1, line_no >= header_no)")
+        .withColumn("fields", evaluated_once(split_fields("line", F.col("delimiter"))))
+    )
+    # A stray delimiter, as in 1,012, shifts the values, and nothing tells from which one on.
+    problem = (
+        F.when(F.isnull("header_no"), "bad_header")
+        .when(F.exists("fields", is_unclosed), "unclosed_quote")
+        .when(F.size("fields") > F.col("width"), "too_many_fields")
+    )
+    pair = (
+        F.when(F.isnull(f"{name}_at"), F.col(name)).otherwise(trimmed(field_at(F.col(f"{name}_at")))).alias(name)
+        for name in PAIR_KEY
+    )
+    text_rows = rows.select(
         "path",
         "path_crop",
-        *PAIR_KEY,
-        # A stray comma, as in 1,012, shifts the values, and nothing tells from which one on.
-        "IF(surplus IS NULL, NULL, 'too_many_fields') AS problem",
-        "int(NULL) AS row_no",
-        f"sequence({len(PAIR_KEY)}, {len(CSV_COLUMNS) - 1}) AS col_nos",
-        f"array({', '.join(PANEL_COLUMNS)}) AS texts",
-        "CAST(NULL AS array<int>) AS header_counts",
+        *pair,
+        problem.alias("problem"),
+        F.col("line_no").try_cast("int").alias("row_no"),
+        "col_nos",
+        evaluated_once(F.transform("col_nos", field_at)).alias("texts"),
+        F.expr("IF(line_no = header_no, counts, NULL) AS header_counts"),
     )
-    foreign = files.where("NOT is_panel").selectExpr("path", "path_crop", "'bad_header' AS problem")
-    return rows.unionByName(foreign, allowMissingColumns=True)
+    # Exports that were joined into one file repeat their header.
+    return text_rows.where("problem IS NOT NULL OR header_counts IS NOT NULL OR NOT lower(trim(texts[0])) <=> 'time'")
 
 
 def read_rows(text_rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.domain import CROPS, MONTH_KEY, VALUE_COLUMNS
@@ -12,11 +12,12 @@ from cropledger.scope import Scope, crop_of_path
 from cropledger.session import materialize, run_together
 from cropledger.sources.files import dealt_by_size, list_files, with_content
 from cropledger.sources.filesystem import Folder
+from cropledger.sources.lines import read_lines
 from cropledger.sources.output import Output
 
 _ANY_CROP = "|".join(CROPS)
-_SERIES_OF_WORKBOOK = rf"/(-?\d+)(?:(?:/data/processed)?/(?:{_ANY_CROP}))?/[^/]*\z"
-_CROP_OF_WORKBOOK = rf"/({_ANY_CROP})_[^/]*\z"
+_SERIES_OF_FILE = rf"/(-?\d+)(?:(?:/data/processed)?/(?:{_ANY_CROP}))?/[^/]*\z"
+_CROP_OF_FILE = rf"/({_ANY_CROP})_[^/]*\z"
 
 
 def read_exported_panels(
@@ -26,20 +27,20 @@ def read_exported_panels(
 
     A workbook is called ``CROP_*.xlsx`` and lies in ``SERIES_ID``, ``SERIES_ID/CROP`` or
     ``SERIES_ID/data/processed/CROP``. Given a ``series_id``, all workbooks are that series', wherever
-    they lie. Files and folders that are named for other ``crops`` are not opened.
+    they lie. The same holds for a ``.csv`` file that has no columns for the series and the crop.
+    Files and folders that are named for other ``crops`` are not opened.
     """
     files = materialize(list_files(spark, folder, pattern, Scope(crops)))
-    series = F.regexp_extract("path", _SERIES_OF_WORKBOOK, 1) if series_id is None else F.lit(str(series_id))
-    workbooks = with_content(dealt_by_size(files.where("endswith(path, '.xlsx')")), folder).withColumns(
-        {
-            "series_id": series,
-            "crop": F.regexp_extract("path", _CROP_OF_WORKBOOK, 1),
-            "path_crop": crop_of_path("relative_path"),
-        }
-    )
+    pair_of_path = {
+        "series_id": F.regexp_extract("path", _SERIES_OF_FILE, 1) if series_id is None else F.lit(str(series_id)),
+        "crop": F.regexp_extract("path", _CROP_OF_FILE, 1),
+    }
+    workbooks = with_content(dealt_by_size(files.where("endswith(path, '.xlsx')")), folder)
+    workbooks = workbooks.withColumns(pair_of_path | {"path_crop": crop_of_path("relative_path")})
     text_rows = panel_sheets.workbook_text_rows(workbooks)
     if not files.where("endswith(path, '.csv')").isEmpty():
-        text_rows = text_rows.unionByName(panel_sheets.csv_text_rows(_csv_lines(spark, folder, crops)))
+        lines = _csv_lines(spark, folder, crops).withColumns(pair_of_path)
+        text_rows = text_rows.unionByName(panel_sheets.csv_text_rows(lines))
     return materialize(panel_sheets.read_rows(text_rows).where(F.isnull("crop") | F.col("crop").isin(*crops)))
 
 
@@ -87,10 +88,11 @@ def audit_panel_edits(
 
 
 def _csv_lines(spark: SparkSession, folder: str, crops: Sequence[str]) -> DataFrame:
-    """Every line's fields as texts. The test of the path reaches Spark's listing, so other crops' files stay shut."""
-    reader = spark.read.schema(", ".join(f"{name} string" for name in (*panel_sheets.CSV_COLUMNS, "surplus")))
-    lines = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").csv(folder)
+    """The lines of the CSV files that are not named for other ``crops``, with their ``path_crop``."""
     levels = len(re.findall("[^/]+", Folder(spark, folder).path))
-    path_crop = crop_of_path(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{levels}}}", ""))
-    chosen = lines.where(path_crop.isNull() | path_crop.isin(*crops))
-    return chosen.withColumns({"path": F.col("_metadata.file_path"), "path_crop": path_crop})
+
+    def path_crop(path: Column) -> Column:
+        return crop_of_path(F.regexp_replace(path, rf"\A(?:[^/]++/++){{{levels}}}", ""))
+
+    lines = read_lines(spark, folder, "*.csv", lambda path: path_crop(path).isNull() | path_crop(path).isin(*crops))
+    return lines.withColumn("path_crop", path_crop(F.col("path")))
