@@ -18,7 +18,7 @@ from cropledger.operators.measures import measures_of_saves
 from cropledger.operators.panel import PANEL_SCHEMA
 from cropledger.plans.compare.annual import annual_of_stored_panel
 from cropledger.plans.compare.verification import verify_annual
-from cropledger.plans.download.harvest import SECTIONS, WORKSHEETS, DownloadRun, Harvest
+from cropledger.plans.download.harvest import OUTCOMES, SECTIONS, WORKSHEETS, DownloadRun, Harvest
 from cropledger.plans.parse.build import publish_panel
 from cropledger.scope import Scope
 from cropledger.sources.output import Counts, Output
@@ -61,22 +61,27 @@ class Crawl:
 
     def _check_requests(self) -> Counts:
         self._download.check_requests()
-        return _count(self._harvest.requests(), "problem IS NOT NULL")
+        return self._harvest.requests().selectExpr("count(*) AS rows", "count(problem) AS rejects").first().asDict()
 
     def _save_reports(self) -> Counts:
-        return _count(self._download.finish(), "saved_path IS NULL AND status <> 'known_missing'")
+        self._download.finish()
+        return self._output.stage_counts(OUTCOMES)
 
     def _build_panel(self) -> Counts:
-        panel = publish_panel(self._parse_saves(), self._results, self._crops)
-        return {"rows": panel.count(), "rejects": self._written("parse_rejects", "crop string").count()}
+        with self._results.counting("monthly_panel") as panel, self._results.counting("parse_rejects") as rejects:
+            publish_panel(self._parse_saves(), self._results, self._crops)
+        return {"rows": panel["rows"], "rejects": rejects["rows"]}
 
     def _derive_annual(self) -> Counts:
-        annual = annual_of_stored_panel(self._results, self._crops)
-        return _count(annual, "coalesce(planted_area, harvested_area, yield) IS NULL")
+        is_empty = F.expr("coalesce(planted_area, harvested_area, yield) IS NULL")
+        with self._results.counting("annual_final", rejects=is_empty) as counts:
+            annual_of_stored_panel(self._results, self._crops)
+        return counts
 
     def _verify(self) -> Counts:
-        verdicts = verify_annual(self.annual(), self._data_dir, self._results, self._crops)
-        return _count(verdicts, "verdict = 'mismatch'")
+        with self._results.counting("reconciliation", rejects=F.col("verdict") == "mismatch") as counts:
+            verify_annual(self.annual(), self._data_dir, self._results, self._crops)
+        return counts
 
     def _parse_saves(self) -> DataFrame:
         """The measures of this run's saves, and the hand-entered ones of the pairs that it worked on."""
@@ -120,7 +125,3 @@ def crawl_to_reconciliation(
     crawl = Crawl(data_dir, Output(spark, out_dir, run_id), scope)
     crawl.run()
     return reconcile.with_verdict_counts(crawl.annual(), crawl.reconciliation())
-
-
-def _count(table: DataFrame, is_reject: str) -> Counts:
-    return table.selectExpr("count(*) AS rows", f"count_if({is_reject}) AS rejects").first().asDict()

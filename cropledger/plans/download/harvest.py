@@ -109,13 +109,16 @@ class DownloadRun:
         """The rows that this run has put into one of the store's tables."""
         return self._output.stored_table(table).read().where(F.col("run_id") == self._output.run_id)
 
-    def _record_outcomes(self) -> None:
+    def _record_outcomes(self) -> Counts:
         scope = self._harvest.scope
         settled = outcomes.settle_tasks(self.located(), self.own_saves(SECTIONS))
         if scope.period and self._output.has(OUTCOMES):
             earlier = self._output.read(OUTCOMES, outcomes.OUTCOME_SCHEMA)
             settled = settled.unionByName(earlier.where(~scope.covers_task()))
-        self._output.write_crops(OUTCOMES, settled, scope.crops)
+        has_failed = F.expr("saved_path IS NULL AND status <> 'known_missing'")
+        with self._output.counting(OUTCOMES, rows=scope.covers_task(), rejects=scope.covers_task() & has_failed) as own:
+            self._output.write_crops(OUTCOMES, settled, scope.crops)
+        return own
 
     def _save(self, table: str, saves: Callable[[], DataFrame]) -> None:
         def merge() -> None:

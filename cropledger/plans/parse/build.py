@@ -96,8 +96,9 @@ def publish_panel(measures: DataFrame, output: Output, crops: Sequence[str] = CR
     that had several origins or are empty without a known cause. All four are replaced for ``crops``,
     also where a crop now has no rows, and stay as they are for the others.
     """
-    measures = output.write_crops("parsed_measures", measures, crops)
-    buckets = _panel_buckets(measures, output, crops)
+    with output.counting("parsed_measures") as parsed:
+        measures = output.write_crops("parsed_measures", measures, crops)
+    buckets = _panel_buckets(parsed["rows"], output, crops)
     panel, _ = run_together(
         output.spark,
         lambda: output.write_bucketed("monthly_panel", assemble_panel(widen(measures, buckets)), buckets, crops),
@@ -113,9 +114,9 @@ def publish_panel(measures: DataFrame, output: Output, crops: Sequence[str] = CR
     return panel
 
 
-def _panel_buckets(measures: DataFrame, output: Output, crops: Sequence[str]) -> Buckets:
+def _panel_buckets(measure_count: int, output: Output, crops: Sequence[str]) -> Buckets:
     """The buckets of the crops that stay, so that all lie alike; without any, as many as the size calls for."""
     staying = output.layouts("monthly_panel", [crop for crop in CROPS if crop not in crops])
     if staying:
         return max(staying.values())
-    return buckets_for(output.spark, "series_id", measures.count(), MEASURES_PER_BUCKET)
+    return buckets_for(output.spark, "series_id", measure_count, MEASURES_PER_BUCKET)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ class Output:
         self.spark = spark
         self.run_id = run_id or uuid.uuid4().hex
         self._folder = Folder(spark, out_dir or fresh_folder(spark))
+        self._to_count: dict[str, tuple[Observation, list[Column]]] = {}
 
     def path(self, name: str) -> str:
         """The full address of the table or subfolder called ``name``."""
@@ -64,12 +65,28 @@ class Output:
                 self._folder.move(f"_drafts/{change}/{folder}", folder)
         self._folder.create(name)
 
+    @contextmanager
+    def counting(self, name: str, **tests: Column) -> Iterator[Counts]:
+        """Count the ``rows`` that the block writes to the table ``name``, and those that pass each of ``tests``.
+
+        The tasks count as they write, so the table is not read again. The counts are there once the block ends.
+        """
+        tests, observed = {"rows": F.lit(True), **tests}, Observation()
+        counts = dict.fromkeys(tests, 0)
+        self._to_count[name] = observed, [F.count_if(test).alias(label) for label, test in tests.items()]
+        try:
+            yield counts
+        finally:
+            was_written = self._to_count.pop(name, None) is None
+        if was_written:
+            counts.update(observed.get)
+
     def write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), parts: Sequence[str] | None = None
     ) -> DataFrame:
         """Write ``rows`` as a Parquet table in place of an earlier one, or of its ``parts``; return the table."""
         with self.replacing(name, parts) as folder:
-            rows.write.parquet(folder, partitionBy=list(partition_by))
+            self._counted(name, rows).write.parquet(folder, partitionBy=list(partition_by))
         return self.read(name, rows.schema)
 
     def write_crops(self, name: str, rows: DataFrame, crops: Sequence[str] = CROPS) -> DataFrame:
@@ -90,7 +107,8 @@ class Output:
         """
         chosen = checked_crops(crops)
         with self.replacing(name, [f"crop={crop}" for crop in chosen]) as folder:
-            buckets.write(rows.where(F.col("crop").isin(chosen)), folder, ["crop"], then_by=["report_month"])
+            own = self._counted(name, rows.where(F.col("crop").isin(chosen)))
+            buckets.write(own, folder, ["crop"], then_by=["report_month"])
             draft = Folder(self.spark, folder)
             for part in draft.names(""):
                 draft.add_record(f"{part}/{_LAYOUT}", buckets._asdict())
@@ -146,5 +164,11 @@ class Output:
         """The counts of a stage that this run has finished, else None."""
         return self._folder.read_record(self._stage_record(name))
 
+    def _counted(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in self._to_count:
+            return rows
+        observed, counts = self._to_count.pop(name)
+        return rows.observe(observed, *counts)
+
     def _stage_record(self, name: str) -> str:
         return f"runs/{self.run_id}/{name}.json"
