@@ -66,7 +66,6 @@ def entry_states(
     """
     entries = np.zeros((2, len(owners), network.inputs.shape[-1]), network.inputs.dtype)
     for side, order in enumerate(_DIRECTIONS):
-        inputs, recurrent = network.inputs[side] * _EXPONENTS, network.recurrent[side] * _EXPONENTS
         in_order, entered, numbers = windows[order, order], entries[side, order], np.arange(len(owners))
         is_first = np.diff(owners[order], prepend=-1, append=-1) != 0
         places = numbers - np.maximum.accumulate(numbers * is_first[:-1])
@@ -75,13 +74,11 @@ def entry_states(
         readings, latest = [], np.full(len(owners), -1)
         while is_stale.any():
             due = np.flatnonzero(is_stale & next(in_turn))
-            state, outputs = entered[due], []
-            with np.errstate(over="ignore"):
-                for symbols in in_order.take(due, axis=1) if len(due) else ():
-                    state = _step(state, inputs.take(symbols, axis=1), state @ recurrent).after
-                    if scores is not None:
-                        outputs.append(network.output[side] @ state.T)
-            if outputs:
+            if not len(due):
+                continue
+            outputs = None if scores is None else np.empty((*scores.shape[1:3], len(due)), scores.dtype)
+            state = _read(network, side, in_order.take(due, axis=1), entered[due], outputs)
+            if scores is not None:
                 latest[due] = latest.max() + 1 + np.arange(len(due))
                 readings.append(outputs)
             gaps = np.abs(state - entered[(due + 1) % len(owners)]).max(axis=1)
@@ -89,8 +86,8 @@ def entry_states(
             following = due[has_moved] + 1
             entered[following] = state[has_moved]
             is_stale[due], is_stale[following] = False, ~is_first[following + 1] | (scores is not None)
-        for position, outputs in enumerate(zip(*readings, strict=True)):
-            scores[side, order][position] = np.hstack(outputs).take(latest[order], axis=1)
+        if readings:
+            np.concatenate([outputs[order] for outputs in readings], 2).take(latest[order], 2, scores[side], "clip")
     return entries
 
 
@@ -187,6 +184,33 @@ def train(streams: Sequence[np.ndarray], width: int, units: int, steps: int, bat
     return network
 
 
+def _read(network: Network, side: int, windows: np.ndarray, state: np.ndarray, scores: np.ndarray | None) -> np.ndarray:
+    """Advance ``state`` through ``windows`` in one direction, and fill in the ``scores`` of each position.
+
+    It computes what :func:`_step` does, but keeps nothing for training and so works within two buffers.
+    A gate is held as 1 + tanh(x / 2), which is twice the sigmoid.
+    """
+    inputs, recurrent = network.inputs[side] * _EXPONENTS / -2, network.recurrent[side] / 2
+    parts, carried = np.empty((2, 3, *state.shape), state.dtype)
+    (update, reset, candidate), gates, output = parts, parts[:_CANDIDATE], network.output[side]
+    for position, symbols in enumerate(windows):
+        inputs.take(symbols, 1, parts, "clip")
+        np.matmul(state, recurrent, out=carried)
+        gates += carried[:_CANDIDATE]
+        np.tanh(gates, out=gates)
+        gates += 1
+        reset *= carried[_CANDIDATE]
+        candidate += reset
+        np.tanh(candidate, out=candidate)
+        candidate -= state
+        candidate *= update
+        candidate *= 0.5
+        state += candidate
+        if scores is not None:
+            np.matmul(output, state.T, out=scores[position])
+    return state
+
+
 def _step(state: np.ndarray, gates: np.ndarray, carried: np.ndarray) -> _Step:
     """Advance by one byte. ``gates`` and ``carried`` are the byte's and the state's parts of the three exponents."""
     update, reset, candidate = gates
