@@ -10,16 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.domain import CROPS
 from cropledger.jobs import JOBS
+from cropledger.operators.corrections import EDIT_SCHEMA
 from cropledger.operators.outcomes import tally_statuses
 from cropledger.operators.panel import PANEL_SCHEMA
 from cropledger.operators.reconcile import score
-from cropledger.plans.compare.verification import compare_exported_panels, compare_refreshed, compare_with_published
+from cropledger.plans.compare.verification import (
+    compare_corrected,
+    compare_exported_panels,
+    compare_refreshed,
+    compare_with_published,
+)
 from cropledger.plans.crawl.chain import crawl_to_reconciliation
 from cropledger.plans.download.harvest import harvest_reports
 from cropledger.plans.panel.checks import read_current_rows
+from cropledger.plans.panel.corrections import carry_corrections
 from cropledger.plans.panel.imports import audit_panel_edits
 from cropledger.plans.parse.build import build_monthly_panel, parse_raw_folder, parse_store
-from cropledger.plans.parse.refresh import refresh_raw_folder
+from cropledger.plans.parse.refresh import RawFolderStore, refresh_raw_folder
 from cropledger.scope import Scope
 from cropledger.session import build_session
 from cropledger.sources.output import Output
@@ -69,20 +76,33 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return files.groupBy("crop", "change_kind").count().orderBy("crop", "change_kind")
 
 
-def _audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _stored_panel(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.from_output:
-        stored = Output(spark, arguments.out_dir).read("monthly_panel", PANEL_SCHEMA)
-    else:
-        stored = read_current_rows(spark, arguments.data_dir)
+        return Output(spark, arguments.out_dir).read("monthly_panel", PANEL_SCHEMA)
+    if arguments.from_refresh:
+        return RawFolderStore(Output(spark, arguments.out_dir)).panel()
+    return read_current_rows(spark, arguments.data_dir)
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    stored = _stored_panel(spark, arguments)
     return audit_panel_edits(stored, arguments.folder, arguments.out_dir, arguments.crops, arguments.series_id)
 
 
+def _correct(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    panel, edits = _stored_panel(spark, arguments), Output(spark, arguments.out_dir).read("panel_edits", EDIT_SCHEMA)
+    outcomes = carry_corrections(panel, edits, arguments.out_dir, arguments.crops, arguments.edits_win)
+    return outcomes.groupBy("crop", "outcome").count().orderBy("crop", "outcome")
+
+
 def _compare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     data_dir, out_dir, crops = arguments.data_dir, arguments.out_dir, arguments.crops
     if arguments.from_folder:
         verdicts = compare_exported_panels(spark, data_dir, arguments.from_folder, out_dir, crops, arguments.series_id)
     elif arguments.from_refresh:
         verdicts = compare_refreshed(spark, data_dir, out_dir, crops)
+    elif arguments.from_corrected:
+        verdicts = compare_corrected(spark, data_dir, out_dir, crops)
     else:
         verdicts = compare_with_published(spark, data_dir, out_dir, crops, arguments.from_output)
     return score(verdicts).orderBy("crop", "statistic")
@@ -108,16 +128,17 @@ def _options() -> argparse.ArgumentParser:
     return argparse.ArgumentParser(add_help=False)
 
 
-def _add_sources(options: argparse.ArgumentParser, use_of_folder: str, with_refresh: bool = False) -> None:
+def _add_sources(options: argparse.ArgumentParser, use_of_folder: str, of_panels: bool = False) -> None:
     start = options.add_mutually_exclusive_group()
     start.add_argument("--from-output", action="store_true", help="start from what the step before wrote to out_dir")
     start.add_argument("--from-folder", metavar="DIR", help=use_of_folder)
-    if with_refresh:
+    if of_panels:
         start.add_argument("--from-refresh", action="store_true", help="start from what refresh keeps in out_dir")
+        start.add_argument("--from-corrected", action="store_true", help="start from what correct wrote to out_dir")
 
 
 def _parser() -> argparse.ArgumentParser:
-    job, folders, crops, period, restart, series, files, stored = (_options() for _ in range(8))
+    job, folders, crops, period, restart, series, files, stored, conflicts = (_options() for _ in range(9))
     job.add_argument("job", choices=JOBS, metavar="job", help="a name that the list command shows")
     folders.add_argument("data_dir", help="the folder of the input tables")
     folders.add_argument("out_dir", help="the folder for the tables and files that are written")
@@ -128,10 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     restart.add_argument("--run-id", default=uuid.uuid4().hex, help="the id of a stopped run to go on with")
     series.add_argument("--series-id", type=int, help="the folder holds just this series, and has no level for it")
     files.add_argument("folder", help="the folder of the raw files, or of the edited panels")
-    stored.add_argument("--from-output", action="store_true", help="compare with the panel that parse wrote to out_dir")
+    panel = stored.add_mutually_exclusive_group()
+    panel.add_argument("--from-output", action="store_true", help="use the panel that parse wrote to out_dir")
+    panel.add_argument("--from-refresh", action="store_true", help="use the panel that refresh keeps in out_dir")
+    conflicts.add_argument("--edits-win", action="store_true", help="keep an edit even if its cell was parsed anew")
     raw_source, panel_source = _options(), _options()
     _add_sources(raw_source, "parse the raw files found there")
-    _add_sources(panel_source, "compare the exported panels found there", with_refresh=True)
+    _add_sources(panel_source, "compare the exported panels found there", of_panels=True)
 
     parser = argparse.ArgumentParser(prog="cropledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -140,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         ("parse", _parse, [folders, crops, raw_source, series], "build the monthly panel from saved files"),
         ("refresh", _refresh, [folders, files, crops, period, series], "parse only what changed in a raw folder"),
         ("audit", _audit, [folders, files, crops, stored, series], "list the cells edited in exported panels"),
+        ("correct", _correct, [folders, crops, stored, conflicts], "carry the audited edits over to the present panel"),
         ("compare", _compare, [folders, crops, panel_source, series], "check annual figures against published ones"),
         ("crawl", _crawl, [folders, crops, period, restart], "download, parse and compare in one restartable run"),
         ("run", _run_job, [job, folders], "run any job and write its result"),

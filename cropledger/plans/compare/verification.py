@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cropledger.domain import CROPS
 from cropledger.operators import reconcile
 from cropledger.operators.annual import annual_figures
+from cropledger.operators.corrections import CORRECTED_SCHEMA
 from cropledger.plans.compare.annual import annual_of_stored_panel, derive_annual
+from cropledger.plans.panel.corrections import CORRECTED_PANEL
 from cropledger.plans.panel.imports import quarantine_panel_rows, read_exported_panels
 from cropledger.plans.parse.refresh import RawFolderStore
 from cropledger.sources.buckets import joining_in_place
@@ -48,6 +50,13 @@ def compare_refreshed(spark: SparkSession, data_dir: str, out_dir: str, crops: S
     return verify_annual(annual, data_dir, output, crops)
 
 
+def compare_corrected(spark: SparkSession, data_dir: str, out_dir: str, crops: Sequence[str] = CROPS) -> DataFrame:
+    """Like :func:`compare_with_published`, from the panel in ``out_dir`` that hand corrections were carried to."""
+    output = Output(spark, out_dir)
+    annual = output.write_crops("annual_final", annual_figures(output.read(CORRECTED_PANEL, CORRECTED_SCHEMA)), crops)
+    return verify_annual(annual, data_dir, output, crops)
+
+
 def compare_exported_panels(
     spark: SparkSession,
     data_dir: str,
