@@ -24,7 +24,7 @@ REPEAT_WINDOW = 5
 BASE_RULES = {"too_short": "n_words < 10", "repetitive": "100 * n_repeat_words > 20 * n_words"}
 RULES = BASE_RULES | {"symbol_heavy": "10 * n_symbols > n_words", "repeated_lines": "100 * n_dup_lines > 30 * n_lines"}
 
-# The prior weighs as much as so many documents, at the least and at the most.
+# Unless told otherwise, the prior weighs as much as so many documents, at the least and at the most.
 PRIOR_STRENGTHS = (2.0, 1000.0)
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -57,43 +57,54 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return measured.withColumns({"failed_rules": failed, "base_failed": F.expr(" OR ".join(BASE_RULES.values()))})
 
 
-def fit_prior(hosts: DataFrame) -> BetaPrior:
+def fit_prior(hosts: DataFrame, strengths: tuple[float, float] = PRIOR_STRENGTHS) -> BetaPrior:
     """Match a beta distribution to the hosts' failure rates, net of the noise of their sample sizes.
 
     Every host with two or more documents counts once, so a huge one doesn't set the norm. Where
-    the rates differ no more than chance explains, the prior has its greatest strength.
+    the rates differ no more than chance explains, the prior has the greater of the two ``strengths``.
     """
+    weakest, strongest = strengths
+    if not 0 <= weakest <= strongest < np.inf:
+        raise ValueError("the prior's strengths must be finite, in ascending order and not negative")
     moments = hosts.where("host_documents > 1").selectExpr(
         "avg(host_failures / host_documents)",
         "avg(host_failures / host_documents * (host_failures - 1) / (host_documents - 1))",
     )
     mean, mean_square = (moment or 0.0 for moment in moments.first())
-    variance, (weakest, strongest) = mean_square - mean**2, PRIOR_STRENGTHS
+    variance = mean_square - mean**2
     strength = mean * (1 - mean) / variance - 1 if variance > 0 else strongest
     return BetaPrior(mean, min(max(strength, weakest), strongest))
 
 
-def judge_hosts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
+def judge_hosts(
+    measured: DataFrame, max_failure_rate: float = 0.5, prior_strengths: tuple[float, float] = PRIOR_STRENGTHS
+) -> DataFrame:
     """A row per non-null ``host``: its failures by rule, its shrunk ``host_failure_rate`` and ``host_kept``."""
     by_rule = (F.count_if(F.array_contains("failed_rules", name)).alias(name) for name in RULES)
     totals = F.expr("count(*) AS host_documents"), F.expr("count_if(size(failed_rules) > 0) AS host_failures")
     hosts = materialize(measured.where("host IS NOT NULL").groupBy("host").agg(*totals, *by_rule))
-    prior = fit_prior(hosts)
+    prior = fit_prior(hosts, prior_strengths)
     rate = (F.col("host_failures") + prior.mean * prior.strength) / (F.col("host_documents") + prior.strength)
     return hosts.withColumns({"host_failure_rate": rate, "host_kept": rate <= max_failure_rate})
 
 
-def apply_host_rules(docs: DataFrame, address: str = "source", max_failure_rate: float = 0.5) -> DataFrame:
+def apply_host_rules(
+    docs: DataFrame,
+    address: str = "source",
+    max_failure_rate: float = 0.5,
+    prior_strengths: tuple[float, float] = PRIOR_STRENGTHS,
+) -> DataFrame:
     """For each row of ``docs``, its ``doc_id``, its measures, its host's verdict, and whether it is ``kept``.
 
     A document is kept unless it breaks a base rule or the shrunk failure rate of its host, taken
     from the column ``address``, exceeds ``max_failure_rate``. A document without a host answers
     only for itself. Repeated rows count each time, other columns are ignored, and an empty table
-    gives an empty result. The texts are read once and never shuffled.
+    gives an empty result. The texts are read once and never shuffled. ``prior_strengths`` are the
+    least and the most documents that the prior may weigh as much as.
     """
     hosted = docs.select("doc_id", "text", host_name(address).alias("host"))
     measured = materialize(measure_documents(hosted).drop("text"))
-    hosts = judge_hosts(measured, max_failure_rate).select("host", "host_failure_rate", "host_kept")
+    hosts = judge_hosts(measured, max_failure_rate, prior_strengths).select("host", "host_failure_rate", "host_kept")
     judged = join_summary(measured, hosts, ["host"], "left")
     return judged.withColumn("kept", F.expr("NOT base_failed AND coalesce(host_kept, true)"))
 

@@ -55,3 +55,11 @@ def test_a_large_bad_host_takes_its_good_page_along_but_a_small_one_does_not(spa
 
 def test_no_documents_give_no_rows(spark):
     assert apply_host_rules(documents(spark, [], source=[])).isEmpty()
+
+
+def test_a_stronger_prior_spares_a_small_host_that_a_weak_one_rejects(spark):
+    texts = ["short", "short", *(" ".join(prose(n, 20)) for n in range(12))]
+    docs = documents(spark, texts, source=["small"] * 2 + ["a", "b", "c"] * 4)
+    for strength, verdict in ((0.0, (1.0, False)), (6.0, (3.5 / 8, True))):
+        judged = apply_host_rules(docs, prior_strengths=(strength, strength)).where("host = 'small'")
+        assert picked(judged, "host_failure_rate", "host_kept") == [verdict] * 2
