@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,6 +17,8 @@ from cropledger.llm.arrays import offsets_of, pack, unpack
 from cropledger.llm.factorization import FeatureRows, Machine, fit_machine
 from cropledger.llm.frames import labelled_sample, per_text, with_fields
 from cropledger.llm.words import Words, byte_class
+from cropledger.operators.joins import join_summary
+from cropledger.sources.filesystem import Folder
 
 # Capitals, digits, sentence marks, other ASCII symbols, and white space.
 _BYTE_KINDS = [byte_class(kind) for kind in (rb"[A-Z]", rb"\d", rb"[.,;:?]", rb"[!-+\-/<=>@\[-`{-~]", rb"\s")]
@@ -53,6 +55,29 @@ class QualityClassifier:
         score = per_text(scored, "score double, predicted int")
         return with_fields(docs, score("text", *_metadata_hashes(docs, self.metadata)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new ``folder``: a row for each feature that it has learned, and then the rest."""
+        bias, weights, vectors = self.machine
+        used, rank = np.flatnonzero((weights != 0) | vectors.any(axis=1)), vectors.shape[1]
+        by_feature = pa.ListArray.from_arrays(np.arange(len(used) + 1) * rank, vectors[used].ravel())
+        learned = pa.table({"feature": used, "weight": weights[used], "vector": by_feature})
+        spark.createDataFrame(learned).coalesce(1).write.parquet(f"{folder}/features")
+        record = {"width": len(weights), "rank": rank, "bias": bias.tolist(), "metadata": self.metadata}
+        Folder(spark, folder).add_record("model.json", record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """The model that :meth:`save` has written, which gives the same scores to later corpora."""
+        record = Folder(spark, folder).read_record("model.json")
+        if record is None or record["width"] != _WIDTH:
+            raise ValueError(f"{folder} holds no complete model of these features")
+        learned = spark.read.parquet(f"{folder}/features").toArrow()
+        weights, vectors = (np.zeros(shape, np.float32) for shape in (_WIDTH, (_WIDTH, record["rank"])))
+        used = learned["feature"].to_numpy()
+        weights[used] = learned["weight"].to_numpy()
+        vectors[used] = learned["vector"].combine_chunks().flatten().to_numpy().reshape(len(used), record["rank"])
+        return cls(Machine(np.array(record["bias"], np.float32), weights, vectors), tuple(record["metadata"]))
+
 
 def train_quality_classifier(
     docs: DataFrame,
@@ -85,6 +110,30 @@ def train_quality_classifier(
     return QualityClassifier(fit_machine(rows, truth, _WIDTH, rank, epochs, penalty), tuple(metadata))
 
 
+def cutoff_report(scored: DataFrame, labels: DataFrame, steps: int = 100) -> DataFrame:
+    """What a filter on ``score`` would keep, at each ``cutoff`` among so many equal ``steps`` that has a score in it.
+
+    ``kept`` and ``kept_share`` count all rows from the cutoff on. ``precision`` and ``recall`` count those
+    in ``labels``, which should be held out from training, and are null without any. Rows without a score
+    are left out; labels count as in :func:`train_quality_classifier`, for each row of their ``doc_id``.
+    Only ids and steps are shuffled, and the running totals are taken over one row per step.
+    """
+    votes = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(quality = 0) AS bad"))
+    step = F.least(F.floor(F.round(F.col("score") * steps, 9)), F.lit(steps - 1)).alias("step")
+    judged = join_summary(scored.where("score IS NOT NULL").select("doc_id", step), votes, ["doc_id"], "left")
+    counts = F.count("*").alias("rows"), F.count_if("good").alias("good"), F.count_if("bad").alias("bad")
+    from_top = Window.orderBy(F.desc("step"))
+    everything = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept, good, bad = (F.sum(name).over(from_top) for name in ("rows", "good", "bad"))
+    return judged.groupBy("step").agg(*counts).select(
+        (F.col("step") / steps).alias("cutoff"),
+        kept.alias("kept"),
+        (kept / F.sum("rows").over(everything)).alias("kept_share"),
+        F.try_divide(good, good + bad).alias("precision"),
+        F.try_divide(good, F.sum("good").over(everything)).alias("recall"),
+    )
+
+
 def feature_rows(texts: pa.Array, *metadata: pa.Array | np.ndarray) -> FeatureRows:
     """The features of some texts, given a hash per text for each column of ``metadata``.
 

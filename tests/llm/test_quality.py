@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cropledger.llm.factorization import FeatureRows, Machine
-from cropledger.llm.quality import feature_rows, train_quality_classifier
+from cropledger.llm.quality import QualityClassifier, cutoff_report, feature_rows, train_quality_classifier
 from cropledger.llm.queries import quality_scores
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import land, picked
@@ -108,3 +108,29 @@ def test_without_examples_every_score_is_one_half(spark):
     classifier = train_quality_classifier(docs, labelled(spark, []))
     assert set(picked(classifier.score(docs), "score", "predicted")) == {(0.5, 1)}
     assert classifier.score(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("qualities", [[(3, 1), (4, 0), (7, 0)], []])
+def test_a_saved_model_comes_back_exactly(spark, out_dir, qualities):
+    docs = documents(spark, ODD_TEXTS, shelf=["a", None] * (len(ODD_TEXTS) // 2))
+    classifier = train_quality_classifier(docs, labelled(spark, qualities), ["shelf"])
+    with pytest.raises(ValueError):
+        QualityClassifier.load(spark, out_dir)
+    classifier.save(spark, out_dir)
+    loaded = QualityClassifier.load(spark, out_dir)
+    assert loaded.metadata == ("shelf",) and all(map(np.array_equal, loaded.machine, classifier.machine))
+
+
+def test_the_cutoff_report_equals_a_filter_at_each_cutoff(spark):
+    draw = random.Random(4)
+    scores = [(n, draw.randrange(101) / 100) for n in range(300)] + [(0, 1.0), (None, 0.29)]
+    truth = {n: int(draw.random() < score) for n, score in scores[:200]}
+    scored = with_clashes(spark.createDataFrame([*scores, (1, None)], "doc_id bigint, score double"), "step", "good")
+    labels = labelled(spark, [*truth.items(), *truth.items(), (None, 1), (250, None)])
+    report = cutoff_report(scored, labels).collect()
+    assert sorted(row.cutoff for row in report) == sorted({min(score, 0.99) for _, score in scores})
+    for cutoff, *found in report:
+        kept = [doc_id for doc_id, score in scores if score >= cutoff]
+        known, all_good = [truth[n] for n in kept if n in truth], sum(truth.get(n, 0) for n, _ in scores)
+        assert found == pytest.approx([len(kept), len(kept) / len(scores), np.mean(known), sum(known) / all_good])
+    assert cutoff_report(scored.limit(0), labels).collect() == []
