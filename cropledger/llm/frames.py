@@ -13,14 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cropledger.llm.arrays import slices_of
+from cropledger.session import BATCH_BYTES as BATCH_BYTES
+from cropledger.session import BATCH_SETTING as BATCH_SETTING
+from cropledger.session import limit_batches
 
 # So much text is handled at a time, which keeps the working arrays within the processor's cache.
 PIECE_BYTES = 512 * 1024
 
-# Spark holds several copies of an Arrow batch outside its heap, where no memory setting bounds them.
-BATCH_BYTES = 4 * PIECE_BYTES
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # A shuffle hands a task about so much text at most, however few partitions the session asks for.
 TASK_BYTES = 128 * 1024**2
 
@@ -30,12 +29,6 @@ MAX_CLASSES = 1000
 Built = TypeVar("Built")
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python ``BATCH_BYTES`` at a time, unless it has a limit of its own."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, with 16 bytes for each row."""
     return docs.agg(F.expr("sum(coalesce(octet_length(text), 0) + 16L)")).first()[0] or 0

@@ -17,7 +17,7 @@ from cropledger.functions.spreadsheet import cell_address
 from cropledger.functions.text import trimmed
 from cropledger.operators.joins import join_summary
 from cropledger.sources.lines import BLOCK_KEY, block_index
-from cropledger.sources.workbooks import first_sheet
+from cropledger.sources.workbooks import with_first_sheet
 
 PANEL_COLUMNS = ("time", *VALUE_COLUMNS)
 
@@ -48,7 +48,7 @@ def workbook_text_rows(files: DataFrame) -> DataFrame:
     file = ["path", "path_crop", *PAIR_KEY]
     positions = F.expr("transform(rows, (_, position) -> position)")
     sheets = (
-        files.select(*file, first_sheet("content").alias("sheet"))
+        with_first_sheet(files.select(*file, "content"))
         .select(*file, "sheet.*")
         .withColumn("header_at", evaluated_once(F.aggregate(positions, F.lit(None).cast("int"), first_header)))
         .withColumn("names", evaluated_once(names_in(F.get("rows", "header_at"))))

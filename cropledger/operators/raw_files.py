@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.domain import CROPS, MONTH_KEY
 from cropledger.operators.saved_files import FILE_KEY, named_reports
 from cropledger.scope import crop_of_path
-from cropledger.sources.workbooks import first_sheet
+from cropledger.sources.workbooks import with_first_sheet
 
 _SERIES_FOLDER = r"/(0|-?[1-9]\d*)(?:/data/raw)?"
 _REPORT_IN_CROP_FOLDER = rf"/(?<crop>{'|'.join(CROPS)})/\k<crop>_(?:19|20)\d\d_(?:0[1-9]|1[0-2])\.(?:txt|xls)\z"
@@ -64,7 +64,7 @@ def decoded_texts(texts: DataFrame) -> DataFrame:
 def first_sheet_cells(workbooks: DataFrame) -> DataFrame:
     """The filled cells of each workbook's first sheet, numbers as text, or one row with the file's ``problem``."""
     return (
-        workbooks.select("file_id", first_sheet("content").alias("sheet"))
+        with_first_sheet(workbooks.select("file_id", "content"))
         .selectExpr("file_id", "1 AS sheet_pos", "sheet.problem", "inline_outer(sheet.rows)")
         .selectExpr("* EXCEPT (col_nos, texts)", "inline_outer(arrays_zip(col_nos, texts)) AS (col_no, cell_text)")
         .where("row_no IS NOT NULL OR problem IS NOT NULL")

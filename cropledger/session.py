@@ -30,6 +30,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark and its Python workers hold several copies of an Arrow batch, where no memory setting bounds them.
+BATCH_BYTES = 2 * 1024**2
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. The jobs' results don't depend on them."""
@@ -37,6 +41,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python ``BATCH_BYTES`` at a time, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

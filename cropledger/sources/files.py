@@ -14,6 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from cropledger.scope import Scope
+from cropledger.session import BATCH_BYTES, limit_batches
 from cropledger.sources.filesystem import Folder
 
 # The entries of so many levels of a tree are dealt out; whoever gets a folder below them lists all of it.
@@ -21,7 +22,7 @@ _DEALT_LEVELS = 2
 _LISTING_SCHEMA = "path string, relative_path string, length bigint, modified bigint"
 _LISTING_TYPES = (pa.string(), pa.string(), pa.int64(), pa.int64())
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH, _BYTES_PER_TASK, _OPENING_COST_BYTES = 16 * 1024**2, 256 * 1024**2, 64 * 1024
+_BYTES_PER_TASK, _OPENING_COST_BYTES = 256 * 1024**2, 64 * 1024
 
 
 class Entry(NamedTuple):
@@ -82,6 +83,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
     Returns the rows without their content; an action on them does the writing.
     """
+    limit_batches(files.sparkSession)
     Folder(files.sparkSession, folder).create()
     target = TaskFolder(files.sparkSession, folder)
 
@@ -140,7 +142,7 @@ def with_content(files: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = _BYTES_PER_BATCH // (max(batch["length"].to_pylist()) + 1) + 1
+            step = BATCH_BYTES // (max(batch["length"].to_pylist()) + 1) + 1
             for rows in (batch.slice(first, step) for first in range(0, len(batch), step)):
                 yield rows.append_column("content", pa.array(map(content, rows["path"].to_pylist()), pa.binary()))
 

@@ -1,37 +1,39 @@
 """The first worksheet of a workbook, whatever its format and its state."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from cropledger.functions import ColumnOrName
+from cropledger.session import BATCH_BYTES, limit_batches
 from cropledger.sources import xls, xlsx_cells
 
 _SHEET_SCHEMA = "problem string, rows array<struct<row_no: int, col_nos: array<int>, texts: array<string>>>"
 
 # The size of the largest worksheet that either format can hold.
 _MAX_ROWS, _MAX_COLUMNS = 2**20, 2**14
+# What Arrow needs to hold even an empty sheet.
+_SHEET_COST_BYTES = 4096
 
 
-def first_sheet(content: ColumnOrName) -> Column:
-    """The ``rows`` of a workbook's first sheet in order, or the ``problem`` that keeps the file from being read.
+def with_first_sheet(files: DataFrame) -> DataFrame:
+    """Replace each ``content`` by its first ``sheet``: the ``rows`` in order, or the ``problem`` of a bad file.
 
     A row has its ``row_no`` from 1, and the ascending ``col_nos`` from 0 and the ``texts`` of its filled cells.
     Some programs save ``.xlsx`` content under an ``.xls`` name, so the first bytes decide on the format.
+    A sheet can be many times the size of its file, so sheets are handed on as soon as they fill a batch.
     """
-    fields = StructType.fromDDL(_SHEET_SCHEMA)
-    sheet_type = to_arrow_type(fields)
-
-    def read_first_sheets(files: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([sheet_or_problem(file.as_py())], sheet_type) for file in files])
-
-    return F.arrow_udf(read_first_sheets, fields)(content)
+    limit_batches(files.sparkSession)
+    sheet = StructType.fromDDL(_SHEET_SCHEMA)
+    schema = StructType([*files.drop("content").schema, StructField("sheet", sheet)])
+    return files.mapInArrow(partial(_read_batches, to_arrow_type(sheet)), schema)
 
 
 def sheet_or_problem(content: bytes | None) -> dict:
-    """:func:`first_sheet` for one file. No content makes it fail."""
+    """:func:`with_first_sheet` for one file. No content makes it fail."""
     if content is None:
         return {"problem": "not_opened"}
     rows: dict[int, dict[int, str]] = {}
@@ -48,3 +50,14 @@ def sheet_or_problem(content: bytes | None) -> dict:
         # The zip, compression and XML layers each report damage through several unrelated kinds of error.
         return {"problem": "damaged"}
     return {"rows": [(row_no, list(cells), list(cells.values())) for row_no, cells in rows.items()]}
+
+
+def _read_batches(sheet_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files, sheets, size = batch.drop_columns("content"), [], 0
+        for done, content in enumerate(batch["content"], start=1):
+            sheets.append(pa.array([sheet_or_problem(content.as_py())], sheet_type))
+            size += sheets[-1].get_total_buffer_size() + _SHEET_COST_BYTES
+            if size >= BATCH_BYTES or done == len(batch):
+                yield files[done - len(sheets) : done].append_column("sheet", pa.concat_arrays(sheets))
+                sheets, size = [], 0
