@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from cropledger.functions.spreadsheet import column_letters
 from cropledger.sources.rules import CropMarker
 
+# A task keeps its distinct cells in a hash table, where each takes about so much besides its text.
+_BYTES_PER_TASK, _CELL_COST_BYTES = 32 * 1024**2, 128
+_ROWS_PER_BLOCK = 64
+
 
 def title_cells(cells: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
     """The distinct cells that contain a crop's title, once per such ``crop`` and with their ``col_letters``."""
@@ -19,10 +23,20 @@ def title_cells(cells: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
 
 
 def cells_of_titled_sheets(cells: DataFrame, markers: Sequence[CropMarker], workbook_id: str) -> DataFrame:
-    """Every distinct cell of the sheets that carry a crop's title, once per such ``crop``."""
+    """Every distinct cell of the sheets that carry a crop's title, once per such ``crop``.
+
+    Cells compress so well that their size in a file or a shuffle says little about the memory they need.
+    So the stored table ``cells`` is measured, and dealt out in blocks of rows to as many tasks as it calls for.
+    """
     sheet_key = [workbook_id, "sheet_pos"]
+    block_key = [*sheet_key, "row_block"]
+    size = cells.selectExpr(f"sum(nvl(octet_length(cell_text), 0) + {_CELL_COST_BYTES}L)").first()[0] or 0
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, -(-size // _BYTES_PER_TASK))
+    in_blocks = cells.withColumn("row_block", F.expr(f"nvl(row_no div {_ROWS_PER_BLOCK}, 0)"))
     titled = title_cells(cells.select(*sheet_key, "col_no", "cell_text"), markers)
-    return cells.join(titled.select(*sheet_key, "crop").distinct(), sheet_key).distinct()
+    kept_blocks = in_blocks.select(block_key).distinct().join(titled.select(*sheet_key, "crop").distinct(), sheet_key)
+    distinct = in_blocks.repartition(tasks, *block_key).distinct()
+    return distinct.join(kept_blocks.hint("shuffle_hash"), block_key).drop("row_block")
 
 
 def summarize_titled_sheets(kept_cells: DataFrame, markers: Sequence[CropMarker]) -> DataFrame:
