@@ -61,13 +61,15 @@ def workbook_text_rows(files: DataFrame) -> DataFrame:
             "IF(file_problem IS NULL, slice(rows, header_at + 1, size(rows)), NULL) AS rows",
         )
     )
-    return sheets.selectExpr("* EXCEPT (rows)", "posexplode_outer(rows) AS (position, own)").selectExpr(
+    # Written out for each column, because Spark generates no code for a function that takes a lambda.
+    places = (f"int(array_position(own.col_nos, get(col_nos, {n}))) - 1" for n in range(len(PANEL_COLUMNS)))
+    return sheets.selectExpr("* EXCEPT (rows)", "posexplode_outer(rows) AS (position, own)").select(
         *file,
-        "file_problem AS problem",
+        F.col("file_problem").alias("problem"),
         "own.row_no",
         "col_nos",
-        "transform(col_nos, col_no -> get(own.texts, int(array_position(own.col_nos, col_no)) - 1)) AS texts",
-        "IF(position = 0, counts, NULL) AS header_counts",
+        evaluated_once(F.array(*(F.get("own.texts", F.expr(place)) for place in places))).alias("texts"),
+        F.expr("IF(position = 0, counts, NULL) AS header_counts"),
     )
 
 
@@ -159,7 +161,7 @@ def read_rows(text_rows: DataFrame) -> DataFrame:
              WHEN report_month IS NULL THEN 'bad_month'
         END AS problem
     """)
-    return keyed.withColumn("numbers", evaluated_once(F.array(*numbers))).select(
+    return keyed.withColumn("numbers", F.array(*numbers)).select(
         "path",
         "series_id",
         F.coalesce("path_crop", "crop").alias("crop"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cropledger.domain import CROPS, MONTH_KEY, VALUE_COLUMNS
 from cropledger.operators import panel_sheets
 from cropledger.scope import Scope, crop_of_path
-from cropledger.session import materialize, run_together
+from cropledger.session import materialize, run_together, using_settings
 from cropledger.sources.files import dealt_by_size, list_files, with_content
 from cropledger.sources.filesystem import Folder
 from cropledger.sources.lines import read_lines
@@ -18,6 +18,8 @@ from cropledger.sources.output import Output
 _ANY_CROP = "|".join(CROPS)
 _SERIES_OF_FILE = rf"/(-?\d+)(?:(?:/data/processed)?/(?:{_ANY_CROP}))?/[^/]*\z"
 _CROP_OF_FILE = rf"/({_ANY_CROP})_[^/]*\z"
+# The JVM only interprets a method of more bytes than this, and Spark would read all of a row's cells in one.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def read_exported_panels(
@@ -41,7 +43,8 @@ def read_exported_panels(
     if not files.where("endswith(path, '.csv')").isEmpty():
         lines = _csv_lines(spark, folder, crops).withColumns(pair_of_path)
         text_rows = text_rows.unionByName(panel_sheets.csv_text_rows(lines))
-    return materialize(panel_sheets.read_rows(text_rows).where(F.isnull("crop") | F.col("crop").isin(*crops)))
+    with using_settings(spark, _COMPILABLE_METHODS):
+        return materialize(panel_sheets.read_rows(text_rows).where(F.isnull("crop") | F.col("crop").isin(*crops)))
 
 
 def read_panel_workbooks(
