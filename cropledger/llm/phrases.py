@@ -6,8 +6,9 @@ merge-joins it on piece and adjacent position, counts the groups of equal phrase
 occurrences with the frequent groups. What is left is stored as the next level's relation.
 
 The relation is cut into parts of some megabytes of text in one language, and stored in buckets by
-part, so occurrences are never shuffled. Only each part's distinct phrases travel: to the shard that
-adds up their counts and, if they are frequent, back. A phrase that is everywhere costs one entry a part.
+part, so occurrences are never shuffled. Only each part's distinct phrases travel, to the shard that
+adds up their counts. It answers with one bit for each, so the answers don't grow as a larger corpus makes
+more phrases frequent. A phrase that is everywhere costs one entry a part.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cropledger.llm.arrays import offsets_of, pack, slices_of, unpack
+from cropledger.llm.arrays import offsets_of, pack, ranges, slices_of, unpack
 from cropledger.llm.frames import PIECE_BYTES, limit_batches
 from cropledger.llm.occurrences import PACKED_SCHEMA, Occurrences, listed_phrases, phrase_lists
 from cropledger.llm.words import Words, byte_class
@@ -40,8 +41,8 @@ PART_BYTES = (4 * 1024**2, 64 * 1024**2)
 _PARTS_PER_BUCKET, _PARTS_PER_SHARD = 4, 2
 _RELATION_SCHEMA = f"part bigint, lang string, {PACKED_SCHEMA}"
 _TALLY_SCHEMA = "lang string, shard bigint, part bigint, phrases string, counts binary"
-# A row lists frequent phrases: those of one ``part``, or without a part all of a shard's, with their ``totals``.
-_FREQUENT_SCHEMA = "lang string, part bigint, phrases string, totals array<bigint>"
+# A row ``marks`` the frequent phrases in one ``part``'s tally. Without a part, it lists all of a shard's instead.
+_FREQUENT_SCHEMA = "lang string, shard bigint, part bigint, marks binary, phrases string, totals array<bigint>"
 # Rows of several megabytes: have Parquet check the size of a page after each.
 _LARGE_ROWS = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 _WITHIN_LINE = byte_class(rb"[^\n]")
@@ -82,7 +83,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, part
         levels.append(frequent.where("part IS NULL"))
         if length == max_words or frequent.isEmpty():
             break
-        relation = _persist(_semi_join(relation, length, frequent.where("part IS NOT NULL")), buckets)
+        relation = _persist(_semi_join(relation, length, shards, frequent.where("part IS NOT NULL")), buckets)
 
     counts = reduce(DataFrame.unionByName, levels).selectExpr(
         "lang", r"inline(arrays_zip(split(phrases, '\n'), totals)) AS (phrase, count)"
@@ -164,6 +165,12 @@ def _candidates(part: pa.Table | pa.RecordBatch, length: int) -> Occurrences:
     return stored.extended() if length > 1 else stored
 
 
+def _routed(phrases: pa.StringArray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a part's tallies list its ``phrases``, and how many of them go to each shard."""
+    routes = (Words(phrases, _WITHIN_LINE).hashes() % shards).astype(np.min_scalar_type(shards))
+    return np.argsort(routes, kind="stable"), np.bincount(routes)
+
+
 def _group_count(relation: DataFrame, length: int, shards: int, min_count: int) -> DataFrame:
     """Count the candidates within each part, add up by shard, and give the frequent ones as ``_FREQUENT_SCHEMA``."""
     fields = to_arrow_schema(StructType.fromDDL(_FREQUENT_SCHEMA))
@@ -171,8 +178,7 @@ def _group_count(relation: DataFrame, length: int, shards: int, min_count: int)
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             candidates = _candidates(part, length)
-            routes = (Words(candidates.phrases, _WITHIN_LINE).hashes() % shards).astype(np.min_scalar_type(shards))
-            order, sizes = np.argsort(routes, kind="stable"), np.bincount(routes)
+            order, sizes = _routed(candidates.phrases, shards)
             reached, offsets = np.flatnonzero(sizes), offsets_of(sizes[sizes > 0])
             yield pa.record_batch(
                 {
@@ -189,25 +195,30 @@ def _group_count(relation: DataFrame, length: int, shards: int, min_count: int)
         groups, (counts, offsets) = phrases.dictionary_encode(), unpack(tallies["counts"], "<i4")
         totals = np.zeros(len(groups.dictionary), np.int64)
         np.add.at(totals, groups.indices.to_numpy(), counts.astype(np.int64))
-        frequent, entries = (np.flatnonzero(sums >= min_count) for sums in (totals, totals[groups.indices.to_numpy()]))
-        offsets = np.append(np.searchsorted(entries, offsets), len(entries) + len(frequent))
+        is_frequent = totals >= min_count
+        frequent, marks = np.flatnonzero(is_frequent), np.split(is_frequent[groups.indices.to_numpy()], offsets[1:-1])
         columns = [
             pa.repeat(tallies["lang"][0], len(tallies) + 1),
+            pa.repeat(tallies["shard"][0], len(tallies) + 1),
             [*tallies["part"].to_pylist(), None],
-            phrase_lists(pa.concat_arrays([phrases.take(entries), groups.dictionary.take(frequent)]), offsets),
+            [*(np.packbits(own).tobytes() for own in marks), None],
+            [*[None] * len(tallies), "\n".join(groups.dictionary.take(frequent).to_pylist())],
             [*[None] * len(tallies), totals[frequent]],
         ]
-        return pa.table(columns, schema=fields).filter(np.diff(offsets) > 0)
+        return pa.table(columns, schema=fields).filter(np.array([own.any() for own in (*marks, is_frequent)]))
 
     return relation.mapInArrow(tally, _TALLY_SCHEMA).groupBy("lang", "shard").applyInArrow(add_up, _FREQUENT_SCHEMA)
 
 
-def _semi_join(relation: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
-    """The candidates that belong to a frequent group. The groups come to the buckets in which the parts lie."""
+def _semi_join(relation: DataFrame, length: int, shards: int, frequent: DataFrame) -> DataFrame:
+    """The candidates that belong to a frequent group. The marks come to the buckets in which the parts lie."""
 
-    def keep_frequent(part: pa.Table, lists: pa.Table) -> pa.Table:
-        kept = _candidates(part, length).among(listed_phrases(lists["phrases"]).flatten())
+    def keep_frequent(part: pa.Table, answers: pa.Table) -> pa.Table:
+        candidates = _candidates(part, length)
+        (order, sizes), (marks, offsets) = _routed(candidates.phrases, shards), unpack(answers["marks"], np.uint8)
+        places = ranges(offsets_of(sizes)[answers["shard"].to_numpy()], 8 * np.diff(offsets))
+        kept = candidates.among(candidates.phrases.take(order[places[np.unpackbits(marks).view(bool)]]))
         return pa.table({"part": part["part"], "lang": part["lang"], **kept.packed()})
 
-    both = relation.groupBy("part").cogroup(frequent.select("part", "phrases").groupBy("part"))
+    both = relation.groupBy("part").cogroup(frequent.select("part", "shard", "marks").groupBy("part"))
     return both.applyInArrow(keep_frequent, _RELATION_SCHEMA)
