@@ -2,6 +2,7 @@
 
 from cropledger.domain import VALUE_COLUMNS
 from cropledger.plans.panel.imports import read_panel_workbooks
+from cropledger.sources.files import read_files, write_files
 from tests.batches import refusing_large_batches
 from tests.support import lay_out, picked
 from tests.workbooks import xlsx_file
@@ -12,3 +13,12 @@ def test_sheets_far_larger_than_their_files_are_handed_on_in_bounded_batches(spa
     files = {f"{n}/corn_2020.xlsx": xlsx_file([header, ["2020-05", n, "x" * 200_000]]) for n in series}
     months = read_panel_workbooks(refusing_large_batches(spark, monkeypatch), lay_out(tmp_path, files))
     assert picked(months, "series_id", "problem", VALUE_COLUMNS[0]) == [(n, None, n) for n in series]
+
+
+def test_files_are_written_and_read_in_bounded_batches(spark, monkeypatch, tmp_path):
+    session, count = refusing_large_batches(spark, monkeypatch), 30 * spark.sparkContext.defaultParallelism
+    files = session.range(0, count, 1, 1).selectExpr("id || '.txt' AS path", "binary(rpad(id, 200000)) AS content")
+    assert write_files(files, str(tmp_path)).count() == count
+    read = read_files(session, str(tmp_path), "*.txt")
+    found = read.selectExpr("int(string(content)) AS n", "length(content) AS size")
+    assert picked(found, "n", "size") == [(n, 200_000) for n in range(count)]
