@@ -1,7 +1,7 @@
 """Python holds a few files at a time, however many a task has. All files here are made up."""
 
 from cropledger.domain import VALUE_COLUMNS
-from cropledger.plans.panel.imports import read_panel_workbooks
+from cropledger.plans.panel.imports import audit_panel_edits, read_panel_workbooks
 from cropledger.sources.files import read_files, write_files
 from cropledger.sources.xls import decode_workbooks
 from tests.batches import refusing_large_batches
@@ -29,3 +29,13 @@ def test_binary_workbooks_reach_the_decoder_in_bounded_batches(spark, monkeypatc
     numbers = refusing_large_batches(spark, monkeypatch).range(0, 50, 1, 1)
     blobs = numbers.selectExpr("id AS blob_id", "binary(rpad(id, 200000)) AS file_bytes")
     assert picked(decode_workbooks(blobs), "blob_id", "problem") == [(n, "not_a_workbook") for n in range(50)]
+
+
+def test_annotated_workbooks_are_audited_in_bounded_batches(spark, monkeypatch, tmp_path):
+    series, header = range(30 * spark.sparkContext.defaultParallelism), ["notes", VALUE_COLUMNS[0], "time"]
+    files = {f"{n}/corn_2020.xlsx": xlsx_file([header, ["x" * 200_000, n % 2, "2020-05"]]) for n in series}
+    zeros = (f"0d AS {name}" for name in VALUE_COLUMNS)
+    numbers = refusing_large_batches(spark, monkeypatch).range(len(series))
+    stored = numbers.selectExpr("id AS series_id", "'corn' AS crop", "DATE'2020-05-01' AS report_month", *zeros)
+    edits = audit_panel_edits(stored, lay_out(tmp_path, files))
+    assert picked(edits, "series_id", "cell", "edit_kind") == [(n, "B2", "changed") for n in series[1::2]]
