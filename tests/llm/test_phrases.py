@@ -116,7 +116,7 @@ def test_a_shard_answers_with_one_bit_for_each_phrase(spark, monkeypatch):
     stored, materialize = [], phrases.materialize
     monkeypatch.setattr(phrases, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     texts = [" ".join(f"word{n}" for n in range(2000)) + f" rare{copy}" for copy in range(3)]
-    counted = count_phrases(documents(spark, texts, lang=["en"] * 3), max_words=2, min_count=3, part_bytes=1)
+    counted = count_phrases(documents(spark, texts, lang=["en"] * 3), max_words=2, min_count=3, part_bytes=10_000)
     expected = sorted((" ".join(phrase), count) for phrase, count in all_phrases(texts, 2).items() if count >= 3)
     assert picked(counted, "phrase", "count") == expected
     answers = stored[0].where("part IS NOT NULL").drop("lang").collect()

@@ -56,8 +56,8 @@ def test_scanning_and_parsing_agree(monkeypatch):
 
 
 def test_rows_are_read_by_methods_that_the_jvm_compiles(spark, monkeypatch, tmp_path):
-    setting, limits, materialize = "spark.sql.codegen.hugeMethodLimit", [], imports.materialize
-    monkeypatch.setattr(imports, "materialize", lambda rows: limits.append(spark.conf.get(setting)) or materialize(rows))
+    setting, seen, materialize = "spark.sql.codegen.hugeMethodLimit", [], imports.materialize
+    monkeypatch.setattr(imports, "materialize", lambda rows: seen.append(spark.conf.get(setting)) or materialize(rows))
     folder = lay_out(tmp_path, {"1/corn_2020.xlsx": xlsx_file([["time", VALUE_COLUMNS[0]], ["2020-05", 1.5]])})
     assert imports.read_exported_panels(spark, folder).count() == 2
-    assert int(limits[-1]) <= 8000 and spark.conf.get(setting, None) is None
+    assert int(seen[-1]) <= 8000 and spark.conf.get(setting, None) is None
