@@ -15,8 +15,8 @@ _SHEET_SCHEMA = "problem string, rows array<struct<row_no: int, col_nos: array<i
 
 # The size of the largest worksheet that either format can hold.
 _MAX_ROWS, _MAX_COLUMNS = 2**20, 2**14
-# What Arrow needs to hold even an empty sheet.
-_SHEET_COST_BYTES = 4096
+# About what Python needs to hold a sheet, a row and a cell, besides their texts.
+_SHEET_COST_BYTES, _ROW_COST_BYTES, _CELL_COST_BYTES = 4096, 256, 64
 
 
 def with_first_sheet(files: DataFrame) -> DataFrame:
@@ -32,13 +32,15 @@ def with_first_sheet(files: DataFrame) -> DataFrame:
     return files.mapInArrow(partial(_read_batches, to_arrow_type(sheet)), schema)
 
 
-def sheet_or_problem(content: bytes | None) -> dict:
+def sheet_or_problem(content: bytes | None, parser: xlsx_cells.PartParser | None = None) -> dict:
     """:func:`with_first_sheet` for one file. No content makes it fail."""
     if content is None:
         return {"problem": "not_opened"}
     rows: dict[int, dict[int, str]] = {}
     try:
-        for row_no, col_no, text in sorted((xlsx_cells if content[:2] == b"PK" else xls).first_sheet_cells(content)):
+        is_zipped = content[:2] == b"PK"
+        found = xlsx_cells.first_sheet_cells(content, parser) if is_zipped else xls.first_sheet_cells(content)
+        for row_no, col_no, text in sorted(found):
             if not (1 <= row_no <= _MAX_ROWS and col_no < _MAX_COLUMNS):
                 return {"problem": "damaged"}
             rows.setdefault(row_no, {})[col_no] = text
@@ -53,11 +55,20 @@ def sheet_or_problem(content: bytes | None) -> dict:
 
 
 def _read_batches(sheet_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parser = xlsx_cells.PartParser()
     for batch in batches:
         files, sheets, size = batch.drop_columns("content"), [], 0
         for done, content in enumerate(batch["content"], start=1):
-            sheets.append(pa.array([sheet_or_problem(content.as_py())], sheet_type))
-            size += sheets[-1].get_total_buffer_size() + _SHEET_COST_BYTES
+            sheets.append(sheet_or_problem(content.as_py(), parser))
+            size += _held_bytes(sheets[-1])
             if size >= BATCH_BYTES or done == len(batch):
-                yield files[done - len(sheets) : done].append_column("sheet", pa.concat_arrays(sheets))
+                full = files[done - len(sheets) : done].append_column("sheet", pa.array(sheets, sheet_type))
                 sheets, size = [], 0
+                yield full
+
+
+def _held_bytes(sheet: dict) -> int:
+    return _SHEET_COST_BYTES + sum(
+        _ROW_COST_BYTES + _CELL_COST_BYTES * len(texts) + len("".join(texts).encode())
+        for _, _, texts in sheet.get("rows", ())
+    )
