@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cropledger.domain import CROPS, MONTH_KEY
 from cropledger.operators.saved_files import FILE_KEY, named_reports
 from cropledger.scope import crop_of_path
+from cropledger.session import materialize
 from cropledger.sources.workbooks import with_first_sheet
 
 _SERIES_FOLDER = r"/(0|-?[1-9]\d*)(?:/data/raw)?"
@@ -17,7 +18,8 @@ def identify_files(files: DataFrame, series_id: int | None = None) -> DataFrame:
 
     A report lies at ``SERIES_ID/CROP/CROP_YYYY_MM.KIND``, with or without ``data/raw`` after the
     series. Given a ``series_id``, the folder holds that one series and needs no level for it.
-    Of several files for one report, the one with the shortest path counts.
+    Of several files for one report, the one with the shortest path counts. The listing is read once
+    and stored with each file's crop and series, so that no later step searches the paths again.
     """
     if series_id is None:
         series = F.regexp_extract("path", _SERIES_FOLDER + _REPORT_IN_CROP_FOLDER, 1)
@@ -26,7 +28,7 @@ def identify_files(files: DataFrame, series_id: int | None = None) -> DataFrame:
     # A report below another crop's folder would be missed by a run for its own crop, so no run takes it.
     is_with_its_crop = F.expr("startswith(substring_index(path, '/', -1), crop)")
     placed = files.withColumn("crop", crop_of_path("relative_path")).drop("relative_path")
-    placed = placed.withColumn("series_id", F.when(is_with_its_crop, series.try_cast("bigint")))
+    placed = materialize(placed.withColumn("series_id", F.when(is_with_its_crop, series.try_cast("bigint"))))
     nearest_first = Window.partitionBy(FILE_KEY).orderBy(F.length("path"), "path")
     reports = named_reports(placed.where("series_id IS NOT NULL"), "path").withColumn(
         "reason", F.when(F.row_number().over(nearest_first) > 1, "repeated_report")

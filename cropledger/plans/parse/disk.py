@@ -24,7 +24,7 @@ class ParsedFiles(NamedTuple):
 
 def list_raw_folder(spark: SparkSession, raw_dir: str, scope: Scope, series_id: int | None) -> DataFrame:
     """The folder's reports and strays as they are now. The folders of crops outside ``scope`` are not entered."""
-    return raw_files.identify_files(materialize(list_files(spark, raw_dir, scope=scope)), series_id)
+    return raw_files.identify_files(list_files(spark, raw_dir, scope=scope), series_id)
 
 
 def parse_files(

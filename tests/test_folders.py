@@ -140,3 +140,20 @@ def test_each_report_has_one_file_and_one_that_has_gone_stops_nothing(spark, tmp
     assert dict(picked(listed, "path", "reason")) == {f"{tmp_path}/{path}": reason for path, reason in paths.items()}
     texts = decoded_texts(with_content(report_files(listed), str(tmp_path)))
     assert picked(texts, "series_id", "problem") == [(7, "not_opened"), (8, "not_opened")]
+
+
+def test_reports_and_strays_share_one_search_of_the_paths(spark, capsys):
+    report, stray = "7/cotton/cotton_2020_01.txt", "7/cotton/notes.txt"
+    entries = [(path and f"/raw/{path}", path, 1, 0) for path in (report, report, stray, "", None)]
+    schema = "path string, relative_path string, length bigint, modified bigint"
+    listed = identify_files(spark.createDataFrame(entries, schema))
+    assert picked(listed, "path", "series_id", "crop", "reason") == [
+        ("", None, None, "not_a_report_name"),
+        (f"/raw/{report}", 7, "cotton", "repeated_report"),
+        (f"/raw/{report}", 7, "cotton", None),
+        (f"/raw/{stray}", None, "cotton", "not_a_report_name"),
+        (None, None, None, "not_a_report_name"),
+    ]
+    listed.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "relative_path" not in plan and "/data/raw" not in plan
