Shuffle only repeated months in corrected_panel_to_reconciliation

Symptom: corrected_panel_to_reconciliation wrote 439 MB and read 333 MB of shuffle for 0.02 GB of input.
Evidence: Each of its two comparisons shuffled all 716,572 panel rows three times: 71 MB to merge the copies of a month and 53 MB to list them, however few months were repeated.
Fix: Repeats are found from the keys alone, and only their rows are merged and listed. At most 50,000 keys are broadcast; a longer list uses a bounded Bloom filter and a shuffled anti-join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2108 -> 1969 s, shuffle 5.21 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.02 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9332 -> 8129 s, shuffle 33.32 -> 13.09 GB, spill 9.85 -> 5.23 GB, read 7.88 -> 5.96 GB, longest task 61 -> 59 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 1 GB of input CPU 2101 -> 1904 s, shuffle 4.65 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.05 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -15,7 +15,8 @@ from cropledger.functions.delimited import DELIMITERS, delimiter_in, is_unclosed
 from cropledger.functions.numbers import DECIMAL_PATTERN
 from cropledger.functions.spreadsheet import cell_address
 from cropledger.functions.text import trimmed
-from cropledger.operators.joins import join_summary
+from cropledger.operators.joins import broadcast_if_small, join_summary, narrowed_to
+from cropledger.session import materialize
 from cropledger.sources.lines import BLOCK_KEY, block_index
 from cropledger.sources.workbooks import with_first_sheet
 
@@ -27,6 +28,8 @@ _NUMBER = rf"(?iU)\A\s*+({DECIMAL_PATTERN})\s*+\z"
 _BLANK = r"(?U)\A\s*+\z"
 _TIME_FIELD = rf'(?i)(?:\A|[{DELIMITERS}])"? *+time *+"?(?:[{DELIMITERS}]|\z)'
 _PLACE = ["path", *MONTH_KEY, "row_no"]
+# The keys of so many months take a few megabytes. A longer list is never broadcast.
+_BROADCAST_MONTHS = 50_000
 
 
 def workbook_text_rows(files: DataFrame) -> DataFrame:
@@ -181,7 +184,23 @@ def panel_months(rows: DataFrame) -> DataFrame:
 
     Copies that agree are used. Where they differ, a blank against a number included, just that
     value is null and its column is listed in ``conflicts``. A bad cell gives way to a good copy of it.
+    ``rows`` should be a stored table: its keys alone show which months are repeated, and only those are merged.
     """
+    usable = _usable(rows)
+    repeated = materialize(usable.groupBy(MONTH_KEY).count().where("count > 1").select(MONTH_KEY))
+    as_they_stand = usable.selectExpr(
+        *MONTH_KEY,
+        "1L AS copies",
+        "CAST(array() AS array<string>) AS conflicts",
+        "IF(concat_ws('', bad_texts) <> '', 'bad_number', NULL) AS problem",
+        *VALUE_COLUMNS,
+    )
+    same_month = [as_they_stand[name].eqNullSafe(repeated[name]) for name in MONTH_KEY]
+    single = as_they_stand.join(broadcast_if_small(repeated, _BROADCAST_MONTHS), same_month, "left_anti")
+    return single.unionByName(_merged_copies(_narrowed_to_months(usable, repeated)).where("copies > 1"))
+
+
+def _merged_copies(rows: DataFrame) -> DataFrame:
     summaries = (
         F.expr(f"struct(min({name}) AS low, max({name}) AS high, bool_or({_is_blank(place)}) AS blank) AS {name}")
         for place, name in enumerate(VALUE_COLUMNS)
@@ -189,7 +208,7 @@ def panel_months(rows: DataFrame) -> DataFrame:
     differs = {name: f"{name}.low < {name}.high OR {name}.low IS NOT NULL AND {name}.blank" for name in VALUE_COLUMNS}
     conflicts = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in differs.items())
     totals = F.expr("count(*) AS copies"), F.expr("bool_or(concat_ws('', bad_texts) <> '') AS has_bad_cell")
-    return _usable(rows).groupBy(MONTH_KEY).agg(*totals, *summaries).selectExpr(
+    return rows.groupBy(MONTH_KEY).agg(*totals, *summaries).selectExpr(
         *MONTH_KEY,
         "copies",
         f"array_compact(array({conflicts})) AS conflicts",
@@ -206,8 +225,12 @@ def panel_months(rows: DataFrame) -> DataFrame:
 def panel_rejects(rows: DataFrame, months: DataFrame) -> DataFrame:
     """Each file, column, row and cell that is not used as it stands, with its position and the ``reason``.
 
-    ``months`` is :func:`panel_months` of the same rows. Every copy of a repeated month is listed.
+    ``months`` is :func:`panel_months` of the same rows, stored. Every copy of a repeated month is listed.
     """
+
+    def copies_of(chosen: DataFrame) -> DataFrame:
+        return join_summary(_narrowed_to_months(_usable(rows), chosen), chosen, MONTH_KEY)
+
     whole_rows = rows.where("problem IS NOT NULL").selectExpr(
         *_PLACE,
         "problem AS reason",
@@ -221,15 +244,15 @@ def panel_rejects(rows: DataFrame, months: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (count)", "IF(count = 0, 'missing_column', 'repeated_column') AS reason")
     )
     mistyped = _cells(_usable(rows).where("concat_ws('', bad_texts) <> ''")).where("cell_text IS NOT NULL")
-    copies = join_summary(_usable(rows), months.where("copies > 1").select(*MONTH_KEY, "conflicts"), MONTH_KEY)
-    contested = _cells(copies.where("size(conflicts) > 0"), "conflicts")
+    repeated = months.where("copies > 1").select(*MONTH_KEY, "conflicts")
+    contested = _cells(copies_of(repeated.where("size(conflicts) > 0")), "conflicts")
     conflicting = contested.where("array_contains(conflicts, column_name)")
     cell = [*_PLACE, "column_name", "col_no"]
     rejects = whole_rows
     for more in (
         columns,
         mistyped.selectExpr(*cell, "cell_text", "'bad_number' AS reason"),
-        copies.selectExpr(*_PLACE, "'repeated_month' AS reason"),
+        copies_of(repeated).selectExpr(*_PLACE, "'repeated_month' AS reason"),
         conflicting.selectExpr(*cell, "string(value) AS cell_text", "'conflicting_values' AS reason"),
     ):
         rejects = rejects.unionByName(more, allowMissingColumns=True)
@@ -262,6 +285,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where("problem IS NULL AND report_month IS NOT NULL")
 
 
+def _narrowed_to_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """All rows of the stored ``months``, and perhaps all of some other months, without a shuffle."""
+    month_hash = F.xxhash64(*MONTH_KEY).alias("month_hash")
+    return narrowed_to(rows.select("*", month_hash), months.select(month_hash), _BROADCAST_MONTHS).drop("month_hash")
+
+
 def _is_blank(place: int) -> str:
     return f"{VALUE_COLUMNS[place]} IS NULL AND bad_texts[{place}] IS NULL AND col_nos[{place + 1}] IS NOT NULL"
 
