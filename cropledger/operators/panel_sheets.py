Count repeated months by year in corrected_panel_to_reconciliation

Symptom: Each comparison in corrected_panel_to_reconciliation shuffled one row per panel month just to find the repeated ones.
Evidence: Grouping by month merged nothing before the shuffle: 72,653 rows and 0.6 MB per comparison, its largest exchange on the small input. Building the workbooks takes 14.2 of the query's 16.9 MB and is unchanged.
Fix: A task now sends one row of twelve counts per series, crop and year, from which the same repeated months follow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2108 -> 1969 s, shuffle 5.21 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.02 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9332 -> 8129 s, shuffle 33.32 -> 13.09 GB, spill 9.85 -> 5.23 GB, read 7.88 -> 5.96 GB, longest task 61 -> 59 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 1 GB of input CPU 2101 -> 1904 s, shuffle 4.65 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.05 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -187,7 +187,7 @@ def panel_months(rows: DataFrame) -> DataFrame:
     ``rows`` should be a stored table: its keys alone show which months are repeated, and only those are merged.
     """
     usable = _usable(rows)
-    repeated = materialize(usable.groupBy(MONTH_KEY).count().where("count > 1").select(MONTH_KEY))
+    repeated = materialize(_repeated_keys(usable))
     as_they_stand = usable.selectExpr(
         *MONTH_KEY,
         "1L AS copies",
@@ -200,6 +200,17 @@ def panel_months(rows: DataFrame) -> DataFrame:
     return single.unionByName(_merged_copies(_narrowed_to_months(usable, repeated)).where("copies > 1"))
 
 
+def _repeated_keys(rows: DataFrame) -> DataFrame:
+    """The key of each month that has several rows.
+
+    A panel's months lie together in its file, so a task sends on one row of twelve counts for each year of it.
+    """
+    counts = F.array(*(F.count_if(F.month("report_month") == number) for number in range(1, 13)))
+    years = rows.groupBy(*PAIR_KEY, F.trunc("report_month", "year").alias("january")).agg(counts.alias("counts"))
+    months = years.select(*PAIR_KEY, "january", F.posexplode("counts").alias("step", "copies"))
+    return months.where("copies > 1").select(*PAIR_KEY, F.add_months("january", "step").alias("report_month"))
+
+
 def _merged_copies(rows: DataFrame) -> DataFrame:
     summaries = (
         F.expr(f"struct(min({name}) AS low, max({name}) AS high, bool_or({_is_blank(place)}) AS blank) AS {name}")

@@ -4,7 +4,7 @@ import pytest
 
 from cropledger.domain import MONTH_KEY, VALUE_COLUMNS
 from cropledger.operators import panel_sheets
-from cropledger.session import materialize
+from cropledger.session import materialize, using_settings
 from tests.support import month, picked, session_settings
 
 FIRST, SECOND = VALUE_COLUMNS[:2]
@@ -23,6 +23,32 @@ def stored_rows(spark, *lines: tuple):
     return materialize(panel_sheets.read_rows(spark.createDataFrame(text_rows, TEXT_ROWS)))
 
 
+def shuffled_rows(query) -> int:
+    """Run a query without joins that was planned without adaptive execution, and count what its exchanges write."""
+    query.collect()
+    total, nodes = 0, [query._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.children().nonEmpty():
+            nodes.append(node.children().head())
+    return total
+
+
+def test_the_search_for_repeats_shuffles_a_row_per_year_and_finds_the_exact_months(spark, monkeypatch):
+    calendar = [f"{year}-{number:02d}" for year in (1969, 1970) for number in range(1, 13)]
+    repeats = ["1969-01", "1969-12", "1970-02"]
+    rows = stored_rows(spark, *(("1", name, "1") for name in calendar + repeats + repeats[:1] * 500))
+    stored = []
+    monkeypatch.setattr(panel_sheets, "materialize", lambda keys: stored.append(keys) or materialize(keys))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        months = panel_sheets.panel_months(rows.coalesce(2))
+        assert 0 < shuffled_rows(stored[0]) <= 4
+    assert picked(stored[0], "report_month") == [(month(name),) for name in repeats]
+    copies = dict.fromkeys(calendar, 1) | {"1969-01": 502, "1969-12": 2, "1970-02": 2}
+    assert picked(months, "report_month", "copies") == [(month(name), count) for name, count in copies.items()]
+
+
 def test_no_value_is_shuffled_if_every_month_comes_once(spark, capsys):
     rows = stored_rows(spark, ("1", "2020-01", "1"), ("1", "2020-02", "x"), ("2", "2020-01", "3"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
